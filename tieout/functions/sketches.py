@@ -1,0 +1,28 @@
+"""64-bit sketches of the characters in a text, for ruling out pairs of names without scoring them.
+
+A sketch counts 32 classes of characters in two-bit Gray code. One more or one fewer character flips exactly one
+bit, so two texts are at least as many insertions and deletions apart as their sketches have differing bits.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def sketch(letters: Column) -> Column:
+    """The sketch of an array of characters."""
+    return F.aggregate(letters, F.lit(0).cast("long"), _count)
+
+
+def running_sketches(letters: Column) -> Column:
+    """The sketches of the first 0, 1, 2, ... characters of an array."""
+    return F.aggregate(
+        letters,
+        F.array(F.lit(0).cast("long")),
+        lambda sketches, letter: F.concat(sketches, F.array(_count(F.element_at(sketches, -1), letter))),
+    )
+
+
+def _count(so_far: Column, letter: Column) -> Column:
+    counter = F.ascii(letter) % 32 * 2
+    parity = F.getbit(so_far, counter).bitwiseXOR(F.getbit(so_far, counter + 1))
+    return so_far.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), counter + parity))

@@ -1,0 +1,89 @@
+"""Exact name search where no piece of a name is sure to survive: weak scores, or two very long names.
+
+The only safe bound left is length, so names meet in bands of about equal length. A band is cut into tiles of
+bounded size, each tile is scored as one matrix, and only its hits become rows. The work grows with the
+product of the two sides, which is why the segment index takes every case it can.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tieout.functions.similarity import partner_lengths
+from tieout.functions.subsequence import grid_scores
+from tieout.operators.skew import CELL, ROWS_PER_CELL, assign_cells, hot_key_grids
+from tieout.sizing import is_small, task_count
+
+_BANDS_PER_DOUBLING = 4
+_TILES_PER_TASK = 4
+# Scoring one pair of names costs this much, where writing one joined row is 1.
+SHORT_PAIR_COST = 0.1
+LONG_PAIR_COST = 5.0
+
+
+def band_of(length: Column) -> Column:
+    """The band of a length. Lengths within one band differ by less than a fifth."""
+    return F.ceil(F.log2(F.greatest(length, F.lit(1))) * _BANDS_PER_DOUBLING)
+
+
+def with_reachable_bands(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row for each ``band`` in which a ``right_form`` may score ``floor`` or more against ``left_form``."""
+    shortest, longest = partner_lengths(F.length("left_form"), F.col("floor"))
+    reachable = left.withColumn("band", F.explode(F.sequence(band_of(shortest), band_of(longest))))
+    # A string has fewer than 2**31 characters, so there are at most 125 bands to broadcast.
+    occupied = right.select(band_of(F.length("right_form")).alias("band")).distinct()
+    return reachable.join(F.broadcast(occupied), "band", "semi")
+
+
+def search_bands(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    name_pairs: int,
+    pair_cost: float,
+    within: Sequence[str] = (),
+    best: int | None = None,
+) -> DataFrame:
+    """Score each ``left_form`` against the ``right_form`` values in its ``band``; keep those from its ``floor`` up.
+
+    The result has ``left_form``, the columns of ``right`` and ``score``. With ``best``, a tile yields only that
+    many hits per left name, and ties go to the lowest ``order`` of ``right``. ``name_pairs`` is the product of
+    the two sides' sizes.
+    """
+    columns = right.columns
+    schema = StructType(list(right.schema)).add("left_form", "string").add("score", "integer")
+    # The aliases tell the sides apart when both come from one table.
+    right = right.select(*(F.col(name).alias(name) for name in columns), band_of(F.length("right_form")).alias("band"))
+    keys = [*within, "band"]
+    cells = name_pairs * pair_cost / ROWS_PER_CELL
+    if cells > 1 or not is_small(left, right):
+        left, right = assign_cells(left, right, keys, hot_key_grids(left, right, keys, pair_cost))
+        keys.append(CELL)
+
+    def score_tile(lefts: pa.Table, rights: pa.Table) -> pa.Table:
+        if best:
+            rights = rights.sort_by("order")
+        scores = grid_scores(lefts["left_form"].to_numpy(), rights["right_form"].to_numpy())
+        at_left, at_right = _hits(scores, lefts["floor"].to_numpy(), best)
+        return (
+            rights.select(columns)
+            .take(at_right)
+            .append_column("left_form", lefts["left_form"].take(at_left))
+            .append_column("score", pa.array(scores[at_left, at_right], pa.int32()))
+        )
+
+    tasks = task_count(left.sparkSession, cells / _TILES_PER_TASK)
+    left_tiles, right_tiles = (side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
+    return left_tiles.cogroup(right_tiles).applyInArrow(score_tile, schema)
+
+
+def _hits(scores: np.ndarray, floors: np.ndarray, best: int | None) -> tuple[np.ndarray, np.ndarray]:
+    if not best:
+        return np.nonzero(scores >= floors[:, None])
+    leaders = np.argsort(-scores, axis=1, kind="stable")[:, :best]
+    rows, places = np.nonzero(np.take_along_axis(scores, leaders, axis=1) >= floors[:, None])
+    return rows, leaders[rows, places]
