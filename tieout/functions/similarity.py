@@ -1,4 +1,4 @@
-"""The name score, and the bounds that a threshold puts on the lengths of two matching names.
+"""The name score.
 
 The score is ``100 * 2 * L / (len(a) + len(b))``, rounded half to even, where ``L`` is the length of the
 longest common subsequence in code points. Two empty names score 100. This is not the Levenshtein ratio:
@@ -39,7 +39,7 @@ def name_similarity(left: Column | str, right: Column | str) -> Column:
     return similarity(normalize_name(left), normalize_name(right))
 
 
-def least_ratio(threshold: int | Column) -> float | Column:
+def least_ratio(threshold: int) -> float:
     """A lower bound on ``2 * L / (len(a) + len(b))`` for a pair that reaches ``threshold``.
 
     It allows for rounding up to the threshold, and has a margin so that float error cannot lose a match.
@@ -47,15 +47,7 @@ def least_ratio(threshold: int | Column) -> float | Column:
     return (threshold - 0.500001) / 100
 
 
-def partner_lengths(length: Column, threshold: Column) -> tuple[Column, Column]:
-    """The shortest and the longest name that can reach ``threshold`` against a name of ``length``."""
-    ratio = least_ratio(threshold)
-    shortest = F.when(threshold > 0, F.ceil(length * ratio / (2 - ratio))).otherwise(0)
-    longest = F.when(threshold > 0, F.floor(length * (2 - ratio) / ratio)).otherwise(2**31 - 1)
-    return shortest, longest
-
-
 def _score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     missing = np.asarray(left.is_null()) | np.asarray(right.is_null())
-    scores = pair_scores(np.asarray(left.fill_null("")), np.asarray(right.fill_null("")))
+    scores = pair_scores(left.fill_null(""), right.fill_null(""))
     return pa.array(scores, pa.int32(), mask=missing)

@@ -1,28 +1,33 @@
 """64-bit sketches of the characters in a text, for ruling out pairs of names without scoring them.
 
-A sketch counts 32 classes of characters in two-bit Gray code. One more or one fewer character flips exactly one
-bit, so two texts are at least as many insertions and deletions apart as their sketches have differing bits.
+A sketch counts 32 classes of characters in two-bit Gray code. One more or one fewer character flips exactly
+one bit, so two texts are at least as many insertions and deletions apart as their sketches have differing bits.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-
-def sketch(letters: Column) -> Column:
-    """The sketch of an array of characters."""
-    return F.aggregate(letters, F.lit(0).cast("long"), _count)
-
-
-def running_sketches(letters: Column) -> Column:
-    """The sketches of the first 0, 1, 2, ... characters of an array."""
-    return F.aggregate(
-        letters,
-        F.array(F.lit(0).cast("long")),
-        lambda sketches, letter: F.concat(sketches, F.array(_count(F.element_at(sketches, -1), letter))),
-    )
-
-
-def _count(so_far: Column, letter: Column) -> Column:
-    counter = F.ascii(letter) % 32 * 2
-    parity = F.getbit(so_far, counter).bitwiseXOR(F.getbit(so_far, counter + 1))
-    return so_far.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), counter + parity))
+from pyspark.sql.types import ArrayType, LongType
+
+
+def running_sketches(text: Column | str) -> Column:
+    """The sketches of the first 0, 1, 2, ... characters of a non-null text, up to all of them."""
+    return F.arrow_udf(_sketch_batch, ArrayType(LongType()))(text)
+
+
+def _sketch_batch(texts: pa.Array) -> pa.Array:
+    strings = texts.to_pylist()
+    offsets = np.cumsum([0, *(len(string) + 1 for string in strings)])
+    points = np.frombuffer("".join(f" {string}" for string in strings).encode("utf-32-le"), "<u4")
+    counters = points.astype(np.int64) % 32 * 2
+    sketches = np.zeros(len(points), np.int64)
+    # All texts advance together, one character at a time, until each has reached its end.
+    places, ends = offsets[:-1] + 1, offsets[1:]
+    while (going := places < ends).any():
+        places, ends = places[going], ends[going]
+        so_far, counter = sketches[places - 1], counters[places]
+        parity = ((so_far >> counter) ^ (so_far >> (counter + 1))) & 1
+        sketches[places] = so_far ^ (1 << (counter + parity))
+        places = places + 1
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), sketches)

@@ -8,46 +8,56 @@ bits, and each character of the other, the text, costs four array operations.
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Padding lies beyond Unicode and differs between the sides, so it matches nothing.
-_PATTERN_PAD = 0x110000
-_TEXT_PAD = 0x110001
+# Characters become small codes. The two sides are padded with codes of their own, which match nothing.
+_TEXT_PAD, _PATTERN_PAD, _FIRST_CODE = 0, 1, 2
 # Arrays are cut to about this many elements, which keeps them in the processor's cache.
 _CHUNK = 1 << 16
 
 
-def pair_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The score of ``left[i]`` against ``right[i]``, for two object arrays of strings."""
+def pair_scores(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The score of ``left[i]`` against ``right[i]``, for two string arrays without nulls."""
     scores = np.full(len(left), 100, np.int32)
     left_lengths, right_lengths = _lengths(left), _lengths(right)
     # Pairs of about the same size go together, so that one long name does not widen the whole batch.
-    sizes = np.where(left == right, 0, -(-np.maximum(left_lengths, right_lengths) // 32))
+    sizes = np.where(pc.equal(left, right), 0, -(-np.maximum(left_lengths, right_lengths) // 32))
     for size in np.unique(sizes[sizes > 0]):
         for rows in _chunks(np.flatnonzero(sizes == size), _CHUNK // (16 * size)):
-            patterns = _patterns(left[rows], left_lengths[rows])
-            texts = _texts(right[rows], right_lengths[rows])
+            patterns, texts = _encode(left.take(rows), right.take(rows))
             common = _common_lengths(_pack(patterns == column[:, None]) for column in texts.T)
             scores[rows] = _score(common, left_lengths[rows] + right_lengths[rows])
     return scores
 
 
-def grid_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def grid_scores(left: pa.Array, right: pa.Array) -> np.ndarray:
     """The matrix of scores for one tile: a row per left name, a column per right name."""
     scores = np.empty((len(left), len(right)), np.int8)
     left_lengths, right_lengths = _lengths(left), _lengths(right)
+    sizes = left_lengths // 64
     for columns in _chunks(np.arange(len(right)), _CHUNK // right_lengths.max(initial=32)):
-        alphabet, masks = _mask_table(_patterns(right[columns], right_lengths[columns]))
-        for rows in _chunks(np.argsort(left_lengths), _CHUNK // (2 * masks[:, 0].size)):
-            texts = _texts(left[rows], left_lengths[rows])
-            letters = np.searchsorted(alphabet, texts)
-            letters[alphabet[letters] != texts] = len(alphabet) - 1
-            common = _common_lengths(masks.take(column, axis=1) for column in letters.T)
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            common = _grid_common_lengths(*_encode(right.take(columns), left.take(rows)), left_lengths[rows])
             scores[np.ix_(rows, columns)] = _score(common, left_lengths[rows, None] + right_lengths[columns])
     return scores
 
 
+def _lengths(names: pa.Array) -> np.ndarray:
+    """The number of code points in each name."""
+    return pc.utf8_length(names).to_numpy()
+
+
+def _code_points(names: pa.Array, width: int) -> np.ndarray:
+    """A matrix with a row per name, filled up with spaces. No name may be longer than ``width``."""
+    padded = pc.utf8_rpad(names, width)
+    text = str(padded.buffers()[2][: pc.sum(pc.binary_length(padded), min_count=0).as_py()], "utf-8")
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(len(names), width)
+
+
 def _score(common: np.ndarray, summed_lengths: np.ndarray) -> np.ndarray:
-    # Dividing first is part of the definition: 23 common characters in 80 give 57 this way, and 58 otherwise.
+    # Dividing first is part of the definition: 23 common characters in 80 give 57 this way, else 58.
     return np.where(summed_lengths == 0, 100, np.rint(100 * (2 * common / np.maximum(summed_lengths, 1))))
 
 
@@ -73,10 +83,28 @@ def _carry_between_words(words: np.ndarray, overflowed: np.ndarray) -> None:
         overflowed = carry & (words == 0)
 
 
-def _mask_table(patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The patterns' characters, and a mask for each. The last entry stands for any other character."""
-    alphabet = np.append(np.unique(patterns[patterns != _PATTERN_PAD]), np.uint32(_TEXT_PAD))
-    return alphabet, np.stack([_pack(patterns == letter) for letter in alphabet], axis=1)
+def _grid_common_lengths(patterns: np.ndarray, texts: np.ndarray, text_lengths: np.ndarray) -> np.ndarray:
+    """Every text against every pattern. The masks are built once per character and then looked up."""
+    masks = np.stack([_pack(patterns == code) for code in range(int(texts.max()) + 1)], axis=1)
+    common = np.empty((len(texts), len(patterns)), np.int32)
+    for rows in _chunks(np.argsort(text_lengths), _CHUNK // (2 * masks[:, 0].size)):
+        columns = texts[rows, : text_lengths[rows].max(initial=1)].T
+        common[rows] = _common_lengths(masks.take(column, axis=1) for column in columns)
+    return common
+
+
+def _encode(patterns: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Both sides as matrices of codes. Patterns are as wide as one 32-bit word or whole 64-bit words."""
+    longest = _lengths(patterns).max()
+    pattern_points = _code_points(patterns, 32 if longest <= 32 else -(-longest // 64) * 64)
+    text_points = _code_points(texts, _lengths(texts).max(initial=1))
+    occurs = np.bincount(pattern_points.ravel(), minlength=text_points.max() + 1) > 0
+    codes = np.full(len(occurs), _TEXT_PAD, np.min_scalar_type(_FIRST_CODE + occurs.sum()))
+    codes[occurs] = _FIRST_CODE + np.arange(occurs.sum())
+    return tuple(
+        np.where(np.arange(points.shape[1], dtype=np.int32) < _lengths(names)[:, None], codes.take(points), pad)
+        for names, points, pad in ((patterns, pattern_points, _PATTERN_PAD), (texts, text_points, _TEXT_PAD))
+    )
 
 
 def _pack(bits: np.ndarray) -> np.ndarray:
@@ -84,25 +112,6 @@ def _pack(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little").view(word).reshape(len(bits), -1).T
 
 
-def _patterns(names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    longest = lengths.max()
-    return _code_points(names, lengths, 32 if longest <= 32 else -(-longest // 64) * 64, _PATTERN_PAD)
-
-
-def _texts(names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return _code_points(names, lengths, lengths.max(initial=1), _TEXT_PAD)
-
-
-def _code_points(names: np.ndarray, lengths: np.ndarray, width: int, pad: int) -> np.ndarray:
-    points = names.astype(f"U{width}").view(np.uint32).reshape(len(names), width)
-    points[np.arange(width) >= lengths[:, None]] = pad
-    return points
-
-
-def _lengths(names: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(len, names), np.int32, len(names))
-
-
 def _chunks(positions: np.ndarray, size: int) -> Iterator[np.ndarray]:
     size = max(size, 1)
     return (positions[start : start + size] for start in range(0, len(positions), size))

@@ -38,7 +38,7 @@ def sort_words(form: Column | str) -> Column:
 
 
 def name_key(name: Column | str) -> Column:
-    """A key that raw names with the same set of words share, such as ``Lee, Ann`` and ``ANN LEE``. Null for no words."""
+    """One text for all raw names with the same set of words, like ``Lee, Ann`` and ``ANN LEE``. Null for none."""
     return F.when(has_words(name), F.array_join(word_set(normalize_name(name)), " "))
 
 

@@ -26,7 +26,7 @@ _EDGE = 1e-9
 
 
 def linkage_weights(usage: DataFrame, crm: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """For each pattern of agreement among the contact pairs of an account: its pairs and their chance of being one person."""
+    """For each pattern of agreement between contacts of one account: its pairs and their chance of being a match."""
     counts = pattern_counts(usage, crm)
     chances = _fit(np.array(list(counts)), np.array(list(counts.values()), float), iterations) if counts else []
     rows = [(*pattern, pairs, float(chance)) for (pattern, pairs), chance in zip(counts.items(), chances)]
@@ -40,14 +40,14 @@ def pattern_counts(usage: DataFrame, crm: DataFrame) -> dict[Pattern, int]:
     left = USAGE.conform(usage).select("account_id", "contact_name", "contact_email").distinct()
     left = left.selectExpr("account_id", f"get({name}, 0)", f"get({name}, 1)", "contact_email", "true")
     right = CRM.conform(crm).select("account_id", "contact_first_name", "contact_last_name", "contact_email").distinct()
-    people = left.union(right.selectExpr("*", "false")).toDF("account_id", *FIELDS, "is_left").dropna(subset="account_id")
+    people = left.union(right.selectExpr("*", "false")).toDF("account_id", *FIELDS, "is_left")
 
-    # A cube groups by every subset of the fields, and two people in one group agree on at least that subset.
+    # People are grouped by every subset of the fields. Two in one group agree on at least that subset.
     in_subset = [F.grouping(field) == 0 for field in FIELDS]
     filled = " and ".join(f"({field} is not null or not subset[{at}])" for at, field in enumerate(FIELDS))
     subsets = [["account_id", *(field for field, agrees in zip(FIELDS, pattern) if agrees)] for pattern in _PATTERNS]
     totals = (
-        use_all_cores(people)
+        use_all_cores(people.where("account_id is not null"))
         .withColumns({field: blank_to_null(fold(field)) for field in FIELDS})
         .groupingSets(subsets, "account_id", *FIELDS)
         .agg(F.array(*in_subset).alias("subset"), F.expr("count_if(is_left) * count_if(not is_left) as pairs"))

@@ -23,7 +23,8 @@ def verdicts_per_score(reviews: DataFrame) -> DataFrame:
 
 def precision_recall(reviews: DataFrame) -> DataFrame:
     """Precision, recall and F1 at every threshold from 0 to 100. ``best`` marks the highest one with the top F1."""
-    nothing = reviews.sparkSession.range(0, 1, 1, 1).selectExpr("0", "0L", "0L")
+    # A score without reviews keeps every threshold in the report even if there are no verdicts.
+    nothing = reviews.sparkSession.sql("select 0, 0L, 0L")
     curve = (
         verdicts_per_score(reviews)
         .union(nothing)

@@ -29,7 +29,8 @@ def greedy_assignment(
     contested = stage(candidates.select(left, right, score).toDF("a", "b", "score"), "candidates")
     winners = []
     while True:
-        won = stage(_first_choices(contested, "a", "b").join(_first_choices(contested, "b", "a"), ["a", "b", "score"]), "won")
+        mutual = _first_choices(contested, "a", "b").join(_first_choices(contested, "b", "a"), contested.columns)
+        won = stage(mutual, "winners")
         winners.append(won)
         contested = stage(salted_join(salted_join(contested, won, "a", "anti"), won, "b", "anti"), "candidates")
         if contested.count() <= last_candidates:

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.concurrency import together
 from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
 from tieout.operators.length_bands import SHORT_PAIR_COST, band_of, search_bands, with_reachable_bands
 from tieout.operators.ranking import top_per_group
-from tieout.operators.similar_names import similar_pairs
+from tieout.operators.similar_names import leading_pairs
 from tieout.operators.skew import salted_join
 from tieout.scratch import stage, stage_if_large
 
@@ -38,9 +39,8 @@ def fuzzy_join(
     """
     left = left.withColumn("left_form", normalize_name(left_on))
     contenders = _contenders(right.select(right_on, *order_by), right_on, order_by, k)
-    pairs = similar_pairs(
-        left.selectExpr("left_form as form"), contenders.selectExpr("right_form as form"), threshold
-    )
+    right_forms = right.select(normalize_name(right_on).alias("form"))
+    pairs = leading_pairs(left.selectExpr("left_form as form"), right_forms, threshold, k)
     placed = _place(pairs, contenders, right_on, order_by, k)
     chosen = placed.groupBy("left_form", right_on, "score").agg(F.count("*").alias("places"))
     hits = salted_join(stage_if_large(chosen, "chosen-names"), right, right_on)
@@ -64,20 +64,24 @@ def nearest_names(
     Its ``k``-th score there is a floor for the final one, and decides which other bands it has to search.
     """
     names = names.withColumn("left_form", normalize_name(left_on))
-    contenders = stage(_contenders(right, right_on, order_by, k), "contenders")
+    contenders, seekers = together(
+        names.sparkSession,
+        lambda: stage(_contenders(right, right_on, order_by, k), "contenders"),
+        lambda: stage(names.select("left_form").dropna().distinct(), "seekers"),
+    )
     targets = contenders.where("turn = 1").select("right_form", F.struct(*order_by, right_on).alias("order"))
-    seekers = stage(names.select("left_form").dropna().distinct(), "seekers")
-    name_pairs = seekers.count() * targets.count()
-    own_band = band_of(F.length("left_form"))
+    target_count, longest = targets.selectExpr("count(*)", "coalesce(max(length(right_form)), 0)").first()
+    name_pairs = seekers.count() * target_count
+    own_band = band_of("length(left_form)")
 
     def search(left: DataFrame) -> DataFrame:
         hits = search_bands(left, targets, name_pairs=name_pairs, pair_cost=SHORT_PAIR_COST, best=k)
-        return stage(top_per_group(hits, ["left_form"], [F.desc("score"), "order"], k), "nearest")
+        return stage(top_per_group(hits, ["left_form"], [F.desc("score"), "order"], k).drop("order"), "nearest")
 
-    near = search(seekers.withColumns({"floor": F.lit(0), "band": own_band}))
-    floors = near.where(F.col("rank") == k).selectExpr("left_form", "score as floor")
-    widened = with_reachable_bands(seekers.join(floors, "left_form", "left").fillna({"floor": 0}), targets)
-    pairs = near.union(search(widened.where(F.col("band") != own_band))).drop("order", "rank")
+    near = search(seekers.selectExpr("left_form", "0 as floor", f"{own_band} as band"))
+    floors = near.where(f"rank = {k}").selectExpr("left_form", "score as floor")
+    widened = with_reachable_bands(seekers.join(floors, "left_form", "left").fillna({"floor": 0}), longest)
+    pairs = near.union(search(widened.where(f"band != {own_band}"))).drop("rank")
     placed = stage_if_large(_place(pairs, contenders, right_on, order_by, k), "placed")
     return salted_join(names, placed, "left_form").select(*names.columns[:-1], *right.columns, "score", "rank")
 

@@ -9,11 +9,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.functions.similarity import partner_lengths
 from tieout.functions.subsequence import grid_scores
 from tieout.operators.skew import CELL, ROWS_PER_CELL, assign_cells, hot_key_grids
 from tieout.sizing import is_small, task_count
@@ -25,18 +24,18 @@ SHORT_PAIR_COST = 0.1
 LONG_PAIR_COST = 5.0
 
 
-def band_of(length: Column) -> Column:
-    """The band of a length. Lengths within one band differ by less than a fifth."""
-    return F.ceil(F.log2(F.greatest(length, F.lit(1))) * _BANDS_PER_DOUBLING)
+def band_of(length: str) -> str:
+    """SQL for the band of a length. Lengths within one band differ by less than a fifth."""
+    return f"ceil(log2(greatest({length}, 1)) * {_BANDS_PER_DOUBLING})"
 
 
-def with_reachable_bands(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row for each ``band`` in which a ``right_form`` may score ``floor`` or more against ``left_form``."""
-    shortest, longest = partner_lengths(F.length("left_form"), F.col("floor"))
-    reachable = left.withColumn("band", F.explode(F.sequence(band_of(shortest), band_of(longest))))
-    # A string has fewer than 2**31 characters, so there are at most 125 bands to broadcast.
-    occupied = right.select(band_of(F.length("right_form")).alias("band")).distinct()
-    return reachable.join(F.broadcast(occupied), "band", "semi")
+def with_reachable_bands(left: DataFrame, longest: int) -> DataFrame:
+    """One row for each ``band`` in which a name of up to ``longest`` characters may score a row's ``floor``."""
+    # A name can have at most all its characters in common with a longer one. The floor may be reached by rounding.
+    stretch = "(200.6D - floor) / (floor - 0.6D)"
+    lowest = band_of(f"if(floor > 0, length(left_form) / ({stretch}), 0)")
+    highest = band_of(f"least(if(floor > 0, length(left_form) * {stretch}, {longest}), {longest})")
+    return left.selectExpr("*", f"explode(sequence({lowest}, greatest({lowest}, {highest}))) as band")
 
 
 def search_bands(
@@ -56,8 +55,8 @@ def search_bands(
     """
     columns = right.columns
     schema = StructType(list(right.schema)).add("left_form", "string").add("score", "integer")
-    # The aliases tell the sides apart when both come from one table.
-    right = right.select(*(F.col(name).alias(name) for name in columns), band_of(F.length("right_form")).alias("band"))
+    # Naming the columns anew tells the sides apart when both come from one table.
+    right = right.toDF(*columns).withColumn("band", F.expr(band_of("length(right_form)")))
     keys = [*within, "band"]
     cells = name_pairs * pair_cost / ROWS_PER_CELL
     if cells > 1 or not is_small(left, right):
@@ -67,7 +66,7 @@ def search_bands(
     def score_tile(lefts: pa.Table, rights: pa.Table) -> pa.Table:
         if best:
             rights = rights.sort_by("order")
-        scores = grid_scores(lefts["left_form"].to_numpy(), rights["right_form"].to_numpy())
+        scores = grid_scores(lefts["left_form"].combine_chunks(), rights["right_form"].combine_chunks())
         at_left, at_right = _hits(scores, lefts["floor"].to_numpy(), best)
         return (
             rights.select(columns)

@@ -15,124 +15,103 @@ join. On company names at threshold 75, about one pair in four hundred is left t
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.similarity import least_ratio
 from tieout.functions.sketches import running_sketches
-from tieout.operators.skew import CELL, assign_cells, hot_key_grids
-from tieout.sizing import is_small, task_count
 
 # Below this threshold most segments are single characters, which select nothing.
 LOWEST_THRESHOLD = 70
 # A name's probes grow with the square of its length; pairs of names longer than this are not indexed.
 LONGEST_PROBE = 64
+# An upper bound, in SQL, on the segments and probes of one name at any threshold.
+MOST_ENTRIES = f"least(length, {LONGEST_PROBE}) * (least(length, {LONGEST_PROBE}) + 24) div 6 + 4"
 
-# Comparing the sketches of two entries costs this much, where writing one joined row is 1.
-_SKETCH_COST = 0.02
-# What one task should get, for the entries and for the comparisons that follow from them.
-_NAMES_PER_TASK = 20_000
-_NAME_PAIRS_PER_TASK = 10**9
-# A join with no more than this many tasks' work is over before its hot keys could be counted.
-_UNSPLIT_TASKS = 8
 
-
-def with_sketches(names: DataFrame, threshold: int) -> DataFrame:
+def with_sketches(names: DataFrame) -> DataFrame:
     """Add ``heads`` and ``tails``: at each offset of ``form``, a sketch of the text before it and from it on."""
-    letters = F.when(F.length("form") <= _longest_indexed(threshold), F.split("form", ""))
-    return names.withColumns(
-        {"heads": running_sketches(letters), "tails": F.reverse(running_sketches(F.reverse(letters)))}
-    )
+    tails = F.reverse(running_sketches(F.reverse("form")))
+    return names.withColumns({"heads": running_sketches("form"), "tails": tails})
 
 
-def candidate_pairs(
-    names: DataFrame, threshold: int, within: Sequence[str], sizes: tuple[int, int]
-) -> DataFrame:
-    """All pairs that may reach ``threshold`` and whose shorter name has at most ``LONGEST_PROBE`` characters.
+@dataclass(frozen=True)
+class SegmentIndex:
+    """The two kinds of entries for one threshold, and the test for a segment and a probe that meet on ``key``.
 
-    ``names`` comes from :func:`with_sketches`. Each name belongs to a ``side`` and is paired with names of the
-    side that it ``seeks``; ``sizes`` counts the two sides. The result has the ``within`` columns, ``longer``,
-    ``shorter`` and the longer name's ``side``. A pair may come more than once.
-    """
-    met = join_entries(_segments(names, threshold, within), _probes(names, threshold, within), sizes)
-    edit_share = 1 - least_ratio(threshold)
-    opening = _offset("1", threshold)
-    conditions = [
-        "bit_count(a.head ^ b.head) <= a.edits",
-        f"a.edits + bit_count(a.tail ^ b.tail) <= {edit_share}D * (a.length + b.length)",
-        # Names of equal length meet in both directions; one is enough.
-        "a.length > b.length or a.length = b.length and if(a.side = b.side, a.form > b.form, a.side > b.side)",
-        # Names with the same first segment have already met on that one.
-        f"a.edits = 0 or left(a.form, {opening}) != left(b.form, {opening})",
-        *(f"a.`{column}` = b.`{column}`" for column in within),
-    ]
-    return met.where(" and ".join(f"({condition})" for condition in conditions)).selectExpr(
-        *(f"a.`{column}`" for column in within), "a.form as longer", "b.form as shorter", "a.side"
-    )
-
-
-def join_entries(a: DataFrame, b: DataFrame, sizes: tuple[int, int]) -> DataFrame:
-    """Join index entries on ``key`` under the aliases ``a`` and ``b``, with tasks sized by the names behind them.
-
-    The task count is explicit because adaptive execution would merge these small but busy partitions.
+    Names come from :func:`with_sketches`. Each has a ``length``, belongs to a ``side`` and is paired with names of
+    the side that it ``seeks``. A pair must agree on the columns ``within`` and differ in the columns ``apart``.
     """
-    keys = ["key"]
-    work = sizes[0] * sizes[1] / _NAME_PAIRS_PER_TASK
-    if work > _UNSPLIT_TASKS or not is_small(a, b):
-        b, a = assign_cells(b, a, keys, hot_key_grids(b, a, keys, _SKETCH_COST))
-        keys.append(CELL)
-    tasks = task_count(a.sparkSession, sum(sizes) / _NAMES_PER_TASK + work)
-    return b.repartition(tasks, *keys).alias("b").join(a.repartition(tasks, *keys).hint("merge").alias("a"), keys)
-
-
-def _segments(names: DataFrame, threshold: int, within: Sequence[str]) -> DataFrame:
-    """Each name as the longer of a pair: its segments, with each character that may precede them."""
-    edit_share = 1 - least_ratio(threshold)
-    entries = (
-        names.where(F.col("length") <= _longest_indexed(threshold))
-        .selectExpr("*", f"explode(sequence(0, int(2 * length * {edit_share}D))) as edits")
-        .selectExpr(
-            "*",
-            f"{_offset('edits', threshold)} as start",
-            f"explode(sequence(1, {2 if threshold >= 75 else 3})) as back",
+
+    threshold: int
+    within: Sequence[str] = ()
+    apart: Sequence[str] = ()
+
+    def segments(self, names: DataFrame) -> DataFrame:
+        """Each name as the longer of a pair: its segments, with each character that may precede them."""
+        ratio = least_ratio(self.threshold)
+        entries = (
+            names.where(f"length <= {int(LONGEST_PROBE * (2 - ratio) / ratio)}")
+            .selectExpr("*", f"explode(sequence(0, int(2 * length * {1 - ratio}D))) as edits")
+            .selectExpr(
+                "*",
+                f"{self._offset('edits')} as start",
+                f"explode(sequence(1, {2 if self.threshold >= 75 else 3})) as back",
+            )
+        )
+        return self._keyed(entries, "side")
+
+    def probes(self, names: DataFrame) -> DataFrame:
+        """Each name as the shorter of a pair: where a segment lands after each affordable mix of edits."""
+        ratio = least_ratio(self.threshold)
+        most_deleted = f"int(2 * (length - inserted) / {ratio}D) - 2 * length + inserted"
+        entries = (
+            names.where(f"length <= {LONGEST_PROBE}")
+            .selectExpr("*", f"explode(sequence(0, int(length * {1 - ratio}D))) as inserted")
+            .selectExpr("*", f"explode(sequence(inserted, inserted + {most_deleted})) as edits")
+            .selectExpr("*", f"{self._offset('edits')} + 2 * inserted - edits as start", "1 as back")
         )
-    )
-    return _keyed(entries, "side", threshold, within)
-
-
-def _probes(names: DataFrame, threshold: int, within: Sequence[str]) -> DataFrame:
-    """Each name as the shorter of a pair: where a segment lands after each affordable mix of edits."""
-    ratio = least_ratio(threshold)
-    most_deleted = f"int(2 * (length - inserted) / {ratio}D) - 2 * length + inserted"
-    entries = (
-        names.where(F.col("length") <= LONGEST_PROBE)
-        .selectExpr("*", f"explode(sequence(0, int(length * {1 - ratio}D))) as inserted")
-        .selectExpr("*", f"explode(sequence(inserted, inserted + {most_deleted})) as edits")
-        .selectExpr("*", f"{_offset('edits', threshold)} + 2 * inserted - edits as start", "1 as back")
-    )
-    return _keyed(entries, "seeks", threshold, within)
-
-
-def _keyed(entries: DataFrame, side: str, threshold: int, within: Sequence[str]) -> DataFrame:
-    """Reduce entries to what the join needs. Beyond either end of a name, pieces are empty text."""
-    width = f"{_offset('edits + 1', threshold)} - {_offset('edits', threshold)}"
-    piece = F.expr(f"substring(form, start + 1, {width})")
-    before = F.expr("if(start >= back, substring(form, start + 1 - back, 1), '')")
-    return entries.select(
-        F.xxhash64(side, "edits", piece, before, *within).alias("key"),
-        F.expr("heads[least(start, length)] as head"),
-        F.expr("tails[least(start, length)] as tail"),
-        *["edits", "length", "side", "form", *within],
-    )
-
-
-def _offset(segment: str, threshold: int) -> str:
-    """SQL for where a segment starts. There is about one segment for each edit that the threshold allows."""
-    slack = max(100 - threshold, 5)
-    return f"int((({segment}) * 50 + {slack - 1}) div {slack})"
-
-
-def _longest_indexed(threshold: int) -> int:
-    ratio = least_ratio(threshold)
-    return int(LONGEST_PROBE * (2 - ratio) / ratio)
+        return self._keyed(entries, "seeks")
+
+    def candidates(self, met: DataFrame) -> DataFrame:
+        """From segments ``a`` joined to probes ``b``, the pairs that may reach the threshold, some more than once.
+
+        The result has the ``within`` columns, ``longer``, ``shorter`` and the longer name's ``side``.
+        """
+        opening = self._offset("1")
+        conditions = [
+            "bit_count(a.head ^ b.head) <= a.edits",
+            f"a.edits + bit_count(a.tail ^ b.tail) <= {1 - least_ratio(self.threshold)}D * (a.length + b.length)",
+            # Names of equal length meet in both directions; one is enough.
+            "a.length > b.length or a.length = b.length and if(a.side = b.side, a.form > b.form, a.side > b.side)",
+            # Names with the same first segment have already met on that one.
+            f"a.edits = 0 or left(a.form, {opening}) != left(b.form, {opening})",
+            *(f"a.{column} = b.{column}" for column in self.within),
+            *(f"a.{column} != b.{column}" for column in self.apart),
+        ]
+        return met.where(" and ".join(f"({condition})" for condition in conditions)).selectExpr(
+            *(f"a.{column}" for column in self.within), "a.form as longer", "b.form as shorter", "a.side"
+        )
+
+    def _keyed(self, entries: DataFrame, side: str) -> DataFrame:
+        """Reduce entries to what the join needs. Beyond either end of a name, pieces are empty text."""
+        piece = f"substring(form, start + 1, {self._offset('edits + 1')} - {self._offset('edits')})"
+        before = "if(start >= back, substring(form, start + 1 - back, 1), '')"
+        return entries.selectExpr(
+            f"xxhash64({', '.join([side, 'edits', piece, before, *self.within])}) as key",
+            "heads[least(start, length)] as head",
+            "tails[least(start, length)] as tail",
+            "edits",
+            "length",
+            "side",
+            "form",
+            *self.within,
+            *self.apart,
+        )
+
+    def _offset(self, segment: str) -> str:
+        """SQL for where a segment starts. There is about one segment for each edit that the threshold allows."""
+        slack = max(100 - self.threshold, 5)
+        return f"int((({segment}) * 50 + {slack - 1}) div {slack})"

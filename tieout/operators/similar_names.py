@@ -5,24 +5,178 @@ same whether it is on one row or on a third of them. Null names match nothing.
 """
 
 from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.similarity import check_threshold, similarity
 from tieout.operators.length_bands import LONG_PAIR_COST, SHORT_PAIR_COST, search_bands, with_reachable_bands
-from tieout.operators.segment_index import LONGEST_PROBE, LOWEST_THRESHOLD, candidate_pairs, with_sketches
-from tieout.operators.skew import salted_join, with_presence
-from tieout.scratch import stage
-from tieout.sizing import use_all_cores
+from tieout.operators.segment_index import LONGEST_PROBE, LOWEST_THRESHOLD, MOST_ENTRIES, SegmentIndex, with_sketches
+from tieout.operators.skew import CELL, assign_cells, hot_key_grids, salted_join, with_presence
+from tieout.scratch import stage, stage_if_large
+from tieout.sizing import is_small, task_count, use_all_cores
+
+LEFT, RIGHT = 0, 1
+# The smaller side's index entries are broadcast if there are at most this many, about 100 bytes each.
+BROADCAST_ENTRIES_SETTING = "spark.tieout.names.broadcastEntries"
+BROADCAST_ENTRIES = 600_000
+# The thresholds to pass through on the way down when there are large families of near copies.
+STRICTER_THRESHOLDS = (97, 93, 89, 85, 80)
 
-_LEFT, _RIGHT = 0, 1
 _FEW_NAMES = 32
+# Families of near copies matter from this many pairs on, and this share of all pairs.
+_FAMILY_PAIRS, _FAMILY_SHARE = 5_000_000, 0.005
+# What one task should get, for the entries and for the comparisons that follow from them.
+_NAMES_PER_TASK, _NAME_PAIRS_PER_TASK = 20_000, 10**9
+# A join with no more than this many tasks' work is over before its hot keys could be counted.
+_UNSPLIT_TASKS = 8
+# Comparing the sketches of two entries costs this much, where writing one joined row is 1.
+_SKETCH_COST = 0.05
+
+
+class NameSearch:
+    """The distinct names of two sides, or of one side against itself, staged and ready to be searched.
+
+    Only names that agree on the columns ``within`` are paired. The columns ``apart`` mark pairs that are not
+    needed: names that agree on one of them may be left out.
+    """
+
+    def __init__(
+        self, left: DataFrame, right: DataFrame | None = None, *, within: Sequence[str] = (), apart: Sequence[str] = ()
+    ):
+        self._within, self._apart = within, apart
+        self._right_side = LEFT if right is None else RIGHT
+        columns = [*within, *apart, "form"]
+        names = left.selectExpr(*columns, f"{LEFT} as side", f"{self._right_side} as seeks")
+        if right is not None:
+            names = names.union(right.selectExpr(*columns, f"{RIGHT} as side", f"{LEFT} as seeks"))
+        names = use_all_cores(names.dropna(), *columns).distinct().selectExpr("*", "length(form) as length")
+        self.names = stage(with_sketches(names), "names")
+
+        measures = (
+            f"struct(count_if(side = {side}) as names,"
+            f" count_if(side = {side} and length > {LONGEST_PROBE}) as long_names,"
+            f" coalesce(max(if(side = {side}, length, 0)), 0) as longest,"
+            f" coalesce(sum(if(side = {side}, {MOST_ENTRIES}, 0)), 0) as entries)"
+            for side in (LEFT, self._right_side)
+        )
+        self._lefts, self._rights = self.names.selectExpr(*measures).first()
+        self._name_pairs = self._lefts.names * self._rights.names
+
+    def pairs(self, threshold: int) -> DataFrame:
+        """Every distinct ``(left_form, right_form, score)`` from ``threshold`` up, after the ``within`` columns.
+
+        Against itself, a side gives each pair of different names once, in either order. The segment index takes
+        all the pairs it can, and the length bands take the rest.
+        """
+        check_threshold(threshold)
+        if threshold < LOWEST_THRESHOLD:
+            return stage(self._in_bands(self.names, threshold, self._name_pairs, SHORT_PAIR_COST), "similar-pairs")
+        found = self._by_segments(threshold)
+        if long_pairs := self._lefts.long_names * self._rights.long_names:
+            long_names = self.names.where(f"length > {LONGEST_PROBE}")
+            found = found.union(self._in_bands(long_names, threshold, long_pairs, LONG_PAIR_COST))
+        return stage(found, "similar-pairs")
+
+    def stricter_thresholds(self, threshold: int) -> list[int]:
+        """The thresholds at which to search first, for a caller that does not need every pair. Usually none.
+
+        In a large family of near copies, such as the numbered branches of a chain, all pairs reach an ordinary
+        threshold. A strict one finds just the nearest neighbours, which is enough to settle most of the family.
+        """
+        return [step for step in STRICTER_THRESHOLDS if step > threshold and self._has_large_families]
+
+    def join_entries(self, a: DataFrame, b: DataFrame) -> DataFrame:
+        """Join entries made from the names on ``key``, under the aliases ``a`` and ``b``, splitting hot keys.
+
+        The task count is explicit because adaptive execution would merge these small but busy partitions.
+        """
+        keys = ["key"]
+        work = self._name_pairs / _NAME_PAIRS_PER_TASK
+        if work > _UNSPLIT_TASKS or not is_small(self.names) or self._has_large_families:
+            b, a = assign_cells(b, a, keys, hot_key_grids(b, a, keys, _SKETCH_COST))
+            keys.append(CELL)
+        tasks = task_count(a.sparkSession, (self._lefts.names + self._rights.names) / _NAMES_PER_TASK + work)
+        a, b = a.repartition(tasks, *keys), b.repartition(tasks, *keys)
+        return b.alias("b").join(a.hint("merge").alias("a"), keys)
+
+    @cached_property
+    def _has_large_families(self) -> bool:
+        """Whether many pairs start alike, end alike or differ only in digits. This steers speed, never results."""
+        if self._name_pairs < 20 * _FAMILY_PAIRS:
+            return False
+        families = "posexplode(array(left(form, 12), right(form, 18), translate(form, '0123456789', '')))"
+        pairs = (
+            self.names.selectExpr("side", families, *self._within)
+            .groupBy("pos", "col", *self._within)
+            .agg(F.expr(f"double(count_if(side = {LEFT})) * count_if(side = {self._right_side}) as pairs"))
+            .agg(F.sum("pairs"))
+            .first()[0]
+        )
+        return pairs > max(_FAMILY_PAIRS, _FAMILY_SHARE * self._name_pairs)
+
+    def _by_segments(self, threshold: int) -> DataFrame:
+        """Candidates are scored in the task that found them, so only matches are shuffled."""
+        index = SegmentIndex(threshold, self._within, self._apart)
+        return (
+            self._candidates(index)
+            .withColumn("score", similarity("longer", "shorter", once=True))
+            .where(f"score >= {threshold}")
+            .selectExpr(
+                *self._within,
+                f"if(side = {LEFT}, longer, shorter) as left_form",
+                f"if(side = {LEFT}, shorter, longer) as right_form",
+                "score",
+            )
+            .distinct()
+        )
+
+    def _candidates(self, index: SegmentIndex) -> DataFrame:
+        """Join segments to probes. If one side has few entries, the other side's need not be shuffled."""
+        limit = int(self.names.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(BROADCAST_ENTRIES)))
+        entries, side = min((self._lefts.entries, LEFT), (self._rights.entries, RIGHT))
+        if self._right_side == LEFT or entries > limit:
+            return index.candidates(self.join_entries(index.segments(self.names), index.probes(self.names)))
+        few, many = self.names.where(f"side = {side}"), self.names.where(f"side != {side}")
+        first, second = (
+            index.candidates(b.alias("b").join(a.alias("a"), "key"))
+            for a, b in (
+                (F.broadcast(index.segments(few)), index.probes(many)),
+                (index.segments(many), F.broadcast(index.probes(few))),
+            )
+        )
+        return first.union(second)
+
+    def _in_bands(self, names: DataFrame, threshold: int, name_pairs: int, pair_cost: float) -> DataFrame:
+        within = self._within
+        seekers = names.where(f"side = {LEFT}").selectExpr(*within, "form as left_form", f"{threshold} as floor")
+        found = search_bands(
+            with_reachable_bands(seekers, self._rights.longest),
+            names.where(f"side = {self._right_side}").selectExpr(*within, "form as right_form"),
+            name_pairs=name_pairs,
+            pair_cost=pair_cost,
+            within=within,
+        ).select(*within, "left_form", "right_form", "score")
+        return found.where("left_form < right_form") if self._right_side == LEFT else found
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
     """Every distinct ``(left_form, right_form, score)`` with a score of at least ``threshold``."""
-    return stage(_search(_both_sides(left, right, ()), threshold, (), _RIGHT), "similar-pairs")
+    return NameSearch(left, right).pairs(threshold)
+
+
+def leading_pairs(left: DataFrame, right: DataFrame, threshold: int, k: int) -> DataFrame:
+    """Enough of :func:`similar_pairs` to hold each left name's ``k`` best and all that tie with them."""
+    search = NameSearch(left, right)
+    settled = []
+    for stricter in search.stricter_thresholds(threshold):
+        pairs = search.pairs(stricter)
+        served = stage(pairs.groupBy("left_form").count().where(f"count >= {k}"), "served-names")
+        settled.append(salted_join(pairs, served, "left_form", "semi"))
+        lefts, rights = (search.names.where(f"side = {side}") for side in (LEFT, RIGHT))
+        search = NameSearch(salted_join(lefts, served, {"form": "left_form"}, "anti"), rights)
+    return reduce(DataFrame.union, settled, search.pairs(threshold))
 
 
 def similar_pairs_within(left: DataFrame, right: DataFrame, threshold: int, within: Sequence[str]) -> DataFrame:
@@ -30,79 +184,19 @@ def similar_pairs_within(left: DataFrame, right: DataFrame, threshold: int, with
 
     Where one side of a group has only a few names, comparing with those is cheaper than indexing the others.
     """
-    names = _both_sides(left, right, within).distinct()
-    fewer = F.least(*(F.count_if(F.col("side") == side) for side in (_LEFT, _RIGHT)))
-    crowded = names.groupBy(*within).agg(fewer.alias("fewer")).where(F.col("fewer") > _FEW_NAMES)
+    names = left.selectExpr(*within, "form", "true as is_left").union(right.selectExpr(*within, "form", "false"))
+    names = names.dropna().distinct()
+    fewer = F.expr("least(count_if(is_left), count_if(not is_left)) as fewer")
+    crowded = names.groupBy(*within).agg(fewer).where(f"fewer > {_FEW_NAMES}")
     names = stage(use_all_cores(with_presence(names, crowded, within, "crowded")), "grouped-names")
+    lefts, rights = names.where("is_left"), names.where("not is_left")
 
-    few_lefts, few_rights = (
-        names.where(f"not crowded and side = {side}").selectExpr(*within, f"form as {name}")
-        for side, name in ((_LEFT, "left_form"), (_RIGHT, "right_form"))
-    )
+    few_lefts = lefts.where("not crowded").selectExpr(*within, "form as left_form")
+    few_rights = rights.where("not crowded").selectExpr(*within, "form as right_form")
     compared = (
         salted_join(few_lefts, few_rights, within)
         .withColumn("score", similarity("left_form", "right_form", once=True))
-        .where(F.col("score") >= threshold)
-    )
-    searched = _search(names.where("crowded").drop("crowded"), threshold, within, _RIGHT)
-    return stage(compared.unionByName(searched), "similar-pairs")
-
-
-def similar_pairs_among(names: DataFrame, threshold: int) -> DataFrame:
-    """Like :func:`similar_pairs` within one set: each pair of different names comes once, in either order."""
-    return stage(_search(_as_side(names, (), _LEFT, _LEFT), threshold, (), _LEFT), "similar-pairs")
-
-
-def _both_sides(left: DataFrame, right: DataFrame, within: Sequence[str]) -> DataFrame:
-    return _as_side(left, within, _LEFT, _RIGHT).union(_as_side(right, within, _RIGHT, _LEFT))
-
-
-def _as_side(names: DataFrame, within: Sequence[str], side: int, seeks: int) -> DataFrame:
-    return names.select(*within, "form", F.lit(side).alias("side"), F.lit(seeks).alias("seeks")).dropna()
-
-
-def _search(names: DataFrame, threshold: int, within: Sequence[str], right_side: int) -> DataFrame:
-    """Send every pair that the segment index can take there, and the others to the length bands."""
-    check_threshold(threshold)
-    indexed = threshold >= LOWEST_THRESHOLD
-    names = use_all_cores(names.distinct()).withColumn("length", F.length("form"))
-    names = stage(with_sketches(names, threshold) if indexed else names, "names")
-
-    is_left, is_right = F.col("side") == _LEFT, F.col("side") == right_side
-    banded = F.col("length") > (LONGEST_PROBE if indexed else -1)
-    lefts, rights, banded_lefts, banded_rights = names.agg(
-        *map(F.count_if, (is_left, is_right, is_left & banded, is_right & banded))
-    ).first()
-
-    found = None
-    if indexed:
-        found = _verify(candidate_pairs(names, threshold, within, (lefts, rights)), threshold, within)
-        if not banded_lefts * banded_rights:
-            return found
-    seekers = names.where(is_left & banded).selectExpr(*within, "form as left_form", f"{threshold} as floor")
-    targets = names.where(is_right & banded).selectExpr(*within, "form as right_form")
-    rest = search_bands(
-        with_reachable_bands(seekers, targets),
-        targets,
-        name_pairs=banded_lefts * banded_rights,
-        pair_cost=LONG_PAIR_COST if indexed else SHORT_PAIR_COST,
-        within=within,
-    ).select(*within, "left_form", "right_form", "score")
-    if right_side == _LEFT:
-        rest = rest.where("left_form < right_form")
-    return found.unionByName(rest) if indexed else rest
-
-
-def _verify(candidates: DataFrame, threshold: int, within: Sequence[str]) -> DataFrame:
-    """Score the candidates in the task that found them, so that only matches are shuffled."""
-    return (
-        candidates.withColumn("score", similarity("longer", "shorter", once=True))
-        .where(F.col("score") >= threshold)
-        .selectExpr(
-            *within,
-            f"if(side = {_LEFT}, longer, shorter) as left_form",
-            f"if(side = {_LEFT}, shorter, longer) as right_form",
-            "score",
-        )
-        .distinct()
+        .where(f"score >= {threshold}")
     )
+    searched = NameSearch(lefts.where("crowded"), rights.where("crowded"), within=within).pairs(threshold)
+    return stage_if_large(compared, "similar-pairs").union(searched)

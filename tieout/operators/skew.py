@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when a few keys hold much of the data.
 
-Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and it judges
+Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and it goes
 by input bytes, so it cannot see a key that joins many rows to many. Here the rows per key are counted first.
 A hot key is cut into a grid of cells: each left row goes to one grid row, each right row to one grid column,
 and so every pair meets in exactly one cell. All other keys are joined as usual.
@@ -71,8 +71,9 @@ def salted_join(
 
 def with_presence(df: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add the column ``flag``: whether the row's key occurs in ``other``. A null key never does."""
-    present = other.select(*_key_pairs(on).values()).distinct().withColumn(flag, F.lit(True))
-    return salted_join(df, present, on, "left").withColumn(flag, F.isnotnull(flag))
+    keys = _key_pairs(on)
+    present = other.select(*keys.values()).distinct().toDF(*keys).withColumn(flag, F.lit(True))
+    return salted_join(df, present, list(keys), "left").withColumn(flag, F.isnotnull(flag))
 
 
 def hot_key_grids(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0) -> DataFrame:

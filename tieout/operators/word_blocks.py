@@ -1,48 +1,39 @@
 """A cheaper, slightly lossy stand-in for the exact similarity join.
 
 Similar names nearly always have a word that starts or ends alike. Joining on those word ends takes about six
-entries per name, against more than a hundred in the segment index, and finds 97% or more of the pairs at
-threshold 75. Every pair it reports is scored exactly, and equal names always meet.
+entries per name, against more than a hundred in the segment index, and finds 97% or more of the pairs of company
+names at threshold 75. Every pair it reports is scored exactly, and equal names always meet.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tieout.functions.similarity import check_threshold, least_ratio, similarity
-from tieout.functions.sketches import sketch
-from tieout.functions.text import words
-from tieout.operators.segment_index import join_entries
+from tieout.operators.similar_names import LEFT, RIGHT, NameSearch
 from tieout.scratch import stage
-from tieout.sizing import use_all_cores
 
 # The length of a word end. Shorter words, mostly legal forms, say too little to pair names.
 END_LENGTH = 4
 
+_KEYS = f"""
+    array_union(
+        array(xxhash64(left(form, {END_LENGTH}))),
+        flatten(transform(
+            filter(split(form, ' '), word -> length(word) >= {END_LENGTH}),
+            word -> array(xxhash64(left(word, {END_LENGTH})), xxhash64(right(word, {END_LENGTH}), 'end')))))
+"""
+
 
 def likely_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
     """Nearly all rows of :func:`~tieout.operators.similar_names.similar_pairs`, and no others."""
     check_threshold(threshold)
-    forms = left.selectExpr("form", "true as is_left").union(right.selectExpr("form", "false")).dropna().distinct()
-    ends = (
-        f"flatten(transform(filter(words, word -> length(word) >= {END_LENGTH}),"
-        f" word -> array(xxhash64(left(word, {END_LENGTH})), xxhash64(right(word, {END_LENGTH}), true))))"
-    )
-    names = (
-        use_all_cores(forms)
-        .withColumns({"words": words("form"), "sketch": sketch(F.split("form", "")), "length": F.length("form")})
-        .withColumn("keys", F.expr(f"array_union({ends}, array(xxhash64(left(form, {END_LENGTH}))))"))
-    )
-    names = stage(names.drop("words"), "names")
-    sizes = names.selectExpr("count_if(is_left)", "count_if(not is_left)").first()
-    lefts, rights = (
-        names.where(side).selectExpr("explode(keys) as key", "form", "sketch", "length") for side in ("is_left", "not is_left")
-    )
+    search = NameSearch(left, right)
+    entries = search.names.selectExpr(f"explode({_KEYS}) as key", "side", "form", "length", "tails[0] as sketch")
     edits = "greatest(bit_count(a.sketch ^ b.sketch), abs(a.length - b.length))"
     pairs = (
-        join_entries(lefts, rights, sizes)
+        search.join_entries(entries.where(f"side = {LEFT}"), entries.where(f"side = {RIGHT}"))
         .where(f"{edits} <= {1 - least_ratio(threshold)}D * (a.length + b.length)")
         .selectExpr("a.form as left_form", "b.form as right_form")
         .withColumn("score", similarity("left_form", "right_form", once=True))
-        .where(F.col("score") >= threshold)
+        .where(f"score >= {threshold}")
     )
     return stage(pairs.distinct(), "likely-pairs")

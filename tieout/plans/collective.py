@@ -10,14 +10,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.concurrency import together
 from tieout.functions.similarity import similarity
-from tieout.functions.text import blank_to_null, email_address, name_key, normalize_name
+from tieout.functions.text import blank_to_null, normalize_name
 from tieout.operators.cascade import NO_RULE, RULE, Rule, cascade_join
 from tieout.operators.ranking import top_per_group
 from tieout.operators.shaping import prefixed
 from tieout.operators.skew import salted_join
 from tieout.plans.eligibility import kept_roles
-from tieout.plans.people import crm_full_name
+from tieout.plans.people import crm_full_name, with_person_keys
 from tieout.scratch import stage, stage_if_large
 from tieout.sizing import use_all_cores
 from tieout.sources.layouts import CRM, USAGE
@@ -35,10 +36,9 @@ def resolve_collectively(usage: DataFrame, roles: DataFrame, crm: DataFrame) ->
     A resolved row has its ``crm_account_id``, for a contact also its ``crm_row_id``, the ``evidence`` and the
     ``step`` in which it was found. Step 0 needed no support from the other kind.
     """
-    mentions, known = _mentions(usage, roles), _crm_people(crm)
+    mentions, known = together(usage.sparkSession, lambda: _mentions(usage, roles), lambda: _crm_people(crm))
     companies = stage(mentions.select("company", *_COMPANY).distinct(), "companies")
-    by_keys = cascade_join(companies, [Rule(key, _sole_accounts(known, key), key) for key in ("account_id", "license_key")])
-    found = stage(by_keys.where(F.col(RULE) != NO_RULE).selectExpr("company", "crm_account_id", f"{RULE} as evidence", "0 as step"), "accounts")
+    found = stage(_accounts_by_key(companies, known), "accounts")
     accounts, people = found, _people_by_email(mentions, known)
     for step in count(1):
         more = _people_within(mentions, found, known).withColumn("step", F.lit(step))
@@ -55,25 +55,22 @@ def _mentions(usage: DataFrame, roles: DataFrame) -> DataFrame:
     """The distinct eligible contacts. A ``person`` with an address is the same one under every company."""
     rows = stage_if_large(USAGE.conform(usage).select(*_COMPANY, *_CONTACT).distinct(), "usage")
     eligible = use_all_cores(salted_join(rows, kept_roles(roles), "license_key", "semi"))
-    keyed = _with_person_keys(eligible).withColumn("company", F.to_json(F.array(*_COMPANY)))
-    return stage(keyed.withColumn("person", F.to_json(F.array(F.coalesce("address", "company"), "name_key"))), "mentions")
+    keyed = with_person_keys(eligible).withColumn("company", F.to_json(F.array(*_COMPANY)))
+    person = F.to_json(F.array(F.coalesce("address", "company"), "name_key"))
+    return stage(keyed.withColumn("person", person), "mentions")
 
 
 def _crm_people(crm: DataFrame) -> DataFrame:
     rows = use_all_cores(CRM.conform(crm, "row_id").where("account_id is not null"))
-    keyed = _with_person_keys(rows.withColumn("contact_name", crm_full_name()))
+    keyed = with_person_keys(rows.withColumn("contact_name", crm_full_name()))
     form = blank_to_null(normalize_name("company_name")).alias("crm_form")
     columns = ["row_id", "account_id", "license_key", "address", "name_key"]
     return stage(keyed.select(F.col("account_id").alias("crm_account_id"), form, *columns), "crm-people")
 
 
-def _with_person_keys(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"address": email_address("contact_email"), "name_key": name_key("contact_name")})
-
-
 def _sole_accounts(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that point to exactly one account. The others are no evidence."""
-    spans = rows.groupBy(key).agg(F.min("crm_account_id").alias("crm_account_id"), F.max("crm_account_id").alias("last"))
+    spans = rows.groupBy(key).agg(F.min("crm_account_id"), F.max("crm_account_id")).toDF(key, "crm_account_id", "last")
     return spans.where("crm_account_id = last").drop("last")
 
 
@@ -81,6 +78,15 @@ def _first_rows(known: DataFrame, *keys: str) -> DataFrame:
     return known.groupBy("crm_account_id", *keys).agg(F.min("row_id").alias("crm_row_id"))
 
 
+def _first_matches(matched: DataFrame, *columns: str) -> DataFrame:
+    return matched.where(F.col(RULE) != NO_RULE).selectExpr(*columns, f"{RULE} as evidence", "0 as step")
+
+
+def _accounts_by_key(companies: DataFrame, known: DataFrame) -> DataFrame:
+    rules = [Rule(key, _sole_accounts(known, key), key) for key in ("account_id", "license_key")]
+    return _first_matches(cascade_join(companies, rules), "company", "crm_account_id")
+
+
 def _people_by_email(mentions: DataFrame, known: DataFrame) -> DataFrame:
     own_addresses = salted_join(_first_rows(known, "address"), _sole_accounts(known, "address"), "address", "semi")
     rules = [
@@ -88,7 +94,7 @@ def _people_by_email(mentions: DataFrame, known: DataFrame) -> DataFrame:
         Rule("address", own_addresses, "address"),
     ]
     matched = cascade_join(mentions.select("person", "address", "name_key").distinct(), rules)
-    return matched.where(F.col(RULE) != NO_RULE).selectExpr("person", "crm_account_id", "crm_row_id", f"{RULE} as evidence", "0 as step")
+    return _first_matches(matched, "person", "crm_account_id", "crm_row_id")
 
 
 def _people_within(mentions: DataFrame, accounts: DataFrame, known: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tieout.functions.text import (
     product_list,
 )
 from tieout.operators.set_joins import jaccard_pairs, shared_items
-from tieout.operators.similar_names import similar_pairs_among
+from tieout.operators.similar_names import NameSearch
 from tieout.operators.skew import salted_join
 from tieout.plans import contacts
 from tieout.scratch import stage, stage_if_large
@@ -29,8 +29,9 @@ def duplicate_names(crm: DataFrame, threshold: int = DUPLICATE_THRESHOLD) -> Dat
     named = crm.where(has_words("company_name")).select("account_id", "company_name").distinct()
     named = stage(named.select("account_id", normalize_name("company_name").alias("form")).distinct(), "named-ids")
     repeated = named.groupBy("form").count().where("count > 1").selectExpr("form", "form", "100")
-    forms = similar_pairs_among(named, threshold).union(repeated)
-    ids = salted_join(salted_join(forms, named.toDF("a", "left_form"), "left_form"), named.toDF("b", "right_form"), "right_form")
+    forms = NameSearch(named).pairs(threshold).union(repeated)
+    ids = salted_join(forms, named.toDF("a", "left_form"), "left_form")
+    ids = salted_join(ids, named.toDF("b", "right_form"), "right_form")
     pair = ["account_id_a", "account_id_b"]
     pairs = ids.where("a != b").groupBy(F.least("a", "b"), F.greatest("a", "b")).max("score")
     pairs = stage(pairs.toDF(*pair, "score"), "duplicate-ids")
@@ -45,7 +46,8 @@ def duplicate_names(crm: DataFrame, threshold: int = DUPLICATE_THRESHOLD) -> Dat
 def duplicates_by_contacts(crm: DataFrame, threshold: float = DUPLICATE_OVERLAP) -> DataFrame:
     """Pairs of CRM ids with largely the same addresses, whatever their names. Ids with one address are left out."""
     members = CRM.conform(crm).select("account_id", email_address("contact_email").alias("address"))
-    return jaccard_pairs(members.dropna().distinct(), threshold, least_size=2).toDF("account_id_a", "account_id_b", "overlap")
+    pairs = jaccard_pairs(members.dropna().distinct(), threshold, least_size=2)
+    return pairs.toDF("account_id_a", "account_id_b", "overlap")
 
 
 def duplicate_contacts(crm: DataFrame) -> DataFrame:
@@ -79,7 +81,9 @@ def golden_accounts(crm: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("votes"), F.min("row_id").alias("row_id"))
     )
     voted = F.array(*(F.struct(F.lit(name).alias("field"), F.col(name).alias("value")) for name in _VOTED_COLUMNS))
-    owned = F.transform(product_list("products"), lambda name: F.struct(F.lit("product").alias("field"), name.alias("value")))
+    owned = F.transform(
+        product_list("products"), lambda name: F.struct(F.lit("product").alias("field"), name.alias("value"))
+    )
     ballots = (
         variants.select("account_id", "votes", "row_id", F.inline(F.concat(voted, F.coalesce(owned, F.array()))))
         .groupBy("account_id", "field", "value")

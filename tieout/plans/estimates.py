@@ -38,13 +38,14 @@ def key_overlap(usage: DataFrame, crm: DataFrame) -> DataFrame:
         .agg(F.hll_sketch_agg(F.xxhash64("value"), _HLL_PRECISION).alias("sketch"))
     )
     # An empty sketch per column keeps a column without values in the report.
-    blank = usage.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(OVERLAP_KEYS))), F.lit(None), F.lit(None))
+    blank = usage.sparkSession.sql(f"select explode(array{OVERLAP_KEYS}), null, null")
+    estimate = "hll_sketch_estimate(hll_union_agg(sketch, true) filter (where {}))"
     sizes = {"usage_distinct": "in_usage", "crm_distinct": "not in_usage", "union_distinct": "true"}
     shared = "least(greatest(usage_distinct + crm_distinct - union_distinct, 0), usage_distinct, crm_distinct)"
     return (
         sketches.union(blank)
         .groupBy("key_column")
-        .agg(*(F.expr(f"hll_sketch_estimate(hll_union_agg(if({side}, sketch, null), true)) as {name}") for name, side in sizes.items()))
+        .agg(*(F.expr(estimate.format(side)).alias(name) for name, side in sizes.items()))
         .withColumn("shared_distinct", F.expr(shared))
     )
 
@@ -88,7 +89,8 @@ def score_quantiles(usage: DataFrame, crm: DataFrame, percents: Sequence[int] =
     # A window holds at most the 101 scores of one key.
     scores = Window.partitionBy("link_column")
     return (
-        histogram.withColumns({"pairs": F.sum("weight").over(scores), "so_far": F.sum("weight").over(scores.orderBy("score"))})
+        histogram.withColumn("pairs", F.sum("weight").over(scores))
+        .withColumn("so_far", F.sum("weight").over(scores.orderBy("score")))
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .where("so_far * 100.0D >= pairs * double(percent)")
         .groupBy("link_column", "percent", "pairs")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.text import email_address, fold, has_words, normalize_name
 from tieout.operators.components import with_component
-from tieout.operators.similar_names import similar_pairs_among
+from tieout.operators.similar_names import NameSearch
 from tieout.operators.skew import salted_join
 from tieout.plans.crm_cleanup import DUPLICATE_THRESHOLD
 from tieout.scratch import stage, stage_if_large
@@ -39,11 +39,10 @@ def name_clusters(crm: DataFrame, threshold: int = DUPLICATE_THRESHOLD) -> DataF
     """Cluster the CRM's company names along chains of similar names. A cluster is named after its lowest."""
     names = CRM.conform(crm).select("company_name").dropna().distinct()
     names = stage(names.withColumn("form", F.when(has_words("company_name"), normalize_name("company_name"))), "names")
-    links = similar_pairs_among(names, threshold).select("left_form", "right_form")
     # A name without words stands for itself; it cannot equal any form.
     return _describe_clusters(
         names.withColumn("node", F.coalesce("form", "company_name")),
-        links,
+        _name_links(names.select("form").dropna(), threshold),
         F.min("company_name").alias("cluster_name"),
         F.count("*").alias("cluster_size"),
     ).select("company_name", "cluster_name", "cluster_size")
@@ -71,6 +70,20 @@ def persons(crm: DataFrame) -> DataFrame:
     ).select("row_id", "person_id", "person_rows")
 
 
+def _name_links(forms: DataFrame, threshold: int) -> DataFrame:
+    """Enough pairs of similar forms to connect every cluster.
+
+    Large families of near copies are joined up at stricter thresholds first, and their inner pairs skipped later.
+    """
+    search = NameSearch(forms)
+    first, *looser = [*search.stricter_thresholds(threshold), threshold]
+    links = search.pairs(first).drop("score")
+    for step in looser:
+        search = NameSearch(with_component(forms, links, "form"), apart=["component"])
+        links = links.union(search.pairs(step).drop("score"))
+    return links
+
+
 def _describe_clusters(rows: DataFrame, edges: DataFrame, *measures: Column) -> DataFrame:
     """Add to each row the ``measures`` of its cluster. A window would hold a giant cluster in one task."""
     labelled = stage_if_large(with_component(rows, edges), "labelled")

@@ -35,6 +35,12 @@ def current_crm(result: Result) -> DataFrame:
     return result.read(CRM_TABLE).where("not removed").drop("change_id", "removed")
 
 
+def edited_crm(crm: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that the export has after ``changes``, without storing anything."""
+    rows = editable_crm(crm)
+    return _versions(rows, _newer_edits(rows, changes)).where("after").select("row_id", *CRM.columns)
+
+
 def take_in_changes(result: Result, changes: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Result:
     """Merge upserts and deletes into the table Crm, and into Accounts and Contacts where ``result`` has them.
 
@@ -48,13 +54,7 @@ def merges_for(result: Result, changes: DataFrame, threshold: int = DEFAULT_THRE
     stored = result.read(CRM_TABLE)
     edits = stage(_newer_edits(stored, changes), "crm-edits")
     merges = {CRM_TABLE: Merge(edits, ["row_id"])}
-    # Each row that exists before or after the edits, flagged with when it does.
-    versions = (
-        stored.join(edits.selectExpr("row_id", "false as after"), "row_id", "left")
-        .withColumns({"before": F.lit(True), "after": F.isnull("after")})
-        .unionByName(edits.selectExpr("*", "false as before", "true as after"))
-        .where("not removed")
-    )
+    versions = _versions(stored, edits)
     if ACCOUNTS in result.names:
         merges[ACCOUNTS] = _rematch_accounts(result.read(ACCOUNTS), versions, threshold)
     if CONTACTS in result.names:
@@ -79,6 +79,16 @@ def _newer_edits(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _versions(stored: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each row that exists ``before`` or ``after`` the edits, with those two flags."""
+    return (
+        stored.join(edits.selectExpr("row_id", "false as after"), "row_id", "left")
+        .withColumns({"before": F.lit(True), "after": F.isnull("after")})
+        .unionByName(edits.selectExpr("*", "false as before", "true as after"))
+        .where("not removed")
+    )
+
+
 def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int) -> Merge:
     """Match again the accounts that a rule, up to the one that settled them, links to a changed CRM account."""
     first_rows = (F.min(F.when(F.col(moment), F.col("row_id"))) for moment in ("before", "after"))
@@ -92,7 +102,7 @@ def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int)
     near = similar_pairs(flagged, moved.select(normalize_name("crm_company_name").alias("form")), threshold)
     flagged = with_presence(flagged, near, {"form": "left_form"}, "name_changed")
     for key in KEY_RULES:
-        flagged = with_presence(flagged, came_or_went.selectExpr(f"crm_{key} as usage_{key}"), f"usage_{key}", f"{key}_changed")
+        flagged = with_presence(flagged, came_or_went, {f"usage_{key}": f"crm_{key}"}, f"{key}_changed")
     affected = "account_id_changed or license_key_changed and not match_account_id or name_changed"
     stale = stage(flagged.where(affected).select(*accounts.columns), "stale-accounts")
 

@@ -50,17 +50,20 @@ def match_by_cleaned_keys(usage: DataFrame, crm: DataFrame) -> DataFrame:
         salted_join(left, right, "cleaned").drop("cleaned").withColumn("match_rule", F.lit(rule))
         for rule, left, right in (("account_id", lost, ids), ("license_key", remainder, licenses))
     )
-    return by_id.union(by_license.distinct()).toDF("usage_account_id", "usage_license_key", "crm_account_id", "match_rule")
+    matches = by_id.union(by_license.distinct())
+    return matches.toDF("usage_account_id", "usage_license_key", "crm_account_id", "match_rule")
 
 
 def match_by_email_domain(usage: DataFrame, crm: DataFrame, most_accounts: int = MOST_ACCOUNTS_PER_DOMAIN) -> DataFrame:
     """Propose CRM ids for companies without a valid id, from the mail domains that their contacts share."""
     crm = CRM.conform(crm)
     domain = email_domain("contact_email").alias("domain")
-    owners = stage_if_large(crm.select(F.col("account_id").alias("crm_account_id"), domain).dropna().distinct(), "domains")
+    owners = crm.select(F.col("account_id").alias("crm_account_id"), domain).dropna().distinct()
+    owners = stage_if_large(owners, "domains")
     public = owners.groupBy("domain").count().where(F.col("count") > most_accounts)
 
-    sightings = USAGE.conform(usage).where("company_name is not null").groupBy("account_id", "company_name", domain).count()
+    named = USAGE.conform(usage).where("company_name is not null")
+    sightings = named.groupBy("account_id", "company_name", domain).count()
     unlinked = (
         salted_join(stage_if_large(sightings, "sightings"), crm, "account_id", "anti")
         .groupBy("company_name", "domain")
@@ -87,9 +90,10 @@ def resolve_merged_ids(usage: DataFrame, crm: DataFrame, merges: DataFrame) -> D
         "if(node is null, account_id, final) as final_account_id",
         "int(if(node is null, 0, hops)) as hops",
     )
-    crm_ids = CRM.conform(crm).selectExpr("account_id as final_account_id")
-    outcome = F.when(F.isnull("final_account_id"), "loop").when(F.col("outcome"), "in_crm").otherwise("unknown")
-    return with_presence(stage_if_large(resolved, "resolved"), crm_ids, "final_account_id", "outcome").withColumn("outcome", outcome)
+    resolved = stage_if_large(resolved, "resolved")
+    flagged = with_presence(resolved, CRM.conform(crm), {"final_account_id": "account_id"}, "known")
+    outcome = F.when(F.isnull("final_account_id"), "loop").when(F.col("known"), "in_crm").otherwise("unknown")
+    return flagged.select(*resolved.columns, outcome.alias("outcome"))
 
 
 def id_corrections(accounts: DataFrame) -> DataFrame:

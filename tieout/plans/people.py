@@ -24,6 +24,11 @@ def crm_full_name() -> Column:
     return F.concat_ws(" ", "contact_first_name", "contact_last_name")
 
 
+def with_person_keys(rows: DataFrame) -> DataFrame:
+    """Add the ``address`` of ``contact_email`` and the ``name_key`` of ``contact_name``."""
+    return rows.withColumns({"address": email_address("contact_email"), "name_key": name_key("contact_name")})
+
+
 def contact_cascade(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> DataFrame:
     """Find each eligible contact by exact e-mail, else by tidied address, else by name words within the account.
 
@@ -32,10 +37,8 @@ def contact_cascade(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> DataF
     """
     licensed = stage_if_large(USAGE.conform(usage).select(*_PERSON, "license_key").distinct(), "people")
     people = salted_join(licensed, kept_roles(roles), "license_key", "semi").select(*_PERSON).distinct()
-    people, known = (
-        stage(use_all_cores(rows).withColumns({"address": email_address("contact_email"), "name_key": name_key("contact_name")}), "people")
-        for rows in (people, CRM.conform(crm, "row_id").withColumn("contact_name", crm_full_name()).select(*_PERSON, "row_id"))
-    )
+    known = CRM.conform(crm, "row_id").withColumn("contact_name", crm_full_name()).select(*_PERSON, "row_id")
+    people, known = (stage(with_person_keys(use_all_cores(rows)), "people") for rows in (people, known))
     found = (F.count("*").alias("crm_rows"), F.min("row_id").alias("crm_row_id"))
     rules = [Rule(name, known.groupBy(*keys).agg(*found), keys) for name, keys in _CONTACT_RULES.items()]
     return cascade_join(people, rules).select(*_PERSON, RULE, "crm_rows", "crm_row_id").fillna({"crm_rows": 0})

@@ -26,7 +26,7 @@ def quality_profile(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> DataF
     tables = {"usage_export": USAGE.conform(usage), "role_export": ROLES.conform(roles), "crm_export": CRM.conform(crm)}
     # One weightless value per column keeps an empty table in the profile.
     cells = [
-        usage.sparkSession.range(0, 1, 1, 1).select(F.lit(name), F.explode(F.lit(table.columns)), F.lit(None), F.lit(0))
+        usage.sparkSession.sql(f"select '{name}', explode(array{tuple(table.columns)}), null, 0")
         for name, table in tables.items()
     ]
     cells += [
@@ -34,7 +34,8 @@ def quality_profile(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> DataF
         for name, table in tables.items()
     ]
     column = ["table_name", "column_name"]
-    values = reduce(DataFrame.union, cells).toDF(*column, "value", "n").groupBy(*column, "value").agg(F.sum("n").alias("n"))
+    stacked = reduce(DataFrame.union, cells).toDF(*column, "value", "n")
+    values = stacked.groupBy(*column, "value").agg(F.sum("n").alias("n"))
     counts = {
         "total_rows": "sum(n)",
         "null_rows": "sum(if(value is null, n, 0))",
@@ -54,7 +55,7 @@ def license_coverage(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> Data
     """For every license key, its rows in each of the three systems, its CRM accounts and whether it is eligible."""
     rows = (
         USAGE.conform(usage)
-        .select("license_key", F.lit("usage").alias("system"), F.lit(None).alias("account_id"), F.lit(False).alias("kept"))
+        .selectExpr("license_key", "'usage' as system", "null as account_id", "false as kept")
         .union(ROLES.conform(roles).select("license_key", F.lit("role"), F.lit(None), is_kept_role()))
         .union(CRM.conform(crm).select("license_key", F.lit("crm"), "account_id", F.lit(False)))
     )
@@ -120,12 +121,16 @@ def blocking_quality(usage: DataFrame, crm: DataFrame) -> DataFrame:
 
 def _listed_counts(blocking_key: str) -> Column:
     left, right = map(BLOCKING_KEYS[blocking_key].format, ("`left`", "`right`"))
-    return F.expr(f"struct('{blocking_key}' as blocking_key, count(*) as pairs, count_if({left} = {right}) as agreeing)")
+    return F.struct(
+        F.lit(blocking_key).alias("blocking_key"),
+        F.count("*").alias("pairs"),
+        F.expr(f"count_if({left} = {right}) as agreeing"),
+    )
 
 
 def _block_counts(members: DataFrame) -> DataFrame:
     """Per block and blocking key, the ``pairs`` of a left and a right name, and those ``agreeing`` on the key."""
-    keyed = members.selectExpr("block", "is_left", *(f"{sql.format('name')} as {key}" for key, sql in BLOCKING_KEYS.items()))
+    keyed = members.withColumns({key: F.expr(sql.format("name")) for key, sql in BLOCKING_KEYS.items()})
     return (
         keyed.unpivot(["block", "is_left"], list(BLOCKING_KEYS), "blocking_key", "value")
         .groupBy("block", "blocking_key", "value")

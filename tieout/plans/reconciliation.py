@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.concurrency import together
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold
 from tieout.operators.ranking import with_row_index
 from tieout.plans.accounts import reconcile_accounts
@@ -35,11 +36,14 @@ def reconcile(
     A bad threshold or a missing mandatory column fails before anything is saved. The two tables replace the
     earlier result together, so the job can be run again after any stop.
     """
-    tables = {
-        ACCOUNTS: with_row_index(reconcile_accounts(usage, roles, crm, threshold)),
-        CONTACTS: with_row_index(reconcile_contacts(usage, roles, crm)),
-    }
-    return Result(usage.sparkSession, location).save(tables, file_format=file_format)
+    check_threshold(threshold)
+    spark = usage.sparkSession
+    accounts, contacts = together(
+        spark,
+        lambda: with_row_index(reconcile_accounts(usage, roles, crm, threshold)),
+        lambda: with_row_index(reconcile_contacts(usage, roles, crm)),
+    )
+    return Result(spark, location).save({ACCOUNTS: accounts, CONTACTS: contacts}, file_format=file_format)
 
 
 def reconcile_workbooks(
@@ -55,8 +59,8 @@ def reconcile_workbooks(
 ) -> Result:
     """:func:`reconcile` from three frames of spreadsheets, each with the columns ``file_id`` and ``content``.
 
-    All usable files of a kind form one input, in order of ``file_id`` and sheet row. The others are listed with
-    the reason in the result at ``<location>/_intake``.
+    All usable files of a kind form one input, in order of ``file_id`` and sheet row. The others are set aside
+    with the reason at ``<location>/_intake``.
     """
     check_threshold(threshold)
     usage_files, role_files, crm_files = (
@@ -66,7 +70,8 @@ def reconcile_workbooks(
     intake = Intake.of(usage_files.union(role_files).union(crm_files), layouts, missing_marks)
     quarantine(intake.unusable(), f"{location}/_intake")
     usage, roles, crm = map(intake.rows, layouts)
-    return reconcile(usage, roles, crm.withColumn("row_id", F.struct("file_id", "sheet_row")), location, threshold, file_format)
+    crm = crm.withColumn("row_id", F.struct("file_id", "sheet_row"))
+    return reconcile(usage, roles, crm, location, threshold, file_format)
 
 
 def quarantine(unusable: DataFrame, location: str) -> Result:

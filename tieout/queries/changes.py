@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.concurrency import together
 from tieout.plans import account_reports, accounts
-from tieout.plans.incremental import CRM_TABLE, current_crm, editable_crm, take_in_changes
+from tieout.plans.incremental import CRM_TABLE, current_crm, editable_crm, edited_crm, take_in_changes
 from tieout.plans.reconciliation import ACCOUNTS
 from tieout.queries import sql_parts as sql
 from tieout.scratch import fresh_location, stage
@@ -37,8 +38,10 @@ def reconciliation_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The usage accounts that gain, lose or switch CRM accounts through the CRM edits."""
     exports = Exports(spark, folder)
     left = stage(accounts.usage_accounts(exports.usage, exports.roles), "usage-accounts")
-    before, after = (
-        accounts.match_accounts(left, accounts.crm_accounts(crm)) for crm in (exports.crm, apply_crm_changes(spark, folder))
+    before, after = together(
+        spark,
+        lambda: accounts.match_accounts(left, accounts.crm_accounts(exports.crm)),
+        lambda: accounts.match_accounts(left, accounts.crm_accounts(edited_crm(exports.crm, exports.crm_changes))),
     )
     return account_reports.account_diff(before, after)
 
@@ -51,6 +54,7 @@ RECONCILIATION_DIFF_SQL = f"""
 SELECT account[1] AS usage_account_id, account[2] AS usage_company_name, account[3] AS usage_license_key,
     CASE WHEN len(b.ids) = 0 THEN 'gained' WHEN len(a.ids) = 0 THEN 'lost' ELSE 'switched' END AS change_kind,
     b.ids AS ids_before, a.ids AS ids_after
-FROM {_MATCHED_IDS.format(sql.accounts())} b JOIN {_MATCHED_IDS.format(sql.accounts(crm=sql.CHANGED_CRM))} a USING (account)
+FROM {_MATCHED_IDS.format(sql.accounts())} b
+JOIN {_MATCHED_IDS.format(sql.accounts(crm=sql.CHANGED_CRM))} a USING (account)
 WHERE b.ids <> a.ids
 """

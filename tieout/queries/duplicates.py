@@ -40,7 +40,8 @@ WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY account_id) AS size
     FROM (SELECT DISTINCT account_id, {sql.address()} AS address FROM crm_export) WHERE address IS NOT NULL
     QUALIFY size > 1)
-SELECT a.account_id AS account_id_a, b.account_id AS account_id_b, count(*) / (min(a.size + b.size) - count(*)) AS overlap
+SELECT a.account_id AS account_id_a, b.account_id AS account_id_b,
+    count(*) / (min(a.size + b.size) - count(*)) AS overlap
 FROM members a JOIN members b USING (address) WHERE a.account_id < b.account_id GROUP BY ALL HAVING overlap >= 0.5
 """
 
@@ -67,12 +68,15 @@ GOLDEN_CRM_ACCOUNTS_SQL = f"""
 WITH votes AS (
     SELECT account_id, field, value, count(*) AS n, min(row_id) AS row_id
     FROM crm_export UNPIVOT (value FOR field IN (company_name, billing_country, brand_id, license_key)) GROUP BY ALL),
-winners AS (SELECT account_id, field, first(value ORDER BY n DESC, row_id) AS value, count(*) AS rivals FROM votes GROUP BY ALL),
+winners AS (
+    SELECT account_id, field, first(value ORDER BY n DESC, row_id) AS value, count(*) AS rivals
+    FROM votes GROUP BY ALL),
 owned AS (
     SELECT account_id, string_agg(DISTINCT product, '; ' ORDER BY product) AS products
     FROM (SELECT account_id, unnest({sql.products()}) AS product FROM crm_export) GROUP BY ALL)
 SELECT account_id, min(value) FILTER (field = 'company_name') AS company_name,
-    min(value) FILTER (field = 'billing_country') AS billing_country, min(value) FILTER (field = 'brand_id') AS brand_id,
+    min(value) FILTER (field = 'billing_country') AS billing_country,
+    min(value) FILTER (field = 'brand_id') AS brand_id,
     min(value) FILTER (field = 'license_key') AS license_key, products, count(*) FILTER (rivals > 1)::INT AS conflicts
 FROM (SELECT DISTINCT account_id FROM crm_export WHERE account_id IS NOT NULL)
 LEFT JOIN winners USING (account_id) LEFT JOIN owned USING (account_id) GROUP BY ALL
@@ -86,7 +90,8 @@ def account_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ACCOUNT_IDENTITY_CLUSTERS_SQL = f"""
-WITH RECURSIVE links AS (SELECT account_id, license_key FROM usage_export UNION ALL SELECT account_id, license_key FROM crm_export),
+WITH RECURSIVE links AS (
+    SELECT account_id, license_key FROM usage_export UNION ALL SELECT account_id, license_key FROM crm_export),
 nodes AS (
     SELECT DISTINCT key_type, key_value, key_type || ':' || key_value AS node
     FROM links UNPIVOT (key_value FOR key_type IN (account_id, license_key))),
@@ -124,7 +129,8 @@ def contact_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 CONTACT_IDENTITY_CLUSTERS_SQL = f"""
 WITH RECURSIVE nodes AS (
     SELECT row_id AS node, {sql.address()} AS address, account_id,
-        nullif(lower(trim(contact_first_name, ' ')), '') AS given, nullif(lower(trim(contact_last_name, ' ')), '') AS family
+        nullif(lower(trim(contact_first_name, ' ')), '') AS given,
+        nullif(lower(trim(contact_last_name, ' ')), '') AS family
     FROM crm_export),
 edges AS MATERIALIZED (
     SELECT x.node AS a, y.node AS b FROM nodes x JOIN nodes y USING (address)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.shaping import column_widths
-from tieout.plans import contacts, eligibility
-from tieout.plans.reconciliation import CONTACTS, STAGE, distinct_in_source_order, quarantine, save_stage
+from tieout.plans import eligibility
+from tieout.plans.reconciliation import ACCOUNTS, CONTACTS, STAGE, distinct_in_source_order, quarantine, save_stage
 from tieout.queries import sql_parts as sql
+from tieout.queries.reconciliation import reconcile_accounts, reconcile_contacts
 from tieout.scratch import fresh_location, stage
 from tieout.sources.exports import Exports
 from tieout.sources.layouts import CRM, ROLES, USAGE, Layout
@@ -18,10 +19,9 @@ from tieout.sources.workbooks import Intake
 
 def validate_workbooks(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """A verdict on every upload. Unusable files are saved, with their bytes, in the table Quarantine."""
-    uploads = Exports(spark, folder).workbooks
-    intake = Intake.of(uploads.select("file_id", "export_kind", "content"))
-    quarantine(intake.unusable().join(uploads.drop("export_kind"), "file_id"), location or fresh_location(spark, "intake"))
-    return intake.verdicts().drop("problem")
+    intake = Intake.of(Exports(spark, folder).workbooks)
+    quarantine(intake.unusable(), location or fresh_location(spark, "intake"))
+    return intake.verdicts().select("file_id", "export_kind", "verdict", "missing_headers")
 
 
 def load_usage_workbooks(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -82,10 +82,12 @@ JOIN (SELECT 'Roles' AS table_name, count(*) AS row_count FROM {sql.KEPT_ROLES}
 
 def export_result_workbooks(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The Contacts result, written as a folder of spreadsheets and returned as read back from them."""
-    exports = Exports(spark, folder)
-    rows = contacts.reconcile_contacts(exports.usage, exports.roles, exports.crm)
-    result = Result(spark, location or fresh_location(spark, "workbooks")).save({CONTACTS: rows}, file_format="xlsx")
-    return result.read(CONTACTS).select(*rows.columns, "row_index", "file_name")
+    return _through_workbooks(reconcile_contacts(spark, folder), CONTACTS, location)
+
+
+def export_account_workbooks(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The Accounts result, written as a folder of spreadsheets and returned as read back from them."""
+    return _through_workbooks(reconcile_accounts(spark, folder), ACCOUNTS, location)
 
 
 def export_flat_text(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -104,10 +106,12 @@ def export_flat_text(spark: SparkSession, folder: str, location: str | None = No
 EXPORT_FLAT_TEXT_SQL = """
 SELECT row_id, nullif(company_name, '') AS company_name, if(isnan(storage_gb), NULL, storage_gb) AS storage_gb,
     nullif(array_to_string(list_transform(devices, lambda item: coalesce(item, 'None')), ', '), '') AS devices_text,
-    nullif(array_to_string(list_filter(keys, lambda key, place: key IS NOT NULL AND list_position(keys, key) = place), ', '), '')
-        AS settings_text,
-    agent.channel AS agent_channel, agent.build AS agent_build
-FROM (SELECT *, list_transform(settings, lambda entry: entry.name) AS keys FROM usage_export)
+    nullif(array_to_string(first_keys, ', '), '') AS settings_text,
+    nullif(agent.channel, '') AS agent_channel, agent.build AS agent_build
+FROM (
+    SELECT *, list_transform(settings, lambda entry: entry.name) AS keys,
+        list_filter(keys, lambda key, place: key IS NOT NULL AND list_position(keys, key) = place) AS first_keys
+    FROM usage_export)
 """
 
 
@@ -118,7 +122,8 @@ def column_width_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 COLUMN_WIDTH_PROFILE_SQL = f"""
 WITH cells AS (FROM crm_export UNPIVOT INCLUDE NULLS (text FOR column_name IN ({sql.CRM_COLUMNS}, notes))),
-texts AS (SELECT column_name, text FROM cells UNION ALL SELECT name, name FROM unnest({[*CRM.columns, "notes"]}) t(name))
+texts AS (
+    SELECT column_name, text FROM cells UNION ALL SELECT name, name FROM unnest({[*CRM.columns, "notes"]}) t(name))
 SELECT column_name, max(length(text))::INT AS longest_text,
     max(list_max(list_transform(string_split(text, chr(10)), lambda line: length(line))))::INT AS longest_line,
     least(greatest(1.1::DOUBLE * longest_text + 2.5, 10), 50) AS width,
@@ -127,6 +132,12 @@ FROM texts GROUP BY column_name
 """
 
 
+def _through_workbooks(rows: DataFrame, name: str, location: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    result = Result(spark, location or fresh_location(spark, "workbooks")).save({name: rows}, file_format="xlsx")
+    return result.read(name).select(*rows.columns, "row_index", "file_name")
+
+
 def _take_in(spark: SparkSession, folder: str, layout: Layout, location: str | None) -> Intake:
     uploads = Exports(spark, folder).workbooks.where(F.col("export_kind") == layout.kind)
     intake = Intake.of(uploads.select("file_id", "export_kind", "content"))

@@ -48,7 +48,8 @@ WITH u AS (
 c AS (
     SELECT account_id, row_id AS crm_row_id, {_FULL_NAME} AS crm_full_name, {sql.normalized("crm_full_name")} AS b
     FROM crm_export),
-scored AS MATERIALIZED (SELECT *, {sql.score("a", "b")} AS score FROM u JOIN c USING (account_id) WHERE a <> '' AND b <> '')
+scored AS MATERIALIZED (
+    SELECT *, {sql.score("a", "b")} AS score FROM u JOIN c USING (account_id) WHERE a <> '' AND b <> '')
 SELECT account_id, contact_name, crm_row_id, crm_full_name, score FROM scored WHERE score >= 75
 QUALIFY row_number() OVER (PARTITION BY account_id, contact_name ORDER BY score DESC, crm_row_id) = 1
 """

@@ -21,7 +21,8 @@ SELECT row_id,
         WHEN kept = 0 THEN 'no_kept_role' ELSE 'eligible' END AS outcome,
     coalesce(kept, 0) AS kept_roles
 FROM usage_export LEFT JOIN (
-    SELECT license_key, count(DISTINCT user_role) FILTER (user_role <> 'Regular User') AS kept FROM role_export GROUP BY ALL
+    SELECT license_key, count(DISTINCT user_role) FILTER (user_role <> 'Regular User') AS kept
+    FROM role_export GROUP BY ALL
 ) USING (license_key)
 """
 
@@ -36,8 +37,8 @@ LICENSE_COVERAGE_SQL = """
 SELECT license_key, coalesce(u.n, 0) AS usage_rows, coalesce(r.n, 0) AS role_rows, coalesce(c.n, 0) AS crm_rows,
     coalesce(accounts, 0) AS crm_accounts, coalesce(kept, false) AS has_kept_role
 FROM (SELECT license_key, count(*) AS n FROM usage_export GROUP BY ALL) u
-FULL JOIN (SELECT license_key, count(*) AS n, bool_or(user_role <> 'Regular User') AS kept FROM role_export GROUP BY ALL) r
-    USING (license_key)
+FULL JOIN (SELECT license_key, count(*) AS n, bool_or(user_role <> 'Regular User') AS kept
+           FROM role_export GROUP BY ALL) r USING (license_key)
 FULL JOIN (SELECT license_key, count(*) AS n, count(DISTINCT account_id) AS accounts FROM crm_export GROUP BY ALL) c
     USING (license_key)
 WHERE license_key IS NOT NULL
@@ -97,7 +98,8 @@ BLOCKING_KEY_QUALITY_SQL = f"""
 WITH u AS {_KEYED_NAMES.format(table="usage_export", names=sql.names("usage_export"))},
 c AS {_KEYED_NAMES.format(table="crm_export", names=sql.names("crm_export"))},
 pairs AS (
-    SELECT u.form, c.form, u.keys AS a, c.keys AS b, bool_or(u.account_id = c.account_id) AS known FROM u, c GROUP BY ALL)
+    SELECT u.form, c.form, u.keys AS a, c.keys AS b, bool_or(u.account_id = c.account_id) AS known
+    FROM u, c GROUP BY ALL)
 SELECT ['first_character', 'first_three', 'first_word', 'last_word'][k] AS blocking_key,
     count(*) FILTER (a[k] = b[k]) AS candidate_pairs, count(*) FILTER (known) AS known_pairs,
     count(*) FILTER (known AND a[k] = b[k]) AS known_kept, known_kept / nullif(known_pairs, 0) AS recall,

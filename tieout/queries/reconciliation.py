@@ -31,7 +31,8 @@ def match_accounts_by_keys(spark: SparkSession, folder: str, location: str | Non
     left, right = accounts.usage_accounts(exports.usage, exports.roles), accounts.crm_accounts(exports.crm)
     hits, misses = accounts.split_by_keys(left, right)
     result = Result(spark, location or fresh_location(spark, "key-matches")).save({"Hits": hits, "Misses": misses})
-    return result.read("Hits").unionByName(result.read("Misses").withColumn(RULE, F.lit(NO_RULE)), allowMissingColumns=True)
+    stored_misses = result.read("Misses").withColumn(RULE, F.lit(NO_RULE))
+    return result.read("Hits").unionByName(stored_misses, allowMissingColumns=True)
 
 
 MATCH_ACCOUNTS_BY_KEYS_SQL = f"""
@@ -83,7 +84,8 @@ def reconcile_accounts_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _ELIGIBLE_WITH_NULL_KEYS = f"""(
-    SELECT u.*, user_role FROM usage_export u JOIN {sql.KEPT_ROLES} r ON u.license_key IS NOT DISTINCT FROM r.license_key)"""
+    SELECT u.*, user_role FROM usage_export u
+    JOIN {sql.KEPT_ROLES} r ON u.license_key IS NOT DISTINCT FROM r.license_key)"""
 _COPIES = """,
     coalesce(places, 1)
     * if(usage_account_id IS NULL, (SELECT greatest(count(*), 1) FROM crm WHERE crm.crm_account_id IS NULL), 1)

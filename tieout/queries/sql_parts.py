@@ -47,7 +47,7 @@ def score(a: str, b: str) -> str:
                 least(ends[k], done + nullif(strpos(substr({b}, done + 1), chr(letter[1])), 0))::INT),
             lambda done: done IS NOT NULL),
         []::INT[]))"""
-    return f"CASE WHEN {a} = {b} THEN 100 ELSE round_even(100 * (2 * {common} / (length({a}) + length({b}))), 0) END::INT"
+    return f"if({a} = {b}, 100, round_even(100 * (2 * {common} / (length({a}) + length({b}))), 0))::INT"
 
 
 def similar(left: str, right: str, threshold: int) -> str:
@@ -57,7 +57,8 @@ def similar(left: str, right: str, threshold: int) -> str:
     allows it. DuckDB counts that distance in bytes, so it is taken with one byte for each character.
     """
     left, right = (
-        f"(SELECT DISTINCT form, regexp_replace(form, '[^ -~]', '?', 'g') AS plain FROM {table})" for table in (left, right)
+        f"(SELECT DISTINCT form, regexp_replace(form, '[^ -~]', '?', 'g') AS plain FROM {table})"
+        for table in (left, right)
     )
     return f"""(
         WITH near AS MATERIALIZED (
@@ -84,7 +85,8 @@ def name_hits(left: str, right: str, threshold: int) -> str:
     """For each ``left_form``, the CRM accounts that bear a name from its top ten, with ``score`` and ``places``."""
     return f"""(
         WITH placed AS (
-            SELECT left_form, crm_company_name, score FROM {similar(left, right, threshold)} JOIN {right} ON right_form = form
+            SELECT left_form, crm_company_name, score
+            FROM {similar(left, right, threshold)} JOIN {right} ON right_form = form
             QUALIFY row_number() OVER (PARTITION BY left_form ORDER BY score DESC, crm_row_id) <= 10)
         SELECT * EXCLUDE (form)
         FROM (SELECT *, count(*) AS places FROM placed GROUP BY ALL) JOIN {right} USING (crm_company_name))"""
@@ -104,7 +106,9 @@ def key_matches(eligible: str = ELIGIBLE, crm: str = "crm_export") -> str:
     remainder AS (SELECT * FROM no_id ANTI JOIN crm ON usage_license_key = crm_license_key)"""
 
 
-def accounts(eligible: str = ELIGIBLE, crm: str = "crm_export", name: str = "usage_company_name", extra: str = "") -> str:
+def accounts(
+    eligible: str = ELIGIBLE, crm: str = "crm_export", name: str = "usage_company_name", extra: str = ""
+) -> str:
     """The Accounts result at threshold 75."""
     return f"""(
     WITH {key_matches(eligible, crm)},
@@ -142,4 +146,4 @@ def crm_contacts(crm: str = "crm_export") -> str:
 
 def contacts(crm: str = "crm_export") -> str:
     """The Contacts result."""
-    return f"(SELECT * FROM {usage_contacts()} LEFT JOIN {crm_contacts(crm)} ON usage_contact_email = crm_contact_email)"
+    return f"(FROM {usage_contacts()} LEFT JOIN {crm_contacts(crm)} ON usage_contact_email = crm_contact_email)"

@@ -29,8 +29,8 @@ def sort_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 SORT_SETTINGS_SQL = """
 SELECT row_id,
-    list_sort(list_filter(settings, lambda entry, place: entry.name IS NOT NULL AND NOT list_contains(keys[place + 1:], entry.name)))
-        AS sorted_settings
+    list_sort(list_filter(settings, lambda entry, place:
+        entry.name IS NOT NULL AND NOT list_contains(keys[place + 1:], entry.name))) AS sorted_settings
 FROM (SELECT *, list_transform(settings, lambda entry: entry.name) AS keys FROM usage_export)
 """
 

@@ -5,6 +5,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SMALL_TABLE_SETTING = "spark.tieout.smallTableBytes"
+TASK_BYTES = 128 << 20
 BROADCAST_BYTES = 16 << 20
 MOST_TASKS = 100_000
 
@@ -16,14 +18,14 @@ def stored_bytes(df: DataFrame) -> int:
 
 
 def input_splits(df: DataFrame) -> int:
-    """How many input splits (``spark.sql.files.maxPartitionBytes``) the largest table behind ``df`` fills."""
-    splits = ceil(stored_bytes(df) / df.sparkSession._jconf.filesMaxPartitionBytes())
-    return min(max(splits, 1), MOST_TASKS)
+    """How many tasks' worth of input the largest table behind ``df`` is."""
+    return min(max(ceil(stored_bytes(df) / TASK_BYTES), 1), MOST_TASKS)
 
 
 def is_small(*frames: DataFrame) -> bool:
-    """Whether every table behind the frames fits in one input split, so that no key can overload a task."""
-    return all(input_splits(frame) == 1 for frame in frames)
+    """Whether every table behind the frames is within one task's input, so that no key can overload a task."""
+    limit = int(frames[0].sparkSession.conf.get(SMALL_TABLE_SETTING, str(TASK_BYTES)))
+    return all(stored_bytes(frame) <= limit for frame in frames)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -42,6 +44,6 @@ def task_count(spark: SparkSession, wanted: float) -> int:
     return wave * max(ceil(min(wanted, MOST_TASKS) / wave), 1)
 
 
-def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a small frame before costly per-row work. A large one has enough partitions already."""
-    return df.repartition(cores(df.sparkSession)) if not df.isStreaming and is_small(df) else df
+def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a small frame, by ``keys`` if given, before costly per-row work. A large one is spread already."""
+    return df.repartition(cores(df.sparkSession), *keys) if not df.isStreaming and is_small(df) else df

@@ -32,17 +32,20 @@ class Layout:
             raise ValueError(f"the {self.kind} export has no column {', '.join(sorted(unknown))}")
         return replace(self, headers={**self.headers, **headers})
 
+    def rename(self, df: DataFrame) -> DataFrame:
+        """Give the columns that come under their header their standard name."""
+        names = {header: name for name, header in self.headers.items() if name not in df.columns}
+        return df.toDF(*(names.get(column, column) for column in df.columns)) if names else df
+
     def conform(self, df: DataFrame, *extra: str) -> DataFrame:
         """Cut ``df`` to the mandatory columns, as text under their standard names, followed by ``extra``.
 
         A column may come under its standard name or its header. Raises ``MissingColumnsError`` if one is absent.
         """
-        fields = {field.name: field for field in df.schema}
-        found = {name: fields.get(name) or fields.get(header) for name, header in self.headers.items()}
-        missing = [name for name, field in found.items() if not field] + [n for n in extra if n not in fields]
-        if missing:
+        df = self.rename(df)
+        if missing := [name for name in (*self.columns, *extra) if name not in df.columns]:
             raise MissingColumnsError(f"the {self.kind} export lacks the columns {', '.join(missing)}")
-        return df.select(*map(_as_text, found.values()), *extra).toDF(*found, *extra)
+        return df.select(*(_as_text(df.schema[name]) for name in self.columns), *extra)
 
 
 USAGE = Layout(
@@ -75,12 +78,11 @@ LAYOUTS = (USAGE, ROLES, CRM)
 
 
 def _as_text(field: StructField) -> Column | str:
-    quoted = f"`{field.name}`"
     if isinstance(field.dataType, StringType):
-        return quoted
-    if isinstance(field.dataType, FractionalType):
-        # A numeric key with gaps often arrives as floats, and 1234.0 has to match the text 1234.
-        number = nan_to_null(F.col(quoted))
-        digits = F.when(number % 1 == 0, number.try_cast("decimal(38, 0)").cast("string"))
-        return F.coalesce(digits, number.cast("string"))
-    return F.col(quoted).cast("string")
+        return field.name
+    if not isinstance(field.dataType, FractionalType):
+        return F.col(field.name).cast("string")
+    # A numeric key with gaps often arrives as floats, and 1234.0 has to match the text 1234.
+    number = nan_to_null(F.col(field.name))
+    digits = F.when(number % 1 == 0, number.try_cast("decimal(38, 0)").cast("string"))
+    return F.coalesce(digits, number.cast("string")).alias(field.name)

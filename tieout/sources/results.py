@@ -9,11 +9,13 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.concurrency import together
 from tieout.filesystem import Folder
 from tieout.operators.changes import DELETED, latest_per_key
 from tieout.operators.skew import equi_join
@@ -82,7 +84,9 @@ class Result:
             raise ValueError(f"table {name} has merges that its plain files do not show; compact it first")
         return [self._folder.path(folder) for folder in self._tables[name].folders]
 
-    def save(self, tables: Mapping[str, DataFrame], *, keep_others: bool = False, file_format: str = "parquet") -> "Result":
+    def save(
+        self, tables: Mapping[str, DataFrame], *, keep_others: bool = False, file_format: str = "parquet"
+    ) -> "Result":
         """Replace the whole result with ``tables``, as ``parquet``, ``csv`` or ``xlsx`` files.
 
         With ``keep_others``, a table of the same name is replaced in its position, other tables stay, and new
@@ -90,7 +94,8 @@ class Result:
         """
         if file_format not in FORMATS:
             raise ValueError(f"unknown file format {file_format!r}; choose from {', '.join(FORMATS)}")
-        written = {name: self._write_table(name, df, file_format) for name, df in tables.items()}
+        writes = (partial(self._write_table, name, df, file_format) for name, df in tables.items())
+        written = dict(zip(tables, together(self._spark, *writes)))
         if keep_others:
             return self._commit({**self._tables, **written}, self._batch_id)
         return self._commit(written, None)
@@ -102,7 +107,8 @@ class Result:
         """
         if batch_id is not None and self._batch_id is not None and batch_id < self._batch_id:
             raise ValueError(f"batch {batch_id} is behind {self.location}; was the stream's checkpoint lost?")
-        changed = {name: self._write_change(name, change) for name, change in changes.items()}
+        writes = (partial(self._write_change, name, change) for name, change in changes.items())
+        changed = dict(zip(changes, together(self._spark, *writes)))
         if batch_id is None:
             return self._commit({**self._tables, **changed}, self._batch_id)
         # A repeated batch is still computed above, because that is what advances the stream's state.
@@ -132,7 +138,7 @@ class Result:
         merged = read(self._spark, [self._folder.path(name) for name in table.merges], merge_schema)
         current = latest_per_key(merged, table.key, [_VERSION]) if len(table.merges) > 1 else merged
         untouched = equi_join(stored, merged.select(*table.key), table.key, "anti", nulls_match=True)
-        return untouched.unionByName(current.where(~F.col(DELETED)).drop(DELETED, _VERSION))
+        return untouched.unionByName(_without_deleted(current).drop(_VERSION))
 
     def _write(self, name: str, df: DataFrame, file_format: str = "parquet") -> str:
         if not re.fullmatch(r"[^\W_][\w -]*", name):
@@ -147,19 +153,21 @@ class Result:
 
     def _write_change(self, name: str, change: Append | Merge) -> _Table:
         table, rows = self._tables.get(name), change.rows
-        if isinstance(change, Merge) and DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
         if table is None:
-            return self._write_table(name, rows.where(~F.col(DELETED)).drop(DELETED) if isinstance(change, Merge) else rows)
+            return self._write_table(name, _without_deleted(rows))
         if table.file_format != "parquet":
             raise ValueError(f"table {name} is saved as {table.file_format} and can only be replaced")
+        columns = StructType.fromJson(table.schema).names
+        if set(rows.columns) - {DELETED} != set(columns):
+            raise ValueError(f"table {name} has the columns {columns}, not {rows.columns}")
 
         key = list(change.key) if isinstance(change, Merge) else []
-        if len(table.folders) + len(table.merges) >= MOST_FOLDERS or table.merges and key != table.key:
+        if len(table.folders) + len(table.merges) >= MOST_FOLDERS or (table.merges and key != table.key):
             table = self._write_table(name, self._read(table))
         if isinstance(change, Append):
             return replace(table, folders=[*table.folders, self._write(name, rows)])
-        rows = rows.withColumn(_VERSION, F.lit(self._version).cast("long"))
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        rows = rows.withColumns({DELETED: deleted, _VERSION: F.lit(self._version).cast("long")})
         return replace(table, merges=[*table.merges, self._write(name, rows)], key=key)
 
     def _commit(self, tables: dict[str, _Table], batch_id: int | None) -> "Result":
@@ -172,6 +180,10 @@ class Result:
         return self
 
 
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:012d}.json"
 

@@ -7,7 +7,7 @@ from math import ceil
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,7 @@ def write_workbooks(df: DataFrame, folder: str, sheet_name: str, rows_per_file:
         filesystem.move(draft, f"{path}/part-{file['file'][0].as_py():06d}.xlsx")
         return file
 
-    texts = (F.substring(F.regexp_replace(df[name].cast("string"), _NOT_XML, ""), 1, CELL_CHARACTERS) for name in df.columns)
+    texts = (_cell_text(df[name]) for name in df.columns)
     rows = df.select(F.expr(f"{INDEX} div {rows_per_file} as file"), INDEX, F.array(*texts).alias("cells"))
     file_count = max(ceil(row_count / rows_per_file), 1)
     files, rows = (
@@ -75,13 +75,18 @@ def read_workbooks(spark: SparkSession, folder: str, schema: StructType) -> Data
                     for number, cells in sheet_rows(content.as_py())
                     if number > header_count
                 ]
-                yield pa.record_batch({"file_name": pa.repeat(name, len(rows)), "cells": pa.array(rows, pa.list_(pa.string()))})
+                cells = pa.array(rows, pa.list_(pa.string()))
+                yield pa.record_batch({"file_name": pa.repeat(name, len(rows)), "cells": cells})
 
     files = spark.read.format("binaryFile").load(folder).select("_metadata.file_name", "content")
     columns = (F.col("cells")[position].cast(field.dataType).alias(field.name) for position, field in enumerate(schema))
     return files.mapInArrow(decode, "file_name string, cells array<string>").select(*columns, "file_name")
 
 
+def _cell_text(value: Column) -> Column:
+    return F.substring(F.regexp_replace(value.cast("string"), _NOT_XML, ""), 1, CELL_CHARACTERS)
+
+
 def _header_rows(columns: Sequence[str], titles: Mapping[str, str]) -> list[Cells]:
     """The column names, under a row that titles each group of prefixed columns at its start, if there are any."""
     groups, names, previous = [], [], None

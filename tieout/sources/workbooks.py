@@ -26,6 +26,7 @@ _DECODED = pa.schema(
         "verdict": pa.string(),
         "missing_headers": pa.string(),
         "problem": pa.string(),
+        "content": pa.binary(),
         "sheet_row": pa.int32(),
         "cells": pa.list_(pa.string()),
     }
@@ -46,7 +47,7 @@ def decode_workbooks(
 
     Headers are in row 1 of the first tab and match exactly; of repeated ones the leftmost counts. ``cells``
     holds the mandatory columns in layout order, and ``sheet_row`` is where they first appear. All columns of
-    ``files`` but ``content`` are kept.
+    ``files`` are kept, but ``content`` only with the verdict on an unusable file.
     """
     headers = {layout.kind: list(layout.headers.values()) for layout in layouts}
 
@@ -54,9 +55,11 @@ def decode_workbooks(
         for batch in batches:
             origins, records = [], []
             for position, (kind, content) in enumerate(zip(batch["export_kind"].to_pylist(), batch["content"])):
-                found = _decode_file(content.as_py(), headers.get(kind), missing_marks)
-                origins += [position] * len(found)
-                records += found
+                verdict, *rows = _decode_file(content.as_py(), headers.get(kind), missing_marks)
+                if verdict["verdict"] != "ok":
+                    verdict["content"] = content.as_py()
+                origins += [position] * (1 + len(rows))
+                records += [verdict, *rows]
                 if len(records) >= _ROWS_PER_BATCH or position == len(batch) - 1:
                     yield _beside(batch.drop_columns("content").take(origins), records)
                     origins, records = [], []
@@ -86,11 +89,11 @@ class Intake:
 
     def verdicts(self) -> DataFrame:
         """One row per file: ``ok``, ``unknown_kind``, ``unreadable`` or ``missing_headers``, and the details."""
-        return self.decoded.where("verdict is not null").drop("sheet_row", "cells")
+        return self.decoded.where("verdict is not null").drop("content", "sheet_row", "cells")
 
     def unusable(self) -> DataFrame:
-        """The verdicts other than ``ok``."""
-        return self.verdicts().where("verdict != 'ok'")
+        """The files with a verdict other than ``ok``, with their ``content``."""
+        return self.decoded.where("verdict != 'ok'").drop("sheet_row", "cells")
 
     def rows(self, layout: Layout) -> DataFrame:
         """The data rows of one kind with their ``file_id`` and ``sheet_row``. Different files may repeat a row."""

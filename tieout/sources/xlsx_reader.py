@@ -97,8 +97,8 @@ def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:
 
 def _string(item: Element) -> str:
     """Plain or rich text, without phonetic guides."""
-    pieces = (node.text or "" for part in item if _local(part.tag) in ("t", "r") for node in part.iter() if _local(node.tag) == "t")
-    return _unescape("".join(pieces))
+    runs = (part for part in item if _local(part.tag) in ("t", "r"))
+    return _unescape("".join(node.text or "" for run in runs for node in run.iter() if _local(node.tag) == "t"))
 
 
 def _number(stored: str) -> str:

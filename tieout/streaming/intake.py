@@ -40,7 +40,8 @@ def take_in_workbooks(
 
     Unusable files go to the table Quarantine with the reason, and do not stop the stream.
     """
-    files = uploads.where(F.col("export_kind") == layout.kind).select("file_id", "export_kind", "uploaded_at", "content")
+    files = uploads.select("file_id", "export_kind", "uploaded_at", "content")
+    files = files.where(F.col("export_kind") == layout.kind)
     # An unusable file is a group of its own, so one decoding feeds both tables.
     rejection = F.when(F.col("verdict") != "ok", F.struct("file_id", "verdict", "missing_headers", "problem"))
     groups = (

@@ -28,7 +28,9 @@ def append_eligible_usage(
     usage: DataFrame, roles: DataFrame, result: Result, salts: int = LICENSE_SALTS, interval: str | None = None
 ) -> StreamingQuery:
     """Join two streams into the table Eligible, each row once, whichever of usage and role comes first."""
-    rows = _with_roles(_first_sightings(USAGE.conform(usage).dropna(subset="license_key")), _arriving_roles(roles), salts)
+    new_usage = _first_sightings(USAGE.conform(usage).where("license_key is not null"))
+    new_roles = _first_sightings(ROLES.conform(roles).where("license_key is not null").where(is_kept_role()))
+    rows = _with_roles(new_usage, new_roles, salts)
     return start_updates(rows, result, lambda batch: {ELIGIBLE: Append(batch)}, output_mode="append", interval=interval)
 
 
@@ -82,10 +84,6 @@ def follow_crm_changes(
     )
 
 
-def _arriving_roles(roles: DataFrame) -> DataFrame:
-    return _first_sightings(ROLES.conform(roles).where(is_kept_role()).dropna(subset="license_key"))
-
-
 def _new_entities(usage: DataFrame, roles: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Each distinct eligible ``grain`` and role once, from a usage stream and roles that stand still."""
     rows = _thin_out(USAGE.conform(usage).select(*dict.fromkeys([*grain, "license_key"])))

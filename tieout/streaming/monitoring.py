@@ -23,7 +23,9 @@ _DAILY_COUNTS = {
 }
 
 
-def track_daily_match_rate(usage: DataFrame, crm: DataFrame, result: Result, interval: str | None = None) -> StreamingQuery:
+def track_daily_match_rate(
+    usage: DataFrame, crm: DataFrame, result: Result, interval: str | None = None
+) -> StreamingQuery:
     """Keep the table Days: per UTC day, the usage rows that the CRM knows by id, by license key or not at all.
 
     A late row is added to the stored counts of its own day, however long ago that was.
@@ -38,7 +40,8 @@ def track_daily_match_rate(usage: DataFrame, crm: DataFrame, result: Result, int
         sightings = batch.groupBy("usage_day", *keys).count()
         for key in keys:
             sightings = with_presence(sightings, known, key, f"known_{key}")
-        counts = sightings.selectExpr("usage_day", *(f"{sql} as {name}" for name, sql in _DAILY_COUNTS.items()), "true as arrived")
+        shares = (f"{sql} as {name}" for name, sql in _DAILY_COUNTS.items())
+        counts = sightings.selectExpr("usage_day", *shares, "true as arrived")
         if DAYS in result.names:
             counts = counts.union(result.read(DAYS).selectExpr("usage_day", *_DAILY_COUNTS, "false"))
         days = (
@@ -52,7 +55,9 @@ def track_daily_match_rate(usage: DataFrame, crm: DataFrame, result: Result, int
     return start_updates(rows, result, changes, output_mode="append", interval=interval, staged=True)
 
 
-def track_license_status(usage: DataFrame, crm: DataFrame, result: Result, interval: str | None = None) -> StreamingQuery:
+def track_license_status(
+    usage: DataFrame, crm: DataFrame, result: Result, interval: str | None = None
+) -> StreamingQuery:
     """Keep the table Licenses: each key's latest status, with an ``alert`` if it is active and unknown to the CRM.
 
     Latest goes by ``recorded_at``, then ``row_id``, so a late row never overwrites a newer one.
