@@ -21,6 +21,10 @@ def score(a: str, b: str) -> int:
     return round(100 * (2 * row[-1] / (len(a) + len(b))))
 
 
+def name_score(a: str, b: str) -> int:
+    return score(normalize(a), normalize(b))
+
+
 def greedy(candidates: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
     """Take candidates best first, skipping those with a name that is used up."""
     taken, used_left, used_right = [], set(), set()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
+from tests.awkward import AwkwardTables
 from tieout.operators.similar_names import BROADCAST_ENTRIES_SETTING
 from tieout.operators.skew import ROWS_PER_CELL_SETTING
 from tieout.session import build_session
@@ -22,7 +23,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # No result may depend on the session being in UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -70,7 +70,7 @@ def larger_exports() -> str:
 @pytest.fixture(scope="session")
 def awkward_exports(tmp_path_factory) -> str:
     """A folder of small exports full of nulls, repeats, ties and strange text."""
-    return samples.write_tables(tmp_path_factory.mktemp("awkward"), samples.awkward_tables())
+    return samples.write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables().build())
 
 
 @pytest.fixture(scope="session")

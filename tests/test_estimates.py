@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, multiset
@@ -61,7 +60,7 @@ def test_score_quantiles_are_within_a_point_of_their_rank(spark, folder, monkeyp
                 if None not in (row[key], row["company_name"]):
                     names[row[key]][side].add(row["company_name"])
         pairs = {(a, b) for left, right in names.values() for a in left for b in right}
-        scores = [brute_force.score(*map(brute_force.normalize, pair)) for pair in pairs]
+        scores = [brute_force.name_score(*pair) for pair in pairs]
         rows = [row for row in report if row.link_column == key]
         assert sorted(row.percent for row in rows) == (list(estimates.PERCENTS) if pairs else [])
         for row in rows:

@@ -18,7 +18,7 @@ from tieout.sources.workbook_export import read_workbooks, write_workbooks
 from tieout.sources.workbooks import MISSING_MARKS, Intake
 from tieout.sources.xlsx_reader import UnreadableWorkbookError, sheet_rows
 
-TRICKY_TEXTS = [" padded ", 'a,"b"', "one\ntwo", "one\r\ntwo", "one\rtwo", "=1+1", "007", "N/A", "<&>", "_x0041_", "\\", "#𠀝"]
+TRICKY_TEXTS = [" a ", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "a\n", "=1+1", "007", "N/A", "<&>", "_x0041_", "\\", "#𠀝"]
 
 
 def as_loaded(row, layout):
@@ -58,7 +58,14 @@ def test_only_the_first_tab_is_read_and_gaps_keep_their_places():
 
 @pytest.mark.parametrize(
     "content",
-    [b"", b"a,b", workbook(sheet([["a"]]))[:-30], workbook(), workbook("<row>"), workbook('<row><c t="s"><v>5</v></c></row>')],
+    [
+        b"",
+        b"a,b",
+        workbook(sheet([["a"]]))[:-30],
+        workbook(),
+        workbook("<row>"),
+        workbook('<row><c t="s"><v>5</v></c></row>'),
+    ],
     ids=["empty", "text", "cut off", "no sheet", "broken xml", "dangling string"],
 )
 def test_damage_is_reported_as_unreadable(content):
@@ -119,7 +126,10 @@ def test_reconciling_workbooks_equals_reconciling_their_rows(spark, awkward_expo
     usage, roles = files.load_usage_workbooks(spark, awkward_exports), files.load_role_workbooks(spark, awkward_exports)
     crm = files.load_crm_workbooks(spark, awkward_exports).selectExpr("*", "file_id * 1000 + sheet_row as row_id")
     stacked = reconciliation.reconcile_workbooks(spark, awkward_exports)
-    expected = {"Accounts": reconcile_accounts(usage, roles, crm, 85), "Contacts": reconcile_contacts(usage, roles, crm)}
+    expected = {
+        "Accounts": reconcile_accounts(usage, roles, crm, 85),
+        "Contacts": reconcile_contacts(usage, roles, crm),
+    }
     for name, rows in expected.items():
         assert_same_rows(stacked.where(stacked.table_name == name).select(*rows.columns), rows)
 
@@ -132,8 +142,9 @@ def test_text_survives_an_export_unchanged(spark, tmp_path, file_format):
 
 
 def test_spreadsheets_are_split_by_index_under_grouped_headers(spark, tmp_path):
-    texts = ["a\0b\x0b￿c", "\x01" + "𠀝" * 40_000, "x", "y", "z"]
-    rows = frame(spark, [(n, text, "u", "c") for n, text in enumerate(texts)], "row_index long, usage_a string, usage_b string, crm_a string")
+    texts = ["a\0b\x0b\uffffc", "\x01" + "𠀝" * 40_000, "x", "y", "z"]
+    schema = "row_index long, usage_a string, usage_b string, crm_a string"
+    rows = frame(spark, [(index, text, "u", "c") for index, text in enumerate(texts)], schema)
     write_workbooks(rows, str(tmp_path), "Contacts", rows_per_file=2)
 
     stored = read_workbooks(spark, str(tmp_path), rows.schema).orderBy("row_index").collect()

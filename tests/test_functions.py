@@ -76,21 +76,22 @@ def test_bad_thresholds_are_refused(threshold):
         check_threshold(threshold)
 
 
-def test_each_character_flips_one_bit_of_a_sketch_and_order_does_not_matter(spark):
-    empty, forward, backward = apply(spark, running_sketches, ["", "a_aaaab𠀝_", "_𠀝baaaa_a"])
+@pytest.mark.parametrize(("skip", "bits"), [(0, 6), (2, 2)])
+def test_a_character_sets_at_most_one_bit_of_a_sketch_and_order_does_not_matter(spark, skip, bits):
+    empty, forward, backward = apply(spark, lambda text: running_sketches(text, skip), ["", "a_aaaab𠀝_", "_𠀝baaaa_a"])
     assert empty == [0]
-    assert all(((before ^ after) % 2**64).bit_count() == 1 for before, after in zip(forward, forward[1:]))
-    assert forward[-1] == backward[-1]
+    assert all(((before ^ after) % 2**64).bit_count() <= 1 for before, after in zip(forward, forward[1:]))
+    assert forward[-1] == backward[-1] and (forward[-1] % 2**64).bit_count() == bits
 
 
 def test_names_are_normalised_like_python_text(spark):
-    names = ["Initech, Inc.", " A_b\tC ", "Café", "Cafés", "🚀 𠀝", "---", "", "ΟΔΟΣ", "İz", "a b", "½ ٣"]
+    names = ["Initech, Inc.", " A_b\tC ", "Café", "Cafe\u0301s", "🚀 𠀝", "---", "", "ΟΔΟΣ", "İz", "a\u00a0b", "½ ٣"]
     assert apply(spark, text.normalize_name, [*names, None]) == [*map(brute_force.normalize, names), None]
     assert apply(spark, text.has_words, names) == [bool(brute_force.normalize(name)) for name in names]
 
 
 def test_words_are_capitalised_after_spaces_only(spark):
-    names = ["o'NEIL  mc-DONALD", " a\tb ", "", "ßa ǆx", "ΟΔΟΣ", "1st 𠀝x", "a b"]
+    names = ["o'NEIL  mc-DONALD", " a\tb ", "", "ßa ǆx", "ΟΔΟΣ", "1st 𠀝x", "a\u00a0b"]
     expected = [" ".join(map(str.capitalize, name.split(" "))) for name in names]
     assert apply(spark, text.capitalize_words, [*names, None]) == [*expected, None]
 
@@ -123,5 +124,5 @@ def test_lists(spark):
 
 
 def test_a_map_is_sorted_by_code_point(spark):
-    keys = apply(spark, lambda value: F.map_keys(collections.sort_map(value)), [{"b": 1, "a": 2, "B": 3}], "map<string,int>")
-    assert keys == [["B", "a", "b"]]
+    maps = frame(spark, [({"b": 1, "a": 2, "B": 3},)], "value map<string,int>")
+    assert maps.select(F.map_entries(collections.sort_map("value"))).first()[0] == [("B", 3), ("a", 2), ("b", 1)]

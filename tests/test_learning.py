@@ -24,7 +24,8 @@ from tieout.sources.exports import Exports
 @pytest.fixture(scope="module")
 def held_out(exports):
     reviews = read_table(exports, "match_reviews")
-    return [review for review in reviews if None not in review.values() and review["reviewed_at"] >= matcher.HOLD_OUT_FROM]
+    decided = (review for review in reviews if None not in review.values())
+    return [review for review in decided if review["reviewed_at"] >= matcher.HOLD_OUT_FROM]
 
 
 def squared_error(reviews, predict):
@@ -39,19 +40,20 @@ def test_the_matcher_halves_the_error_of_the_fixed_threshold(spark, exports, hel
     scored = {row.review_id: row for row in models.learned_name_matcher(spark, exports).collect()}
     assert all(scored[review["review_id"]].held_out for review in held_out)
     learned = squared_error(held_out, lambda review: scored[review["review_id"]].probability)
-    fixed = squared_error(held_out, lambda review: brute_force.score(*map(brute_force.normalize, names_of(review))) >= 75)
+    fixed = squared_error(held_out, lambda review: brute_force.name_score(*names_of(review)) >= 75)
     assert learned < 0.5 * fixed
 
 
 def test_held_out_verdicts_influence_nothing(spark, awkward_exports, tmp_path):
     reviews = Exports(spark, awkward_exports).reviews
-    flipped = reviews.withColumn("same_company", F.col("same_company") != (F.col("reviewed_at") >= matcher.HOLD_OUT_FROM))
+    is_held_out = F.col("reviewed_at") >= matcher.HOLD_OUT_FROM
+    flipped = reviews.withColumn("same_company", F.col("same_company") != is_held_out)
     first, second = (
         dict(matcher.match_probabilities(table, str(tmp_path / name)).drop("held_out").collect())
         for name, table in (("first", reviews), ("second", flipped))
     )
     assert first == pytest.approx(second, abs=1e-9)
-    nameless = {review["review_id"] for review in read_table(awkward_exports, "match_reviews") if None in names_of(review)}
+    nameless = {review.review_id for review in reviews.collect() if None in names_of(review)}
     assert {review for review, probability in first.items() if probability is None} == nameless
 
 
@@ -131,14 +133,16 @@ def test_linkage_weights_equal_a_fit_to_every_listed_pair(spark, awkward_exports
     def distinct(table, *columns):
         return {tuple(row[column] for column in ("account_id", *columns)) for row in read_table(awkward_exports, table)}
 
+    def fold(text):
+        return (text or "").strip(" ").lower()
+
     patterns = Counter()
     crm = distinct("crm_export", "contact_first_name", "contact_last_name", "contact_email")
     for account, name, email in distinct("usage_export", "contact_name", "contact_email"):
         first, _, last = (name or "").strip(" ").partition(" ")
         for other, *fields in crm:
             if account is not None and account == other:
-                own, theirs = ([(text or "").strip(" ").lower() for text in side] for side in ((first, last, email), fields))
-                patterns[tuple(a == b != "" for a, b in zip(own, theirs))] += 1
+                patterns[tuple(fold(a) == fold(b) != "" for a, b in zip((first, last, email), fields))] += 1
 
     def posterior(pattern):
         match, other = (prod(c if agrees else 1 - c for agrees, c in zip(pattern, chances)) for chances in (m, u))
@@ -174,9 +178,10 @@ def test_accounts_and_contacts_resolve_each_other_step_by_step(spark, tmp_path):
         | {"contact_email": "bo@home.example" if name == "Bo Ray" else "ann@home.example"}
         for n, (account, company, name) in enumerate(sightings)
     ]
+    contacts = [("A", "Acme", "Ann Lee"), ("A", "Acme", "Bo Ray"), ("B", "Bay", "Bo Ray")]
     crm = [
         {"row_id": n, "account_id": account, "company_name": company, "contact_first_name": name}
-        for n, (account, company, name) in enumerate([("A", "Acme", "Ann Lee"), ("A", "Acme", "Bo Ray"), ("B", "Bay", "Bo Ray")])
+        for n, (account, company, name) in enumerate(contacts)
     ]
     roles = [{"license_key": "K", "user_role": "Admin"}]
     folder = write_tables(tmp_path, {"usage_export": usage, "role_export": roles, "crm_export": crm})

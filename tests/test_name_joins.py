@@ -11,7 +11,7 @@ from tests.samples import frame, misspell, read_table, text_frame
 from tieout.operators import similar_names
 from tieout.operators.fuzzy_join import fuzzy_join, nearest_names
 from tieout.operators.segment_index import LOWEST_THRESHOLD, MOST_ENTRIES, SegmentIndex
-from tieout.operators.similar_names import NameSearch, similar_pairs_within
+from tieout.operators.similar_names import NameSearch, leading_pairs_in_groups
 from tieout.plans import company_names, identity
 from tieout.queries import names as name_queries
 from tieout.sources.exports import Exports
@@ -47,7 +47,7 @@ def test_the_join_finds_exactly_the_similar_pairs(search, threshold):
 
 
 @pytest.mark.parametrize("threshold", [60, 75])
-def test_shuffling_and_splitting_hot_keys_changes_nothing(search, as_if_large, threshold):
+def test_splitting_hot_keys_changes_nothing(search, as_if_large, threshold):
     assert_same_rows(search.pairs(threshold), all_pairs(relatives(1), relatives(2), threshold))
 
 
@@ -70,6 +70,15 @@ def test_no_placement_of_edits_escapes_the_index(spark, threshold):
     assert_same_rows(search.pairs(threshold).drop("score"), cases)
 
 
+@pytest.mark.parametrize("few_on_the_left", [True, False])
+def test_a_few_names_are_broadcast_to_many(spark, as_if_large, monkeypatch, few_on_the_left):
+    spark.conf.set(similar_names.BROADCAST_ENTRIES_SETTING, "3000")
+    monkeypatch.delattr(NameSearch, "join_entries")
+    sides = [[name for name in relatives(1) if 15 < len(name) < 26][:12], relatives(2)]
+    left, right = sides if few_on_the_left else reversed(sides)
+    assert_same_rows(NameSearch(forms(spark, left), forms(spark, right)).pairs(75), all_pairs(left, right, 75))
+
+
 def test_the_broadcast_bound_covers_all_entries(spark):
     names = NameSearch(forms(spark, ["x" * length for length in range(140)])).names
     index = SegmentIndex(LOWEST_THRESHOLD)
@@ -91,12 +100,13 @@ def test_names_are_compared_within_small_and_crowded_groups(spark):
         for side in (0, 1)
     )
     expected = [(group, *pair) for group, sides in groups.items() if group for pair in all_pairs(*sides, 75)]
-    assert_same_rows(similar_pairs_within(left, right, 75, ["team"]), expected)
+    assert_same_rows(leading_pairs_in_groups(left, right, 75, 1000, ["team"]), expected)
 
 
 def test_ties_for_the_last_place_follow_the_order_column_or_else_the_name(spark):
     left = text_frame(spark, [("Corner Shop",), (None,), ("Zzz",)], ["name"])
-    right = frame(spark, [(f"Corner Shop {letter}", -at) for at, letter in enumerate("abcdefghijkl")], "other string, at int")
+    branches = [(f"Corner Shop {letter}", -at) for at, letter in enumerate("abcdefghijkl")]
+    right = frame(spark, branches, "other string, at int")
 
     def partners(**options):
         rows = fuzzy_join(left, right, "name", "other", **options).collect()
@@ -119,7 +129,7 @@ def test_nearest_names_are_the_best_of_all_rows(spark, either_size, k):
     left, right = relatives(1)[::4], list(enumerate([*relatives(2), *map(str.upper, relatives(2)[::3])]))
     expected = []
     for name in left:
-        scores = [(-brute_force.score(*map(brute_force.normalize, (name, other))), at) for at, other in right]
+        scores = [(-brute_force.name_score(name, other), at) for at, other in right]
         expected += [(name, at, -loss, rank) for rank, (loss, at) in enumerate(sorted(scores)[:k], 1)]
     others = frame(spark, [*right, (-1, None)], "at int, other string")
     nearest = nearest_names(forms(spark, [*left, None]), others, "form", "other", k=k, order_by=["at"])
@@ -141,7 +151,7 @@ def test_searching_large_families_in_steps_changes_nothing(spark, awkward_export
     at_once = job(usage, crm).collect()
     monkeypatch.setattr(similar_names, "_FAMILY_PAIRS", 1)
     monkeypatch.setattr(similar_names, "STRICTER_THRESHOLDS", (97, 93))
-    assert NameSearch(crm.selectExpr("company_name as form")).stricter_thresholds(85) == [97, 93]
+    assert NameSearch(crm.selectExpr("company_name as form")).next_threshold(85) == 97
     assert_same_rows(job(usage, crm), at_once)
 
 
@@ -150,7 +160,7 @@ def test_one_to_one_assignment_is_the_greedy_one(spark, awkward_exports, either_
         {name for row in read_table(awkward_exports, table) if brute_force.normalize(name := row["company_name"] or "")}
         for table in ("usage_export", "crm_export")
     )
-    scores = ((a, b, brute_force.score(brute_force.normalize(a), brute_force.normalize(b))) for a in left for b in right)
+    scores = ((a, b, brute_force.name_score(a, b)) for a in left for b in right)
     expected = brute_force.greedy([candidate for candidate in scores if candidate[2] >= 75])
     assert_same_rows(name_queries.one_to_one_name_assignment(spark, awkward_exports), expected)
 

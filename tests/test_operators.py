@@ -93,7 +93,8 @@ def test_chains_end_or_loop(spark):
 @pytest.mark.parametrize("last_candidates", [0, 1000])
 def test_parallel_assignment_equals_the_sequential_one(spark, last_candidates):
     draw = random.Random(1)
-    candidates = [(f"l{a}", f"r{b}", draw.choice([80, 90])) for a in range(14) for b in range(11) if draw.random() < 0.3]
+    pairs = [(f"l{a}", f"r{b}") for a in range(14) for b in range(11)]
+    candidates = [(*pair, draw.choice([80, 90])) for pair in pairs if draw.random() < 0.3]
     rows = frame(spark, candidates, "x string, y string, score int")
     assert_same_rows(greedy_assignment(rows, "x", "y", last_candidates=last_candidates), brute_force.greedy(candidates))
 
@@ -131,11 +132,17 @@ def test_table_changes_are_the_new_changed_and_removed_rows(spark):
 
 def test_nested_values_are_flattened_to_cells(spark):
     row = ({"b": 1, "a": 2}, [1, None], {"x": float("nan"), "y": {"z": ""}}, 7)
-    flat = flatten_for_export(frame(spark, [row], "m map<string,int>, l array<int>, s struct<x:double,y:struct<z:string>>, n int"))
+    schema = "m map<string,int>, l array<int>, s struct<x:double,y:struct<z:string>>, n int"
+    flat = flatten_for_export(frame(spark, [row], schema))
     assert flat.first().asDict() == {"m": "b, a", "l": "1, None", "s_x": None, "s_y_z": None, "n": 7}
 
 
 def test_widths_are_clamped_and_count_the_header(spark):
     rows = text_frame(spark, [("abc", "x" * 20, "y" * 49 + "\n" + "y" * 10, None)], ["a", "b", "c", "a_long_header"])
-    expected = [("a", 3, 3, 10, 10), ("b", 20, 20, 24.5, 24.5), ("c", 60, 49, 50, 50), ("a_long_header", 13, 13, 16.8, 16.8)]
+    expected = [
+        ("a", 3, 3, 10, 10),
+        ("b", 20, 20, 24.5, 24.5),
+        ("c", 60, 49, 50, 50),
+        ("a_long_header", 13, 13, 16.8, 16.8),
+    ]
     assert_same_rows(column_widths(rows), expected)

@@ -104,7 +104,8 @@ def test_bad_input_fails_before_anything_is_saved(example, tmp_path):
 
 def test_an_empty_crm_leaves_every_account_unmatched(example):
     usage, roles, crm = example
-    assert_same_rows(reconcile_accounts(usage, roles, crm.limit(0)).select(*EVIDENCE[1:]), [EXPECTED_ACCOUNTS[-1][1:]] * 7)
+    accounts = reconcile_accounts(usage, roles, crm.limit(0))
+    assert_same_rows(accounts.select(*EVIDENCE[1:]), [(None, False, False, None)] * 7)
 
 
 def test_pandas_semantics_repeat_shared_names_and_match_a_missing_one(example):

@@ -27,7 +27,8 @@ def test_keeping_other_tables_keeps_their_positions(spark, rows, tmp_path):
     Result(spark, tmp_path).save({"B": rows(("b", 1)), "A": rows(("a", 1))})
     Result(spark, tmp_path).save({"C": rows(), "B": rows(("b", 2))}, keep_others=True)
     result = Result(spark, tmp_path)
-    assert [(name, result.read(name).collect()) for name in result.names] == [("B", [("b", 2)]), ("A", [("a", 1)]), ("C", [])]
+    assert result.names == ["B", "A", "C"]
+    assert [result.read(name).collect() for name in result.names] == [[("b", 2)], [("a", 1)], []]
     assert result.save({"C": result.read("A")}).names == ["C"]
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tieout.plans import incremental, key_repair
 from tieout.plans.accounts import USAGE_ACCOUNT
 from tieout.plans.incremental import CRM_TABLE, current_crm, editable_crm, merges_for, take_in_changes

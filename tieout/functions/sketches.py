@@ -1,33 +1,58 @@
 """64-bit sketches of the characters in a text, for ruling out pairs of names without scoring them.
 
-A sketch counts 32 classes of characters in two-bit Gray code. One more or one fewer character flips exactly
-one bit, so two texts are at least as many insertions and deletions apart as their sketches have differing bits.
+Characters fall into 32 classes, so that the space and each Latin letter have their own. A sketch has two bits
+per class, for two successive occurrences. One more character sets at most one bit, so two texts are at least
+as many insertions and deletions apart as their sketches have differing bits.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from tieout.functions.similarity import least_ratio
 
-def running_sketches(text: Column | str) -> Column:
-    """The sketches of the first 0, 1, 2, ... characters of a non-null text, up to all of them."""
-    return F.arrow_udf(_sketch_batch, ArrayType(LongType()))(text)
+_CLASSES = 32
 
 
-def _sketch_batch(texts: pa.Array) -> pa.Array:
-    strings = texts.to_pylist()
-    offsets = np.cumsum([0, *(len(string) + 1 for string in strings)])
-    points = np.frombuffer("".join(f" {string}" for string in strings).encode("utf-32-le"), "<u4")
-    counters = points.astype(np.int64) % 32 * 2
-    sketches = np.zeros(len(points), np.int64)
+def with_sketches(names: DataFrame) -> DataFrame:
+    """Add the ``length`` of each ``form``, the sketches of its beginnings (``heads``) and two of all of it."""
+    repeats = F.element_at(running_sketches("form", skip=2), -1)
+    sketched = names.withColumns({"length": F.length("form"), "heads": running_sketches("form"), "repeats": repeats})
+    return sketched.selectExpr("*", "heads[length] as letters")
+
+
+def may_reach(threshold: int) -> str:
+    """SQL that is false only if the sketched names ``a`` and ``b`` cannot score ``threshold``."""
+    edits = "bit_count(a.letters ^ b.letters) + bit_count(a.repeats ^ b.repeats)"
+    return f"greatest({edits}, abs(a.length - b.length)) <= {1 - least_ratio(threshold)}D * (a.length + b.length)"
+
+
+def running_sketches(text: Column | str, skip: int = 0) -> Column:
+    """The sketches of the first 0, 1, 2, ... characters of a non-null text, up to all of them.
+
+    They record the two occurrences of each class that follow its first ``skip``.
+    """
+
+    def sketch_batch(texts: pa.Array) -> pa.Array:
+        return _sketches(texts.to_pylist(), skip)
+
+    return F.arrow_udf(sketch_batch, ArrayType(LongType()))(text)
+
+
+def _sketches(texts: list[str], skip: int) -> pa.Array:
+    offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    classes = np.frombuffer("".join(f" {text}" for text in texts).encode("utf-32-le"), "<i4") % _CLASSES
+    sketches = np.zeros(len(classes), np.int64)
+    seen = np.full((len(texts), _CLASSES), -skip, np.int64)
     # All texts advance together, one character at a time, until each has reached its end.
-    places, ends = offsets[:-1] + 1, offsets[1:]
-    while (going := places < ends).any():
-        places, ends = places[going], ends[going]
-        so_far, counter = sketches[places - 1], counters[places]
-        parity = ((so_far >> counter) ^ (so_far >> (counter + 1))) & 1
-        sketches[places] = so_far ^ (1 << (counter + parity))
+    rows, places = np.arange(len(texts)), offsets[:-1] + 1
+    while (going := places < offsets[rows + 1]).any():
+        rows, places = rows[going], places[going]
+        earlier = seen[rows, classes[places]]
+        seen[rows, classes[places]] += 1
+        bit = np.where((earlier == 0) | (earlier == 1), 1 << (2 * classes[places] + earlier % 2), 0)
+        sketches[places] = sketches[places - 1] | bit
         places = places + 1
     return pa.ListArray.from_arrays(offsets.astype(np.int32), sketches)

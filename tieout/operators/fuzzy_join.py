@@ -38,15 +38,25 @@ def fuzzy_join(
     or without a match is kept once, with nulls. The two sides must not share column names.
     """
     left = left.withColumn("left_form", normalize_name(left_on))
-    contenders = _contenders(right.select(right_on, *order_by), right_on, order_by, k)
-    right_forms = right.select(normalize_name(right_on).alias("form"))
-    pairs = leading_pairs(left.selectExpr("left_form as form"), right_forms, threshold, k)
-    placed = _place(pairs, contenders, right_on, order_by, k)
-    chosen = placed.groupBy("left_form", right_on, "score").agg(F.count("*").alias("places"))
-    hits = salted_join(stage_if_large(chosen, "chosen-names"), right, right_on)
-    return salted_join(left, stage_if_large(hits, "name-hits"), "left_form", "left").select(
-        *left.columns[:-1], *right.columns, "score", "places"
-    )
+    chosen = _placed_names(left, right, right_on, threshold, k, order_by)
+    hits = stage_if_large(salted_join(chosen, right, right_on), "name-hits")
+    return salted_join(left, hits, "left_form", "left").select(*left.columns[:-1], *right.columns, "score", "places")
+
+
+def fuzzy_candidates(
+    left: DataFrame,
+    right: DataFrame,
+    left_on: str,
+    right_on: str,
+    *,
+    threshold: int = DEFAULT_THRESHOLD,
+    k: int = TOP_PLACES,
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """Like :func:`fuzzy_join`, but adding only the placed names and not their rows: at most ``k`` rows per left row."""
+    left = left.withColumn("left_form", normalize_name(left_on))
+    chosen = _placed_names(left, right, right_on, threshold, k, order_by)
+    return salted_join(left, chosen, "left_form", "left").drop("left_form")
 
 
 def nearest_names(
@@ -86,6 +96,16 @@ def nearest_names(
     return salted_join(names, placed, "left_form").select(*names.columns[:-1], *right.columns, "score", "rank")
 
 
+def _placed_names(
+    left: DataFrame, right: DataFrame, right_on: str, threshold: int, k: int, order_by: Sequence[str]
+) -> DataFrame:
+    right_forms = right.select(normalize_name(right_on).alias("form"))
+    pairs = leading_pairs(left.selectExpr("left_form as form"), right_forms, threshold, k)
+    contenders = stage_if_large(_contenders(right.select(right_on, *order_by), right_on, order_by, k), "contenders")
+    placed = _place(pairs, contenders, right_on, order_by, k)
+    return stage_if_large(placed.groupBy("left_form", right_on, "score").agg(F.count("*").alias("places")), "placed")
+
+
 def _contenders(right: DataFrame, right_on: str, order_by: Sequence[str], k: int) -> DataFrame:
     """The rows that can take a place: those of one normalised name tie on score, so its first ``k`` only."""
     named = right.where(F.isnotnull(right_on)).withColumn("right_form", normalize_name(right_on))

@@ -10,18 +10,17 @@ Segments outnumber edits at some point, and where that first happens (as in Pass
   two (three, next to one-character segments) in front of the segment.
 
 The join key is ``i``, the segment and that character. Names that meet on it must also have nearly the same
-characters before the segment and nearly the same from it on, which two 64-bit sketches decide inside the
-join. On company names at threshold 75, about one pair in four hundred is left to be scored.
+characters, both before the segment and overall, which bit sketches decide inside the join. On company
+names at threshold 75, about one pair in seven hundred is left to be scored.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tieout.functions.similarity import least_ratio
-from tieout.functions.sketches import running_sketches
+from tieout.functions.sketches import may_reach
 
 # Below this threshold most segments are single characters, which select nothing.
 LOWEST_THRESHOLD = 70
@@ -31,17 +30,11 @@ LONGEST_PROBE = 64
 MOST_ENTRIES = f"least(length, {LONGEST_PROBE}) * (least(length, {LONGEST_PROBE}) + 24) div 6 + 4"
 
 
-def with_sketches(names: DataFrame) -> DataFrame:
-    """Add ``heads`` and ``tails``: at each offset of ``form``, a sketch of the text before it and from it on."""
-    tails = F.reverse(running_sketches(F.reverse("form")))
-    return names.withColumns({"heads": running_sketches("form"), "tails": tails})
-
-
 @dataclass(frozen=True)
 class SegmentIndex:
     """The two kinds of entries for one threshold, and the test for a segment and a probe that meet on ``key``.
 
-    Names come from :func:`with_sketches`. Each has a ``length``, belongs to a ``side`` and is paired with names of
+    Names come from ``with_sketches``. Each belongs to a ``side`` and is paired with names of
     the side that it ``seeks``. A pair must agree on the columns ``within`` and differ in the columns ``apart``.
     """
 
@@ -53,7 +46,7 @@ class SegmentIndex:
         """Each name as the longer of a pair: its segments, with each character that may precede them."""
         ratio = least_ratio(self.threshold)
         entries = (
-            names.where(f"length <= {int(LONGEST_PROBE * (2 - ratio) / ratio)}")
+            self._up_to(names, int(LONGEST_PROBE * (2 - ratio) / ratio))
             .selectExpr("*", f"explode(sequence(0, int(2 * length * {1 - ratio}D))) as edits")
             .selectExpr(
                 "*",
@@ -61,33 +54,32 @@ class SegmentIndex:
                 f"explode(sequence(1, {2 if self.threshold >= 75 else 3})) as back",
             )
         )
-        return self._keyed(entries, "side")
+        return self._keyed(entries, "side", "side")
 
     def probes(self, names: DataFrame) -> DataFrame:
         """Each name as the shorter of a pair: where a segment lands after each affordable mix of edits."""
         ratio = least_ratio(self.threshold)
         most_deleted = f"int(2 * (length - inserted) / {ratio}D) - 2 * length + inserted"
         entries = (
-            names.where(f"length <= {LONGEST_PROBE}")
+            self._up_to(names, LONGEST_PROBE)
             .selectExpr("*", f"explode(sequence(0, int(length * {1 - ratio}D))) as inserted")
             .selectExpr("*", f"explode(sequence(inserted, inserted + {most_deleted})) as edits")
             .selectExpr("*", f"{self._offset('edits')} + 2 * inserted - edits as start", "1 as back")
         )
-        return self._keyed(entries, "seeks")
+        return self._keyed(entries, "seeks", "edits")
 
     def candidates(self, met: DataFrame) -> DataFrame:
         """From segments ``a`` joined to probes ``b``, the pairs that may reach the threshold, some more than once.
 
-        The result has the ``within`` columns, ``longer``, ``shorter`` and the longer name's ``side``.
+        The result has the ``within`` columns, ``longer``, ``shorter`` and the longer name's ``side``. A name that
+        seeks its own side is also paired with itself.
         """
-        opening = self._offset("1")
         conditions = [
-            "bit_count(a.head ^ b.head) <= a.edits",
-            f"a.edits + bit_count(a.tail ^ b.tail) <= {1 - least_ratio(self.threshold)}D * (a.length + b.length)",
-            # Names of equal length meet in both directions; one is enough.
-            "a.length > b.length or a.length = b.length and if(a.side = b.side, a.form > b.form, a.side > b.side)",
+            "bit_count(a.head ^ b.head) <= b.edits",
+            may_reach(self.threshold),
+            "a.size_order >= b.size_order",
             # Names with the same first segment have already met on that one.
-            f"a.edits = 0 or left(a.form, {opening}) != left(b.form, {opening})",
+            "b.edits = 0 or a.opening != b.opening",
             *(f"a.{column} = b.{column}" for column in self.within),
             *(f"a.{column} != b.{column}" for column in self.apart),
         ]
@@ -95,18 +87,31 @@ class SegmentIndex:
             *(f"a.{column}" for column in self.within), "a.form as longer", "b.form as shorter", "a.side"
         )
 
-    def _keyed(self, entries: DataFrame, side: str) -> DataFrame:
+    def _up_to(self, names: DataFrame, longest: int) -> DataFrame:
+        """The names of at most ``longest`` characters, with numbers that spare the join from comparing text.
+
+        Names of equal length meet in both directions. ``size_order`` picks one of the two, almost always.
+        """
+        return names.where(f"length <= {longest}").selectExpr(
+            "*",
+            "shiftleft(bigint(length), 32) + hash(form, side) as size_order",
+            f"xxhash64(left(form, {self._offset('1')})) as opening",
+        )
+
+    def _keyed(self, entries: DataFrame, side: str, *extra: str) -> DataFrame:
         """Reduce entries to what the join needs. Beyond either end of a name, pieces are empty text."""
         piece = f"substring(form, start + 1, {self._offset('edits + 1')} - {self._offset('edits')})"
         before = "if(start >= back, substring(form, start + 1 - back, 1), '')"
         return entries.selectExpr(
-            f"xxhash64({', '.join([side, 'edits', piece, before, *self.within])}) as key",
+            f"xxhash64({', '.join([piece, before, side, 'edits', *self.within])}) as key",
             "heads[least(start, length)] as head",
-            "tails[least(start, length)] as tail",
-            "edits",
+            "letters",
+            "repeats",
             "length",
-            "side",
+            "size_order",
+            "opening",
             "form",
+            *extra,
             *self.within,
             *self.apart,
         )

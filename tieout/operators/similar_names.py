@@ -5,14 +5,16 @@ same whether it is on one row or on a third of them. Null names match nothing.
 """
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.concurrency import together
 from tieout.functions.similarity import check_threshold, similarity
+from tieout.functions.sketches import with_sketches
 from tieout.operators.length_bands import LONG_PAIR_COST, SHORT_PAIR_COST, search_bands, with_reachable_bands
-from tieout.operators.segment_index import LONGEST_PROBE, LOWEST_THRESHOLD, MOST_ENTRIES, SegmentIndex, with_sketches
+from tieout.operators.segment_index import LONGEST_PROBE, LOWEST_THRESHOLD, MOST_ENTRIES, SegmentIndex
 from tieout.operators.skew import CELL, assign_cells, hot_key_grids, salted_join, with_presence
 from tieout.scratch import stage, stage_if_large
 from tieout.sizing import is_small, task_count, use_all_cores
@@ -24,15 +26,17 @@ BROADCAST_ENTRIES = 600_000
 # The thresholds to pass through on the way down when there are large families of near copies.
 STRICTER_THRESHOLDS = (97, 93, 89, 85, 80)
 
+# A broadcast is slower than a shuffle until the other side has this many times the limit.
+_BROADCAST_PAYS_FROM = 8
 _FEW_NAMES = 32
 # Families of near copies matter from this many pairs on, and this share of all pairs.
 _FAMILY_PAIRS, _FAMILY_SHARE = 5_000_000, 0.005
 # What one task should get, for the entries and for the comparisons that follow from them.
 _NAMES_PER_TASK, _NAME_PAIRS_PER_TASK = 20_000, 10**9
 # A join with no more than this many tasks' work is over before its hot keys could be counted.
-_UNSPLIT_TASKS = 8
-# Comparing the sketches of two entries costs this much, where writing one joined row is 1.
-_SKETCH_COST = 0.05
+_UNSPLIT_TASKS = 2
+# Two entries that meet cost this much on average, scoring included, where writing one joined row is 1.
+_SKETCH_COST = 0.25
 
 
 class NameSearch:
@@ -51,8 +55,7 @@ class NameSearch:
         names = left.selectExpr(*columns, f"{LEFT} as side", f"{self._right_side} as seeks")
         if right is not None:
             names = names.union(right.selectExpr(*columns, f"{RIGHT} as side", f"{LEFT} as seeks"))
-        names = use_all_cores(names.dropna(), *columns).distinct().selectExpr("*", "length(form) as length")
-        self.names = stage(with_sketches(names), "names")
+        self.names = stage(with_sketches(use_all_cores(names.dropna(), *columns).distinct()), "names")
 
         measures = (
             f"struct(count_if(side = {side}) as names,"
@@ -67,25 +70,26 @@ class NameSearch:
     def pairs(self, threshold: int) -> DataFrame:
         """Every distinct ``(left_form, right_form, score)`` from ``threshold`` up, after the ``within`` columns.
 
-        Against itself, a side gives each pair of different names once, in either order. The segment index takes
-        all the pairs it can, and the length bands take the rest.
+        Against itself, a side gives each pair of different names once, the lower name first. The segment index
+        takes all the pairs it can, and the length bands take the rest.
         """
         check_threshold(threshold)
         if threshold < LOWEST_THRESHOLD:
-            return stage(self._in_bands(self.names, threshold, self._name_pairs, SHORT_PAIR_COST), "similar-pairs")
-        found = self._by_segments(threshold)
+            return self._in_bands(self.names, threshold, self._name_pairs, SHORT_PAIR_COST)
+        searches = [partial(self._by_segments, threshold)]
         if long_pairs := self._lefts.long_names * self._rights.long_names:
             long_names = self.names.where(f"length > {LONGEST_PROBE}")
-            found = found.union(self._in_bands(long_names, threshold, long_pairs, LONG_PAIR_COST))
-        return stage(found, "similar-pairs")
+            searches.append(partial(self._in_bands, long_names, threshold, long_pairs, LONG_PAIR_COST))
+        return reduce(DataFrame.union, together(self.names.sparkSession, *searches))
 
-    def stricter_thresholds(self, threshold: int) -> list[int]:
-        """The thresholds at which to search first, for a caller that does not need every pair. Usually none.
+    def next_threshold(self, goal: int, last: int = 101) -> int:
+        """The threshold to search at after ``last``, for a caller that does not need every pair. Usually ``goal``.
 
         In a large family of near copies, such as the numbered branches of a chain, all pairs reach an ordinary
         threshold. A strict one finds just the nearest neighbours, which is enough to settle most of the family.
         """
-        return [step for step in STRICTER_THRESHOLDS if step > threshold and self._has_large_families]
+        stricter = [step for step in STRICTER_THRESHOLDS if goal < step < last]
+        return stricter[0] if stricter and self._has_large_families else goal
 
     def join_entries(self, a: DataFrame, b: DataFrame) -> DataFrame:
         """Join entries made from the names on ``key``, under the aliases ``a`` and ``b``, splitting hot keys.
@@ -107,10 +111,14 @@ class NameSearch:
         if self._name_pairs < 20 * _FAMILY_PAIRS:
             return False
         families = "posexplode(array(left(form, 12), right(form, 18), translate(form, '0123456789', '')))"
+        family = ["pos", "col", *self._within]
+        needless = "sum(lefts * rights)" if self._apart else "0"
         pairs = (
-            self.names.selectExpr("side", families, *self._within)
-            .groupBy("pos", "col", *self._within)
-            .agg(F.expr(f"double(count_if(side = {LEFT})) * count_if(side = {self._right_side}) as pairs"))
+            self.names.selectExpr("side", families, *self._within, *self._apart)
+            .groupBy(*family, *self._apart)
+            .agg(F.expr(f"count_if(side = {LEFT}) as lefts"), F.expr(f"count_if(side = {self._right_side}) as rights"))
+            .groupBy(*family)
+            .agg(F.expr(f"double(sum(lefts)) * sum(rights) - {needless} as pairs"))
             .agg(F.sum("pairs"))
             .first()[0]
         )
@@ -119,24 +127,25 @@ class NameSearch:
     def _by_segments(self, threshold: int) -> DataFrame:
         """Candidates are scored in the task that found them, so only matches are shuffled."""
         index = SegmentIndex(threshold, self._within, self._apart)
-        return (
+        longer_is_left = "longer < shorter" if self._right_side == LEFT else f"side = {LEFT}"
+        return self._store(
             self._candidates(index)
             .withColumn("score", similarity("longer", "shorter", once=True))
             .where(f"score >= {threshold}")
             .selectExpr(
                 *self._within,
-                f"if(side = {LEFT}, longer, shorter) as left_form",
-                f"if(side = {LEFT}, shorter, longer) as right_form",
+                f"if({longer_is_left}, longer, shorter) as left_form",
+                f"if({longer_is_left}, shorter, longer) as right_form",
                 "score",
             )
             .distinct()
         )
 
     def _candidates(self, index: SegmentIndex) -> DataFrame:
-        """Join segments to probes. If one side has few entries, the other side's need not be shuffled."""
+        """Join segments to probes. If one side has few entries and the other many, those need not be shuffled."""
         limit = int(self.names.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(BROADCAST_ENTRIES)))
-        entries, side = min((self._lefts.entries, LEFT), (self._rights.entries, RIGHT))
-        if self._right_side == LEFT or entries > limit:
+        (fewer, side), (more, _) = sorted([(self._lefts.entries, LEFT), (self._rights.entries, RIGHT)])
+        if fewer > limit or more <= _BROADCAST_PAYS_FROM * limit:
             return index.candidates(self.join_entries(index.segments(self.names), index.probes(self.names)))
         few, many = self.names.where(f"side = {side}"), self.names.where(f"side != {side}")
         first, second = (
@@ -157,8 +166,11 @@ class NameSearch:
             name_pairs=name_pairs,
             pair_cost=pair_cost,
             within=within,
-        ).select(*within, "left_form", "right_form", "score")
-        return found.where("left_form < right_form") if self._right_side == LEFT else found
+        )
+        return self._store(found.select(*within, "left_form", "right_form", "score"))
+
+    def _store(self, pairs: DataFrame) -> DataFrame:
+        return stage(pairs.where("left_form < right_form") if self._right_side == LEFT else pairs, "similar-pairs")
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
@@ -166,21 +178,26 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFram
     return NameSearch(left, right).pairs(threshold)
 
 
-def leading_pairs(left: DataFrame, right: DataFrame, threshold: int, k: int) -> DataFrame:
-    """Enough of :func:`similar_pairs` to hold each left name's ``k`` best and all that tie with them."""
-    search = NameSearch(left, right)
+def leading_pairs(left: DataFrame, right: DataFrame, threshold: int, k: int, within: Sequence[str] = ()) -> DataFrame:
+    """Enough of :meth:`NameSearch.pairs` to hold each left name's ``k`` best and all that tie with them."""
+    search = NameSearch(left, right, within=within)
+    seeker = [*within, "left_form"]
     settled = []
-    for stricter in search.stricter_thresholds(threshold):
-        pairs = search.pairs(stricter)
-        served = stage(pairs.groupBy("left_form").count().where(f"count >= {k}"), "served-names")
-        settled.append(salted_join(pairs, served, "left_form", "semi"))
-        lefts, rights = (search.names.where(f"side = {side}") for side in (LEFT, RIGHT))
-        search = NameSearch(salted_join(lefts, served, {"form": "left_form"}, "anti"), rights)
-    return reduce(DataFrame.union, settled, search.pairs(threshold))
-
-
-def similar_pairs_within(left: DataFrame, right: DataFrame, threshold: int, within: Sequence[str]) -> DataFrame:
-    """Like :func:`similar_pairs` for names that agree on the columns ``within``, which are kept.
+    step = search.next_threshold(threshold)
+    while step > threshold:
+        pairs = search.pairs(step)
+        served = stage(pairs.groupBy(*seeker).count().where(f"count >= {k}"), "served-names")
+        settled.append(salted_join(pairs, served, seeker, "semi"))
+        lefts, rights = (search.names.where(f"side = {side}").select(*within, "form") for side in (LEFT, RIGHT))
+        search = NameSearch(salted_join(lefts, served, dict(zip(lefts.columns, seeker)), "anti"), rights, within=within)
+        step = search.next_threshold(threshold, step)
+    return reduce(DataFrame.unionByName, settled, search.pairs(threshold))
+
+
+def leading_pairs_in_groups(
+    left: DataFrame, right: DataFrame, threshold: int, k: int, within: Sequence[str]
+) -> DataFrame:
+    """:func:`leading_pairs` for data in which most groups are small.
 
     Where one side of a group has only a few names, comparing with those is cheaper than indexing the others.
     """
@@ -198,5 +215,5 @@ def similar_pairs_within(left: DataFrame, right: DataFrame, threshold: int, with
         .withColumn("score", similarity("left_form", "right_form", once=True))
         .where(f"score >= {threshold}")
     )
-    searched = NameSearch(lefts.where("crowded"), rights.where("crowded"), within=within).pairs(threshold)
+    searched = leading_pairs(lefts.where("crowded"), rights.where("crowded"), threshold, k, within)
     return stage_if_large(compared, "similar-pairs").union(searched)

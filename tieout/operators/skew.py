@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when a few keys hold much of the data.
 
 Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and it goes
-by input bytes, so it cannot see a key that joins many rows to many. Here the rows per key are counted first.
+by input bytes, so it cannot see a key that joins many rows to many. Here the rows per key are estimated first.
 A hot key is cut into a grid of cells: each left row goes to one grid row, each right row to one grid column,
 and so every pair meets in exactly one cell. All other keys are joined as usual.
 """
@@ -11,7 +11,7 @@ from functools import reduce
 from math import isqrt
 from operator import and_, eq
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.scratch import stage
@@ -22,6 +22,8 @@ Keys = str | Sequence[str] | Mapping[str, str]
 CELL = "_cell"
 ROWS_PER_CELL_SETTING = "spark.tieout.join.rowsPerCell"
 ROWS_PER_CELL = 1_000_000
+# The sample sees about this many of the rows that fill one side of a square cell.
+_SAMPLED_PER_SIDE = 50
 
 
 def equi_join(
@@ -79,24 +81,31 @@ def with_presence(df: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataF
 def hot_key_grids(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0) -> DataFrame:
     """The keys that are too heavy for one task, each with the number of parts to cut either side into.
 
-    ``pair_cost`` is the work for one pair of rows, where writing one joined row is 1.
+    ``pair_cost`` is the work for one pair of rows, where writing one joined row is 1. The counts come from a sample,
+    which is enough to size the grids: a join gives the same rows whatever grids it is given.
     """
     keys = _key_pairs(on)
     most_rows = int(left.sparkSession.conf.get(ROWS_PER_CELL_SETTING, str(ROWS_PER_CELL)))
     most_pairs = max(1, int(most_rows / pair_cost))
+    square_side = isqrt(most_pairs)
+    fraction = min(_SAMPLED_PER_SIDE / square_side, 1.0)
 
-    def parts(own: str, other: str) -> Column:
+    def parts(own: str, other: str) -> str:
         # Cells are square if both sides are large, and long strips if the other side is small.
-        side = F.greatest(most_pairs / F.greatest(other, F.lit(1)), F.lit(isqrt(most_pairs)))
-        return F.greatest(F.ceil(F.col(own) / F.least(side, F.lit(most_rows))), F.lit(1))
+        side = f"least(greatest({most_pairs} / greatest({other}, 1), {square_side}), {most_rows})"
+        return f"greatest(ceil({own} / {side}), 1)"
 
     names = _grid_keys(keys)
     sides = left.select(*keys, F.lit(True)).union(right.select(*keys.values(), F.lit(False)))
     grids = (
         sides.toDF(*names, "is_left")
+        .sample(fraction, seed=0)
         .groupBy(*names)
-        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-        .select(*names, parts("lefts", "rights").alias("_height"), parts("rights", "lefts").alias("_width"))
+        .agg(
+            F.expr(f"count_if(is_left) / {fraction}D as lefts"),
+            F.expr(f"count_if(not is_left) / {fraction}D as rights"),
+        )
+        .selectExpr(*names, f"{parts('lefts', 'rights')} as _height", f"{parts('rights', 'lefts')} as _width")
         .where("_height > 1 or _width > 1")
     )
     return stage(grids, "hot-keys")

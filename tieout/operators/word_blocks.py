@@ -7,7 +7,8 @@ names at threshold 75. Every pair it reports is scored exactly, and equal names
 
 from pyspark.sql import DataFrame
 
-from tieout.functions.similarity import check_threshold, least_ratio, similarity
+from tieout.functions.similarity import check_threshold, similarity
+from tieout.functions.sketches import may_reach
 from tieout.operators.similar_names import LEFT, RIGHT, NameSearch
 from tieout.scratch import stage
 
@@ -27,11 +28,10 @@ def likely_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame
     """Nearly all rows of :func:`~tieout.operators.similar_names.similar_pairs`, and no others."""
     check_threshold(threshold)
     search = NameSearch(left, right)
-    entries = search.names.selectExpr(f"explode({_KEYS}) as key", "side", "form", "length", "tails[0] as sketch")
-    edits = "greatest(bit_count(a.sketch ^ b.sketch), abs(a.length - b.length))"
+    entries = search.names.drop("heads").selectExpr(f"explode({_KEYS}) as key", "*")
     pairs = (
         search.join_entries(entries.where(f"side = {LEFT}"), entries.where(f"side = {RIGHT}"))
-        .where(f"{edits} <= {1 - least_ratio(threshold)}D * (a.length + b.length)")
+        .where(may_reach(threshold))
         .selectExpr("a.form as left_form", "b.form as right_form")
         .withColumn("score", similarity("left_form", "right_form", once=True))
         .where(f"score >= {threshold}")

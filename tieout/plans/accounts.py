@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold, similarity
 from tieout.functions.text import agrees
 from tieout.operators.cascade import NO_RULE, RULE, Rule, cascade_join
-from tieout.operators.fuzzy_join import fuzzy_join
+from tieout.operators.fuzzy_join import fuzzy_candidates, fuzzy_join
 from tieout.operators.shaping import entities, prefixed
 from tieout.plans.eligibility import eligible_usage
 from tieout.scratch import stage
@@ -51,10 +51,16 @@ def match_by_keys(accounts: DataFrame, crm: DataFrame) -> DataFrame:
 
 def match_by_name(rows: DataFrame, crm: DataFrame, threshold: int, name: str = "usage_company_name") -> DataFrame:
     """Apply the name rule. Ties for the last places go to the earlier CRM row, or else to the lower name."""
-    order = [column for column in crm.columns if column == "crm_row_id"]
+    order = _source_order(crm)
     return fuzzy_join(rows, crm, name, "crm_company_name", threshold=threshold, order_by=order).drop(*order)
 
 
+def name_candidates(rows: DataFrame, crm: DataFrame, threshold: int) -> DataFrame:
+    """Like :func:`match_by_name` with one row per CRM name, however many accounts bear it."""
+    names = ("usage_company_name", "crm_company_name")
+    return fuzzy_candidates(rows, crm, *names, threshold=threshold, order_by=_source_order(crm))
+
+
 def match_accounts(accounts: DataFrame, crm: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Match :func:`usage_accounts` to :func:`crm_accounts`: one row per hit, or one with nulls for no hit.
 
@@ -96,3 +102,7 @@ def match_stage() -> Column:
         .when(F.isnotnull("match_fuzzy_ratio"), "name")
         .otherwise("unmatched")
     )
+
+
+def _source_order(crm: DataFrame) -> list[str]:
+    return ["crm_row_id"] if "crm_row_id" in crm.columns else []

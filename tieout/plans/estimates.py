@@ -50,7 +50,7 @@ def key_overlap(usage: DataFrame, crm: DataFrame) -> DataFrame:
     )
 
 
-def hot_keys(usage: DataFrame, share: float = 0.01) -> DataFrame:
+def hot_keys(usage: DataFrame, share: float = 0.01, columns: Sequence[str] = HOT_KEYS) -> DataFrame:
     """The values on about ``share`` or more of the usage rows, from one scan with frequent-item sketches.
 
     Every value with at least ``share`` of the rows appears, and none with less than half of that.
@@ -58,16 +58,21 @@ def hot_keys(usage: DataFrame, share: float = 0.01) -> DataFrame:
     # The sketch's error is below 3 / tracked of the rows, a small part of the gap between the two limits.
     reported, tracked = int(2 / share), int(50 / share)
     tops = USAGE.conform(usage).selectExpr(
-        "count(*) as total", *(f"approx_top_k({key}, {reported}, {tracked}) as {key}" for key in HOT_KEYS)
+        "count(*) as total", *(f"approx_top_k({key}, {reported}, {tracked}) as {key}" for key in columns)
     )
     return (
-        tops.unpivot("total", list(HOT_KEYS), "key_column", "top")
+        tops.unpivot("total", list(columns), "key_column", "top")
         .selectExpr("key_column", "total", "inline(top) as (key_value, estimated_rows)")
         .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= 0.75 * share * F.col("total")))
         .drop("total")
     )
 
 
+def hot_licenses(usage: DataFrame) -> list[str]:
+    """The licenses among :func:`hot_keys`. Fewer than 200 values can each hold such a share."""
+    return [row.key_value for row in hot_keys(usage, columns=["license_key"]).collect()]
+
+
 def score_quantiles(usage: DataFrame, crm: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Percentiles of the name score among the distinct name pairs that each key links.
 

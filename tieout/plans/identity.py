@@ -76,10 +76,11 @@ def _name_links(forms: DataFrame, threshold: int) -> DataFrame:
     Large families of near copies are joined up at stricter thresholds first, and their inner pairs skipped later.
     """
     search = NameSearch(forms)
-    first, *looser = [*search.stricter_thresholds(threshold), threshold]
-    links = search.pairs(first).drop("score")
-    for step in looser:
+    step = search.next_threshold(threshold)
+    links = search.pairs(step).drop("score")
+    while step > threshold:
         search = NameSearch(with_component(forms, links, "form"), apart=["component"])
+        step = search.next_threshold(threshold, step)
         links = links.union(search.pairs(step).drop("score"))
     return links
 

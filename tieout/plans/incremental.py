@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
 from tieout.operators.changes import latest_per_key, table_changes
-from tieout.operators.similar_names import similar_pairs
+from tieout.operators.similar_names import leading_pairs
 from tieout.operators.skew import salted_join, with_presence
 from tieout.plans.accounts import CRM_ACCOUNT, CRM_GRAIN, KEY_RULES, USAGE_ACCOUNT, match_accounts
 from tieout.plans.contacts import CRM_CONTACT, USAGE_CONTACT, crm_contacts, match_contacts
@@ -99,7 +99,7 @@ def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int)
 
     by_name = ~F.col("match_account_id") & ~F.col("match_license_key")
     flagged = accounts.withColumn("form", F.when(by_name, normalize_name("usage_company_name")))
-    near = similar_pairs(flagged, moved.select(normalize_name("crm_company_name").alias("form")), threshold)
+    near = leading_pairs(flagged, moved.select(normalize_name("crm_company_name").alias("form")), threshold, k=1)
     flagged = with_presence(flagged, near, {"form": "left_form"}, "name_changed")
     for key in KEY_RULES:
         flagged = with_presence(flagged, came_or_went, {f"usage_{key}": f"crm_{key}"}, f"{key}_changed")

@@ -7,7 +7,7 @@ from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import email_address, has_words, name_key, normalize_name
 from tieout.operators.cascade import RULE, Rule, cascade_join
 from tieout.operators.ranking import top_per_group
-from tieout.operators.similar_names import similar_pairs_within
+from tieout.operators.similar_names import leading_pairs_in_groups
 from tieout.operators.skew import salted_join
 from tieout.plans.eligibility import kept_roles
 from tieout.scratch import stage, stage_if_large
@@ -58,7 +58,7 @@ def fuzzy_contact_match(usage: DataFrame, crm: DataFrame, threshold: int = DEFAU
     )
     left, right = stage(left, "unknown-people"), stage(right, "crm-people")
 
-    pairs = similar_pairs_within(left, right, threshold, ["account_id"])
+    pairs = leading_pairs_in_groups(left, right, threshold, 1, ["account_id"])
     candidates = salted_join(pairs, right, {"account_id": "account_id", "right_form": "form"}).drop("form")
     best = top_per_group(candidates, ["account_id", "left_form"], [F.desc("score"), "crm_row_id"], 1)
     return salted_join(left, best, {"account_id": "account_id", "form": "left_form"}).select(

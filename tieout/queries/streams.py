@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans.contacts import reconcile_contacts
+from tieout.plans.estimates import hot_licenses
 from tieout.plans.incremental import CRM_TABLE, editable_crm
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS
 from tieout.queries import sql_parts as sql
@@ -40,7 +41,7 @@ def stream_eligible_usage(spark: SparkSession, folder: str, location: str | None
     exports, result = _open(spark, folder, location)
     usage = replay(USAGE.conform(exports.usage), result, "usage")
     roles = replay(ROLES.conform(exports.roles), result, "roles")
-    matching.append_eligible_usage(usage, roles, result).awaitTermination()
+    matching.append_eligible_usage(usage, roles, result, hot_licenses(exports.usage)).awaitTermination()
     return result.read(matching.ELIGIBLE)
 
 
@@ -62,7 +63,8 @@ def stream_reconcile_contacts(spark: SparkSession, folder: str, location: str |
     """The Contacts result, built up as new usage contacts arrive."""
     exports, result = _open(spark, folder, location)
     usage = replay(USAGE.conform(exports.usage), result, "usage")
-    matching.append_matched_contacts(usage, exports.roles, exports.crm, result).awaitTermination()
+    hot = hot_licenses(exports.usage)
+    matching.append_matched_contacts(usage, exports.roles, exports.crm, result, hot).awaitTermination()
     return result.read(CONTACTS)
 
 

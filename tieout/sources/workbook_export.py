@@ -2,30 +2,27 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from math import ceil
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.operators.shaping import column_widths
-from tieout.sizing import cores
+from tieout.sizing import cores, task_count
 from tieout.sources.xlsx_reader import sheet_rows
-from tieout.sources.xlsx_writer import Cells, Sheet, write_workbook
+from tieout.sources.xlsx_writer import SHEET_ROWS, Sheet, row_xml, write_workbook
 
-# The limits of the .xlsx format.
-SHEET_ROWS = 1_048_576
-CELL_CHARACTERS = 32_767
-# Files are kept well below the row limit, which bounds a task's memory and keeps them quick to open.
-MOST_ROWS_PER_FILE = 200_000
+# Files are kept well below the sheet's row limit, which bounds a task's memory and keeps them quick to open.
+MOST_ROWS_PER_FILE = 100_000
 FEWEST_ROWS_PER_FILE = 5_000
 
 INDEX = "row_index"
 GROUP_TITLES = {"usage": "Usage", "crm": "CRM", "match": "Matches"}
-_NOT_XML = r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
+_ROWS_PER_WRITE = 1_000
 
 
 def write_workbooks(df: DataFrame, folder: str, sheet_name: str, rows_per_file: int | None = None) -> None:
@@ -34,7 +31,7 @@ def write_workbooks(df: DataFrame, folder: str, sheet_name: str, rows_per_file:
     A file holds a fixed range of the index and is moved into place when complete, so a task that is run again
     rewrites the same file with the same rows. An empty table gives one file with the headers.
     """
-    header_rows = _header_rows(df.columns, GROUP_TITLES)
+    header_rows = _header_rows(df.columns)
     row_count = df.count()
     if rows_per_file is None:
         even_share = ceil(row_count / cores(df.sparkSession))
@@ -45,27 +42,28 @@ def write_workbooks(df: DataFrame, folder: str, sheet_name: str, rows_per_file:
     sheet = Sheet(sheet_name, header_rows, [widths[name] for name in df.columns])
 
     def write_file(file: pa.Table, rows: pa.Table) -> pa.Table:
+        pieces = ("".join(batch["xml"].to_pylist()) for batch in rows.sort_by(INDEX).to_batches(_ROWS_PER_WRITE))
         filesystem, path = _filesystem(folder)
         filesystem.create_dir(path)
         draft = f"{path}/_draft-{uuid.uuid4().hex}"
         with filesystem.open_output_stream(draft) as target:
-            write_workbook(target, sheet, (cells.as_py() for cells in rows.sort_by(INDEX)["cells"]))
+            write_workbook(target, sheet, pieces, rows.nbytes)
         filesystem.move(draft, f"{path}/part-{file['file'][0].as_py():06d}.xlsx")
         return file
 
-    texts = (_cell_text(df[name]) for name in df.columns)
-    rows = df.select(F.expr(f"{INDEX} div {rows_per_file} as file"), INDEX, F.array(*texts).alias("cells"))
+    xml = row_xml(df[INDEX] + len(header_rows) + 1, [df[name] for name in df.columns])
+    rows = df.select(F.expr(f"{INDEX} div {rows_per_file} as file"), INDEX, xml.alias("xml"))
     file_count = max(ceil(row_count / rows_per_file), 1)
-    files, rows = (
-        side.repartitionById(file_count, F.col("file").cast("int")).groupBy("file")
-        for side in (df.sparkSession.range(file_count).toDF("file"), rows)
-    )
+    files = df.sparkSession.range(file_count, numPartitions=1).toDF("file")
+    # With more tasks than files, few files have to wait for another that hashed to the same task.
+    tasks = task_count(df.sparkSession, 3 * file_count)
+    files, rows = (side.repartition(tasks, "file").groupBy("file") for side in (files, rows))
     files.cogroup(rows).applyInArrow(write_file, "file long").write.format("noop").mode("append").save()
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_workbooks` wrote, adding each row's ``file_name``. Blank cells are null."""
-    header_count, width = len(_header_rows(schema.names, GROUP_TITLES)), len(schema)
+    header_count, width = len(_header_rows(schema.names)), len(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,16 +81,12 @@ def read_workbooks(spark: SparkSession, folder: str, schema: StructType) -> Data
     return files.mapInArrow(decode, "file_name string, cells array<string>").select(*columns, "file_name")
 
 
-def _cell_text(value: Column) -> Column:
-    return F.substring(F.regexp_replace(value.cast("string"), _NOT_XML, ""), 1, CELL_CHARACTERS)
-
-
-def _header_rows(columns: Sequence[str], titles: Mapping[str, str]) -> list[Cells]:
+def _header_rows(columns: Sequence[str]) -> list[list[str | None]]:
     """The column names, under a row that titles each group of prefixed columns at its start, if there are any."""
     groups, names, previous = [], [], None
     for column in columns:
         prefix, _, rest = column.partition("_")
-        title = titles.get(prefix) if rest else None
+        title = GROUP_TITLES.get(prefix) if rest else None
         groups.append(title if title != previous else None)
         names.append(None if column == INDEX else rest if title else column)
         previous = title

@@ -7,7 +7,6 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
-from functools import reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -31,11 +30,11 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet, strings = _locate_parts(archive)
-            shared = [_string(item) for item in _elements(archive, strings, "si")] if strings else []
+            shared = [_string(*item) for item in _elements(archive, strings, "si")] if strings else []
             number = 0
-            for row in _elements(archive, sheet, "row"):
+            for row, namespace in _elements(archive, sheet, "row"):
                 number = int(row.get("r", number + 1))
-                yield number, _row_cells(row, shared)
+                yield number, _row_cells(row, namespace, shared)
     except _DAMAGE as error:
         raise UnreadableWorkbookError(f"{type(error).__name__}: {error}") from error
 
@@ -62,30 +61,39 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream the elements with a tag, releasing each after use."""
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[Element, str]]:
+    """Stream the elements with a tag, each with the namespace that it uses, and release them after use."""
+    qualified = "}" + tag
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(tag) and _local(element.tag) == tag:
-                yield element
+            if element.tag.endswith(qualified) or element.tag == tag:
+                yield element, element.tag.removesuffix(tag)
                 element.clear()
 
 
-def _row_cells(row: Element, shared: list[str]) -> dict[int, str]:
+def _row_cells(row: Element, namespace: str, shared: list[str]) -> dict[int, str]:
     cells, column = {}, -1
-    namespace = row.tag.removesuffix("row")
+    inline_tag, value_tag = f"{namespace}is", f"{namespace}v"
     for cell in row.findall(f"{namespace}c"):
-        letters = cell.get("r", "").rstrip("0123456789").upper()
-        column = reduce(lambda at, letter: at * 26 + ord(letter) - 64, letters, 0) - 1 if letters else column + 1
-        if text := _cell_text(cell, namespace, shared):
+        address = cell.get("r")
+        column = _column_number(address.rstrip("0123456789")) if address else column + 1
+        if (inline := cell.find(inline_tag)) is not None:
+            text = _string(inline, namespace)
+        else:
+            text = _value_text(cell.get("t", "n"), cell.findtext(value_tag), shared)
+        if text:
             cells[column] = text
     return cells
 
 
-def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:
-    kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-    if (inline := cell.find(f"{namespace}is")) is not None:
-        return _string(inline)
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) % 32
+    return number - 1
+
+
+def _value_text(kind: str, value: str | None, shared: list[str]) -> str | None:
     if not value or kind == "e":
         return None
     if kind == "s":
@@ -95,10 +103,12 @@ def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:
     return _number(value) if kind == "n" else _unescape(value)
 
 
-def _string(item: Element) -> str:
+def _string(item: Element, namespace: str) -> str:
     """Plain or rich text, without phonetic guides."""
-    runs = (part for part in item if _local(part.tag) in ("t", "r"))
-    return _unescape("".join(node.text or "" for run in runs for node in run.iter() if _local(node.tag) == "t"))
+    text = item.findtext(f"{namespace}t", "")
+    if not text or len(item) > 1:
+        text += "".join(run.findtext(f"{namespace}t", "") for run in item.findall(f"{namespace}r"))
+    return _unescape(text)
 
 
 def _number(stored: str) -> str:

@@ -1,13 +1,21 @@
-"""One workbook with one sheet of text cells, under bold, frozen header rows with a filter."""
+"""The .xlsx form of one sheet of text cells, under bold, frozen header rows with a filter.
+
+Rows become XML as a column expression. Python only puts the finished rows into the archive.
+"""
 
-import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import BinaryIO
 from xml.sax.saxutils import escape, quoteattr
 
-Cells = Sequence[str | None]
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The limits of the format.
+SHEET_ROWS = 1_048_576
+CELL_CHARACTERS = 32_767
 
 _OFFICE = "http://schemas.openxmlformats.org"
 _MAIN = f"{_OFFICE}/spreadsheetml/2006/main"
@@ -23,12 +31,17 @@ _CONTENT_TYPES = (
 _STYLES = (
     f'<styleSheet xmlns="{_MAIN}"><fonts><font><sz val="11"/></font><font><b/><sz val="11"/></font></fonts>'
     '<fills><fill><patternFill patternType="none"/></fill><fill><patternFill patternType="gray125"/></fill></fills>'
-    '<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>'
+    "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
     '<cellXfs><xf/><xf fontId="1" applyFont="1"/></cellXfs></styleSheet>'
 )
-_BOLD = ' s="1"'
-# Text that a spreadsheet would read as an escaped character has to be escaped itself.
-_LOOKS_ESCAPED = re.compile(r"_(?=x[0-9A-Fa-f]{4}_)")
+_BEFORE_TEXT, _AFTER_TEXT = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
+_NOT_XML = r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
+# A bare carriage return would be read back as a line feed.
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+# Spreadsheets read _x0041_ as an escaped character, so text that looks like it has to be escaped itself.
+_LOOKS_ESCAPED = "_(?=x[0-9A-Fa-f]{4}_)"
+# Archives need wider size fields from 2 GiB on, and some spreadsheet programs reject those where they are not needed.
+_LARGE_PART_BYTES = 2_000_000_000
 
 
 @dataclass(frozen=True)
@@ -36,12 +49,22 @@ class Sheet:
     """Everything about a sheet but its data."""
 
     name: str
-    header_rows: Sequence[Cells]
+    header_rows: Sequence[Sequence[str | None]]
     widths: Sequence[float]
 
 
-def write_workbook(target: BinaryIO, sheet: Sheet, rows: Iterable[Cells]) -> None:
-    """Stream ``rows`` into ``target``. The text must hold only characters that XML allows."""
+def row_xml(number: Column, values: Sequence[Column]) -> Column:
+    """The XML of sheet row ``number``. Characters that XML forbids are dropped, and text is cut to the cell limit."""
+    number = number.cast("string")
+    cells = []
+    for column, value in enumerate(values):
+        start = (F.lit(f'<c r="{_column_letters(column)}'), number, F.lit(f'"{_BEFORE_TEXT}'))
+        cells.append(F.concat(*start, _cell_text(value.cast("string")), F.lit(_AFTER_TEXT)))
+    return F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), *cells, F.lit("</row>"))
+
+
+def write_workbook(target: BinaryIO, sheet: Sheet, rows: Iterable[str], size: int) -> None:
+    """Stream ``rows``, pieces of :func:`row_xml` of ``size`` bytes in all, into ``target``."""
     parts = {
         "[Content_Types].xml": _CONTENT_TYPES,
         "_rels/.rels": _relationships(officeDocument="xl/workbook.xml"),
@@ -50,44 +73,44 @@ def write_workbook(target: BinaryIO, sheet: Sheet, rows: Iterable[Cells]) -> Non
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
         f'<sheets><sheet name={quoteattr(sheet.name)} sheetId="1" r:id="rId1"/></sheets></workbook>',
     }
+    last_header, last_column = len(sheet.header_rows), _column_letters(len(sheet.widths) - 1)
+    closing = f'</sheetData><autoFilter ref="A{last_header}:{last_column}{last_header}"/></worksheet>'
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in parts.items():
             archive.writestr(name, xml)
-        with archive.open("xl/worksheets/sheet1.xml", "w") as stream:
-            for xml in _sheet_xml(sheet, rows):
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=size > _LARGE_PART_BYTES) as stream:
+            for xml in chain([_opening(sheet)], rows, [closing]):
                 stream.write(xml.encode())
 
 
-def _sheet_xml(sheet: Sheet, rows: Iterable[Cells]) -> Iterator[str]:
-    letters = [_column_letters(column) for column in range(len(sheet.widths))]
+def _cell_text(text: Column) -> Column:
+    """The escaped text, or null for a blank cell. Most text is plain, and skips all replacing."""
+    escaped = F.substring(F.regexp_replace(text, _NOT_XML, ""), 1, CELL_CHARACTERS)
+    escaped = F.regexp_replace(escaped, _LOOKS_ESCAPED, "_x005F_")
+    for character, entity in _ENTITIES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    is_plain = text.rlike(rf"\A[ -~&&[^<>_&]]{{1,{CELL_CHARACTERS}}}\z")
+    return F.when(is_plain, text).when(~text.rlike(rf"\A{_NOT_XML}*+\z"), escaped)
+
+
+def _opening(sheet: Sheet) -> str:
     headers = len(sheet.header_rows)
-    yield (
+    xml = [
         f'<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
         f'<pane ySplit="{headers}" topLeftCell="A{headers + 1}" activePane="bottomLeft" state="frozen"/>'
         "</sheetView></sheetViews><cols>"
-    )
+    ]
     for column, width in enumerate(sheet.widths, 1):
-        yield f'<col min="{column}" max="{column}" width="{width:.1f}" customWidth="1"/>'
-    yield "</cols><sheetData>"
-    for number, cells in enumerate(sheet.header_rows, 1):
-        yield _row_xml(number, letters, cells, _BOLD)
-    for number, cells in enumerate(rows, headers + 1):
-        yield _row_xml(number, letters, cells)
-    yield f'</sheetData><autoFilter ref="A{headers}:{letters[-1]}{headers}"/></worksheet>'
-
-
-def _row_xml(number: int, letters: Sequence[str], cells: Cells, style: str = "") -> str:
-    filled = (
-        f'<c r="{column}{number}" t="inlineStr"{style}><is><t xml:space="preserve">{_escape(text)}</t></is></c>'
-        for column, text in zip(letters, cells)
-        if text
-    )
-    return f'<row r="{number}">{"".join(filled)}</row>'
-
-
-def _escape(text: str) -> str:
-    # A bare carriage return would be read back as a line feed.
-    return escape(_LOOKS_ESCAPED.sub("_x005F_", text) if "_x" in text else text).replace("\r", "&#13;")
+        xml.append(f'<col min="{column}" max="{column}" width="{width:.1f}" customWidth="1"/>')
+    xml.append("</cols><sheetData>")
+    for number, titles in enumerate(sheet.header_rows, 1):
+        cells = (
+            f'<c r="{_column_letters(column)}{number}" s="1"{_BEFORE_TEXT}{escape(title)}{_AFTER_TEXT}'
+            for column, title in enumerate(titles)
+            if title
+        )
+        xml.append(f'<row r="{number}">{"".join(cells)}</row>')
+    return "".join(xml)
 
 
 def _relationships(**targets: str) -> str:

@@ -1,13 +1,16 @@
 """The reconciliation as streams. Once a job has caught up, its table equals that of the batch job."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout.filesystem import Folder
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold
+from tieout.operators.skew import salted_join
 from tieout.plans import accounts, contacts
 from tieout.plans.eligibility import is_kept_role, kept_roles
 from tieout.plans.incremental import merges_for
@@ -19,18 +22,26 @@ from tieout.sources.results import Append, Result
 from tieout.streaming.runner import start_updates
 
 ELIGIBLE = "Eligible"
-# A stream cannot count its hot licenses in advance, so the usage of each is spread over this many join keys.
-# It shapes the state, and must not change between restarts.
-LICENSE_SALTS = 8
+# A stream cannot count its keys in advance, so the usage of every license is spread over some join keys, and that
+# of a license known to be hot over many.
+LICENSE_SALTS = 4
+HOT_LICENSE_SALTS = 512
+_HOT_LICENSES = "_hot_licenses.json"
 
 
 def append_eligible_usage(
-    usage: DataFrame, roles: DataFrame, result: Result, salts: int = LICENSE_SALTS, interval: str | None = None
+    usage: DataFrame, roles: DataFrame, result: Result, hot_licenses: Collection[str] = (), interval: str | None = None
 ) -> StreamingQuery:
-    """Join two streams into the table Eligible, each row once, whichever of usage and role comes first."""
+    """Join two streams into the table Eligible, each row once, whichever of usage and role comes first.
+
+    ``hot_licenses`` shape the join's state, so those of the first start are stored and hold for all later ones.
+    """
+    settings = Folder(usage.sparkSession, result.location)
+    if not settings.entries(_HOT_LICENSES):
+        settings.publish_text(_HOT_LICENSES, json.dumps(sorted(hot_licenses)))
     new_usage = _first_sightings(USAGE.conform(usage).where("license_key is not null"))
     new_roles = _first_sightings(ROLES.conform(roles).where("license_key is not null").where(is_kept_role()))
-    rows = _with_roles(new_usage, new_roles, salts)
+    rows = _with_roles(new_usage, new_roles, json.loads(settings.read_text(_HOT_LICENSES)))
     return start_updates(rows, result, lambda batch: {ELIGIBLE: Append(batch)}, output_mode="append", interval=interval)
 
 
@@ -44,30 +55,40 @@ def append_matched_accounts(
 ) -> StreamingQuery:
     """Match each eligible account when the usage stream first shows it, and add it to the table Accounts."""
     check_threshold(threshold)
-    known = accounts.crm_accounts(crm)
-    return start_updates(
-        _new_entities(usage, roles, accounts.USAGE_GRAIN).toDF(*accounts.USAGE_ACCOUNT),
-        result,
-        lambda batch: {ACCOUNTS: Append(accounts.match_accounts(batch, known, threshold))},
-        output_mode="append",
-        interval=interval,
-        staged=True,
-    )
+    kept, known = stage(kept_roles(roles), "roles"), accounts.crm_accounts(crm)
+
+    def changes(batch: DataFrame) -> dict[str, Append]:
+        eligible = salted_join(batch, kept, "license_key").toDF(*accounts.USAGE_ACCOUNT)
+        return {ACCOUNTS: Append(accounts.match_accounts(eligible, known, threshold))}
+
+    new_accounts = _first_sightings(USAGE.conform(usage).select(*accounts.USAGE_GRAIN))
+    return start_updates(new_accounts, result, changes, output_mode="append", interval=interval, staged=True)
 
 
 def append_matched_contacts(
-    usage: DataFrame, roles: DataFrame, crm: DataFrame, result: Result, interval: str | None = None
+    usage: DataFrame,
+    roles: DataFrame,
+    crm: DataFrame,
+    result: Result,
+    hot_licenses: Collection[str] = (),
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Match each eligible contact when the usage stream first shows it, and add it to the table Contacts."""
-    known = stage(contacts.crm_contacts(crm), "crm-contacts")
-    return start_updates(
-        _new_entities(usage, roles, contacts.USAGE_GRAIN).toDF(*contacts.USAGE_CONTACT),
-        result,
-        lambda batch: {CONTACTS: Append(contacts.match_contacts(batch, known))},
-        output_mode="append",
-        interval=interval,
-        staged=True,
-    )
+    """Match each eligible contact when the usage stream first shows it, and add it to the table Contacts.
+
+    Two licenses can give the same contact, so the roles are joined inside the stream, before repeats are dropped.
+    """
+    kept, known = stage(kept_roles(roles), "roles"), stage(contacts.crm_contacts(crm), "crm-contacts")
+    rows = _thin_out(USAGE.conform(usage))
+    if stored_bytes(kept) <= BROADCAST_BYTES:
+        eligible = rows.join(F.broadcast(kept), "license_key")
+    else:
+        eligible = _with_roles(rows, kept, hot_licenses)
+    new_contacts = eligible.select(*contacts.USAGE_GRAIN, "user_role").toDF(*contacts.USAGE_CONTACT).dropDuplicates()
+
+    def changes(batch: DataFrame) -> dict[str, Append]:
+        return {CONTACTS: Append(contacts.match_contacts(batch, known))}
+
+    return start_updates(new_contacts, result, changes, output_mode="append", interval=interval, staged=True)
 
 
 def follow_crm_changes(
@@ -84,20 +105,10 @@ def follow_crm_changes(
     )
 
 
-def _new_entities(usage: DataFrame, roles: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Each distinct eligible ``grain`` and role once, from a usage stream and roles that stand still."""
-    rows = _thin_out(USAGE.conform(usage).select(*dict.fromkeys([*grain, "license_key"])))
-    kept = stage(kept_roles(roles), "roles")
-    if stored_bytes(kept) <= BROADCAST_BYTES:
-        joined = rows.join(F.broadcast(kept), "license_key")
-    else:
-        joined = _with_roles(rows, kept, LICENSE_SALTS)
-    return joined.select(*grain, "user_role").dropDuplicates()
-
-
-def _with_roles(usage: DataFrame, roles: DataFrame, salts: int) -> DataFrame:
-    salted = usage.withColumn("salt", F.pmod(F.hash(*usage.columns), F.lit(salts)))
-    copies = roles.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+def _with_roles(usage: DataFrame, roles: DataFrame, hot_licenses: Collection[str]) -> DataFrame:
+    salts = F.when(F.col("license_key").isin(list(hot_licenses)), HOT_LICENSE_SALTS).otherwise(LICENSE_SALTS)
+    salted = usage.withColumn("salt", F.pmod(F.hash(*usage.columns), salts))
+    copies = roles.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, ["license_key", "salt"]).select(*usage.columns, "user_role")
 
 
