@@ -34,13 +34,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def ready_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of :mod:`tieout.queries` that takes a session and a folder, by name."""
-    modules = (importlib.import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__))
-    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return {
-        name: function
-        for name, function in sorted(dict(functions).items())
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-    }
+    found = {}
+    for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
+            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
+                found[name] = function
+    return dict(sorted(found.items()))
 
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> Result:

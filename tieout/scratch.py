@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.filesystem import Folder
-from tieout.sizing import is_small
+from tieout.sizing import is_local, is_small
 
 _scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
 
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
         path = context.getCheckpointDir()

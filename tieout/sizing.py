@@ -38,6 +38,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession, wanted: float) -> int:
     """``wanted`` rounded up to whole waves of tasks, for work whose cost the size of its input does not show."""
     wave = cores(spark)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.scratch import stage, temporary_stages
-from tieout.sizing import input_splits
+from tieout.sizing import cores, input_splits, is_local
 from tieout.sources.results import Append, Merge, Result
 
 REPLAY_BATCHES = 3
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -54,7 +55,7 @@ def start_updates(
         result.prune()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         return (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(land)
@@ -64,13 +65,14 @@ def start_updates(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started inside keep their state in RocksDB, unless the session has chosen a store.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the state of queries started inside, wherever the session has not made its own choice.
 
-    Rows count however late they come, so no watermark bounds the state, and it must be able to outgrow memory.
+    Rows count however late they come, so no watermark bounds the state, and RocksDB lets it outgrow memory. The
+    number of its partitions is fixed for good at the first start, so it follows the size of the cluster.
     """
-    chosen = spark.conf.get(_STATE_STORE, None)
-    settings = {} if chosen else {_STATE_STORE: _ROCKS_DB, _CHANGELOG: "true"}
+    partitions = cores(spark) if is_local(spark) else max(cores(spark), int(spark.conf.get(_PARTITIONS)))
+    settings = {_STATE_STORE: _ROCKS_DB, _CHANGELOG: "true", _PARTITIONS: str(partitions)}
     added = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in added.items():
         spark.conf.set(key, value)
