@@ -6,7 +6,6 @@ from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -68,7 +67,7 @@ def test_ranked_candidates_beat_the_plain_score(spark, exports, held_out, tmp_pa
     for row in sorted(ranked.values(), key=lambda row: (-row.probability, row.crm_company_name)):
         places[row.usage_company_name] += 1
         assert row.candidate_rank == places[row.usage_company_name]
-    assert LogisticRegressionModel.load(path).numFeatures > len(NAME_FEATURES)
+    assert matcher.Model.load(path).numFeatures > len(NAME_FEATURES)
 
 
 def test_review_batches_are_new_pairs_of_falling_value(spark, awkward_exports):

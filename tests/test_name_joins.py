@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparing import assert_same_rows, multiset
 from tests.samples import frame, misspell, read_table, text_frame
-from tieout.operators import similar_names
+from tieout.operators import best_names, similar_names
+from tieout.operators.best_names import leading_pairs_in_groups
 from tieout.operators.fuzzy_join import fuzzy_join, nearest_names
-from tieout.operators.segment_index import LOWEST_THRESHOLD, MOST_ENTRIES, SegmentIndex
-from tieout.operators.similar_names import NameSearch, leading_pairs_in_groups
+from tieout.operators.segment_index import SegmentIndex
+from tieout.operators.similar_names import NameSearch
 from tieout.plans import company_names, identity
 from tieout.queries import names as name_queries
 from tieout.sources.exports import Exports
@@ -80,10 +81,10 @@ def test_a_few_names_are_broadcast_to_many(spark, as_if_large, monkeypatch, few_
 
 
 def test_the_broadcast_bound_covers_all_entries(spark):
-    names = NameSearch(forms(spark, ["x" * length for length in range(140)])).names
-    index = SegmentIndex(LOWEST_THRESHOLD)
-    entries = index.segments(names).union(index.probes(names)).groupBy("length").count()
-    assert entries.where(f"count > {MOST_ENTRIES}").collect() == []
+    names = NameSearch(forms(spark, ["x" * length for length in range(600)])).names
+    for index in map(SegmentIndex, (70, 75, 90, 100)):
+        entries = index.segments(names).union(index.probes(names)).groupBy("length").count()
+        assert all(count <= index.most_entries(length) for length, count in entries.collect())
 
 
 def test_a_set_against_itself_gives_each_pair_once(spark):
@@ -124,8 +125,9 @@ def test_every_row_of_a_placed_name_is_joined(spark):
     assert_same_rows(joined.select("other", "score", "places"), [("Hooli", 100, 2)] * 2 + [("Hoolio", 91, 1)] * 4)
 
 
-@pytest.mark.parametrize("k", [3, 200])
-def test_nearest_names_are_the_best_of_all_rows(spark, either_size, k):
+@pytest.mark.parametrize(("k", "index_first_pairs"), [(3, 0), (3, 10**10), (200, 10**10)])
+def test_nearest_names_are_the_best_of_all_rows(spark, either_size, monkeypatch, k, index_first_pairs):
+    monkeypatch.setattr(best_names, "INDEX_FIRST_PAIRS", index_first_pairs)
     left, right = relatives(1)[::4], list(enumerate([*relatives(2), *map(str.upper, relatives(2)[::3])]))
     expected = []
     for name in left:

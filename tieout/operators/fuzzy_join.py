@@ -8,12 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.concurrency import together
 from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
-from tieout.operators.length_bands import SHORT_PAIR_COST, band_of, search_bands, with_reachable_bands
+from tieout.operators.best_names import leading_pairs, nearest_pairs
 from tieout.operators.ranking import top_per_group
-from tieout.operators.similar_names import leading_pairs
 from tieout.operators.skew import salted_join
 from tieout.scratch import stage, stage_if_large
 
@@ -60,7 +58,7 @@ def fuzzy_candidates(
 
 
 def nearest_names(
-    names: DataFrame,
+    left: DataFrame,
     right: DataFrame,
     left_on: str,
     right_on: str,
@@ -68,32 +66,13 @@ def nearest_names(
     k: int = TOP_PLACES,
     order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join every row of ``names`` to its ``k`` best right rows however weak, adding ``score`` and ``rank``.
-
-    Without a threshold there is nothing to index on. Each name therefore searches its own length band first.
-    Its ``k``-th score there is a floor for the final one, and decides which other bands it has to search.
-    """
-    names = names.withColumn("left_form", normalize_name(left_on))
-    contenders, seekers = together(
-        names.sparkSession,
-        lambda: stage(_contenders(right, right_on, order_by, k), "contenders"),
-        lambda: stage(names.select("left_form").dropna().distinct(), "seekers"),
-    )
-    targets = contenders.where("turn = 1").select("right_form", F.struct(*order_by, right_on).alias("order"))
-    target_count, longest = targets.selectExpr("count(*)", "coalesce(max(length(right_form)), 0)").first()
-    name_pairs = seekers.count() * target_count
-    own_band = band_of("length(left_form)")
-
-    def search(left: DataFrame) -> DataFrame:
-        hits = search_bands(left, targets, name_pairs=name_pairs, pair_cost=SHORT_PAIR_COST, best=k)
-        return stage(top_per_group(hits, ["left_form"], [F.desc("score"), "order"], k).drop("order"), "nearest")
-
-    near = search(seekers.selectExpr("left_form", "0 as floor", f"{own_band} as band"))
-    floors = near.where(f"rank = {k}").selectExpr("left_form", "score as floor")
-    widened = with_reachable_bands(seekers.join(floors, "left_form", "left").fillna({"floor": 0}), longest)
-    pairs = near.union(search(widened.where(f"band != {own_band}"))).drop("rank")
+    """Join every row of ``left`` to its ``k`` best right rows however weak, adding ``score`` and ``rank``."""
+    left = left.withColumn("left_form", normalize_name(left_on))
+    contenders = stage(_contenders(right, right_on, order_by, k), "contenders")
+    firsts = contenders.where("turn = 1").select("right_form", F.struct(*order_by, right_on)).toDF("form", "order")
+    pairs = nearest_pairs(left.selectExpr("left_form as form"), firsts, k)
     placed = stage_if_large(_place(pairs, contenders, right_on, order_by, k), "placed")
-    return salted_join(names, placed, "left_form").select(*names.columns[:-1], *right.columns, "score", "rank")
+    return salted_join(left, placed, "left_form").select(*left.columns[:-1], *right.columns, "score", "rank")
 
 
 def _placed_names(

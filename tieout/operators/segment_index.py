@@ -24,29 +24,38 @@ from tieout.functions.sketches import may_reach
 
 # Below this threshold most segments are single characters, which select nothing.
 LOWEST_THRESHOLD = 70
-# A name's probes grow with the square of its length; pairs of names longer than this are not indexed.
-LONGEST_PROBE = 64
-# An upper bound, in SQL, on the segments and probes of one name at any threshold.
-MOST_ENTRIES = f"least(length, {LONGEST_PROBE}) * (least(length, {LONGEST_PROBE}) + 24) div 6 + 4"
+# A name's probes grow with the square of the edits that it may have, which limits the length worth indexing.
+_MOST_INSERTED = 16.5
+LONGEST_PROBE = 500
 
 
 @dataclass(frozen=True)
 class SegmentIndex:
     """The two kinds of entries for one threshold, and the test for a segment and a probe that meet on ``key``.
 
-    Names come from ``with_sketches``. Each belongs to a ``side`` and is paired with names of
-    the side that it ``seeks``. A pair must agree on the columns ``within`` and differ in the columns ``apart``.
+    Names come from ``with_sketches``. Each belongs to a ``side`` and is paired with names of the side that it
+    ``seeks``. A pair must agree on the columns ``within`` and differ in the columns ``apart``.
     """
 
     threshold: int
     within: Sequence[str] = ()
     apart: Sequence[str] = ()
 
+    @property
+    def longest_probe(self) -> int:
+        """The index finds the pairs whose shorter name has at most this many characters: 64 at threshold 75."""
+        return min(int(_MOST_INSERTED / (1 - least_ratio(self.threshold))), LONGEST_PROBE)
+
+    def most_entries(self, length: int) -> int:
+        """An upper bound on the segments and probes of one name."""
+        inserted = min(length, self.longest_probe) * (1 - least_ratio(self.threshold))
+        return int(1.5 * (inserted + 2) * (inserted + 9))
+
     def segments(self, names: DataFrame) -> DataFrame:
         """Each name as the longer of a pair: its segments, with each character that may precede them."""
         ratio = least_ratio(self.threshold)
         entries = (
-            self._up_to(names, int(LONGEST_PROBE * (2 - ratio) / ratio))
+            self._up_to(names, int(self.longest_probe * (2 - ratio) / ratio))
             .selectExpr("*", f"explode(sequence(0, int(2 * length * {1 - ratio}D))) as edits")
             .selectExpr(
                 "*",
@@ -54,19 +63,19 @@ class SegmentIndex:
                 f"explode(sequence(1, {2 if self.threshold >= 75 else 3})) as back",
             )
         )
-        return self._keyed(entries, "side", "side")
+        return self._keyed(entries, side="side", carry="side")
 
     def probes(self, names: DataFrame) -> DataFrame:
         """Each name as the shorter of a pair: where a segment lands after each affordable mix of edits."""
         ratio = least_ratio(self.threshold)
         most_deleted = f"int(2 * (length - inserted) / {ratio}D) - 2 * length + inserted"
         entries = (
-            self._up_to(names, LONGEST_PROBE)
+            self._up_to(names, self.longest_probe)
             .selectExpr("*", f"explode(sequence(0, int(length * {1 - ratio}D))) as inserted")
             .selectExpr("*", f"explode(sequence(inserted, inserted + {most_deleted})) as edits")
             .selectExpr("*", f"{self._offset('edits')} + 2 * inserted - edits as start", "1 as back")
         )
-        return self._keyed(entries, "seeks", "edits")
+        return self._keyed(entries, side="seeks", carry="edits")
 
     def candidates(self, met: DataFrame) -> DataFrame:
         """From segments ``a`` joined to probes ``b``, the pairs that may reach the threshold, some more than once.
@@ -98,7 +107,7 @@ class SegmentIndex:
             f"xxhash64(left(form, {self._offset('1')})) as opening",
         )
 
-    def _keyed(self, entries: DataFrame, side: str, *extra: str) -> DataFrame:
+    def _keyed(self, entries: DataFrame, side: str, carry: str) -> DataFrame:
         """Reduce entries to what the join needs. Beyond either end of a name, pieces are empty text."""
         piece = f"substring(form, start + 1, {self._offset('edits + 1')} - {self._offset('edits')})"
         before = "if(start >= back, substring(form, start + 1 - back, 1), '')"
@@ -111,7 +120,7 @@ class SegmentIndex:
             "size_order",
             "opening",
             "form",
-            *extra,
+            carry,
             *self.within,
             *self.apart,
         )

@@ -4,8 +4,10 @@ The inputs have a column ``form`` with the text to compare. Repeats are removed
 same whether it is on one row or on a third of them. Null names match nothing.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial, reduce
+from math import prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from tieout.concurrency import together
 from tieout.functions.similarity import check_threshold, similarity
 from tieout.functions.sketches import with_sketches
 from tieout.operators.length_bands import LONG_PAIR_COST, SHORT_PAIR_COST, search_bands, with_reachable_bands
-from tieout.operators.segment_index import LONGEST_PROBE, LOWEST_THRESHOLD, MOST_ENTRIES, SegmentIndex
-from tieout.operators.skew import CELL, assign_cells, hot_key_grids, salted_join, with_presence
-from tieout.scratch import stage, stage_if_large
+from tieout.operators.segment_index import LONGEST_PROBE, LOWEST_THRESHOLD, SegmentIndex
+from tieout.operators.skew import CELL, assign_cells, hot_key_grids
+from tieout.scratch import stage
 from tieout.sizing import is_small, task_count, use_all_cores
 
 LEFT, RIGHT = 0, 1
@@ -28,7 +30,6 @@ STRICTER_THRESHOLDS = (97, 93, 89, 85, 80)
 
 # A broadcast is slower than a shuffle until the other side has this many times the limit.
 _BROADCAST_PAYS_FROM = 8
-_FEW_NAMES = 32
 # Families of near copies matter from this many pairs on, and this share of all pairs.
 _FAMILY_PAIRS, _FAMILY_SHARE = 5_000_000, 0.005
 # What one task should get, for the entries and for the comparisons that follow from them.
@@ -36,7 +37,7 @@ _NAMES_PER_TASK, _NAME_PAIRS_PER_TASK = 20_000, 10**9
 # A join with no more than this many tasks' work is over before its hot keys could be counted.
 _UNSPLIT_TASKS = 2
 # Two entries that meet cost this much on average, scoring included, where writing one joined row is 1.
-_SKETCH_COST = 0.25
+_MEETING_COST = 0.25
 
 
 class NameSearch:
@@ -57,15 +58,14 @@ class NameSearch:
             names = names.union(right.selectExpr(*columns, f"{RIGHT} as side", f"{LEFT} as seeks"))
         self.names = stage(with_sketches(use_all_cores(names.dropna(), *columns).distinct()), "names")
 
-        measures = (
-            f"struct(count_if(side = {side}) as names,"
-            f" count_if(side = {side} and length > {LONGEST_PROBE}) as long_names,"
-            f" coalesce(max(if(side = {side}, length, 0)), 0) as longest,"
-            f" coalesce(sum(if(side = {side}, {MOST_ENTRIES}, 0)), 0) as entries)"
-            for side in (LEFT, self._right_side)
+        # At most a thousand counts: one per side and length, with all lengths beyond the index taken together.
+        counts = self.names.groupBy("side", F.expr(f"least(length, {LONGEST_PROBE + 1})"))
+        counts = counts.agg(F.max("length"), F.count("*")).collect()
+        self._lefts, self._rights = (
+            Counter({length: count for side, _, length, count in counts if side == wanted})
+            for wanted in (LEFT, self._right_side)
         )
-        self._lefts, self._rights = self.names.selectExpr(*measures).first()
-        self._name_pairs = self._lefts.names * self._rights.names
+        self._name_pairs = self._lefts.total() * self._rights.total()
 
     def pairs(self, threshold: int) -> DataFrame:
         """Every distinct ``(left_form, right_form, score)`` from ``threshold`` up, after the ``within`` columns.
@@ -76,9 +76,10 @@ class NameSearch:
         check_threshold(threshold)
         if threshold < LOWEST_THRESHOLD:
             return self._in_bands(self.names, threshold, self._name_pairs, SHORT_PAIR_COST)
-        searches = [partial(self._by_segments, threshold)]
-        if long_pairs := self._lefts.long_names * self._rights.long_names:
-            long_names = self.names.where(f"length > {LONGEST_PROBE}")
+        index = SegmentIndex(threshold, self._within, self._apart)
+        searches = [partial(self._by_segments, index)]
+        if long_pairs := prod(self._per_side(lambda length: length > index.longest_probe)):
+            long_names = self.names.where(f"length > {index.longest_probe}")
             searches.append(partial(self._in_bands, long_names, threshold, long_pairs, LONG_PAIR_COST))
         return reduce(DataFrame.union, together(self.names.sparkSession, *searches))
 
@@ -99,9 +100,9 @@ class NameSearch:
         keys = ["key"]
         work = self._name_pairs / _NAME_PAIRS_PER_TASK
         if work > _UNSPLIT_TASKS or not is_small(self.names) or self._has_large_families:
-            b, a = assign_cells(b, a, keys, hot_key_grids(b, a, keys, _SKETCH_COST))
+            b, a = assign_cells(b, a, keys, hot_key_grids(b, a, keys, _MEETING_COST))
             keys.append(CELL)
-        tasks = task_count(a.sparkSession, (self._lefts.names + self._rights.names) / _NAMES_PER_TASK + work)
+        tasks = task_count(a.sparkSession, (self._lefts.total() + self._rights.total()) / _NAMES_PER_TASK + work)
         a, b = a.repartition(tasks, *keys), b.repartition(tasks, *keys)
         return b.alias("b").join(a.hint("merge").alias("a"), keys)
 
@@ -124,14 +125,17 @@ class NameSearch:
         )
         return pairs > max(_FAMILY_PAIRS, _FAMILY_SHARE * self._name_pairs)
 
-    def _by_segments(self, threshold: int) -> DataFrame:
+    def _per_side(self, measure: Callable[[int], int]) -> list[int]:
+        """The sum of ``measure(length)`` over the left names, and over the right names."""
+        return [sum(measure(length) * count for length, count in side.items()) for side in (self._lefts, self._rights)]
+
+    def _by_segments(self, index: SegmentIndex) -> DataFrame:
         """Candidates are scored in the task that found them, so only matches are shuffled."""
-        index = SegmentIndex(threshold, self._within, self._apart)
         longer_is_left = "longer < shorter" if self._right_side == LEFT else f"side = {LEFT}"
         return self._store(
             self._candidates(index)
             .withColumn("score", similarity("longer", "shorter", once=True))
-            .where(f"score >= {threshold}")
+            .where(f"score >= {index.threshold}")
             .selectExpr(
                 *self._within,
                 f"if({longer_is_left}, longer, shorter) as left_form",
@@ -144,7 +148,7 @@ class NameSearch:
     def _candidates(self, index: SegmentIndex) -> DataFrame:
         """Join segments to probes. If one side has few entries and the other many, those need not be shuffled."""
         limit = int(self.names.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(BROADCAST_ENTRIES)))
-        (fewer, side), (more, _) = sorted([(self._lefts.entries, LEFT), (self._rights.entries, RIGHT)])
+        (fewer, side), (more, _) = sorted(zip(self._per_side(index.most_entries), (LEFT, RIGHT)))
         if fewer > limit or more <= _BROADCAST_PAYS_FROM * limit:
             return index.candidates(self.join_entries(index.segments(self.names), index.probes(self.names)))
         few, many = self.names.where(f"side = {side}"), self.names.where(f"side != {side}")
@@ -161,7 +165,7 @@ class NameSearch:
         within = self._within
         seekers = names.where(f"side = {LEFT}").selectExpr(*within, "form as left_form", f"{threshold} as floor")
         found = search_bands(
-            with_reachable_bands(seekers, self._rights.longest),
+            with_reachable_bands(seekers, max(self._rights, default=0)),
             names.where(f"side = {self._right_side}").selectExpr(*within, "form as right_form"),
             name_pairs=name_pairs,
             pair_cost=pair_cost,
@@ -176,44 +180,3 @@ class NameSearch:
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
     """Every distinct ``(left_form, right_form, score)`` with a score of at least ``threshold``."""
     return NameSearch(left, right).pairs(threshold)
-
-
-def leading_pairs(left: DataFrame, right: DataFrame, threshold: int, k: int, within: Sequence[str] = ()) -> DataFrame:
-    """Enough of :meth:`NameSearch.pairs` to hold each left name's ``k`` best and all that tie with them."""
-    search = NameSearch(left, right, within=within)
-    seeker = [*within, "left_form"]
-    settled = []
-    step = search.next_threshold(threshold)
-    while step > threshold:
-        pairs = search.pairs(step)
-        served = stage(pairs.groupBy(*seeker).count().where(f"count >= {k}"), "served-names")
-        settled.append(salted_join(pairs, served, seeker, "semi"))
-        lefts, rights = (search.names.where(f"side = {side}").select(*within, "form") for side in (LEFT, RIGHT))
-        search = NameSearch(salted_join(lefts, served, dict(zip(lefts.columns, seeker)), "anti"), rights, within=within)
-        step = search.next_threshold(threshold, step)
-    return reduce(DataFrame.unionByName, settled, search.pairs(threshold))
-
-
-def leading_pairs_in_groups(
-    left: DataFrame, right: DataFrame, threshold: int, k: int, within: Sequence[str]
-) -> DataFrame:
-    """:func:`leading_pairs` for data in which most groups are small.
-
-    Where one side of a group has only a few names, comparing with those is cheaper than indexing the others.
-    """
-    names = left.selectExpr(*within, "form", "true as is_left").union(right.selectExpr(*within, "form", "false"))
-    names = names.dropna().distinct()
-    fewer = F.expr("least(count_if(is_left), count_if(not is_left)) as fewer")
-    crowded = names.groupBy(*within).agg(fewer).where(f"fewer > {_FEW_NAMES}")
-    names = stage(use_all_cores(with_presence(names, crowded, within, "crowded")), "grouped-names")
-    lefts, rights = names.where("is_left"), names.where("not is_left")
-
-    few_lefts = lefts.where("not crowded").selectExpr(*within, "form as left_form")
-    few_rights = rights.where("not crowded").selectExpr(*within, "form as right_form")
-    compared = (
-        salted_join(few_lefts, few_rights, within)
-        .withColumn("score", similarity("left_form", "right_form", once=True))
-        .where(f"score >= {threshold}")
-    )
-    searched = leading_pairs(lefts.where("crowded"), rights.where("crowded"), threshold, k, within)
-    return stage_if_large(compared, "similar-pairs").union(searched)

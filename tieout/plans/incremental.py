@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
+from tieout.operators.best_names import leading_pairs
 from tieout.operators.changes import latest_per_key, table_changes
-from tieout.operators.similar_names import leading_pairs
 from tieout.operators.skew import salted_join, with_presence
 from tieout.plans.accounts import CRM_ACCOUNT, CRM_GRAIN, KEY_RULES, USAGE_ACCOUNT, match_accounts
 from tieout.plans.contacts import CRM_CONTACT, USAGE_CONTACT, crm_contacts, match_contacts

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import email_address, has_words, name_key, normalize_name
+from tieout.operators.best_names import leading_pairs_in_groups
 from tieout.operators.cascade import RULE, Rule, cascade_join
 from tieout.operators.ranking import top_per_group
-from tieout.operators.similar_names import leading_pairs_in_groups
 from tieout.operators.skew import salted_join
 from tieout.plans.eligibility import kept_roles
 from tieout.scratch import stage, stage_if_large
