@@ -26,7 +26,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # No result may depend on the session being in UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", settings)
+    # A task may fail once, as on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -5,11 +5,13 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.samples import frame, text_frame
+from tieout.operators import skew
 from tieout.operators.assignment import greedy_assignment
 from tieout.operators.cascade import Rule, cascade_join
 from tieout.operators.chains import chain_ends
@@ -17,9 +19,9 @@ from tieout.operators.changes import table_changes
 from tieout.operators.components import connected_components
 from tieout.operators.linked_pairs import linked_pairs
 from tieout.operators.ranking import rank_in_group, with_row_index
-from tieout.operators.set_joins import jaccard_pairs
+from tieout.operators.set_joins import jaccard_pairs, shared_items
 from tieout.operators.shaping import column_widths, flatten_for_export
-from tieout.operators.skew import CELL, ROWS_PER_CELL_SETTING, assign_cells, hot_key_grids, salted_join
+from tieout.operators.skew import CELL, ROWS_PER_CELL_SETTING, assign_cells, hot_key_grids, lookup_join, salted_join
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
@@ -31,15 +33,20 @@ def test_a_salted_join_equals_a_plain_join(spark, as_if_large, how, nulls_match)
         for side, schema in enumerate(["key string, a int", "other string, b int"])
     )
     condition = left.key.eqNullSafe(right.other) if nulls_match else left.key == right.other
-    joined = salted_join(left, right, {"key": "other"}, how, nulls_match=nulls_match)
+    join = salted_join if how in ("inner", "left") else lookup_join
+    joined = join(left, right, {"key": "other"}, how, nulls_match=nulls_match)
     assert_same_rows(joined, left.join(right, condition, how))
 
 
-def test_a_key_with_a_third_of_the_rows_is_cut_into_even_cells(spark, as_if_large):
+@pytest.mark.parametrize("sampled", [False, True])
+def test_a_key_with_a_third_of_the_rows_is_cut_into_even_cells(spark, as_if_large, monkeypatch, sampled):
+    if not sampled:
+        monkeypatch.setattr(skew, "_SAMPLED_PER_SIDE", 10**6)
     spark.conf.set(ROWS_PER_CELL_SETTING, "40000")
     rows = spark.range(6000).selectExpr("if(id % 3 = 0, -1, id) as key", "id")
     grids = hot_key_grids(rows, rows, "key")
-    assert_same_rows(grids, [(-1, 10, 10)])
+    [(key, *parts)] = grids.collect()
+    assert key == -1 and parts == pytest.approx([10, 10], abs=1 if sampled else 0)
     left, right = (
         dict(side.where("key = -1").groupBy(CELL).count().collect()) for side in assign_cells(rows, rows, "key", grids)
     )
@@ -69,6 +76,17 @@ def test_row_numbers_have_no_gaps_across_uneven_and_empty_partitions(spark):
     assert with_row_index(rows.where("false")).collect() == []
 
 
+def test_row_numbers_survive_tasks_that_fail_half_way(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    rows = spark.range(1000).repartition(5).mapInArrow(fail_once, "id long")
+    indexes, ids = zip(*with_row_index(rows).collect())
+    assert sorted(indexes) == sorted(ids) == list(range(1000))
+
+
 def test_ranks_follow_the_order_within_each_group(spark, either_size):
     rows = [(group, value) for group, size in {"hot": 200, None: 5, "one": 1}.items() for value in range(size)]
     shuffled = frame(spark, random.Random(0).sample(rows, len(rows)), "team string, value int")
@@ -108,6 +126,14 @@ def test_jaccard_pairs_equal_comparing_all_sets(spark, threshold):
     assert_same_rows(jaccard_pairs(members, threshold), [pair for pair in overlaps if pair[2] >= threshold])
 
 
+def test_a_holder_of_many_items_with_many_partners_does_not_multiply_them(spark):
+    """Listing the hub's items for each of its partners would take ten billion rows."""
+    spokes = spark.range(1, 100_001)
+    items = spokes.selectExpr("0L as holder", "id as item").union(spokes.selectExpr("id", "id * 2"))
+    pairs = spokes.selectExpr("0L as a", "id as b").union(spokes.selectExpr("id", "0L"))
+    assert shared_items(pairs, items.toDF("a", "item"), items.toDF("b", "item")).count() == 100_000
+
+
 def test_crowded_keys_become_blocks_that_cover_each_pair_once(spark):
     draw = random.Random(3)
     keys = ["big", "big", "big", "large", "large", None, *"abcdefghij"]

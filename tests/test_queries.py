@@ -1,42 +1,74 @@
-"""Every query that has SQL beside it, against that SQL."""
+"""Every query that has SQL beside it, against that SQL, and the shape of the plans."""
 
 import inspect
+from functools import cache
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_matches_sql
 from tieout.cli import ready_queries
+from tieout.queries import reconciliation, reports, stages
 
-STATED = [
-    pytest.param(query, sql, id=name)
-    for name, query in ready_queries().items()
-    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+QUERIES = ready_queries()
+SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+STATED = [name for name, sql in SQL.items() if sql]
+UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+_accounts_once = cache(reconciliation.reconcile_accounts)
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_awkward_exports(spark, awkward_exports, query, sql):
-    assert_matches_sql(query(spark, awkward_exports), sql, awkward_exports)
 
+@pytest.fixture(autouse=True)
+def reports_share_one_reconciliation(monkeypatch):
+    monkeypatch.setattr(reports, "reconcile_accounts", _accounts_once)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
-@pytest.mark.thorough
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_realistic_exports(spark, exports, query, sql):
-    assert_matches_sql(query(spark, exports), sql, exports)
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_exports(spark, awkward_exports, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_exports), SQL[name], awkward_exports)
 
 
 @pytest.mark.thorough
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_the_paths_for_large_inputs(spark, awkward_exports, as_if_large, query, sql):
-    assert_matches_sql(query(spark, awkward_exports), sql, awkward_exports)
+@pytest.mark.parametrize("name", STATED)
+def test_on_realistic_exports(spark, exports, name):
+    assert_matches_sql(QUERIES[name](spark, exports), SQL[name], exports)
 
 
 @pytest.mark.thorough
-@pytest.mark.parametrize("name", ready_queries())
+@pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_exports(spark, empty_exports, name):
-    query = ready_queries()[name]
-    rows = query(spark, empty_exports)
-    if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
-        assert_matches_sql(rows, sql, empty_exports)
+    rows = QUERIES[name](spark, empty_exports)
+    if SQL[name]:
+        assert_matches_sql(rows, SQL[name], empty_exports)
     else:
         assert not any(any(row[1:]) for row in rows.collect())
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_the_paths_for_large_inputs(spark, awkward_exports, as_if_large, monkeypatch, name):
+    """The rows are the same, and no plan on the way has a nested-loop join or a row-at-a-time Python function."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    rows = QUERIES[name](spark, awkward_exports)
+    assert not [step for step in UNWANTED_STEPS if any(step in plan for plan in [*plans, plan_of(rows)])]
+    if SQL[name]:
+        assert_matches_sql(rows, SQL[name], awkward_exports)
+    else:
+        assert rows.collect()
+
+
+def test_filters_and_columns_reach_the_scans(spark, exports, capsys):
+    stages.entity_projection(spark, exports).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Not(EqualTo(user_role,Regular User))" in plan
+    assert "ReadSchema: struct<account_id:string,company_name:string,license_key:string,status:string>" in plan

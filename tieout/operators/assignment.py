@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.scratch import stage
 
 # Once no more candidates than this are still contested, one task settles them in order.
@@ -32,7 +32,7 @@ def greedy_assignment(
         mutual = _first_choices(contested, "a", "b").join(_first_choices(contested, "b", "a"), contested.columns)
         won = stage(mutual, "winners")
         winners.append(won)
-        contested = stage(salted_join(salted_join(contested, won, "a", "anti"), won, "b", "anti"), "candidates")
+        contested = stage(lookup_join(lookup_join(contested, won, "a", "anti"), won, "b", "anti"), "candidates")
         if contested.count() <= last_candidates:
             break
     in_order = contested.coalesce(1).sortWithinPartitions(F.desc("score"), "a", "b")

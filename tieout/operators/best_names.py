@@ -14,7 +14,7 @@ from tieout.functions.similarity import DEFAULT_THRESHOLD, similarity
 from tieout.operators.length_bands import SHORT_PAIR_COST, band_of, search_bands, with_reachable_bands
 from tieout.operators.ranking import top_per_group
 from tieout.operators.similar_names import LEFT, RIGHT, NameSearch
-from tieout.operators.skew import salted_join, with_presence
+from tieout.operators.skew import lookup_join, salted_join, with_presence
 from tieout.scratch import stage, stage_if_large
 from tieout.sizing import use_all_cores
 
@@ -33,9 +33,9 @@ def leading_pairs(left: DataFrame, right: DataFrame, threshold: int, k: int, wit
     while step > threshold:
         pairs = search.pairs(step)
         served = _served(pairs, seeker, k)
-        settled.append(salted_join(pairs, served, seeker, "semi"))
+        settled.append(lookup_join(pairs, served, seeker, "semi"))
         lefts, rights = (search.names.where(f"side = {side}").select(*within, "form") for side in (LEFT, RIGHT))
-        search = NameSearch(salted_join(lefts, served, dict(zip(lefts.columns, seeker)), "anti"), rights, within=within)
+        search = NameSearch(lookup_join(lefts, served, dict(zip(lefts.columns, seeker)), "anti"), rights, within=within)
         step = search.next_threshold(threshold, step)
     return reduce(DataFrame.unionByName, settled, search.pairs(threshold))
 
@@ -79,7 +79,7 @@ def nearest_pairs(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     if name_pairs >= INDEX_FIRST_PAIRS:
         close = leading_pairs(seekers.toDF("form"), right, DEFAULT_THRESHOLD, k)
         served = _served(close, ["left_form"], k)
-        found.append(salted_join(close, served, "left_form", "semi"))
+        found.append(lookup_join(close, served, "left_form", "semi"))
         seekers = stage(seekers.join(served, "left_form", "anti"), "seekers")
         name_pairs = seekers.count() * target_count
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.scratch import stage
 
 
@@ -15,7 +15,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     unfinished = paths.count()
     while unfinished:
         onward = paths.toDF("reached", "next_reached", "next_hops", "next_ended")
-        longer = salted_join(paths.where("not ended"), onward, "reached", "left").selectExpr(
+        longer = lookup_join(paths.where("not ended"), onward, "reached", "left").selectExpr(
             "node",
             "coalesce(next_reached, reached) as reached",
             "hops + coalesce(next_hops, 0) as hops",

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.scratch import stage, stage_if_large
 
 # Once contraction has left no more edges than this, one task joins up the rest.
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
 
     ``component`` is one of the component's own nodes, but no particular one.
     """
-    edges = stage_if_large(edges.toDF("a", "b"), "edges")
+    edges = stage_if_large(edges.toDF("a", "b").distinct(), "edges")
     moves = []
     for step in count():
         moves.append(stage(_moves(edges, step), "moves"))
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
     labels = edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component")
     for moved in reversed(moves):
         labels = stage_if_large(labels.withColumnRenamed("node", "target"), "labels")
-        labels = salted_join(moved, labels, "target", "left").selectExpr(
+        labels = lookup_join(moved, labels, "target", "left").selectExpr(
             "node", "coalesce(component, target) as component"
         )
     return stage(labels, "components")
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> Data
 def with_component(df: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without edges is its own component."""
     labels = connected_components(edges).withColumnRenamed("node", node)
-    return salted_join(df, labels, node, "left").withColumn("component", F.coalesce("component", node))
+    return lookup_join(df, labels, node, "left").withColumn("component", F.coalesce("component", node))
 
 
 def _moves(edges: DataFrame, step: int) -> DataFrame:
@@ -58,7 +58,7 @@ def _moves(edges: DataFrame, step: int) -> DataFrame:
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
     for end in "ab":
-        edges = salted_join(edges, moves, {end: "node"}).drop(end, "node").withColumnRenamed("target", end)
+        edges = lookup_join(edges, moves, {end: "node"}).drop(end, "node").withColumnRenamed("target", end)
     return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
 
 

@@ -12,7 +12,7 @@ from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
 from tieout.operators.best_names import leading_pairs, nearest_pairs
 from tieout.operators.ranking import top_per_group
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join, salted_join
 from tieout.scratch import stage, stage_if_large
 
 TOP_PLACES = 10
@@ -54,7 +54,7 @@ def fuzzy_candidates(
     """Like :func:`fuzzy_join`, but adding only the placed names and not their rows: at most ``k`` rows per left row."""
     left = left.withColumn("left_form", normalize_name(left_on))
     chosen = _placed_names(left, right, right_on, threshold, k, order_by)
-    return salted_join(left, chosen, "left_form", "left").drop("left_form")
+    return lookup_join(left, chosen, "left_form", "left").drop("left_form")
 
 
 def nearest_names(
@@ -72,7 +72,7 @@ def nearest_names(
     firsts = contenders.where("turn = 1").select("right_form", F.struct(*order_by, right_on)).toDF("form", "order")
     pairs = nearest_pairs(left.selectExpr("left_form as form"), firsts, k)
     placed = stage_if_large(_place(pairs, contenders, right_on, order_by, k), "placed")
-    return salted_join(left, placed, "left_form").select(*left.columns[:-1], *right.columns, "score", "rank")
+    return lookup_join(left, placed, "left_form").select(*left.columns[:-1], *right.columns, "score", "rank")
 
 
 def _placed_names(
@@ -92,5 +92,5 @@ def _contenders(right: DataFrame, right_on: str, order_by: Sequence[str], k: int
 
 
 def _place(pairs: DataFrame, contenders: DataFrame, right_on: str, order_by: Sequence[str], k: int) -> DataFrame:
-    candidates = salted_join(pairs, contenders, "right_form")
+    candidates = lookup_join(pairs, contenders, "right_form")
     return top_per_group(candidates, ["left_form"], [F.desc("score"), *order_by, right_on], k)

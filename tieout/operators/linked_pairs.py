@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.ranking import rank_in_group
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join, salted_join
 from tieout.scratch import stage, stage_if_large
 
 # A key is crowded if it implies more than this many pairs for each of its names.
@@ -38,7 +38,7 @@ class LinkedPairs:
         rate = min(size / sizes.selectExpr("sum(lefts * rights)").first()[0], 1.0)
         # For each left name, the block's right names are cut into even runs and one is drawn from each run.
         draws = (
-            salted_join(self.blocks.where("is_left"), sizes, "block")
+            lookup_join(self.blocks.where("is_left"), sizes, "block")
             .withColumn("runs", F.ceil(F.col("rights") * rate))
             .withColumn("run", F.expr("explode(sequence(0, runs - 1))"))
             .selectExpr("block", "name", "run * rights div runs as low", "(run + 1) * rights div runs as high")
@@ -50,7 +50,7 @@ class LinkedPairs:
             )
         )
         rights = rank_in_group(self.blocks.where("not is_left"), ["block"], ["name"])
-        return listed.union(salted_join(draws, rights, ["block", "rank"]).select("left", "name", "weight"))
+        return listed.union(lookup_join(draws, rights, ["block", "rank"]).select("left", "name", "weight"))
 
 
 def linked_pairs(left: DataFrame, right: DataFrame, pairs_per_name: int = PAIRS_PER_NAME) -> LinkedPairs:
@@ -76,7 +76,7 @@ def linked_pairs(left: DataFrame, right: DataFrame, pairs_per_name: int = PAIRS_
     for name, side in (("left", left), ("right", right)):
         keys = F.sort_array(F.collect_list("key")).alias(f"{name}_keys")
         classes[name] = stage(side.join(crowded, "key").groupBy(name).agg(keys), "classes")
-        listed = salted_join(stage_if_large(listed, "listed"), classes[name], name, "left")
+        listed = lookup_join(stage_if_large(listed, "listed"), classes[name], name, "left")
     listed = listed.where("arrays_overlap(left_keys, right_keys) is not true").select("left", "right")
 
     left_keys, right_keys = (

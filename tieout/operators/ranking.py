@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.scratch import stage
 from tieout.sizing import is_small
 
@@ -47,6 +47,6 @@ def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank
         return df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
     numbered = with_row_index(df, [*keys, *order], "_position")
     starts = numbered.groupBy(*keys).agg(F.min("_position").alias("_start"))
-    return salted_join(numbered, starts, keys, nulls_match=True).select(
+    return lookup_join(numbered, starts, keys, nulls_match=True).select(
         *df.columns, (F.col("_position") - F.col("_start") + 1).alias(rank)
     )

@@ -43,39 +43,36 @@ def equi_join(
 def salted_join(
     left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", *, nulls_match: bool = False
 ) -> DataFrame:
-    """:func:`equi_join` with hot keys spread over many tasks. ``how`` is inner, left, semi or anti.
+    """An inner or left :func:`equi_join` in which a key may be hot on either side, or on both.
 
-    Unless the inputs are small, their key columns are read once more for counting, so stage costly inputs.
+    Unless the inputs are small, their key columns are read once more for the sample, so stage costly inputs.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a salted join is inner or left, not {how}")
+    grids = None if is_small(left, right) else hot_key_grids(left, _matchable(right, on, nulls_match), on)
+    return _join_in_cells(left, right, on, how, nulls_match, grids)
+
+
+def lookup_join(
+    left: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, nulls_match: bool = False
+) -> DataFrame:
+    """:func:`salted_join` for a ``table`` with at most a few rows per key, so that only ``left`` is sampled.
+
+    ``how`` may also be semi or anti, for which any table will do.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"unsupported join type {how!r}")
-    keys = _key_pairs(on)
     if how in ("semi", "anti"):
-        right = right.select(*keys.values()).distinct()
-    if is_small(left, right):
-        return equi_join(left, right, keys, how, nulls_match=nulls_match)
-
-    if not nulls_match:
-        right = right.where(reduce(and_, map(F.isnotnull, keys.values())))
-    grids = hot_key_grids(left, right, keys)
-    if grids.isEmpty():
-        return equi_join(left, right, keys, how, nulls_match=nulls_match)
-
-    left, right = assign_cells(left, right, keys, grids)
-    joined = equi_join(
-        left, right.withColumnRenamed(CELL, "_met"), {**keys, CELL: "_met"}, how, nulls_match=nulls_match
-    )
-    if how == "left":
-        # A left row that was copied to several cells has a match, even if one of those cells is empty.
-        joined = joined.where(F.isnotnull("_met") | ~F.col("_copied"))
-    return joined.drop(CELL, "_met", "_copied")
+        table = table.select(*_key_pairs(on).values()).distinct()
+    elif how not in ("inner", "left"):
+        raise ValueError(f"a lookup is inner, left, semi or anti, not {how}")
+    grids = None if is_small(left) else hot_key_grids(left, table.limit(0), on)
+    return _join_in_cells(left, table, on, how, nulls_match, grids)
 
 
 def with_presence(df: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add the column ``flag``: whether the row's key occurs in ``other``. A null key never does."""
     keys = _key_pairs(on)
     present = other.select(*keys.values()).distinct().toDF(*keys).withColumn(flag, F.lit(True))
-    return salted_join(df, present, list(keys), "left").withColumn(flag, F.isnotnull(flag))
+    return lookup_join(df, present, list(keys), "left").withColumn(flag, F.isnotnull(flag))
 
 
 def hot_key_grids(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0) -> DataFrame:
@@ -114,7 +111,8 @@ def hot_key_grids(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float
 def assign_cells(left: DataFrame, right: DataFrame, on: Keys, grids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add the column ``CELL`` to both sides; it is 0 for a key without a grid.
 
-    A row's place follows from its content, so a task that is run again sends it to the same cells.
+    A row's place follows from its content, so a task that is run again sends it to the same cells. Exact
+    copies of a row therefore stay together: remove or count them before the join.
     """
     keys = _key_pairs(on)
     grids = broadcast_if_small(grids)
@@ -133,6 +131,24 @@ def assign_cells(left: DataFrame, right: DataFrame, on: Keys, grids: DataFrame)
     )
 
 
+def _join_in_cells(
+    left: DataFrame, right: DataFrame, on: Keys, how: str, nulls_match: bool, grids: DataFrame | None
+) -> DataFrame:
+    if grids is None or grids.isEmpty():
+        return equi_join(left, right, on, how, nulls_match=nulls_match)
+    left, right = assign_cells(left, _matchable(right, on, nulls_match), on, grids)
+    keys = {**_key_pairs(on), CELL: "_met"}
+    joined = equi_join(left, right.withColumnRenamed(CELL, "_met"), keys, how, nulls_match=nulls_match)
+    if how == "left":
+        # A left row that was copied to several cells has a match, even if one of those cells is empty.
+        joined = joined.where("_met is not null or not _copied")
+    return joined.drop(CELL, "_met", "_copied")
+
+
+def _matchable(right: DataFrame, on: Keys, nulls_match: bool) -> DataFrame:
+    return right if nulls_match else right.where(reduce(and_, map(F.isnotnull, _key_pairs(on).values())))
+
+
 def _key_pairs(on: Keys) -> dict[str, str]:
     if isinstance(on, Mapping):
         return dict(on)

@@ -16,7 +16,7 @@ from tieout.functions.text import blank_to_null, normalize_name
 from tieout.operators.cascade import NO_RULE, RULE, Rule, cascade_join
 from tieout.operators.ranking import top_per_group
 from tieout.operators.shaping import prefixed
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.plans.eligibility import kept_roles
 from tieout.plans.people import crm_full_name, with_person_keys
 from tieout.scratch import stage, stage_if_large
@@ -54,7 +54,7 @@ def resolve_collectively(usage: DataFrame, roles: DataFrame, crm: DataFrame) ->
 def _mentions(usage: DataFrame, roles: DataFrame) -> DataFrame:
     """The distinct eligible contacts. A ``person`` with an address is the same one under every company."""
     rows = stage_if_large(USAGE.conform(usage).select(*_COMPANY, *_CONTACT).distinct(), "usage")
-    eligible = use_all_cores(salted_join(rows, kept_roles(roles), "license_key", "semi"))
+    eligible = use_all_cores(lookup_join(rows, kept_roles(roles), "license_key", "semi"))
     keyed = with_person_keys(eligible).withColumn("company", _key(*_COMPANY))
     person = _key(F.coalesce("address", F.hex("company")), "name_key")
     return stage(keyed.withColumn("person", person), "mentions")
@@ -93,7 +93,7 @@ def _accounts_by_key(companies: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _people_by_email(mentions: DataFrame, known: DataFrame) -> DataFrame:
-    own_addresses = salted_join(_first_rows(known, "address"), _sole_accounts(known, "address"), "address", "semi")
+    own_addresses = lookup_join(_first_rows(known, "address"), _sole_accounts(known, "address"), "address", "semi")
     rules = [
         Rule("address_and_name", _first_rows(known, "address", "name_key"), ["address", "name_key"]),
         Rule("address", own_addresses, "address"),
@@ -103,9 +103,9 @@ def _people_by_email(mentions: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _people_within(mentions: DataFrame, accounts: DataFrame, known: DataFrame) -> DataFrame:
-    placed = stage_if_large(salted_join(mentions, accounts.select("company", "crm_account_id"), "company"), "placed")
+    placed = stage_if_large(lookup_join(mentions, accounts.select("company", "crm_account_id"), "company"), "placed")
     by_name, by_address = (
-        salted_join(placed, _first_rows(known, key), ["crm_account_id", key]).select(
+        lookup_join(placed, _first_rows(known, key), ["crm_account_id", key]).select(
             "person", "crm_account_id", "crm_row_id", F.lit(evidence).alias("evidence")
         )
         for key, evidence in (("name_key", "name_in_account"), ("address", "address_in_account"))
@@ -116,9 +116,9 @@ def _people_within(mentions: DataFrame, accounts: DataFrame, known: DataFrame) -
 def _accounts_by_vote(companies: DataFrame, mentions: DataFrame, people: DataFrame, known: DataFrame) -> DataFrame:
     """Each person known at just one account votes for it, and so does a company name that just one account has."""
     companies = companies.select("company", blank_to_null(normalize_name("company_name")).alias("form"))
-    staff = salted_join(mentions.select("company", "person").distinct(), companies, "company")
-    by_people = salted_join(stage_if_large(staff, "staff"), _sole_accounts(people, "person"), "person")
-    by_name = salted_join(companies, _sole_accounts(known, "crm_form"), {"form": "crm_form"})
+    staff = lookup_join(mentions.select("company", "person").distinct(), companies, "company")
+    by_people = lookup_join(stage_if_large(staff, "staff"), _sole_accounts(people, "person"), "person")
+    by_name = lookup_join(companies, _sole_accounts(known, "crm_form"), {"form": "crm_form"})
     majorities = (
         by_people.unionByName(by_name, allowMissingColumns=True)
         .groupBy("company", "form", "crm_account_id")
@@ -130,7 +130,7 @@ def _accounts_by_vote(companies: DataFrame, mentions: DataFrame, people: DataFra
     )
     names = known.groupBy("crm_account_id").agg(F.min_by("crm_form", "row_id").alias("crm_form"))
     return (
-        salted_join(stage_if_large(majorities, "majorities"), names, "crm_account_id")
+        lookup_join(stage_if_large(majorities, "majorities"), names, "crm_account_id")
         .withColumn("score", similarity("form", "crm_form", once=True))
         .where(f"votes > 1 or coalesce(score >= {LONE_VOTE_SCORE}, true)")
         .selectExpr("company", "crm_account_id", "if(people > 0, 'contacts', 'name') as evidence")
@@ -139,10 +139,10 @@ def _accounts_by_vote(companies: DataFrame, mentions: DataFrame, people: DataFra
 
 def _report(companies: DataFrame, mentions: DataFrame, accounts: DataFrame, people: DataFrame) -> DataFrame:
     """A contact is shown in its company's account if it is known there, else in the only account that knows it."""
-    placed = salted_join(mentions, accounts.selectExpr("company", "crm_account_id as home"), "company", "left")
+    placed = lookup_join(mentions, accounts.selectExpr("company", "crm_account_id as home"), "company", "left")
     rules = [
         Rule("home", people, {"person": "person", "home": "crm_account_id"}),
-        Rule("elsewhere", salted_join(people, _sole_accounts(people, "person"), "person", "semi"), "person"),
+        Rule("elsewhere", lookup_join(people, _sole_accounts(people, "person"), "person", "semi"), "person"),
     ]
     contacts = cascade_join(placed, rules).withColumn("entity", F.lit("contact"))
     rows = companies.join(accounts, "company", "left").withColumn("entity", F.lit("account"))

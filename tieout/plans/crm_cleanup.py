@@ -13,7 +13,7 @@ from tieout.functions.text import (
 )
 from tieout.operators.set_joins import jaccard_pairs, shared_items
 from tieout.operators.similar_names import NameSearch
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join, salted_join
 from tieout.plans import contacts
 from tieout.scratch import stage, stage_if_large
 from tieout.sources.layouts import CRM
@@ -37,7 +37,7 @@ def duplicate_names(crm: DataFrame, threshold: int = DUPLICATE_THRESHOLD) -> Dat
     pairs = stage(pairs.toDF(*pair, "score"), "duplicate-ids")
 
     licenses = stage_if_large(crm.select("account_id", "license_key").dropna().distinct(), "licenses")
-    licenses = salted_join(licenses, licenses.groupBy("license_key").count().where("count > 1"), "license_key", "semi")
+    licenses = lookup_join(licenses, licenses.groupBy("license_key").count().where("count > 1"), "license_key", "semi")
     sharing = shared_items(pairs, *(licenses.withColumnRenamed("account_id", member) for member in pair))
     flags = sharing.select(*pair, F.lit(True).alias("same_license")).distinct()
     return pairs.join(flags, pair, "left").fillna({"same_license": False})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join, salted_join
 from tieout.scratch import stage_if_large
 from tieout.sources.layouts import ROLES, USAGE
 
@@ -58,7 +58,7 @@ def exclusion_audit(usage: DataFrame, roles: DataFrame) -> DataFrame:
         .otherwise("eligible")
     )
     return (
-        salted_join(rows.select("row_id", "license_key"), licenses, "license_key", "left")
+        lookup_join(rows.select("row_id", "license_key"), licenses, "license_key", "left")
         .join(firsts, "row_id", "left")
         .select("row_id", outcome.alias("outcome"), F.zeroifnull("roles").alias("kept_roles"))
     )

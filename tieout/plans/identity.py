@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.functions.text import email_address, fold, has_words, normalize_name
 from tieout.operators.components import with_component
 from tieout.operators.similar_names import NameSearch
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.plans.crm_cleanup import DUPLICATE_THRESHOLD
 from tieout.scratch import stage, stage_if_large
 from tieout.sizing import use_all_cores
@@ -42,7 +42,7 @@ def name_clusters(crm: DataFrame, threshold: int = DUPLICATE_THRESHOLD) -> DataF
     # A name without words stands for itself; it cannot equal any form.
     return _describe_clusters(
         names.withColumn("node", F.coalesce("form", "company_name")),
-        _name_links(names.select("form").dropna(), threshold),
+        _name_links(names.select("form").dropna().distinct(), threshold),
         F.min("company_name").alias("cluster_name"),
         F.count("*").alias("cluster_size"),
     ).select("company_name", "cluster_name", "cluster_size")
@@ -88,4 +88,4 @@ def _name_links(forms: DataFrame, threshold: int) -> DataFrame:
 def _describe_clusters(rows: DataFrame, edges: DataFrame, *measures: Column) -> DataFrame:
     """Add to each row the ``measures`` of its cluster. A window would hold a giant cluster in one task."""
     labelled = stage_if_large(with_component(rows, edges), "labelled")
-    return salted_join(labelled, labelled.groupBy("component").agg(*measures), "component")
+    return lookup_join(labelled, labelled.groupBy("component").agg(*measures), "component")

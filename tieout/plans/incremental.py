@@ -11,7 +11,7 @@ from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
 from tieout.operators.best_names import leading_pairs
 from tieout.operators.changes import latest_per_key, table_changes
-from tieout.operators.skew import salted_join, with_presence
+from tieout.operators.skew import lookup_join, with_presence
 from tieout.plans.accounts import CRM_ACCOUNT, CRM_GRAIN, KEY_RULES, USAGE_ACCOUNT, match_accounts
 from tieout.plans.contacts import CRM_CONTACT, USAGE_CONTACT, crm_contacts, match_contacts
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS
@@ -115,8 +115,8 @@ def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int)
 def _rematch_contacts(contacts: DataFrame, versions: DataFrame) -> Merge:
     """Match again the contacts with an e-mail that an edited row had or has now."""
     edited = stage(versions.where("before != after").select("contact_email").distinct(), "edited-emails")
-    stale = stage(salted_join(contacts, edited, {"usage_contact_email": "contact_email"}, "semi"), "stale-contacts")
-    remaining = crm_contacts(salted_join(versions.where("after"), edited, "contact_email", "semi"))
+    stale = stage(lookup_join(contacts, edited, {"usage_contact_email": "contact_email"}, "semi"), "stale-contacts")
+    remaining = crm_contacts(lookup_join(versions.where("after"), edited, "contact_email", "semi"))
     fresh = match_contacts(stale.select(*USAGE_CONTACT).distinct(), remaining)
     key = [*USAGE_CONTACT, *CRM_CONTACT]
     return Merge(table_changes(stale, fresh, key), key)

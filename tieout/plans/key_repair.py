@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.functions.text import clean_account_id, clean_license_keys, email_domain
 from tieout.operators.chains import chain_ends
 from tieout.operators.changes import latest_per_key
-from tieout.operators.skew import salted_join, with_presence
+from tieout.operators.skew import lookup_join, salted_join, with_presence
 from tieout.plans.accounts import USAGE_IDENTITY
 from tieout.scratch import stage, stage_if_large
 from tieout.sources.layouts import CRM, USAGE
@@ -29,7 +29,7 @@ def key_conflicts(usage: DataFrame, crm: DataFrame) -> DataFrame:
         F.count("*").alias("key_accounts"), F.min("account_id").alias("first_key_account")
     )
     apart = stage_if_large(used.join(held, key, "anti"), "keys-apart")
-    return salted_join(salted_join(apart, held, "account_id", "semi"), holders, "license_key")
+    return lookup_join(lookup_join(apart, held, "account_id", "semi"), holders, "license_key")
 
 
 def match_by_cleaned_keys(usage: DataFrame, crm: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def match_by_cleaned_keys(usage: DataFrame, crm: DataFrame) -> DataFrame:
     known = stage_if_large(CRM.conform(crm).select("account_id", "license_key").distinct(), "crm-keys")
     lost = stage_if_large(USAGE.conform(usage).select("account_id", "license_key").distinct(), "usage-keys")
     for key in known.columns:
-        lost = salted_join(lost, known, key, "anti")
+        lost = lookup_join(lost, known, key, "anti")
     lost = stage(lost.withColumn("cleaned", clean_account_id("account_id")), "lost-keys")
 
     cleaned_keys = F.explode(clean_license_keys("license_key"))
@@ -45,7 +45,7 @@ def match_by_cleaned_keys(usage: DataFrame, crm: DataFrame) -> DataFrame:
         known.select(F.col("account_id").alias("crm_account_id"), cleaned.alias("cleaned")).dropna().distinct()
         for cleaned in (clean_account_id("account_id"), cleaned_keys)
     )
-    remainder = salted_join(lost, ids, "cleaned", "anti").withColumn("cleaned", cleaned_keys)
+    remainder = lookup_join(lost, ids, "cleaned", "anti").withColumn("cleaned", cleaned_keys)
     by_id, by_license = (
         salted_join(left, right, "cleaned").drop("cleaned").withColumn("match_rule", F.lit(rule))
         for rule, left, right in (("account_id", lost, ids), ("license_key", remainder, licenses))
@@ -65,12 +65,12 @@ def match_by_email_domain(usage: DataFrame, crm: DataFrame, most_accounts: int =
     named = USAGE.conform(usage).where("company_name is not null")
     sightings = named.groupBy("account_id", "company_name", domain).count()
     unlinked = (
-        salted_join(stage_if_large(sightings, "sightings"), crm, "account_id", "anti")
+        lookup_join(stage_if_large(sightings, "sightings"), crm, "account_id", "anti")
         .groupBy("company_name", "domain")
         .agg(F.sum("count").alias("count"))
     )
     return (
-        salted_join(unlinked, salted_join(owners, public, "domain", "anti"), "domain")
+        lookup_join(unlinked, lookup_join(owners, public, "domain", "anti"), "domain")
         .groupBy(F.col("company_name").alias("usage_company_name"), "crm_account_id")
         .agg(F.count("*").alias("shared_domains"), F.sum("count").alias("usage_rows"))
     )
@@ -118,6 +118,6 @@ def backfill_account_ids(result: Result, corrections: DataFrame) -> Result:
     """
     usage = result.read(USAGE_TABLE)
     on = {column.removeprefix("usage_"): column for column in USAGE_IDENTITY}
-    corrected = salted_join(usage, stage_if_large(corrections, "corrections"), on, nulls_match=True)
+    corrected = lookup_join(usage, stage_if_large(corrections, "corrections"), on, nulls_match=True)
     rows = corrected.withColumn("account_id", F.col("correction")).select(*usage.columns)
     return result.update({USAGE_TABLE: Merge(rows, ["row_id"])})

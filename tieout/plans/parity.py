@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.plans.accounts import crm_accounts, match_by_name, split_by_keys, usage_accounts, with_evidence
 from tieout.plans.contacts import crm_contacts, usage_contacts
 from tieout.scratch import stage_if_large
@@ -50,7 +50,7 @@ def contact_row_counts(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> Da
     )
     contacts = stage_if_large(usage_contacts(usage, roles, nulls_match=True), "usage-contacts")
     return (
-        salted_join(contacts, per_email, "usage_contact_email", "left", nulls_match=True)
+        lookup_join(contacts, per_email, "usage_contact_email", "left", nulls_match=True)
         .fillna(0)
         .withColumn("result_rows", F.greatest("crm_contacts", F.lit(1)))
     )

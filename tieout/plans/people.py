@@ -8,7 +8,7 @@ from tieout.functions.text import email_address, has_words, name_key, normalize_
 from tieout.operators.best_names import leading_pairs_in_groups
 from tieout.operators.cascade import RULE, Rule, cascade_join
 from tieout.operators.ranking import top_per_group
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import lookup_join
 from tieout.plans.eligibility import kept_roles
 from tieout.scratch import stage, stage_if_large
 from tieout.sizing import use_all_cores
@@ -36,7 +36,7 @@ def contact_cascade(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> DataF
     summed up per key beforehand, so a placeholder e-mail on many rows multiplies nothing.
     """
     licensed = stage_if_large(USAGE.conform(usage).select(*_PERSON, "license_key").distinct(), "people")
-    people = salted_join(licensed, kept_roles(roles), "license_key", "semi").select(*_PERSON).distinct()
+    people = lookup_join(licensed, kept_roles(roles), "license_key", "semi").select(*_PERSON).distinct()
     known = CRM.conform(crm, "row_id").withColumn("contact_name", crm_full_name()).select(*_PERSON, "row_id")
     people, known = (stage(with_person_keys(use_all_cores(rows)), "people") for rows in (people, known))
     found = (F.count("*").alias("crm_rows"), F.min("row_id").alias("crm_row_id"))
@@ -48,7 +48,7 @@ def fuzzy_contact_match(usage: DataFrame, crm: DataFrame, threshold: int = DEFAU
     """For each contact whose e-mail the CRM lacks, the CRM row of the same account with the most similar name."""
     crm = CRM.conform(crm, "row_id")
     people = USAGE.conform(usage).where(F.isnotnull("account_id") & has_words("contact_name")).select(*_PERSON)
-    unknown = salted_join(stage_if_large(people.distinct(), "people"), crm, "contact_email", "anti")
+    unknown = lookup_join(stage_if_large(people.distinct(), "people"), crm, "contact_email", "anti")
     left = unknown.select("account_id", "contact_name").distinct().withColumn("form", normalize_name("contact_name"))
     right = (
         use_all_cores(crm.select("account_id", "row_id", crm_full_name().alias("full_name")))
@@ -59,9 +59,9 @@ def fuzzy_contact_match(usage: DataFrame, crm: DataFrame, threshold: int = DEFAU
     left, right = stage(left, "unknown-people"), stage(right, "crm-people")
 
     pairs = leading_pairs_in_groups(left, right, threshold, 1, ["account_id"])
-    candidates = salted_join(pairs, right, {"account_id": "account_id", "right_form": "form"}).drop("form")
+    candidates = lookup_join(pairs, right, {"account_id": "account_id", "right_form": "form"}).drop("form")
     best = top_per_group(candidates, ["account_id", "left_form"], [F.desc("score"), "crm_row_id"], 1)
-    return salted_join(left, best, {"account_id": "account_id", "form": "left_form"}).select(
+    return lookup_join(left, best, {"account_id": "account_id", "form": "left_form"}).select(
         "account_id", "contact_name", "crm_row_id", "crm_full_name", "score"
     )
 
@@ -77,7 +77,7 @@ def account_mismatches(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
         F.count("*").alias("company_accounts"), F.min("crm_account_id").alias("first_company_account")
     )
     elsewhere = (
-        salted_join(filed, matched.withColumn("shared", F.lit(True)), matched.columns, "left", nulls_match=True)
+        lookup_join(filed, matched.withColumn("shared", F.lit(True)), matched.columns, "left", nulls_match=True)
         .groupBy(*company, "usage_contact_email")
         .agg(
             F.count("*").alias("contact_accounts"),
@@ -86,7 +86,7 @@ def account_mismatches(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
         )
         .where("shared = 0")
     )
-    return salted_join(stage_if_large(elsewhere, "elsewhere"), per_company, company, nulls_match=True).select(
+    return lookup_join(stage_if_large(elsewhere, "elsewhere"), per_company, company, nulls_match=True).select(
         *company,
         "usage_contact_email",
         *["company_accounts", "contact_accounts", "first_company_account", "first_contact_account"],
@@ -104,8 +104,8 @@ def missing_contacts(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> Data
         .groupBy("account_id", "address", "license_key")
         .agg(F.min(named).alias("named"), F.count("*").alias("usage_rows"))
     )
-    new = stage_if_large(salted_join(stage_if_large(users, "users"), crm, "address", "anti"), "new-users")
-    eligible = salted_join(salted_join(new, crm, "account_id", "semi"), kept_roles(roles), "license_key", "semi")
+    new = stage_if_large(lookup_join(stage_if_large(users, "users"), crm, "address", "anti"), "new-users")
+    eligible = lookup_join(lookup_join(new, crm, "account_id", "semi"), kept_roles(roles), "license_key", "semi")
     return eligible.groupBy("account_id", "address").agg(
         F.min("named")["contact_name"].alias("contact_name"), F.sum("usage_rows").alias("usage_rows")
     )

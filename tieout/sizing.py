@@ -23,7 +23,7 @@ def input_splits(df: DataFrame) -> int:
 
 
 def is_small(*frames: DataFrame) -> bool:
-    """Whether every table behind the frames is within one task's input, so that no key can overload a task."""
+    """Whether every table behind the frames is within one task's input, so that balancing is not worth a job."""
     limit = int(frames[0].sparkSession.conf.get(SMALL_TABLE_SETTING, str(TASK_BYTES)))
     return all(stored_bytes(frame) <= limit for frame in frames)
 
