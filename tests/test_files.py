@@ -1,5 +1,6 @@
 """Layouts, spreadsheets in and out, and flat text. The damaged files are made up for the tests."""
 
+import csv
 import zipfile
 from pathlib import Path
 from xml.etree import ElementTree
@@ -141,6 +142,14 @@ def test_text_survives_an_export_unchanged(spark, tmp_path, file_format):
     assert_same_rows(stored.select(*rows.columns), enumerate([*TRICKY_TEXTS, None, None]))
 
 
+def test_other_programs_can_read_the_flat_text(spark, tmp_path):
+    rows = frame(spark, enumerate(TRICKY_TEXTS), "number int, text string").coalesce(1)
+    Result(spark, tmp_path).save({"Texts": rows}, file_format="csv")
+    [path] = tmp_path.rglob("*.csv")
+    with path.open(newline="", encoding="utf-8") as file:
+        assert [row["text"] for row in csv.DictReader(file)] == TRICKY_TEXTS
+
+
 def test_spreadsheets_are_split_by_index_under_grouped_headers(spark, tmp_path):
     texts = ["a\0b\x0b\uffffc", "\x01" + "𠀝" * 40_000, "x", "y", "z"]
     schema = "row_index long, usage_a string, usage_b string, crm_a string"

@@ -4,5 +4,25 @@ import sys
 
 from pyspark import cloudpickle
 
+from tieout.functions.similarity import name_similarity, similarity
+from tieout.operators.fuzzy_join import fuzzy_join
+from tieout.plans.accounts import reconcile_accounts
+from tieout.plans.contacts import reconcile_contacts
+from tieout.plans.reconciliation import reconcile, reconcile_workbooks
+from tieout.sources.results import Result
+from tieout.sources.workbooks import workbook_files
+
+__all__ = [
+    "Result",
+    "fuzzy_join",
+    "name_similarity",
+    "reconcile",
+    "reconcile_accounts",
+    "reconcile_contacts",
+    "reconcile_workbooks",
+    "similarity",
+    "workbook_files",
+]
+
 # The few Python helpers that run inside tasks travel with them, so executors need no install of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

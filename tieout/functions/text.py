@@ -83,6 +83,11 @@ def product_list(products: Column | str) -> Column:
     return F.array_remove(F.transform(F.split(products, PRODUCT_SEPARATOR), lambda name: F.trim(name)), "")
 
 
+def fingerprint(texts: Column) -> Column:
+    """Sixteen bytes that stand for an array of texts, nulls included, in joins that need not carry the texts."""
+    return F.unhex(F.md5(F.to_json(texts)))
+
+
 def agrees(left: Column | str, right: Column | str) -> Column:
     """True if both values are present and equal; never null."""
     return F.isnotnull(left) & F.equal_null(left, right)

@@ -9,9 +9,12 @@ DELETED = "_deleted"
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by ``order``. It is an aggregate, so a hot key is reduced before the shuffle."""
-    rest = [column for column in df.columns if column not in (*key, *order)]
-    last = df.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_last"))
+    """The last row of each key by ``order``, which must tell all its different rows apart.
+
+    It is an aggregate, so a hot key is reduced before the shuffle.
+    """
+    rest = F.struct(*(column for column in df.columns if column not in key))
+    last = df.groupBy(*key).agg(F.max_by(rest, F.struct(*order)).alias("_last"))
     return last.select(*key, "_last.*").select(*df.columns)
 
 

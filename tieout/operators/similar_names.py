@@ -83,13 +83,13 @@ class NameSearch:
             searches.append(partial(self._in_bands, long_names, threshold, long_pairs, LONG_PAIR_COST))
         return reduce(DataFrame.union, together(self.names.sparkSession, *searches))
 
-    def next_threshold(self, goal: int, last: int = 101) -> int:
+    def next_threshold(self, goal: int, last: int | None = None) -> int:
         """The threshold to search at after ``last``, for a caller that does not need every pair. Usually ``goal``.
 
         In a large family of near copies, such as the numbered branches of a chain, all pairs reach an ordinary
         threshold. A strict one finds just the nearest neighbours, which is enough to settle most of the family.
         """
-        stricter = [step for step in STRICTER_THRESHOLDS if goal < step < last]
+        stricter = [step for step in STRICTER_THRESHOLDS if step > goal and (last is None or step < last)]
         return stricter[0] if stricter and self._has_large_families else goal
 
     def join_entries(self, a: DataFrame, b: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from math import isqrt
 from operator import and_, eq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.scratch import stage
@@ -121,8 +121,8 @@ def assign_cells(left: DataFrame, right: DataFrame, on: Keys, grids: DataFrame)
     def with_grid(df: DataFrame, names: Sequence[str]) -> DataFrame:
         return equi_join(df, grids, dict(zip(names, _grid_keys(keys))), "left", nulls_match=True)
 
-    row_start = F.pmod(F.xxhash64(*left.columns), height) * width
-    column_start = F.pmod(F.xxhash64(*right.columns), width)
+    row_start = F.pmod(_row_hash(left), height) * width
+    column_start = F.pmod(_row_hash(right), width)
     left_cells = F.explode(F.sequence(row_start, row_start + width - 1)).alias(CELL)
     right_cells = F.explode(F.sequence(column_start, height * width - 1, width)).alias(CELL)
     return (
@@ -145,6 +145,11 @@ def _join_in_cells(
     return joined.drop(CELL, "_met", "_copied")
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash, which maps are not."""
+    return F.xxhash64(*(name for name, data_type in df.dtypes if "map<" not in data_type))
+
+
 def _matchable(right: DataFrame, on: Keys, nulls_match: bool) -> DataFrame:
     return right if nulls_match else right.where(reduce(and_, map(F.isnotnull, _key_pairs(on).values())))
 

@@ -7,12 +7,12 @@ account gets the one that most of its identified people belong to. Matches are o
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.concurrency import together
 from tieout.functions.similarity import similarity
-from tieout.functions.text import blank_to_null, normalize_name
+from tieout.functions.text import blank_to_null, fingerprint, normalize_name
 from tieout.operators.cascade import NO_RULE, RULE, Rule, cascade_join
 from tieout.operators.ranking import top_per_group
 from tieout.operators.shaping import prefixed
@@ -55,16 +55,11 @@ def _mentions(usage: DataFrame, roles: DataFrame) -> DataFrame:
     """The distinct eligible contacts. A ``person`` with an address is the same one under every company."""
     rows = stage_if_large(USAGE.conform(usage).select(*_COMPANY, *_CONTACT).distinct(), "usage")
     eligible = use_all_cores(lookup_join(rows, kept_roles(roles), "license_key", "semi"))
-    keyed = with_person_keys(eligible).withColumn("company", _key(*_COMPANY))
-    person = _key(F.coalesce("address", F.hex("company")), "name_key")
+    keyed = with_person_keys(eligible).withColumn("company", fingerprint(F.array(*_COMPANY)))
+    person = fingerprint(F.array(F.coalesce("address", F.hex("company")), "name_key"))
     return stage(keyed.withColumn("person", person), "mentions")
 
 
-def _key(*texts: Column | str) -> Column:
-    """Sixteen bytes that stand for some texts, nulls included, in all the joins that follow."""
-    return F.unhex(F.md5(F.to_json(F.array(*texts))))
-
-
 def _crm_people(crm: DataFrame) -> DataFrame:
     rows = use_all_cores(CRM.conform(crm, "row_id").where("account_id is not null"))
     keyed = with_person_keys(rows.withColumn("contact_name", crm_full_name()))

@@ -58,7 +58,7 @@ class Result:
         self._folder = Folder(spark, location)
         self._version, self._batch_id = 0, None
         self._tables: dict[str, _Table] = {}
-        self._retired: list[str] = []
+        self._retired: list[list[str]] = []
         if manifests := self._folder.entries("_manifests/*.json"):
             manifest = json.loads(self._folder.read_text(manifests[-1]))
             self._version, self._batch_id = manifest["version"], manifest["batch_id"]
@@ -119,14 +119,18 @@ class Result:
         return self.save({name: self.read(name)}, keep_others=True)
 
     def superseded(self) -> list[str]:
-        """The table folders that the current result does not use, for a retention job to clear."""
+        """The table folders that the current result does not use, to clear while no job is writing."""
         used = _folders_of(self._tables)
         return [self._folder.path(name) for name in self._folder.entries("[^_]*/v[0-9]*-*") if name not in used]
 
-    def prune(self) -> None:
-        """Remove what this object wrote itself and has since replaced. Frames read before that stop working."""
-        while self._retired:
-            self._folder.discard(self._retired.pop())
+    def prune(self, keep_versions: int = 0) -> None:
+        """Remove what this object wrote itself and has since replaced.
+
+        Frames that were read within the last ``keep_versions`` writes go on working; older ones may not.
+        """
+        while len(self._retired) > keep_versions:
+            for name in self._retired.pop(0):
+                self._folder.discard(name)
 
     def _read(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
@@ -175,7 +179,7 @@ class Result:
         described = {name: asdict(table) for name, table in tables.items()}
         manifest = {"version": version, "batch_id": batch_id, "tables": described}
         self._folder.publish_text(_manifest_name(version), json.dumps(manifest, indent=1))
-        self._retired += [_manifest_name(self._version), *_folders_of(self._tables) - _folders_of(tables)]
+        self._retired.append([_manifest_name(self._version), *(_folders_of(self._tables) - _folders_of(tables))])
         self._version, self._batch_id, self._tables = version, batch_id, tables
         return self
 

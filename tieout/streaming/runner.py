@@ -11,6 +11,9 @@ from tieout.sizing import cores, input_splits, is_local
 from tieout.sources.results import Append, Merge, Result
 
 REPLAY_BATCHES = 3
+# Readers of a running stream's tables have this many batches to finish before the files that they see may go.
+READABLE_BATCHES = 10
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,7 +55,7 @@ def start_updates(
     def land(batch: DataFrame, batch_id: int) -> None:
         with temporary_stages():
             result.update(changes(stage(batch, "batch", spark) if staged else batch), batch_id)
-        result.prune()
+        result.prune(READABLE_BATCHES)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_defaults(spark):
