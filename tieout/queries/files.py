@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.concurrency import together
 from tieout.operators.shaping import column_widths
 from tieout.plans import eligibility
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS, STAGE, distinct_in_source_order, quarantine, save_stage
@@ -59,15 +60,17 @@ def replace_result_table(spark: SparkSession, folder: str, location: str | None
     usage = stage(USAGE.conform(exports.usage).distinct(), "usage")
     refreshed = {STAGE: eligibility.eligible_usage(usage, roles), "Roles": roles.where(eligibility.is_kept_role())}
 
-    listings = []
-    for mode, keep_others in (("keep_others", True), ("replace_all", False)):
+    def refresh(mode: str) -> DataFrame:
         Result(spark, f"{location}/{mode}").save({"Roles": roles, "Usage": usage})
-        result = Result(spark, f"{location}/{mode}").save(refreshed, keep_others=keep_others)
-        listings += [
+        result = Result(spark, f"{location}/{mode}").save(refreshed, keep_others=mode == "keep_others")
+        tables = (
             result.read(name).agg(F.lit(mode), F.lit(name), F.lit(position), F.count("*"))
             for position, name in enumerate(result.names)
-        ]
-    return reduce(DataFrame.union, listings).toDF("write_mode", "table_name", "table_position", "row_count")
+        )
+        return reduce(DataFrame.union, tables).toDF("write_mode", "table_name", "table_position", "row_count")
+
+    kept, replaced = together(spark, lambda: refresh("keep_others"), lambda: refresh("replace_all"))
+    return kept.union(replaced)
 
 
 REPLACE_RESULT_TABLE_SQL = f"""
