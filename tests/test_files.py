@@ -7,7 +7,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.samples import frame, read_table, sheet, text_frame, workbook
 from tieout.plans.accounts import reconcile_accounts
 from tieout.plans.contacts import reconcile_contacts
@@ -174,9 +174,15 @@ def test_an_empty_table_gives_one_spreadsheet_with_headers(spark, tmp_path):
     assert list(sheet_rows(file.read_bytes())) == [(1, {1: "a"})]
 
 
+def test_exported_accounts_read_back_with_their_flags_and_scores(spark, awkward_exports):
+    _, accounts = run_sql(reconciliation.RECONCILE_ACCOUNTS_SQL, awkward_exports)
+    stored = files.export_account_workbooks(spark, awkward_exports).drop("row_index", "file_name")
+    assert_same_rows(stored, [[None if value == "" else value for value in row] for row in accounts])
+
+
 def test_exported_contacts_read_back_as_the_result(spark, exports):
-    columns = (contacts := reconciliation.reconcile_contacts(spark, exports)).columns
+    contacts = reconciliation.reconcile_contacts(spark, exports)
     stored = files.export_result_workbooks(spark, exports).collect()
-    assert_same_rows([row[: len(columns)] for row in stored], contacts.replace("", None))
+    assert_same_rows([row[: len(contacts.columns)] for row in stored], contacts.replace("", None))
     assert sorted(row.row_index for row in stored) == list(range(len(stored)))
     assert len({row.file_name for row in stored}) > 1

@@ -77,7 +77,9 @@ def test_pruning_removes_only_what_the_same_object_wrote(spark, rows, tmp_path):
     [earlier] = Result(spark, tmp_path).save({"T": rows(("a", 1))}).folders("T")
     result = Result(spark, tmp_path)
     [replaced] = result.save({"T": rows(("a", 2))}).folders("T")
-    result.save({"T": rows(("a", 3))}).prune()
+    result.save({"T": rows(("a", 3))}).prune(keep_versions=1)
+    assert local(replaced).exists()
+    result.prune()
     assert not local(replaced).exists()
     assert (tmp_path / "T" / "mine.txt").exists()
     assert result.superseded() == [earlier]

@@ -15,6 +15,7 @@ from tieout.sources.exports import Exports
 from tieout.sources.layouts import USAGE
 from tieout.sources.results import Result
 from tieout.sources.workbooks import Intake
+from tieout.streaming import intake
 
 
 def run_with_stops(query, spark, folder, location, monkeypatch):
@@ -68,6 +69,24 @@ def test_streamed_workbooks_equal_the_batch_intake(spark, awkward_exports, tmp_p
     assert_same_rows(Result(spark, tmp_path).read(QUARANTINE).select("file_id", "verdict"), [(6, "unreadable")])
 
 
+def test_a_live_stream_takes_in_new_files_and_leaves_the_session_as_it_was(spark, awkward_exports, tmp_path):
+    usage, inbox = Exports(spark, awkward_exports).usage, tmp_path / "inbox"
+    inbox.mkdir()
+    settings = spark.conf.getAll
+    arriving = spark.readStream.schema(usage.schema).parquet(str(inbox))
+    query = intake.keep_distinct_usage(arriving, Result(spark, tmp_path / "result"), interval="100 milliseconds")
+    try:
+        for half in (0, 1):
+            usage.where(usage.row_id % 2 == half).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+        assert "rocksdbGetCount" in query.recentProgress[-1].stateOperators[0].customMetrics
+    finally:
+        query.stop()
+    rows = Result(spark, tmp_path / "result").read(intake.ROWS)
+    assert_matches_sql(rows, streams.STREAM_DISTINCT_USAGE_SQL, awkward_exports)
+    assert spark.conf.getAll == settings
+
+
 def test_older_edits_that_arrive_later_change_nothing(spark, awkward_exports, tmp_path):
     exports = Exports(spark, awkward_exports)
     result = Result(spark, tmp_path).save({CRM_TABLE: editable_crm(exports.crm)})

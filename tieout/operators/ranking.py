@@ -20,7 +20,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies the limit in every task before the shuffle, so a hot group sends ``k`` rows per task.
+    Spark applies the limit in every task before the shuffle, so a hot group sends ``k`` rows per task. It does
+    that for a ``k`` of up to 1000, unless ``spark.sql.optimizer.windowGroupLimitThreshold`` is raised.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn(rank, position).where(F.col(rank) <= k)

@@ -37,7 +37,7 @@ def key_overlap(usage: DataFrame, crm: DataFrame) -> DataFrame:
         .groupBy("key_column", "in_usage")
         .agg(F.hll_sketch_agg(F.xxhash64("value"), _HLL_PRECISION).alias("sketch"))
     )
-    # An empty sketch per column keeps a column without values in the report.
+    # A row without a sketch keeps a column without values in the report.
     blank = usage.sparkSession.sql(f"select explode(array{OVERLAP_KEYS}), null, null")
     estimate = "hll_sketch_estimate(hll_union_agg(sketch, true) filter (where {}))"
     sizes = {"usage_distinct": "in_usage", "crm_distinct": "not in_usage", "union_distinct": "true"}

@@ -31,7 +31,9 @@ def account_families(usage: DataFrame, crm: DataFrame) -> DataFrame:
     ).selectExpr(
         "substring_index(node, ':', 1) as key_type",
         "substring(node, instr(node, ':') + 1) as key_value",
-        *["cluster_id", "cluster_accounts", "cluster_licenses"],
+        "cluster_id",
+        "cluster_accounts",
+        "cluster_licenses",
     )
 
 

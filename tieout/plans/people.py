@@ -10,7 +10,7 @@ from tieout.operators.cascade import RULE, Rule, cascade_join
 from tieout.operators.ranking import top_per_group
 from tieout.operators.skew import lookup_join
 from tieout.plans.eligibility import kept_roles
-from tieout.scratch import stage, stage_if_large
+from tieout.scratch import stage_if_large, stage_together
 from tieout.sizing import use_all_cores
 from tieout.sources.layouts import CRM, USAGE
 
@@ -38,7 +38,9 @@ def contact_cascade(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> DataF
     licensed = stage_if_large(USAGE.conform(usage).select(*_PERSON, "license_key").distinct(), "people")
     people = lookup_join(licensed, kept_roles(roles), "license_key", "semi").select(*_PERSON).distinct()
     known = CRM.conform(crm, "row_id").withColumn("contact_name", crm_full_name()).select(*_PERSON, "row_id")
-    people, known = (stage(with_person_keys(use_all_cores(rows)), "people") for rows in (people, known))
+    people, known = stage_together(
+        people=with_person_keys(use_all_cores(people)), known=with_person_keys(use_all_cores(known))
+    )
     found = (F.count("*").alias("crm_rows"), F.min("row_id").alias("crm_row_id"))
     rules = [Rule(name, known.groupBy(*keys).agg(*found), keys) for name, keys in _CONTACT_RULES.items()]
     return cascade_join(people, rules).select(*_PERSON, RULE, "crm_rows", "crm_row_id").fillna({"crm_rows": 0})
@@ -56,7 +58,7 @@ def fuzzy_contact_match(usage: DataFrame, crm: DataFrame, threshold: int = DEFAU
         .groupBy("account_id", normalize_name("full_name").alias("form"))
         .agg(F.min("row_id").alias("crm_row_id"), F.min_by("full_name", "row_id").alias("crm_full_name"))
     )
-    left, right = stage(left, "unknown-people"), stage(right, "crm-people")
+    left, right = stage_together(unknown=left, known=right)
 
     pairs = leading_pairs_in_groups(left, right, threshold, 1, ["account_id"])
     candidates = lookup_join(pairs, right, {"account_id": "account_id", "right_form": "form"}).drop("form")
@@ -69,9 +71,10 @@ def fuzzy_contact_match(usage: DataFrame, crm: DataFrame, threshold: int = DEFAU
 def account_mismatches(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
     """Cross-check the two results: the contacts filed only under CRM ids that their company did not match."""
     company = ["usage_account_id", "usage_company_name"]
-    matched, filed = (
-        stage(result.where("crm_account_id is not null").select(*columns, "crm_account_id").distinct(), "links")
-        for result, columns in ((accounts, company), (contacts, [*company, "usage_contact_email"]))
+    is_hit = "crm_account_id is not null"
+    matched, filed = stage_together(
+        matched=accounts.where(is_hit).select(*company, "crm_account_id").distinct(),
+        filed=contacts.where(is_hit).select(*company, "usage_contact_email", "crm_account_id").distinct(),
     )
     per_company = matched.groupBy(*company).agg(
         F.count("*").alias("company_accounts"), F.min("crm_account_id").alias("first_company_account")
@@ -89,7 +92,10 @@ def account_mismatches(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
     return lookup_join(stage_if_large(elsewhere, "elsewhere"), per_company, company, nulls_match=True).select(
         *company,
         "usage_contact_email",
-        *["company_accounts", "contact_accounts", "first_company_account", "first_contact_account"],
+        "company_accounts",
+        "contact_accounts",
+        "first_company_account",
+        "first_contact_account",
     )
 
 

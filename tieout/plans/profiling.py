@@ -72,10 +72,14 @@ def license_coverage(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> Data
 
 def join_fanout(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> DataFrame:
     """The key values that would join several rows to several. Null counts as a value, to show what it would cost."""
+    joins = (
+        (accounts.USAGE_GRAIN, accounts.CRM_GRAIN, ["account_id", "license_key"]),
+        (contacts.USAGE_GRAIN, contacts.CRM_GRAIN, ["contact_email"]),
+    )
     sides = []
-    for entity, keys in ((accounts, list(accounts.KEY_RULES)), (contacts, ["contact_email"])):
-        left = eligible_usage(usage, roles, entity.USAGE_GRAIN)
-        right = CRM.conform(crm).select(*entity.CRM_GRAIN).distinct()
+    for usage_grain, crm_grain, keys in joins:
+        left = eligible_usage(usage, roles, usage_grain)
+        right = CRM.conform(crm).select(*crm_grain).distinct()
         sides += [
             side.unpivot([], keys, "join_column", "key_value").withColumn("is_left", F.lit(side is left))
             for side in (left, right)

@@ -11,7 +11,7 @@ from tieout.plans import eligibility
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS, STAGE, distinct_in_source_order, quarantine, save_stage
 from tieout.queries import sql_parts as sql
 from tieout.queries.reconciliation import reconcile_accounts, reconcile_contacts
-from tieout.scratch import fresh_location, stage
+from tieout.scratch import fresh_location, stage_together
 from tieout.sources.exports import Exports
 from tieout.sources.layouts import CRM, ROLES, USAGE, Layout
 from tieout.sources.results import Result
@@ -56,8 +56,9 @@ def replace_result_table(spark: SparkSession, folder: str, location: str | None
     """Save the inputs, then refresh the result once keeping and once dropping its other tables; list what is there."""
     exports = Exports(spark, folder)
     location = location or fresh_location(spark, "refreshed")
-    roles = stage(ROLES.conform(exports.roles).distinct(), "roles")
-    usage = stage(USAGE.conform(exports.usage).distinct(), "usage")
+    roles, usage = stage_together(
+        roles=ROLES.conform(exports.roles).distinct(), usage=USAGE.conform(exports.usage).distinct()
+    )
     refreshed = {STAGE: eligibility.eligible_usage(usage, roles), "Roles": roles.where(eligibility.is_kept_role())}
 
     def refresh(mode: str) -> DataFrame:

@@ -8,9 +8,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.concurrency import together
 from tieout.filesystem import Folder
 from tieout.sizing import is_local, is_small
 
@@ -52,6 +54,12 @@ def stage(df: DataFrame, label: str, reader: SparkSession | None = None) -> Data
     return (reader or df.sparkSession).read.schema(df.schema).parquet(folder.path(name))
 
 
+def stage_together(**frames: DataFrame) -> list[DataFrame]:
+    """Stage independent frames side by side, each labelled with its keyword."""
+    spark = next(iter(frames.values())).sparkSession
+    return together(spark, *(partial(stage, df, label) for label, df in frames.items()))
+
+
 def stage_if_large(df: DataFrame, label: str) -> DataFrame:
     """Stage a simple frame that is read several times, unless computing it again is cheaper."""
     return df if is_small(df) else stage(df, label)

@@ -58,7 +58,7 @@ def start_updates(
         result.prune(READABLE_BATCHES)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_defaults(spark):
+    with _state_settings(spark):
         return (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(land)
@@ -68,19 +68,30 @@ def start_updates(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for the state of queries started inside, wherever the session has not made its own choice.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for the state of a query started inside, which takes a copy of them. The session's own are restored.
 
-    Rows count however late they come, so no watermark bounds the state, and RocksDB lets it outgrow memory. The
-    number of its partitions is fixed for good at the first start, so it follows the size of the cluster.
+    Rows count however late they come, so no watermark bounds the state. Unless the session has chosen a store, it
+    goes to RocksDB, where it can outgrow memory.
     """
-    partitions = cores(spark) if is_local(spark) else max(cores(spark), int(spark.conf.get(_PARTITIONS)))
-    settings = {_STATE_STORE: _ROCKS_DB, _CHANGELOG: "true", _PARTITIONS: str(partitions)}
-    added = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in added.items():
-        spark.conf.set(key, value)
+    own = {key: spark.conf.get(key, None) for key in (_STATE_STORE, _CHANGELOG, _PARTITIONS)}
     try:
+        spark.conf.set(_STATE_STORE, own[_STATE_STORE] or _ROCKS_DB)
+        spark.conf.set(_CHANGELOG, own[_CHANGELOG] or "true")
+        spark.conf.set(_PARTITIONS, _state_partitions(spark))
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in own.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """The first start fixes this number for good, and each partition is a database that every batch commits.
+
+    So a cluster gets at least one per core, and a local session, which cannot grow, no more than that.
+    """
+    configured = int(spark.conf.get(_PARTITIONS))
+    return min(configured, cores(spark)) if is_local(spark) else max(configured, cores(spark))
