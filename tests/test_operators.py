@@ -22,6 +22,7 @@ from tieout.operators.ranking import rank_in_group, with_row_index
 from tieout.operators.set_joins import jaccard_pairs, shared_items
 from tieout.operators.shaping import column_widths, flatten_for_export
 from tieout.operators.skew import CELL, ROWS_PER_CELL_SETTING, assign_cells, hot_key_grids, lookup_join, salted_join
+from tieout.scratch import shared_folder
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
@@ -87,17 +88,16 @@ def test_row_numbers_survive_tasks_that_fail_half_way(spark):
     assert sorted(indexes) == sorted(ids) == list(range(1000))
 
 
-def test_ranks_follow_the_order_within_each_group(spark, either_size):
+def test_ranks_follow_the_order_within_each_group(spark):
     rows = [(group, value) for group, size in {"hot": 200, None: 5, "one": 1}.items() for value in range(size)]
     shuffled = frame(spark, random.Random(0).sample(rows, len(rows)), "team string, value int")
     assert_same_rows(rank_in_group(shuffled, ["team"], ["value"]), [(*row, row[1] + 1) for row in rows])
 
 
-@pytest.mark.parametrize("last_edges", [0, 50])
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark, last_edges):
+def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1000, spoke) for spoke in range(1001, 1150)), (2000, 2000), (3000, 3001)] * 2
-    members = connected_components(frame(spark, edges, "a long, b long"), last_edges).groupBy("component")
+    members = connected_components(frame(spark, edges, "a long, b long")).groupBy("component")
     expected = [(0, 299, 300), (1000, 1149, 150), (2000, 2000, 1), (3000, 3001, 2)]
     assert_same_rows(members.agg(F.min("node"), F.max("node"), F.count("*")).drop("component"), expected)
 
@@ -108,13 +108,23 @@ def test_chains_end_or_loop(spark):
     assert_same_rows(chain_ends(frame(spark, links, "a long, b long")), expected)
 
 
-@pytest.mark.parametrize("last_candidates", [0, 1000])
-def test_parallel_assignment_equals_the_sequential_one(spark, last_candidates):
+def test_a_loop_keeps_only_the_tables_that_it_still_needs(spark):
+    def staged() -> set[str]:
+        return set(shared_folder(spark).entries("tieout-stages/*"))
+
+    before = staged()
+    links = spark.range(20).selectExpr("id as a", "id + 1 as b")
+    results = [connected_components(links), chain_ends(links)]
+    assert len(staged() - before) == len(results)
+    assert [result.count() for result in results] == [21, 20]
+
+
+def test_parallel_assignment_equals_the_sequential_one(spark):
     draw = random.Random(1)
     pairs = [(f"l{a}", f"r{b}") for a in range(14) for b in range(11)]
     candidates = [(*pair, draw.choice([80, 90])) for pair in pairs if draw.random() < 0.3]
     rows = frame(spark, candidates, "x string, y string, score int")
-    assert_same_rows(greedy_assignment(rows, "x", "y", last_candidates=last_candidates), brute_force.greedy(candidates))
+    assert_same_rows(greedy_assignment(rows, "x", "y"), brute_force.greedy(candidates))
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])

@@ -48,6 +48,11 @@ class Folder:
             raise FileExistsError(self.path(name))
         self._made.add(name)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        if self._fs.exists(self._entry(new_name)) or not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(self.path(new_name))
+
     def fresh_name(self, prefix: str) -> str:
         """Reserve a name that nothing in this folder has had before."""
         name = f"{prefix}-{uuid.uuid4().hex[:16]}"

@@ -5,53 +5,32 @@ happens elsewhere (Preis, 1999). Each step takes all such candidates at once and
 exactly the sequential result.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import lookup_join
-from tieout.scratch import stage
+from tieout.scratch import release, restage, stage
 
-# Once no more candidates than this are still contested, one task settles them in order.
-LAST_CANDIDATES = 500_000
 
-
-def greedy_assignment(
-    candidates: DataFrame, left: str, right: str, score: str = "score", last_candidates: int = LAST_CANDIDATES
-) -> DataFrame:
+def greedy_assignment(candidates: DataFrame, left: str, right: str, score: str = "score") -> DataFrame:
     """The distinct candidates that win when taken by score descending, then ``left``, then ``right``.
 
     A candidate wins if no earlier winner has its left or its right value.
     """
     contested = stage(candidates.select(left, right, score).toDF("a", "b", "score"), "candidates")
     winners = []
-    while True:
+    while not winners or not contested.isEmpty():
         mutual = _first_choices(contested, "a", "b").join(_first_choices(contested, "b", "a"), contested.columns)
         won = stage(mutual, "winners")
         winners.append(won)
-        contested = stage(lookup_join(lookup_join(contested, won, "a", "anti"), won, "b", "anti"), "candidates")
-        if contested.count() <= last_candidates:
-            break
-    in_order = contested.coalesce(1).sortWithinPartitions(F.desc("score"), "a", "b")
-    winners.append(in_order.mapInArrow(_take_in_order, contested.schema))
+        rest = lookup_join(lookup_join(contested, won, "a", "anti"), won, "b", "anti")
+        contested = restage(contested, rest, "candidates")
+    release(contested)
     return reduce(DataFrame.unionByName, winners).toDF(left, right, score)
 
 
 def _first_choices(candidates: DataFrame, chooser: str, chosen: str) -> DataFrame:
     best = F.min(F.struct((-F.col("score")).alias("loss"), chosen)).alias("best")
     return candidates.groupBy(chooser).agg(best).selectExpr(chooser, f"best.{chosen}", "-best.loss as score")
-
-
-def _take_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    taken_a, taken_b = set(), set()
-    for batch in batches:
-        rows = []
-        for row, (a, b) in enumerate(zip(batch["a"].to_pylist(), batch["b"].to_pylist())):
-            if a not in taken_a and b not in taken_b:
-                taken_a.add(a)
-                taken_b.add(b)
-                rows.append(row)
-        yield batch.take(pa.array(rows, pa.int32()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tieout.operators.skew import lookup_join
-from tieout.scratch import stage
+from tieout.scratch import restage, stage
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
             "hops + coalesce(next_hops, 0) as hops",
             "coalesce(next_ended, true) as ended",
         )
-        paths = stage(paths.where("ended").union(longer), "paths")
+        paths = restage(paths, paths.where("ended").union(longer), "paths")
         # Every step ends the shortest unfinished path that has an end. If none ended, only loops are left.
         before, unfinished = unfinished, paths.where("not ended").count()
         if unfinished == before:

@@ -5,40 +5,31 @@ edges follow. That shrinks any graph by a constant factor on average, so a chain
 ``log n`` steps. A hub costs no more than other nodes: the choice is a partial aggregate and the joins are salted.
 """
 
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import lookup_join
-from tieout.scratch import stage, stage_if_large
-
-# Once contraction has left no more edges than this, one task joins up the rest.
-LAST_EDGES = 200_000
+from tieout.scratch import release, restage, stage
 
 
-def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges``, a frame of two non-null columns of one type.
 
     ``component`` is one of the component's own nodes, but no particular one.
     """
-    edges = stage_if_large(edges.toDF("a", "b").distinct(), "edges")
+    edges = stage(edges.toDF("a", "b").distinct(), "edges")
     moves = []
-    for step in count():
-        moves.append(stage(_moves(edges, step), "moves"))
-        edges = stage(_contract(edges, moves[-1]), "edges")
-        if edges.count() <= last_edges:
-            break
+    while not moves or not edges.isEmpty():
+        moves.append(stage(_moves(edges, len(moves)), "moves"))
+        edges = restage(edges, _contract(edges, moves[-1]), "edges")
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component")
-    for moved in reversed(moves):
-        labels = stage_if_large(labels.withColumnRenamed("node", "target"), "labels")
-        labels = lookup_join(moved, labels, "target", "left").selectExpr(
-            "node", "coalesce(component, target) as component"
-        )
-    return stage(labels, "components")
+    labels = moves[-1].toDF("node", "component")
+    for moved in reversed(moves[:-1]):
+        labels = lookup_join(moved, labels.withColumnRenamed("node", "target"), "target", "left")
+        labels = labels.selectExpr("node", "coalesce(component, target) as component")
+    components = stage(labels, "components")
+    release(edges, *moves)
+    return components
 
 
 def with_component(df: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
@@ -60,21 +51,3 @@ def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
     for end in "ab":
         edges = lookup_join(edges, moves, {end: "node"}).drop(end, "node").withColumnRenamed("target", end)
     return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents, schema = {}, None
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-    if parents:
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)

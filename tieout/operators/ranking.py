@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tieout.operators.skew import lookup_join
 from tieout.scratch import stage
-from tieout.sizing import is_small
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -44,8 +43,6 @@ def with_row_index(df: DataFrame, order: Sequence[str] = (), name: str = "row_in
 
 def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank: str = "rank") -> DataFrame:
     """Number all rows of each group from 1. A large group is range-partitioned over many tasks."""
-    if is_small(df):
-        return df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
     numbered = with_row_index(df, [*keys, *order], "_position")
     starts = numbered.groupBy(*keys).agg(F.min("_position").alias("_start"))
     return lookup_join(numbered, starts, keys, nulls_match=True).select(

@@ -1,13 +1,14 @@
 """Equi-joins that stay balanced when a few keys hold much of the data.
 
 Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and it goes
-by input bytes, so it cannot see a key that joins many rows to many. Here the rows per key are estimated first.
-A hot key is cut into a grid of cells: each left row goes to one grid row, each right row to one grid column,
-and so every pair meets in exactly one cell. All other keys are joined as usual.
+by input bytes, so it cannot see a key that joins many rows to many. Here the rows per key are estimated first,
+however small the inputs are. A hot key is cut into a grid of cells: each left row goes to one grid row, each right
+row to one grid column, and so every pair meets in exactly one cell. The cells are then dealt to as many tasks as
+the joined rows call for.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from math import isqrt
 from operator import and_, eq
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.scratch import stage
-from tieout.sizing import broadcast_if_small, is_small
+from tieout.sizing import broadcast_if_small, fits_broadcast, shuffle_partitions, task_count
 
 Keys = str | Sequence[str] | Mapping[str, str]
 
@@ -24,20 +25,30 @@ ROWS_PER_CELL_SETTING = "spark.tieout.join.rowsPerCell"
 ROWS_PER_CELL = 1_000_000
 # The sample sees about this many of the rows that fill one side of a square cell.
 _SAMPLED_PER_SIDE = 50
+# A join that makes this many times the rows it reads needs more tasks than its input suggests.
+_FAN_OUT = 4
+_HOT = "_height > 1 or _width > 1"
 
 
 def equi_join(
-    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", *, nulls_match: bool = False
+    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", *, nulls_match: bool = False, tasks: int = 0
 ) -> DataFrame:
     """Join on equal keys. A key column with the same name on both sides appears once.
 
-    ``on`` lists shared column names, or maps left names to right names.
+    ``on`` lists shared column names, or maps left names to right names. ``tasks`` deals the keys to that many tasks,
+    where Spark would broadcast a side or merge partitions because they are small until they are joined.
     """
     keys = _key_pairs(on)
     shared = {name: f"_right_{name}" for name, other in keys.items() if name == other}
-    equal = F.equal_null if nulls_match else eq
-    terms = [equal(F.col(name), F.col(shared.get(other, other))) for name, other in keys.items()]
-    return left.join(right.withColumnsRenamed(shared), reduce(and_, terms), how).drop(*shared.values())
+    right = right.withColumnsRenamed(shared)
+    ours, theirs = [F.col(name) for name in keys], [F.col(shared.get(name, name)) for name in keys.values()]
+    equal = F.equal_null if nulls_match and not tasks else eq
+    if tasks:
+        if nulls_match:
+            # A null-safe join would shuffle again. Arrays compare their nulls as equal, and keep the partitions.
+            ours, theirs = [F.array(key) for key in ours], [F.array(key) for key in theirs]
+        left, right = left.repartition(tasks, *ours), right.repartition(tasks, *theirs).hint("merge")
+    return left.join(right, reduce(and_, map(equal, ours, theirs)), how).drop(*shared.values())
 
 
 def salted_join(
@@ -45,27 +56,43 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left :func:`equi_join` in which a key may be hot on either side, or on both.
 
-    Unless the inputs are small, their key columns are read once more for the sample, so stage costly inputs.
+    The key columns are read once more for the sample, so stage costly inputs.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
-    grids = None if is_small(left, right) else hot_key_grids(left, _matchable(right, on, nulls_match), on)
-    return _join_in_cells(left, right, on, how, nulls_match, grids)
+    spark, right = left.sparkSession, _matchable(right, on, nulls_match)
+    loads = _key_loads(left, right, on)
+    hot_keys, rows, pairs = _totals(loads)
+    if not hot_keys and pairs <= max(_rows_per_cell(left), _FAN_OUT * rows):
+        return equi_join(left, right, on, how, nulls_match=nulls_match)
+    tasks = task_count(spark, max(shuffle_partitions(spark), pairs / ROWS_PER_CELL))
+    return _join_in_cells(left, right, on, how, _grids(loads), partial(equi_join, nulls_match=nulls_match, tasks=tasks))
 
 
 def lookup_join(
-    left: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, nulls_match: bool = False
+    left: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, nulls_match: bool = False, hashed: bool = False
 ) -> DataFrame:
     """:func:`salted_join` for a ``table`` with at most a few rows per key, so that only ``left`` is sampled.
 
-    ``how`` may also be semi or anti, for which any table will do.
+    ``how`` may also be semi or anti, for which any table will do. A table within the session's broadcast limit is
+    broadcast: then no row of ``left`` moves or multiplies, and its keys need no counting. ``hashed`` asks for a hash
+    join beyond that limit too.
     """
     if how in ("semi", "anti"):
         table = table.select(*_key_pairs(on).values()).distinct()
     elif how not in ("inner", "left"):
         raise ValueError(f"a lookup is inner, left, semi or anti, not {how}")
-    grids = None if is_small(left) else hot_key_grids(left, table.limit(0), on)
-    return _join_in_cells(left, table, on, how, nulls_match, grids)
+    if fits_broadcast(table):
+        return equi_join(left, F.broadcast(table), on, how, nulls_match=nulls_match)
+    loads = _key_loads(left, table.limit(0), on)
+    hot_keys, _, _ = _totals(loads)
+
+    def join(left: DataFrame, table: DataFrame, on: Keys, how: str) -> DataFrame:
+        return equi_join(left, table.hint("shuffle_hash") if hashed else table, on, how, nulls_match=nulls_match)
+
+    if not hot_keys:
+        return join(left, table, on, how)
+    return _join_in_cells(left, _matchable(table, on, nulls_match), on, how, _grids(loads), join)
 
 
 def with_presence(df: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:
@@ -81,8 +108,35 @@ def hot_key_grids(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float
     ``pair_cost`` is the work for one pair of rows, where writing one joined row is 1. The counts come from a sample,
     which is enough to size the grids: a join gives the same rows whatever grids it is given.
     """
+    return _grids(_key_loads(left, right, on, pair_cost))
+
+
+def assign_cells(left: DataFrame, right: DataFrame, on: Keys, grids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``CELL`` to both sides; it is 0 for a key without a grid.
+
+    A row's place follows from its content, so a task that is run again sends it to the same cells. Exact
+    copies of a row therefore stay together: remove or count them before the join.
+    """
     keys = _key_pairs(on)
-    most_rows = int(left.sparkSession.conf.get(ROWS_PER_CELL_SETTING, str(ROWS_PER_CELL)))
+    grids = broadcast_if_small(grids)
+    height, width = F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
+
+    def with_grid(df: DataFrame, names: Sequence[str]) -> DataFrame:
+        return equi_join(df, grids, dict(zip(names, _grid_keys(keys))), "left", nulls_match=True)
+
+    row_start = F.pmod(_row_hash(left), height) * width
+    column_start = F.pmod(_row_hash(right), width)
+    left_cells = F.explode(F.sequence(row_start, row_start + width - 1)).alias(CELL)
+    right_cells = F.explode(F.sequence(column_start, height * width - 1, width)).alias(CELL)
+    return (
+        with_grid(left, list(keys)).select(*left.columns, left_cells, (width > 1).alias("_copied")),
+        with_grid(right, list(keys.values())).select(*right.columns, right_cells),
+    )
+
+
+def _key_loads(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0) -> DataFrame:
+    """Each sampled key with its estimated ``lefts`` and ``rights``, and the grid that they need."""
+    keys, most_rows = _key_pairs(on), _rows_per_cell(left)
     most_pairs = max(1, int(most_rows / pair_cost))
     square_side = isqrt(most_pairs)
     fraction = min(_SAMPLED_PER_SIDE / square_side, 1.0)
@@ -94,7 +148,7 @@ def hot_key_grids(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float
 
     names = _grid_keys(keys)
     sides = left.select(*keys, F.lit(True)).union(right.select(*keys.values(), F.lit(False)))
-    grids = (
+    return (
         sides.toDF(*names, "is_left")
         .sample(fraction, seed=0)
         .groupBy(*names)
@@ -102,49 +156,35 @@ def hot_key_grids(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float
             F.expr(f"count_if(is_left) / {fraction}D as lefts"),
             F.expr(f"count_if(not is_left) / {fraction}D as rights"),
         )
-        .selectExpr(*names, f"{parts('lefts', 'rights')} as _height", f"{parts('rights', 'lefts')} as _width")
-        .where("_height > 1 or _width > 1")
+        .selectExpr("*", f"{parts('lefts', 'rights')} as _height", f"{parts('rights', 'lefts')} as _width")
     )
-    return stage(grids, "hot-keys")
 
 
-def assign_cells(left: DataFrame, right: DataFrame, on: Keys, grids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add the column ``CELL`` to both sides; it is 0 for a key without a grid.
+def _totals(loads: DataFrame) -> list[float]:
+    """The number of hot keys, of rows read and of rows joined."""
+    totals = loads.selectExpr(f"count_if({_HOT})", "sum(lefts + rights)", "sum(lefts * rights)").first()
+    return [total or 0 for total in totals]
 
-    A row's place follows from its content, so a task that is run again sends it to the same cells. Exact
-    copies of a row therefore stay together: remove or count them before the join.
-    """
-    keys = _key_pairs(on)
-    grids = broadcast_if_small(grids)
-    height, width = F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
 
-    def with_grid(df: DataFrame, names: Sequence[str]) -> DataFrame:
-        return equi_join(df, grids, dict(zip(names, _grid_keys(keys))), "left", nulls_match=True)
-
-    row_start = F.pmod(_row_hash(left), height) * width
-    column_start = F.pmod(_row_hash(right), width)
-    left_cells = F.explode(F.sequence(row_start, row_start + width - 1)).alias(CELL)
-    right_cells = F.explode(F.sequence(column_start, height * width - 1, width)).alias(CELL)
-    return (
-        with_grid(left, list(keys)).select(*left.columns, left_cells, (width > 1).alias("_copied")),
-        with_grid(right, list(keys.values())).select(*right.columns, right_cells),
-    )
+def _grids(loads: DataFrame) -> DataFrame:
+    return stage(loads.where(_HOT).drop("lefts", "rights"), "hot-keys")
 
 
 def _join_in_cells(
-    left: DataFrame, right: DataFrame, on: Keys, how: str, nulls_match: bool, grids: DataFrame | None
+    left: DataFrame, right: DataFrame, on: Keys, how: str, grids: DataFrame, join: Callable[..., DataFrame]
 ) -> DataFrame:
-    if grids is None or grids.isEmpty():
-        return equi_join(left, right, on, how, nulls_match=nulls_match)
-    left, right = assign_cells(left, _matchable(right, on, nulls_match), on, grids)
-    keys = {**_key_pairs(on), CELL: "_met"}
-    joined = equi_join(left, right.withColumnRenamed(CELL, "_met"), keys, how, nulls_match=nulls_match)
+    left, right = assign_cells(left, right, on, grids)
+    joined = join(left, right.withColumnRenamed(CELL, "_met"), {**_key_pairs(on), CELL: "_met"}, how)
     if how == "left":
         # A left row that was copied to several cells has a match, even if one of those cells is empty.
         joined = joined.where("_met is not null or not _copied")
     return joined.drop(CELL, "_met", "_copied")
 
 
+def _rows_per_cell(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(ROWS_PER_CELL_SETTING, str(ROWS_PER_CELL)))
+
+
 def _row_hash(df: DataFrame) -> Column:
     """A hash of all columns that Spark can hash, which maps are not."""
     return F.xxhash64(*(name for name, data_type in df.dtypes if "map<" not in data_type))

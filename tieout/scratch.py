@@ -5,10 +5,11 @@ and column pruning for everything that reads it.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tieout.filesystem import Folder
 from tieout.sizing import is_local, is_small
 
 _scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -40,7 +42,7 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 def stage(df: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it as read from there, by its own session or ``reader``.
 
-    The table is removed when the application ends, or earlier by :func:`temporary_stages`.
+    The table is removed when the application ends, or earlier by :func:`release` or :func:`temporary_stages`.
     """
     folder = shared_folder(df.sparkSession)
     name = folder.fresh_name(f"tieout-stages/{label}")
@@ -51,7 +53,23 @@ def stage(df: DataFrame, label: str, reader: SparkSession | None = None) -> Data
             scope.callback(folder.discard, name)
         else:
             folder.discard_at_exit(name)
-    return (reader or df.sparkSession).read.schema(df.schema).parquet(folder.path(name))
+    staged = (reader or df.sparkSession).read.schema(df.schema).parquet(folder.path(name))
+    _removers[staged] = partial(folder.discard, name)
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove tables that :func:`stage` returned and that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if remove := _removers.pop(frame, None):
+            remove()
+
+
+def restage(previous: DataFrame, successor: DataFrame, label: str) -> DataFrame:
+    """One step of a loop: stage ``successor``, then release the table that it replaces."""
+    staged = stage(successor, label)
+    release(previous)
+    return staged
 
 
 def stage_together(**frames: DataFrame) -> list[DataFrame]:
