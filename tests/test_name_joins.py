@@ -2,15 +2,18 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, multiset
 from tests.samples import frame, misspell, read_table, text_frame
-from tieout.operators import best_names, similar_names
+from tieout.functions.subsequence import UNSCORED, grid_scores
+from tieout.operators import similar_names
 from tieout.operators.best_names import leading_pairs_in_groups
 from tieout.operators.fuzzy_join import fuzzy_join, nearest_names
+from tieout.operators.likely_names import likely_pairs, needed_reach
 from tieout.operators.segment_index import SegmentIndex
 from tieout.operators.similar_names import NameSearch
 from tieout.plans import company_names, identity
@@ -53,8 +56,9 @@ def test_splitting_hot_keys_changes_nothing(search, as_if_large, threshold):
 
 
 @pytest.mark.parametrize("threshold", [70, 74, 75, 78, 85])
-def test_no_placement_of_edits_escapes_the_index(spark, threshold):
+def test_no_placement_of_edits_escapes_the_index(spark, monkeypatch, threshold):
     """Every character is different, so a pair has just one alignment, and it spends the whole allowance."""
+    monkeypatch.setattr(similar_names, "_NAMES_PER_BAND_STEP", 1)
     draw = random.Random(threshold)
     cases = []
     for case in range(1500):
@@ -82,7 +86,8 @@ def test_a_few_names_are_broadcast_to_many(spark, as_if_large, monkeypatch, few_
 
 def test_the_broadcast_bound_covers_all_entries(spark):
     names = NameSearch(forms(spark, ["x" * length for length in range(600)])).names
-    for index in map(SegmentIndex, (70, 75, 90, 100)):
+    for threshold, bands in ((70, 0), (70, 8), (75, 2), (90, 8), (100, 8)):
+        index = SegmentIndex(threshold, bands_per_doubling=bands)
         entries = index.segments(names).union(index.probes(names)).groupBy("length").count()
         assert all(count <= index.most_entries(length) for length, count in entries.collect())
 
@@ -125,9 +130,8 @@ def test_every_row_of_a_placed_name_is_joined(spark):
     assert_same_rows(joined.select("other", "score", "places"), [("Hooli", 100, 2)] * 2 + [("Hoolio", 91, 1)] * 4)
 
 
-@pytest.mark.parametrize(("k", "index_first_pairs"), [(3, 0), (3, 10**10), (200, 10**10)])
-def test_nearest_names_are_the_best_of_all_rows(spark, either_size, monkeypatch, k, index_first_pairs):
-    monkeypatch.setattr(best_names, "INDEX_FIRST_PAIRS", index_first_pairs)
+@pytest.mark.parametrize("k", [1, 3, 200])
+def test_nearest_names_are_the_best_of_all_rows(spark, either_size, k):
     left, right = relatives(1)[::4], list(enumerate([*relatives(2), *map(str.upper, relatives(2)[::3])]))
     expected = []
     for name in left:
@@ -138,6 +142,30 @@ def test_nearest_names_are_the_best_of_all_rows(spark, either_size, monkeypatch,
     assert_same_rows(nearest.select("form", "at", "score", "rank"), expected)
 
 
+def distinct_forms(folder: str, table: str) -> list[str]:
+    return sorted({brute_force.normalize(row["company_name"] or "") for row in read_table(folder, table)})
+
+
+def test_the_share_of_pairs_scored_for_a_top_ten_falls_as_the_data_grows(larger_exports):
+    left = pa.array(distinct_forms(larger_exports, "usage_export")[::100])
+    right = [name for name in distinct_forms(larger_exports, "crm_export") if len(name) < 64]
+    few, many = ((grid_scores(left, pa.array(right[::step]), best=10) != UNSCORED).mean() for step in (10, 1))
+    assert many < 0.55 and many < 0.8 * few
+
+
+def test_length_bands_and_a_measured_reach_make_fewer_entries_meet(spark, larger_exports):
+    search = NameSearch(*(forms(spark, distinct_forms(larger_exports, t)) for t in ("usage_export", "crm_export")))
+
+    def meetings(**options) -> int:
+        index = SegmentIndex(75, **options)
+        a, b = (entries(search.names).groupBy("key").count() for entries in (index.segments, index.probes))
+        return a.toDF("key", "a").join(b, "key").selectExpr("sum(a * count)").first()[0]
+
+    exact = meetings(bands_per_doubling=2)
+    assert exact < 10_000_000
+    assert meetings(bands_per_doubling=2, reach=needed_reach(search, 75)) < 0.6 * exact
+
+
 @pytest.mark.parametrize(
     "job",
     [company_names.fuzzy_name_join, company_names.one_to_one_assignment, lambda _, crm: identity.name_clusters(crm)],
@@ -185,6 +213,18 @@ def test_the_approximate_join_misses_few_pairs_and_invents_none(spark, exports,
     assert sum(score >= 90 for score in missed) <= 0.01 * sum(score >= 90 for _, _, score in true_pairs)
 
 
+@pytest.mark.parametrize("shape", ["{} gas ltd", "{}", "{}{}{}{}", "{}{} {}", "the {} co"])
+def test_the_approximate_join_holds_its_bounds_on_short_words_and_typos_at_either_end(spark, shape):
+    draw = random.Random(shape)
+    right = {shape.format(*("".join(draw.choices("bcdfghklmnprst", k=3)) for _ in range(4))) for _ in range(120)}
+    typos = ([name[0] + name[2:], f"x{name[1:]}", f"{name[:-1]}x", f"xy{name[1:]}"] for name in sorted(right))
+    left = set(map(draw.choice, typos))
+    found = multiset(likely_pairs(forms(spark, left), forms(spark, right), 75))
+    true = multiset(all_pairs(left, right, 75))
+    assert true and not found - true
+    assert (true - found).total() <= 0.05 * len(true) and all(score < 90 for *_, score in true - found)
+
+
 def test_the_approximate_join_always_finds_equal_names(spark, awkward_exports):
     tables = Exports(spark, awkward_exports)
     equal = multiset(company_names.similar_names(tables.usage, tables.crm, 100))

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.similarity import DEFAULT_THRESHOLD, similarity
+from tieout.functions.similarity import similarity
 from tieout.operators.length_bands import SHORT_PAIR_COST, band_of, search_bands, with_reachable_bands
 from tieout.operators.ranking import top_per_group
 from tieout.operators.similar_names import LEFT, RIGHT, NameSearch
@@ -20,22 +20,27 @@ from tieout.sizing import use_all_cores
 
 # A group is indexed if both its sides have more names than this.
 FEW_NAMES = 32
-# From this many pairs of names on, enough names have close neighbours for the index to be worth trying first.
-INDEX_FIRST_PAIRS = 10**10
 
 
-def leading_pairs(left: DataFrame, right: DataFrame, threshold: int, k: int, within: Sequence[str] = ()) -> DataFrame:
-    """The best pairs from ``threshold`` up, with all that tie with them, among names that agree on ``within``."""
+def leading_pairs(
+    left: DataFrame, right: DataFrame, threshold: int, k: int, within: Sequence[str] = (), rows: DataFrame | None = None
+) -> DataFrame:
+    """The best pairs from ``threshold`` up, with all that tie with them, among names that agree on ``within``.
+
+    ``rows`` lists each ``right_form`` once for every place that it can take, up to ``k``; by default that is one.
+    """
     search = NameSearch(left, right, within=within)
     seeker = [*within, "left_form"]
     settled = []
     step = search.next_threshold(threshold)
     while step > threshold:
         pairs = search.pairs(step)
-        served = _served(pairs, seeker, k)
+        places = pairs if rows is None else lookup_join(pairs, rows, [*within, "right_form"])
+        served = stage(places.groupBy(*seeker).count().where(f"count >= {k}").drop("count"), "served-names")
         settled.append(lookup_join(pairs, served, seeker, "semi"))
-        lefts, rights = (search.names.where(f"side = {side}").select(*within, "form") for side in (LEFT, RIGHT))
-        search = NameSearch(lookup_join(lefts, served, dict(zip(lefts.columns, seeker)), "anti"), rights, within=within)
+        lefts = search.side(LEFT).select(*within, "form")
+        unserved = lookup_join(lefts, served, dict(zip(lefts.columns, seeker)), "anti")
+        search = NameSearch(unserved, search.side(RIGHT), within=within)
         step = search.next_threshold(threshold, step)
     return reduce(DataFrame.unionByName, settled, search.pairs(threshold))
 
@@ -68,20 +73,13 @@ def leading_pairs_in_groups(
 def nearest_pairs(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     """The best pairs however weak. ``right`` is a stored table of distinct names, and ties go to its lowest ``order``.
 
-    Without a threshold the index proves nothing about a name that lacks ``k`` close neighbours. Such a name searches
-    its own length band first. Its ``k``-th score there is a floor, which decides what other bands it has to search.
+    Without a threshold no index applies, so a name searches its own length band first. Its ``k``-th score there is a
+    floor, which decides what other bands it has to search, and which of their names are worth scoring.
     """
     seekers = stage(left.selectExpr("form as left_form").dropna().distinct(), "seekers")
     targets = right.selectExpr("form as right_form", "order")
     target_count, longest = right.selectExpr("count(*)", "coalesce(max(length(form)), 0)").first()
     name_pairs = seekers.count() * target_count
-    found = []
-    if name_pairs >= INDEX_FIRST_PAIRS:
-        close = leading_pairs(seekers.toDF("form"), right, DEFAULT_THRESHOLD, k)
-        served = _served(close, ["left_form"], k)
-        found.append(lookup_join(close, served, "left_form", "semi"))
-        seekers = stage(seekers.join(served, "left_form", "anti"), "seekers")
-        name_pairs = seekers.count() * target_count
 
     def search(banded: DataFrame) -> DataFrame:
         hits = search_bands(banded, targets, name_pairs=name_pairs, pair_cost=SHORT_PAIR_COST, best=k)
@@ -92,8 +90,4 @@ def nearest_pairs(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     floors = near.where(f"rank = {k}").selectExpr("left_form", "score as floor")
     widened = with_reachable_bands(seekers.join(floors, "left_form", "left").fillna({"floor": 0}), longest)
     further = search(widened.where(f"band != {own_band}"))
-    return reduce(DataFrame.unionByName, found, near.union(further).drop("rank"))
-
-
-def _served(pairs: DataFrame, seeker: Sequence[str], k: int) -> DataFrame:
-    return stage(pairs.groupBy(*seeker).count().where(f"count >= {k}").drop("count"), "served-names")
+    return near.union(further).drop("rank")

@@ -12,6 +12,7 @@ from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
 from tieout.operators.best_names import leading_pairs, nearest_pairs
 from tieout.operators.ranking import top_per_group
+from tieout.operators.similar_names import sketched_names
 from tieout.operators.skew import lookup_join, salted_join
 from tieout.scratch import stage, stage_if_large
 
@@ -27,18 +28,29 @@ def fuzzy_join(
     threshold: int = DEFAULT_THRESHOLD,
     k: int = TOP_PLACES,
     order_by: Sequence[str] = (),
+    within: Sequence[str] = (),
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join every row to the right rows with the most similar names.
 
     Right rows that score ``threshold`` or more on normalised names compete for ``k`` places, by score, then
     ``order_by``, then name. Every right row that bears a placed name is joined, so there can be more than
     ``k``. Adds ``score`` and ``places``, the number of places that the name took. A left row with a null name
-    or without a match is kept once, with nulls. The two sides must not share column names.
+    or without a match is kept once, with nulls.
+
+    The two sides must share no column names but ``within``, on which joined rows agree. To join many frames to one
+    right side, pass its :func:`name_index` as ``index``.
     """
-    left = left.withColumn("left_form", normalize_name(left_on))
-    chosen = _placed_names(left, right, right_on, threshold, k, order_by)
-    hits = stage_if_large(salted_join(chosen, right, right_on), "name-hits")
-    return salted_join(left, hits, "left_form", "left").select(*left.columns[:-1], *right.columns, "score", "places")
+    added = [column for column in right.columns if column not in within]
+    named = left.withColumn("left_form", normalize_name(left_on))
+    chosen = _placed_names(named, right, right_on, threshold, k, order_by, within, index)
+    hits = stage_if_large(salted_join(chosen, right, [*within, right_on]), "name-hits")
+    return salted_join(named, hits, [*within, "left_form"], "left").select(*left.columns, *added, "score", "places")
+
+
+def name_index(rows: DataFrame, name: str) -> DataFrame:
+    """The names of ``rows``, normalised, sketched and staged once for any number of searches."""
+    return sketched_names(rows.select(normalize_name(name).alias("form")))
 
 
 def fuzzy_candidates(
@@ -76,21 +88,34 @@ def nearest_names(
 
 
 def _placed_names(
-    left: DataFrame, right: DataFrame, right_on: str, threshold: int, k: int, order_by: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    right_on: str,
+    threshold: int,
+    k: int,
+    order_by: Sequence[str],
+    within: Sequence[str] = (),
+    index: DataFrame | None = None,
 ) -> DataFrame:
-    right_forms = right.select(normalize_name(right_on).alias("form"))
-    pairs = leading_pairs(left.selectExpr("left_form as form"), right_forms, threshold, k)
-    contenders = stage_if_large(_contenders(right.select(right_on, *order_by), right_on, order_by, k), "contenders")
-    placed = _place(pairs, contenders, right_on, order_by, k)
-    return stage_if_large(placed.groupBy("left_form", right_on, "score").agg(F.count("*").alias("places")), "placed")
+    named = right.select(*within, right_on, *order_by)
+    contenders = stage_if_large(_contenders(named, right_on, order_by, k, within), "contenders")
+    right_forms = named.withColumn("form", normalize_name(right_on)) if index is None else index
+    rows = contenders.select(*within, "right_form")
+    pairs = leading_pairs(left.selectExpr(*within, "left_form as form"), right_forms, threshold, k, within, rows)
+    placed = _place(pairs, contenders, right_on, order_by, k, within)
+    return stage(placed.groupBy(*within, "left_form", right_on, "score").agg(F.count("*").alias("places")), "placed")
 
 
-def _contenders(right: DataFrame, right_on: str, order_by: Sequence[str], k: int) -> DataFrame:
+def _contenders(
+    right: DataFrame, right_on: str, order_by: Sequence[str], k: int, within: Sequence[str] = ()
+) -> DataFrame:
     """The rows that can take a place: those of one normalised name tie on score, so its first ``k`` only."""
     named = right.where(F.isnotnull(right_on)).withColumn("right_form", normalize_name(right_on))
-    return top_per_group(named, ["right_form"], [*order_by, right_on], k, "turn")
+    return top_per_group(named, [*within, "right_form"], [*order_by, right_on], k, "turn")
 
 
-def _place(pairs: DataFrame, contenders: DataFrame, right_on: str, order_by: Sequence[str], k: int) -> DataFrame:
-    candidates = lookup_join(pairs, contenders, "right_form")
-    return top_per_group(candidates, ["left_form"], [F.desc("score"), *order_by, right_on], k)
+def _place(
+    pairs: DataFrame, contenders: DataFrame, right_on: str, order_by: Sequence[str], k: int, within: Sequence[str] = ()
+) -> DataFrame:
+    candidates = lookup_join(pairs, contenders, [*within, "right_form"])
+    return top_per_group(candidates, [*within, "left_form"], [F.desc("score"), *order_by, right_on], k)

@@ -1,8 +1,8 @@
 """Exact name search where no piece of a name is sure to survive: weak scores, or two very long names.
 
-The only safe bound left is length, so names meet in bands of about equal length. A band is cut into tiles of
-bounded size, each tile is scored as one matrix, and only its hits become rows. The work grows with the
-product of the two sides, which is why the segment index takes every case it can.
+The safe bounds left are length and the counts of characters. Names meet in bands of about equal length, and a band is
+cut into tiles of bounded size. In a tile, only the pairs with enough characters in common are scored, and only hits
+become rows. Comparing the counts grows with the product of the two sides, so the segment index takes every case it can.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.functions.subsequence import grid_scores
-from tieout.operators.skew import CELL, ROWS_PER_CELL, assign_cells, hot_key_grids
-from tieout.sizing import is_small, task_count
+from tieout.operators.skew import CELL, ROWS_PER_CELL, assign_cells, hot_key_grids, rows_per_cell
+from tieout.sizing import task_count
 
 _BANDS_PER_DOUBLING = 4
 _TILES_PER_TASK = 4
@@ -24,9 +24,9 @@ SHORT_PAIR_COST = 0.1
 LONG_PAIR_COST = 5.0
 
 
-def band_of(length: str) -> str:
-    """SQL for the band of a length. Lengths within one band differ by less than a fifth."""
-    return f"ceil(log2(greatest({length}, 1)) * {_BANDS_PER_DOUBLING})"
+def band_of(length: str, per_doubling: int = _BANDS_PER_DOUBLING) -> str:
+    """SQL for the band of a length. By default, lengths within one band differ by less than a fifth."""
+    return f"ceil(log2(greatest({length}, 1)) * {per_doubling})"
 
 
 def with_reachable_bands(left: DataFrame, longest: int) -> DataFrame:
@@ -59,15 +59,16 @@ def search_bands(
     right = right.toDF(*columns).withColumn("band", F.expr(band_of("length(right_form)")))
     keys = [*within, "band"]
     cells = name_pairs * pair_cost / ROWS_PER_CELL
-    if cells > 1 or not is_small(left, right):
+    if name_pairs * max(pair_cost, 1) > rows_per_cell(left):
         left, right = assign_cells(left, right, keys, hot_key_grids(left, right, keys, pair_cost))
         keys.append(CELL)
 
     def score_tile(lefts: pa.Table, rights: pa.Table) -> pa.Table:
         if best:
             rights = rights.sort_by("order")
-        scores = grid_scores(lefts["left_form"].combine_chunks(), rights["right_form"].combine_chunks())
-        at_left, at_right = _hits(scores, lefts["floor"].to_numpy(), best)
+        floors = lefts["floor"].to_numpy()
+        scores = grid_scores(lefts["left_form"].combine_chunks(), rights["right_form"].combine_chunks(), floors, best)
+        at_left, at_right = _hits(scores, floors, best)
         return (
             rights.select(columns)
             .take(at_right)

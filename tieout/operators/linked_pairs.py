@@ -16,8 +16,6 @@ from tieout.scratch import stage, stage_if_large
 
 # A key is crowded if it implies more than this many pairs for each of its names.
 PAIRS_PER_NAME = 50
-# Blocks are made for this many of the most crowded keys. The pairs of all other keys are listed.
-MOST_CROWDED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -60,34 +58,25 @@ def linked_pairs(left: DataFrame, right: DataFrame, pairs_per_name: int = PAIRS_
         for side, name in ((left, "left"), (right, "right"))
     )
     counts = left.groupBy("key").agg(F.count("*").alias("lefts")).join(right.groupBy("key").count(), "key")
-    crowded = stage(
-        counts.where(f"lefts * count > {pairs_per_name} * (lefts + count)")
-        .orderBy(F.expr("lefts * count").desc(), "key")
-        .limit(MOST_CROWDED_KEYS)
-        .select("key"),
-        "crowded-keys",
-    )
+    crowded = stage(counts.where(f"lefts * count > {pairs_per_name} * (lefts + count)").select("key"), "crowded-keys")
     if crowded.isEmpty():
         return LinkedPairs(salted_join(left, right, "key").drop("key").distinct(), None)
 
-    crowded = F.broadcast(crowded)
-    listed = salted_join(left.join(crowded, "key", "anti"), right, "key").drop("key").distinct()
-    classes = {}
+    listed = salted_join(lookup_join(left, crowded, "key", "anti"), right, "key").drop("key").distinct()
+    classes, class_keys = {}, []
     for name, side in (("left", left), ("right", right)):
-        keys = F.sort_array(F.collect_list("key")).alias(f"{name}_keys")
-        classes[name] = stage(side.join(crowded, "key").groupBy(name).agg(keys), "classes")
+        held = lookup_join(side, crowded, "key")
+        # Two hashes that ignore order stand for a name's set of keys, which is never gathered in one place.
+        signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "key")).alias(seed) for seed in "ab"))
+        classes[name] = stage(held.groupBy(name).agg(signature.alias(f"{name}_class")), "classes")
+        class_keys.append(stage(lookup_join(held, classes[name], name).drop(name).distinct(), "class-keys"))
         listed = lookup_join(stage_if_large(listed, "listed"), classes[name], name, "left")
-    listed = listed.where("arrays_overlap(left_keys, right_keys) is not true").select("left", "right")
 
-    left_keys, right_keys = (
-        members.select(f"{name}_keys").distinct().withColumn("key", F.explode(f"{name}_keys"))
-        for name, members in classes.items()
-    )
-    blocks = salted_join(left_keys, right_keys, "key").drop("key").distinct()
+    block = ["left_class", "right_class"]
+    blocks = stage(salted_join(*class_keys, "key").select(*block).distinct(), "blocks")
+    listed = lookup_join(listed, blocks, block, "anti").select("left", "right")
     lefts, rights = (
-        salted_join(members, blocks, f"{name}_keys").select(
-            F.struct("left_keys", "right_keys"), F.lit(name == "left"), name
-        )
+        salted_join(members, blocks, f"{name}_class").select(F.struct(*block), F.lit(name == "left"), name)
         for name, members in classes.items()
     )
     return LinkedPairs(listed, stage(lefts.union(rights).toDF("block", "is_left", "name"), "blocks"))

@@ -9,9 +9,9 @@ Segments outnumber edits at some point, and where that first happens (as in Pass
 * the segment before it has at most one edit, so the character in front of that occurrence is one of the last
   two (three, next to one-character segments) in front of the segment.
 
-The join key is ``i``, the segment and that character. Names that meet on it must also have nearly the same
-characters, both before the segment and overall, which bit sketches decide inside the join. On company
-names at threshold 75, about one pair in seven hundred is left to be scored.
+The join key is ``i``, the segment, that character and the length band of the shorter name. Names that meet on it must
+also have nearly the same characters, both before the segment and overall, which bit sketches decide inside the join.
+On company names at threshold 75, about one pair in seven hundred is left to be scored.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from tieout.functions.similarity import least_ratio
 from tieout.functions.sketches import may_reach
+from tieout.operators.length_bands import band_of
 
 # Below this threshold most segments are single characters, which select nothing.
 LOWEST_THRESHOLD = 70
@@ -29,17 +30,27 @@ _MOST_INSERTED = 16.5
 LONGEST_PROBE = 500
 
 
+def most_edits(threshold: int) -> float:
+    """The most edits, for each character of the shorter name, in a pair that reaches ``threshold``."""
+    return 2 * (1 - least_ratio(threshold)) / least_ratio(threshold)
+
+
 @dataclass(frozen=True)
 class SegmentIndex:
     """The two kinds of entries for one threshold, and the test for a segment and a probe that meet on ``key``.
 
     Names come from ``with_sketches``. Each belongs to a ``side`` and is paired with names of the side that it
     ``seeks``. A pair must agree on the columns ``within`` and differ in the columns ``apart``.
+
+    More ``bands_per_doubling`` of length make more entries, of which fewer meet. A ``reach`` below :func:`most_edits`
+    ends the walk along a name after so many edits for each of its characters, and so gives up some pairs.
     """
 
     threshold: int
     within: Sequence[str] = ()
     apart: Sequence[str] = ()
+    bands_per_doubling: int = 1
+    reach: float = 1.0
 
     @property
     def longest_probe(self) -> int:
@@ -49,39 +60,42 @@ class SegmentIndex:
     def most_entries(self, length: int) -> int:
         """An upper bound on the segments and probes of one name."""
         inserted = min(length, self.longest_probe) * (1 - least_ratio(self.threshold))
-        return int(1.5 * (inserted + 2) * (inserted + 9))
+        return int(1.5 * (inserted + 2) * (inserted + 9 + 7 * self.bands_per_doubling))
 
     def segments(self, names: DataFrame) -> DataFrame:
         """Each name as the longer of a pair: its segments, with each character that may precede them."""
         ratio = least_ratio(self.threshold)
+        longest = f"least(length, {self.longest_probe})"
+        shortest = f"ceil(greatest(length * {ratio / (2 - ratio)}D, edits / {1 - ratio}D - length))"
+        most_back = 2 if self.threshold >= 75 else 3
         entries = (
             self._up_to(names, int(self.longest_probe * (2 - ratio) / ratio))
-            .selectExpr("*", f"explode(sequence(0, int(2 * length * {1 - ratio}D))) as edits")
-            .selectExpr(
-                "*",
-                f"{self._offset('edits')} as start",
-                f"explode(sequence(1, {2 if self.threshold >= 75 else 3})) as back",
-            )
+            .selectExpr("*", f"explode(sequence(0, int(length * {min(2 * (1 - ratio), self.reach)}D))) as edits")
+            .selectExpr("*", f"{self._offset('edits')} as start")
+            .selectExpr("*", f"explode(array_distinct(array({', '.join(map(_before, range(most_back)))}))) as before")
         )
-        return self._keyed(entries, side="side", carry="side")
+        bands = f"explode(sequence({self._band(f'least({shortest}, {longest})')}, {self._band(longest)}))"
+        return self._keyed(entries, bands, side="side", carry="side")
 
     def probes(self, names: DataFrame) -> DataFrame:
         """Each name as the shorter of a pair: where a segment lands after each affordable mix of edits."""
         ratio = least_ratio(self.threshold)
         most_deleted = f"int(2 * (length - inserted) / {ratio}D) - 2 * length + inserted"
+        last = f"least(inserted + {most_deleted}, int(length * {self.reach}D))"
         entries = (
             self._up_to(names, self.longest_probe)
-            .selectExpr("*", f"explode(sequence(0, int(length * {1 - ratio}D))) as inserted")
-            .selectExpr("*", f"explode(sequence(inserted, inserted + {most_deleted})) as edits")
-            .selectExpr("*", f"{self._offset('edits')} + 2 * inserted - edits as start", "1 as back")
+            .selectExpr("*", f"explode(sequence(0, int(length * {min(1 - ratio, self.reach)}D))) as inserted")
+            .selectExpr("*", f"explode(sequence(inserted, {last})) as edits")
+            .selectExpr("*", f"{self._offset('edits')} + 2 * inserted - edits as start")
+            .selectExpr("*", f"{_before(0)} as before")
         )
-        return self._keyed(entries, side="seeks", carry="edits")
+        return self._keyed(entries, self._band("length"), side="seeks", carry="edits")
 
     def candidates(self, met: DataFrame) -> DataFrame:
         """From segments ``a`` joined to probes ``b``, the pairs that may reach the threshold, some more than once.
 
-        The result has the ``within`` columns, ``longer``, ``shorter`` and the longer name's ``side``. A name that
-        seeks its own side is also paired with itself.
+        The result has the ``within`` columns, ``longer``, ``shorter``, the longer name's ``side`` and the ``edits``
+        before the segment. A name that seeks its own side is also paired with itself.
         """
         conditions = [
             "bit_count(a.head ^ b.head) <= b.edits",
@@ -93,7 +107,7 @@ class SegmentIndex:
             *(f"a.{column} != b.{column}" for column in self.apart),
         ]
         return met.where(" and ".join(f"({condition})" for condition in conditions)).selectExpr(
-            *(f"a.{column}" for column in self.within), "a.form as longer", "b.form as shorter", "a.side"
+            *(f"a.{column}" for column in self.within), "a.form as longer", "b.form as shorter", "a.side", "b.edits"
         )
 
     def _up_to(self, names: DataFrame, longest: int) -> DataFrame:
@@ -107,25 +121,29 @@ class SegmentIndex:
             f"xxhash64(left(form, {self._offset('1')})) as opening",
         )
 
-    def _keyed(self, entries: DataFrame, side: str, carry: str) -> DataFrame:
+    def _keyed(self, entries: DataFrame, band: str, side: str, carry: str) -> DataFrame:
         """Reduce entries to what the join needs. Beyond either end of a name, pieces are empty text."""
         piece = f"substring(form, start + 1, {self._offset('edits + 1')} - {self._offset('edits')})"
-        before = "if(start >= back, substring(form, start + 1 - back, 1), '')"
-        return entries.selectExpr(
-            f"xxhash64({', '.join([piece, before, side, 'edits', *self.within])}) as key",
-            "heads[least(start, length)] as head",
-            "letters",
-            "repeats",
-            "length",
-            "size_order",
-            "opening",
-            "form",
-            carry,
-            *self.within,
-            *self.apart,
+        carried = ["letters", "repeats", "length", "size_order", "opening", "form", carry, *self.within, *self.apart]
+        return (
+            entries.selectExpr(
+                f"xxhash64({', '.join([piece, 'before', side, 'edits', *self.within])}) as piece",
+                "heads[least(start, length)] as head",
+                *dict.fromkeys([*carried, "edits"]),
+            )
+            .selectExpr("*", f"{band} as band")
+            .selectExpr("xxhash64(piece, band) as key", "head", *carried)
         )
 
+    def _band(self, length: str) -> str:
+        return band_of(length, self.bands_per_doubling)
+
     def _offset(self, segment: str) -> str:
         """SQL for where a segment starts. There is about one segment for each edit that the threshold allows."""
         slack = max(100 - self.threshold, 5)
         return f"int((({segment}) * 50 + {slack - 1}) div {slack})"
+
+
+def _before(skipped: int) -> str:
+    """SQL for the character in front of ``start``, after skipping some."""
+    return f"if(start > {skipped}, substring(form, start - {skipped}, 1), '')"

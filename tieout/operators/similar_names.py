@@ -6,8 +6,9 @@ same whether it is on one row or on a third of them. Null names match nothing.
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property, partial, reduce
-from math import prod
+from math import log2, prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from tieout.functions.similarity import check_threshold, similarity
 from tieout.functions.sketches import with_sketches
 from tieout.operators.length_bands import LONG_PAIR_COST, SHORT_PAIR_COST, search_bands, with_reachable_bands
 from tieout.operators.segment_index import LONGEST_PROBE, LOWEST_THRESHOLD, SegmentIndex
-from tieout.operators.skew import CELL, assign_cells, hot_key_grids
+from tieout.operators.skew import CELL, assign_cells, hot_key_grids, rows_per_cell
 from tieout.scratch import stage
-from tieout.sizing import is_small, task_count, use_all_cores
+from tieout.sizing import task_count, use_all_cores
 
 LEFT, RIGHT = 0, 1
 # The smaller side's index entries are broadcast if there are at most this many, about 100 bytes each.
@@ -34,17 +35,25 @@ _BROADCAST_PAYS_FROM = 8
 _FAMILY_PAIRS, _FAMILY_SHARE = 5_000_000, 0.005
 # What one task should get, for the entries and for the comparisons that follow from them.
 _NAMES_PER_TASK, _NAME_PAIRS_PER_TASK = 20_000, 10**9
-# A join with no more than this many tasks' work is over before its hot keys could be counted.
-_UNSPLIT_TASKS = 2
+# Length bands get one step finer each time the names of the smaller side double beyond this many.
+_NAMES_PER_BAND_STEP, _FINEST_BANDS = 1_500, 8
 # Two entries that meet cost this much on average, scoring included, where writing one joined row is 1.
 _MEETING_COST = 0.25
+# Keys are not counted if all pairs of names together, were they to meet on one key, fill no more cells than this.
+_UNSPLIT_CELLS = 25
+
+
+def sketched_names(names: DataFrame, *columns: str) -> DataFrame:
+    """The distinct non-null ``form`` and ``columns`` with their sketches, staged, to be a side of many searches."""
+    names = names.select(*columns, "form").dropna()
+    return stage(with_sketches(use_all_cores(names, "form").distinct()), "names")
 
 
 class NameSearch:
     """The distinct names of two sides, or of one side against itself, staged and ready to be searched.
 
     Only names that agree on the columns ``within`` are paired. The columns ``apart`` mark pairs that are not
-    needed: names that agree on one of them may be left out.
+    needed: names that agree on one of them may be left out. A side from :func:`sketched_names` is used as it is.
     """
 
     def __init__(
@@ -52,11 +61,14 @@ class NameSearch:
     ):
         self._within, self._apart = within, apart
         self._right_side = LEFT if right is None else RIGHT
-        columns = [*within, *apart, "form"]
-        names = left.selectExpr(*columns, f"{LEFT} as side", f"{self._right_side} as seeks")
+        sides = [left.withColumns({"side": F.lit(LEFT), "seeks": F.lit(self._right_side)})]
         if right is not None:
-            names = names.union(right.selectExpr(*columns, f"{RIGHT} as side", f"{LEFT} as seeks"))
-        self.names = stage(with_sketches(use_all_cores(names.dropna(), *columns).distinct()), "names")
+            sides.append(right.withColumns({"side": F.lit(RIGHT), "seeks": F.lit(LEFT)}))
+        columns = [*within, *apart, "side", "seeks"]
+        ready = [side for side in sides if "heads" in side.columns]
+        if raw := [side.select(*columns, "form") for side in sides if "heads" not in side.columns]:
+            ready.append(sketched_names(reduce(DataFrame.union, raw), *columns))
+        self.names = reduce(DataFrame.unionByName, ready)
 
         # At most a thousand counts: one per side and length, with all lengths beyond the index taken together.
         counts = self.names.groupBy("side", F.expr(f"least(length, {LONGEST_PROBE + 1})"))
@@ -67,16 +79,25 @@ class NameSearch:
         )
         self._name_pairs = self._lefts.total() * self._rights.total()
 
-    def pairs(self, threshold: int) -> DataFrame:
+    def side(self, side: int) -> DataFrame:
+        """The sketched names of one side."""
+        return self.names.where(F.col("side") == side)
+
+    @property
+    def left_count(self) -> int:
+        """The number of distinct left names."""
+        return self._lefts.total()
+
+    def pairs(self, threshold: int, reach: float = 1.0) -> DataFrame:
         """Every distinct ``(left_form, right_form, score)`` from ``threshold`` up, after the ``within`` columns.
 
         Against itself, a side gives each pair of different names once, the lower name first. The segment index
-        takes all the pairs it can, and the length bands take the rest.
+        takes all the pairs it can, and the length bands take the rest. A lower ``reach`` of the index loses pairs.
         """
         check_threshold(threshold)
         if threshold < LOWEST_THRESHOLD:
             return self._in_bands(self.names, threshold, self._name_pairs, SHORT_PAIR_COST)
-        index = SegmentIndex(threshold, self._within, self._apart)
+        index = SegmentIndex(threshold, self._within, self._apart, reach=reach)
         searches = [partial(self._by_segments, index)]
         if long_pairs := prod(self._per_side(lambda length: length > index.longest_probe)):
             long_names = self.names.where(f"length > {index.longest_probe}")
@@ -99,7 +120,7 @@ class NameSearch:
         """
         keys = ["key"]
         work = self._name_pairs / _NAME_PAIRS_PER_TASK
-        if work > _UNSPLIT_TASKS or not is_small(self.names) or self._has_large_families:
+        if self._name_pairs * _MEETING_COST > _UNSPLIT_CELLS * rows_per_cell(a):
             b, a = assign_cells(b, a, keys, hot_key_grids(b, a, keys, _MEETING_COST))
             keys.append(CELL)
         tasks = task_count(a.sparkSession, (self._lefts.total() + self._rights.total()) / _NAMES_PER_TASK + work)
@@ -133,7 +154,7 @@ class NameSearch:
         """Candidates are scored in the task that found them, so only matches are shuffled."""
         longer_is_left = "longer < shorter" if self._right_side == LEFT else f"side = {LEFT}"
         return self._store(
-            self._candidates(index)
+            self.candidates(index)
             .withColumn("score", similarity("longer", "shorter", once=True))
             .where(f"score >= {index.threshold}")
             .selectExpr(
@@ -145,8 +166,13 @@ class NameSearch:
             .distinct()
         )
 
-    def _candidates(self, index: SegmentIndex) -> DataFrame:
-        """Join segments to probes. If one side has few entries and the other many, those need not be shuffled."""
+    def candidates(self, index: SegmentIndex) -> DataFrame:
+        """Join segments to probes. If one side has few entries and the other many, those need not be shuffled.
+
+        Entries grow with the names and meetings with their square, so the more names, the finer the length bands.
+        """
+        steps = log2(max(min(self._lefts.total(), self._rights.total()) / _NAMES_PER_BAND_STEP, 1))
+        index = replace(index, bands_per_doubling=min(int(steps), _FINEST_BANDS))
         limit = int(self.names.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(BROADCAST_ENTRIES)))
         (fewer, side), (more, _) = sorted(zip(self._per_side(index.most_entries), (LEFT, RIGHT)))
         if fewer > limit or more <= _BROADCAST_PAYS_FROM * limit:

@@ -63,7 +63,7 @@ def salted_join(
     spark, right = left.sparkSession, _matchable(right, on, nulls_match)
     loads = _key_loads(left, right, on)
     hot_keys, rows, pairs = _totals(loads)
-    if not hot_keys and pairs <= max(_rows_per_cell(left), _FAN_OUT * rows):
+    if not hot_keys and pairs <= max(rows_per_cell(left), _FAN_OUT * rows):
         return equi_join(left, right, on, how, nulls_match=nulls_match)
     tasks = task_count(spark, max(shuffle_partitions(spark), pairs / ROWS_PER_CELL))
     return _join_in_cells(left, right, on, how, _grids(loads), partial(equi_join, nulls_match=nulls_match, tasks=tasks))
@@ -134,9 +134,14 @@ def assign_cells(left: DataFrame, right: DataFrame, on: Keys, grids: DataFrame)
     )
 
 
+def rows_per_cell(df: DataFrame) -> int:
+    """How many joined rows of one key a task may get in the session of ``df``."""
+    return int(df.sparkSession.conf.get(ROWS_PER_CELL_SETTING, str(ROWS_PER_CELL)))
+
+
 def _key_loads(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0) -> DataFrame:
     """Each sampled key with its estimated ``lefts`` and ``rights``, and the grid that they need."""
-    keys, most_rows = _key_pairs(on), _rows_per_cell(left)
+    keys, most_rows = _key_pairs(on), rows_per_cell(left)
     most_pairs = max(1, int(most_rows / pair_cost))
     square_side = isqrt(most_pairs)
     fraction = min(_SAMPLED_PER_SIDE / square_side, 1.0)
@@ -181,10 +186,6 @@ def _join_in_cells(
     return joined.drop(CELL, "_met", "_copied")
 
 
-def _rows_per_cell(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(ROWS_PER_CELL_SETTING, str(ROWS_PER_CELL)))
-
-
 def _row_hash(df: DataFrame) -> Column:
     """A hash of all columns that Spark can hash, which maps are not."""
     return F.xxhash64(*(name for name, data_type in df.dtypes if "map<" not in data_type))

@@ -19,7 +19,7 @@ from tieout.operators.shaping import prefixed
 from tieout.operators.skew import lookup_join
 from tieout.plans.eligibility import kept_roles
 from tieout.plans.people import crm_full_name, with_person_keys
-from tieout.scratch import stage, stage_if_large
+from tieout.scratch import restage, stage, stage_if_large
 from tieout.sizing import use_all_cores
 from tieout.sources.layouts import CRM, USAGE
 
@@ -42,8 +42,8 @@ def resolve_collectively(usage: DataFrame, roles: DataFrame, crm: DataFrame) ->
     accounts, people = found, _people_by_email(mentions, known)
     for step in count(1):
         more = _people_within(mentions, found, known).withColumn("step", F.lit(step))
-        people = top_per_group(people.unionByName(more), ["person", "crm_account_id"], ["step", F.desc("evidence")], 1)
-        people = stage(people.drop("rank"), "people")
+        firsts = top_per_group(people.unionByName(more), ["person", "crm_account_id"], ["step", F.desc("evidence")], 1)
+        people = restage(people, firsts.drop("rank"), "people")
         voted = _accounts_by_vote(companies.join(accounts, "company", "anti"), mentions, people, known)
         found = stage(voted.withColumn("step", F.lit(step)), "accounts")
         if found.isEmpty():

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators.word_blocks import likely_pairs
+from tieout.operators.likely_names import likely_pairs
 from tieout.plans import company_names
 from tieout.queries import sql_parts as sql
 from tieout.sources.exports import Exports
