@@ -1,6 +1,7 @@
 """Learned and collective matching, measured on answers that they were not shown. The people here are made up."""
 
 from collections import Counter, defaultdict
+from itertools import batched
 from math import prod
 from statistics import fmean
 
@@ -13,7 +14,7 @@ from tests.comparing import assert_same_rows
 from tests.samples import read_table, write_tables
 from tieout.learning import matcher
 from tieout.learning.features import NAME_FEATURES, PAIR, with_name_features
-from tieout.learning.review_selection import plan_reviews
+from tieout.learning.review_selection import review_in_rounds
 from tieout.plans.collective import resolve_collectively
 from tieout.queries import models, people
 from tieout.scratch import stage
@@ -43,14 +44,15 @@ def test_the_matcher_halves_the_error_of_the_fixed_threshold(spark, exports, hel
     assert learned < 0.5 * fixed
 
 
-def test_held_out_verdicts_influence_nothing(spark, awkward_exports, tmp_path):
+def test_held_out_verdicts_influence_nothing_and_a_second_model_follows_the_first(spark, awkward_exports, tmp_path):
     reviews = Exports(spark, awkward_exports).reviews
     is_held_out = F.col("reviewed_at") >= matcher.HOLD_OUT_FROM
     flipped = reviews.withColumn("same_company", F.col("same_company") != is_held_out)
     first, second = (
-        dict(matcher.match_probabilities(table, str(tmp_path / name)).drop("held_out").collect())
-        for name, table in (("first", reviews), ("second", flipped))
+        dict(matcher.match_probabilities(table, str(tmp_path)).drop("held_out").collect())
+        for table in (reviews, flipped)
     )
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000002"]
     assert first == pytest.approx(second, abs=1e-9)
     nameless = {review.review_id for review in reviews.collect() if None in names_of(review)}
     assert {review for review, probability in first.items() if probability is None} == nameless
@@ -67,16 +69,20 @@ def test_ranked_candidates_beat_the_plain_score(spark, exports, held_out, tmp_pa
     for row in sorted(ranked.values(), key=lambda row: (-row.probability, row.crm_company_name)):
         places[row.usage_company_name] += 1
         assert row.candidate_rank == places[row.usage_company_name]
-    assert matcher.Model.load(path).numFeatures > len(NAME_FEATURES)
+    assert matcher.load_model(spark, path).numFeatures > len(NAME_FEATURES)
 
 
-def test_review_batches_are_new_pairs_of_falling_value(spark, awkward_exports):
-    plan = models.active_review_selection(spark, awkward_exports).orderBy("pick").collect()
+def test_review_rounds_ask_new_pairs_of_falling_value_and_get_the_later_verdicts(spark, exports):
+    plan = models.active_review_selection(spark, exports).orderBy("pick").collect()
     pairs = [(row.usage_company_name, row.crm_company_name) for row in plan]
-    gains = [row.information_gain for row in plan]
+    reviews = read_table(exports, "match_reviews")
+    earlier = {names_of(review) for review in reviews if review["reviewed_at"] < matcher.HOLD_OUT_FROM}
     assert Counter(row.review_batch for row in plan) == dict.fromkeys(range(1, 6), 20)
-    assert len(set(pairs) - set(map(names_of, read_table(awkward_exports, "match_reviews")))) == len(pairs)
-    assert gains == pytest.approx(sorted(gains, reverse=True))
+    assert len(set(pairs) - earlier) == len(pairs)
+    for gains in batched((row.information_gain for row in plan), 20):
+        assert gains == pytest.approx(sorted(gains, reverse=True))
+    answers = {(pair, row.verdict) for pair, row in zip(pairs, plan) if row.verdict is not None}
+    assert answers and answers <= {(names_of(review), review["same_company"]) for review in reviews}
 
 
 def reviewed_pairs(spark, folder):
@@ -100,32 +106,57 @@ def test_each_pick_adds_the_most_information_of_the_whole_pool(spark, exports, s
     known = np.eye(len(NAME_FEATURES) + 1)
     known += sum((row.same + row.different) * information(row) for row in rows if row.same is not None)
     pool = {row[:2]: information(row) for row in rows if row.same is None}
-    for pick in plan_reviews(pairs, 2, 5, shortlist).orderBy("pick").collect():
+    for pick in review_in_rounds(pairs, lambda _: {}, 2, 5, shortlist).orderBy("pick").collect():
         gains = {pair: np.log(np.linalg.det(known + added) / np.linalg.det(known)) / 2 for pair, added in pool.items()}
         pair = (pick.usage_company_name, pick.crm_company_name)
         assert [pick.information_gain, gains[pair]] == pytest.approx([max(gains.values())] * 2)
         known += pool.pop(pair)
 
 
-@pytest.mark.thorough
-def test_on_average_chosen_reviews_improve_a_trained_matcher_more_than_arbitrary_ones(spark, larger_exports):
-    """The advantage is small beside the noise of one split, so it is averaged over many."""
-    pairs = reviewed_pairs(spark, larger_exports)
+def reviewer_of(pairs, honest=True):
+    """Reveals the held-back verdicts on the pairs that it is asked about."""
+    verdicts = {row[:2]: (row.same > row.different) == honest for row in pairs.collect()}
+    return lambda asked: {pair: verdicts[pair] for pair in asked}
+
+
+def error_after(pairs, chosen, started, available):
+    """The squared error on the pairs that were not available, after training on the first and the chosen ones."""
     loss = "sum(same * pow(1 - probability, 2) + different * pow(probability, 2)) / sum(same + different)"
+    known = pairs.where(started).union(pairs.join(chosen.select(*PAIR), PAIR, "semi"))
+    model = matcher.train(stage(known, "known"), NAME_FEATURES)
+    return matcher.with_probability(pairs.where(~available), model, NAME_FEATURES).selectExpr(loss).first()[0]
+
 
-    def advantage(split):
-        lot = F.pmod(F.xxhash64(*PAIR, F.lit(split)), F.lit(100))
-        started, available = lot < 3, lot < 60
+def errors_of_chosen_and_arbitrary_reviews(pairs, split):
+    lot = F.pmod(F.xxhash64(*PAIR, F.lit(split)), F.lit(100))
+    started, available = lot < 3, lot < 60
+    chosen = review_in_rounds(hide_verdicts(pairs.where(available), started), reviewer_of(pairs), 5, 20)
+    arbitrary = pairs.where(available & ~started).orderBy(F.hash(*PAIR, F.lit(split))).limit(100)
+    return [error_after(pairs, picks, started, available) for picks in (chosen, arbitrary)]
 
-        def error_after(chosen):
-            known = pairs.where(started).union(pairs.join(chosen.select(*PAIR), PAIR, "semi"))
-            model = matcher.train(stage(known, "known"), NAME_FEATURES)
-            return matcher.with_probability(pairs.where(~available), model, NAME_FEATURES).selectExpr(loss).first()[0]
 
-        arbitrary = pairs.where(available & ~started).orderBy(F.hash(*PAIR, F.lit(split))).limit(100)
-        return error_after(arbitrary) - error_after(plan_reviews(hide_verdicts(pairs.where(available), started), 5, 20))
+def test_the_verdicts_of_one_round_change_the_picks_of_the_next(spark, exports):
+    pairs = reviewed_pairs(spark, exports)
+    pool = hide_verdicts(pairs, but=F.xxhash64(*PAIR) % 5 == 0)
+    honest, contrary = (
+        review_in_rounds(pool, reviewer_of(pairs, honest), 2, 10).orderBy("pick").select(*PAIR).collect()
+        for honest in (True, False)
+    )
+    assert honest[:10] == contrary[:10] and set(honest[10:]) != set(contrary[10:])
+
+
+def test_rounds_of_chosen_reviews_are_about_as_good_as_arbitrary_ones_or_better(spark, larger_exports):
+    """One split is noisy, and can only show that the choice does no harm."""
+    chosen, arbitrary = errors_of_chosen_and_arbitrary_reviews(reviewed_pairs(spark, larger_exports), 0)
+    assert chosen < 1.05 * arbitrary
+
 
-    assert fmean(map(advantage, range(12))) > 0
+@pytest.mark.thorough
+def test_on_average_chosen_reviews_improve_a_trained_matcher_more_than_arbitrary_ones(spark, larger_exports):
+    """The advantage is small beside the noise of one split, so it is averaged over many."""
+    pairs = reviewed_pairs(spark, larger_exports)
+    chosen, arbitrary = zip(*(errors_of_chosen_and_arbitrary_reviews(pairs, split) for split in range(12)))
+    assert fmean(chosen) < fmean(arbitrary)
 
 
 def test_linkage_weights_equal_a_fit_to_every_listed_pair(spark, awkward_exports):

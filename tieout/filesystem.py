@@ -1,9 +1,13 @@
 """Small-file operations on any file system that the session's Hadoop configuration can reach."""
 
+import posixpath
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 
 class Folder:
     """A folder, local or remote. It need not exist yet."""
@@ -49,9 +53,20 @@ class Folder:
         self._made.add(name)
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not taken yet."""
-        if self._fs.exists(self._entry(new_name)) or not self._fs.rename(self._entry(name), self._entry(new_name)):
+        """Give an entry a name that is not taken yet. If another process has just done the same, that is no error."""
+        source, target = self._entry(name), self._entry(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(source) and (self._fs.exists(target) or not self._fs.rename(source, target)):
             raise FileExistsError(self.path(new_name))
+        if name in self._made or posixpath.dirname(name) in self._made:
+            self._made.add(new_name)
+
+    def retire(self, name: str) -> None:
+        """Take a file out of use. It is removed if this object created it, and is otherwise kept in ``SUPERSEDED``."""
+        if name in self._made:
+            self.discard(name)
+        elif self._fs.exists(self._entry(name)):
+            self.rename(name, f"{SUPERSEDED}/{name}.{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
 
     def fresh_name(self, prefix: str) -> str:
         """Reserve a name that nothing in this folder has had before."""
