@@ -14,6 +14,18 @@ QUERIES = ready_queries()
 SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 STATED = [name for name, sql in SQL.items() if sql]
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+ONE_OF_EACH_FAMILY = (
+    "reconcile_accounts",
+    "top_name_candidates",
+    "weighted_word_name_join",
+    "resolve_merged_account_ids",
+    "contact_identity_clusters",
+    "blocking_key_quality",
+    "save_crm_stage",
+    "apply_crm_changes",
+)
+# The streams meet their SQL on the same exports where they are stopped and started again.
+NOT_COMPARED_ELSEWHERE = [name for name in STATED if name not in ONE_OF_EACH_FAMILY and not name.startswith("stream_")]
 
 _accounts_once = cache(reconciliation.reconcile_accounts)
 
@@ -27,7 +39,11 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", STATED)
+def always_or_when_thorough(names, always):
+    return [pytest.param(name, marks=() if name in always else pytest.mark.thorough) for name in names]
+
+
+@pytest.mark.parametrize("name", always_or_when_thorough(STATED, NOT_COMPARED_ELSEWHERE))
 def test_on_awkward_exports(spark, awkward_exports, name):
     assert_matches_sql(QUERIES[name](spark, awkward_exports), SQL[name], awkward_exports)
 
@@ -48,8 +64,7 @@ def test_on_empty_exports(spark, empty_exports, name):
         assert not any(any(row[1:]) for row in rows.collect())
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", always_or_when_thorough(QUERIES, ONE_OF_EACH_FAMILY))
 def test_on_the_paths_for_large_inputs(spark, awkward_exports, as_if_large, monkeypatch, name):
     """The rows are the same, and no plan on the way has a nested-loop join or a row-at-a-time Python function."""
     plans, write = [], DataFrameWriter.parquet
