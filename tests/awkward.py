@@ -126,6 +126,7 @@ class AwkwardTables:
         files += [("usage", b"not a workbook"), ("invoices", files[0][1]), ("crm", files[0][1]), files[0]]
         return [
             {"file_id": number, "uploaded_at": self._moment(1), "export_kind": kind, "content": content}
+            | {"file_name": f"office 1 {kind}.xlsx"}
             for number, (kind, content) in enumerate(files)
         ]
 

@@ -43,7 +43,13 @@ SCHEMAS = {
         "same_company": pa.bool_(),
         "reviewed_at": TIME,
     },
-    "export_workbooks": {"file_id": NUMBER, "uploaded_at": TIME, "export_kind": TEXT, "content": pa.binary()},
+    "export_workbooks": {
+        "file_id": NUMBER,
+        "file_name": TEXT,
+        "uploaded_at": TIME,
+        "export_kind": TEXT,
+        "content": pa.binary(),
+    },
 }
 _OFFICE = "http://schemas.openxmlformats.org"
 

@@ -2,6 +2,7 @@
 
 import csv
 import zipfile
+from collections import defaultdict
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -15,15 +16,15 @@ from tieout.plans.reconciliation import QUARANTINE
 from tieout.queries import files, reconciliation
 from tieout.sources.layouts import CRM, ROLES, USAGE
 from tieout.sources.results import Result
-from tieout.sources.workbook_export import read_workbooks, write_workbooks
-from tieout.sources.workbooks import MISSING_MARKS, Intake
-from tieout.sources.xlsx_reader import UnreadableWorkbookError, sheet_rows
+from tieout.sources.workbook_export import read_workbooks, write_group_workbooks, write_workbooks
+from tieout.sources.workbooks import Intake
+from tieout.sources.xlsx_reader import UnreadableWorkbookError, sheet_names, sheet_rows
 
 TRICKY_TEXTS = [" a ", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "a\n", "=1+1", "007", "N/A", "<&>", "_x0041_", "\\", "#𠀝"]
 
 
 def as_loaded(row, layout):
-    return tuple(None if row[column] in {"", *MISSING_MARKS} else row[column] for column in layout.columns)
+    return tuple(None if row[column] in {"", *layout.missing_marks} else row[column] for column in layout.columns)
 
 
 def test_numeric_keys_become_the_text_that_people_see(spark):
@@ -156,11 +157,11 @@ def test_spreadsheets_are_split_by_index_under_grouped_headers(spark, tmp_path):
     rows = frame(spark, [(index, text, "u", "c") for index, text in enumerate(texts)], schema)
     write_workbooks(rows, str(tmp_path), "Contacts", rows_per_file=2)
 
-    stored = read_workbooks(spark, str(tmp_path), rows.schema).orderBy("row_index").collect()
+    stored = read_workbooks(spark.read, str(tmp_path), rows.schema).orderBy("row_index").collect()
     assert [row.usage_a for row in stored] == ["abc", "𠀝" * 32_767, "x", "y", "z"]
     assert [row.file_name for row in stored] == [f"part-{index // 2:06d}.xlsx" for index in range(5)]
     headers = list(sheet_rows((tmp_path / "part-000002.xlsx").read_bytes()))[:2]
-    assert headers == [(1, {1: "Usage", 3: "CRM"}), (2, {1: "a", 2: "b", 3: "a"})]
+    assert headers == [(1, {1: "Usage", 3: "CRM"}), (2, {1: "A", 2: "B", 3: "A"})]
     with zipfile.ZipFile(tmp_path / "part-000000.xlsx") as archive:
         parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
     assert parts["xl/workbook.xml"].find("{*}sheets/{*}sheet").get("name") == "Contacts"
@@ -170,19 +171,54 @@ def test_spreadsheets_are_split_by_index_under_grouped_headers(spark, tmp_path):
 
 def test_an_empty_table_gives_one_spreadsheet_with_headers(spark, tmp_path):
     result = Result(spark, tmp_path).save({"Empty": text_frame(spark, [], ["a"])}, file_format="xlsx")
-    [file] = Path(result.folders("Empty")[0].removeprefix("file:")).iterdir()
-    assert list(sheet_rows(file.read_bytes())) == [(1, {1: "a"})]
+    [file] = Path(result.path("Empty").removeprefix("file:")).iterdir()
+    assert list(sheet_rows(file.read_bytes())) == [(1, {1: "A"})]
 
 
-def test_exported_accounts_read_back_with_their_flags_and_scores(spark, awkward_exports):
+def cell_types(folder: Path) -> dict[str, set]:
+    """The types of the data cells under each title, read from the raw XML of the workbooks in a folder."""
+    types = defaultdict(set)
+    for path in folder.glob("*.xlsx"):
+        with zipfile.ZipFile(path) as archive:
+            _, titles, *rows = ElementTree.fromstring(archive.read("xl/worksheets/sheet1.xml")).find("{*}sheetData")
+        named = {cell.get("r")[0]: "".join(cell.itertext()) for cell in titles}
+        for cell in (cell for row in rows for cell in row):
+            types[cell.get("r")[0], named.get(cell.get("r")[0])].add(cell.get("t", "n"))
+    return types
+
+
+def test_exported_accounts_have_readable_titles_boolean_flags_and_numeric_scores(spark, awkward_exports, tmp_path):
     _, accounts = run_sql(reconciliation.RECONCILE_ACCOUNTS_SQL, awkward_exports)
-    stored = files.export_account_workbooks(spark, awkward_exports).drop("row_index", "file_name")
+    stored = files.export_account_workbooks(spark, awkward_exports, str(tmp_path)).drop("row_index", "file_name")
     assert_same_rows(stored, [[None if value == "" else value for value in row] for row in accounts])
+    types = cell_types(tmp_path / "Accounts")
+    assert types["C", "Company Name"] == {"inlineStr"}
+    assert [types["K", "Account ID"], types["L", "License Key"], types["M", "Fuzzy Ratio"]] == [{"b"}, {"b"}, {"n"}]
+
+
+def test_marks_that_programs_print_are_missing_in_usage_only(spark):
+    uploads = [
+        (number, layout.kind, workbook(sheet([layout.headers.values(), ["<NA>", "kept"]])))
+        for number, layout in enumerate((USAGE, ROLES))
+    ]
+    intake = Intake.of(frame(spark, uploads, "file_id long, export_kind string, content binary"))
+    assert [intake.rows(layout).first()[:2] for layout in (USAGE, ROLES)] == [(None, "kept"), ("<NA>", "kept")]
+
+
+def test_a_full_sheet_is_continued_and_an_empty_one_keeps_its_headers(spark, tmp_path):
+    rows = frame(spark, [(n, "a", n / 2) for n in range(5)], "row_index long, team string, share double")
+    teams = text_frame(spark, [("a",), ("b",)], ["team"])
+    write_group_workbooks(teams, {"Big": rows, "None": rows.limit(0)}, str(tmp_path), rows_per_sheet=2)
+    assert sheet_names((tmp_path / "a.xlsx").read_bytes()) == ["Big", "Big 2", "Big 3", "None"]
+    assert list(sheet_rows((tmp_path / "b.xlsx").read_bytes(), tab=1)) == [(1, {1: "Share"})]
+    stored = read_workbooks(spark.read, str(tmp_path), rows.drop("team").schema, "Big")
+    assert_same_rows(stored, [(n, n / 2, "a.xlsx") for n in range(5)])
 
 
-def test_exported_contacts_read_back_as_the_result(spark, exports):
+def test_exported_contacts_are_all_text_and_read_back_as_the_result(spark, exports, tmp_path):
     contacts = reconciliation.reconcile_contacts(spark, exports)
-    stored = files.export_result_workbooks(spark, exports).collect()
+    stored = files.export_result_workbooks(spark, exports, str(tmp_path)).collect()
+    assert set.union(*cell_types(tmp_path / "Contacts").values()) == {"inlineStr"}
     assert_same_rows([row[: len(contacts.columns)] for row in stored], contacts.replace("", None))
     assert sorted(row.row_index for row in stored) == list(range(len(stored)))
     assert len({row.file_name for row in stored}) > 1

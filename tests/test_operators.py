@@ -15,7 +15,7 @@ from tieout.operators import skew
 from tieout.operators.assignment import greedy_assignment
 from tieout.operators.cascade import Rule, cascade_join
 from tieout.operators.chains import chain_ends
-from tieout.operators.changes import table_changes
+from tieout.operators.changes import DELETED, table_changes, with_gapless_numbers
 from tieout.operators.components import connected_components
 from tieout.operators.linked_pairs import linked_pairs
 from tieout.operators.ranking import rank_in_group, with_row_index
@@ -166,6 +166,18 @@ def test_table_changes_are_the_new_changed_and_removed_rows(spark):
     assert_same_rows(table_changes(before, after, ["key"]), expected)
 
 
+@pytest.mark.parametrize("after", ["bcexyz", "aez"])
+def test_changes_keep_row_numbers_gapless_and_move_few_rows(spark, after):
+    stored = frame(spark, enumerate("abcde"), "number long, key string")
+    changes = table_changes(stored, text_frame(spark, after, ["key"]), ["key"])
+    numbered = with_gapless_numbers(stored, changes, ["key"], "number").collect()
+    numbers = {key: at for at, key in enumerate("abcde") if key in after}
+    numbers |= {row.key: row.number for row in numbered if not row[DELETED]}
+    assert {row.key for row in numbered if row[DELETED]} == set("abcde") - set(after)
+    assert sorted(numbers) == sorted(after) and sorted(numbers.values()) == list(range(len(after)))
+    assert all(numbers[key] == at for at, key in enumerate("abcde") if key in after and at < len(after))
+
+
 def test_nested_values_are_flattened_to_cells(spark):
     row = ({"b": 1, "a": 2}, [1, None], {"x": float("nan"), "y": {"z": ""}}, 7)
     schema = "m map<string,int>, l array<int>, s struct<x:double,y:struct<z:string>>, n int"

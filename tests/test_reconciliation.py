@@ -1,18 +1,25 @@
 """The reconciliation on a small example that was traced by hand. Its people and keys are made up."""
 
 import csv
+from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.samples import sheet, text_frame, workbook
+from tests.samples import frame, sheet, text_frame, workbook
 from tieout import cli
 from tieout.plans import parity
-from tieout.plans.accounts import reconcile_accounts
+from tieout.plans.accounts import crm_accounts, match_by_keys, reconcile_accounts, usage_accounts
+from tieout.plans.contacts import reconcile_contacts
+from tieout.plans.offices import reconcile_offices
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS, QUARANTINE, reconcile
+from tieout.plans.verdicts import reviewed_accounts
 from tieout.queries import reconciliation as queries
+from tieout.scratch import stage
 from tieout.sources.layouts import LAYOUTS, MissingColumnsError
 from tieout.sources.results import Result
+from tieout.sources.xlsx_reader import sheet_names
 
 USAGE_ROWS = [
     ("ID1", "ACME", "Ann Lee", "ann@a.example", "K1", "Active"),
@@ -108,6 +115,76 @@ def test_an_empty_crm_leaves_every_account_unmatched(example):
     assert_same_rows(accounts.select(*EVIDENCE[1:]), [(None, False, False, None)] * 7)
 
 
+@pytest.mark.parametrize(
+    "match",
+    [reconcile_contacts, lambda usage, roles, crm: match_by_keys(usage_accounts(usage, roles), crm_accounts(crm))],
+    ids=["e-mail", "license"],
+)
+def test_six_thousand_rows_a_side_on_one_key_are_joined_by_many_tasks(spark, match):
+    def export(layout):
+        shared = {"contact_email": "'-'", "license_key": "'K'", "user_role": "'Admin'"}
+        own = f"concat('{layout.kind}', id)"
+        values = (f"{shared.get(column, own)} as {column}" for column in layout.columns)
+        return stage(spark.range(6000).selectExpr(*values), "export")
+
+    per_task = match(*map(export, LAYOUTS)).groupBy(F.spark_partition_id()).count()
+    total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert total == 6000 * 6000 and most <= total / 3
+
+
+def test_verdicts_withdraw_and_add_name_matches_but_leave_key_matches(spark, example):
+    reviews = [
+        (1, "ACME", "Acme", False, 1),
+        (2, "Hooli", "Hooli", True, 1),
+        (3, "Hooli", "Hooli", False, 1),
+        (4, "Hooli", "Hooli", None, 2),
+        (6, "Zzz", "Nano", False, 1),
+        (5, "Zzz", "Nano", True, 2),
+        (7, "Globex", "Nano", True, 1),
+        (8, None, "Nano", True, 1),
+    ]
+    schema = "review_id long, usage_name string, crm_name string, same_company boolean, reviewed_at int"
+    expected = [
+        ("ACME", "ID1", True, True, 25, False),
+        *[("Globex", "ID2", False, True, 71, None)] * 2,
+        ("Initech, Inc.", "ID3", False, False, 96, None),
+        ("Hooli", None, False, False, None, None),
+        ("Zzz", "ID6", False, False, 0, True),
+        (None, None, False, False, None, None),
+    ]
+    assert_same_rows(reviewed_accounts(*example, frame(spark, reviews, schema)).select(*EVIDENCE, "verdict"), expected)
+
+
+def test_each_office_gets_a_workbook_from_its_own_latest_usable_files(spark, tmp_path):
+    def upload(name, layout, rows, day=2):
+        content = b"cut off" if rows is None else workbook(sheet([layout.headers.values(), *rows]))
+        return name, datetime(2025, 1, day, tzinfo=UTC), layout.kind, content
+
+    usage, roles, crm = LAYOUTS
+    files = [
+        *(upload("office 07 week 9.xlsx", layout, rows) for layout, rows in zip(LAYOUTS, EXAMPLE)),
+        upload("07.xlsx", usage, USAGE_ROWS[:1], day=1),
+        upload("07.xlsx", crm, None, day=3),
+        *(upload("7.xlsx", layout, rows) for layout, rows in zip(LAYOUTS, (USAGE_ROWS, ROLE_ROWS[:4], []))),
+        upload("8.xlsx", roles, ROLE_ROWS),
+        upload("no office.xlsx", crm, CRM_ROWS),
+    ]
+    schema = "file_id long, file_name string, uploaded_at timestamp, export_kind string, content binary"
+    uploads = frame(spark, [(number, *file) for number, file in enumerate(files)], schema)
+    (tmp_path / "07.xlsx").write_text("an earlier run")
+    (tmp_path / "9.xlsx").write_text("someone else's")
+    delivered = reconcile_offices(uploads, str(tmp_path))
+
+    accounts, contacts = delivered.tables[ACCOUNTS], delivered.tables[CONTACTS]
+    assert_same_rows(accounts.where("office = '07'").select(*EVIDENCE), EXPECTED_ACCOUNTS)
+    assert_same_rows(contacts.where("office = '07'").select("usage_contact_name", "crm_account_id"), EXPECTED_CONTACTS)
+    others = accounts.where("office != '07'").select("office", "row_index", "crm_account_id")
+    assert_same_rows(others, [("7", index, None) for index in range(4)])
+    assert_same_rows(delivered.incomplete, [("8", "usage; crm")])
+    assert sorted(path.name for path in tmp_path.rglob("*.xlsx")) == ["07.xlsx", "7.xlsx", "9.xlsx"]
+    assert sheet_names((tmp_path / "07.xlsx").read_bytes()) == [ACCOUNTS, CONTACTS]
+
+
 def test_pandas_semantics_repeat_shared_names_and_match_a_missing_one(example):
     rows = parity.accounts_with_copies(*example).where("copies > 1 or usage_company_name is null")
     expected = [("ID4", 100, 2), ("ID5", 100, 2), ("ID6", 86, 1)]

@@ -52,15 +52,15 @@ def test_a_table_name_cannot_lead_out_of_the_location(spark, rows, tmp_path):
         Result(spark, tmp_path).save({"../A": rows()})
 
 
-@pytest.mark.parametrize("most_folders", [2, 24])
-def test_merges_replace_add_and_remove_by_key(spark, rows, tmp_path, monkeypatch, most_folders):
-    monkeypatch.setattr(results, "MOST_FOLDERS", most_folders)
+@pytest.mark.parametrize("most_writes", [2, 24])
+def test_merges_replace_add_and_remove_by_key(spark, rows, tmp_path, monkeypatch, most_writes):
+    monkeypatch.setattr(results, "MOST_WRITES", most_writes)
     result = Result(spark, tmp_path)
     for values in ([("a", 1), ("b", 1), (None, 1), ("c", 1)], [("a", None), (None, 2)], [("b", None)], [("a", 3)]):
         result.update({"T": Merge(rows(*values).withColumn(DELETED, F.isnull("value")), ["key"])})
     expected = [("a", 3), (None, 2), ("c", 1)]
     assert_same_rows(Result(spark, tmp_path).read("T"), expected)
-    assert_same_rows(spark.read.parquet(*result.compact("T").folders("T")), expected)
+    assert_same_rows(spark.read.parquet(result.compact().path("T")), expected)
 
 
 def test_a_repeated_batch_is_not_added_twice(spark, rows, tmp_path):
@@ -71,19 +71,45 @@ def test_a_repeated_batch_is_not_added_twice(spark, rows, tmp_path):
         Result(spark, tmp_path).update({"T": Append(rows())}, 0)
 
 
-def test_pruning_removes_only_what_the_same_object_wrote(spark, rows, tmp_path):
-    (tmp_path / "T").mkdir()
-    (tmp_path / "T" / "mine.txt").write_text("keep")
-    [earlier] = Result(spark, tmp_path).save({"T": rows(("a", 1))}).folders("T")
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "xlsx"])
+def test_a_rerun_leaves_only_its_own_rows_at_the_same_path(spark, rows, tmp_path, file_format):
+    foreign = [tmp_path / "notes.txt", tmp_path / "T" / "_mine.txt"]
+    for path in foreign:
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("keep")
+    Result(spark, tmp_path).save({"T": rows(("a", 1), ("b", 1)), "Gone": rows(("c", 1))}, file_format=file_format)
+    Result(spark, tmp_path).save({"T": rows(("a", 2))}, file_format=file_format)
+
+    [file] = tmp_path.rglob(f"*.{file_format}")
+    assert file.parent == tmp_path / "T" and all(path.exists() for path in foreign)
+    assert_same_rows(Result(spark, tmp_path).read("T").select("key", "value"), [("a", 2)])
+    if file_format == "parquet":
+        assert_same_rows(spark.read.parquet(str(tmp_path / "T")), [("a", 2)])
+
+
+def test_a_run_that_stops_after_its_commit_is_completed_by_the_next(spark, rows, tmp_path, monkeypatch):
+    Result(spark, tmp_path).save({"T": rows(("a", 1))})
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Result, "_settle", lambda _: None)
+        Result(spark, tmp_path).save({"T": rows(("a", 2))})
+    assert_same_rows(Result(spark, tmp_path).read("T"), [("a", 2)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
+def test_drafts_of_a_run_that_stops_before_its_commit_are_set_aside(spark, rows, tmp_path, monkeypatch):
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Result, "_commit", lambda *_: None)
+        Result(spark, tmp_path).save({"T": rows(("a", 1))}, file_format="csv")
+    Result(spark, tmp_path).save({"T": rows(("a", 2))}, file_format="csv")
+    assert [file.read_text() for file in tmp_path.rglob("*.csv")] == ["key,value\na,2\n"]
+
+
+def test_only_files_that_the_same_object_wrote_are_ever_removed(spark, rows, tmp_path):
+    Result(spark, tmp_path).save({"T": rows(("a", 1))}, file_format="csv")
     result = Result(spark, tmp_path)
-    [replaced] = result.save({"T": rows(("a", 2))}).folders("T")
-    result.save({"T": rows(("a", 3))}).prune(keep_versions=1)
-    assert local(replaced).exists()
-    result.prune()
-    assert not local(replaced).exists()
-    assert (tmp_path / "T" / "mine.txt").exists()
-    assert result.superseded() == [earlier]
-    assert_same_rows(Result(spark, tmp_path).read("T"), [("a", 3)])
+    for value in (2, 3):
+        result.save({"T": rows(("a", value))}, file_format="csv")
+    assert [file.read_text() for file in tmp_path.glob("_superseded/T/v*")] == ["key,value\na,1\n"]
 
 
 def test_stages_lie_in_the_checkpoint_folder_until_their_scope_ends(spark, rows):

@@ -6,16 +6,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.samples import text_frame
+from tieout.operators import similar_names, skew
 from tieout.plans import incremental, key_repair
 from tieout.plans.accounts import USAGE_ACCOUNT
 from tieout.plans.incremental import CRM_TABLE, current_crm, editable_crm, merges_for, take_in_changes
-from tieout.plans.reconciliation import ACCOUNTS, QUARANTINE
+from tieout.plans.reconciliation import ACCOUNTS, CONTACTS, QUARANTINE, reconcile
 from tieout.queries import changes, reconciliation, streams
+from tieout.scratch import stage
 from tieout.sources.exports import Exports
-from tieout.sources.layouts import USAGE
+from tieout.sources.layouts import ROLES, USAGE
 from tieout.sources.results import Result
 from tieout.sources.workbooks import Intake
-from tieout.streaming import intake
+from tieout.streaming import intake, matching
 
 
 def run_with_stops(query, spark, folder, location, monkeypatch):
@@ -46,10 +49,10 @@ def run_with_stops(query, spark, folder, location, monkeypatch):
         "stream_distinct_usage",
         "stream_eligible_usage",
         "stream_daily_match_rate",
-        pytest.param("stream_reconcile_accounts", marks=pytest.mark.thorough),
-        pytest.param("stream_reconcile_contacts", marks=pytest.mark.thorough),
-        pytest.param("stream_crm_changes_to_contacts", marks=pytest.mark.thorough),
-        pytest.param("stream_license_status", marks=pytest.mark.thorough),
+        "stream_reconcile_accounts",
+        "stream_reconcile_contacts",
+        "stream_crm_changes_to_contacts",
+        "stream_license_status",
     ],
 )
 def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, awkward_exports, tmp_path, monkeypatch, name):
@@ -87,6 +90,50 @@ def test_a_live_stream_takes_in_new_files_and_leaves_the_session_as_it_was(spark
     assert spark.conf.getAll == settings
 
 
+def test_a_stream_of_accounts_sketches_the_names_of_the_crm_once(spark, awkward_exports, monkeypatch):
+    sketch, sides = similar_names.with_sketches, []
+
+    def recording(names):
+        sides.append({row.side for row in names.collect()} if "side" in names.columns else "crm")
+        return sketch(names)
+
+    monkeypatch.setattr(similar_names, "with_sketches", recording)
+    streams.stream_reconcile_accounts(spark, awkward_exports)
+    assert sides == ["crm", *[{similar_names.LEFT}] * 3]
+
+
+def test_a_license_that_turns_hot_in_the_last_batch_is_spread(spark, as_if_large, tmp_path, monkeypatch):
+    assign, spread = skew.assign_cells, set()
+
+    def recording(left, right, on, grids):
+        spread.update(row[:2] for row in grids.collect())
+        return assign(left, right, on, grids)
+
+    def deliver(name, rows, layout):
+        table = text_frame(spark, rows, layout.columns)
+        table.write.mode("append").parquet(str(tmp_path / name))
+        return spark.readStream.schema(table.schema).parquet(str(tmp_path / name))
+
+    monkeypatch.setattr(skew, "assign_cells", recording)
+    roles, result = deliver("roles", [("K", "Admin")], ROLES), Result(spark, tmp_path / "result")
+    for numbers, expected in ((range(1), set()), (range(1, 41), {("K", 10)})):
+        usage = deliver("usage", [(str(number), None, None, None, "K", None) for number in numbers], USAGE)
+        matching.append_eligible_usage(usage, roles, result).awaitTermination()
+        assert spread == expected
+    assert result.read(matching.ELIGIBLE).count() == 41
+
+
+def test_edits_to_a_whole_reconciliation_equal_a_fresh_run_and_leave_no_gaps(spark, awkward_exports, tmp_path):
+    exports = Exports(spark, awkward_exports)
+    result = reconcile(exports.usage, exports.roles, exports.crm, str(tmp_path))
+    take_in_changes(result.save({CRM_TABLE: editable_crm(exports.crm)}, keep_others=True), exports.crm_changes)
+    fresh = {ACCOUNTS: changes.INCREMENTAL_RECONCILE_ACCOUNTS_SQL, CONTACTS: streams.STREAM_CRM_CHANGES_TO_CONTACTS_SQL}
+    for name, sql in fresh.items():
+        rows = spark.read.parquet(str(tmp_path / name))
+        assert_matches_sql(rows.drop("row_index"), sql, awkward_exports)
+        assert_same_rows(rows.select("row_index"), zip(range(rows.count())))
+
+
 def test_older_edits_that_arrive_later_change_nothing(spark, awkward_exports, tmp_path):
     exports = Exports(spark, awkward_exports)
     result = Result(spark, tmp_path).save({CRM_TABLE: editable_crm(exports.crm)})
@@ -116,7 +163,8 @@ def test_a_backfill_changes_only_ids_and_only_once(spark, awkward_exports, tmp_p
     usage = Exports(spark, awkward_exports).usage
     result = key_repair.store_usage(usage, Result(spark, tmp_path))
     corrections = key_repair.id_corrections(reconciliation.reconcile_accounts(spark, awkward_exports))
-    once, twice = (key_repair.backfill_account_ids(result, corrections).read(key_repair.USAGE_TABLE) for _ in range(2))
+    once = stage(key_repair.backfill_account_ids(result, corrections).read(key_repair.USAGE_TABLE), "once")
+    twice = key_repair.backfill_account_ids(result, corrections).read(key_repair.USAGE_TABLE)
     assert not once.where("not account_id <=> previous_account_id").isEmpty()
     assert once.exceptAll(twice).isEmpty()
     assert usage.drop("account_id").exceptAll(twice.drop("account_id", "previous_account_id")).isEmpty()

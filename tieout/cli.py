@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     result = _reconcile(spark, options) if options.command == "reconcile" else _run(spark, options)
     for name in result.names:
-        print(f"{name}: {result.folders(name)[0]}")
+        print(f"{name}: {result.path(name)}")
 
 
 def ready_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -52,8 +52,8 @@ def _reconcile(spark: SparkSession, options: argparse.Namespace) -> Result:
     if options.input_format == "xlsx":
         files = (workbook_files(spark, path, layout.kind) for path, layout in zip(paths, layouts))
         return reconcile_workbooks(*files, *settings, layouts=layouts)
-    tables = (layout.rename(read_export(spark, path, options.input_format)) for path, layout in zip(paths, layouts))
-    return reconcile(*tables, *settings)
+    tables = (read_export(spark, path, options.input_format, not options.one_line_per_row) for path in paths)
+    return reconcile(*(layout.rename(table) for table, layout in zip(tables, layouts)), *settings)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Result:
@@ -81,6 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     for layout in LAYOUTS:
         job.add_argument(f"--{layout.kind}", required=True, help=f"the {layout.kind} export: a file, folder or glob")
     job.add_argument("--input-format", choices=("xlsx", "parquet", "csv", "json", "orc"), default="xlsx")
+    job.add_argument(
+        "--one-line-per-row",
+        action="store_true",
+        help="no CSV value holds a line break, so that many tasks can share one large file",
+    )
     job.add_argument(
         "--threshold",
         type=int,

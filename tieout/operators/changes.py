@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.ranking import with_row_index
+from tieout.operators.skew import equi_join
+from tieout.scratch import stage
+
 DELETED = "_deleted"
 
 
@@ -34,3 +38,22 @@ def table_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
         .selectExpr("coalesce(new, old) as row", f"new is null as {DELETED}")
         .select("row.*", DELETED)
     )
+
+
+def with_gapless_numbers(stored: DataFrame, changes: DataFrame, key: Sequence[str], index: str) -> DataFrame:
+    """Add the row number ``index`` to :func:`table_changes`, so that ``stored`` still counts from 0 without gaps.
+
+    Rows keep their numbers where they can. New rows, and rows beyond the new end, take the numbers that are free.
+    """
+    changes = stage(equi_join(changes, stored.select(*key, index), key, "left", nulls_match=True), "changes")
+    number, deleted, size = F.col(index), F.col(DELETED), stored.count()
+    added, removed = changes.agg(F.count_if(F.isnull(number)), F.count_if(deleted)).first()
+    new_size = size + added - removed
+
+    stranded = stored.where(number >= new_size).join(changes, index, "anti").withColumn(DELETED, F.lit(False))
+    must_move = ~deleted & (F.isnull(number) | (number >= new_size))
+    movers = changes.where(must_move).unionByName(stranded).drop(index)
+    vacated = changes.where(deleted & (number < new_size)).select(index)
+    free = vacated.union(stored.sparkSession.range(size, max(size, new_size)))
+    moved = with_row_index(movers, name="_turn").join(with_row_index(free, name="_turn"), "_turn").drop("_turn")
+    return changes.where(~must_move).unionByName(moved)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tieout.operators.skew import lookup_join
 from tieout.scratch import stage
 
+INDEX = "row_index"
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
@@ -26,7 +27,7 @@ def top_per_group(
     return df.withColumn(rank, position).where(F.col(rank) <= k)
 
 
-def with_row_index(df: DataFrame, order: Sequence[str] = (), name: str = "row_index") -> DataFrame:
+def with_row_index(df: DataFrame, order: Sequence[str] = (), name: str = INDEX) -> DataFrame:
     """Put a row number first that runs from 0 without gaps, following ``order`` if one is given.
 
     Each task numbers its own rows, and the numbers are stored before they are used, so running a task again

@@ -21,11 +21,17 @@ def prefixed(prefix: str, columns: Sequence[str]) -> list[str]:
     return [f"{prefix}_{column}" for column in columns]
 
 
-def entities(df: DataFrame, columns: Sequence[str], prefix: str, order: str | None = None) -> DataFrame:
-    """The distinct combinations of ``columns``, named with ``prefix``, each with its lowest ``order`` if given."""
+def entities(
+    df: DataFrame, columns: Sequence[str], prefix: str, order: str | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct combinations of ``columns``, named with ``prefix``, each with its lowest ``order`` if given.
+
+    They are distinct for each value of the columns ``within``, which keep their names.
+    """
+    names = [*prefixed(prefix, columns), *within]
     if order is None:
-        return df.select(*columns).distinct().toDF(*prefixed(prefix, columns))
-    return df.groupBy(*columns).agg(F.min(order)).toDF(*prefixed(prefix, [*columns, order]))
+        return df.select(*columns, *within).distinct().toDF(*names)
+    return df.groupBy(*columns, *within).agg(F.min(order)).toDF(*names, f"{prefix}_{order}")
 
 
 def nest_groups(df: DataFrame, prefixes: Sequence[str]) -> DataFrame:
@@ -60,13 +66,14 @@ def column_widths(df: DataFrame, min_width: float = MIN_WIDTH, max_width: float
                 F.greatest(F.max(longest_line), F.lit(len(name))).alias("longest_line"),
             )
         )
+    lengths = df.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
+    widths = {"width": "longest_text", "wrapped_width": "longest_line"}
+    return lengths.withColumns({name: display_width(F.col(of), min_width, max_width) for name, of in widths.items()})
 
-    def width(length: str) -> Column:
-        wanted = F.col(length) * WIDTH_PER_CHARACTER + WIDTH_PADDING
-        return F.least(F.greatest(wanted, F.lit(min_width)), F.lit(max_width))
 
-    lengths = df.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
-    return lengths.withColumns({"width": width("longest_text"), "wrapped_width": width("longest_line")})
+def display_width(length: Column, min_width: float = MIN_WIDTH, max_width: float = MAX_WIDTH) -> Column:
+    """The width of a spreadsheet column for texts of up to ``length`` characters."""
+    return F.least(F.greatest(length * WIDTH_PER_CHARACTER + WIDTH_PADDING, F.lit(min_width)), F.lit(max_width))
 
 
 def _cells(value: Column, name: str, data_type: DataType) -> Iterator[Column]:

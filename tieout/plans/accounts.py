@@ -1,12 +1,18 @@
-"""The Accounts result: each eligible usage account against the CRM by id, else license key, else name."""
+"""The Accounts result: each eligible usage account against the CRM by id, else license key, else name.
+
+Where a function takes ``within``, these columns of all inputs mark groups, such as offices, that are matched apart.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.concurrency import together
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold, similarity
 from tieout.functions.text import agrees
 from tieout.operators.cascade import NO_RULE, RULE, Rule, cascade_join
-from tieout.operators.fuzzy_join import fuzzy_candidates, fuzzy_join
+from tieout.operators.fuzzy_join import fuzzy_candidates, fuzzy_join, name_index
 from tieout.operators.shaping import entities, prefixed
 from tieout.plans.eligibility import eligible_usage
 from tieout.scratch import stage
@@ -25,34 +31,55 @@ STAGES = (*KEY_RULES, "name", "unmatched")
 
 
 def reconcile_accounts(
-    usage: DataFrame, roles: DataFrame, crm: DataFrame, threshold: int = DEFAULT_THRESHOLD
+    usage: DataFrame, roles: DataFrame, crm: DataFrame, threshold: int = DEFAULT_THRESHOLD, within: Sequence[str] = ()
 ) -> DataFrame:
     """Match every eligible usage account to the CRM, from the three exports. See :func:`match_accounts`."""
     check_threshold(threshold)
-    return match_accounts(usage_accounts(usage, roles), crm_accounts(crm), threshold)
+    accounts, known = together(
+        usage.sparkSession,
+        lambda: stage(usage_accounts(usage, roles, within=within), "usage-accounts"),
+        lambda: crm_accounts(crm, within),
+    )
+    return match_accounts(accounts, known, threshold, within)
 
 
-def usage_accounts(usage: DataFrame, roles: DataFrame, *, nulls_match: bool = False) -> DataFrame:
+def usage_accounts(
+    usage: DataFrame, roles: DataFrame, *, nulls_match: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
     """The distinct eligible accounts, as ``usage_`` columns."""
-    return eligible_usage(usage, roles, USAGE_GRAIN, nulls_match=nulls_match).toDF(*USAGE_ACCOUNT)
+    eligible = eligible_usage(usage, roles, USAGE_GRAIN, nulls_match=nulls_match, within=within)
+    return eligible.toDF(*USAGE_ACCOUNT, *within)
 
 
-def crm_accounts(crm: DataFrame) -> DataFrame:
+def crm_accounts(crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The distinct CRM accounts as staged ``crm_`` columns, with their first ``row_id`` if the export has one."""
     order = ["row_id"] if "row_id" in crm.columns else []
-    return stage(entities(CRM.conform(crm, *order), CRM_GRAIN, "crm", *order), "crm-accounts")
+    return stage(entities(CRM.conform(crm, *order, *within), CRM_GRAIN, "crm", *order, within=within), "crm-accounts")
 
 
-def match_by_keys(accounts: DataFrame, crm: DataFrame) -> DataFrame:
+def crm_name_index(crm: DataFrame) -> DataFrame:
+    """The names of :func:`crm_accounts` as the ``index`` for matching many batches of accounts to them."""
+    return name_index(crm, "crm_company_name")
+
+
+def match_by_keys(accounts: DataFrame, crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Apply the exact rules only. ``match_rule`` is ``account_id``, ``license_key`` or ``none``."""
-    crm = crm.select(*CRM_ACCOUNT)
-    return cascade_join(accounts, [Rule(key, crm, {f"usage_{key}": f"crm_{key}"}) for key in KEY_RULES])
+    crm, group = crm.select(*CRM_ACCOUNT, *within), dict(zip(within, within))
+    return cascade_join(accounts, [Rule(key, crm, {f"usage_{key}": f"crm_{key}", **group}) for key in KEY_RULES])
 
 
-def match_by_name(rows: DataFrame, crm: DataFrame, threshold: int, name: str = "usage_company_name") -> DataFrame:
+def match_by_name(
+    rows: DataFrame,
+    crm: DataFrame,
+    threshold: int,
+    name: str = "usage_company_name",
+    within: Sequence[str] = (),
+    index: DataFrame | None = None,
+) -> DataFrame:
     """Apply the name rule. Ties for the last places go to the earlier CRM row, or else to the lower name."""
     order = _source_order(crm)
-    return fuzzy_join(rows, crm, name, "crm_company_name", threshold=threshold, order_by=order).drop(*order)
+    options = {"threshold": threshold, "order_by": order, "within": within, "index": index}
+    return fuzzy_join(rows, crm, name, "crm_company_name", **options).drop(*order)
 
 
 def name_candidates(rows: DataFrame, crm: DataFrame, threshold: int) -> DataFrame:
@@ -61,19 +88,25 @@ def name_candidates(rows: DataFrame, crm: DataFrame, threshold: int) -> DataFram
     return fuzzy_candidates(rows, crm, *names, threshold=threshold, order_by=_source_order(crm))
 
 
-def match_accounts(accounts: DataFrame, crm: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def match_accounts(
+    accounts: DataFrame,
+    crm: DataFrame,
+    threshold: int = DEFAULT_THRESHOLD,
+    within: Sequence[str] = (),
+    index: DataFrame | None = None,
+) -> DataFrame:
     """Match :func:`usage_accounts` to :func:`crm_accounts`: one row per hit, or one with nulls for no hit.
 
     An account stops at the first rule with hits: equal id, equal license key, or one of the ten most similar
     names at ``threshold`` or above. Only accounts that no key settles pay for the name search.
     """
-    by_key, remainder = split_by_keys(accounts, crm)
-    return with_evidence(by_key, match_by_name(remainder, crm, threshold))
+    by_key, remainder = split_by_keys(accounts, crm, within)
+    return with_evidence(by_key, match_by_name(remainder, crm, threshold, within=within, index=index), *within)
 
 
-def split_by_keys(accounts: DataFrame, crm: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(accounts: DataFrame, crm: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The hits of :func:`match_by_keys`, and the accounts that are left for the name rule."""
-    outcome = stage(match_by_keys(accounts, crm), "key-matches")
+    outcome = stage(match_by_keys(accounts, crm, within), "key-matches")
     missed = F.col(RULE) == NO_RULE
     return outcome.where(~missed), outcome.where(missed).select(*accounts.columns)
 

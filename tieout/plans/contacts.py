@@ -1,11 +1,13 @@
 """The Contacts result: each eligible usage contact against the CRM by exact e-mail."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tieout.operators.shaping import entities, prefixed
 from tieout.operators.skew import salted_join
 from tieout.plans.eligibility import eligible_usage
-from tieout.scratch import stage_if_large
+from tieout.scratch import stage_together
 from tieout.sources.layouts import CRM
 
 # What makes a row a different contact on each side. On the usage side the role counts too.
@@ -16,27 +18,30 @@ USAGE_CONTACT = prefixed("usage", [*USAGE_GRAIN, "user_role"])
 CRM_CONTACT = prefixed("crm", CRM_GRAIN)
 
 
-def reconcile_contacts(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> DataFrame:
+def reconcile_contacts(usage: DataFrame, roles: DataFrame, crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Match every eligible usage contact to the CRM, from the three exports. See :func:`match_contacts`."""
-    return match_contacts(
-        stage_if_large(usage_contacts(usage, roles), "usage-contacts"),
-        stage_if_large(crm_contacts(crm), "crm-contacts"),
-    )
+    sides = stage_together(contacts=usage_contacts(usage, roles, within=within), crm=crm_contacts(crm, within))
+    return match_contacts(*sides, within)
 
 
-def usage_contacts(usage: DataFrame, roles: DataFrame, *, nulls_match: bool = False) -> DataFrame:
+def usage_contacts(
+    usage: DataFrame, roles: DataFrame, *, nulls_match: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
     """The distinct eligible contacts, as ``usage_`` columns."""
-    return eligible_usage(usage, roles, USAGE_GRAIN, nulls_match=nulls_match).toDF(*USAGE_CONTACT)
+    eligible = eligible_usage(usage, roles, USAGE_GRAIN, nulls_match=nulls_match, within=within)
+    return eligible.toDF(*USAGE_CONTACT, *within)
 
 
-def crm_contacts(crm: DataFrame) -> DataFrame:
+def crm_contacts(crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The distinct CRM contacts, as ``crm_`` columns."""
-    return entities(CRM.conform(crm), CRM_GRAIN, "crm")
+    return entities(CRM.conform(crm, *within), CRM_GRAIN, "crm", within=within)
 
 
-def match_contacts(contacts: DataFrame, crm: DataFrame) -> DataFrame:
+def match_contacts(contacts: DataFrame, crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per usage contact and CRM contact with the same e-mail, or one with nulls for no match.
 
-    Case and padding matter, a null e-mail matches nothing, and accounts play no part.
+    Case and padding matter, a null e-mail matches nothing, and accounts play no part. Contacts must also agree on
+    the columns ``within``, which come last.
     """
-    return salted_join(contacts, crm, {"usage_contact_email": "crm_contact_email"}, "left")
+    keys = {"usage_contact_email": "crm_contact_email", **dict(zip(within, within))}
+    return salted_join(contacts, crm, keys, "left").select(*USAGE_CONTACT, *CRM_CONTACT, *within)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import lookup_join, salted_join
+from tieout.operators.skew import lookup_join
 from tieout.scratch import stage_if_large
 from tieout.sources.layouts import ROLES, USAGE
 
@@ -18,26 +18,32 @@ def is_kept_role() -> Column:
     return F.isnotnull("user_role") & (F.col("user_role") != REGULAR_USER)
 
 
-def kept_roles(roles: DataFrame) -> DataFrame:
-    """The distinct ``(license_key, user_role)`` that make usage eligible."""
-    return ROLES.conform(roles).where(is_kept_role()).distinct()
+def kept_roles(roles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The distinct ``(license_key, user_role)`` that make usage eligible, followed by the columns ``within``."""
+    return ROLES.conform(roles, *within).where(is_kept_role()).distinct()
 
 
 def eligible_usage(
-    usage: DataFrame, roles: DataFrame, columns: Sequence[str] = tuple(USAGE.columns), *, nulls_match: bool = False
+    usage: DataFrame,
+    roles: DataFrame,
+    columns: Sequence[str] = tuple(USAGE.columns),
+    *,
+    nulls_match: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The distinct ``columns`` of eligible usage, once for each kept ``user_role`` of the license.
 
     Both sides lose their repeats before the join, so a license with many rows in each multiplies only by its
-    few roles. With ``nulls_match``, usage without a license joins the roles without one.
+    few roles. With ``nulls_match``, usage without a license joins the roles without one. Usage and
+    roles must agree on the columns ``within``, which come last.
     """
-    rows = USAGE.conform(usage).select(*dict.fromkeys([*columns, "license_key"])).distinct()
-    joined = salted_join(
+    rows = USAGE.conform(usage, *within).select(*dict.fromkeys([*columns, "license_key", *within])).distinct()
+    joined = lookup_join(
         stage_if_large(rows, "usage"),
-        stage_if_large(kept_roles(roles), "roles"),
-        "license_key",
+        stage_if_large(kept_roles(roles, within), "roles"),
+        ["license_key", *within],
         nulls_match=nulls_match,
-    ).select(*columns, "user_role")
+    ).select(*columns, "user_role", *within)
     return joined if "license_key" in columns else joined.distinct()
 
 

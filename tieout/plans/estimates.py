@@ -68,11 +68,6 @@ def hot_keys(usage: DataFrame, share: float = 0.01, columns: Sequence[str] = HOT
     )
 
 
-def hot_licenses(usage: DataFrame) -> list[str]:
-    """The licenses among :func:`hot_keys`. Fewer than 200 values can each hold such a share."""
-    return [row.key_value for row in hot_keys(usage, columns=["license_key"]).collect()]
-
-
 def score_quantiles(usage: DataFrame, crm: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Percentiles of the name score among the distinct name pairs that each key links.
 

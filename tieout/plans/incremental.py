@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
 from tieout.operators.best_names import leading_pairs
-from tieout.operators.changes import latest_per_key, table_changes
+from tieout.operators.changes import latest_per_key, table_changes, with_gapless_numbers
+from tieout.operators.ranking import INDEX
 from tieout.operators.skew import lookup_join, with_presence
 from tieout.plans.accounts import CRM_ACCOUNT, CRM_GRAIN, KEY_RULES, USAGE_ACCOUNT, match_accounts
 from tieout.plans.contacts import CRM_CONTACT, USAGE_CONTACT, crm_contacts, match_contacts
@@ -41,12 +42,16 @@ def edited_crm(crm: DataFrame, changes: DataFrame) -> DataFrame:
     return _versions(rows, _newer_edits(rows, changes)).where("after").select("row_id", *CRM.columns)
 
 
-def take_in_changes(result: Result, changes: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Result:
+def take_in_changes(
+    result: Result, changes: DataFrame, threshold: int = DEFAULT_THRESHOLD, compact: bool = True
+) -> Result:
     """Merge upserts and deletes into the table Crm, and into Accounts and Contacts where ``result`` has them.
 
     All tables change together. ``threshold`` must be the one that the stored Accounts were matched with.
+    Without ``compact`` only the changed rows are written, and plain readers see them after a later compaction.
     """
-    return result.update(merges_for(result, changes, threshold))
+    result.update(merges_for(result, changes, threshold))
+    return result.compact() if compact else result
 
 
 def merges_for(result: Result, changes: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> dict[str, Merge]:
@@ -108,8 +113,7 @@ def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int)
 
     remaining = crm.where("crm_row_id is not null").drop("was")
     fresh = match_accounts(stale.select(*USAGE_ACCOUNT).distinct(), remaining, threshold)
-    key = [*USAGE_ACCOUNT, *CRM_ACCOUNT]
-    return Merge(table_changes(stale, fresh, key), key)
+    return _merge(accounts, stale, fresh, [*USAGE_ACCOUNT, *CRM_ACCOUNT])
 
 
 def _rematch_contacts(contacts: DataFrame, versions: DataFrame) -> Merge:
@@ -118,5 +122,9 @@ def _rematch_contacts(contacts: DataFrame, versions: DataFrame) -> Merge:
     stale = stage(lookup_join(contacts, edited, {"usage_contact_email": "contact_email"}, "semi"), "stale-contacts")
     remaining = crm_contacts(lookup_join(versions.where("after"), edited, "contact_email", "semi"))
     fresh = match_contacts(stale.select(*USAGE_CONTACT).distinct(), remaining)
-    key = [*USAGE_CONTACT, *CRM_CONTACT]
-    return Merge(table_changes(stale, fresh, key), key)
+    return _merge(contacts, stale, fresh, [*USAGE_CONTACT, *CRM_CONTACT])
+
+
+def _merge(stored: DataFrame, stale: DataFrame, fresh: DataFrame, key: list[str]) -> Merge:
+    changes = table_changes(stale, fresh, key)
+    return Merge(with_gapless_numbers(stored, changes, key, INDEX) if INDEX in stored.columns else changes, key)

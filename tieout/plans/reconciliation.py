@@ -1,7 +1,6 @@
 """The whole job: three inputs in, the tables Accounts and Contacts out."""
 
 import logging
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tieout.plans.accounts import reconcile_accounts
 from tieout.plans.contacts import reconcile_contacts
 from tieout.sources.layouts import LAYOUTS, Layout
 from tieout.sources.results import Result
-from tieout.sources.workbooks import MISSING_MARKS, Intake
+from tieout.sources.workbooks import Intake
 
 ACCOUNTS = "Accounts"
 CONTACTS = "Contacts"
@@ -55,7 +54,6 @@ def reconcile_workbooks(
     file_format: str = "parquet",
     *,
     layouts: tuple[Layout, Layout, Layout] = LAYOUTS,
-    missing_marks: Collection[str] = MISSING_MARKS,
 ) -> Result:
     """:func:`reconcile` from three frames of spreadsheets, each with the columns ``file_id`` and ``content``.
 
@@ -67,7 +65,7 @@ def reconcile_workbooks(
         files.select("file_id", F.lit(layout.kind).alias("export_kind"), "content")
         for files, layout in zip((usage_files, role_files, crm_files), layouts)
     )
-    intake = Intake.of(usage_files.union(role_files).union(crm_files), layouts, missing_marks)
+    intake = Intake.of(usage_files.union(role_files).union(crm_files), layouts)
     quarantine(intake.unusable(), f"{location}/_intake")
     usage, roles, crm = map(intake.rows, layouts)
     crm = crm.withColumn("row_id", F.struct("file_id", "sheet_row"))
@@ -78,7 +76,7 @@ def quarantine(unusable: DataFrame, location: str) -> Result:
     """Save the unusable files of an intake as the table Quarantine, and log a warning if there are any."""
     result = Result(unusable.sparkSession, location).save({QUARANTINE: unusable})
     if count := result.read(QUARANTINE).count():
-        _log.warning("%d workbooks were unusable; the reasons are in %s", count, result.folders(QUARANTINE)[0])
+        _log.warning("%d workbooks were unusable; the reasons are in %s", count, result.path(QUARANTINE))
     return result
 
 

@@ -95,7 +95,7 @@ def backfill_account_ids(spark: SparkSession, folder: str, location: str | None
     result = Result(spark, location or fresh_location(spark, "backfill"))
     key_repair.store_usage(Exports(spark, folder).usage, result)
     key_repair.backfill_account_ids(result, key_repair.id_corrections(reconcile_accounts(spark, folder)))
-    return result.read(key_repair.USAGE_TABLE).selectExpr(
+    return result.compact().read(key_repair.USAGE_TABLE).selectExpr(
         "row_id", "previous_account_id", "account_id", "not previous_account_id <=> account_id as changed"
     )
 

@@ -1,10 +1,12 @@
 """The reconciliation itself: its stages, its two results and the whole job."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.cascade import NO_RULE, RULE
-from tieout.plans import accounts, contacts, eligibility, parity, reconciliation
+from tieout.plans import accounts, contacts, eligibility, offices, parity, reconciliation, verdicts
 from tieout.queries import sql_parts as sql
 from tieout.scratch import fresh_location
 from tieout.sources.exports import Exports
@@ -66,7 +68,7 @@ def reconcile_all(spark: SparkSession, folder: str, location: str | None = None)
     """The whole job from the export tables. Returns the saved Accounts and Contacts, stacked."""
     exports = Exports(spark, folder)
     location = location or fresh_location(spark, "reconciliation")
-    return _stacked(reconciliation.reconcile(exports.usage, exports.roles, exports.crm, location))
+    return _stacked(reconciliation.reconcile(exports.usage, exports.roles, exports.crm, location).tables)
 
 
 def reconcile_workbooks(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -74,7 +76,43 @@ def reconcile_workbooks(spark: SparkSession, folder: str, location: str | None =
     uploads = Exports(spark, folder).workbooks
     sources = (uploads.where(F.col("export_kind") == layout.kind) for layout in LAYOUTS)
     location = location or fresh_location(spark, "reconciliation")
-    return _stacked(reconciliation.reconcile_workbooks(*sources, location, WORKBOOK_THRESHOLD))
+    return _stacked(reconciliation.reconcile_workbooks(*sources, location, WORKBOOK_THRESHOLD).tables)
+
+
+def reconcile_office_workbooks(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The whole job for each office on its latest uploads. Returns the rows of all offices' workbooks, stacked."""
+    uploads = Exports(spark, folder).workbooks
+    delivered = offices.reconcile_offices(uploads, location or fresh_location(spark, "offices"))
+    return _stacked(delivered.tables, offices.OFFICE)
+
+
+def apply_review_verdicts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The Accounts result without rejected name matches and with confirmed ones, saved as the table Accounts."""
+    exports = Exports(spark, folder)
+    rows = verdicts.reviewed_accounts(exports.usage, exports.roles, exports.crm, exports.reviews)
+    result = Result(spark, location or fresh_location(spark, "reviewed"))
+    return result.save({reconciliation.ACCOUNTS: rows}, keep_others=True).read(reconciliation.ACCOUNTS)
+
+
+APPLY_REVIEW_VERDICTS_SQL = f"""
+WITH {sql.key_matches()},
+accounts AS MATERIALIZED {sql.accounts()},
+verdicts AS (
+    SELECT usage_name AS usage_company_name, crm_name AS crm_company_name,
+        arg_max(same_company, (reviewed_at, review_id)) AS verdict
+    FROM match_reviews WHERE same_company IS NOT NULL GROUP BY ALL),
+confirmed AS (
+    SELECT remainder.*, crm.* EXCLUDE (crm_row_id), {sql.normalized("usage_company_name")} AS own_form
+    FROM remainder JOIN verdicts USING (usage_company_name) JOIN crm USING (crm_company_name) WHERE verdict),
+hits AS (
+    SELECT accounts.* FROM accounts LEFT JOIN verdicts USING (usage_company_name, crm_company_name)
+    WHERE match_account_id OR match_license_key OR match_fuzzy_ratio IS NOT NULL AND verdict IS NULL
+    UNION ALL SELECT * EXCLUDE (form, own_form), false, false, {sql.score("own_form", "form")} FROM confirmed),
+unmatched AS (FROM remainder EXCEPT SELECT COLUMNS('^usage_') FROM hits)
+SELECT * FROM (
+    FROM hits UNION ALL BY NAME SELECT *, false AS match_account_id, false AS match_license_key FROM unmatched)
+LEFT JOIN verdicts USING (usage_company_name, crm_company_name)
+"""
 
 
 def reconcile_accounts_compat(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,9 +149,9 @@ GROUP BY ALL
 """
 
 
-def _stacked(result: Result) -> DataFrame:
+def _stacked(tables: Mapping[str, DataFrame], *leading: str) -> DataFrame:
     """Both tables as read back, under one set of columns in the order of their groups."""
-    first, second = (result.read(name).withColumn("table_name", F.lit(name)) for name in result.names)
+    first, second = (table.withColumn("table_name", F.lit(name)) for name, table in tables.items())
     rows = first.unionByName(second, allowMissingColumns=True)
     grouped = (column for group in ("usage_", "crm_", "match_") for column in rows.columns if column.startswith(group))
-    return rows.select("table_name", *grouped, "row_index")
+    return rows.select(*leading, "table_name", *grouped, "row_index")

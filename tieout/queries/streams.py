@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans.contacts import reconcile_contacts
-from tieout.plans.estimates import hot_licenses
 from tieout.plans.incremental import CRM_TABLE, editable_crm
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS
 from tieout.queries import sql_parts as sql
@@ -19,7 +18,7 @@ def stream_workbook_intake(spark: SparkSession, folder: str, location: str | Non
     """The distinct rows of usage spreadsheets, taken in as they are uploaded."""
     exports, result = _open(spark, folder, location)
     intake.take_in_workbooks(replay(exports.workbooks, result, "uploads"), result).awaitTermination()
-    return result.read(intake.ROWS)
+    return result.compact().read(intake.ROWS)
 
 
 def stream_distinct_usage(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -27,7 +26,7 @@ def stream_distinct_usage(spark: SparkSession, folder: str, location: str | None
     exports, result = _open(spark, folder, location)
     usage = replay(USAGE.conform(exports.usage, "recorded_at"), result, "usage")
     intake.keep_distinct_usage(usage, result).awaitTermination()
-    return result.read(intake.ROWS)
+    return result.compact().read(intake.ROWS)
 
 
 STREAM_DISTINCT_USAGE_SQL = f"""
@@ -41,7 +40,7 @@ def stream_eligible_usage(spark: SparkSession, folder: str, location: str | None
     exports, result = _open(spark, folder, location)
     usage = replay(USAGE.conform(exports.usage), result, "usage")
     roles = replay(ROLES.conform(exports.roles), result, "roles")
-    matching.append_eligible_usage(usage, roles, result, hot_licenses(exports.usage)).awaitTermination()
+    matching.append_eligible_usage(usage, roles, result).awaitTermination()
     return result.read(matching.ELIGIBLE)
 
 
@@ -63,8 +62,7 @@ def stream_reconcile_contacts(spark: SparkSession, folder: str, location: str |
     """The Contacts result, built up as new usage contacts arrive."""
     exports, result = _open(spark, folder, location)
     usage = replay(USAGE.conform(exports.usage), result, "usage")
-    hot = hot_licenses(exports.usage)
-    matching.append_matched_contacts(usage, exports.roles, exports.crm, result, hot).awaitTermination()
+    matching.append_matched_contacts(usage, exports.roles, exports.crm, result).awaitTermination()
     return result.read(CONTACTS)
 
 
@@ -78,7 +76,7 @@ def stream_crm_changes_to_contacts(spark: SparkSession, folder: str, location: s
         first = reconcile_contacts(exports.usage, exports.roles, exports.crm)
         result.save({CRM_TABLE: editable_crm(exports.crm), CONTACTS: first})
     matching.follow_crm_changes(replay(exports.crm_changes, result, "changes"), result).awaitTermination()
-    return result.read(CONTACTS)
+    return result.compact().read(CONTACTS)
 
 
 STREAM_CRM_CHANGES_TO_CONTACTS_SQL = f"SELECT * FROM {sql.contacts(sql.CHANGED_CRM)}"
@@ -89,7 +87,7 @@ def stream_daily_match_rate(spark: SparkSession, folder: str, location: str | No
     exports, result = _open(spark, folder, location)
     usage = replay(USAGE.conform(exports.usage, "recorded_at"), result, "usage")
     monitoring.track_daily_match_rate(usage, exports.crm, result).awaitTermination()
-    return result.read(monitoring.DAYS)
+    return result.compact().read(monitoring.DAYS)
 
 
 STREAM_DAILY_MATCH_RATE_SQL = """
@@ -110,7 +108,7 @@ def stream_license_status(spark: SparkSession, folder: str, location: str | None
     exports, result = _open(spark, folder, location)
     usage = replay(USAGE.conform(exports.usage, "recorded_at", "row_id"), result, "usage")
     monitoring.track_license_status(usage, exports.crm, result).awaitTermination()
-    return result.read(monitoring.LICENSES)
+    return result.compact().read(monitoring.LICENSES)
 
 
 STREAM_LICENSE_STATUS_SQL = """

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.sources.formats import CSV_DIALECT
 
 
-def read_export(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """An export in any format that Spark reads. CSV needs a header row and stays text, so keys keep their zeros."""
-    options = {"csv": {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}, "json": {"primitivesAsString": True}}
+def read_export(spark: SparkSession, path: str, file_format: str = "parquet", line_breaks: bool = True) -> DataFrame:
+    """An export in any format that Spark reads. CSV needs a header row and stays text, so keys keep their zeros.
+
+    A CSV file whose values may hold ``line_breaks`` cannot be split, and is read by one task.
+    """
+    csv = {**CSV_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
+    options = {"csv": csv, "json": {"primitivesAsString": True}}
     return spark.read.format(file_format).options(**options.get(file_format, {})).load(path)
 
 

@@ -1,14 +1,14 @@
 """The file formats in which a result table can be saved."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.types import StructType
 
-from tieout.operators.ranking import with_row_index
+from tieout.operators.ranking import INDEX, with_row_index
 from tieout.operators.shaping import flatten_for_export
-from tieout.sources.workbook_export import INDEX, read_workbooks, write_workbooks
+from tieout.sources.workbook_export import read_workbooks, write_workbooks
 
 # The dialect that spreadsheets expect: quotes are doubled, and padding is part of the value.
 CSV_DIALECT = {
@@ -22,11 +22,11 @@ CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class FileFormat:
-    """How a table is shaped for a format, written to a new folder under its name, and read from folders."""
+    """How a table is shaped for a format, written to a new folder under its name, and read from a folder."""
 
     prepare: Callable[[DataFrame], DataFrame]
     write: Callable[[DataFrame, str, str], None]
-    read: Callable[[SparkSession, Sequence[str], StructType], DataFrame]
+    read: Callable[[DataFrameReader, str, StructType], DataFrame]
 
 
 def _as_sheet(df: DataFrame) -> DataFrame:
@@ -38,18 +38,16 @@ FORMATS = {
     "parquet": FileFormat(
         prepare=lambda df: df,
         write=lambda df, folder, _name: df.write.parquet(folder),
-        read=lambda spark, folders, schema: spark.read.schema(schema).parquet(*folders),
+        read=lambda reader, folder, schema: reader.schema(schema).parquet(folder),
     ),
     "csv": FileFormat(
         prepare=flatten_for_export,
         write=lambda df, folder, _name: df.write.csv(folder, lineSep="\n", **CSV_DIALECT),
-        read=lambda spark, folders, schema: spark.read.csv(
-            list(folders), schema, multiLine=True, lineSep="\n", **CSV_DIALECT
-        ),
+        read=lambda reader, folder, schema: reader.csv(folder, schema, multiLine=True, lineSep="\n", **CSV_DIALECT),
     ),
     "xlsx": FileFormat(
         prepare=_as_sheet,
         write=write_workbooks,
-        read=lambda spark, folders, schema: read_workbooks(spark, folders[0], schema),
+        read=read_workbooks,
     ),
 }

@@ -9,6 +9,10 @@ from pyspark.sql.types import FractionalType, StringType, StructField
 
 from tieout.functions.collections import nan_to_null
 
+# The texts that people type into a cell to say that there is no value, and those that programs print for it.
+TYPED_MARKS = frozenset({"N/A", "n/a", "#N/A", "NA", "NULL", "null", "NaN", "nan"})
+PRINTED_MARKS = frozenset({"#N/A N/A", "#NA", "<NA>", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"})
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
@@ -16,10 +20,14 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """One kind of export. ``headers`` maps each standard column name, in order, to its spreadsheet header."""
+    """One kind of export. ``headers`` maps each standard column name, in order, to its spreadsheet header.
+
+    A cell that holds exactly one of the ``missing_marks`` is read as null.
+    """
 
     kind: str
     headers: Mapping[str, str]
+    missing_marks: frozenset[str] = TYPED_MARKS
 
     @property
     def columns(self) -> list[str]:
@@ -58,6 +66,7 @@ USAGE = Layout(
         "license_key": "License Key",
         "status": "Status",
     },
+    TYPED_MARKS | PRINTED_MARKS,
 )
 ROLES = Layout("roles", {"license_key": "license key", "user_role": "user role"})
 CRM = Layout(

@@ -1,11 +1,14 @@
-"""A result location: an ordered set of named tables that changes all at once or not at all.
+"""A result location: an ordered set of named tables, each as plain files in ``<location>/<name>``.
 
-Every write goes to a new folder under the table's name, and then a numbered manifest in ``_manifests`` says
-which folders make up each table. A job that stops half way leaves the previous result whole, and a job may read
-the table that it is replacing. Folders of earlier runs are never deleted; :meth:`Result.superseded` lists them.
+New files are first written as drafts. A numbered manifest in ``_manifests`` then commits them, and they are moved
+into place. So a job that stops before the commit leaves the previous result whole, one that stops after it is
+completed by whoever opens the result next, and a job may read the table that it is replacing.
+
+Files that an earlier run wrote are never deleted, but kept in ``_superseded``. Anyone else's files are left alone.
 """
 
 import json
+import posixpath
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -21,9 +24,12 @@ from tieout.operators.changes import DELETED, latest_per_key
 from tieout.operators.skew import equi_join
 from tieout.sources.formats import FORMATS
 
-# A table is rewritten into one folder when appends and merges have spread it over more than this many.
-MOST_FOLDERS = 24
+# A table is rewritten when it consists of this many appends and merges.
+MOST_WRITES = 24
 _VERSION = "_version"
+_DRAFTS, _MERGES = "_drafts", "_merges"
+# A file is named after the write that made it.
+_OWN_FILES = "v[0-9]*-part-*"
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,7 @@ class Merge:
 class _Table:
     schema: dict
     file_format: str = "parquet"
-    folders: list[str] = field(default_factory=list)
+    writes: list[str] = field(default_factory=list)
     merges: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
@@ -58,11 +64,12 @@ class Result:
         self._folder = Folder(spark, location)
         self._version, self._batch_id = 0, None
         self._tables: dict[str, _Table] = {}
-        self._retired: list[list[str]] = []
         if manifests := self._folder.entries("_manifests/*.json"):
             manifest = json.loads(self._folder.read_text(manifests[-1]))
             self._version, self._batch_id = manifest["version"], manifest["batch_id"]
             self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
+            if self._folder.entries(f"{_DRAFTS}/*/part-*"):
+                self._settle()
 
     @property
     def location(self) -> str:
@@ -74,15 +81,18 @@ class Result:
         """The tables, in order."""
         return list(self._tables)
 
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table by name, in order."""
+        return {name: self.read(name) for name in self._tables}
+
     def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the frame."""
-        return self._read(self._tables[name])
+        """The table as it is now, with all its merges. The frame is valid until the table is rewritten."""
+        return self._read(name, self._tables[name])
 
-    def folders(self, name: str) -> list[str]:
-        """Where the table's files lie, for other tools. After merges, call :meth:`compact` first."""
-        if self._tables[name].merges:
-            raise ValueError(f"table {name} has merges that its plain files do not show; compact it first")
-        return [self._folder.path(folder) for folder in self._tables[name].folders]
+    def path(self, name: str) -> str:
+        """The folder in which other tools find the table. It shows merges once they are compacted."""
+        return self._folder.path(name)
 
     def save(
         self, tables: Mapping[str, DataFrame], *, keep_others: bool = False, file_format: str = "parquet"
@@ -111,45 +121,35 @@ class Result:
         changed = dict(zip(changes, together(self._spark, *writes)))
         if batch_id is None:
             return self._commit({**self._tables, **changed}, self._batch_id)
+        if batch_id != self._batch_id:
+            return self._commit({**self._tables, **changed}, batch_id)
         # A repeated batch is still computed above, because that is what advances the stream's state.
-        return self if batch_id == self._batch_id else self._commit({**self._tables, **changed}, batch_id)
-
-    def compact(self, name: str) -> "Result":
-        """Rewrite a Parquet table, with all its appends and merges, into one folder."""
-        return self.save({name: self.read(name)}, keep_others=True)
-
-    def superseded(self) -> list[str]:
-        """The table folders that the current result does not use, to clear while no job is writing."""
-        used = _folders_of(self._tables)
-        return [self._folder.path(name) for name in self._folder.entries("[^_]*/v[0-9]*-*") if name not in used]
-
-    def prune(self, keep_versions: int = 0) -> None:
-        """Remove what this object wrote itself and has since replaced.
+        self._discard_unused(changed)
+        return self
 
-        Frames that were read within the last ``keep_versions`` writes go on working; older ones may not.
-        """
-        while len(self._retired) > keep_versions:
-            for name in self._retired.pop(0):
-                self._folder.discard(name)
+    def compact(self) -> "Result":
+        """Rewrite the tables that have merges, so that their plain files are up to date."""
+        merged = {name: self.read(name) for name, table in self._tables.items() if table.merges}
+        return self.save(merged, keep_others=True) if merged else self
 
-    def _read(self, table: _Table) -> DataFrame:
+    def _read(self, name: str, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        read = FORMATS[table.file_format].read
-        stored = read(self._spark, [self._folder.path(name) for name in table.folders], schema)
+        own_files = self._spark.read.option("pathGlobFilter", _OWN_FILES)
+        stored = FORMATS[table.file_format].read(own_files, self.path(name), schema)
         if not table.merges:
             return stored
         merge_schema = StructType(list(schema)).add(DELETED, "boolean").add(_VERSION, "long")
-        merged = read(self._spark, [self._folder.path(name) for name in table.merges], merge_schema)
+        merged = self._spark.read.schema(merge_schema).parquet(*(self.path(f"{_MERGES}/{m}") for m in table.merges))
         current = latest_per_key(merged, table.key, [_VERSION]) if len(table.merges) > 1 else merged
         untouched = equi_join(stored, merged.select(*table.key), table.key, "anti", nulls_match=True)
         return untouched.unionByName(_without_deleted(current).drop(_VERSION))
 
-    def _write(self, name: str, df: DataFrame, file_format: str = "parquet") -> str:
+    def _write(self, name: str, df: DataFrame, file_format: str = "parquet", place: str = _DRAFTS) -> str:
         if not re.fullmatch(r"[^\W_][\w -]*", name):
             raise ValueError(f"a table name starts with a letter or digit and has no punctuation, unlike {name!r}")
-        folder = self._folder.fresh_name(f"{name}/v{self._version + 1:06d}")
+        folder = self._folder.fresh_name(f"{place}/v{self._version + 1:09d}")
         FORMATS[file_format].write(df, self._folder.path(folder), name)
-        return folder
+        return posixpath.basename(folder)
 
     def _write_table(self, name: str, df: DataFrame, file_format: str = "parquet") -> _Table:
         df = FORMATS[file_format].prepare(df)
@@ -166,23 +166,49 @@ class Result:
             raise ValueError(f"table {name} has the columns {columns}, not {rows.columns}")
 
         key = list(change.key) if isinstance(change, Merge) else []
-        if len(table.folders) + len(table.merges) >= MOST_FOLDERS or (table.merges and key != table.key):
-            table = self._write_table(name, self._read(table))
+        if len(table.writes) + len(table.merges) >= MOST_WRITES or (table.merges and key != table.key):
+            table = self._write_table(name, self._read(name, table))
         if isinstance(change, Append):
-            return replace(table, folders=[*table.folders, self._write(name, rows)])
+            return replace(table, writes=[*table.writes, self._write(name, rows)])
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         rows = rows.withColumns({DELETED: deleted, _VERSION: F.lit(self._version).cast("long")})
-        return replace(table, merges=[*table.merges, self._write(name, rows)], key=key)
+        return replace(table, merges=[*table.merges, self._write(name, rows, place=_MERGES)], key=key)
 
     def _commit(self, tables: dict[str, _Table], batch_id: int | None) -> "Result":
-        version = self._version + 1
+        version, before = self._version + 1, self._tables
+        if any(name >= _manifest_name(version) for name in self._folder.entries("_manifests/*.json")):
+            raise FileExistsError(f"another writer has changed {self.location}")
         described = {name: asdict(table) for name, table in tables.items()}
         manifest = {"version": version, "batch_id": batch_id, "tables": described}
         self._folder.publish_text(_manifest_name(version), json.dumps(manifest, indent=1))
-        self._retired.append([_manifest_name(self._version), *(_folders_of(self._tables) - _folders_of(tables))])
         self._version, self._batch_id, self._tables = version, batch_id, tables
+        self._settle()
+        self._discard_unused(before)
+        self._folder.discard(_manifest_name(version - 2))
         return self
 
+    def _settle(self) -> None:
+        """Make the tables' folders hold the files that the manifest names, and none of earlier writes."""
+        owners = {write: name for name, table in self._tables.items() for write in table.writes}
+        # Writes from this name on belong to a later commit, which may be under way.
+        unborn = f"v{self._version + 1:09d}"
+        for file in self._folder.entries(f"[^_]*/{_OWN_FILES}"):
+            write = posixpath.basename(file).partition("-part-")[0]
+            if write not in owners and write < unborn:
+                self._folder.retire(file)
+        for file in self._folder.entries(f"{_DRAFTS}/v[0-9]*/part-*"):
+            _, write, part = file.split("/")
+            if write in owners:
+                self._folder.rename(file, f"{owners[write]}/{write}-{part}")
+            elif write < unborn:
+                self._folder.retire(file)
+        for write in owners:
+            self._folder.discard(f"{_DRAFTS}/{write}")
+
+    def _discard_unused(self, tables: Mapping[str, _Table]) -> None:
+        for folder in _work_folders(tables) - _work_folders(self._tables):
+            self._folder.discard(folder)
+
 
 def _without_deleted(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
@@ -192,5 +218,6 @@ def _manifest_name(version: int) -> str:
     return f"_manifests/{version:012d}.json"
 
 
-def _folders_of(tables: Mapping[str, _Table]) -> set[str]:
-    return {folder for table in tables.values() for folder in (*table.folders, *table.merges)}
+def _work_folders(tables: Mapping[str, _Table]) -> set[str]:
+    drafts = {f"{_DRAFTS}/{write}" for table in tables.values() for write in table.writes}
+    return drafts | {f"{_MERGES}/{merge}" for table in tables.values() for merge in table.merges}

@@ -1,96 +1,171 @@
-"""A table as a folder of spreadsheets, written and read back by the executors."""
+"""Tables as spreadsheets, written and read back by the executors."""
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import batched, groupby
 from math import ceil
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from tieout.operators.shaping import column_widths
-from tieout.sizing import cores, task_count
-from tieout.sources.xlsx_reader import sheet_rows
+from tieout.filesystem import Folder
+from tieout.operators.ranking import INDEX
+from tieout.operators.shaping import display_width
+from tieout.sizing import cores, shuffle_partitions, task_count
+from tieout.sources.xlsx_reader import sheet_names, sheet_rows
 from tieout.sources.xlsx_writer import SHEET_ROWS, Sheet, row_xml, write_workbook
 
 # Files are kept well below the sheet's row limit, which bounds a task's memory and keeps them quick to open.
 MOST_ROWS_PER_FILE = 100_000
 FEWEST_ROWS_PER_FILE = 5_000
 
-INDEX = "row_index"
 GROUP_TITLES = {"usage": "Usage", "crm": "CRM", "match": "Matches"}
-_ROWS_PER_WRITE = 1_000
+_ROWS_AT_ONCE = 1_000
 
 
 def write_workbooks(df: DataFrame, folder: str, sheet_name: str, rows_per_file: int | None = None) -> None:
-    """Write a flat table that has a gapless ``row_index`` into the new ``folder``. All cells are text.
+    """Write a flat table that has a gapless ``row_index`` into the new ``folder``.
 
+    Numbers and booleans keep their types, so that people can filter on them; the index and all else is text.
     A file holds a fixed range of the index and is moved into place when complete, so a task that is run again
     rewrites the same file with the same rows. An empty table gives one file with the headers.
     """
     header_rows = _header_rows(df.columns)
-    row_count = df.count()
+    row_count, widths = df.agg(F.count("*"), _widths(df.columns)).first()
     if rows_per_file is None:
         even_share = ceil(row_count / cores(df.sparkSession))
         rows_per_file = min(max(even_share, FEWEST_ROWS_PER_FILE), MOST_ROWS_PER_FILE)
     if not 0 < rows_per_file <= SHEET_ROWS - len(header_rows):
         raise ValueError(f"a sheet cannot hold {rows_per_file} rows below its headers")
-    widths = dict(column_widths(df).select("column_name", "width").collect())
-    sheet = Sheet(sheet_name, header_rows, [widths[name] for name in df.columns])
+    sheet = Sheet(sheet_name, header_rows, widths)
 
     def write_file(file: pa.Table, rows: pa.Table) -> pa.Table:
-        pieces = ("".join(batch["xml"].to_pylist()) for batch in rows.sort_by(INDEX).to_batches(_ROWS_PER_WRITE))
-        filesystem, path = _filesystem(folder)
-        filesystem.create_dir(path)
-        draft = f"{path}/_draft-{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(draft) as target:
-            write_workbook(target, sheet, pieces, rows.nbytes)
-        filesystem.move(draft, f"{path}/part-{file['file'][0].as_py():06d}.xlsx")
+        pieces = ("".join(batch["xml"].to_pylist()) for batch in rows.sort_by(INDEX).to_batches(_ROWS_AT_ONCE))
+        _write_file(folder, f"part-{file['file'][0].as_py():06d}", [(sheet, pieces, rows.nbytes)])
         return file
 
-    xml = row_xml(df[INDEX] + len(header_rows) + 1, [df[name] for name in df.columns])
-    rows = df.select(F.expr(f"{INDEX} div {rows_per_file} as file"), INDEX, xml.alias("xml"))
+    rows = df.select(F.expr(f"{INDEX} div {rows_per_file} as file"), INDEX, _xml(df.schema, rows_per_file))
     file_count = max(ceil(row_count / rows_per_file), 1)
     files = df.sparkSession.range(file_count, numPartitions=1).toDF("file")
     # With more tasks than files, few files have to wait for another that hashed to the same task.
     tasks = task_count(df.sparkSession, 3 * file_count)
     files, rows = (side.repartition(tasks, "file").groupBy("file") for side in (files, rows))
-    files.cogroup(rows).applyInArrow(write_file, "file long").write.format("noop").mode("append").save()
+    _run_writes(files.cogroup(rows).applyInArrow(write_file, "file long"), folder)
 
 
-def read_workbooks(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read back what :func:`write_workbooks` wrote, adding each row's ``file_name``. Blank cells are null."""
+def write_group_workbooks(
+    groups: DataFrame, tables: Mapping[str, DataFrame], folder: str, rows_per_sheet: int = SHEET_ROWS - 2
+) -> None:
+    """Write ``<group>.xlsx`` into the new ``folder`` for each value of the one text column of ``groups``.
+
+    The tables have that column too, and a ``row_index`` without gaps within each group. Each gives every workbook a
+    sheet, if only of headers, and a full sheet is continued on ``<name> 2`` and so on. A task streams one workbook at
+    a time, so a group may be larger than its memory.
+    """
+    [group] = groups.columns
+    layouts, parts = [], []
+    for position, (name, df) in enumerate(tables.items()):
+        schema = df.drop(group).schema
+        layouts.append((name, _header_rows(schema.names)))
+        rows = df.select("*", F.expr(f"{INDEX} div {rows_per_sheet} as sheet"), _xml(schema, rows_per_sheet))
+        # Ahead of a sheet's rows comes one without an index, which says how wide its columns are and how large it is.
+        heads = groups.withColumn("sheet", F.lit(0)).unionByName(rows, allowMissingColumns=True).groupBy(group, "sheet")
+        heads = heads.agg(_widths(schema.names).alias("widths"), F.sum(F.octet_length("xml")).alias("size"))
+        both = heads.unionByName(rows.select(group, "sheet", INDEX, "xml"), allowMissingColumns=True)
+        parts.append(both.withColumn("table", F.lit(position)))
+
+    def sheets(rows: Iterable[dict]) -> Iterator[tuple[Sheet, Iterable[str], int]]:
+        for (table, number), of_sheet in groupby(rows, itemgetter("table", "sheet")):
+            (name, header_rows), head = layouts[table], next(of_sheet)
+            sheet = Sheet(f"{name} {number + 1}" if number else name, header_rows, head["widths"])
+            yield sheet, map(itemgetter("xml"), of_sheet), head["size"] or 0
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(group)):
+            _write_file(folder, name, sheets(rows))
+            yield pa.record_batch({"file": [name]})
+
+    dealt = reduce(DataFrame.union, parts).repartition(shuffle_partitions(groups.sparkSession), group)
+    in_order = dealt.sortWithinPartitions(group, "table", "sheet", INDEX)
+    _run_writes(in_order.mapInArrow(write_files, "file string"), folder)
+
+
+def read_workbooks(
+    reader: DataFrameReader, path: str | list[str], schema: StructType, table: str | None = None
+) -> DataFrame:
+    """Read back what was written, adding each row's ``file_name``. Blank cells are null.
+
+    Of workbooks with several tables, only the sheets of ``table`` are read.
+    """
     header_count, width = len(_header_rows(schema.names)), len(schema)
 
+    def data_rows(content: bytes) -> Iterator[list[str | None]]:
+        for tab, name in enumerate(sheet_names(content)):
+            if table in (None, name, name.rpartition(" ")[0]):
+                rows = (cells for number, cells in sheet_rows(content, tab) if number > header_count)
+                yield from ([cells.get(column) for column in range(width)] for cells in rows)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                rows = [
-                    [cells.get(column) for column in range(width)]
-                    for number, cells in sheet_rows(content.as_py())
-                    if number > header_count
-                ]
+        for name, content in (file for batch in batches for file in zip(batch["file_name"], batch["content"])):
+            for rows in batched(data_rows(content.as_py()), _ROWS_AT_ONCE):
                 cells = pa.array(rows, pa.list_(pa.string()))
                 yield pa.record_batch({"file_name": pa.repeat(name, len(rows)), "cells": cells})
 
-    files = spark.read.format("binaryFile").load(folder).select("_metadata.file_name", "content")
+    files = reader.format("binaryFile").load(path).select("_metadata.file_name", "content")
     columns = (F.col("cells")[position].cast(field.dataType).alias(field.name) for position, field in enumerate(schema))
     return files.mapInArrow(decode, "file_name string, cells array<string>").select(*columns, "file_name")
 
 
+def _xml(schema: StructType, rows_per_sheet: int) -> Column:
+    number = F.col(INDEX) % rows_per_sheet + len(_header_rows(schema.names)) + 1
+    values = [(F.col(field.name), StringType() if field.name == INDEX else field.dataType) for field in schema]
+    return row_xml(number, values).alias("xml")
+
+
+def _widths(columns: Sequence[str]) -> Column:
+    """An aggregate: the display width of each column, its title included."""
+    longest = (
+        F.greatest(F.max(F.length(F.col(column).cast("string"))), F.lit(len(title or "")))
+        for column, title in zip(columns, _header_rows(columns)[-1])
+    )
+    return F.array(*map(display_width, longest))
+
+
 def _header_rows(columns: Sequence[str]) -> list[list[str | None]]:
-    """The column names, under a row that titles each group of prefixed columns at its start, if there are any."""
-    groups, names, previous = [], [], None
+    """The column titles, under a row that titles each group of prefixed columns at its start, if there are any."""
+    groups, titles, previous = [], [], None
     for column in columns:
         prefix, _, rest = column.partition("_")
-        title = GROUP_TITLES.get(prefix) if rest else None
-        groups.append(title if title != previous else None)
-        names.append(None if column == INDEX else rest if title else column)
-        previous = title
-    return [groups, names] if any(groups) else [names]
+        group = GROUP_TITLES.get(prefix) if rest else None
+        groups.append(group if group != previous else None)
+        titles.append(None if column == INDEX else _title(rest if group else column))
+        previous = group
+    return [groups, titles] if any(groups) else [titles]
+
+
+def _title(column: str) -> str:
+    return " ".join(word.upper() if word in ("id", "crm") else word.capitalize() for word in column.split("_"))
+
+
+def _write_file(folder: str, name: str, sheets: Iterable[tuple[Sheet, Iterable[str], int]]) -> None:
+    filesystem, path = _filesystem(folder)
+    filesystem.create_dir(path)
+    draft = f"{path}/_draft-{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(draft) as target:
+        write_workbook(target, sheets)
+    filesystem.move(draft, f"{path}/{name}.xlsx")
+
+
+def _run_writes(writes: DataFrame, folder: str) -> None:
+    """Run a job that gives one row for each file it writes, and make sure that the files can be seen from here."""
+    if writes.count() != len(Folder(writes.sparkSession, folder).entries("*.xlsx")):
+        raise OSError(f"the workbooks written to {folder} are not all there; do all executors share that folder?")
 
 
 def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:

@@ -18,9 +18,6 @@ from tieout.sizing import use_all_cores
 from tieout.sources.layouts import LAYOUTS, Layout
 from tieout.sources.xlsx_reader import UnreadableWorkbookError, sheet_rows
 
-# The texts that people and tools type into a cell to say that there is no value.
-MISSING_MARKS = frozenset({"N/A", "n/a", "#N/A", "NA", "NULL", "null", "NaN", "nan"})
-
 _DECODED = pa.schema(
     {
         "verdict": pa.string(),
@@ -40,22 +37,20 @@ def workbook_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return files.select(F.col("path").alias("file_id"), F.lit(kind).alias("export_kind"), "content")
 
 
-def decode_workbooks(
-    files: DataFrame, layouts: Sequence[Layout] = LAYOUTS, missing_marks: Collection[str] = MISSING_MARKS
-) -> DataFrame:
+def decode_workbooks(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """One row with the ``verdict`` on each file, and one with ``cells`` for each distinct data row of a good file.
 
     Headers are in row 1 of the first tab and match exactly; of repeated ones the leftmost counts. ``cells``
     holds the mandatory columns in layout order, and ``sheet_row`` is where they first appear. All columns of
     ``files`` are kept, but ``content`` only with the verdict on an unusable file.
     """
-    headers = {layout.kind: list(layout.headers.values()) for layout in layouts}
+    known = {layout.kind: (list(layout.headers.values()), layout.missing_marks) for layout in layouts}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, records = [], []
             for position, (kind, content) in enumerate(zip(batch["export_kind"].to_pylist(), batch["content"])):
-                verdict, *rows = _decode_file(content.as_py(), headers.get(kind), missing_marks)
+                verdict, *rows = _decode_file(content.as_py(), *known.get(kind, (None, ())))
                 if verdict["verdict"] != "ok":
                     verdict["content"] = content.as_py()
                 origins += [position] * (1 + len(rows))
@@ -81,11 +76,9 @@ class Intake:
     decoded: DataFrame
 
     @classmethod
-    def of(
-        cls, files: DataFrame, layouts: Sequence[Layout] = LAYOUTS, missing_marks: Collection[str] = MISSING_MARKS
-    ) -> "Intake":
+    def of(cls, files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> "Intake":
         """Decode ``files`` as :func:`decode_workbooks` does."""
-        return cls(stage(decode_workbooks(files, layouts, missing_marks), "workbooks"))
+        return cls(stage(decode_workbooks(files, layouts), "workbooks"))
 
     def verdicts(self) -> DataFrame:
         """One row per file: ``ok``, ``unknown_kind``, ``unreadable`` or ``missing_headers``, and the details."""
@@ -95,9 +88,13 @@ class Intake:
         """The files with a verdict other than ``ok``, with their ``content``."""
         return self.decoded.where("verdict != 'ok'").drop("sheet_row", "cells")
 
-    def rows(self, layout: Layout) -> DataFrame:
-        """The data rows of one kind with their ``file_id`` and ``sheet_row``. Different files may repeat a row."""
-        return spread_cells(self.decoded.where(F.col("export_kind") == layout.kind), layout, "file_id", "sheet_row")
+    def rows(self, layout: Layout, *extra: str) -> DataFrame:
+        """The data rows of one kind with their ``file_id``, ``sheet_row`` and ``extra`` columns of their files.
+
+        Different files may repeat a row.
+        """
+        of_kind = self.decoded.where(F.col("export_kind") == layout.kind)
+        return spread_cells(of_kind, layout, "file_id", "sheet_row", *extra)
 
     def distinct_rows(self, layout: Layout) -> DataFrame:
         """The distinct data rows of one kind, each with the file and the row where it first appears."""

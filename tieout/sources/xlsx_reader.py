@@ -1,4 +1,4 @@
-"""The cell values of a workbook's first sheet, as text. Styles and number formats are ignored."""
+"""The cell values of a workbook's sheets, as text. Styles and number formats are ignored."""
 
 import io
 import posixpath
@@ -21,15 +21,22 @@ class UnreadableWorkbookError(ValueError):
     """The bytes are not a whole .xlsx workbook."""
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """Yield the first tab's rows as ``(row number from 1, {column from 0: text})``, without blank or error cells.
+def sheet_names(content: bytes) -> list[str]:
+    """The names of a sound workbook's tabs, in order."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        return [name for name, _ in _locate_parts(archive)[0]]
+
+
+def sheet_rows(content: bytes, tab: int = 0) -> Iterator[tuple[int, dict[int, str]]]:
+    """Yield one tab's rows as ``(row number from 1, {column from 0: text})``, without blank or error cells.
 
     Whole numbers come as plain digits, other numbers as stored, booleans as ``True`` or ``False`` and formulas
     as their stored result. Damage may show only after some rows have been yielded.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            sheet, strings = _locate_parts(archive)
+            sheets, strings = _locate_parts(archive)
+            _, sheet = sheets[tab]
             shared = [_string(*item) for item in _elements(archive, strings, "si")] if strings else []
             number = 0
             for row, namespace in _elements(archive, sheet, "row"):
@@ -39,16 +46,17 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         raise UnreadableWorkbookError(f"{type(error).__name__}: {error}") from error
 
 
-def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
-    """The paths of the first sheet in tab order and of the shared strings, if there are any."""
+def _locate_parts(archive: zipfile.ZipFile) -> tuple[list[tuple[str, str]], str | None]:
+    """The name and path of each sheet in tab order, and the path of the shared strings, if there are any."""
     parts = set(archive.namelist())
     top = _relationships(archive, "") if "_rels/.rels" in parts else {}
     workbook = top.get("officeDocument", "xl/workbook.xml")
     targets = _relationships(archive, workbook)
     tabs = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")
-    attributes = {_local(name): value for name, value in tabs[0].attrib.items()}
+    described = ({_local(name): value for name, value in tab.attrib.items()} for tab in tabs)
+    sheets = [(tab.get("name", ""), targets.get(tab.get("id"), "")) for tab in described]
     strings = targets.get("sharedStrings", "xl/sharedStrings.xml")
-    return targets[attributes["id"]], strings if strings in parts else None
+    return sheets, strings if strings in parts else None
 
 
 def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, str]:

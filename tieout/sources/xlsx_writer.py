@@ -1,4 +1,4 @@
-"""The .xlsx form of one sheet of text cells, under bold, frozen header rows with a filter.
+"""The .xlsx form of sheets of text, numbers and booleans, under bold, frozen header rows with a filter.
 
 Rows become XML as a column expression. Python only puts the finished rows into the archive.
 """
@@ -12,10 +12,12 @@ from xml.sax.saxutils import escape, quoteattr
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType
 
 # The limits of the format.
 SHEET_ROWS = 1_048_576
 CELL_CHARACTERS = 32_767
+_EXACT_NUMBERS = 10**15
 
 _OFFICE = "http://schemas.openxmlformats.org"
 _MAIN = f"{_OFFICE}/spreadsheetml/2006/main"
@@ -25,8 +27,7 @@ _CONTENT_TYPES = (
     f'<Types xmlns="{_OFFICE}/package/2006/content-types">'
     '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
     f'<Override PartName="/xl/workbook.xml" ContentType="{_MEDIA}.sheet.main+xml"/>'
-    f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_MEDIA}.worksheet+xml"/>'
-    f'<Override PartName="/xl/styles.xml" ContentType="{_MEDIA}.styles+xml"/></Types>'
+    f'<Override PartName="/xl/styles.xml" ContentType="{_MEDIA}.styles+xml"/>{{sheets}}</Types>'
 )
 _STYLES = (
     f'<styleSheet xmlns="{_MAIN}"><fonts><font><sz val="11"/></font><font><b/><sz val="11"/></font></fonts>'
@@ -53,34 +54,52 @@ class Sheet:
     widths: Sequence[float]
 
 
-def row_xml(number: Column, values: Sequence[Column]) -> Column:
+def row_xml(number: Column, values: Sequence[tuple[Column, DataType]]) -> Column:
     """The XML of sheet row ``number``. Characters that XML forbids are dropped, and text is cut to the cell limit."""
     number = number.cast("string")
-    cells = []
-    for column, value in enumerate(values):
-        start = (F.lit(f'<c r="{_column_letters(column)}'), number, F.lit(f'"{_BEFORE_TEXT}'))
-        cells.append(F.concat(*start, _cell_text(value.cast("string")), F.lit(_AFTER_TEXT)))
+    cells = (
+        F.concat(F.lit(f'<c r="{_column_letters(column)}'), number, F.lit('"'), _cell(value, data_type))
+        for column, (value, data_type) in enumerate(values)
+    )
     return F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), *cells, F.lit("</row>"))
 
 
-def write_workbook(target: BinaryIO, sheet: Sheet, rows: Iterable[str], size: int) -> None:
-    """Stream ``rows``, pieces of :func:`row_xml` of ``size`` bytes in all, into ``target``."""
-    parts = {
-        "[Content_Types].xml": _CONTENT_TYPES,
-        "_rels/.rels": _relationships(officeDocument="xl/workbook.xml"),
-        "xl/_rels/workbook.xml.rels": _relationships(worksheet="worksheets/sheet1.xml", styles="styles.xml"),
-        "xl/styles.xml": _STYLES,
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
-        f'<sheets><sheet name={quoteattr(sheet.name)} sheetId="1" r:id="rId1"/></sheets></workbook>',
-    }
-    last_header, last_column = len(sheet.header_rows), _column_letters(len(sheet.widths) - 1)
-    closing = f'</sheetData><autoFilter ref="A{last_header}:{last_column}{last_header}"/></worksheet>'
+def write_workbook(target: BinaryIO, sheets: Iterable[tuple[Sheet, Iterable[str], int]]) -> None:
+    """Stream sheets into ``target``, each with its pieces of :func:`row_xml` and their size in bytes."""
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        tabs, links, types = [], [], []
+        for number, (sheet, rows, size) in enumerate(sheets, 1):
+            part = f"worksheets/sheet{number}.xml"
+            with archive.open(f"xl/{part}", "w", force_zip64=size > _LARGE_PART_BYTES) as stream:
+                for xml in chain([_opening(sheet)], rows, [_closing(sheet)]):
+                    stream.write(xml.encode())
+            tabs.append(f'<sheet name={quoteattr(sheet.name)} sheetId="{number}" r:id="rId{number}"/>')
+            links.append(("worksheet", part))
+            types.append(f'<Override PartName="/xl/{part}" ContentType="{_MEDIA}.worksheet+xml"/>')
+        parts = {
+            "[Content_Types].xml": _CONTENT_TYPES.format(sheets="".join(types)),
+            "_rels/.rels": _relationships([("officeDocument", "xl/workbook.xml")]),
+            "xl/_rels/workbook.xml.rels": _relationships([*links, ("styles", "styles.xml")]),
+            "xl/styles.xml": _STYLES,
+            "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+            f"<sheets>{''.join(tabs)}</sheets></workbook>",
+        }
         for name, xml in parts.items():
             archive.writestr(name, xml)
-        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=size > _LARGE_PART_BYTES) as stream:
-            for xml in chain([_opening(sheet)], rows, [closing]):
-                stream.write(xml.encode())
+
+
+def _cell(value: Column, data_type: DataType) -> Column:
+    """A cell after its address, or null for a blank one. A number that a sheet cannot hold exactly becomes text."""
+    text = value.cast("string")
+    as_text = F.concat(F.lit(_BEFORE_TEXT), _cell_text(text), F.lit(_AFTER_TEXT))
+    match data_type:
+        case BooleanType():
+            return F.concat(F.lit(' t="b"><v>'), value.cast("int").cast("string"), F.lit("</v></c>"))
+        case NumericType():
+            is_exact = value.between(-_EXACT_NUMBERS, _EXACT_NUMBERS)
+            return F.when(is_exact, F.concat(F.lit("><v>"), text, F.lit("</v></c>"))).otherwise(as_text)
+        case _:
+            return as_text
 
 
 def _cell_text(text: Column) -> Column:
@@ -113,10 +132,15 @@ def _opening(sheet: Sheet) -> str:
     return "".join(xml)
 
 
-def _relationships(**targets: str) -> str:
+def _closing(sheet: Sheet) -> str:
+    last_header, last_column = len(sheet.header_rows), _column_letters(len(sheet.widths) - 1)
+    return f'</sheetData><autoFilter ref="A{last_header}:{last_column}{last_header}"/></worksheet>'
+
+
+def _relationships(targets: Sequence[tuple[str, str]]) -> str:
     links = (
         f'<Relationship Id="rId{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
-        for number, (kind, target) in enumerate(targets.items(), 1)
+        for number, (kind, target) in enumerate(targets, 1)
     )
     return f'<Relationships xmlns="{_OFFICE}/package/2006/relationships">{"".join(links)}</Relationships>'
 

@@ -1,48 +1,51 @@
-"""The reconciliation as streams. Once a job has caught up, its table equals that of the batch job."""
+"""The reconciliation as streams. Once a job has caught up, its table equals that of the batch job.
 
-import json
-from collections.abc import Collection, Iterator
+A stream's state only remembers which whole rows it has seen, so no license is a hot key there. All joins happen batch
+by batch, on each batch's own key counts, and so spread a key whenever it turns hot.
+"""
+
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.filesystem import Folder
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold
-from tieout.operators.skew import salted_join
+from tieout.operators.skew import equi_join, lookup_join
 from tieout.plans import accounts, contacts
 from tieout.plans.eligibility import is_kept_role, kept_roles
 from tieout.plans.incremental import merges_for
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS
 from tieout.scratch import stage
-from tieout.sizing import BROADCAST_BYTES, stored_bytes
 from tieout.sources.layouts import ROLES, USAGE
 from tieout.sources.results import Append, Result
 from tieout.streaming.runner import start_updates
 
 ELIGIBLE = "Eligible"
-# A stream cannot count its keys in advance, so the usage of every license is spread over some join keys, and that
-# of a license known to be hot over many.
-LICENSE_SALTS = 4
-HOT_LICENSE_SALTS = 512
-_HOT_LICENSES = "_hot_licenses.json"
+SEEN = "Seen"
 
 
 def append_eligible_usage(
-    usage: DataFrame, roles: DataFrame, result: Result, hot_licenses: Collection[str] = (), interval: str | None = None
+    usage: DataFrame, roles: DataFrame, result: Result, interval: str | None = None
 ) -> StreamingQuery:
     """Join two streams into the table Eligible, each row once, whichever of usage and role comes first.
 
-    ``hot_licenses`` shape the join's state, so those of the first start are stored and hold for all later ones.
+    The distinct usage and kept roles so far are in the table Seen, where only the roles have a ``user_role``.
     """
-    settings = Folder(usage.sparkSession, result.location)
-    if not settings.entries(_HOT_LICENSES):
-        settings.publish_text(_HOT_LICENSES, json.dumps(sorted(hot_licenses)))
-    new_usage = _first_sightings(USAGE.conform(usage).where("license_key is not null"))
-    new_roles = _first_sightings(ROLES.conform(roles).where("license_key is not null").where(is_kept_role()))
-    rows = _with_roles(new_usage, new_roles, json.loads(settings.read_text(_HOT_LICENSES)))
-    return start_updates(rows, result, lambda batch: {ELIGIBLE: Append(batch)}, output_mode="append", interval=interval)
+    kept = ROLES.conform(roles).where(is_kept_role())
+    arrivals = USAGE.conform(usage).unionByName(kept, allowMissingColumns=True).where("license_key is not null")
+
+    def eligible(usage_from: DataFrame, roles_from: DataFrame) -> DataFrame:
+        held = roles_from.where("user_role is not null").select(*ROLES.columns)
+        return lookup_join(usage_from.where("user_role is null").drop("user_role"), held, "license_key")
+
+    def changes(batch: DataFrame) -> dict[str, Append]:
+        earlier = result.read(SEEN) if SEEN in result.names else batch.limit(0)
+        rows = eligible(batch, earlier.union(batch)).union(eligible(earlier, batch))
+        return {ELIGIBLE: Append(rows), SEEN: Append(batch)}
+
+    news = _first_sightings(arrivals)
+    return start_updates(news, result, changes, output_mode="append", interval=interval, staged=True)
 
 
 def append_matched_accounts(
@@ -56,39 +59,35 @@ def append_matched_accounts(
     """Match each eligible account when the usage stream first shows it, and add it to the table Accounts."""
     check_threshold(threshold)
     kept, known = stage(kept_roles(roles), "roles"), accounts.crm_accounts(crm)
+    index = accounts.crm_name_index(known)
 
     def changes(batch: DataFrame) -> dict[str, Append]:
-        eligible = salted_join(batch, kept, "license_key").toDF(*accounts.USAGE_ACCOUNT)
-        return {ACCOUNTS: Append(accounts.match_accounts(eligible, known, threshold))}
+        eligible = lookup_join(batch, kept, "license_key").toDF(*accounts.USAGE_ACCOUNT)
+        return {ACCOUNTS: Append(accounts.match_accounts(eligible, known, threshold, index=index))}
 
     new_accounts = _first_sightings(USAGE.conform(usage).select(*accounts.USAGE_GRAIN))
     return start_updates(new_accounts, result, changes, output_mode="append", interval=interval, staged=True)
 
 
 def append_matched_contacts(
-    usage: DataFrame,
-    roles: DataFrame,
-    crm: DataFrame,
-    result: Result,
-    hot_licenses: Collection[str] = (),
-    interval: str | None = None,
+    usage: DataFrame, roles: DataFrame, crm: DataFrame, result: Result, interval: str | None = None
 ) -> StreamingQuery:
     """Match each eligible contact when the usage stream first shows it, and add it to the table Contacts.
 
-    Two licenses can give the same contact, so the roles are joined inside the stream, before repeats are dropped.
+    Two licenses can give the same contact, so a batch's contacts are also held against those that are stored.
     """
     kept, known = stage(kept_roles(roles), "roles"), stage(contacts.crm_contacts(crm), "crm-contacts")
-    rows = _thin_out(USAGE.conform(usage))
-    if stored_bytes(kept) <= BROADCAST_BYTES:
-        eligible = rows.join(F.broadcast(kept), "license_key")
-    else:
-        eligible = _with_roles(rows, kept, hot_licenses)
-    new_contacts = eligible.select(*contacts.USAGE_GRAIN, "user_role").toDF(*contacts.USAGE_CONTACT).dropDuplicates()
+    columns = contacts.USAGE_CONTACT
 
     def changes(batch: DataFrame) -> dict[str, Append]:
-        return {CONTACTS: Append(contacts.match_contacts(batch, known))}
+        eligible = lookup_join(batch, kept, "license_key").select(*contacts.USAGE_GRAIN, "user_role")
+        new = eligible.toDF(*columns).distinct()
+        if CONTACTS in result.names:
+            new = equi_join(new, result.read(CONTACTS).select(*columns).distinct(), columns, "anti", nulls_match=True)
+        return {CONTACTS: Append(contacts.match_contacts(stage(new, "contacts"), known))}
 
-    return start_updates(new_contacts, result, changes, output_mode="append", interval=interval, staged=True)
+    new_usage = _first_sightings(USAGE.conform(usage))
+    return start_updates(new_usage, result, changes, output_mode="append", interval=interval, staged=True)
 
 
 def follow_crm_changes(
@@ -105,13 +104,6 @@ def follow_crm_changes(
     )
 
 
-def _with_roles(usage: DataFrame, roles: DataFrame, hot_licenses: Collection[str]) -> DataFrame:
-    salts = F.when(F.col("license_key").isin(list(hot_licenses)), HOT_LICENSE_SALTS).otherwise(LICENSE_SALTS)
-    salted = usage.withColumn("salt", F.pmod(F.hash(*usage.columns), salts))
-    copies = roles.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, ["license_key", "salt"]).select(*usage.columns, "user_role")
-
-
 def _first_sightings(stream: DataFrame) -> DataFrame:
     return _thin_out(stream).dropDuplicates()
 

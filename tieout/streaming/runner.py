@@ -11,8 +11,6 @@ from tieout.sizing import cores, input_splits, is_local
 from tieout.sources.results import Append, Merge, Result
 
 REPLAY_BATCHES = 3
-# Readers of a running stream's tables have this many batches to finish before the files that they see may go.
-READABLE_BATCHES = 10
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -32,7 +30,7 @@ def replay(table: DataFrame, result: Result, name: str, batches: int = REPLAY_BA
     if name not in feeds.names:
         feeds.save({name: table.repartition(batches * files_per_batch)}, keep_others=True)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(feeds.folders(name)[0])
+    return reader.parquet(feeds.path(name))
 
 
 def start_updates(
@@ -55,7 +53,6 @@ def start_updates(
     def land(batch: DataFrame, batch_id: int) -> None:
         with temporary_stages():
             result.update(changes(stage(batch, "batch", spark) if staged else batch), batch_id)
-        result.prune(READABLE_BATCHES)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_settings(spark):
