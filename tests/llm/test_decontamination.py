@@ -8,11 +8,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import assert_keeps_columns, documents, prose, with_odd_rows
 from tests.samples import read_table
 from tieout.llm.decontamination import PART_BYTES, PatternSet, find_contamination
-from tieout.llm.queries import benchmark_contamination
+from tieout.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 
 ITEMS = "item_id long, text string"
 
@@ -79,4 +79,5 @@ def test_the_report_on_realistic_documents_needs_no_shuffle(spark, exports):
     report = benchmark_contamination(spark, exports)
     assert any(row[-1] for row in expected)
     assert_same_rows(report, expected)
+    assert_matches_sql(report, BENCHMARK_CONTAMINATION_SQL, exports)
     assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()

@@ -8,10 +8,10 @@ from itertools import groupby
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.samples import read_table
-from tieout.llm.queries import repeated_passages
+from tieout.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from tieout.llm.repeats import remove_repeats
 
 
@@ -48,6 +48,11 @@ def test_a_passage_is_found_at_every_alignment_and_a_shorter_one_never(spark):
     assert_same_rows(remove_repeats(documents(spark, rows)), count_every_window(rows, 35))
 
 
+def test_a_row_that_is_a_third_of_the_table_comes_back_as_often(spark):
+    rows = [*enumerate(f"word {number} a b" for number in range(200)), *[(None, "a b c")] * 100]
+    assert_same_rows(remove_repeats(documents(spark, rows), window=3), count_every_window(rows, 3))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
@@ -59,3 +64,4 @@ def test_the_report_on_realistic_documents_shuffles_the_texts_once(spark, export
     assert_same_rows(report, expected)
     final_plan = report._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
+    assert_matches_sql(report, REPEATED_PASSAGES_SQL, exports)

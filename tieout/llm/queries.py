@@ -1,10 +1,12 @@
 """The corpus operators, ready to run on a folder of tables as ``query(spark, folder)``.
 
 Each query reports on every row of its table. Long results, such as the kept text or the token ids, appear as SHA-256
-digests, so that two runs or two implementations can be compared without storing the corpus again.
+digests, so that two runs or two implementations can be compared without storing the corpus again. A ``..._SQL``
+constant states the same result plainly in DuckDB's SQL, for the tests to compare with.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words FROM documents),
+windows AS (
+    SELECT doc_id, place, words[place] AS word, place + 34 <= len(words) AS whole,
+        array_to_string(words[place : place + 34], ' ') AS content
+    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM texts)),
+marked AS (
+    SELECT doc_id, place, word, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    FROM (SELECT *, whole AND count(*) OVER (PARTITION BY content) > 1 AS repeated FROM windows))
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def archived_pages(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Write the pages as web archives into the new folder ``location``, and report each capture as it is read back."""
     location = location or fresh_location(spark, "archives")
@@ -61,6 +78,15 @@ def archived_pages(spark: SparkSession, folder: str, location: str | None = None
     )
 
 
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(payload_bytes >= 1000 AND page_id < last, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', last, NULL) AS refers_to,
+    concat('GET /', regexp_extract(url, '://[^/?#]*/?([^#]*)', 1), ' HTTP/1.1') AS request_line
+FROM (SELECT *, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS last FROM pages)
+"""
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in every document: how many of each known form, and where they and the learned ones are."""
     return _span_report(pii.find_personal_data(_texts(spark, folder), output="found"), list(pii.FORMS))
@@ -79,6 +105,29 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+_WORDS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS MATERIALIZED (SELECT doc_id, {_WORDS} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
+patterns AS MATERIALIZED (
+    SELECT item, width, array_to_string(words[place : place + width - 1], ' ') AS content
+    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS place FROM items WHERE width > 0)),
+windows AS (
+    SELECT doc_id, place, width, array_to_string(words[place : place + width - 1], ' ') AS content
+    FROM (
+        SELECT *, unnest(range(1, len(words) - width + 2)) AS place
+        FROM texts, (SELECT DISTINCT width FROM patterns))),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS found
+    FROM (SELECT doc_id, item, unnest(range(place, place + width)) AS word FROM windows NATURAL JOIN patterns)
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
+    sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256, found IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+"""
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of every document, and the smallest id among those it is linked to by steps of at most two bits."""
     groups = near_duplicate_groups(_texts(spark, folder), shingle=3, max_distance=2)

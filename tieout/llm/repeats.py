@@ -27,7 +27,7 @@ from tieout.sizing import shuffle_partitions, task_count
 SHARD_BYTES = 2 << 20
 _SHARDS_PER_BUCKET, _SHARDS_PER_TASK = 4, 16
 _MESSAGES = "shard long, bucket long, hashes binary, indexed boolean"
-_REPORT = "n_words long, n_removed long, repeats array<struct<start:long,end:long>>, kept string"
+_REPORT = "copies long, n_words long, n_removed long, repeats array<struct<start:long,end:long>>, kept string"
 
 
 def remove_repeats(
@@ -46,8 +46,7 @@ def remove_repeats(
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
     spark = docs.sparkSession
-    rows = docs.select(F.col(key).alias("id"), or_empty(text).alias("text"))
-    corpus_bytes = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    rows, corpus_bytes = _at_most_twice(docs.select(F.col(key).alias("id"), or_empty(text).alias("text")))
     shard_count = max(ceil(corpus_bytes / shard_bytes), shuffle_partitions(spark))
     tasks = task_count(spark, max(shard_count / _SHARDS_PER_TASK, shuffle_partitions(spark)))
     search = _Search(window, ceil(shard_count / _SHARDS_PER_BUCKET))
@@ -62,7 +61,21 @@ def remove_repeats(
     confirmed = dealt(grown, "bucket").applyInArrow(lambda bucket: search.window_post.answer(bucket), _MESSAGES)
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {_REPORT}"
     report = shards.cogroup(dealt(confirmed, "shard")).applyInArrow(lambda a, b: search.cut(a, b), schema)
-    return report.withColumnRenamed("id", key)
+    again = report.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return again.drop("copies").withColumnRenamed("id", key)
+
+
+def _at_most_twice(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, each standing for a number of ``copies``, and about how many bytes they hold.
+
+    Rows equal in both id and text would crowd one shard, and two of them prove as much as all.
+    """
+    contents = rows.groupBy(F.xxhash64("id", "text"), (F.octet_length("text") + 16).alias("size")).count()
+    size, most_copies = contents.agg(F.sum("size"), F.max("count")).first()
+    if (most_copies or 0) <= 2:
+        return rows.withColumn("copies", F.lit(1).cast("long")), size or 0
+    first_and_rest = F.expr("explode(array_remove(array(1L, count - 1), 0L))")
+    return rows.groupBy("id", "text").count().select("id", "text", first_and_rest.alias("copies")), size
 
 
 @dataclass(frozen=True)
@@ -159,6 +172,7 @@ class _Search:
         return pa.table(
             {
                 "id": shard["id"],
+                "copies": shard["copies"],
                 "n_words": words.counts,
                 "n_removed": words.counts - np.diff(first_kept),
                 "repeats": words.stretches(removed),
