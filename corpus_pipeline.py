@@ -4,6 +4,8 @@ Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the
 last return the columns that they were given, further ones included, and a table without rows stays one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +16,25 @@ from tieout.llm.language import fit_languages, has_letter, identify_languages
 from tieout.llm.pii import redact_personal_data
 from tieout.llm.simhash import drop_near_duplicates
 from tieout.scratch import restage
+from tieout.session import build_session
 
 # Below this score three or more languages explain a text about equally well.
 MIN_LANGUAGE_SCORE = 0.35
+# A language that needs as many bits as the bytes themselves explains nothing about a text.
+MAX_BITS_PER_BYTE = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are null, have no letter or are unclear.
+    """Learn the languages from the labelled documents, and drop those that have no letter, or fit none or several.
 
-    Repeated rows share one fate, and a null ``lang`` is no reason to go. If no document is labelled there is nothing
-    to judge by, and only texts without letters go.
+    A null text has no letter. Repeated rows share one fate, and a null ``lang`` is no reason to go. If no document is
+    labelled there is nothing to judge by, and only texts without letters go.
     """
     model, found = fit_languages(docs), spare_name(docs, "language")
     if not model.languages:
         return docs.where(has_letter(F.col("text")))
-    return identify_languages(docs, model, output=found).where(F.col(found)["score"] >= MIN_LANGUAGE_SCORE).drop(found)
+    is_clear = (F.col(found)["score"] >= MIN_LANGUAGE_SCORE) & (F.col(found)["bits_per_byte"] < MAX_BITS_PER_BYTE)
+    return identify_languages(docs, model, output=found).where(is_clear).drop(found)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = restage(docs, apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or with ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--corpus", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--result", required=True, help="a new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
