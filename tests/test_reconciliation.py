@@ -16,7 +16,7 @@ from tieout.plans.offices import reconcile_offices
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS, QUARANTINE, reconcile
 from tieout.plans.verdicts import reviewed_accounts
 from tieout.queries import reconciliation as queries
-from tieout.scratch import stage
+from tieout.scratch import shared_folder, stage
 from tieout.sources.layouts import LAYOUTS, MissingColumnsError
 from tieout.sources.results import Result
 from tieout.sources.xlsx_reader import sheet_names
@@ -96,8 +96,10 @@ def test_a_second_run_replaces_the_first_and_the_threshold_is_inclusive(spark, e
     location = str(tmp_path / "not" / "there yet")
     strict = reconcile(*example, location, threshold=97)
     assert_same_rows(strict.read(ACCOUNTS).where("usage_license_key = 'K3'").select("crm_account_id"), [(None,)])
+    staged = shared_folder(spark).entries("tieout-stages/*")
     reconcile(*example, location, threshold=96)
     assert_example_result(Result(spark, location))
+    assert shared_folder(spark).entries("tieout-stages/*") == staged
 
 
 def test_bad_input_fails_before_anything_is_saved(example, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import lookup_join
-from tieout.scratch import release, restage, stage
+from tieout.scratch import restage, stage, stage_outcome
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is one of the component's own nodes, but no particular one.
     """
-    edges = stage(edges.toDF("a", "b").distinct(), "edges")
+    return stage_outcome(lambda: _labels(edges.toDF("a", "b")), "components")
+
+
+def with_component(df: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
+    """Add the ``component`` of each row's ``node``. A node without edges is its own component."""
+    labels = connected_components(edges).withColumnRenamed("node", node)
+    return lookup_join(df, labels, node, "left").withColumn("component", F.coalesce("component", node))
+
+
+def _labels(edges: DataFrame) -> DataFrame:
+    edges = stage(edges.distinct(), "edges")
     moves = []
     while not moves or not edges.isEmpty():
         moves.append(stage(_moves(edges, len(moves)), "moves"))
@@ -27,15 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for moved in reversed(moves[:-1]):
         labels = lookup_join(moved, labels.withColumnRenamed("node", "target"), "target", "left")
         labels = labels.selectExpr("node", "coalesce(component, target) as component")
-    components = stage(labels, "components")
-    release(edges, *moves)
-    return components
-
-
-def with_component(df: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
-    """Add the ``component`` of each row's ``node``. A node without edges is its own component."""
-    labels = connected_components(edges).withColumnRenamed("node", node)
-    return lookup_join(df, labels, node, "left").withColumn("component", F.coalesce("component", node))
+    return labels
 
 
 def _moves(edges: DataFrame, step: int) -> DataFrame:

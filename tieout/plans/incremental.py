@@ -16,7 +16,7 @@ from tieout.operators.skew import lookup_join, with_presence
 from tieout.plans.accounts import CRM_ACCOUNT, CRM_GRAIN, KEY_RULES, USAGE_ACCOUNT, match_accounts
 from tieout.plans.contacts import CRM_CONTACT, USAGE_CONTACT, crm_contacts, match_contacts
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS
-from tieout.scratch import stage
+from tieout.scratch import stage, temporary_stages
 from tieout.sources.layouts import CRM
 from tieout.sources.results import Merge, Result
 
@@ -42,6 +42,7 @@ def edited_crm(crm: DataFrame, changes: DataFrame) -> DataFrame:
     return _versions(rows, _newer_edits(rows, changes)).where("after").select("row_id", *CRM.columns)
 
 
+@temporary_stages()
 def take_in_changes(
     result: Result, changes: DataFrame, threshold: int = DEFAULT_THRESHOLD, compact: bool = True
 ) -> Result:

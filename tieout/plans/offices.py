@@ -18,7 +18,7 @@ from tieout.operators.skew import lookup_join
 from tieout.plans.accounts import reconcile_accounts
 from tieout.plans.contacts import reconcile_contacts
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS, quarantine
-from tieout.scratch import stage
+from tieout.scratch import stage, temporary_stages
 from tieout.sources.layouts import LAYOUTS
 from tieout.sources.workbook_export import read_workbooks, write_group_workbooks
 from tieout.sources.workbooks import Intake
@@ -37,6 +37,7 @@ class OfficeWorkbooks:
     incomplete: DataFrame
 
 
+@temporary_stages()
 def reconcile_offices(uploads: DataFrame, location: str, threshold: int = DEFAULT_THRESHOLD) -> OfficeWorkbooks:
     """Reconcile each office on its own files, and write its Accounts and Contacts to ``<location>/<office>.xlsx``.
 

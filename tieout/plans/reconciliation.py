@@ -10,6 +10,7 @@ from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold
 from tieout.operators.ranking import with_row_index
 from tieout.plans.accounts import reconcile_accounts
 from tieout.plans.contacts import reconcile_contacts
+from tieout.scratch import temporary_stages
 from tieout.sources.layouts import LAYOUTS, Layout
 from tieout.sources.results import Result
 from tieout.sources.workbooks import Intake
@@ -22,6 +23,7 @@ QUARANTINE = "Quarantine"
 _log = logging.getLogger(__name__)
 
 
+@temporary_stages()
 def reconcile(
     usage: DataFrame,
     roles: DataFrame,
@@ -45,6 +47,7 @@ def reconcile(
     return Result(spark, location).save({ACCOUNTS: accounts, CONTACTS: contacts}, file_format=file_format)
 
 
+@temporary_stages()
 def reconcile_workbooks(
     usage_files: DataFrame,
     role_files: DataFrame,

@@ -7,7 +7,7 @@ and column pruning for everything that reads it.
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 from weakref import WeakKeyDictionary
 
@@ -72,6 +72,13 @@ def restage(previous: DataFrame, successor: DataFrame, label: str) -> DataFrame:
     return staged
 
 
+def stage_outcome(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage what ``build`` returns, and remove all tables that it staged on the way."""
+    outside = copy_context()
+    with temporary_stages():
+        return outside.run(stage, build(), label)
+
+
 def stage_together(**frames: DataFrame) -> list[DataFrame]:
     """Stage independent frames side by side, each labelled with its keyword."""
     spark = next(iter(frames.values())).sparkSession
@@ -85,7 +92,7 @@ def stage_if_large(df: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def temporary_stages() -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends, so that an endless stream leaves none."""
+    """Remove the tables staged inside the block when it ends, so that a finished job or batch leaves none."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
