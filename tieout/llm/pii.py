@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tieout.llm.frames import or_empty, packed, spare_name, unpacked, with_result
 from tieout.llm.spans import SPANS, in_order, matches, redacted, span
 from tieout.operators.skew import lookup_join
-from tieout.scratch import release, restage, stage
+from tieout.scratch import stage, stage_outcome
 
 # The forms of the seeds. They never give back what they matched and start only where a match can, so a very long run
 # of letters or digits takes linear time and no stack.
@@ -35,6 +35,8 @@ _TOKEN = r"(?=[A-Za-z_.%+/-]*+[0-9@])[\w@][\w.%+@/-]{4,}\w"
 _CANDIDATE = rf"(?<![\w.%+@/-])(?:{_GROUPED_DIGITS}|{_TOKEN})"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _CONTEXT_CHARS = 80
+# This bounds the one table that is always broadcast. More patterns than slots only mean more words to count.
+_SIEVE_SLOTS = 1 << 22
 
 
 def find_personal_data(
@@ -53,19 +55,16 @@ def find_personal_data(
     ``output``. The texts are shuffled only if the discovered spans are too many to broadcast.
     """
     texts = docs.select(or_empty(text).alias("text"))
-    mentions = stage(_mentions(texts), "mentions")
-    patterns = learn_patterns(texts, mentions, min_confidence, min_support, iterations)
-    discovered = stage(
-        lookup_join(mentions.where("not seed"), patterns, "pattern", "semi")
-        .select("digest", span(LEARNED, F.col("start"), F.col("end")).alias("span"))
-        .groupBy("digest")
-        .agg(F.collect_set("span").alias("discovered")),
-        "discovered",
-    )
-    release(mentions, patterns)
 
+    def discover() -> DataFrame:
+        mentions = stage(_mentions(texts), "mentions")
+        patterns = learn_patterns(texts, mentions, min_confidence, min_support, iterations)
+        found = lookup_join(mentions.where("not seed"), patterns, "pattern", "semi")
+        return found.groupBy("digest").agg(F.collect_set(span(LEARNED, F.col("start"), F.col("end"))).alias("learned"))
+
+    discovered = stage_outcome(discover, "discovered")
     rows = lookup_join(packed(docs, digest=_digest(or_empty(text))), discovered, "digest", "left")
-    spans = F.concat(seed_spans(or_empty(F.col("row")[text])), F.coalesce("discovered", F.array().cast(SPANS)))
+    spans = F.concat(seed_spans(or_empty(F.col("row")[text])), F.coalesce("learned", F.array().cast(SPANS)))
     return unpacked(with_result(rows, "spans", in_order(spans, KINDS)), output, F.col("spans"))
 
 
@@ -95,24 +94,29 @@ def learn_patterns(
     share of its occurrences that introduce any identifier. That share keeps out words such as "the". An identifier is
     believed fully if it is a seed, and else as far as at least one of its confident patterns is right.
     """
-    edges = stage(mentions.select("pattern", "instance", "seed").distinct(), "pattern-graph")
-    selective = _selective_patterns(texts, mentions, edges, min_support, min_confidence)
-    graph = restage(edges, lookup_join(edges, selective, "pattern"), "pattern-graph")
-
-    def score(believed: DataFrame) -> DataFrame:
-        belief = F.when(F.col("seed"), 1.0).otherwise(F.col("belief"))
-        confidence = F.max("selectivity") * F.sum(belief) / (F.count("*") + 1)
-        scored = believed.groupBy("pattern").agg(confidence.alias("confidence"), F.count(belief).alias("support"))
-        return scored.where((F.col("confidence") >= min_confidence) & (F.col("support") >= min_support)).drop("support")
-
-    patterns = stage(score(graph.withColumn("belief", F.lit(None).cast("double"))), "patterns")
+    graph = stage(mentions.select("pattern", "instance", "seed").distinct(), "pattern-graph")
+    belief = F.when(F.col("seed"), 1.0).otherwise(F.col("belief"))
+    precision, support = (F.sum(belief) / (F.count("*") + 1)).alias("precision"), F.count(belief).alias("support")
+    measured = []
+
+    def confident(believed: DataFrame) -> DataFrame:
+        scored = believed.groupBy("pattern").agg(precision, support)
+        promising = stage(scored.where(f"precision >= {min_confidence} and support >= {min_support}"), "patterns")
+        # Counting occurrences takes a pass over the corpus, so it is done only for patterns that have come this far.
+        new = reduce(lambda rest, done: rest.join(done, "pattern", "anti"), measured, promising.select("pattern"))
+        if not measured or not new.isEmpty():
+            measured.append(stage(_selectivity(new, texts, mentions), "selectivity"))
+        rated = promising.join(reduce(DataFrame.union, measured), "pattern")
+        rated = rated.selectExpr("pattern", "precision * selectivity as confidence")
+        return stage(rated.where(F.col("confidence") >= min_confidence), "patterns")
+
+    patterns = confident(graph.withColumn("belief", F.lit(None).cast("double")))
     for _ in range(iterations - 1):
         if patterns.isEmpty():
             break
         doubt = F.product(1 - F.col("confidence"))
         beliefs = lookup_join(graph, patterns, "pattern").groupBy("instance").agg((1 - doubt).alias("belief"))
-        patterns = restage(patterns, score(lookup_join(graph, beliefs, "instance", "left")), "patterns")
-    release(selective, graph)
+        patterns = confident(lookup_join(graph, beliefs, "instance", "left"))
     return patterns
 
 
@@ -137,26 +141,24 @@ def _mentions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _selective_patterns(
-    texts: DataFrame, mentions: DataFrame, edges: DataFrame, min_support: int, min_selectivity: float
-) -> DataFrame:
-    """The patterns with enough identifiers, with the share of all their occurrences that introduce one."""
-    supported = edges.groupBy("pattern").count().where(F.col("count") >= min_support).select("pattern")
-    uses = stage(mentions.groupBy("pattern").agg(F.count("*").alias("uses")).join(supported, "pattern"), "patterns")
+def _selectivity(patterns: DataFrame, texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each ``pattern`` with the share of all its occurrences in the corpus that introduce an identifier.
+
+    Words and pairs of words are sifted by the patterns' hashes, and counted in each task, before any is shuffled.
+    """
+    slot = F.pmod(F.xxhash64("pattern"), F.lit(_SIEVE_SLOTS))
+    sieve = F.broadcast(patterns.select(slot.alias("slot")).distinct())
     words = F.col("words")
     pairs = F.arrays_zip(F.array_prepend(words, F.lit(None).cast("string")).alias("previous"), words.alias("last"))
     occurrences = (
         with_result(texts, "words", _words(F.col("text")))
         .select(F.inline(pairs))
         .select(F.explode(F.array("last", F.concat("previous", F.lit(" "), "last"))).alias("pattern"))
+        .join(sieve, slot == F.col("slot"), "semi")
     )
-    selective = (
-        lookup_join(occurrences, uses, "pattern")
-        .groupBy("pattern")
-        .agg(F.least(F.max("uses") / F.count("*"), F.lit(1.0)).alias("selectivity"))
-        .where(F.col("selectivity") >= min_selectivity)
-    )
-    return restage(uses, selective, "patterns")
+    uses = mentions.groupBy("pattern").agg(F.count("*").alias("uses"))
+    counted = patterns.join(uses, "pattern").join(occurrences.groupBy("pattern").count(), "pattern")
+    return counted.selectExpr("pattern", "least(uses / count, 1) as selectivity")
 
 
 def _passes(kind: str, value: Column) -> Column:

@@ -23,7 +23,7 @@ from tieout.llm.frames import packed
 from tieout.operators.components import connected_components
 from tieout.operators.ranking import top_per_group
 from tieout.operators.skew import lookup_join
-from tieout.scratch import release, stage
+from tieout.scratch import stage, stage_outcome
 from tieout.sizing import shuffle_partitions
 
 SEED = 42
@@ -54,7 +54,7 @@ def near_duplicate_groups(
     component, so one with null keys only has a null name. Other columns are ignored.
     """
     prints = stage(docs.select(F.col(key).alias("id"), simhash(text, shingle).alias("fingerprint")), "simhashes")
-    leaders = _leaders(prints, F.col("id"), max_distance)
+    leaders = stage_outcome(lambda: _leaders(prints, F.col("id"), max_distance), "leaders")
     return lookup_join(prints, leaders, "fingerprint").toDF(key, "fingerprint", "component_id")
 
 
@@ -68,10 +68,12 @@ def drop_near_duplicates(
     """
     identity = F.unhex(F.md5(F.to_json(F.struct(F.col(key).alias("id"), F.md5(text).alias("text")))))
     prints = docs.select(F.col(key), identity, simhash(text, shingle)).toDF("id", "identity", "fingerprint")
-    prints = stage(prints, "simhashes")
-    leaders = _leaders(prints, F.struct(F.isnull("id").alias("last"), "id", "identity"), max_distance)
-    winners = stage(leaders.select("leader.identity").distinct(), "kept-documents")
-    release(prints, leaders)
+    rank = F.struct(F.isnull("id").alias("last"), "id", "identity")
+
+    def choose() -> DataFrame:
+        return _leaders(stage(prints, "simhashes"), rank, max_distance).select("leader.identity").distinct()
+
+    winners = stage_outcome(choose, "kept-documents")
     # Rows that agree in key and text are cut to one in each task, so the join has no hot key.
     rows = packed(docs, identity=identity, tie=F.xxhash64(F.struct("*").cast("string")))
     return top_per_group(rows, ["identity"], ["tie"], 1).join(winners, "identity").select("row.*")
@@ -84,35 +86,28 @@ def close_links(fingerprints: DataFrame, max_distance: int, longest_list: int =
     """
     if not 0 <= max_distance < POSITIONS:
         raise ValueError(f"the distance must be from 0 to {POSITIONS - 1} bits, not {max_distance}")
-    postings, levels = _short_lists(fingerprints, max_distance, longest_list)
+    postings = _short_lists(fingerprints, max_distance, longest_list)
     lots = max(ceil(postings.count() / _POSTINGS_PER_LOT), 4 * shuffle_partitions(fingerprints.sparkSession))
     grouped = postings.withColumn("lot", F.pmod(F.xxhash64("mask", "bytes"), F.lit(lots))).groupBy("lot")
-    links = stage(grouped.applyInArrow(lambda lot: _spanning_links(lot, max_distance), "a long, b long"), "links")
-    release(*levels)
-    return links
+    return grouped.applyInArrow(lambda lot: _spanning_links(lot, max_distance), "a long, b long")
 
 
 def _leaders(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with the ``leader`` of its component, which is the lowest ``rank`` in it."""
     distinct = stage(prints.groupBy("fingerprint").agg(F.min(rank).alias("own")), "fingerprints")
-    links = close_links(distinct, max_distance)
-    components = connected_components(links)
-    members = components.withColumnRenamed("node", "fingerprint")
+    members = connected_components(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     best = stage(members.join(distinct, "fingerprint").groupBy("component").agg(F.min("own").alias("best")), "leaders")
     linked = lookup_join(members, best, "component")
-    leaders = distinct.join(linked, "fingerprint", "left").selectExpr("fingerprint", "coalesce(best, own) as leader")
-    leaders = stage(leaders, "leaders")
-    release(distinct, links, components, best)
-    return leaders
+    return distinct.join(linked, "fingerprint", "left").selectExpr("fingerprint", "coalesce(best, own) as leader")
 
 
-def _short_lists(fingerprints: DataFrame, max_distance: int, longest_list: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The postings ``(mask, bytes, fingerprint)``, where the mask marks a list's positions, and the tables behind them.
+def _short_lists(fingerprints: DataFrame, max_distance: int, longest_list: int) -> DataFrame:
+    """The postings ``(mask, bytes, fingerprint)``, where the mask marks the positions that a list fixes.
 
     A list has at most ``longest_list`` entries, or else it fixes all but ``max_distance`` bytes, which bounds it too.
     """
     crowded = fingerprints.selectExpr("fingerprint", "0L as mask", "-1 as position")
-    short, tables = [], []
+    short = []
     for shared in range(1, POSITIONS - max_distance + 1):
         postings = (
             crowded.withColumn("position", F.expr(f"explode(sequence(position + 1, {shared - 1 + max_distance}))"))
@@ -122,14 +117,12 @@ def _short_lists(fingerprints: DataFrame, max_distance: int, longest_list: int)
         if shared == POSITIONS - max_distance:
             break
         long_lists = stage(postings.groupBy("mask", "bytes").count().where(F.col("count") > longest_list), "long-lists")
-        tables.append(long_lists)
         if long_lists.isEmpty():
             break
         marked = stage(lookup_join(postings, long_lists, ["mask", "bytes"], "left"), "postings")
-        tables.append(marked)
         short.append(marked.where("count is null").drop("count"))
         crowded = marked.where("count is not null").drop("count")
-    return reduce(DataFrame.unionByName, short, postings).select("mask", "bytes", "fingerprint"), tables
+    return reduce(DataFrame.unionByName, short, postings).select("mask", "bytes", "fingerprint")
 
 
 def _spanning_links(lists: pa.Table, max_distance: int) -> pa.Table:
