@@ -42,10 +42,9 @@ def fuzzy_join(
     right side, pass its :func:`name_index` as ``index``.
     """
     added = [column for column in right.columns if column not in within]
-    named = left.withColumn("left_form", normalize_name(left_on))
-    chosen = _placed_names(named, right, right_on, threshold, k, order_by, within, index)
-    hits = stage_if_large(salted_join(chosen, right, [*within, right_on]), "name-hits")
-    return salted_join(named, hits, [*within, "left_form"], "left").select(*left.columns, *added, "score", "places")
+    options = {"threshold": threshold, "k": k, "order_by": order_by, "within": within, "index": index}
+    candidates = stage_if_large(fuzzy_candidates(left, right, left_on, right_on, **options), "name-candidates")
+    return salted_join(candidates, right, [*within, right_on], "left").select(*left.columns, *added, "score", "places")
 
 
 def name_index(rows: DataFrame, name: str) -> DataFrame:
@@ -62,11 +61,13 @@ def fuzzy_candidates(
     threshold: int = DEFAULT_THRESHOLD,
     k: int = TOP_PLACES,
     order_by: Sequence[str] = (),
+    within: Sequence[str] = (),
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`fuzzy_join`, but adding only the placed names and not their rows: at most ``k`` rows per left row."""
     left = left.withColumn("left_form", normalize_name(left_on))
-    chosen = _placed_names(left, right, right_on, threshold, k, order_by)
-    return lookup_join(left, chosen, "left_form", "left").drop("left_form")
+    chosen = _placed_names(left, right, right_on, threshold, k, order_by, within, index)
+    return lookup_join(left, chosen, [*within, "left_form"], "left").drop("left_form")
 
 
 def nearest_names(
@@ -94,8 +95,8 @@ def _placed_names(
     threshold: int,
     k: int,
     order_by: Sequence[str],
-    within: Sequence[str] = (),
-    index: DataFrame | None = None,
+    within: Sequence[str],
+    index: DataFrame | None,
 ) -> DataFrame:
     named = right.select(*within, right_on, *order_by)
     contenders = stage_if_large(_contenders(named, right_on, order_by, k, within), "contenders")
