@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from tieout.llm.batches import as_struct, flat_bytes, offsets_of, per_text, ranges
 from tieout.llm.frames import with_result
-from tieout.operators.ranking import top_per_group
+from tieout.scratch import release, stage
 
 UNDETERMINED = "und"
 # The parse starts afresh after this many bytes, so that all parts of all texts can advance together.
 LANE_BYTES = 256
-# The automata are broadcast, at no more than 36 bytes for each byte of a reference.
+# This bounds what is broadcast: the sample's hashes, and automata of at most 36 bytes for each byte of a reference.
 MOST_LANGUAGES = 256
 
 _EXCERPT_CHARS, _PIECE_CHARS = 4096, 128
@@ -45,27 +45,25 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn every language that has a labelled text with a letter. Other rows are ignored, and copies count once.
 
-    The model is fitted on a bounded sample: per language, the ``sample_rows`` distinct texts with the lowest hashes
-    take turns to fill a reference of at most ``reference_bytes``. It does not depend on the order of the rows.
+    The model is fitted on a bounded sample. Each language's texts are hashed into ``sample_rows`` lots, and the text
+    with the lowest hash of each lot takes its turn to fill a reference of at most ``reference_bytes``. So the model
+    does not depend on the order of the rows, and no task gathers a language.
     """
     rows = labelled.select(F.col(label).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("draw"))
     rows = rows.where(F.isnotnull("lang") & has_letter(F.col("text")))
-    drawn = top_per_group(rows.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_rows)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw")).limit(MOST_LANGUAGES + 1).collect()
-    if len(last_draws) > MOST_LANGUAGES:
+    lots = rows.groupBy("lang", F.pmod("draw", F.lit(sample_rows))).agg(F.min("draw").alias("draw"))
+    drawn = stage(lots.select("lang", "draw"), "language-sample")
+    if drawn.select("lang").distinct().count() > MOST_LANGUAGES:
         raise ValueError(f"column {label} holds more than {MOST_LANGUAGES} languages")
-    if not last_draws:
-        return LanguageModel([], [], [])
 
     def build(sample: pa.Table) -> pa.Table:
         reference = _interleave(sample.sort_by("draw")["excerpt"].to_pylist())[:reference_bytes]
         automaton = suffix_automaton(reference).tobytes()
         return pa.table({"lang": sample["lang"][:1], "length": [len(reference)], "automaton": [automaton]})
 
-    last_draw = F.create_map(*(F.lit(value) for row in last_draws for value in row))[F.col("lang")]
     start = F.pmod("draw", F.greatest(F.length("letters") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     built = sorted(
-        rows.where(F.col("draw") <= last_draw)
+        rows.join(F.broadcast(drawn), ["lang", "draw"], "semi")
         .withColumn("letters", _letters(F.col("text")))
         .select("lang", "draw", F.substring("letters", start, _EXCERPT_CHARS).alias("excerpt"))
         .distinct()
@@ -73,6 +71,7 @@ def fit_languages(
         .applyInArrow(build, "lang string, length long, automaton binary")
         .collect()
     )
+    release(drawn)
     automata = [np.frombuffer(row.automaton, np.int32).reshape(-1, 3) for row in built]
     return LanguageModel([row.lang for row in built], [row.length for row in built], automata)
 
