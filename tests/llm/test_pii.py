@@ -69,7 +69,7 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers_and_on_to_new_patterns
 
 
 def test_redaction_leaves_one_mark_for_each_stretch_and_copes_with_very_long_texts(spark):
-    runs = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 100_000, "+1" + "(" * 300_000]
+    runs = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 300_000 + "1st", "+1" + "(" * 300_000]
     expected = {
         None: None,
         "": "",

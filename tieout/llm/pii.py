@@ -30,7 +30,7 @@ KINDS = (*FORMS, LEARNED)
 
 _TRACE = "[0-9@]"
 # What could be an identifier: digits in groups, or a token with a digit or an at sign.
-_GROUPED_DIGITS = r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}+(?![\w@])"
+_GROUPED_DIGITS = r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}+(?:[\w.%+@/-]*\w)?"
 _TOKEN = r"(?=[A-Za-z_.%+/-]*+[0-9@])[\w@][\w.%+@/-]{4,}\w"
 _CANDIDATE = rf"(?<![\w.%+@/-])(?:{_GROUPED_DIGITS}|{_TOKEN})"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
