@@ -26,7 +26,7 @@ from tieout.sizing import shuffle_partitions, task_count
 
 SHARD_BYTES = 2 << 20
 _SHARDS_PER_BUCKET, _SHARDS_PER_TASK = 4, 16
-_MESSAGES = "shard long, bucket long, hashes binary, indexed boolean"
+_MESSAGES = "shard int, bucket int, hashes binary, indexed boolean"
 _REPORT = "copies long, n_words long, n_removed long, repeats array<struct<start:long,end:long>>, kept string"
 
 
@@ -52,9 +52,9 @@ def remove_repeats(
     search = _Search(window, ceil(shard_count / _SHARDS_PER_BUCKET))
 
     def dealt(df: DataFrame, by: str) -> GroupedData:
-        return df.repartition(tasks, by).groupBy(by)
+        return df.repartitionById(tasks, by).groupBy(by)
 
-    shards = dealt(rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shard_count))), "shard")
+    shards = dealt(rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shard_count)).cast("int")), "shard")
     probes = shards.applyInArrow(lambda shard: search.blocks_and_probes(shard), _MESSAGES)
     anchors = dealt(probes, "bucket").applyInArrow(lambda bucket: search.anchor_post.answer(bucket), _MESSAGES)
     grown = shards.cogroup(dealt(anchors, "shard")).applyInArrow(lambda a, b: search.extend(a, b), _MESSAGES)
@@ -128,7 +128,7 @@ class _Post:
 
     @staticmethod
     def _messages(shards: np.ndarray, buckets: np.ndarray, packets: pa.Array, indexed: bool) -> pa.Table:
-        flags = np.full(len(shards), indexed)
+        shards, buckets, flags = shards.astype(np.int32), buckets.astype(np.int32), np.full(len(shards), indexed)
         return pa.table({"shard": shards, "bucket": buckets, "hashes": packets, "indexed": flags})
 
 
