@@ -1,15 +1,16 @@
 """Connected components by random contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each step every node moves to the first node of its neighbourhood in a fresh pseudo-random order, and the
-edges follow. That shrinks any graph by a constant factor on average, so a chain of ``n`` nodes takes about
-``log n`` steps. A hub costs no more than other nodes: the choice is a partial aggregate and the joins are salted.
+In each step every node moves to the first node of its neighbourhood in a fresh pseudo-random order, and on to
+that node's choice, and the edges follow. That shrinks any graph by a constant factor on average, so a chain of ``n``
+nodes takes about ``log n`` steps. A hub costs no more than other nodes: the choice is a partial aggregate and the
+joins are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import lookup_join
-from tieout.scratch import restage, stage, stage_outcome
+from tieout.scratch import restage, stage, stage_if_large, stage_outcome
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,11 +43,9 @@ def _labels(edges: DataFrame) -> DataFrame:
 
 def _moves(edges: DataFrame, step: int) -> DataFrame:
     first = F.least(*(F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("node")) for end in "ab"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-        .groupBy("node")
-        .agg(F.min("first")["node"].alias("target"))
-    )
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
+    hops = stage_if_large(ends.groupBy("node").agg(F.min("first")["node"].alias("via")), "hops")
+    return lookup_join(hops, hops.toDF("via", "target"), "via").drop("via")
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:

@@ -84,13 +84,12 @@ def lookup_join(
         raise ValueError(f"a lookup is inner, left, semi or anti, not {how}")
     if fits_broadcast(table):
         return equi_join(left, F.broadcast(table), on, how, nulls_match=nulls_match)
-    loads = _key_loads(left, table.limit(0), on)
-    hot_keys, _, _ = _totals(loads)
 
     def join(left: DataFrame, table: DataFrame, on: Keys, how: str) -> DataFrame:
         return equi_join(left, table.hint("shuffle_hash") if hashed else table, on, how, nulls_match=nulls_match)
 
-    if not hot_keys:
+    # Rows do not multiply here, so a side that any one task could hold has no key worth splitting.
+    if fits_broadcast(left) or not _totals(loads := _key_loads(left, table.limit(0), on))[0]:
         return join(left, table, on, how)
     return _join_in_cells(left, _matchable(table, on, nulls_match), on, how, _grids(loads), join)
 
