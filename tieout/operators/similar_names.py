@@ -29,7 +29,7 @@ BROADCAST_ENTRIES = 600_000
 # The thresholds to pass through on the way down when there are large families of near copies.
 STRICTER_THRESHOLDS = (97, 93, 89, 85, 80)
 
-# A broadcast is slower than a shuffle until the other side has this many times the limit.
+# A broadcast is slower than a shuffle until the other side has this many times the entries.
 _BROADCAST_PAYS_FROM = 8
 # Families of near copies matter from this many pairs on, and this share of all pairs.
 _FAMILY_PAIRS, _FAMILY_SHARE = 5_000_000, 0.005
@@ -175,7 +175,7 @@ class NameSearch:
         index = replace(index, bands_per_doubling=min(int(steps), _FINEST_BANDS))
         limit = int(self.names.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(BROADCAST_ENTRIES)))
         (fewer, side), (more, _) = sorted(zip(self._per_side(index.most_entries), (LEFT, RIGHT)))
-        if fewer > limit or more <= _BROADCAST_PAYS_FROM * limit:
+        if fewer > limit or more <= _BROADCAST_PAYS_FROM * fewer:
             return index.candidates(self.join_entries(index.segments(self.names), index.probes(self.names)))
         few, many = self.names.where(f"side = {side}"), self.names.where(f"side != {side}")
         first, second = (
