@@ -35,12 +35,16 @@ def reconcile_accounts(
 ) -> DataFrame:
     """Match every eligible usage account to the CRM, from the three exports. See :func:`match_accounts`."""
     check_threshold(threshold)
-    accounts, known = together(
+    return match_accounts(*both_sides(usage, roles, crm, within), threshold, within)
+
+
+def both_sides(usage: DataFrame, roles: DataFrame, crm: DataFrame, within: Sequence[str] = ()) -> list[DataFrame]:
+    """:func:`usage_accounts` and :func:`crm_accounts`, staged side by side, as each rule reads them again."""
+    return together(
         usage.sparkSession,
         lambda: stage(usage_accounts(usage, roles, within=within), "usage-accounts"),
         lambda: crm_accounts(crm, within),
     )
-    return match_accounts(accounts, known, threshold, within)
 
 
 def usage_accounts(

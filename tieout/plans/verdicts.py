@@ -5,14 +5,7 @@ from pyspark.sql import DataFrame
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold, name_similarity
 from tieout.operators.changes import latest_per_key
 from tieout.operators.skew import lookup_join, salted_join
-from tieout.plans.accounts import (
-    CRM_ACCOUNT,
-    crm_accounts,
-    name_candidates,
-    split_by_keys,
-    usage_accounts,
-    with_evidence,
-)
+from tieout.plans.accounts import CRM_ACCOUNT, both_sides, name_candidates, split_by_keys, with_evidence
 from tieout.plans.company_names import CRM_NAME, USAGE_NAME
 from tieout.scratch import stage, stage_if_large
 
@@ -35,8 +28,9 @@ def reviewed_accounts(
     others moving up into its top ten, and gains the names that were confirmed, however low they score.
     """
     check_threshold(threshold)
-    verdicts, known = stage(latest_verdicts(reviews), "verdicts"), crm_accounts(crm)
-    by_key, remainder = split_by_keys(usage_accounts(usage, roles), known)
+    verdicts = stage(latest_verdicts(reviews), "verdicts")
+    accounts, known = both_sides(usage, roles, crm)
+    by_key, remainder = split_by_keys(accounts, known)
 
     names = remainder.select(USAGE_NAME).distinct()
     found = name_candidates(names, known, threshold).dropna(subset=CRM_NAME).select(*_PAIR)

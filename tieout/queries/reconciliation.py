@@ -30,8 +30,7 @@ ELIGIBLE_USAGE_SQL = f"SELECT * FROM {sql.ELIGIBLE}"
 def match_accounts_by_keys(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The two exact rules alone, saved as the tables Hits and Misses and returned together."""
     exports = Exports(spark, folder)
-    left, right = accounts.usage_accounts(exports.usage, exports.roles), accounts.crm_accounts(exports.crm)
-    hits, misses = accounts.split_by_keys(left, right)
+    hits, misses = accounts.split_by_keys(*accounts.both_sides(exports.usage, exports.roles, exports.crm))
     result = Result(spark, location or fresh_location(spark, "key-matches")).save({"Hits": hits, "Misses": misses})
     stored_misses = result.read("Misses").withColumn(RULE, F.lit(NO_RULE))
     return result.read("Hits").unionByName(stored_misses, allowMissingColumns=True)
