@@ -94,7 +94,14 @@ def test_ranks_follow_the_order_within_each_group(spark):
     assert_same_rows(rank_in_group(shuffled, ["team"], ["value"]), [(*row, row[1] + 1) for row in rows])
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
+@pytest.fixture(params=[7, 10_000], ids=["many batches", "one batch"])
+def either_batch_size(spark, request):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_components_of_a_long_chain_a_hub_and_a_loop(spark, either_batch_size):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1000, spoke) for spoke in range(1001, 1150)), (2000, 2000), (3000, 3001)] * 2
     members = connected_components(frame(spark, edges, "a long, b long")).groupBy("component")

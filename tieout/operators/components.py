@@ -4,8 +4,15 @@ In each step every node moves to the first node of its neighbourhood in a fresh
 that node's choice, and the edges follow. That shrinks any graph by a constant factor on average, so a chain of ``n``
 nodes takes about ``log n`` steps. A hub costs no more than other nodes: the choice is a partial aggregate and the
 joins are salted.
+
+Before each step, every batch of edges is rewired as stars that connect the same nodes. Like a partial aggregate, this
+drops edges that add nothing before they are shuffled, and it shortens the paths that the step has to contract.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +34,22 @@ def with_component(df: DataFrame, edges: DataFrame, node: str = "node") -> DataF
     return lookup_join(df, labels, node, "left").withColumn("component", F.coalesce("component", node))
 
 
+def united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: the lowest node that each node reaches, from the ``roots`` so far and new edges ``(a, b)``."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+    return roots
+
+
 def _labels(edges: DataFrame) -> DataFrame:
-    edges = stage(edges.distinct(), "edges")
+    edges = stage(_as_stars(edges, 0), "edges")
     moves = []
     while not moves or not edges.isEmpty():
         moves.append(stage(_moves(edges, len(moves)), "moves"))
-        edges = restage(edges, _contract(edges, moves[-1]), "edges")
+        edges = restage(edges, _as_stars(_contract(edges, moves[-1]), len(moves)), "edges")
 
     labels = moves[-1].toDF("node", "component")
     for moved in reversed(moves[:-1]):
@@ -41,8 +58,35 @@ def _labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _draw(node: str, step: int) -> str:
+    """SQL for a node's place in the order of a step."""
+    return f"xxhash64({node}, {step})"
+
+
+def _as_stars(edges: DataFrame, step: int) -> DataFrame:
+    """Tie the nodes that a batch connects to the one among them that comes first in the order of ``step``.
+
+    The stars depend on how the rows fall into batches. So stage them before any shuffle, where the parts of two
+    attempts at one task could mix.
+    """
+
+    def rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order = np.argsort(np.concatenate([batch["draw_a"], batch["draw_b"]]))
+            coded = pa.concat_arrays([batch["a"], batch["b"]]).take(order).dictionary_encode()
+            nodes, ends = np.arange(len(coded.dictionary)), np.empty_like(order)
+            ends[order] = coded.indices
+            roots = united(nodes.copy(), *np.split(ends, 2))
+            # A node that is tied only to itself keeps that edge, or it would be lost.
+            kept = (roots != nodes) | (np.bincount(roots)[roots] == 1)
+            yield pa.record_batch({"a": coded.dictionary.take(roots[kept]), "b": coded.dictionary.filter(kept)})
+
+    drawn = edges.distinct().selectExpr("a", "b", *(f"{_draw(end, step)} as draw_{end}" for end in "ab"))
+    return drawn.mapInArrow(rewire, edges.schema)
+
+
 def _moves(edges: DataFrame, step: int) -> DataFrame:
-    first = F.least(*(F.struct(F.xxhash64(end, F.lit(step)).alias("draw"), F.col(end).alias("node")) for end in "ab"))
+    first = F.least(*(F.expr(f"struct({_draw(end, step)} as draw, {end} as node)") for end in "ab"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
     hops = stage_if_large(ends.groupBy("node").agg(F.min("first")["node"].alias("via")), "hops")
     return lookup_join(hops, hops.toDF("via", "target"), "via").drop("via")
@@ -51,4 +95,4 @@ def _moves(edges: DataFrame, step: int) -> DataFrame:
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
     for end in "ab":
         edges = lookup_join(edges, moves, {end: "node"}).drop(end, "node").withColumnRenamed("target", end)
-    return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
+    return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
