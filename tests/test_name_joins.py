@@ -225,6 +225,15 @@ def test_the_approximate_join_holds_its_bounds_on_short_words_and_typos_at_eithe
     assert (true - found).total() <= 0.05 * len(true) and all(score < 90 for *_, score in true - found)
 
 
+def test_the_approximate_join_keeps_pairs_too_rare_for_its_sample(spark):
+    draw = random.Random(0)
+    left, right = ({"".join(draw.choices(letters, k=12)) for _ in range(6000)} for letters in ("abcdefgh", "jklmnopq"))
+    rare = ["".join(draw.choices("0123456789", k=9)) for _ in range(3)]
+    left, right = left | {f"stu{core}" for core in rare}, right | {f"xyz{core}" for core in rare}
+    expected = [(f"stu{core}", f"xyz{core}", 75) for core in rare]
+    assert_same_rows(likely_pairs(forms(spark, left), forms(spark, right), 75), expected)
+
+
 def test_the_approximate_join_always_finds_equal_names(spark, awkward_exports):
     tables = Exports(spark, awkward_exports)
     equal = multiset(company_names.similar_names(tables.usage, tables.crm, 100))

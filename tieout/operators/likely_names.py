@@ -15,8 +15,11 @@ from tieout.operators.similar_names import LEFT, RIGHT, NameSearch
 
 NEVER_MISSED_FROM = 90
 RECALL = 0.98
-# The sample is this share of the left names, so that no large family escapes it, and at least this many.
-SAMPLE_SHARE, FEWEST_SAMPLED = 0.03, 500
+# The sample is this share of each side, so that no large family escapes it, and at least this many names. Sampling
+# both sides takes far fewer index entries than a sample of one against all of the other that sees as many pairs.
+SAMPLE_SHARE, FEWEST_SAMPLED = 0.1, 1_500
+# A sample with fewer similar pairs than this says too little about the rest, and the search is then exact.
+FEWEST_PAIRS = 200
 
 
 def likely_pairs(left: DataFrame, right: DataFrame, threshold: int, recall: float = RECALL) -> DataFrame:
@@ -30,15 +33,18 @@ def likely_pairs(left: DataFrame, right: DataFrame, threshold: int, recall: floa
 
 def needed_reach(search: NameSearch, threshold: int, recall: float = RECALL) -> float:
     """The edits per character within which the index finds the share ``recall`` of the sampled names' pairs."""
-    share = min(max(SAMPLE_SHARE, FEWEST_SAMPLED / max(search.left_count, 1)), 1)
-    sampled = search.side(LEFT).where(F.pmod(F.xxhash64("form"), F.lit(10_000)) < share * 10_000)
-    needed = (
-        NameSearch(sampled, search.side(RIGHT))
+    needed, seen = (
+        NameSearch(_sample(search, LEFT), _sample(search, RIGHT))
         .candidates(SegmentIndex(threshold))
         .where(similarity("longer", "shorter", once=True) >= threshold)
         .groupBy("longer", "shorter", "side")
         .agg(F.expr("(min(edits) + 0.5) / greatest(length(shorter), 2) as reach"))
-        .agg(F.percentile_approx(F.col("reach").cast("double"), recall))
-        .first()[0]
+        .agg(F.percentile_approx(F.col("reach").cast("double"), recall), F.count("*"))
+        .first()
     )
-    return max(needed or 0.0, most_edits(NEVER_MISSED_FROM))
+    return max(needed, most_edits(NEVER_MISSED_FROM)) if seen >= FEWEST_PAIRS else 1.0
+
+
+def _sample(search: NameSearch, side: int) -> DataFrame:
+    share = max(SAMPLE_SHARE, FEWEST_SAMPLED / max(search.count(side), 1))
+    return search.side(side).where(f"pmod(xxhash64(form, side), 10000) < {share * 10_000}")

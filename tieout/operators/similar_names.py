@@ -83,10 +83,9 @@ class NameSearch:
         """The sketched names of one side."""
         return self.names.where(F.col("side") == side)
 
-    @property
-    def left_count(self) -> int:
-        """The number of distinct left names."""
-        return self._lefts.total()
+    def count(self, side: int) -> int:
+        """The number of distinct names of one side."""
+        return (self._lefts if side == LEFT else self._rights).total()
 
     def pairs(self, threshold: int, reach: float = 1.0) -> DataFrame:
         """Every distinct ``(left_form, right_form, score)`` from ``threshold`` up, after the ``within`` columns.
