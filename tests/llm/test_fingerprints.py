@@ -3,21 +3,49 @@
 import hashlib
 import random
 import struct
+from functools import cache, reduce
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.samples import text_frame
-from tieout.llm.fingerprints import LANES, checksum, fingerprint, group_fingerprints, likeness, minus, plus
+from tieout.llm.batches import scramble
+from tieout.llm.fingerprints import (
+    IDENTITY_LANES,
+    LANES,
+    RUN_WORDS,
+    checksum,
+    fingerprint,
+    group_fingerprints,
+    likeness,
+    minus,
+    plus,
+)
+
+
+@cache
+def plain_signs(run: tuple[bytes, ...]) -> np.ndarray:
+    hashes = [np.frombuffer(xxhash.xxh3_128_digest(word + b" "), np.uint64) for word in run]
+    opening = [] if len(run) == RUN_WORDS else [np.zeros(2, np.uint64)]
+    digest = reduce(lambda before, word: scramble(3 * before + word), [*opening, *hashes])
+    return 2 * np.unpackbits(digest.view(np.uint8), bitorder="little").astype(int) - 1
+
+
+def plain_vector(paragraph: bytes) -> list[int]:
+    identity = struct.unpack(f"<{IDENTITY_LANES}I", hashlib.shake_128(paragraph).digest(4 * IDENTITY_LANES))
+    words = tuple(paragraph.split())
+    projection = sum(plain_signs(words[at : at + RUN_WORDS]) for at in range(max(len(words) - RUN_WORDS + 1, 1)))
+    return [*identity, *projection.tolist()]
 
 
 def plain_fingerprint(text: str | None) -> list[int]:
     sums = [0] * LANES
     for paragraph in filter(None, (line.strip() for line in (text or "").encode().split(b"\n"))):
-        lanes = struct.unpack(f"<{LANES}I", hashlib.shake_128(paragraph).digest(4 * LANES))
-        sums = [total + (lane >> 16 << 16) + (1 if lane & 2 else -1) for total, lane in zip(sums, lanes)]
+        sums = [total + lane for total, lane in zip(sums, plain_vector(paragraph))]
     return [(total + 2**31) % 2**32 - 2**31 for total in sums]
 
 
@@ -53,6 +81,23 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     assert estimates == pytest.approx([90 / 110, 50 / 150, 0], abs=0.12)
 
 
+@pytest.mark.parametrize("kept", [199, 150, 100, 0])
+def test_likeness_follows_edits_inside_a_single_paragraph(spark, kept):
+    texts = ([f"text{text}word{number}" for number in range(400)] for text in range(200))
+    pairs = [(" ".join(words[:200]), " ".join(words[:kept] + words[200 + kept :])) for words in texts]
+    prints = text_frame(spark, pairs, ["a", "b"]).select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    estimates, equal = zip(*prints.select(likeness("a", "b"), F.col("a") == F.col("b")).collect())
+    runs, shared = 200 - RUN_WORDS + 1, max(kept - RUN_WORDS + 1, 0)
+    assert np.mean(estimates) == pytest.approx(shared / (2 * runs - shared), abs=0.025)
+    assert np.std(estimates) < 0.07 and not any(equal)
+
+
+def test_paragraphs_that_only_open_alike_make_no_likeness(spark):
+    pair = ["\n".join(f"It is the {side}{number} of all" for number in range(20_000)) for side in "ab"]
+    texts = text_frame(spark, [pair], ["a", "b"])
+    assert texts.select(likeness(fingerprint("a"), fingerprint("b"))).first()[0] < 0.12
+
+
 def test_a_group_has_the_fingerprint_of_its_texts_together(spark):
     rows = text_frame(spark, [("x", "a\nb"), ("x", "c"), ("x", "c"), (None, "d"), (None, None)], ["part", "text"])
     prints = rows.withColumn("fingerprint", fingerprint("text"))

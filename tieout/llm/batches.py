@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_VOTES_OF_BYTE = 2.0 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
 
 
 def per_text(work: Callable[[pa.Array], pa.Array], returns: str, text: Column | str, size: int = SLICE_BYTES) -> Column:
@@ -79,6 +81,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 32)
 
 
+def bit_votes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For consecutive groups of 64-bit hashes, and each bit from the lowest: how many more have it set than not."""
+    slots = np.repeat(256 * np.arange(len(sizes)), sizes)
+    # Counting the values of a byte gives the votes for its eight bits at once.
+    tallies = (np.bincount(slots + byte, minlength=256 * len(sizes)) for byte in hashes.view(np.uint8).reshape(-1, 8).T)
+    return np.hstack([tally.reshape(-1, 256) @ _VOTES_OF_BYTE for tally in tallies]).astype(np.int64)
+
+
 @dataclass
 class Words:
     """The words of some texts, end to end in ``data`` and each followed by one space.
@@ -116,6 +126,12 @@ class Words:
         """Each word with its space."""
         return as_texts(self.data, self.starts)
 
+    def hashes(self) -> np.ndarray:
+        """Two rows of independent 64-bit hashes, with a column for each word."""
+        coded = self.spellings().view(pa.binary()).dictionary_encode()
+        digests = b"".join(map(xxhash.xxh3_128_digest, coded.dictionary.to_numpy(zero_copy_only=False)))
+        return np.frombuffer(digests, np.uint64).reshape(-1, 2).T.take(coded.indices.to_numpy(), axis=1)
+
     def window_starts(self, width: int) -> np.ndarray:
         """The words that begin ``width`` consecutive words of one text."""
         return ranges(self.first[:-1], np.maximum(self.counts - width + 1, 0))

@@ -3,8 +3,9 @@
 Each paragraph is hashed to a wide vector, and a fingerprint is the sum of these vectors modulo 2**32. So the order of
 the paragraphs does not matter but their number does, and inserting or deleting one is an addition or a subtraction.
 
-Uniform vectors could only tell equal from unequal. Here each lane is also +1 or -1 modulo 2**16, which makes the low
-halves of a fingerprint a random projection of its paragraph counts, and likeness is read from those.
+A paragraph's vector has two parts. Its first lanes are a cryptographic hash, which tells equal from unequal. The others
+are a random projection of its runs of words, and likeness is read from those: so a document stays like itself when
+a paragraph is edited, even if that is its only one.
 """
 
 import hashlib
@@ -12,15 +13,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import as_lists
-from tieout.llm.frames import or_empty
+from tieout.llm.batches import Words, as_lists, bit_votes, offsets_of, per_text, ranges, scramble
 
-LANES = 128
+IDENTITY_LANES, LIKENESS_LANES = 32, 128
+LANES = IDENTITY_LANES + LIKENESS_LANES
+# A run is this many consecutive words of a paragraph, or the whole of a shorter one.
+RUN_WORDS = 5
 
-_PARAGRAPHS_AT_ONCE = 4096
+_PARAGRAPHS_AT_ONCE = 16_384
 
 
 def fingerprint(text: Column | str, separator: str = "\n") -> Column:
@@ -30,38 +34,37 @@ def fingerprint(text: Column | str, separator: str = "\n") -> Column:
     A null, empty or blank text has the fingerprint of all zeros. As a function of one value, this treats repeated
     rows alike and touches no other column.
     """
-    cut = separator.encode()
 
     def add_up(texts: pa.Array) -> pa.Array:
-        sums = np.zeros((len(texts), LANES), np.uint32)
-        for total, content in zip(sums, texts):
-            paragraphs = list(filter(None, map(bytes.strip, content.as_buffer().to_pybytes().split(cut))))
-            for start in range(0, len(paragraphs), _PARAGRAPHS_AT_ONCE):
-                total += _vectors(paragraphs[start : start + _PARAGRAPHS_AT_ONCE]).sum(axis=0, dtype=np.uint32)
-        return as_lists(sums.view(np.int32).ravel(), np.arange(len(texts) + 1) * LANES)
+        parts = pc.split_pattern(texts, separator)
+        paragraphs = pc.ascii_trim_whitespace(parts.flatten())
+        filled = np.flatnonzero(pc.binary_length(paragraphs))
+        paragraphs, first = paragraphs.take(filled), np.searchsorted(filled, parts.offsets)
+        sums = np.hstack([_identity_sums(paragraphs, first), _likeness_sums(paragraphs, first)])
+        return as_lists(sums.astype(np.int32).ravel(), np.arange(len(texts) + 1) * LANES)
 
-    return F.arrow_udf(add_up, "array<int>")(or_empty(text))
+    return per_text(add_up, "array<int>", text)
 
 
 def plus(whole: Column | str, inserted: Column | str) -> Column:
     """The fingerprint after inserting the paragraphs that have the fingerprint ``inserted``."""
-    return F.zip_with(whole, inserted, lambda a, b: _wrapped(a.cast("long") + b, 32))
+    return F.zip_with(whole, inserted, lambda a, b: _wrapped(a.cast("long") + b))
 
 
 def minus(whole: Column | str, deleted: Column | str) -> Column:
     """The fingerprint after deleting the paragraphs that have the fingerprint ``deleted``."""
-    return F.zip_with(whole, deleted, lambda a, b: _wrapped(a.cast("long") - b, 32))
+    return F.zip_with(whole, deleted, lambda a, b: _wrapped(a.cast("long") - b))
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """From 0 to 1: an estimate of the share of their paragraphs that two documents have in common.
+    """From 0 to 1: an estimate of the share of their runs of words that two documents have in common.
 
-    It is the Tanimoto coefficient of the projections: exactly 1 for equal fingerprints, empty ones included, and
-    within about 0.05 of the Jaccard similarity for documents that repeat no paragraph.
+    It is the Tanimoto coefficient of the projections: exactly 1 for equal fingerprints, empty ones included. For
+    documents that repeat no run it estimates the Jaccard similarity, with a standard error of up to 0.06.
     """
 
-    def project(a: Column, b: Column) -> Column:
-        return F.struct(_wrapped(a, 16).cast("long").alias("a"), _wrapped(b, 16).cast("long").alias("b"))
+    def pair(a: Column, b: Column) -> Column:
+        return F.struct(a.cast("double").alias("a"), b.cast("double").alias("b"))
 
     def add_lane(sums: Column, lane: Column) -> Column:
         a, b = lane["a"], lane["b"]
@@ -71,7 +74,8 @@ def likeness(first: Column | str, second: Column | str) -> Column:
         shared, apart = F.greatest(sums[0], F.lit(0)), sums[1]
         return F.when(apart == 0, 1.0).otherwise(shared / (shared + apart))
 
-    return F.aggregate(F.zip_with(first, second, project), F.lit([0, 0]).cast("array<long>"), add_lane, ratio)
+    projections = (F.slice(vector, IDENTITY_LANES + 1, LIKENESS_LANES) for vector in (first, second))
+    return F.aggregate(F.zip_with(*projections, pair), F.lit([0.0, 0.0]), add_lane, ratio)
 
 
 def checksum(vector: Column) -> Column:
@@ -85,17 +89,36 @@ def group_fingerprints(rows: DataFrame, keys: Sequence[str], vector: str = "fing
     This checks that a shard or a whole corpus survived being reordered or split anew. Every task adds up its own rows
     first, so a group may be of any size. Null keys form a group, and a table without rows and keys gives all zeros.
     """
-    sums = (_wrapped(F.coalesce(F.sum(F.col(vector)[lane]), F.lit(0)), 32) for lane in range(LANES))
+    sums = (_wrapped(F.coalesce(F.sum(F.col(vector)[lane]), F.lit(0))) for lane in range(LANES))
     return rows.groupBy(*keys).agg(F.array(*sums).alias(vector))
 
 
-def _vectors(paragraphs: list[bytes]) -> np.ndarray:
-    digests = b"".join([hashlib.shake_128(paragraph).digest(4 * LANES) for paragraph in paragraphs])
-    lanes = np.frombuffer(digests, "<u4").reshape(-1, LANES)
-    # Of the low half only the bit of value 2 is kept, so taking 1 away leaves +1 or -1 there.
-    return (lanes & np.uint32(0xFFFF0002)) - np.uint32(1)
-
-
-def _wrapped(value: Column, bits: int) -> Column:
-    """The value modulo ``2**bits``, as a signed integer."""
-    return F.shiftright(F.shiftleft(value.cast("long"), 64 - bits), 64 - bits).cast("int")
+def _identity_sums(paragraphs: pa.Array, first: np.ndarray) -> np.ndarray:
+    """The sum of the hashes of each text's paragraphs, which are those from ``first[text]`` to ``first[text + 1]``."""
+    sums = np.zeros((len(first) - 1, IDENTITY_LANES), np.int64)
+    owners = np.repeat(np.arange(len(sums)), np.diff(first))
+    for start in range(0, len(paragraphs), _PARAGRAPHS_AT_ONCE):
+        lot = slice(start, start + _PARAGRAPHS_AT_ONCE)
+        contents = paragraphs[lot].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        digests = b"".join([hashlib.shake_128(content).digest(4 * IDENTITY_LANES) for content in contents])
+        texts, starts = np.unique(owners[lot], return_index=True)
+        sums[texts] += np.add.reduceat(np.frombuffer(digests, "<i4").reshape(-1, IDENTITY_LANES), starts)
+    return sums
+
+
+def _likeness_sums(paragraphs: pa.Array, first: np.ndarray) -> np.ndarray:
+    """The sum of the projections of each text's paragraphs. A run of words adds +1 or -1 for each bit of its hash."""
+    words = Words.of(paragraphs)
+    runs = hashes = words.hashes()
+    for _ in range(RUN_WORDS - 1):
+        before = np.roll(runs, 1, axis=1)
+        before[:, words.first[:-1]] = 0
+        runs = scramble(3 * before + hashes)
+    counts = np.maximum(words.counts - RUN_WORDS + 1, 1)
+    last_words = ranges(words.first[1:] - counts, counts)
+    return np.hstack([bit_votes(half[last_words], np.diff(offsets_of(counts)[first])) for half in runs])
+
+
+def _wrapped(value: Column) -> Column:
+    """The value modulo 2**32, as a signed integer."""
+    return F.shiftright(F.shiftleft(value.cast("long"), 32), 32).cast("int")

@@ -16,7 +16,6 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -145,14 +144,14 @@ class _Search:
         words, number = Words.of(shard["text"].combine_chunks()), shard["shard"][0].as_py()
         starts = words.window_starts(self.block)
         is_block = (starts - words.first[words.text_of(starts)]) % self.block == 0
-        runs = _run_hashes(_word_hashes(words), self.block)
+        runs = _run_hashes(words.hashes(), self.block)
         blocks = self.anchor_post.send(number, runs[:, starts[is_block]], indexed=True)
         return pa.concat_tables([blocks, self.anchor_post.send(number, runs[:, starts[~is_block]], indexed=False)])
 
     def extend(self, shard: pa.Table, anchors: pa.Table) -> pa.Table:
         """Slide a window over each anchor, from furthest left to furthest right, and send off each position once."""
         words = Words.of(shard["text"].combine_chunks())
-        hashes, starts = _word_hashes(words), words.window_starts(self.block)
+        hashes, starts = words.hashes(), words.window_starts(self.block)
         hits = starts[self.anchor_post.answered(_run_hashes(hashes, self.block)[:, starts], anchors)]
         in_reach = words.covered(np.maximum(hits - (self.window - self.block), 0), hits + 1)
         starts = words.window_starts(self.window)
@@ -163,7 +162,7 @@ class _Search:
         """Join the confirmed windows into maximal repeats and take them out."""
         words = Words.of(shard["text"].combine_chunks())
         starts = words.window_starts(self.window)
-        starts = starts[self.window_post.answered(_run_hashes(_word_hashes(words), self.window)[:, starts], confirmed)]
+        starts = starts[self.window_post.answered(_run_hashes(words.hashes(), self.window)[:, starts], confirmed)]
         removed = words.covered(starts, starts + self.window)
         kept = np.flatnonzero(~removed)
         first_kept = np.searchsorted(kept, words.first)
@@ -181,13 +180,6 @@ class _Search:
         )
 
 
-def _word_hashes(words: Words) -> np.ndarray:
-    """Two rows of independent 64-bit hashes, with a column for each word."""
-    coded = words.spellings().view(pa.binary()).dictionary_encode()
-    digests = b"".join(map(xxhash.xxh3_128_digest, coded.dictionary.to_numpy(zero_copy_only=False)))
-    return np.frombuffer(digests, np.uint64).reshape(-1, 2).T.take(coded.indices.to_numpy(), axis=1)
-
-
 def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """The hashes of the ``width`` words from each word on, put together from two shorter runs that may overlap."""
     reached = 1

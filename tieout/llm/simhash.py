@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import Words, per_text, ranges
+from tieout.llm.batches import Words, bit_votes, per_text, ranges
 from tieout.llm.frames import packed
-from tieout.operators.components import connected_components
+from tieout.operators.components import connected_components, united
 from tieout.operators.ranking import top_per_group
 from tieout.operators.skew import lookup_join
 from tieout.scratch import stage, stage_outcome
@@ -138,35 +138,20 @@ def _spanning_links(lists: pa.Table, max_distance: int) -> pa.Table:
         shared_bytes = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
         kept = np.flatnonzero(shared_bytes >= POSITIONS - max_distance)
         verified = places[kept[np.bitwise_count(differences[kept]) <= max_distance]]
-        roots = _united(roots, node_of[verified], node_of[verified + gap])
+        roots = united(roots, node_of[verified], node_of[verified + gap])
         gap += 1
     moved = np.flatnonzero(roots != np.arange(len(nodes)))
     return pa.table({"a": nodes[roots[moved]], "b": nodes[moved]})
 
 
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The root of every node after joining each ``a`` to its ``b``."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(onward := roots[roots], roots):
-            roots = onward
-    return roots
-
-
 def _fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
     words = Words.of(texts, lower=True)
     widths = np.minimum(words.counts, shingle)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    first_words, owners = ranges(words.first[:-1], counts), np.repeat(np.arange(len(texts)), counts)
-    hashes = _hash_all(words.data.tobytes(), words.starts[first_words], words.starts[first_words + widths[owners]] - 1)
-
-    # Counting the values of each byte gives the votes for its eight bits at once.
-    bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
-    majority = np.empty((len(texts), POSITIONS), np.uint8)
-    for position, values in enumerate(hashes.view(np.uint8).reshape(-1, POSITIONS).T):
-        votes = np.bincount(owners * 256 + values, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_byte
-        majority[:, position] = np.packbits(2 * votes > counts[:, None])
+    first_words = ranges(words.first[:-1], counts)
+    ends = words.starts[first_words + np.repeat(widths, counts)] - 1
+    hashes = _hash_all(words.data.tobytes(), words.starts[first_words], ends)
+    majority = np.packbits(bit_votes(hashes, counts) > 0, axis=1, bitorder="little")
     return pa.array(majority.view(np.int64).ravel())
 
 
