@@ -22,11 +22,11 @@ _RECORD = """
     payload binary
 """
 _MAGIC, _BLANK_LINE = b"WARC/", b"\r\n\r\n"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES, _LARGEST_FILE = 4 << 20, 1 << 40
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """One row for each record of the ``.warc.gz`` files at ``path``, which is a file, a folder or a glob.
+    """One row for each record of the ``.warc.gz`` and ``.warc`` files at ``path``: a file, a folder or a glob.
 
     ``start_line`` and ``fields`` are those of the HTTP message or the metadata inside the record, with the names in
     lower case. The payload is measured and hashed as it is read; without ``payloads`` its bytes are left null.
@@ -47,10 +47,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    # Spark decompresses each file in one task and cuts it wherever a record might start.
-    cut = spark.read.text(path, lineSep=_MAGIC.decode(), pathGlobFilter="*.warc.gz")
-    pieces = cut.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece"))
-    return pieces.mapInArrow(parse, schema)
+    return _pieces(spark, path).mapInArrow(parse, schema)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -111,6 +108,23 @@ def _companions(records: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file`` and each ``piece`` of it, cut wherever a record might start. A file stays in one task, in order."""
+
+    def cut(reader: SparkSession, pattern: str) -> DataFrame:
+        lines = reader.read.text(path, lineSep=_MAGIC.decode(), pathGlobFilter=pattern)
+        return lines.selectExpr("xxhash64(_metadata.file_path) as file", "binary(value) as piece")
+
+    compressed = cut(spark, "*.warc.gz")
+    if not cut(spark, "*.warc").inputFiles():
+        return compressed
+    # Spark would split a plain file, but a task that starts inside one cannot tell a record from a quoted one.
+    unsplit = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        unsplit.conf.set(setting, _LARGEST_FILE)
+    return compressed.union(cut(unsplit, "*.warc"))
+
+
 def _split_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields and the block of each record of a file that was cut at every ``WARC/``.
 
