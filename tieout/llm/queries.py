@@ -16,9 +16,11 @@ from tieout.llm.bpe import load_tokenizer, tokenize
 from tieout.llm.decontamination import find_contamination
 from tieout.llm.frames import read_table
 from tieout.llm.language import fit_languages, identify_languages
+from tieout.llm.main_text import extract_main_text
 from tieout.llm.repeats import remove_repeats
 from tieout.llm.simhash import near_duplicate_groups
 from tieout.llm.spans import as_text, of_kinds
+from tieout.llm.token_alignment import align_tokens, load_tokenizers, score_links
 from tieout.llm.warc_reader import assemble_captures, read_records
 from tieout.llm.warc_writer import write_archives
 from tieout.scratch import fresh_location
@@ -144,6 +146,23 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without what surrounds the article."""
+    extracted = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) as n_chars")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are in the corpus."""
+    aligned = align_tokens(_texts(spark, folder), load_tokenizers(spark)).select(
+        "doc_id",
+        F.col("alignment").dropFields("groups").alias("alignment"),
+        F.expr("if(alignment.n_groups = 0, '', sha2(alignment.groups, 256)) as groups_sha256"),
+    )
+    sizes = (f"alignment.{name}" for name in ("n_a", "n_b", "n_groups"))
+    return score_links(aligned).select("doc_id", *sizes, "links.*", "groups_sha256")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
