@@ -154,7 +154,7 @@ def _key_loads(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1
     sides = left.select(*keys, F.lit(True)).union(right.select(*keys.values(), F.lit(False)))
     return (
         sides.toDF(*names, "is_left")
-        .sample(fraction, seed=0)
+        .sample(fraction=fraction, seed=0)
         .groupBy(*names)
         .agg(
             F.expr(f"count_if(is_left) / {fraction}D as lefts"),
