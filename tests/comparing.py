@@ -40,6 +40,11 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(df, rows)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _hashable(value):
     if isinstance(value, dict):
         value = list(value.values())

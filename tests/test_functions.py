@@ -1,5 +1,8 @@
 """The score and the other column expressions."""
 
+import random
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,9 +12,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.samples import frame
 from tieout.functions import collections, text
+from tieout.functions.name_groups import WIDTHS, Letters, NameGroups
 from tieout.functions.similarity import check_threshold, name_similarity, similarity
-from tieout.functions.sketches import running_sketches
-from tieout.functions.subsequence import grid_scores, pair_scores
+from tieout.functions.subsequence import pair_scores
 
 # Lengths on both sides of the 32-bit and 64-bit word boundaries.
 NAMES = st.sampled_from([0, 1, 7, 31, 32, 33, 63, 64, 65, 140]).flatmap(
@@ -33,18 +36,35 @@ def test_pair_scores_equal_the_textbook_score_in_both_directions(pairs):
     assert pair_scores(right, left).tolist() == expected
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(NAMES, max_size=4), st.lists(NAMES, max_size=4))
-def test_grid_scores_equal_the_textbook_score(left, right):
-    scores = grid_scores(pa.array(left, pa.string()), pa.array(right, pa.string()))
-    assert scores.tolist() == [[brute_force.score(a, b) for b in right] for a in left]
+@settings(max_examples=60, deadline=None)
+@given(st.lists(NAMES, max_size=4), st.lists(NAMES, max_size=20), st.booleans(), st.randoms())
+def test_no_group_is_ruled_out_that_holds_a_name_at_the_floor(left, right, best_first, draw):
+    """Each seeker asks for exactly the score of one name, within some range around it."""
+    wanted = [(a, at) for a in left for at in range(len(right))]
+    floors = np.array([brute_force.score(a, right[at]) for a, at in wanted])
+    ranges = np.array([(draw.randint(0, at), draw.randint(at + 1, len(right))) for _, at in wanted]).reshape(-1, 2)
+    seekers, names = (Letters.of(pa.array(texts, pa.string())) for texts in ([a for a, _ in wanted], right))
+    batches = NameGroups(names).candidates(seekers, ranges, floors, best_first)
+    found = [pair for batch in batches for pair in zip(*batch)]
+    assert len(found) == len(set(found)) and all(ranges[row, 0] <= at < ranges[row, 1] for row, at in found)
+    assert {(row, at) for row, (_, at) in enumerate(wanted)} <= set(found)
+
+
+@pytest.mark.parametrize("length", [1, 31, 32, 33, 64, 65, 256, 257, 600])
+def test_the_bound_of_a_single_name_is_its_score_as_far_as_the_outline_goes(length):
+    draw = random.Random(length)
+    a, b = ("".join(draw.choices("abc 7", k=length)) for _ in range(2))
+    floors = brute_force.score(a, b) + np.arange(2)
+    groups = NameGroups(Letters.of(pa.array([b])))
+    [(rows, _)] = groups.candidates(Letters.of(pa.array([a, a])), np.array([[0, 1], [0, 1]]), floors)
+    assert rows[0] == 0 and (len(rows) == 1 or length > WIDTHS[-1])
 
 
 def test_scores_hold_for_more_characters_than_fit_in_a_byte():
     a = "".join(chr(0x4E00 + at) for at in range(400))
     b = a[::2] + a[:50]
     assert pair_scores(pa.array([a]), pa.array([b])).tolist() == [brute_force.score(a, b)]
-    assert grid_scores(pa.array([b]), pa.array([a])).tolist() == [[brute_force.score(a, b)]]
+    assert pair_scores(pa.array([b]), pa.array([a])).tolist() == [brute_force.score(a, b)]
 
 
 def test_known_scores(spark):
@@ -76,14 +96,6 @@ def test_bad_thresholds_are_refused(threshold):
         check_threshold(threshold)
 
 
-@pytest.mark.parametrize(("skip", "bits"), [(0, 6), (2, 2)])
-def test_a_character_sets_at_most_one_bit_of_a_sketch_and_order_does_not_matter(spark, skip, bits):
-    empty, forward, backward = apply(spark, lambda text: running_sketches(text, skip), ["", "a_aaaab𠀝_", "_𠀝baaaa_a"])
-    assert empty == [0]
-    assert all(((before ^ after) % 2**64).bit_count() <= 1 for before, after in zip(forward, forward[1:]))
-    assert forward[-1] == backward[-1] and (forward[-1] % 2**64).bit_count() == bits
-
-
 def test_names_are_normalised_like_python_text(spark):
     names = ["Initech, Inc.", " A_b\tC ", "Café", "Cafe\u0301s", "🚀 𠀝", "---", "", "ΟΔΟΣ", "İz", "a\u00a0b", "½ ٣"]
     assert apply(spark, text.normalize_name, [*names, None]) == [*map(brute_force.normalize, names), None]

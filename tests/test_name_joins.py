@@ -1,21 +1,23 @@
 """The similarity joins against trying every pair."""
 
 import random
+from collections import defaultdict
+from itertools import count
+from string import ascii_lowercase
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.comparing import assert_same_rows, multiset
+from tests.comparing import assert_same_rows, multiset, plan_of
 from tests.samples import frame, misspell, read_table, text_frame
-from tieout.functions.subsequence import UNSCORED, grid_scores
 from tieout.operators import similar_names
 from tieout.operators.best_names import leading_pairs_in_groups
 from tieout.operators.fuzzy_join import fuzzy_join, nearest_names
-from tieout.operators.likely_names import likely_pairs, needed_reach
-from tieout.operators.segment_index import SegmentIndex
-from tieout.operators.similar_names import NameSearch
+from tieout.operators.likely_names import likely_pairs, pairs_within_reach
+from tieout.operators.name_tiles import NameTiles
+from tieout.operators.segment_index import MOST_ENTRIES_PER_NAME, SegmentIndex
+from tieout.operators.similar_names import LEFT, RIGHT, NameSearch
 from tieout.plans import company_names, identity
 from tieout.queries import names as name_queries
 from tieout.sources.exports import Exports
@@ -56,9 +58,8 @@ def test_splitting_hot_keys_changes_nothing(search, as_if_large, threshold):
 
 
 @pytest.mark.parametrize("threshold", [70, 74, 75, 78, 85])
-def test_no_placement_of_edits_escapes_the_index(spark, monkeypatch, threshold):
+def test_no_placement_of_edits_escapes_the_index(spark, threshold):
     """Every character is different, so a pair has just one alignment, and it spends the whole allowance."""
-    monkeypatch.setattr(similar_names, "_NAMES_PER_BAND_STEP", 1)
     draw = random.Random(threshold)
     cases = []
     for case in range(1500):
@@ -76,20 +77,20 @@ def test_no_placement_of_edits_escapes_the_index(spark, monkeypatch, threshold):
 
 
 @pytest.mark.parametrize("few_on_the_left", [True, False])
-def test_a_few_names_are_broadcast_to_many(spark, as_if_large, monkeypatch, few_on_the_left):
-    spark.conf.set(similar_names.BROADCAST_ENTRIES_SETTING, "3000")
-    monkeypatch.delattr(NameSearch, "join_entries")
+def test_a_few_names_are_broadcast_to_many(spark, as_if_large, few_on_the_left):
+    spark.conf.set(similar_names.BROADCAST_ENTRIES_SETTING, "10000")
     sides = [[name for name in relatives(1) if 15 < len(name) < 26][:12], relatives(2)]
     left, right = sides if few_on_the_left else reversed(sides)
-    assert_same_rows(NameSearch(forms(spark, left), forms(spark, right)).pairs(75), all_pairs(left, right, 75))
+    search = NameSearch(forms(spark, left), forms(spark, right))
+    assert "LeftSemi, BuildRight" in plan_of(search.scored_pairs(75))
+    assert_same_rows(search.pairs(75), all_pairs(left, right, 75))
 
 
 def test_the_broadcast_bound_covers_all_entries(spark):
-    names = NameSearch(forms(spark, ["x" * length for length in range(600)])).names
-    for threshold, bands in ((70, 0), (70, 8), (75, 2), (90, 8), (100, 8)):
-        index = SegmentIndex(threshold, bands_per_doubling=bands)
-        entries = index.segments(names).union(index.probes(names)).groupBy("length").count()
-        assert all(count <= index.most_entries(length) for length, count in entries.collect())
+    names = NameSearch(forms(spark, [("xyz" * 200)[:length] for length in range(600)])).names
+    for threshold in (0, 70, 75, 90, 97, 100):
+        entries = SegmentIndex(threshold).entries(names).groupBy("form").count()
+        assert entries.agg(F.max("count")).first()[0] <= MOST_ENTRIES_PER_NAME
 
 
 def test_a_set_against_itself_gives_each_pair_once(spark):
@@ -146,24 +147,49 @@ def distinct_forms(folder: str, table: str) -> list[str]:
     return sorted({brute_force.normalize(row["company_name"] or "") for row in read_table(folder, table)})
 
 
-def test_the_share_of_pairs_scored_for_a_top_ten_falls_as_the_data_grows(larger_exports):
-    left = pa.array(distinct_forms(larger_exports, "usage_export")[::100])
-    right = [name for name in distinct_forms(larger_exports, "crm_export") if len(name) < 64]
-    few, many = ((grid_scores(left, pa.array(right[::step]), best=10) != UNSCORED).mean() for step in (10, 1))
-    assert many < 0.55 and many < 0.8 * few
+def tiles_of(spark, names: list[str], **options) -> NameTiles:
+    return NameTiles(frame(spark, zip(names, count()), "form string, order int"), len(names), **options)
 
 
-def test_length_bands_and_a_measured_reach_make_fewer_entries_meet(spark, larger_exports):
-    search = NameSearch(*(forms(spark, distinct_forms(larger_exports, t)) for t in ("usage_export", "crm_export")))
+def test_the_share_of_pairs_compared_for_a_top_ten_falls_as_the_data_grows(spark, larger_exports):
+    left, right = distinct_forms(larger_exports, "usage_export")[50::100], distinct_forms(larger_exports, "crm_export")
 
-    def meetings(**options) -> int:
-        index = SegmentIndex(75, **options)
-        a, b = (entries(search.names).groupBy("key").count() for entries in (index.segments, index.probes))
-        return a.toDF("key", "a").join(b, "key").selectExpr("sum(a * count)").first()[0]
+    def share(names: list[str]) -> float:
+        tiles = tiles_of(spark, names)
+        tiles.nearest(forms(spark, left).toDF("left_form"), 10)
+        return tiles.compared.value / (len(left) * len(names))
 
-    exact = meetings(bands_per_doubling=2)
-    assert exact < 10_000_000
-    assert meetings(bands_per_doubling=2, reach=needed_reach(search, 75)) < 0.6 * exact
+    few, many = share(right[::10]), share(right)
+    assert many < 0.55 and many < 0.7 * few
+
+
+@pytest.mark.parametrize("k", [1, 10, 70])
+def test_seekers_skip_the_tiles_that_cannot_reach_their_floor(spark, k):
+    draw = random.Random(k)
+    stems = ["".join(draw.choices(ascii_lowercase, k=draw.randint(12, 40))) for _ in range(12)]
+    right = sorted({f"{number} {stem}" for stem in stems for number in draw.sample(range(100, 999), 90)})
+    right = [*right, *relatives(2)]
+    left = sorted({*(misspell(name, 2, draw) for name in right[:-130:30]), *relatives(1)[::25]})
+    tiles = tiles_of(spark, right, names_per_tile=50)
+    found = defaultdict(list)
+    for name, other, score in tiles.nearest(forms(spark, left).toDF("left_form"), k).collect():
+        found[name].append((-score, right.index(other)))
+    for name in left:
+        expected = sorted((-brute_force.score(name, other), at) for at, other in enumerate(right))
+        assert sorted(found[name])[:k] == expected[:k]
+    assert tiles.tiles > 20 and (k > 50 or tiles.visits < 0.5 * tiles.tiles * len(left))
+
+
+def comparisons(spark, folder: str, run=NameSearch.pairs) -> tuple[int, int]:
+    search = NameSearch(*(forms(spark, distinct_forms(folder, table)) for table in ("usage_export", "crm_export")))
+    run(search, 75)
+    return search.compared.value, search.count(LEFT) * search.count(RIGHT)
+
+
+def test_ten_times_the_names_make_far_fewer_than_a_hundred_times_the_comparisons(spark, exports, larger_exports):
+    (few, _), (many, pairs) = comparisons(spark, exports), comparisons(spark, larger_exports)
+    assert many < 60 * few and many < 0.04 * pairs
+    assert comparisons(spark, larger_exports, pairs_within_reach)[0] < 0.6 * many
 
 
 @pytest.mark.parametrize(

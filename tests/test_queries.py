@@ -6,7 +6,7 @@ from functools import cache
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from tieout.cli import ready_queries
 from tieout.queries import reconciliation, reports, stages
 
@@ -35,10 +35,6 @@ def reports_share_one_reconciliation(monkeypatch):
     monkeypatch.setattr(reports, "reconcile_accounts", _accounts_once)
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def always_or_when_thorough(names, always):
     return [pytest.param(name, marks=() if name in always else pytest.mark.thorough) for name in names]
 

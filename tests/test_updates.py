@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.samples import text_frame
-from tieout.operators import similar_names, skew
+from tieout.operators import skew
+from tieout.operators.name_index import NameIndex
 from tieout.plans import incremental, key_repair
 from tieout.plans.accounts import USAGE_ACCOUNT
 from tieout.plans.incremental import CRM_TABLE, current_crm, editable_crm, merges_for, take_in_changes
@@ -90,16 +91,17 @@ def test_a_live_stream_takes_in_new_files_and_leaves_the_session_as_it_was(spark
     assert spark.conf.getAll == settings
 
 
-def test_a_stream_of_accounts_sketches_the_names_of_the_crm_once(spark, awkward_exports, monkeypatch):
-    sketch, sides = similar_names.with_sketches, []
+def test_a_stream_of_accounts_indexes_the_names_of_the_crm_once(spark, awkward_exports, monkeypatch):
+    cover, added = NameIndex.covering, []
 
-    def recording(names):
-        sides.append({row.side for row in names.collect()} if "side" in names.columns else "crm")
-        return sketch(names)
+    def recording(index, *arguments):
+        stored = cover(index, *arguments)
+        added.append(index.added)
+        return stored
 
-    monkeypatch.setattr(similar_names, "with_sketches", recording)
+    monkeypatch.setattr(NameIndex, "covering", recording)
     streams.stream_reconcile_accounts(spark, awkward_exports)
-    assert sides == ["crm", *[{similar_names.LEFT}] * 3]
+    assert added[0] > 0 and added == added[:1] * 3
 
 
 def test_a_license_that_turns_hot_in_the_last_batch_is_spread(spark, as_if_large, tmp_path, monkeypatch):

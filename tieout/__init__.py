@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 
 from tieout.functions.similarity import name_similarity, similarity
 from tieout.operators.fuzzy_join import fuzzy_join
+from tieout.operators.name_index import NameIndex
 from tieout.plans.accounts import reconcile_accounts
 from tieout.plans.contacts import reconcile_contacts
 from tieout.plans.reconciliation import reconcile, reconcile_workbooks
@@ -13,6 +14,7 @@ from tieout.sources.results import Result
 from tieout.sources.workbooks import workbook_files
 
 __all__ = [
+    "NameIndex",
     "Result",
     "fuzzy_join",
     "name_similarity",

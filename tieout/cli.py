@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout import queries
 from tieout.functions.similarity import DEFAULT_THRESHOLD
+from tieout.operators.name_index import NameIndex
 from tieout.plans.reconciliation import STAGE, reconcile, reconcile_workbooks
 from tieout.session import build_session
 from tieout.sources.exports import read_export
@@ -49,11 +50,12 @@ def _reconcile(spark: SparkSession, options: argparse.Namespace) -> Result:
     )
     paths = (options.usage, options.roles, options.crm)
     settings = (options.result, options.threshold, options.output_format)
+    index = NameIndex(spark, options.name_index) if options.name_index else None
     if options.input_format == "xlsx":
         files = (workbook_files(spark, path, layout.kind) for path, layout in zip(paths, layouts))
-        return reconcile_workbooks(*files, *settings, layouts=layouts)
+        return reconcile_workbooks(*files, *settings, layouts=layouts, index=index)
     tables = (read_export(spark, path, options.input_format, not options.one_line_per_row) for path in paths)
-    return reconcile(*(layout.rename(table) for table, layout in zip(tables, layouts)), *settings)
+    return reconcile(*(layout.rename(table) for table, layout in zip(tables, layouts)), *settings, index=index)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Result:
@@ -86,6 +88,11 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="no CSV value holds a line break, so that many tasks can share one large file",
     )
+    job.add_argument(
+        "--name-index",
+        metavar="FOLDER",
+        help="keep the CRM's name index in this folder, so that later runs prepare only the names that are new",
+    )
     job.add_argument(
         "--threshold",
         type=int,

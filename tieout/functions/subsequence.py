@@ -11,15 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-UNSCORED = -1
-
 # Characters become small codes. The two sides are padded with codes of their own, which match nothing.
 _TEXT_PAD, _PATTERN_PAD, _FIRST_CODE = 0, 1, 2
 # Arrays are cut to about this many elements, which keeps them in the processor's cache.
 _CHUNK = 1 << 16
-# Characters are counted in this many classes, so that the space, each digit and each Latin letter have their own.
-_CLASSES = 128
-_WAVE_GROWTH = 5
 
 
 def pair_scores(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -29,77 +24,31 @@ def pair_scores(left: pa.Array, right: pa.Array) -> np.ndarray:
     # Pairs of about the same size go together, so that one long name does not widen the whole batch.
     sizes = np.where(pc.equal(left, right), 0, -(-np.maximum(left_lengths, right_lengths) // 32))
     for size in np.unique(sizes[sizes > 0]):
-        for rows in _chunks(np.flatnonzero(sizes == size), _CHUNK // (16 * size)):
+        for rows in chunks(np.flatnonzero(sizes == size), _CHUNK // (16 * size)):
             patterns, texts = _encode(left.take(rows), right.take(rows))
             common = _common_lengths(_pack(patterns == column[:, None]) for column in texts.T)
             scores[rows] = _score(common, left_lengths[rows] + right_lengths[rows])
     return scores
 
 
-def grid_scores(left: pa.Array, right: pa.Array, floors: np.ndarray | int = 0, best: int | None = None) -> np.ndarray:
-    """The matrix of scores for one tile, with ``UNSCORED`` for pairs that cannot reach their left name's floor.
+def advance(unused: np.ndarray, match: np.ndarray) -> None:
+    """One step of the recurrence, in place. ``match`` marks where the next text character occurs, and is used up.
 
-    With ``best``, each name's most promising pairs are scored first, and its floor rises to its ``best``-th score.
+    Axis 0 holds the words of a pattern. After all steps, the zeros among the first ``n`` bits of ``unused`` count what
+    the text has in common with the pattern's first ``n`` characters.
     """
-    bounds, floors = _score_bounds(left, right), np.broadcast_to(floors, len(left)).astype(np.int8)
-    scores = np.full_like(bounds, UNSCORED)
-    for promising in (best * _WAVE_GROWTH, best * _WAVE_GROWTH**2) if best else ():
-        if promising < len(right):
-            bar = np.maximum(floors, _nth_highest(bounds, promising))
-            _fill_in(scores, left, right, bounds >= bar[:, None])
-            floors = np.maximum(floors, _nth_highest(scores, best))
-    _fill_in(scores, left, right, bounds >= floors[:, None])
-    return scores
-
-
-def _score_bounds(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """The score that each pair would have if all the characters that both names hold came in the same order."""
-    counts = [_class_counts(names) for names in (left, right)]
-    # A name gets one bit for each occurrence of each class, so the bits that two names share count those characters.
-    most = np.minimum(*(side.max(axis=0, initial=0) for side in counts))
-    classes, occurrences = np.nonzero(np.arange(most.max()) < most[:, None])
-    padding = ((0, 0), (0, -len(classes) % 64))
-    left_bits, right_bits = (_pack(np.pad(side[:, classes] > occurrences, padding)) for side in counts)
-    left_lengths, right_lengths = (_lengths(names).astype(np.float32) for names in (left, right))
-    bounds = np.empty((len(left), len(right)), np.int8)
-    for rows in _chunks(np.arange(len(left)), _CHUNK // max(len(right), 1)):
-        common = np.zeros((len(rows), len(right)), np.min_scalar_type(len(classes)))
-        for ours, theirs in zip(left_bits, right_bits):
-            common += np.bitwise_count(ours[rows, None] & theirs)
-        # A little more than a half is added before cutting off, so that no rounding error lowers a bound.
-        bounds[rows] = np.float32(200) * common / np.maximum(left_lengths[rows, None] + right_lengths, 1) + 0.501
-    bounds[np.ix_(left_lengths == 0, right_lengths == 0)] = 100
-    return bounds
-
-
-def _class_counts(names: pa.Array) -> np.ndarray:
-    points = np.frombuffer("".join(names.to_pylist()).encode("utf-32-le"), "<i4")
-    cells = np.repeat(np.arange(len(names)), _lengths(names)) * _CLASSES + points % _CLASSES
-    return np.bincount(cells, minlength=len(names) * _CLASSES).reshape(-1, _CLASSES)
-
-
-def _nth_highest(matrix: np.ndarray, n: int) -> np.ndarray:
-    return np.sort(matrix, axis=1, kind="stable")[:, -n]
+    match &= unused
+    total = unused + match
+    if len(total) > 1:
+        _carry_between_words(total, total < unused)
+    unused ^= match
+    unused |= total
 
 
-def _fill_in(scores: np.ndarray, left: pa.Array, right: pa.Array, wanted: np.ndarray) -> None:
-    """Score the wanted pairs that have no score yet. The masks are built once per character and then looked up."""
-    left_lengths, right_lengths = _lengths(left), _lengths(right)
-    wanted = wanted & (scores == UNSCORED)
-    by_length = np.argsort(left_lengths)
-    by_length = by_length[wanted.any(axis=1)[by_length]]
-    sizes = left_lengths[by_length] // 64
-    for columns in _chunks(np.flatnonzero(wanted.any(axis=0)), _CHUNK // right_lengths.max(initial=32)):
-        for rows in (by_length[sizes == size] for size in np.unique(sizes)):
-            patterns, texts = _encode(right.take(columns), left.take(rows))
-            masks = np.concatenate([_pack(patterns == code) for code in range(int(texts.max()) + 1)], axis=1)
-            starts = np.ascontiguousarray(texts.T).astype(np.intp) * len(columns)
-            for pairs in _chunks(np.flatnonzero(wanted[rows][:, columns]), _CHUNK // (4 * len(masks))):
-                at_text, at_pattern = np.divmod(pairs, len(columns))
-                at_left, at_right = rows[at_text], columns[at_pattern]
-                steps = starts[: left_lengths[at_left].max(initial=1)]
-                common = _common_lengths(masks.take(step.take(at_text) + at_pattern, axis=1) for step in steps)
-                scores[at_left, at_right] = _score(common, left_lengths[at_left] + right_lengths[at_right])
+def chunks(positions: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Consecutive parts of at most ``size`` items."""
+    size = max(size, 1)
+    return (positions[start : start + size] for start in range(0, len(positions), size))
 
 
 def _lengths(names: pa.Array) -> np.ndarray:
@@ -120,17 +69,11 @@ def _score(common: np.ndarray, summed_lengths: np.ndarray) -> np.ndarray:
 
 
 def _common_lengths(match_masks: Iterable[np.ndarray]) -> np.ndarray:
-    """Run the recurrence. Each mask marks where the next text character occurs; axis 0 holds its words."""
     unused = None
     for match in match_masks:
         if unused is None:
             unused = ~np.zeros_like(match)
-        match &= unused
-        total = unused + match
-        if len(total) > 1:
-            _carry_between_words(total, total < unused)
-        unused ^= match
-        unused |= total
+        advance(unused, match)
     return np.bitwise_count(~unused).sum(axis=0, dtype=np.int32)
 
 
@@ -158,8 +101,3 @@ def _encode(patterns: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...]:
 def _pack(bits: np.ndarray) -> np.ndarray:
     word = "<u4" if bits.shape[1] == 32 else "<u8"
     return np.packbits(bits, bitorder="little").view(word).reshape(len(bits), -(-bits.shape[1] // 64)).T
-
-
-def _chunks(positions: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    size = max(size, 1)
-    return (positions[start : start + size] for start in range(0, len(positions), size))

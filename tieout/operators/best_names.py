@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.similarity import similarity
-from tieout.operators.length_bands import SHORT_PAIR_COST, band_of, search_bands, with_reachable_bands
-from tieout.operators.ranking import top_per_group
+from tieout.operators.name_index import NameIndex
 from tieout.operators.similar_names import LEFT, RIGHT, NameSearch
 from tieout.operators.skew import lookup_join, salted_join, with_presence
 from tieout.scratch import stage, stage_if_large
@@ -23,13 +22,19 @@ FEW_NAMES = 32
 
 
 def leading_pairs(
-    left: DataFrame, right: DataFrame, threshold: int, k: int, within: Sequence[str] = (), rows: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    threshold: int,
+    k: int,
+    within: Sequence[str] = (),
+    rows: DataFrame | None = None,
+    index: NameIndex | None = None,
 ) -> DataFrame:
     """The best pairs from ``threshold`` up, with all that tie with them, among names that agree on ``within``.
 
     ``rows`` lists each ``right_form`` once for every place that it can take, up to ``k``; by default that is one.
     """
-    search = NameSearch(left, right, within=within)
+    search = NameSearch(left, right, within=within, index=index)
     seeker = [*within, "left_form"]
     settled = []
     step = search.next_threshold(threshold)
@@ -40,7 +45,7 @@ def leading_pairs(
         settled.append(lookup_join(pairs, served, seeker, "semi"))
         lefts = search.side(LEFT).select(*within, "form")
         unserved = lookup_join(lefts, served, dict(zip(lefts.columns, seeker)), "anti")
-        search = NameSearch(unserved, search.side(RIGHT), within=within)
+        search = NameSearch(unserved, search.side(RIGHT), within=within, index=index)
         step = search.next_threshold(threshold, step)
     return reduce(DataFrame.unionByName, settled, search.pairs(threshold))
 
@@ -68,26 +73,3 @@ def leading_pairs_in_groups(
     )
     searched = leading_pairs(lefts.where("crowded"), rights.where("crowded"), threshold, k, within)
     return stage_if_large(compared, "similar-pairs").union(searched)
-
-
-def nearest_pairs(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
-    """The best pairs however weak. ``right`` is a stored table of distinct names, and ties go to its lowest ``order``.
-
-    Without a threshold no index applies, so a name searches its own length band first. Its ``k``-th score there is a
-    floor, which decides what other bands it has to search, and which of their names are worth scoring.
-    """
-    seekers = stage(left.selectExpr("form as left_form").dropna().distinct(), "seekers")
-    targets = right.selectExpr("form as right_form", "order")
-    target_count, longest = right.selectExpr("count(*)", "coalesce(max(length(form)), 0)").first()
-    name_pairs = seekers.count() * target_count
-
-    def search(banded: DataFrame) -> DataFrame:
-        hits = search_bands(banded, targets, name_pairs=name_pairs, pair_cost=SHORT_PAIR_COST, best=k)
-        return stage(top_per_group(hits, ["left_form"], [F.desc("score"), "order"], k).drop("order"), "nearest")
-
-    own_band = band_of("length(left_form)")
-    near = search(seekers.selectExpr("left_form", "0 as floor", f"{own_band} as band"))
-    floors = near.where(f"rank = {k}").selectExpr("left_form", "score as floor")
-    widened = with_reachable_bands(seekers.join(floors, "left_form", "left").fillna({"floor": 0}), longest)
-    further = search(widened.where(f"band != {own_band}"))
-    return near.union(further).drop("rank")

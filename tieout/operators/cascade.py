@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import Keys, salted_join
+from tieout.operators.tallies import tallied_like
 from tieout.scratch import stage_if_large
 
 RULE = "match_rule"
@@ -32,11 +33,11 @@ def cascade_join(left: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     outcomes = []
     pending = left
     for rule in rules:
-        right = rule.right.withColumn(RULE, F.lit(rule.name))
+        right = tallied_like(rule.right, rule.right.withColumn(RULE, F.lit(rule.name)))
         joined = salted_join(pending, right, rule.on, "left")
         if rule is not rules[-1]:
             joined = stage_if_large(joined, "cascade-step")
-            pending = joined.where(F.isnull(RULE)).select(*left.columns)
+            pending = tallied_like(left, joined.where(F.isnull(RULE)).select(*left.columns))
             joined = joined.where(F.isnotnull(RULE))
         outcomes.append(joined)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), outcomes).fillna({RULE: NO_RULE})

@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.concurrency import together
 from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
-from tieout.operators.best_names import leading_pairs, nearest_pairs
+from tieout.operators.best_names import leading_pairs
+from tieout.operators.name_index import NameIndex
+from tieout.operators.name_tiles import NameTiles
 from tieout.operators.ranking import top_per_group
-from tieout.operators.similar_names import sketched_names
 from tieout.operators.skew import lookup_join, salted_join
-from tieout.scratch import stage, stage_if_large
+from tieout.operators.tallies import tallied_like
+from tieout.scratch import stage, stage_if_large, stage_measured
 
 TOP_PLACES = 10
 
@@ -29,7 +32,7 @@ def fuzzy_join(
     k: int = TOP_PLACES,
     order_by: Sequence[str] = (),
     within: Sequence[str] = (),
-    index: DataFrame | None = None,
+    index: NameIndex | None = None,
 ) -> DataFrame:
     """Left-join every row to the right rows with the most similar names.
 
@@ -38,18 +41,14 @@ def fuzzy_join(
     ``k``. Adds ``score`` and ``places``, the number of places that the name took. A left row with a null name
     or without a match is kept once, with nulls.
 
-    The two sides must share no column names but ``within``, on which joined rows agree. To join many frames to one
-    right side, pass its :func:`name_index` as ``index``.
+    The two sides must share no column names but ``within``, on which joined rows agree. To join many frames to
+    much the same right side, pass them all one ``index``.
     """
     added = [column for column in right.columns if column not in within]
     options = {"threshold": threshold, "k": k, "order_by": order_by, "within": within, "index": index}
     candidates = stage_if_large(fuzzy_candidates(left, right, left_on, right_on, **options), "name-candidates")
-    return salted_join(candidates, right, [*within, right_on], "left").select(*left.columns, *added, "score", "places")
-
-
-def name_index(rows: DataFrame, name: str) -> DataFrame:
-    """The names of ``rows``, normalised, sketched and staged once for any number of searches."""
-    return sketched_names(rows.select(normalize_name(name).alias("form")))
+    joined = salted_join(tallied_like(left, candidates), right, [*within, right_on], "left")
+    return joined.select(*left.columns, *added, "score", "places")
 
 
 def fuzzy_candidates(
@@ -62,7 +61,7 @@ def fuzzy_candidates(
     k: int = TOP_PLACES,
     order_by: Sequence[str] = (),
     within: Sequence[str] = (),
-    index: DataFrame | None = None,
+    index: NameIndex | None = None,
 ) -> DataFrame:
     """Like :func:`fuzzy_join`, but adding only the placed names and not their rows: at most ``k`` rows per left row."""
     left = left.withColumn("left_form", normalize_name(left_on))
@@ -81,9 +80,13 @@ def nearest_names(
 ) -> DataFrame:
     """Join every row of ``left`` to its ``k`` best right rows however weak, adding ``score`` and ``rank``."""
     left = left.withColumn("left_form", normalize_name(left_on))
-    contenders = stage(_contenders(right, right_on, order_by, k), "contenders")
+    seekers, (contenders, [count]) = together(
+        left.sparkSession,
+        lambda: stage(left.select("left_form").dropna().distinct(), "seekers"),
+        lambda: stage_measured(_contenders(right, right_on, order_by, k), "contenders", F.expr("count_if(turn = 1)")),
+    )
     firsts = contenders.where("turn = 1").select("right_form", F.struct(*order_by, right_on)).toDF("form", "order")
-    pairs = nearest_pairs(left.selectExpr("left_form as form"), firsts, k)
+    pairs = NameTiles(firsts, count).nearest(seekers, k)
     placed = stage_if_large(_place(pairs, contenders, right_on, order_by, k), "placed")
     return lookup_join(left, placed, "left_form").select(*left.columns[:-1], *right.columns, "score", "rank")
 
@@ -96,13 +99,12 @@ def _placed_names(
     k: int,
     order_by: Sequence[str],
     within: Sequence[str],
-    index: DataFrame | None,
+    index: NameIndex | None,
 ) -> DataFrame:
     named = right.select(*within, right_on, *order_by)
     contenders = stage_if_large(_contenders(named, right_on, order_by, k, within), "contenders")
-    right_forms = named.withColumn("form", normalize_name(right_on)) if index is None else index
-    rows = contenders.select(*within, "right_form")
-    pairs = leading_pairs(left.selectExpr(*within, "left_form as form"), right_forms, threshold, k, within, rows)
+    forms = left.selectExpr(*within, "left_form as form"), named.withColumn("form", normalize_name(right_on))
+    pairs = leading_pairs(*forms, threshold, k, within, contenders.select(*within, "right_form"), index)
     placed = _place(pairs, contenders, right_on, order_by, k, within)
     return stage(placed.groupBy(*within, "left_form", right_on, "score").agg(F.count("*").alias("places")), "placed")
 

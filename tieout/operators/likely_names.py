@@ -1,50 +1,56 @@
 """A cheaper, slightly lossy stand-in for the exact similarity join.
 
 The segment index finds most pairs after a few edits, but spends most of its entries on the rare pairs that show
-themselves only after many. Here a sample of the names is searched exactly first, to measure how far the index has to
-reach for nearly all of their pairs, and all names are then searched with that reach. It adapts to the data, up to the
-exact search where nothing less will do, and it is never so short that a pair scoring 90 or more could be missed.
+themselves only after many. Here all names are searched with a short reach, one that misses no pair scoring 90 or more,
+and a sample of them with the whole reach in the same pass. The sample's pairs show what the short reach loses. If that
+is too much, or the sample cannot tell, the search is repeated with the reach that the sample calls for.
 """
 
+from math import sqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.similarity import check_threshold, similarity
-from tieout.operators.segment_index import LOWEST_THRESHOLD, SegmentIndex, most_edits
+from tieout.functions.similarity import check_threshold
+from tieout.operators.segment_index import LOWEST_THRESHOLD, most_edits
 from tieout.operators.similar_names import LEFT, RIGHT, NameSearch
+from tieout.operators.tallies import measure_tallied, stage_tallied, tallied_like
 
 NEVER_MISSED_FROM = 90
-RECALL = 0.98
+SHORT_REACH = most_edits(NEVER_MISSED_FROM)
+RECALL = 0.93
 # The sample is this share of each side, so that no large family escapes it, and at least this many names. Sampling
 # both sides takes far fewer index entries than a sample of one against all of the other that sees as many pairs.
 SAMPLE_SHARE, FEWEST_SAMPLED = 0.1, 1_500
 # A sample with fewer similar pairs than this says too little about the rest, and the search is then exact.
 FEWEST_PAIRS = 200
 
+_FORMS = (["left_form"], ["right_form"])
+
 
 def likely_pairs(left: DataFrame, right: DataFrame, threshold: int, recall: float = RECALL) -> DataFrame:
-    """About the share ``recall`` of :func:`~tieout.operators.similar_names.similar_pairs`, and no other rows."""
+    """At least the share ``recall`` of :func:`~tieout.operators.similar_names.similar_pairs`, and no other rows."""
+    return pairs_within_reach(NameSearch(left, right), threshold, recall)
+
+
+def pairs_within_reach(search: NameSearch, threshold: int, recall: float = RECALL) -> DataFrame:
+    """:func:`likely_pairs` of a prepared search. The sample must beat ``recall`` by two standard errors."""
     check_threshold(threshold)
-    search = NameSearch(left, right)
+    shares = [max(SAMPLE_SHARE, FEWEST_SAMPLED / max(search.count(side), 1)) for side in (LEFT, RIGHT)]
     if not LOWEST_THRESHOLD <= threshold < NEVER_MISSED_FROM:
         return search.pairs(threshold)
-    return search.pairs(threshold, needed_reach(search, threshold, recall))
-
-
-def needed_reach(search: NameSearch, threshold: int, recall: float = RECALL) -> float:
-    """The edits per character within which the index finds the share ``recall`` of the sampled names' pairs."""
-    needed, seen = (
-        NameSearch(_sample(search, LEFT), _sample(search, RIGHT))
-        .candidates(SegmentIndex(threshold))
-        .where(similarity("longer", "shorter", once=True) >= threshold)
-        .groupBy("longer", "shorter", "side")
-        .agg(F.expr("(min(edits) + 0.5) / greatest(length(shorter), 2) as reach"))
-        .agg(F.percentile_approx(F.col("reach").cast("double"), recall), F.count("*"))
-        .first()
-    )
-    return max(needed, most_edits(NEVER_MISSED_FROM)) if seen >= FEWEST_PAIRS else 1.0
-
-
-def _sample(search: NameSearch, side: int) -> DataFrame:
-    share = max(SAMPLE_SHARE, FEWEST_SAMPLED / max(search.count(side), 1))
-    return search.side(side).where(f"pmod(xxhash64(form, side), 10000) < {share * 10_000}")
+
+    def is_sampled(form: str, side: int) -> str:
+        return f"pmod(xxhash64({form}, {side}), 10000) < {shares[side] * 10_000}"
+
+    reach = f"if(if(side = {LEFT}, {is_sampled('form', LEFT)}, {is_sampled('form', RIGHT)}), 1, {SHORT_REACH}D)"
+    both = f"{is_sampled('left_form', LEFT)} and {is_sampled('right_form', RIGHT)}"
+    needed = f"if({both}, edits / greatest(least(length(left_form), length(right_form)), 1), null)"
+    reaches = F.expr(f"percentile_approx({needed}, array({', '.join(f'{step / 100}D' for step in range(101))}))")
+    found = search.scored_pairs(threshold, reach)
+    pairs, (seen, reaches) = measure_tallied(found, "likely-pairs", _FORMS, F.expr(f"count({needed})"), reaches)
+    wanted = min(int(100 * (recall + 2 * sqrt(recall * (1 - recall) / max(seen, 1)))) + 1, 100)
+    reach = reaches[wanted] + 1e-9 if seen >= FEWEST_PAIRS else 1.0
+    if reach > SHORT_REACH and min(shares) < 1:
+        pairs = stage_tallied(search.scored_pairs(threshold, reach), "likely-pairs", *_FORMS)
+    return tallied_like(pairs, pairs.drop("edits"))

@@ -1,4 +1,4 @@
-"""Candidate pairs of similar names from an equi-join on short pieces of them. No match is lost.
+"""Pairs of similar names from an equi-join on short pieces of them. No match is lost.
 
 Two names that reach a threshold differ by a bounded number of edits: deletions from the longer name and
 insertions into it. Cut the longer name into segments at fixed offsets and walk along them, counting edits.
@@ -9,25 +9,39 @@ Segments outnumber edits at some point, and where that first happens (as in Pass
 * the segment before it has at most one edit, so the character in front of that occurrence is one of the last
   two (three, next to one-character segments) in front of the segment.
 
-The join key is ``i``, the segment, that character and the length band of the shorter name. Names that meet on it must
-also have nearly the same characters, both before the segment and overall, which bit sketches decide inside the join.
-On company names at threshold 75, about one pair in seven hundred is left to be scored.
+The key is ``i``, the segment and that character. Three characters are soon crowded, so the entries of a key are never
+paired out. They are shuffled to one task and searched there by a second key: the longer name's length, of which the
+edits spent so far leave a narrow range, and then its ending. In that order neighbours form tight groups, which
+:mod:`~tieout.functions.name_groups` rules out whole, and the more crowded a key is the larger they are.
+
+Below ``LOWEST_THRESHOLD``, and between two very long names, no piece selects enough to be worth its entries. Such names
+are keyed by their length alone, and left to the second key and the groups.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tieout.functions.name_groups import Letters, NameGroups
 from tieout.functions.similarity import least_ratio
-from tieout.functions.sketches import may_reach
-from tieout.operators.length_bands import band_of
+from tieout.functions.subsequence import pair_scores
 
 # Below this threshold most segments are single characters, which select nothing.
 LOWEST_THRESHOLD = 70
+MOST_ENTRIES_PER_NAME = 700
+SHARD = "shard"
+IS_PROBE = "most is not null"
+
 # A name's probes grow with the square of the edits that it may have, which limits the length worth indexing.
-_MOST_INSERTED = 16.5
-LONGEST_PROBE = 500
+_MOST_INSERTED, _LONGEST_PROBE = 16.5, 500
+_ANY_LENGTH = 2**31 - 1
 
 
 def most_edits(threshold: int) -> float:
@@ -35,115 +49,159 @@ def most_edits(threshold: int) -> float:
     return 2 * (1 - least_ratio(threshold)) / least_ratio(threshold)
 
 
+def with_shard(entries: DataFrame, shards: int) -> DataFrame:
+    """Add the ``SHARD`` of each entry, which follows from its key."""
+    return entries.withColumn(SHARD, F.pmod("key", F.lit(shards)).cast("int"))
+
+
 @dataclass(frozen=True)
 class SegmentIndex:
-    """The two kinds of entries for one threshold, and the test for a segment and a probe that meet on ``key``.
-
-    Names come from ``with_sketches``. Each belongs to a ``side`` and is paired with names of the side that it
-    ``seeks``. A pair must agree on the columns ``within`` and differ in the columns ``apart``.
+    """The entries of names for one threshold, and the search among entries that have been brought together.
 
-    More ``bands_per_doubling`` of length make more entries, of which fewer meet. A ``reach`` below :func:`most_edits`
-    ends the walk along a name after so many edits for each of its characters, and so gives up some pairs.
+    Each ``form`` belongs to a ``side`` and is paired with those of the side that it ``seeks``. A pair must agree on the
+    columns ``within`` and differ in the columns ``apart``. ``reach`` is a number, or SQL for one. Below
+    :func:`most_edits` it ends the walk along a name after so many edits per character, and so gives up some pairs.
     """
 
     threshold: int
     within: Sequence[str] = ()
     apart: Sequence[str] = ()
-    bands_per_doubling: int = 1
-    reach: float = 1.0
+    reach: float | str = 1.0
 
     @property
     def longest_probe(self) -> int:
-        """The index finds the pairs whose shorter name has at most this many characters: 64 at threshold 75."""
-        return min(int(_MOST_INSERTED / (1 - least_ratio(self.threshold))), LONGEST_PROBE)
-
-    def most_entries(self, length: int) -> int:
-        """An upper bound on the segments and probes of one name."""
-        inserted = min(length, self.longest_probe) * (1 - least_ratio(self.threshold))
-        return int(1.5 * (inserted + 2) * (inserted + 9 + 7 * self.bands_per_doubling))
-
-    def segments(self, names: DataFrame) -> DataFrame:
-        """Each name as the longer of a pair: its segments, with each character that may precede them."""
-        ratio = least_ratio(self.threshold)
-        longest = f"least(length, {self.longest_probe})"
-        shortest = f"ceil(greatest(length * {ratio / (2 - ratio)}D, edits / {1 - ratio}D - length))"
-        most_back = 2 if self.threshold >= 75 else 3
-        entries = (
-            self._up_to(names, int(self.longest_probe * (2 - ratio) / ratio))
-            .selectExpr("*", f"explode(sequence(0, int(length * {min(2 * (1 - ratio), self.reach)}D))) as edits")
-            .selectExpr("*", f"{self._offset('edits')} as start")
+        """Segments find the pairs whose shorter name has at most this many characters: 64 at threshold 75."""
+        if self.threshold < LOWEST_THRESHOLD:
+            return -1
+        return min(int(_MOST_INSERTED / (1 - self._ratio)), _LONGEST_PROBE)
+
+    def entries(self, names: DataFrame) -> DataFrame:
+        """Each name as the longer of a pair, and as probes for one of ``least`` to ``most`` characters."""
+        names = names.withColumn("length", F.length("form"))
+        by_pieces = [self._segments(names), self._probes(names)] if self.longest_probe >= 0 else []
+        return reduce(DataFrame.union, [*by_pieces, self._by_length(names)])
+
+    def matches(self, entries: DataFrame, compared: Accumulator) -> DataFrame:
+        """The pairs from the threshold up within each ``SHARD``, some more than once. They leave it in small batches.
+
+        The result has the ``within`` columns, ``longer``, that name's ``side``, ``shorter``, the ``edits`` before the
+        segment and the ``score``. The number of comparisons is added to ``compared``.
+        """
+        schema = entries.selectExpr(*self.within, "form as longer", "side", "edits", "form as shorter", "0 as score")
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._search(pa.concat_batches(list(batches)), compared)
+
+        return entries.groupBy(SHARD).applyInArrow(search, schema.schema)
+
+    def _search(self, entries: pa.RecordBatch, compared: Accumulator) -> Iterator[pa.RecordBatch]:
+        names, name_of = _by_length_and_ending(entries["form"])
+        letters = Letters.of(names)
+        segments, probes, ranges = _ranges(entries, name_of, letters.lengths)
+        openings = _codes(pc.utf8_slice_codeunits(names, 0, -(-50 // self._slack)))[name_of]
+        groups, floors = NameGroups(letters[name_of[segments]]), np.full(len(probes), self.threshold, np.int8)
+        edits = entries["edits"].to_numpy()
+        within, apart = ([_codes(entries[name]) for name in columns] for columns in (self.within, self.apart))
+        for probing, found in groups.candidates(letters[name_of[probes]], ranges, floors):
+            a, b = segments[found], probes[probing]
+            # Names with the same first segment meet on that one anyway.
+            tests = [(edits[b] == 0) | (openings[a] != openings[b])]
+            tests += [codes[a] == codes[b] for codes in within] + [codes[a] != codes[b] for codes in apart]
+            a, b = (side[np.logical_and.reduce(tests)] for side in (a, b))
+            longer, shorter = entries.select([*self.within, "form", "side", "edits"]).take(a), names.take(name_of[b])
+            scores = pair_scores(longer["form"], shorter)
+            pairs = longer.rename_columns({"form": "longer"}).append_column("shorter", shorter)
+            yield pairs.append_column("score", pa.array(scores)).filter(scores >= self.threshold)
+        compared.add(groups.compared)
+
+    def _segments(self, names: DataFrame) -> DataFrame:
+        """Each name's segments, with each character that may precede them."""
+        ratio, most_back = self._ratio, 2 if self.threshold >= 75 else 3
+        return self._keyed(
+            names.where(f"length <= {int(self.longest_probe * (2 - ratio) / ratio)}")
+            .selectExpr("*", f"explode(sequence(0, int(length * least({2 * (1 - ratio)}D, {self.reach})))) as edits")
+            .selectExpr("*", f"{self._offset('edits')} as start", "null as least", "null as most")
             .selectExpr("*", f"explode(array_distinct(array({', '.join(map(_before, range(most_back)))}))) as before")
         )
-        bands = f"explode(sequence({self._band(f'least({shortest}, {longest})')}, {self._band(longest)}))"
-        return self._keyed(entries, bands, side="side", carry="side")
-
-    def probes(self, names: DataFrame) -> DataFrame:
-        """Each name as the shorter of a pair: where a segment lands after each affordable mix of edits."""
-        ratio = least_ratio(self.threshold)
-        most_deleted = f"int(2 * (length - inserted) / {ratio}D) - 2 * length + inserted"
-        last = f"least(inserted + {most_deleted}, int(length * {self.reach}D))"
-        entries = (
-            self._up_to(names, self.longest_probe)
-            .selectExpr("*", f"explode(sequence(0, int(length * {min(1 - ratio, self.reach)}D))) as inserted")
+
+    def _probes(self, names: DataFrame) -> DataFrame:
+        """Where a segment lands in each name after each affordable mix of edits."""
+        ratio = self._ratio
+        last = f"least(most - length + 2 * inserted, int(length * double({self.reach})))"
+        least = f"ceil((2 * (edits - inserted) + {ratio}D * length) / {2 - ratio}D)"
+        return self._keyed(
+            names.where(f"length <= {self.longest_probe}")
+            .selectExpr("*", f"explode(sequence(0, int(length * least({1 - ratio}D, {self.reach})))) as inserted")
+            .selectExpr("*", f"int(2 * (length - inserted) / {ratio}D) - length as most")
             .selectExpr("*", f"explode(sequence(inserted, {last})) as edits")
-            .selectExpr("*", f"{self._offset('edits')} + 2 * inserted - edits as start")
+            .selectExpr("*", f"{self._offset('edits')} + 2 * inserted - edits as start", f"{least} as least")
             .selectExpr("*", f"{_before(0)} as before")
         )
-        return self._keyed(entries, self._band("length"), side="seeks", carry="edits")
-
-    def candidates(self, met: DataFrame) -> DataFrame:
-        """From segments ``a`` joined to probes ``b``, the pairs that may reach the threshold, some more than once.
 
-        The result has the ``within`` columns, ``longer``, ``shorter``, the longer name's ``side`` and the ``edits``
-        before the segment. A name that seeks its own side is also paired with itself.
-        """
-        conditions = [
-            "bit_count(a.head ^ b.head) <= b.edits",
-            may_reach(self.threshold),
-            "a.size_order >= b.size_order",
-            # Names with the same first segment have already met on that one.
-            "b.edits = 0 or a.opening != b.opening",
-            *(f"a.{column} = b.{column}" for column in self.within),
-            *(f"a.{column} != b.{column}" for column in self.apart),
-        ]
-        return met.where(" and ".join(f"({condition})" for condition in conditions)).selectExpr(
-            *(f"a.{column}" for column in self.within), "a.form as longer", "b.form as shorter", "a.side", "b.edits"
+    def _by_length(self, names: DataFrame) -> DataFrame:
+        """The entries of names beyond the segments. Their key is the shorter name's length, to a power of two."""
+        shrink = max(self._ratio / (2 - self._ratio), 0)
+        most = f"least(length / {shrink}D, {_ANY_LENGTH})" if shrink else _ANY_LENGTH
+        own, lowest = (
+            f"ceil(log2(greatest(length * {share}D, {self.longest_probe + 1}, 1)))" for share in (1, min(shrink, 1))
         )
-
-    def _up_to(self, names: DataFrame, longest: int) -> DataFrame:
-        """The names of at most ``longest`` characters, with numbers that spare the join from comparing text.
-
-        Names of equal length meet in both directions. ``size_order`` picks one of the two, almost always.
-        """
-        return names.where(f"length <= {longest}").selectExpr(
-            "*",
-            "shiftleft(bigint(length), 32) + hash(form, side) as size_order",
-            f"xxhash64(left(form, {self._offset('1')})) as opening",
+        return self._keyed(
+            names.where(f"length > {self.longest_probe}")
+            .selectExpr("*", f"explode(sequence({lowest}, {own})) as band", "0 as edits", "length as least")
+            .selectExpr("*", f"explode(if(band = {own}, array(null, {most}), array(null))) as most"),
+            "band",
         )
 
-    def _keyed(self, entries: DataFrame, band: str, side: str, carry: str) -> DataFrame:
-        """Reduce entries to what the join needs. Beyond either end of a name, pieces are empty text."""
-        piece = f"substring(form, start + 1, {self._offset('edits + 1')} - {self._offset('edits')})"
-        carried = ["letters", "repeats", "length", "size_order", "opening", "form", carry, *self.within, *self.apart]
-        return (
-            entries.selectExpr(
-                f"xxhash64({', '.join([piece, 'before', side, 'edits', *self.within])}) as piece",
-                "heads[least(start, length)] as head",
-                *dict.fromkeys([*carried, "edits"]),
-            )
-            .selectExpr("*", f"{band} as band")
-            .selectExpr("xxhash64(piece, band) as key", "head", *carried)
+    def _keyed(self, entries: DataFrame, key: str | None = None) -> DataFrame:
+        """Reduce entries to what the search needs. Beyond either end of a name, pieces are empty text."""
+        key = key or f"substring(form, start + 1, {self._offset('edits + 1')} - {self._offset('edits')}), before, edits"
+        return entries.selectExpr(
+            f"xxhash64({', '.join([key, f'if({IS_PROBE}, seeks, side)', *self.within])}) as key",
+            *("form", "side", "edits", "int(least) as least", "int(most) as most", *self.within, *self.apart),
         )
 
-    def _band(self, length: str) -> str:
-        return band_of(length, self.bands_per_doubling)
-
     def _offset(self, segment: str) -> str:
         """SQL for where a segment starts. There is about one segment for each edit that the threshold allows."""
-        slack = max(100 - self.threshold, 5)
-        return f"int((({segment}) * 50 + {slack - 1}) div {slack})"
+        return f"int((({segment}) * 50 + {self._slack - 1}) div {self._slack})"
+
+    @property
+    def _slack(self) -> int:
+        return max(100 - self.threshold, 5)
+
+    @property
+    def _ratio(self) -> float:
+        return least_ratio(self.threshold)
 
 
 def _before(skipped: int) -> str:
     """SQL for the character in front of ``start``, after skipping some."""
     return f"if(start > {skipped}, substring(form, start - {skipped}, 1), '')"
+
+
+def _by_length_and_ending(forms: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct names in the order of the second key, and the number of each entry's name among them."""
+    coded = forms.dictionary_encode()
+    keys = pa.table({"length": pc.utf8_length(coded.dictionary), "ending": pc.utf8_reverse(coded.dictionary)})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
+    return coded.dictionary.take(order), np.argsort(order.to_numpy())[coded.indices.to_numpy()]
+
+
+def _ranges(entries: pa.RecordBatch, name_of: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The segments that any probe wants, by key and name; the probes that want any; and the range that each wants.
+
+    A probe wants no name before its own, so two names of one length meet in one direction only.
+    """
+    keys, is_probe = _codes(entries["key"]).astype(np.int64) << 32, np.asarray(entries["most"].is_valid())
+    order = np.argsort(keys + name_of)
+    segments, probes = order[~is_probe[order]], order[is_probe[order]]
+    least, most = (entries[name].take(probes).to_numpy() for name in ("least", "most"))
+    wanted = [np.maximum(np.searchsorted(lengths, least), name_of[probes]), np.searchsorted(lengths, most, "right")]
+    first, end = (np.searchsorted(keys[segments] + name_of[segments], keys[probes] + name) for name in wanted)
+    probes, first, end = (values[end > first] for values in (probes, first, end))
+    covered = np.cumsum(np.bincount(first, minlength=len(order)) - np.bincount(end, minlength=len(order))) > 0
+    earlier = np.cumsum(covered) - covered
+    return segments[covered[: len(segments)]], probes, np.column_stack([earlier[first], earlier[end]])
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy()

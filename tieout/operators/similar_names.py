@@ -4,104 +4,110 @@ The inputs have a column ``form`` with the text to compare. Repeats are removed
 same whether it is on one row or on a third of them. Null names match nothing.
 """
 
-from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from functools import cached_property, partial, reduce
-from math import log2, prod
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.concurrency import together
-from tieout.functions.similarity import check_threshold, similarity
-from tieout.functions.sketches import with_sketches
-from tieout.operators.length_bands import LONG_PAIR_COST, SHORT_PAIR_COST, search_bands, with_reachable_bands
-from tieout.operators.segment_index import LONGEST_PROBE, LOWEST_THRESHOLD, SegmentIndex
-from tieout.operators.skew import CELL, assign_cells, hot_key_grids, rows_per_cell
-from tieout.scratch import stage
+from tieout.functions.similarity import check_threshold
+from tieout.operators.name_index import NAMES_PER_SHARD, NameIndex, StoredEntries
+from tieout.operators.segment_index import IS_PROBE, MOST_ENTRIES_PER_NAME, SHARD, SegmentIndex, with_shard
+from tieout.operators.skew import (
+    CELL,
+    ROWS_PER_CELL,
+    assign_cells,
+    cell_count,
+    hot_key_grids,
+    lookup_join,
+    rows_per_cell,
+    without_hot_keys,
+)
+from tieout.operators.tallies import stage_tallied
+from tieout.scratch import stage, stage_measured
 from tieout.sizing import task_count, use_all_cores
 
 LEFT, RIGHT = 0, 1
-# The smaller side's index entries are broadcast if there are at most this many, about 100 bytes each.
+# The keys of the smaller side's entries are broadcast if there cannot be more than this many.
 BROADCAST_ENTRIES_SETTING = "spark.tieout.names.broadcastEntries"
-BROADCAST_ENTRIES = 600_000
+BROADCAST_ENTRIES = 4_000_000
 # The thresholds to pass through on the way down when there are large families of near copies.
 STRICTER_THRESHOLDS = (97, 93, 89, 85, 80)
 
-# A broadcast is slower than a shuffle until the other side has this many times the entries.
+# Sifting by broadcast keys is slower than shuffling until the other side has this many times the names.
 _BROADCAST_PAYS_FROM = 8
 # Families of near copies matter from this many pairs on, and this share of all pairs.
 _FAMILY_PAIRS, _FAMILY_SHARE = 5_000_000, 0.005
-# What one task should get, for the entries and for the comparisons that follow from them.
-_NAMES_PER_TASK, _NAME_PAIRS_PER_TASK = 20_000, 10**9
-# Length bands get one step finer each time the names of the smaller side double beyond this many.
-_NAMES_PER_BAND_STEP, _FINEST_BANDS = 1_500, 8
-# Two entries that meet cost this much on average, scoring included, where writing one joined row is 1.
-_MEETING_COST = 0.25
-# Keys are not counted if all pairs of names together, were they to meet on one key, fill no more cells than this.
-_UNSPLIT_CELLS = 25
-
-
-def sketched_names(names: DataFrame, *columns: str) -> DataFrame:
-    """The distinct non-null ``form`` and ``columns`` with their sketches, staged, to be a side of many searches."""
-    names = names.select(*columns, "form").dropna()
-    return stage(with_sketches(use_all_cores(names, "form").distinct()), "names")
+# Two entries of a crowded key cost this much on average, where writing one joined row is 1.
+_MEETING_COST = 0.01
 
 
 class NameSearch:
     """The distinct names of two sides, or of one side against itself, staged and ready to be searched.
 
     Only names that agree on the columns ``within`` are paired. The columns ``apart`` mark pairs that are not
-    needed: names that agree on one of them may be left out. A side from :func:`sketched_names` is used as it is.
+    needed: names that agree on one of them may be left out. An ``index`` keeps the right side's entries for later
+    searches. ``compared`` counts the comparisons of a name with another name or with a group.
     """
 
     def __init__(
-        self, left: DataFrame, right: DataFrame | None = None, *, within: Sequence[str] = (), apart: Sequence[str] = ()
+        self,
+        left: DataFrame,
+        right: DataFrame | None = None,
+        *,
+        within: Sequence[str] = (),
+        apart: Sequence[str] = (),
+        index: NameIndex | None = None,
     ):
-        self._within, self._apart = within, apart
+        if index and (right is None or within or apart):
+            raise ValueError("an index holds the right side of a search that is not split into groups")
+        self._within, self._apart, self._index = within, apart, index
         self._right_side = LEFT if right is None else RIGHT
-        sides = [left.withColumns({"side": F.lit(LEFT), "seeks": F.lit(self._right_side)})]
-        if right is not None:
-            sides.append(right.withColumns({"side": F.lit(RIGHT), "seeks": F.lit(LEFT)}))
-        columns = [*within, *apart, "side", "seeks"]
-        ready = [side for side in sides if "heads" in side.columns]
-        if raw := [side.select(*columns, "form") for side in sides if "heads" not in side.columns]:
-            ready.append(sketched_names(reduce(DataFrame.union, raw), *columns))
-        self.names = reduce(DataFrame.unionByName, ready)
-
-        # At most a thousand counts: one per side and length, with all lengths beyond the index taken together.
-        counts = self.names.groupBy("side", F.expr(f"least(length, {LONGEST_PROBE + 1})"))
-        counts = counts.agg(F.max("length"), F.count("*")).collect()
-        self._lefts, self._rights = (
-            Counter({length: count for side, _, length, count in counts if side == wanted})
-            for wanted in (LEFT, self._right_side)
+        sides = {LEFT: left} if right is None else {LEFT: left, RIGHT: right}
+        marked = (
+            names.selectExpr(*within, *apart, "form", f"{side} as side", f"{self._right_side - side} as seeks")
+            for side, names in sides.items()
         )
-        self._name_pairs = self._lefts.total() * self._rights.total()
+        distinct = use_all_cores(reduce(DataFrame.union, marked).dropna(), "form").distinct()
+        counts = (F.count_if(F.col("side") == side) for side in (LEFT, self._right_side))
+        self.names, self._counts = stage_measured(distinct, "names", *counts)
+        self._name_pairs = self.count(LEFT) * self.count(RIGHT)
+        self.compared = left.sparkSession.sparkContext.accumulator(0)
 
     def side(self, side: int) -> DataFrame:
-        """The sketched names of one side."""
+        """The names of one side."""
         return self.names.where(F.col("side") == side)
 
     def count(self, side: int) -> int:
         """The number of distinct names of one side."""
-        return (self._lefts if side == LEFT else self._rights).total()
+        return self._counts[side]
 
-    def pairs(self, threshold: int, reach: float = 1.0) -> DataFrame:
+    def pairs(self, threshold: int) -> DataFrame:
         """Every distinct ``(left_form, right_form, score)`` from ``threshold`` up, after the ``within`` columns.
 
-        Against itself, a side gives each pair of different names once, the lower name first. The segment index
-        takes all the pairs it can, and the length bands take the rest. A lower ``reach`` of the index loses pairs.
+        Against itself, a side gives each pair of different names once, the lower name first. The result is staged.
         """
+        pairs = self.scored_pairs(threshold).drop("edits")
+        return stage_tallied(pairs, "similar-pairs", ["left_form"], ["right_form"])
+
+    def scored_pairs(self, threshold: int, reach: float | str = 1.0) -> DataFrame:
+        """The plan behind :meth:`pairs`, with the ``edits`` at which each shows. A low ``reach`` loses some."""
         check_threshold(threshold)
-        if threshold < LOWEST_THRESHOLD:
-            return self._in_bands(self.names, threshold, self._name_pairs, SHORT_PAIR_COST)
-        index = SegmentIndex(threshold, self._within, self._apart, reach=reach)
-        searches = [partial(self._by_segments, index)]
-        if long_pairs := prod(self._per_side(lambda length: length > index.longest_probe)):
-            long_names = self.names.where(f"length > {index.longest_probe}")
-            searches.append(partial(self._in_bands, long_names, threshold, long_pairs, LONG_PAIR_COST))
-        return reduce(DataFrame.union, together(self.names.sparkSession, *searches))
+        stored = self._index and self._index.covering(self.side(RIGHT), self.count(RIGHT), threshold)
+        longer_is_left = "longer < shorter" if self._right_side == LEFT else f"side = {LEFT}"
+        pairs = (
+            self._matches(SegmentIndex(threshold, self._within, self._apart, reach), stored)
+            .groupBy(
+                *self._within,
+                F.expr(f"if({longer_is_left}, longer, shorter) as left_form"),
+                F.expr(f"if({longer_is_left}, shorter, longer) as right_form"),
+                "score",
+            )
+            .agg(F.min("edits").alias("edits"))
+        )
+        if stored and stored.names > self.count(RIGHT):
+            return lookup_join(stage(pairs, "indexed-pairs"), self.side(RIGHT), {"right_form": "form"}, "semi")
+        return pairs.where("left_form < right_form") if self._right_side == LEFT else pairs
 
     def next_threshold(self, goal: int, last: int | None = None) -> int:
         """The threshold to search at after ``last``, for a caller that does not need every pair. Usually ``goal``.
@@ -112,20 +118,6 @@ class NameSearch:
         stricter = [step for step in STRICTER_THRESHOLDS if step > goal and (last is None or step < last)]
         return stricter[0] if stricter and self._has_large_families else goal
 
-    def join_entries(self, a: DataFrame, b: DataFrame) -> DataFrame:
-        """Join entries made from the names on ``key``, under the aliases ``a`` and ``b``, splitting hot keys.
-
-        The task count is explicit because adaptive execution would merge these small but busy partitions.
-        """
-        keys = ["key"]
-        work = self._name_pairs / _NAME_PAIRS_PER_TASK
-        if self._name_pairs * _MEETING_COST > _UNSPLIT_CELLS * rows_per_cell(a):
-            b, a = assign_cells(b, a, keys, hot_key_grids(b, a, keys, _MEETING_COST))
-            keys.append(CELL)
-        tasks = task_count(a.sparkSession, (self._lefts.total() + self._rights.total()) / _NAMES_PER_TASK + work)
-        a, b = a.repartition(tasks, *keys), b.repartition(tasks, *keys)
-        return b.alias("b").join(a.hint("merge").alias("a"), keys)
-
     @cached_property
     def _has_large_families(self) -> bool:
         """Whether many pairs start alike, end alike or differ only in digits. This steers speed, never results."""
@@ -145,63 +137,43 @@ class NameSearch:
         )
         return pairs > max(_FAMILY_PAIRS, _FAMILY_SHARE * self._name_pairs)
 
-    def _per_side(self, measure: Callable[[int], int]) -> list[int]:
-        """The sum of ``measure(length)`` over the left names, and over the right names."""
-        return [sum(measure(length) * count for length, count in side.items()) for side in (self._lefts, self._rights)]
-
-    def _by_segments(self, index: SegmentIndex) -> DataFrame:
-        """Candidates are scored in the task that found them, so only matches are shuffled."""
-        longer_is_left = "longer < shorter" if self._right_side == LEFT else f"side = {LEFT}"
-        return self._store(
-            self.candidates(index)
-            .withColumn("score", similarity("longer", "shorter", once=True))
-            .where(f"score >= {index.threshold}")
-            .selectExpr(
-                *self._within,
-                f"if({longer_is_left}, longer, shorter) as left_form",
-                f"if({longer_is_left}, shorter, longer) as right_form",
-                "score",
-            )
-            .distinct()
-        )
-
-    def candidates(self, index: SegmentIndex) -> DataFrame:
-        """Join segments to probes. If one side has few entries and the other many, those need not be shuffled.
-
-        Entries grow with the names and meetings with their square, so the more names, the finer the length bands.
-        """
-        steps = log2(max(min(self._lefts.total(), self._rights.total()) / _NAMES_PER_BAND_STEP, 1))
-        index = replace(index, bands_per_doubling=min(int(steps), _FINEST_BANDS))
+    def _matches(self, segments: SegmentIndex, stored: StoredEntries | None) -> DataFrame:
+        """Bring the entries of each key together. Stored ones stay in their buckets, unless their key is hot."""
+        moving, resting = self._entries(segments, stored)
+        entries, searches = moving if resting is None else moving.union(resting.drop(SHARD)), []
+        if self._name_pairs * _MEETING_COST > (most_rows := rows_per_cell(entries)):
+            sides = entries.where(IS_PROBE), entries.where(f"not {IS_PROBE}")
+            grids = hot_key_grids(*sides, "key", _MEETING_COST)
+            if cells := cell_count(grids):
+                hot = (side.select(*entries.columns, CELL) for side in assign_cells(*sides, "key", grids))
+                searches.append(_dealt(reduce(DataFrame.union, hot), cells * most_rows // ROWS_PER_CELL, CELL))
+                moving, resting = (side and without_hot_keys(side, "key", grids) for side in (moving, resting))
+        if resting is None:
+            searches.append(_dealt(moving, sum(self._counts) // NAMES_PER_SHARD))
+        else:
+            searches.append(resting.union(with_shard(moving, stored.shards).repartition(stored.buckets, SHARD)))
+        return reduce(DataFrame.union, (segments.matches(shards, self.compared) for shards in searches))
+
+    def _entries(self, segments: SegmentIndex, stored: StoredEntries | None) -> tuple[DataFrame, DataFrame | None]:
+        """The entries to shuffle, and those that need not be. Of many names, only those that meet a few are kept."""
+        few, many = sorted((LEFT, RIGHT), key=self.count)
         limit = int(self.names.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(BROADCAST_ENTRIES)))
-        (fewer, side), (more, _) = sorted(zip(self._per_side(index.most_entries), (LEFT, RIGHT)))
-        if fewer > limit or more <= _BROADCAST_PAYS_FROM * fewer:
-            return index.candidates(self.join_entries(index.segments(self.names), index.probes(self.names)))
-        few, many = self.names.where(f"side = {side}"), self.names.where(f"side != {side}")
-        first, second = (
-            index.candidates(b.alias("b").join(a.alias("a"), "key"))
-            for a, b in (
-                (F.broadcast(index.segments(few)), index.probes(many)),
-                (index.segments(many), F.broadcast(index.probes(few))),
-            )
-        )
-        return first.union(second)
-
-    def _in_bands(self, names: DataFrame, threshold: int, name_pairs: int, pair_cost: float) -> DataFrame:
-        within = self._within
-        seekers = names.where(f"side = {LEFT}").selectExpr(*within, "form as left_form", f"{threshold} as floor")
-        found = search_bands(
-            with_reachable_bands(seekers, max(self._rights, default=0)),
-            names.where(f"side = {self._right_side}").selectExpr(*within, "form as right_form"),
-            name_pairs=name_pairs,
-            pair_cost=pair_cost,
-            within=within,
-        )
-        return self._store(found.select(*within, "left_form", "right_form", "score"))
 
-    def _store(self, pairs: DataFrame) -> DataFrame:
-        return stage(pairs.where("left_form < right_form") if self._right_side == LEFT else pairs, "similar-pairs")
+        def of(side: int) -> DataFrame:
+            return stored.entries.drop(SHARD) if stored and side == RIGHT else segments.entries(self.side(side))
+
+        if self.count(few) < min(self.count(many) / _BROADCAST_PAYS_FROM, limit / MOST_ENTRIES_PER_NAME):
+            return of(few).union(of(many).join(F.broadcast(of(few).select("key")), "key", "semi")), None
+        return (of(LEFT), stored.entries) if stored else (segments.entries(self.names), None)
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
     """Every distinct ``(left_form, right_form, score)`` with a score of at least ``threshold``."""
     return NameSearch(left, right).pairs(threshold)
+
+
+def _dealt(entries: DataFrame, shards: int, *cell: str) -> DataFrame:
+    """The task count is explicit because adaptive execution would merge these small but busy partitions."""
+    tasks = task_count(entries.sparkSession, shards)
+    entries = entries.withColumn("key", F.xxhash64("key", *cell)).drop(*cell) if cell else entries
+    return with_shard(entries, max(shards, tasks)).repartitionById(tasks, SHARD)

@@ -2,9 +2,9 @@
 
 Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and it goes
 by input bytes, so it cannot see a key that joins many rows to many. Here the rows per key are estimated first,
-however small the inputs are. A hot key is cut into a grid of cells: each left row goes to one grid row, each right
-row to one grid column, and so every pair meets in exactly one cell. The cells are then dealt to as many tasks as
-the joined rows call for.
+from the inputs' tallies or else from a sample. A hot key is cut into a grid of cells: each left row goes to one grid
+row, each right row to one grid column, and so every pair meets in exactly one cell. The cells are then dealt to as
+many tasks as the joined rows call for.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +15,7 @@ from operator import and_, eq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.tallies import joined_rows, tallied_like, tallies_of
 from tieout.scratch import stage
 from tieout.sizing import broadcast_if_small, fits_broadcast, shuffle_partitions, task_count
 
@@ -56,10 +57,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left :func:`equi_join` in which a key may be hot on either side, or on both.
 
-    The key columns are read once more for the sample, so stage costly inputs.
+    Unless both sides have tallies that rule that out, their keys are read once more for a sample.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
+    if not nulls_match and _is_even(left, right, on):
+        fan_out = max(tallies_of(right).heaviest(_key_pairs(on).values()), 1)
+        return tallied_like(left, equi_join(left, right, on, how), fan_out)
     spark, right = left.sparkSession, _matchable(right, on, nulls_match)
     loads = _key_loads(left, right, on)
     hot_keys, rows, pairs = _totals(loads)
@@ -133,11 +137,31 @@ def assign_cells(left: DataFrame, right: DataFrame, on: Keys, grids: DataFrame)
     )
 
 
+def cell_count(grids: DataFrame) -> int:
+    """The number of cells in all of :func:`hot_key_grids`."""
+    return grids.selectExpr("sum(_height * _width)").first()[0] or 0
+
+
+def without_hot_keys(df: DataFrame, key: str, grids: DataFrame) -> DataFrame:
+    """The rows whose ``key`` has no grid. As long as the grids are broadcast, the rows stay in their partitions."""
+    return equi_join(df, broadcast_if_small(grids), {key: grids.columns[0]}, "anti")
+
+
 def rows_per_cell(df: DataFrame) -> int:
     """How many joined rows of one key a task may get in the session of ``df``."""
     return int(df.sparkSession.conf.get(ROWS_PER_CELL_SETTING, str(ROWS_PER_CELL)))
 
 
+def _is_even(left: DataFrame, right: DataFrame, on: Keys) -> bool:
+    """Whether the tallies of both sides show that no key needs a grid, and that the join needs no more tasks."""
+    keys, most_rows = _key_pairs(on), rows_per_cell(left)
+    ours, theirs = tallies_of(left), tallies_of(right)
+    if not ours or not theirs or max(ours.heaviest(keys), theirs.heaviest(keys.values())) > most_rows:
+        return False
+    of_one_key, of_all_keys = joined_rows(ours, theirs, keys, keys.values())
+    return of_one_key <= most_rows and of_all_keys <= max(most_rows, _FAN_OUT * (ours.rows + theirs.rows))
+
+
 def _key_loads(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0) -> DataFrame:
     """Each sampled key with its estimated ``lefts`` and ``rights``, and the grid that they need."""
     keys, most_rows = _key_pairs(on), rows_per_cell(left)

@@ -12,10 +12,12 @@ from tieout.concurrency import together
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold, similarity
 from tieout.functions.text import agrees
 from tieout.operators.cascade import NO_RULE, RULE, Rule, cascade_join
-from tieout.operators.fuzzy_join import fuzzy_candidates, fuzzy_join, name_index
+from tieout.operators.fuzzy_join import fuzzy_candidates, fuzzy_join
+from tieout.operators.name_index import NameIndex
 from tieout.operators.shaping import entities, prefixed
+from tieout.operators.tallies import counted, stage_tallied, tallied_like
 from tieout.plans.eligibility import eligible_usage
-from tieout.scratch import stage
+from tieout.scratch import stage_measured
 from tieout.sources.layouts import CRM
 
 # What makes a row a different account on each side. On the usage side the role counts too.
@@ -31,18 +33,23 @@ STAGES = (*KEY_RULES, "name", "unmatched")
 
 
 def reconcile_accounts(
-    usage: DataFrame, roles: DataFrame, crm: DataFrame, threshold: int = DEFAULT_THRESHOLD, within: Sequence[str] = ()
+    usage: DataFrame,
+    roles: DataFrame,
+    crm: DataFrame,
+    threshold: int = DEFAULT_THRESHOLD,
+    within: Sequence[str] = (),
+    index: NameIndex | None = None,
 ) -> DataFrame:
     """Match every eligible usage account to the CRM, from the three exports. See :func:`match_accounts`."""
     check_threshold(threshold)
-    return match_accounts(*both_sides(usage, roles, crm, within), threshold, within)
+    return match_accounts(*both_sides(usage, roles, crm, within), threshold, within, index)
 
 
 def both_sides(usage: DataFrame, roles: DataFrame, crm: DataFrame, within: Sequence[str] = ()) -> list[DataFrame]:
     """:func:`usage_accounts` and :func:`crm_accounts`, staged side by side, as each rule reads them again."""
     return together(
         usage.sparkSession,
-        lambda: stage(usage_accounts(usage, roles, within=within), "usage-accounts"),
+        lambda: stage_tallied(usage_accounts(usage, roles, within=within), "accounts", *rule_keys("usage", within)),
         lambda: crm_accounts(crm, within),
     )
 
@@ -58,17 +65,18 @@ def usage_accounts(
 def crm_accounts(crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The distinct CRM accounts as staged ``crm_`` columns, with their first ``row_id`` if the export has one."""
     order = ["row_id"] if "row_id" in crm.columns else []
-    return stage(entities(CRM.conform(crm, *order, *within), CRM_GRAIN, "crm", *order, within=within), "crm-accounts")
+    accounts = entities(CRM.conform(crm, *order, *within), CRM_GRAIN, "crm", *order, within=within)
+    return stage_tallied(accounts, "crm-accounts", *rule_keys("crm", within), [*within, "crm_company_name"])
 
 
-def crm_name_index(crm: DataFrame) -> DataFrame:
-    """The names of :func:`crm_accounts` as the ``index`` for matching many batches of accounts to them."""
-    return name_index(crm, "crm_company_name")
+def rule_keys(side: str, within: Sequence[str] = ()) -> list[list[str]]:
+    """The columns on which each exact rule joins the side ``usage`` or ``crm``."""
+    return [[f"{side}_{key}", *within] for key in KEY_RULES]
 
 
 def match_by_keys(accounts: DataFrame, crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Apply the exact rules only. ``match_rule`` is ``account_id``, ``license_key`` or ``none``."""
-    crm, group = crm.select(*CRM_ACCOUNT, *within), dict(zip(within, within))
+    crm, group = tallied_like(crm, crm.select(*CRM_ACCOUNT, *within)), dict(zip(within, within))
     return cascade_join(accounts, [Rule(key, crm, {f"usage_{key}": f"crm_{key}", **group}) for key in KEY_RULES])
 
 
@@ -78,7 +86,7 @@ def match_by_name(
     threshold: int,
     name: str = "usage_company_name",
     within: Sequence[str] = (),
-    index: DataFrame | None = None,
+    index: NameIndex | None = None,
 ) -> DataFrame:
     """Apply the name rule. Ties for the last places go to the earlier CRM row, or else to the lower name."""
     order = _source_order(crm)
@@ -97,12 +105,13 @@ def match_accounts(
     crm: DataFrame,
     threshold: int = DEFAULT_THRESHOLD,
     within: Sequence[str] = (),
-    index: DataFrame | None = None,
+    index: NameIndex | None = None,
 ) -> DataFrame:
     """Match :func:`usage_accounts` to :func:`crm_accounts`: one row per hit, or one with nulls for no hit.
 
     An account stops at the first rule with hits: equal id, equal license key, or one of the ten most similar
-    names at ``threshold`` or above. Only accounts that no key settles pay for the name search.
+    names at ``threshold`` or above. Only accounts that no key settles pay for the name search. With an ``index``,
+    that search builds entries only for the CRM names that no earlier one has seen.
     """
     by_key, remainder = split_by_keys(accounts, crm, within)
     return with_evidence(by_key, match_by_name(remainder, crm, threshold, within=within, index=index), *within)
@@ -110,9 +119,9 @@ def match_accounts(
 
 def split_by_keys(accounts: DataFrame, crm: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The hits of :func:`match_by_keys`, and the accounts that are left for the name rule."""
-    outcome = stage(match_by_keys(accounts, crm, within), "key-matches")
     missed = F.col(RULE) == NO_RULE
-    return outcome.where(~missed), outcome.where(missed).select(*accounts.columns)
+    outcome, [misses] = stage_measured(match_by_keys(accounts, crm, within), "key-matches", F.count_if(missed))
+    return outcome.where(~missed), counted(outcome.where(missed).select(*accounts.columns), misses)
 
 
 def with_evidence(by_key: DataFrame, by_name: DataFrame, *extra: str) -> DataFrame:

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tieout.concurrency import together
 from tieout.operators.shaping import entities, prefixed
 from tieout.operators.skew import salted_join
+from tieout.operators.tallies import stage_tallied
 from tieout.plans.eligibility import eligible_usage
-from tieout.scratch import stage_together
 from tieout.sources.layouts import CRM
 
 # What makes a row a different contact on each side. On the usage side the role counts too.
@@ -20,7 +21,11 @@ CRM_CONTACT = prefixed("crm", CRM_GRAIN)
 
 def reconcile_contacts(usage: DataFrame, roles: DataFrame, crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Match every eligible usage contact to the CRM, from the three exports. See :func:`match_contacts`."""
-    sides = stage_together(contacts=usage_contacts(usage, roles, within=within), crm=crm_contacts(crm, within))
+    sides = together(
+        usage.sparkSession,
+        lambda: stage_tallied(usage_contacts(usage, roles, within=within), "contacts", email_key("usage", within)),
+        lambda: staged_crm_contacts(crm, within),
+    )
     return match_contacts(*sides, within)
 
 
@@ -37,11 +42,21 @@ def crm_contacts(crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return entities(CRM.conform(crm, *within), CRM_GRAIN, "crm", within=within)
 
 
+def staged_crm_contacts(crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """:func:`crm_contacts`, stored and tallied for :func:`match_contacts`."""
+    return stage_tallied(crm_contacts(crm, within), "crm-contacts", email_key("crm", within))
+
+
+def email_key(side: str, within: Sequence[str] = ()) -> list[str]:
+    """The columns on which the side ``usage`` or ``crm`` is joined."""
+    return [f"{side}_contact_email", *within]
+
+
 def match_contacts(contacts: DataFrame, crm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per usage contact and CRM contact with the same e-mail, or one with nulls for no match.
 
     Case and padding matter, a null e-mail matches nothing, and accounts play no part. Contacts must also agree on
     the columns ``within``, which come last.
     """
-    keys = {"usage_contact_email": "crm_contact_email", **dict(zip(within, within))}
+    keys = dict(zip(email_key("usage", within), email_key("crm", within)))
     return salted_join(contacts, crm, keys, "left").select(*USAGE_CONTACT, *CRM_CONTACT, *within)

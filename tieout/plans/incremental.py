@@ -11,6 +11,7 @@ from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
 from tieout.operators.best_names import leading_pairs
 from tieout.operators.changes import latest_per_key, table_changes, with_gapless_numbers
+from tieout.operators.name_index import NameIndex
 from tieout.operators.ranking import INDEX
 from tieout.operators.skew import lookup_join, with_presence
 from tieout.plans.accounts import CRM_ACCOUNT, CRM_GRAIN, KEY_RULES, USAGE_ACCOUNT, match_accounts
@@ -36,6 +37,11 @@ def current_crm(result: Result) -> DataFrame:
     return result.read(CRM_TABLE).where("not removed").drop("change_id", "removed")
 
 
+def name_index_of(result: Result) -> NameIndex:
+    """The index of CRM names that is kept beside the tables of ``result``, and that all its feeds share."""
+    return NameIndex(result.spark, f"{result.location}/_name_index")
+
+
 def edited_crm(crm: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows that the export has after ``changes``, without storing anything."""
     rows = editable_crm(crm)
@@ -62,7 +68,7 @@ def merges_for(result: Result, changes: DataFrame, threshold: int = DEFAULT_THRE
     merges = {CRM_TABLE: Merge(edits, ["row_id"])}
     versions = _versions(stored, edits)
     if ACCOUNTS in result.names:
-        merges[ACCOUNTS] = _rematch_accounts(result.read(ACCOUNTS), versions, threshold)
+        merges[ACCOUNTS] = _rematch_accounts(result.read(ACCOUNTS), versions, threshold, name_index_of(result))
     if CONTACTS in result.names:
         merges[CONTACTS] = _rematch_contacts(result.read(CONTACTS), versions)
     return merges
@@ -95,7 +101,7 @@ def _versions(stored: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int) -> Merge:
+def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int, index: NameIndex) -> Merge:
     """Match again the accounts that a rule, up to the one that settled them, links to a changed CRM account."""
     first_rows = (F.min(F.when(F.col(moment), F.col("row_id"))) for moment in ("before", "after"))
     crm = stage(versions.groupBy(*CRM_GRAIN).agg(*first_rows).toDF(*CRM_ACCOUNT, "was", "crm_row_id"), "crm-accounts")
@@ -113,7 +119,7 @@ def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int)
     stale = stage(flagged.where(affected).select(*accounts.columns), "stale-accounts")
 
     remaining = crm.where("crm_row_id is not null").drop("was")
-    fresh = match_accounts(stale.select(*USAGE_ACCOUNT).distinct(), remaining, threshold)
+    fresh = match_accounts(stale.select(*USAGE_ACCOUNT).distinct(), remaining, threshold, index=index)
     return _merge(accounts, stale, fresh, [*USAGE_ACCOUNT, *CRM_ACCOUNT])
 
 

@@ -10,14 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.concurrency import together
 from tieout.filesystem import Folder
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold
 from tieout.operators.ranking import INDEX, rank_in_group
 from tieout.operators.skew import lookup_join
-from tieout.plans.accounts import reconcile_accounts
-from tieout.plans.contacts import reconcile_contacts
-from tieout.plans.reconciliation import ACCOUNTS, CONTACTS, quarantine
+from tieout.plans.reconciliation import quarantine, reconciled_tables
 from tieout.scratch import stage, temporary_stages
 from tieout.sources.layouts import LAYOUTS
 from tieout.sources.workbook_export import read_workbooks, write_group_workbooks
@@ -58,12 +55,7 @@ def reconcile_offices(uploads: DataFrame, location: str, threshold: int = DEFAUL
     used = Intake(stage(lookup_join(intake.decoded, chosen, "file_id", "semi"), "office-rows"))
     usage, roles, crm = (used.rows(layout, OFFICE) for layout in LAYOUTS)
     crm = crm.withColumn("row_id", F.col("sheet_row"))
-    accounts, contacts = together(
-        spark,
-        lambda: _numbered(reconcile_accounts(usage, roles, crm, threshold, [OFFICE])),
-        lambda: _numbered(reconcile_contacts(usage, roles, crm, [OFFICE])),
-    )
-    tables = {ACCOUNTS: accounts, CONTACTS: contacts}
+    tables = reconciled_tables(usage, roles, crm, threshold, within=[OFFICE], number=_numbered)
     paths = _deliver(chosen.select(OFFICE).distinct(), tables, Folder(spark, location))
 
     def read_back(name: str) -> DataFrame:

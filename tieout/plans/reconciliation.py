@@ -1,17 +1,21 @@
 """The whole job: three inputs in, the tables Accounts and Contacts out."""
 
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.concurrency import together
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold
+from tieout.operators.name_index import NameIndex
 from tieout.operators.ranking import with_row_index
-from tieout.plans.accounts import reconcile_accounts
-from tieout.plans.contacts import reconcile_contacts
-from tieout.scratch import temporary_stages
-from tieout.sources.layouts import LAYOUTS, Layout
+from tieout.operators.shaping import prefixed
+from tieout.operators.tallies import stage_tallied, tallied_like, tallies_of
+from tieout.plans import accounts, contacts
+from tieout.plans.eligibility import eligible_usage
+from tieout.scratch import stage_if_large, temporary_stages
+from tieout.sources.layouts import LAYOUTS, USAGE, Layout
 from tieout.sources.results import Result
 from tieout.sources.workbooks import Intake
 
@@ -31,20 +35,56 @@ def reconcile(
     location: str,
     threshold: int = DEFAULT_THRESHOLD,
     file_format: str = "parquet",
+    *,
+    index: NameIndex | None = None,
 ) -> Result:
     """Reconcile accounts and contacts and save both tables, each with a ``row_index``, at ``location``.
 
     A bad threshold or a missing mandatory column fails before anything is saved. The two tables replace the
-    earlier result together, so the job can be run again after any stop.
+    earlier result together, so the job can be run again after any stop. Runs that share an ``index`` prepare each CRM
+    name for the search only once.
+    """
+    tables = reconciled_tables(usage, roles, crm, threshold, index=index)
+    return Result(usage.sparkSession, location).save(tables, file_format=file_format)
+
+
+def reconciled_tables(
+    usage: DataFrame,
+    roles: DataFrame,
+    crm: DataFrame,
+    threshold: int = DEFAULT_THRESHOLD,
+    *,
+    within: Sequence[str] = (),
+    index: NameIndex | None = None,
+    number: Callable[[DataFrame], DataFrame] = with_row_index,
+) -> dict[str, DataFrame]:
+    """The tables Accounts and Contacts, computed side by side and each passed through ``number``.
+
+    Usage is joined to roles once, into a stage that both tables read. The keys of all later joins are tallied while it
+    and the CRM's accounts and contacts are written, so those joins start no jobs of their own to look for hot keys.
     """
     check_threshold(threshold)
-    spark = usage.sparkSession
-    accounts, contacts = together(
+    spark, keys = usage.sparkSession, [*accounts.rule_keys("usage", within), contacts.email_key("usage", within)]
+    rows = eligible_usage(usage, roles, within=within).toDF(*prefixed("usage", [*USAGE.columns, "user_role"]), *within)
+    eligible, crm_accounts, crm_contacts = sides = together(
         spark,
-        lambda: with_row_index(reconcile_accounts(usage, roles, crm, threshold)),
-        lambda: with_row_index(reconcile_contacts(usage, roles, crm)),
+        lambda: stage_tallied(rows, "eligible", *keys),
+        lambda: accounts.crm_accounts(crm, within),
+        lambda: contacts.staged_crm_contacts(crm, within),
     )
-    return Result(spark, location).save({ACCOUNTS: accounts, CONTACTS: contacts}, file_format=file_format)
+    _log.info("matching %d eligible rows to %d accounts and %d contacts", *(tallies_of(side).rows for side in sides))
+
+    def distinct(columns: Sequence[str], label: str) -> DataFrame:
+        return tallied_like(eligible, stage_if_large(eligible.select(*columns, *within).distinct(), label))
+
+    def match_accounts() -> DataFrame:
+        seen = distinct(accounts.USAGE_ACCOUNT, "accounts")
+        return number(accounts.match_accounts(seen, crm_accounts, threshold, within, index))
+
+    def match_contacts() -> DataFrame:
+        return number(contacts.match_contacts(distinct(contacts.USAGE_CONTACT, "contacts"), crm_contacts, within))
+
+    return dict(zip((ACCOUNTS, CONTACTS), together(spark, match_accounts, match_contacts)))
 
 
 @temporary_stages()
@@ -57,6 +97,7 @@ def reconcile_workbooks(
     file_format: str = "parquet",
     *,
     layouts: tuple[Layout, Layout, Layout] = LAYOUTS,
+    index: NameIndex | None = None,
 ) -> Result:
     """:func:`reconcile` from three frames of spreadsheets, each with the columns ``file_id`` and ``content``.
 
@@ -72,7 +113,7 @@ def reconcile_workbooks(
     quarantine(intake.unusable(), f"{location}/_intake")
     usage, roles, crm = map(intake.rows, layouts)
     crm = crm.withColumn("row_id", F.struct("file_id", "sheet_row"))
-    return reconcile(usage, roles, crm, location, threshold, file_format)
+    return reconcile(usage, roles, crm, location, threshold, file_format, index=index)
 
 
 def quarantine(unusable: DataFrame, location: str) -> Result:

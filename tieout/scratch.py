@@ -9,14 +9,17 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
+from threading import Thread
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tieout.concurrency import together
 from tieout.filesystem import Folder
 from tieout.sizing import is_local, is_small
 
+_OBSERVATION_SECONDS = 10
+
 _scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
@@ -58,6 +61,18 @@ def stage(df: DataFrame, label: str, reader: SparkSession | None = None) -> Data
     return staged
 
 
+def stage_measured(df: DataFrame, label: str, *measures: Column) -> tuple[DataFrame, list]:
+    """:func:`stage`, and the values of aggregates over ``df``, which are observed on the write and cost no job."""
+    named, observation = [measure.alias(str(number)) for number, measure in enumerate(measures)], Observation()
+    staged, values = stage(df.observe(observation, *named), label), {}
+    # Observed values travel on Spark's listener bus, which may drop them when it is overloaded.
+    waiting = Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_OBSERVATION_SECONDS)
+    found = dict(values) or staged.agg(*named).first()
+    return staged, [found[str(number)] for number in range(len(measures))]
+
+
 def release(*frames: DataFrame) -> None:
     """Remove tables that :func:`stage` returned and that nothing will read again. Other frames are left alone."""
     for frame in frames:

@@ -60,7 +60,7 @@ class Result:
     """The tables at ``location``, which is created on the first write. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, location)
         self._version, self._batch_id = 0, None
         self._tables: dict[str, _Table] = {}
@@ -105,7 +105,7 @@ class Result:
         if file_format not in FORMATS:
             raise ValueError(f"unknown file format {file_format!r}; choose from {', '.join(FORMATS)}")
         writes = (partial(self._write_table, name, df, file_format) for name, df in tables.items())
-        written = dict(zip(tables, together(self._spark, *writes)))
+        written = dict(zip(tables, together(self.spark, *writes)))
         if keep_others:
             return self._commit({**self._tables, **written}, self._batch_id)
         return self._commit(written, None)
@@ -118,7 +118,7 @@ class Result:
         if batch_id is not None and self._batch_id is not None and batch_id < self._batch_id:
             raise ValueError(f"batch {batch_id} is behind {self.location}; was the stream's checkpoint lost?")
         writes = (partial(self._write_change, name, change) for name, change in changes.items())
-        changed = dict(zip(changes, together(self._spark, *writes)))
+        changed = dict(zip(changes, together(self.spark, *writes)))
         if batch_id is None:
             return self._commit({**self._tables, **changed}, self._batch_id)
         if batch_id != self._batch_id:
@@ -134,12 +134,12 @@ class Result:
 
     def _read(self, name: str, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        own_files = self._spark.read.option("pathGlobFilter", _OWN_FILES)
+        own_files = self.spark.read.option("pathGlobFilter", _OWN_FILES)
         stored = FORMATS[table.file_format].read(own_files, self.path(name), schema)
         if not table.merges:
             return stored
         merge_schema = StructType(list(schema)).add(DELETED, "boolean").add(_VERSION, "long")
-        merged = self._spark.read.schema(merge_schema).parquet(*(self.path(f"{_MERGES}/{m}") for m in table.merges))
+        merged = self.spark.read.schema(merge_schema).parquet(*(self.path(f"{_MERGES}/{m}") for m in table.merges))
         current = latest_per_key(merged, table.key, [_VERSION]) if len(table.merges) > 1 else merged
         untouched = equi_join(stored, merged.select(*table.key), table.key, "anti", nulls_match=True)
         return untouched.unionByName(_without_deleted(current).drop(_VERSION))

@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold
 from tieout.operators.skew import equi_join, lookup_join
+from tieout.operators.tallies import stage_tallied
 from tieout.plans import accounts, contacts
 from tieout.plans.eligibility import is_kept_role, kept_roles
-from tieout.plans.incremental import merges_for
+from tieout.plans.incremental import merges_for, name_index_of
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS
 from tieout.scratch import stage
 from tieout.sources.layouts import ROLES, USAGE
@@ -59,10 +60,11 @@ def append_matched_accounts(
     """Match each eligible account when the usage stream first shows it, and add it to the table Accounts."""
     check_threshold(threshold)
     kept, known = stage(kept_roles(roles), "roles"), accounts.crm_accounts(crm)
-    index = accounts.crm_name_index(known)
+    index = name_index_of(result)
 
     def changes(batch: DataFrame) -> dict[str, Append]:
         eligible = lookup_join(batch, kept, "license_key").toDF(*accounts.USAGE_ACCOUNT)
+        eligible = stage_tallied(eligible, "accounts", *accounts.rule_keys("usage"))
         return {ACCOUNTS: Append(accounts.match_accounts(eligible, known, threshold, index=index))}
 
     new_accounts = _first_sightings(USAGE.conform(usage).select(*accounts.USAGE_GRAIN))
@@ -76,7 +78,7 @@ def append_matched_contacts(
 
     Two licenses can give the same contact, so a batch's contacts are also held against those that are stored.
     """
-    kept, known = stage(kept_roles(roles), "roles"), stage(contacts.crm_contacts(crm), "crm-contacts")
+    kept, known = stage(kept_roles(roles), "roles"), contacts.staged_crm_contacts(crm)
     columns = contacts.USAGE_CONTACT
 
     def changes(batch: DataFrame) -> dict[str, Append]:
@@ -84,7 +86,8 @@ def append_matched_contacts(
         new = eligible.toDF(*columns).distinct()
         if CONTACTS in result.names:
             new = equi_join(new, result.read(CONTACTS).select(*columns).distinct(), columns, "anti", nulls_match=True)
-        return {CONTACTS: Append(contacts.match_contacts(stage(new, "contacts"), known))}
+        new = stage_tallied(new, "contacts", contacts.email_key("usage"))
+        return {CONTACTS: Append(contacts.match_contacts(new, known))}
 
     new_usage = _first_sightings(USAGE.conform(usage))
     return start_updates(new_usage, result, changes, output_mode="append", interval=interval, staged=True)
