@@ -4,13 +4,15 @@ import hashlib
 import random
 import re
 from collections import Counter
+from math import prod
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_keeps_columns, documents, with_odd_rows
-from tests.samples import read_table
-from tieout.llm.pii import LEARNED, find_personal_data, redact_personal_data
+from tests.samples import frame, read_table
+from tieout.llm.pii import LEARNED, find_personal_data, learn_patterns, redact_personal_data
 from tieout.llm.queries import document_personal_data
 
 
@@ -68,6 +70,34 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers_and_on_to_new_patterns
     assert learned(spark, texts) == {*badges, "ZX-99-4410"}
 
 
+def test_an_identifier_is_found_however_far_behind_its_cue_it_stands(spark):
+    texts = [f"Contact id: user{number}@example.com" for number in range(30)]
+    texts += [f"Contact id{gap} EMP-{len(gap)}7731" for gap in (":", "." * 90, " " * 10_000)]
+    assert learned(spark, texts) == {"EMP-17731", "EMP-907731", "EMP-100007731"}
+
+
+def test_confidences_equal_those_of_a_plain_graph(spark):
+    draw, cues = random.Random(0), "abcdefghijkl"
+    edges = [(cue, draw.randrange(4 * at, 4 * at + 14)) for at, cue in enumerate(cues) for _ in range(12)]
+    idle = {cue: draw.randrange(3) for cue in cues}
+    seeds, patterns, sizes = set(range(12)), {}, []
+    for _ in range(3):
+        doubts = {name: prod(1 - patterns[cue] for cue in patterns if (cue, name) in edges) for _, name in edges}
+        beliefs = {name: 1 - doubt for name, doubt in doubts.items() if doubt < 1} | dict.fromkeys(seeds, 1)
+        patterns = {}
+        for cue in cues:
+            names = {name for other, name in edges if other == cue}
+            confidence = sum(beliefs.get(name, 0) for name in names) / (len(names) + 1) * 12 / (12 + idle[cue])
+            if confidence >= 0.2 and len(names & beliefs.keys()) >= 2:
+                patterns[cue] = confidence
+        sizes.append(len(patterns))
+    marked = [(cue, name, name in seeds) for cue, name in edges]
+    mentions = frame(spark, marked, "pattern string, instance long, seed boolean")
+    texts = frame(spark, [(f"{cue} " * (12 + idle[cue]),) for cue in cues], "text string")
+    assert sizes[0] < sizes[-1]
+    assert dict(learn_patterns(texts, mentions, 0.2, 2, 3).collect()) == pytest.approx(patterns)
+
+
 def test_redaction_leaves_one_mark_for_each_stretch_and_copes_with_very_long_texts(spark):
     runs = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 300_000 + "1st", "+1" + "(" * 300_000]
     expected = {

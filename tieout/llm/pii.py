@@ -34,7 +34,7 @@ _GROUPED_DIGITS = r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}+(?:[\w.%+@/-]*\w)?"
 _TOKEN = r"(?=[A-Za-z_.%+/-]*+[0-9@])[\w@][\w.%+@/-]{4,}\w"
 _CANDIDATE = rf"(?<![\w.%+@/-])(?:{_GROUPED_DIGITS}|{_TOKEN})"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_CONTEXT_CHARS = 80
+_TWO_WORDS = r"^(?:[^\p{L}\p{N}]*+[\p{L}\p{N}]++){1,2}"
 # This bounds the one table that is always broadcast. More patterns than slots only mean more words to count.
 _SIEVE_SLOTS = 1 << 22
 
@@ -68,10 +68,15 @@ def find_personal_data(
     return unpacked(with_result(rows, "spans", in_order(spans, KINDS)), output, F.col("spans"))
 
 
-def redact_personal_data(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """Replace what :func:`find_personal_data` finds by marks such as ``[EMAIL]``. All else stays, null texts too."""
+def redact_personal_data(docs: DataFrame, text: str = "text", also: Column | None = None, **options) -> DataFrame:
+    """Replace what :func:`find_personal_data` finds, and the spans ``also``, by marks such as ``[EMAIL]``.
+
+    All else stays, null texts too.
+    """
     spans = spare_name(docs, "spans")
     found = find_personal_data(docs, text, spans, **options)
+    if also is not None:
+        found = with_result(found, spans, in_order(F.concat(spans, also), KINDS))
     return found.withColumn(text, redacted(F.col(text), F.col(spans))).drop(spans)
 
 
@@ -125,7 +130,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
     text, value = F.col("text"), F.col("value")
     found = texts.where(text.rlike(_TRACE))
     found = with_result(found, "digest", _digest(text)).select("digest", F.inline(matches(text, _CANDIDATE)))
-    found = with_result(found, "words", _words(F.right("before", F.lit(_CONTEXT_CHARS))))
+    # Read from its end, a gap gives up its last two words in linear time, however far back they lie.
+    found = with_result(found, "words", _words(F.reverse(F.regexp_extract(F.reverse("before"), _TWO_WORDS, 0))))
     last, previous = (F.try_element_at("words", F.lit(place)) for place in (-1, -2))
 
     def holds(kind: str) -> Column:
