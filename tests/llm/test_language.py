@@ -2,16 +2,19 @@
 
 import random
 import zlib
+from math import exp, log2
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_keeps_columns, documents, prose
 from tests.samples import frame, read_table
 from tieout.llm import language
-from tieout.llm.language import LANE_BYTES, count_phrases, fit_languages, identify_languages, suffix_automaton
+from tieout.llm.language import LanguageModel, count_phrases, fit_languages, identify_languages, suffix_automaton
 from tieout.llm.queries import document_languages
 
 SYLLABLES = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "ei"], "cc": ["да", "но", "ми"]}
@@ -20,12 +23,11 @@ SCHEMA = "doc_id long, text string, lang string"
 
 def plain_phrase_count(text: bytes, reference: bytes) -> int:
     phrases = 0
-    for lane in (text[start : start + LANE_BYTES] for start in range(0, len(text), LANE_BYTES)):
-        while lane:
-            length = 1
-            while length < len(lane) and lane[: length + 1] in reference:
-                length += 1
-            phrases, lane = phrases + 1, lane[length:]
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in reference:
+            length += 1
+        phrases, text = phrases + 1, text[length:]
     return phrases
 
 
@@ -37,11 +39,31 @@ def labelled_rows() -> list[tuple]:
 @settings(deadline=None)
 @given(st.text("abé ", min_size=1, max_size=80), st.lists(st.text("abéz ", max_size=40), min_size=1, max_size=5))
 def test_the_automaton_counts_the_phrases_of_a_plain_parse(reference, texts):
-    texts = [*texts, texts[0] * 30]
+    texts = [*texts, texts[0] * 150]
     [counts] = count_phrases(pa.array(texts), [suffix_automaton(reference.encode())])
     assert counts.tolist() == [plain_phrase_count(text.encode(), reference.encode()) for text in texts]
 
 
+def test_one_long_text_fills_the_reference_and_is_one_phrase_of_itself(spark):
+    text = prose(random.Random(0), 12_000)
+    assert fit_languages(frame(spark, [(1, text, "aa")], SCHEMA), reference_bytes=50_000).lengths == [50_000]
+    assert next(count_phrases(pa.array([text, text[7:]]), [suffix_automaton(text.encode())])).tolist() == [1, 1]
+
+
+def test_the_winner_and_its_score_follow_from_plain_phrase_counts(spark):
+    draw = random.Random(2)
+    references = [prose(draw, 100 * size, parts).encode() for size, parts in enumerate(SYLLABLES.values(), 1)]
+    model = LanguageModel(list(SYLLABLES), list(map(len, references)), list(map(suffix_automaton, references)))
+    weights, expected = [log2(len(reference) + 1) for reference in references], []
+    for text in (prose(draw, size, [*SYLLABLES["aa"], *SYLLABLES["bb"][2:] * 3]) for size in (1, 2, 5, 9, 30, 400)):
+        spaced = f" {text} ".encode()
+        bits = [plain_phrase_count(spaced, reference) * weight for reference, weight in zip(references, weights)]
+        score = 1 / sum(exp((min(bits) - other) / fmean(weights)) for other in bits)
+        expected.append((text, model.languages[bits.index(min(bits))], score, min(bits) / len(spaced)))
+    found = identify_languages(documents(spark, [(0, row[0]) for row in expected]), model)
+    assert_same_rows(found.select("text", "language.*"), expected)
+
+
 def test_odd_rows_get_defined_predictions(spark):
     draw = random.Random(1)
     mostly_at_the_end = prose(draw, 20_000, SYLLABLES["aa"]) + " " + prose(draw, 200_000, SYLLABLES["cc"])

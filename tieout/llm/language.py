@@ -20,12 +20,10 @@ from tieout.llm.frames import with_result
 from tieout.scratch import release, stage
 
 UNDETERMINED = "und"
-# The parse starts afresh after this many bytes, so that all parts of all texts can advance together.
-LANE_BYTES = 256
 # This bounds what is broadcast: the sample's hashes, and automata of at most 36 bytes for each byte of a reference.
 MOST_LANGUAGES = 256
 
-_EXCERPT_CHARS, _PIECE_CHARS = 4096, 128
+_PIECE_CHARS, _LANE_BYTES, _RUN_UP_BYTES = 128, 512, 96
 # No UTF-8 text holds this byte.
 _PADDING = 0xFF
 _PREDICTION = "struct<lang:string,score:double,bits_per_byte:double>"
@@ -57,15 +55,14 @@ def fit_languages(
         raise ValueError(f"column {label} holds more than {MOST_LANGUAGES} languages")
 
     def build(sample: pa.Table) -> pa.Table:
-        reference = _interleave(sample.sort_by("draw")["excerpt"].to_pylist())[:reference_bytes]
+        reference = _interleave(sample.sort_by("draw")["end"].to_pylist())[:reference_bytes]
         automaton = suffix_automaton(reference).tobytes()
         return pa.table({"lang": sample["lang"][:1], "length": [len(reference)], "automaton": [automaton]})
 
-    start = F.pmod("draw", F.greatest(F.length("letters") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     built = sorted(
         rows.join(F.broadcast(drawn), ["lang", "draw"], "semi")
-        .withColumn("letters", _letters(F.col("text")))
-        .select("lang", "draw", F.substring("letters", start, _EXCERPT_CHARS).alias("excerpt"))
+        # A reference is filled from the ends of the texts, so no more of any text can get into it.
+        .select("lang", "draw", F.right(_letters(F.col("text")), F.lit(reference_bytes + _PIECE_CHARS)).alias("end"))
         .distinct()
         .groupBy("lang")
         .applyInArrow(build, "lang string, length long, automaton binary")
@@ -142,22 +139,49 @@ def suffix_automaton(text: bytes) -> np.ndarray:
 
 
 def count_phrases(texts: pa.Array, automata: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """For each automaton, how many longest matches each text needs. A byte that it does not know is one phrase."""
+    """For each automaton, how many longest matches each text needs. A byte that it does not know is one phrase.
+
+    The texts are cut into lanes that all advance together. A parse soon forgets where it began, so a short run-up
+    nearly always gives the state in which a lane starts. The lanes for which it does not are parsed again in turn.
+    """
     data, offsets = flat_bytes(texts)
-    lane_counts = -(-np.diff(offsets) // LANE_BYTES)
-    starts = np.repeat(offsets[:-1], lane_counts) + LANE_BYTES * ranges(np.zeros_like(lane_counts), lane_counts)
-    lanes = sliding_window_view(np.pad(data, (0, LANE_BYTES)), LANE_BYTES)[starts]
-    lanes[np.arange(LANE_BYTES) >= (np.repeat(offsets[1:], lane_counts) - starts)[:, None]] = _PADDING
+    lane_counts = -(-np.diff(offsets) // _LANE_BYTES)
+    numbers = ranges(np.zeros_like(lane_counts), lane_counts)
+    starts, follows = np.repeat(offsets[:-1], lane_counts) + _LANE_BYTES * numbers, np.append(numbers > 0, False)
+    lanes = sliding_window_view(np.pad(data, (0, _LANE_BYTES)), _LANE_BYTES)[starts]
+    lanes[np.arange(_LANE_BYTES) >= (np.repeat(offsets[1:], lane_counts) - starts)[:, None]] = _PADDING
     steps = np.ascontiguousarray(lanes.T)
+    run_ups = np.roll(steps[-_RUN_UP_BYTES:], 1, axis=1)
     for automaton in automata:
         table, symbols = _parse_table(automaton)
-        moves, phrases = np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int32)
-        for step in steps:
-            moves = table.take((moves >> 1) + symbols.take(step))
-            phrases += moves & 1
+        guesses = _parse_lanes(table, symbols, run_ups, np.zeros(len(lanes), np.int32))[0] * follows[:-1]
+        ends, phrases = _parse_lanes(table, symbols, steps, guesses)
+        for lane in np.flatnonzero(follows[1:-1] & (guesses[1:] != ends[:-1])) + 1:
+            while follows[lane] and guesses[lane] != ends[lane - 1]:
+                guesses[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = _parse_lane(table.data, symbols[lanes[lane]].tolist(), int(guesses[lane]))
+                lane += 1
         yield np.diff(offsets_of(phrases)[offsets_of(lane_counts)])
 
 
+def _parse_lanes(table: np.ndarray, symbols: np.ndarray, steps: np.ndarray, states: np.ndarray) -> list[np.ndarray]:
+    """The state in which each lane ends, and the phrases that begin in it."""
+    phrases = np.zeros_like(states)
+    for step in steps:
+        moves = table.take(states + symbols.take(step))
+        phrases += moves & 1
+        states = moves >> 1
+    return [states, phrases]
+
+
+def _parse_lane(table: memoryview, symbols: list[int], state: int) -> tuple[int, int]:
+    phrases = 0
+    for symbol in symbols:
+        move = table[state + symbol]
+        phrases, state = phrases + (move & 1), move >> 1
+    return state, phrases
+
+
 def _parse_table(automaton: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A flat table of moves by state and symbol, and the symbol of each byte.
 
