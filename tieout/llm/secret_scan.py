@@ -20,48 +20,69 @@ from pyspark.sql import functions as F
 from tieout.llm.batches import per_text
 from tieout.llm.frames import with_result
 from tieout.llm.randomness import ALPHABETS, infer_encoding, randomness
-from tieout.llm.spans import in_order, span
+from tieout.llm.spans import SPANS, in_order, matches, span
 
 # Known formats: the pattern, the group that holds the secret, and the fewest characters of that group.
 FORMATS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 RANDOM = "random"
 KINDS = (*FORMATS, RANDOM)
-SHORTEST_TOKEN = 20
+SHORTEST_TOKEN = 12
 
-_TOKEN = rf"[A-Za-z0-9+/_-]{{{SHORTEST_TOKEN},}}"
-_TOKEN_PART = rf"[A-Za-z0-9]{{{SHORTEST_TOKEN},}}"
-# No span is possible in a text without one of these, and Arrow looks for them many times faster than Python.
-_TRACE = rf"""[:=] *["']?[A-Za-z0-9+/_.=-]{{12}}|AKIA|[0-9a-f]{{16}}|{_TOKEN}"""
+_SYMBOL, _PLAIN_WORD = "[A-Za-z0-9+/_-]", re.compile("[A-Z]?[a-z]+")
+_FORMAT_TRACE = r"""[:=] *["']?[A-Za-z0-9+/_.=-]{12}|AKIA"""
 _BINS, _LOWEST_BIN = 200, 1
 _FINDINGS = "array<struct<kind:string,start:int,end:int,stratum:string,bin:int,token:string>>"
 
 
 def find_secrets(
-    docs: DataFrame, text: str = "text", output: str = "secrets", false_discovery_rate: float = 0.05
+    docs: DataFrame,
+    text: str = "text",
+    output: str = "secrets",
+    false_discovery_rate: float = 0.05,
+    shortest: int = SHORTEST_TOKEN,
 ) -> DataFrame:
     """Add ``output``: the spans of each whole text that are secrets, by start and then in the order of ``KINDS``.
 
     A format matches leftmost and without overlap; different kinds may overlap, so a random value in a known format
     has both spans. A null or empty text has none. Repeated rows and null ids stay as they are, and a token counts
     once for the cutoffs however often it is copied. Other columns are kept, except one named ``output``.
+
+    A token is a run of at least ``shortest`` characters of the encodings' alphabets, other than a plain word: small
+    letters after at most one capital. An empty table stays empty.
     """
-    lowest_bins = fit_cutoffs(docs, text, false_discovery_rate)
+    if shortest < 4:
+        raise ValueError(f"the tests need tokens of at least 4 characters, not {shortest}")
+    lowest_bins, findings = fit_cutoffs(docs, text, false_discovery_rate, shortest), _findings(text, shortest)
     cutoff = F.create_map(*(F.lit(value) for entry in lowest_bins.items() for value in entry)).cast("map<string,int>")
-    found = F.filter(_findings(text), lambda item: (item["kind"] != RANDOM) | (item["bin"] >= cutoff[item["stratum"]]))
+    found = F.filter(findings, lambda item: (item["kind"] != RANDOM) | (item["bin"] >= cutoff[item["stratum"]]))
     spans = F.transform(found, lambda item: span(item["kind"], item["start"], item["end"]))
     return with_result(docs, output, in_order(spans, KINDS))
 
 
-def fit_cutoffs(docs: DataFrame, text: str = "text", false_discovery_rate: float = 0.05) -> dict[str, int]:
+def credential_spans(text: Column) -> Column:
+    """The assignments and access keys in a text, as spans of the kind ``secret``, in built-in functions only."""
+
+    def of_format(pattern: str, group: int, fewest: int) -> Column:
+        found = matches(text, pattern)
+        found = F.filter(found, lambda match: F.length(F.regexp_extract(match["value"], pattern, group)) >= fewest)
+        return F.transform(found, lambda match: span("secret", match["start"], match["end"]))
+
+    spans = F.concat(*(of_format(*FORMATS[kind]) for kind in ("assign", "access")))
+    return F.when(text.rlike(_FORMAT_TRACE), spans).otherwise(F.array().cast(SPANS))
+
+
+def fit_cutoffs(
+    docs: DataFrame, text: str = "text", false_discovery_rate: float = 0.05, shortest: int = SHORTEST_TOKEN
+) -> dict[str, int]:
     """The lowest bin of p-values that counts as random, for each encoding and class of length in the corpus.
 
     Only the histograms are collected: 200 bins for each of 8 encodings and at most 60 classes of length.
     """
-    tokens = docs.select(F.inline(_findings(text))).where(F.col("kind") == RANDOM)
+    tokens = docs.select(F.inline(_findings(text, shortest))).where(F.col("kind") == RANDOM)
     histogram = tokens.select("stratum", "bin", F.xxhash64("token")).distinct().groupBy("stratum", "bin").count()
     counts = defaultdict(dict)
     for stratum, number, count in histogram.collect():
@@ -81,17 +102,21 @@ def lowest_bin(counts: Mapping[int, int], false_discovery_rate: float) -> int:
     return _LOWEST_BIN + int(explained[_LOWEST_BIN:].argmax())
 
 
-def _findings(text: str) -> Column:
+def _findings(text: str, shortest: int) -> Column:
     """The matches of the known formats, and all tokens with their stratum and the bin of their p-value."""
     names = ("kind", "start", "end", "stratum", "bin", "token")
     types = (pa.string(), pa.int32(), pa.int32(), pa.string(), pa.int32(), pa.string())
     finding = pa.struct(zip(names, types))
+    # No span is possible in a text without one of these, and Arrow looks for them many times faster than Python.
+    marks = ["[0-9+/_-]", *["[A-Z0-9+/_-]"] * (shortest - 1)]
+    unusual = (_SYMBOL * at + mark + _SYMBOL * (shortest - at - 1) for at, mark in enumerate(marks))
+    trace = "|".join([_FORMAT_TRACE, FORMATS["hex"][0], *unusual])
 
     def scan(texts: pa.Array) -> pa.Array:
         findings = [[]] * len(texts)
-        for row in np.flatnonzero(pc.match_substring_regex(texts, _TRACE)):
+        for row in np.flatnonzero(pc.match_substring_regex(texts, trace)):
             content = texts[row].as_py()
-            findings[row] = [*_known_formats(content), *_tested_tokens(content)]
+            findings[row] = [*_known_formats(content), *_tested_tokens(content, shortest)]
         return pa.array(findings, pa.list_(finding))
 
     return per_text(scan, _FINDINGS, text)
@@ -99,18 +124,19 @@ def _findings(text: str) -> Column:
 
 def _known_formats(text: str) -> Iterator[tuple]:
     for kind, (pattern, group, fewest) in FORMATS.items():
-        for match in re.finditer(pattern, text):
+        for match in re.finditer(pattern, text, re.ASCII):
             if len(match[group]) >= fewest:
                 yield kind, *match.span(), None, None, None
 
 
-def _tested_tokens(text: str) -> Iterator[tuple]:
+def _tested_tokens(text: str, shortest: int) -> Iterator[tuple]:
     """Each long token, and its long parts, as a key often follows a prefix or a path that is not random."""
-    for match in re.finditer(_TOKEN, text):
-        parts = (part.span() for part in re.compile(_TOKEN_PART).finditer(text, *match.span()))
+    unbroken = re.compile(f"[A-Za-z0-9]{{{shortest},}}")
+    for match in re.finditer(f"{_SYMBOL}{{{shortest},}}", text):
+        parts = (part.span() for part in unbroken.finditer(text, *match.span()))
         for start, end in sorted({match.span(), *parts}):
             token = text[start:end]
-            if encoding := infer_encoding(token):
+            if not _PLAIN_WORD.fullmatch(token) and (encoding := infer_encoding(token)):
                 length_class = (len(token) ** 2).bit_length()
                 number = min(int(randomness(token, ALPHABETS[encoding]) * _BINS), _BINS - 1)
                 yield RANDOM, start, end, f"{encoding}/{length_class}", number, token
