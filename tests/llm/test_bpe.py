@@ -3,7 +3,9 @@
 import hashlib
 import os
 import random
+import time
 from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +61,13 @@ def test_a_proposal_is_verified_exactly_if_it_is_the_true_encoding(seed):
         assert merges.compatible(tokens[:-1], tokens[1:]).all() == (tokens.tolist() == expected)
     tokens, counts = merges.encode(symbols, sizes)
     assert [part.tolist() for part in np.split(tokens, np.cumsum(counts)[:-1])] == truth
+    assert [merges.merge_long_word(np.array(word)).tolist() for word in words] == truth
+
+
+def test_a_word_of_a_million_random_letters_takes_seconds(library, tokenizer):
+    word, start = "".join(random.Random(0).choices(ascii_lowercase, k=1_000_000)), time.process_time()
+    [ids] = tokenizer.encode(pa.array([word])).to_pylist()
+    assert time.process_time() - start < 20 and ids == round_trips(library, [word])[0][0]
 
 
 def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, library, tokenizer):

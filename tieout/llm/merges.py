@@ -8,6 +8,12 @@ Tokens are numbered here in the order in which merging can make them: the 256 by
 and then one token for each merge by rank. Words are flat arrays of tokens beside the number of the word of each.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import cached_property
+from heapq import heappop, heappush
+from itertools import count
+
 import numpy as np
 import pandas as pd
 
@@ -17,6 +23,8 @@ SYMBOLS = 512
 WORD_END = 256
 
 _NONE = np.iinfo(np.int32).max
+# Merging all words together scans each once for every merge that it takes, which suits words up to this length.
+_LONG_WORD = 200
 
 
 class Merges:
@@ -30,14 +38,18 @@ class Merges:
 
     def encode(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of words that have ``sizes`` symbols each, and the number of tokens of each word."""
-        tokens, words = self.speculate(symbols, offsets_of(sizes))
+        offsets = offsets_of(sizes)
+        tokens, words = self.speculate(symbols, offsets)
         inner = np.flatnonzero(words[1:] == words[:-1])
         failed = np.zeros(len(sizes), bool)
         failed[words[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]] = True
-        redone = np.repeat(failed, sizes)
-        exact, exact_words = self.merge_exactly(symbols[redone], np.repeat(np.arange(len(sizes)), sizes)[redone])
-        verified = ~failed[words]
-        tokens, words = _by_word([tokens[verified], exact], [words[verified], exact_words])
+        verified, redone = ~failed[words], np.repeat(failed & (sizes <= _LONG_WORD), sizes)
+        parts = [(tokens[verified], words[verified])]
+        parts.append(self.merge_exactly(symbols[redone], np.repeat(np.arange(len(sizes)), sizes)[redone]))
+        for word in np.flatnonzero(failed & (sizes > _LONG_WORD)):
+            merged = self.merge_long_word(symbols[offsets[word] : offsets[word + 1]])
+            parts.append((merged, np.full(len(merged), word)))
+        tokens, words = _by_word(*zip(*parts))
         return tokens, np.bincount(words, minlength=len(sizes))
 
     def speculate(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,6 +115,35 @@ class Merges:
             tokens, words, offers, stale = tokens[kept], words[kept], offers[kept], stale[kept]
         return _by_word(done_tokens, done_words)
 
+    def merge_long_word(self, symbols: np.ndarray) -> np.ndarray:
+        """The same for one word, from a queue of the places that offer each merge, so that none is scanned for."""
+        tokens, offers, ranks = [*symbols.tolist(), _NONE], defaultdict(list), []
+        # A linked list whose two ends lead to the last entry, which merges with nothing.
+        after, before = list(range(1, len(tokens))), list(range(-1, len(symbols)))
+
+        def offer(place: int, other: int) -> None:
+            if merged := self._by_pair.get((tokens[place], tokens[other])):
+                if merged not in offers:
+                    heappush(ranks, merged)
+                offers[merged].append(place)
+
+        for place, other in enumerate(after):
+            offer(place, other)
+        while ranks:
+            merged = heappop(ranks)
+            left, right = int(self._left[merged]), int(self._right[merged])
+            for place in sorted(offers.pop(merged)):
+                if tokens[place] == left and tokens[other := after[place]] == right:
+                    tokens[place], tokens[other] = merged, _NONE
+                    after[place], before[after[other]] = after[other], place
+                    offer(before[place], place)
+                    offer(place, after[place])
+        return np.array([token for token in tokens if token != _NONE], symbols.dtype)
+
+    @cached_property
+    def _by_pair(self) -> dict[tuple[int, int], int]:
+        return dict(zip(zip(self._left[SYMBOLS:].tolist(), self._right[SYMBOLS:].tolist()), count(SYMBOLS)))
+
     def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left * len(self._left) + right)
         return np.where(ranks < 0, _NONE, ranks + SYMBOLS)
@@ -127,7 +168,7 @@ class Merges:
         return pd.Index(list(edges), dtype=np.int64), token_at
 
 
-def _by_word(tokens: list[np.ndarray], words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _by_word(tokens: Sequence[np.ndarray], words: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     tokens, words = np.concatenate(tokens), np.concatenate(words)
     order = np.argsort(words, kind="stable")
     return tokens[order], words[order]
