@@ -5,13 +5,15 @@ import random
 import re
 from collections import defaultdict
 
-import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tests.llm.corpus import assert_keeps_columns, documents, prose, with_odd_rows
 from tests.samples import read_table
-from tieout.llm.decontamination import PART_BYTES, PatternSet, find_contamination
+from tieout.llm import decontamination
+from tieout.llm.decontamination import MOST_SLOTS, find_contamination, index_benchmark, without_contaminated
 from tieout.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 
 ITEMS = "item_id long, text string"
@@ -38,8 +40,11 @@ def try_every_place(rows: list[tuple], items: list[tuple], window: int) -> list[
     return report
 
 
-@pytest.mark.parametrize("part_bytes", [PART_BYTES, 400])
-def test_hits_equal_brute_force_on_odd_rows(spark, part_bytes):
+@pytest.mark.parametrize("most_slots", [MOST_SLOTS, 64])
+def test_hits_equal_brute_force_on_odd_rows_however_full_the_tables_are(spark, request, monkeypatch, most_slots):
+    if most_slots < MOST_SLOTS:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(decontamination, "MOST_SLOTS", most_slots)
     draw = random.Random(0)
 
     def text(words: int) -> str:
@@ -48,10 +53,13 @@ def test_hits_equal_brute_force_on_odd_rows(spark, part_bytes):
     items = [(n, text(draw.randint(3, 12))) for n in range(20)]
     items += [items[0], (100, items[1][1]), (2, "One"), (None, "no id"), (50, None), (51, "?!")]
     rows = with_odd_rows([*(text(draw.randrange(60)) for _ in range(80)), f"{prose(draw, 400_000)} {items[3][1]}"])
-    docs = documents(spark, rows)
-    found = find_contamination(docs, documents(spark, items, ITEMS), window=5, part_bytes=part_bytes)
-    assert_keeps_columns(found, docs, "contamination")
-    assert_same_rows(found.select("doc_id", "contamination.*"), try_every_place(rows, items, 5))
+    docs, benchmark, expected = documents(spark, rows), documents(spark, items, ITEMS), try_every_place(rows, items, 5)
+    found = find_contamination(docs, benchmark, window=5)
+    assert_keeps_columns(found, docs.drop("text"), "contamination")
+    assert_same_rows(found.select("doc_id", "contamination.*"), expected)
+    clean = without_contaminated(docs, benchmark, window=5)
+    assert_keeps_columns(clean, docs)
+    assert_same_rows(clean.select("doc_id", "text"), [row for row, report in zip(rows, expected) if not report[2]])
 
 
 def test_either_table_may_be_empty(spark):
@@ -60,17 +68,20 @@ def test_either_table_may_be_empty(spark):
     assert find_contamination(docs.limit(0), items).collect() == []
 
 
-def test_the_shift_table_skips_nearly_all_places():
-    draw = np.random.default_rng(0)
-    patterns, words = draw.integers(0, 1000, (200, 10)), draw.integers(0, 1000, 100_000)
+def test_the_shift_table_skips_nearly_all_places(spark):
+    draw = random.Random(0)
+    patterns = [[str(draw.randrange(1000)) for _ in range(10)] for _ in range(200)]
+    words = [str(draw.randrange(1000)) for _ in range(100_000)]
     words[5000:5010] = patterns[7]
-    tables = PatternSet.of(patterns, np.arange(200))
-    starts, found = tables.occurrences(words)
-    assert starts.tolist() == [5000] and tables.owners[tables.first_owner[found]].tolist() == [7]
-    assert len(tables.stops(words)) < 1000
+    tables, _ = index_benchmark(documents(spark, enumerate(map(" ".join, patterns)), ITEMS), 10)
+    text = pa.array([" ".join(words)])
+    assert len(tables.stops(decontamination.split_words(text).hashes()[0], 10)) < 1000
+    assert [stop["start"] for stop in tables.scan(text)[0].as_py()["stops"]] == [5000]
 
 
-def test_the_report_on_realistic_documents_needs_no_shuffle(spark, exports):
+def test_the_report_on_realistic_documents_reads_them_once_and_moves_no_text(spark, exports, monkeypatch):
+    staged, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (staged.append(self._df), write(self, path)))
     rows, items = ([tuple(row.values())[:2] for row in read_table(exports, t)] for t in ("documents", "benchmark"))
     expected = [
         (key, words, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
@@ -80,4 +91,5 @@ def test_the_report_on_realistic_documents_needs_no_shuffle(spark, exports):
     assert any(row[-1] for row in expected)
     assert_same_rows(report, expected)
     assert_matches_sql(report, BENCHMARK_CONTAMINATION_SQL, exports)
-    assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+    [scan] = [df for df in (*staged, report) if any("documents.parquet" in path for path in df.inputFiles())]
+    assert "Exchange" not in plan_of(scan) and scan.schema["row"].dataType.names == ["doc_id"]

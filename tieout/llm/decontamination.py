@@ -3,178 +3,197 @@
 A cursor stands on the last word of a possible match and looks at the block of words that ends there. The shift table
 says how far the cursor may jump before any pattern can end. Where that is zero, the block's hash selects a bucket of
 patterns, a hash of the words before the block narrows it, and the words themselves are compared. Many cursors, each
-with its own stretch of text, advance together. The corpus is never shuffled.
+with its own stretch of text, advance together.
+
+Only the shift table and a bit for each bucket are broadcast, and both have a fixed greatest size. The patterns stay in
+a table, to which the stops at filled buckets are joined. So the corpus is read once and never shuffled, and a larger
+benchmark only makes more stops.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import Words, as_lists, as_struct, per_text, ranges, scramble
+from tieout.llm.batches import Words, as_lists, as_struct, as_texts, offsets_of, per_text, ranges, scramble, slices
 from tieout.llm.frames import or_empty, packed, unpacked, with_result
-from tieout.scratch import restage
+from tieout.operators.skew import lookup_join, salted_join
+from tieout.scratch import stage, stage_measured
 
 # Words are separated by all of ASCII but its letters and digits.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-# The benchmark is searched in parts of about this much text, which bounds the tables that are broadcast.
-PART_BYTES = 4 << 20
+# A slot has one byte for a shift and eight bits for buckets, so the broadcast never exceeds 64 MiB.
+MOST_SLOTS = 1 << 25
 
-_BLOCK_WORDS, _STRETCH_WORDS = 2, 256
-_HITS = "struct<n_words:long,hit_words:array<int>,items:array<string>>"
+_SLOTS_PER_PATTERN, _SLOTS_PER_PAGE = 64, 1 << 16
+_BLOCK_WORDS, _STRETCH_WORDS, _NO_BLOCK = 2, 256, 255
+_SLICE_BYTES = 1 << 20
+_SCAN = "struct<n_words:long,stops:array<struct<start:int,length:int,bucket:long,words:string>>>"
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 10,
-    text: str = "text",
-    output: str = "contamination",
-    part_bytes: int = PART_BYTES,
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", output: str = "contamination"
 ) -> DataFrame:
-    """Add the struct ``output``: what each whole text shares with the ``item_id`` and ``text`` of ``benchmark``.
+    """Replace each whole ``text`` by the struct ``output``: what it shares with the ``text`` of ``benchmark``.
 
     A pattern is ``window`` consecutive words of an item, or all the words of a shorter one; A to Z are lower-cased.
-    The struct has ``n_words``, the sorted positions ``hit_words`` of the words inside any occurrence, and the ids of
-    the ``items`` that occur, as sorted text. A pattern that several items share counts for all of them. A null text
-    has no words. A repeated item id is listed once; a null one is not listed, but its words are hit. Repeated
-    documents and null ids stay as they are. Other columns are kept, except one named ``output``.
+    The struct has ``n_words``, the sorted positions ``hit_words`` of the words inside any occurrence, and the
+    ``item_id`` of the ``items`` that occur, as sorted text. A pattern that several items share counts for all of them.
+    A null text has no words. A repeated item id is listed once; a null one is not listed, but its words are hit.
+    Repeated documents and null ids stay as they are, and an empty table stays empty. Other columns are kept, except
+    one named ``output``; they are stored once, so drop those that you do not need.
+    """
+    tables, patterns = index_benchmark(benchmark, window)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(tables))
+    scan = per_text(lambda texts: SearchTables(**shared.value).scan(texts), _SCAN, F.col("row")[text], _SLICE_BYTES)
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != text.lower()]
+    kept, number = F.struct(*others or [F.lit(0).alias(output)]), F.monotonically_increasing_id()
+    rows = with_result(packed(docs), "scan", scan).select(kept.alias("row"), number.alias("id"), "scan.*")
+    rows = stage(rows, "stops")
+    met = salted_join(rows.select("id", F.inline("stops")), patterns, "bucket").where("words = pattern")
+    hits = (
+        met.selectExpr("id", "item", "explode(sequence(start, start + length - 1)) as word")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_set("word")).alias("hit_words"), F.sort_array(F.collect_set("item")).alias("items"))
+    )
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "items"))
+    return unpacked(rows.drop("stops").join(hits, "id", "left"), output, F.struct("n_words", *lists))
+
 
-    A benchmark of more than ``part_bytes`` takes one pass over the corpus for each part, with the same result.
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
+    """The rows in which :func:`find_contamination` finds nothing, null texts among them, with all their columns.
+
+    They are read a second time, and shuffled only if the digests of the other texts are too many to broadcast.
     """
+    rows = packed(docs, digest=F.unhex(F.sha2(or_empty(text), 256)), text=F.col(text))
+    found = find_contamination(rows.drop("row"), benchmark, window)
+    hit = stage(found.where("size(contamination.hit_words) > 0").select("digest").distinct(), "contaminated")
+    return lookup_join(rows.drop("text"), hit, "digest", "anti").select("row.*")
+
+
+def index_benchmark(benchmark: DataFrame, window: int) -> tuple["SearchTables", DataFrame]:
+    """The tables, which tasks build page by page, and the stored ``(item, bucket, pattern)`` of the benchmark."""
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
     items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text")).distinct()
-    part_count = max(ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) / part_bytes), 1)
+    schema = "item string, length int, bucket long, pattern string, blocks array<long>"
+    patterns = items.mapInArrow(lambda batches: _patterns(batches, window), schema)
+    patterns, (count, lengths) = stage_measured(patterns, "patterns", F.count("*"), F.collect_set("length"))
+    slots = min(_SLOTS_PER_PATTERN << count.bit_length(), MOST_SLOTS)
+    page_slots = min(slots, _SLOTS_PER_PAGE)
 
-    def search(part: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(part_count)) == part)
-        return _search(chosen, window, F.col("row")[text])
+    def fill(marks: pa.Table) -> pa.Table:
+        page = _blank(page_slots)
+        page[:, marks["slot"].to_numpy() % page_slots] = marks["shift"], marks["bits"]
+        return pa.table({"number": marks["number"][:1], "content": [page.tobytes()]})
 
-    found = with_result(packed(docs), "hits", search(0))
-    for part in range(1, part_count):
-        both = with_result(found, "more", search(part))
-        found = restage(found, both.select("row", _merged(F.col("hits"), F.col("more")).alias("hits")), "searched")
-    return unpacked(found, output, F.col("hits"))
+    shifts = patterns.select(F.posexplode("blocks")).selectExpr(f"col & {slots - 1}", "pos", "0")
+    bits = patterns.selectExpr(f"(bucket >> 3) & {slots - 1}", f"{_NO_BLOCK}", "1 << int(bucket & 7)")
+    marks = shifts.union(bits).toDF("slot", "shift", "bits").withColumn("number", F.expr(f"slot div {page_slots}"))
+    marks = marks.groupBy("number", "slot").agg(F.min("shift").alias("shift"), F.bit_or("bits").alias("bits"))
+    tables = _blank(slots).reshape(2, -1, page_slots)
+    for number, content in marks.groupBy("number").applyInArrow(fill, "number long, content binary").collect():
+        tables[:, number] = np.frombuffer(content, np.uint8).reshape(2, -1)
+    return SearchTables(*tables.reshape(2, -1), sorted(lengths)), patterns.select("item", "bucket", "pattern")
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words that the search compares."""
+    return Words.of(texts, SEPARATORS, lower=True)
 
 
 @dataclass
-class PatternSet:
-    """The search tables for distinct patterns of one length, which are rows of word numbers.
+class SearchTables:
+    """The ``shifts`` by hash of a block, a bit for each bucket that is ``filled``, and the patterns' ``lengths``.
 
-    ``keys`` is sorted and holds the hash of each pattern's last block above that of its other words. The items that
-    have pattern ``p`` are ``owners[first_owner[p] : first_owner[p + 1]]``.
+    Each length hashes its blocks in its own way, so a short item shortens no shifts of the long ones.
     """
 
-    patterns: np.ndarray
-    keys: np.ndarray
     shifts: np.ndarray
-    owners: np.ndarray
-    first_owner: np.ndarray
-
-    @classmethod
-    def of(cls, patterns: np.ndarray, owners: np.ndarray) -> "PatternSet":
-        """Index patterns, which may repeat, each with the item that it comes from."""
-        keys = _keys(patterns)
-        order = np.lexsort((*patterns.T, keys))
-        patterns, keys, owners = patterns[order], keys[order], owners[order]
-        firsts = np.flatnonzero(np.append(True, (patterns[1:] != patterns[:-1]).any(axis=1)))
-        patterns, length = patterns[firsts], patterns.shape[1]
-        block = min(_BLOCK_WORDS, length)
-        shifts = np.full(32 << len(patterns).bit_length(), min(length - block + 1, 255), np.uint8)
-        for end in range(block, length + 1):
-            shifts[_hashes(patterns[:, end - block : end]) & (len(shifts) - 1)] = min(length - end, 255)
-        return cls(patterns, keys[firsts], shifts, owners, np.append(firsts, len(owners)))
-
-    def occurrences(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where in ``words`` a pattern starts, and which one."""
-        length = self.patterns.shape[1]
-        starts = self.stops(words) - length + 1
-        tested = words[starts[:, None] + np.arange(length)]
-        keys = _keys(tested)
-        first = np.searchsorted(self.keys, keys)
-        sizes = np.searchsorted(self.keys, keys, "right") - first
-        stop, pattern = np.repeat(np.arange(len(starts)), sizes), ranges(first, sizes)
-        equal = (tested[stop] == self.patterns[pattern]).all(axis=1)
-        return starts[stop[equal]], pattern[equal]
-
-    def stops(self, words: np.ndarray) -> np.ndarray:
-        """The words at which the shift table cannot rule out that a pattern ends."""
-        length = self.patterns.shape[1]
-        block = np.arange(1 - min(_BLOCK_WORDS, length), 1)
-        cursors = np.arange(length - 1, len(words), _STRETCH_WORDS)
-        limits = np.minimum(cursors + _STRETCH_WORDS, len(words))
+    filled: np.ndarray
+    lengths: list[int]
+
+    def scan(self, texts: pa.Array) -> pa.Array:
+        """For each text its number of words, and the runs of words that have to be compared with a bucket."""
+        words = split_words(texts)
+        hashes, found = words.hashes()[0], [np.zeros((3, 0), np.int64)]
+        for length in self.lengths:
+            starts = self.stops(hashes, length) - length + 1
+            starts = starts[starts + length <= words.first[words.text_of(starts) + 1]]
+            buckets = _buckets(hashes, starts, length)
+            is_filled = self.filled[buckets >> 3 & len(self.filled) - 1] >> (buckets & 7) & 1
+            found.append(np.compress(is_filled, [starts, np.full(len(starts), length), buckets], axis=1))
+        found = np.concatenate(found, axis=1)
+        starts, lengths, buckets = found[:, np.argsort(found[0], kind="stable")]
+        stops = as_struct(
+            start=(starts - words.first[words.text_of(starts)]).astype(np.int32),
+            length=lengths.astype(np.int32),
+            bucket=buckets,
+            words=_spelled(words, starts, lengths),
+        )
+        return as_struct(n_words=words.counts, stops=as_lists(stops, np.searchsorted(starts, words.first)))
+
+    def stops(self, hashes: np.ndarray, length: int) -> np.ndarray:
+        """The words at which the shift table cannot rule out that a pattern of ``length`` words ends."""
+        longest_shift = min(max(length - _BLOCK_WORDS + 1, 1), _NO_BLOCK)
+        cursors = np.arange(length - 1, len(hashes), _STRETCH_WORDS)
+        limits = np.minimum(cursors + _STRETCH_WORDS, len(hashes))
         stops = [cursors[:0]]
         while len(cursors):
-            shifts = self.shifts[_hashes(words[cursors[:, None] + block]) & (len(self.shifts) - 1)]
+            shifts = self.shifts[_blocks(hashes, cursors, length) & len(self.shifts) - 1]
             stops.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
+            cursors = cursors + np.clip(shifts, 1, longest_shift)
             going = cursors < limits
             cursors, limits = cursors[going], limits[going]
         return np.concatenate(stops)
 
 
-def _search(items: DataFrame, window: int, text: Column) -> Column:
-    """The hits of one part of the benchmark. Short items get tables of their own, so they shorten no other shifts."""
-    table = items.toArrow().sort_by("item_id")
-    coded_ids = table["item_id"].combine_chunks().dictionary_encode()
-    owners = coded_ids.indices.fill_null(-1).to_numpy()
-    words = Words.of(table["text"].combine_chunks(), SEPARATORS, lower=True)
-    coded = words.spellings().dictionary_encode()
-    numbers, lengths = coded.indices.to_numpy(), np.minimum(words.counts, window)
-    sets = []
-    for length in np.unique(lengths[lengths > 0]):
-        sizes = np.where(lengths == length, words.counts - length + 1, 0)
-        patterns = numbers[ranges(words.first[:-1], sizes)[:, None] + np.arange(length)]
-        sets.append(vars(PatternSet.of(patterns, np.repeat(owners, sizes))))
-    shared = items.sparkSession.sparkContext.broadcast((coded.dictionary, coded_ids.dictionary, sets))
-
-    def scan(texts: pa.Array) -> pa.Array:
-        vocabulary, item_ids, tables = shared.value
-        return _hits(Words.of(texts, SEPARATORS, lower=True), vocabulary, item_ids, [PatternSet(**t) for t in tables])
-
-    return per_text(scan, _HITS, text)
-
-
-def _hits(words: Words, vocabulary: pa.Array, item_ids: pa.Array, sets: list[PatternSet]) -> pa.Array:
-    numbers = pc.index_in(words.spellings(), vocabulary).fill_null(-1).to_numpy()
-    hit, pairs = np.zeros(len(words), bool), [np.empty((2, 0), np.int64)]
-    for patterns in sets:
-        starts, found = patterns.occurrences(numbers)
-        ends, texts = starts + patterns.patterns.shape[1], words.text_of(starts)
-        whole = ends <= words.first[texts + 1]
-        hit |= words.covered(starts[whole], ends[whole])
-        texts, found = np.unique([texts[whole], found[whole]], axis=1)
-        sizes = patterns.first_owner[found + 1] - patterns.first_owner[found]
-        pairs.append([np.repeat(texts, sizes), patterns.owners[ranges(patterns.first_owner[found], sizes)]])
-    texts, owners = np.unique(np.concatenate(pairs, axis=1), axis=1)
-    texts, owners = texts[owners >= 0], owners[owners >= 0]
-    hit_words = np.flatnonzero(hit)
-    places = (hit_words - words.first[words.text_of(hit_words)]).astype(np.int32)
-    return as_struct(
-        n_words=words.counts,
-        hit_words=as_lists(places, np.searchsorted(hit_words, words.first)),
-        items=as_lists(item_ids.take(owners), np.searchsorted(texts, np.arange(len(words.first)))),
-    )
+def _patterns(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Each pattern with its item, its bucket and its blocks from the last to the first, so in the order of shifts."""
+    for items in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES // window)):
+        words = split_words(items["text"])
+        hashes, lengths = words.hashes()[0], np.minimum(words.counts, window)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            starts = ranges(words.first[:-1], np.where(lengths == length, words.counts - length + 1, 0))
+            owners = words.text_of(starts)
+            # The earlier blocks of a later pattern lie nearer to the end of an earlier one.
+            sizes = np.where(starts == words.first[owners], min(max(length - _BLOCK_WORDS + 1, 1), _NO_BLOCK), 1)
+            ends = np.repeat(starts + length - 1, sizes) - ranges(np.zeros_like(sizes), sizes)
+            yield pa.record_batch(
+                {
+                    "item": items["item_id"].take(owners),
+                    "length": np.full(len(starts), length, np.int32),
+                    "bucket": _buckets(hashes, starts, length),
+                    "pattern": _spelled(words, starts, length),
+                    "blocks": as_lists(_blocks(hashes, ends, length), offsets_of(sizes)),
+                }
+            )
+
+
+def _blank(slots: int) -> np.ndarray:
+    return np.repeat(np.array([[_NO_BLOCK], [0]], np.uint8), slots, axis=1)
+
 
+def _spelled(words: Words, starts: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
+    sizes = words.starts[starts + lengths] - words.starts[starts]
+    return as_texts(words.data[ranges(words.starts[starts], sizes)], offsets_of(sizes))
 
-def _merged(hits: Column, more: Column) -> Column:
-    def union(field: str) -> Column:
-        return F.sort_array(F.array_union(hits[field], more[field])).alias(field)
 
-    return F.struct(hits["n_words"].alias("n_words"), union("hit_words"), union("items"))
+def _blocks(hashes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the block that ends at each of the given words."""
+    return _mixed(np.full(len(ends), length), hashes, ends, range(0, -min(_BLOCK_WORDS, length), -1))
 
 
-def _hashes(runs: np.ndarray) -> np.ndarray:
-    hashes = np.ones(len(runs), np.uint64)
-    for column in runs.T:
-        hashes = scramble(hashes + column.astype(np.uint64))
-    return hashes
+def _buckets(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each run's last block, narrowed by the words before that."""
+    return _mixed(_blocks(hashes, starts + length - 1, length), hashes, starts, range(length - _BLOCK_WORDS))
 
 
-def _keys(patterns: np.ndarray) -> np.ndarray:
-    return _hashes(patterns[:, -_BLOCK_WORDS:]) << 32 | _hashes(patterns[:, :-_BLOCK_WORDS]) >> 32
+def _mixed(seeds: np.ndarray, hashes: np.ndarray, places: np.ndarray, steps: range) -> np.ndarray:
+    mixed = seeds.view(np.uint64)
+    for step in steps:
+        mixed = scramble(mixed + hashes[places + step])
+    return mixed.view(np.int64)
