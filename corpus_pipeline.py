@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.bpe import encode, load_tokenizer
-from tieout.llm.decontamination import find_contamination
+from tieout.llm.decontamination import without_contaminated
 from tieout.llm.frames import read_table, spare_name, with_result
 from tieout.llm.language import fit_languages, has_letter, identify_languages
 from tieout.llm.pii import redact_personal_data
+from tieout.llm.secret_scan import credential_spans
 from tieout.llm.simhash import drop_near_duplicates
 from tieout.scratch import restage
 from tieout.session import build_session
@@ -44,14 +45,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter one. Null texts stay."""
-    found = spare_name(docs, "contamination")
-    searched = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), window=10, output=found)
-    return searched.where(F.size(F.col(found)["hit_words"]) == 0).drop(found)
+    return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and count ``n_chars`` anew. Every row stays, and a null text stays null."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data and credentials by marks and count ``n_chars`` anew. All rows stay, and nulls stay null."""
+    redacted = redact_personal_data(docs, also=credential_spans(F.col("text")))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
