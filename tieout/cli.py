@@ -86,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument(
         "--one-line-per-row",
         action="store_true",
-        help="no CSV value holds a line break, so that many tasks can share one large file",
+        help="no CSV value holds a line break, which saves a pass over the files",
     )
     job.add_argument(
         "--name-index",

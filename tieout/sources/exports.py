@@ -5,15 +5,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.sources.csv_splits import read_csv
 from tieout.sources.formats import CSV_DIALECT
 
 
 def read_export(spark: SparkSession, path: str, file_format: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """An export in any format that Spark reads. CSV needs a header row and stays text, so keys keep their zeros.
 
-    A CSV file whose values may hold ``line_breaks`` cannot be split, and is read by one task.
+    CSV whose values may hold ``line_breaks`` is read at once, in two passes. Without them it is an ordinary scan.
     """
-    csv = {**CSV_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
+    if file_format == "csv" and line_breaks:
+        return read_csv(spark, path)
+    csv = {**CSV_DIALECT, "enforceSchema": False}
     options = {"csv": csv, "json": {"primitivesAsString": True}}
     return spark.read.format(file_format).options(**options.get(file_format, {})).load(path)
 
