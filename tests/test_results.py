@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.samples import frame
+from tieout.filesystem import SUPERSEDED, Folder
 from tieout.operators.changes import DELETED
 from tieout.scratch import shared_folder, stage, temporary_stages
 from tieout.sources import results
@@ -23,6 +24,10 @@ def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
 
+def in_use(location: Path, pattern: str) -> list[Path]:
+    return [file for file in location.rglob(pattern) if SUPERSEDED not in file.parts]
+
+
 def test_keeping_other_tables_keeps_their_positions(spark, rows, tmp_path):
     Result(spark, tmp_path).save({"B": rows(("b", 1)), "A": rows(("a", 1))})
     Result(spark, tmp_path).save({"C": rows(), "B": rows(("b", 2))}, keep_others=True)
@@ -80,7 +85,7 @@ def test_a_rerun_leaves_only_its_own_rows_at_the_same_path(spark, rows, tmp_path
     Result(spark, tmp_path).save({"T": rows(("a", 1), ("b", 1)), "Gone": rows(("c", 1))}, file_format=file_format)
     Result(spark, tmp_path).save({"T": rows(("a", 2))}, file_format=file_format)
 
-    [file] = tmp_path.rglob(f"*.{file_format}")
+    [file] = in_use(tmp_path, f"*.{file_format}")
     assert file.parent == tmp_path / "T" and all(path.exists() for path in foreign)
     assert_same_rows(Result(spark, tmp_path).read("T").select("key", "value"), [("a", 2)])
     if file_format == "parquet":
@@ -93,7 +98,34 @@ def test_a_run_that_stops_after_its_commit_is_completed_by_the_next(spark, rows,
         stopped.setattr(Result, "_settle", lambda _: None)
         Result(spark, tmp_path).save({"T": rows(("a", 2))})
     assert_same_rows(Result(spark, tmp_path).read("T"), [("a", 2)])
-    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+    assert len(in_use(tmp_path, "*.parquet")) == 1
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_commit_that_stops_between_any_two_renames_is_completed(spark, rows, tmp_path, monkeypatch, renames):
+    Result(spark, tmp_path).save({"T": rows(("a", 1)), "Gone": rows(("b", 1))})
+    foreign, rename, allowed = [tmp_path / "T" / "v2 notes", tmp_path / "Gone" / "mine"], Folder.rename, [1] * renames
+    for path in foreign:
+        path.write_text("keep")
+    with monkeypatch.context() as stopped, pytest.raises(IndexError):
+        stopped.setattr(Folder, "rename", lambda *arguments: allowed.pop() and rename(*arguments))
+        Result(spark, tmp_path).save({"T": rows(("a", 2))})
+    assert_same_rows(Result(spark, tmp_path).read("T"), [("a", 2)])
+    assert len(in_use(tmp_path, "*.parquet")) == 1 and all(path.read_text() == "keep" for path in foreign)
+
+
+def test_replacing_a_table_takes_as_many_file_operations_for_many_files_as_for_one(spark, tmp_path, monkeypatch):
+    entry, calls = Folder._entry, []
+    monkeypatch.setattr(Folder, "_entry", lambda folder, name: calls.append(name) or entry(folder, name))
+
+    def operations(files: int) -> int:
+        calls.clear()
+        for _ in range(2):
+            Result(spark, tmp_path / str(files)).save({"T": spark.range(100, numPartitions=files)})
+        assert len(in_use(tmp_path / str(files), "*.parquet")) == files
+        return len(calls)
+
+    assert operations(1) == operations(40)
 
 
 def test_drafts_of_a_run_that_stops_before_its_commit_are_set_aside(spark, rows, tmp_path, monkeypatch):
@@ -101,7 +133,7 @@ def test_drafts_of_a_run_that_stops_before_its_commit_are_set_aside(spark, rows,
         stopped.setattr(Result, "_commit", lambda *_: None)
         Result(spark, tmp_path).save({"T": rows(("a", 1))}, file_format="csv")
     Result(spark, tmp_path).save({"T": rows(("a", 2))}, file_format="csv")
-    assert [file.read_text() for file in tmp_path.rglob("*.csv")] == ["key,value\na,2\n"]
+    assert [file.read_text() for file in in_use(tmp_path, "*.csv")] == ["key,value\na,2\n"]
 
 
 def test_only_files_that_the_same_object_wrote_are_ever_removed(spark, rows, tmp_path):
@@ -109,7 +141,7 @@ def test_only_files_that_the_same_object_wrote_are_ever_removed(spark, rows, tmp
     result = Result(spark, tmp_path)
     for value in (2, 3):
         result.save({"T": rows(("a", value))}, file_format="csv")
-    assert [file.read_text() for file in tmp_path.glob("_superseded/T/v*")] == ["key,value\na,1\n"]
+    assert [file.read_text() for file in tmp_path.glob("_superseded/T.*/v*")] == ["key,value\na,1\n"]
 
 
 def test_stages_lie_in_the_checkpoint_folder_until_their_scope_ends(spark, rows):

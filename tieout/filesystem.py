@@ -29,6 +29,10 @@ class Folder:
         found = self._fs.globStatus(self._entry(pattern)) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found)
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern. Unlike listing them, this is one call however many they are."""
+        return len(self._fs.globStatus(self._entry(pattern)) or [])
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
@@ -60,9 +64,14 @@ class Folder:
             raise FileExistsError(self.path(new_name))
         if name in self._made or posixpath.dirname(name) in self._made:
             self._made.add(new_name)
+        self._made.discard(name)
+
+    def disown(self, name: str) -> None:
+        """Never remove this entry, because it holds files that this object did not create."""
+        self._made.discard(name)
 
     def retire(self, name: str) -> None:
-        """Take a file out of use. It is removed if this object created it, and is otherwise kept in ``SUPERSEDED``."""
+        """Take an entry out of use. It is removed if this object created it, and is else kept in ``SUPERSEDED``."""
         if name in self._made:
             self.discard(name)
         elif self._fs.exists(self._entry(name)):

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tieout.operators.ranking import INDEX, with_row_index
@@ -22,13 +22,26 @@ CSV_DIALECT = {
 
 @dataclass(frozen=True)
 class FileFormat:
-    """How a table is shaped for a format, written to a new folder under its name, and read from a folder."""
+    """How a table is shaped for a format, written, and read from a folder.
+
+    Writing takes a new folder, the table's name and the stem of its files' names.
+    """
 
     prepare: Callable[[DataFrame], DataFrame]
-    write: Callable[[DataFrame, str, str], None]
+    write: Callable[[DataFrame, str, str, str], None]
     read: Callable[[DataFrameReader, str, StructType], DataFrame]
 
 
+def _writer(df: DataFrame, stem: str) -> DataFrameWriter:
+    """The folder is only a draft, so tasks may put their files straight into it, and the driver need move none."""
+    options = {
+        "mapreduce.output.basename": stem,
+        "mapreduce.fileoutputcommitter.algorithm.version": 2,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    return df.write.options(**options)
+
+
 def _as_sheet(df: DataFrame) -> DataFrame:
     flat = flatten_for_export(df)
     return flat if INDEX in flat.columns else with_row_index(flat, name=INDEX)
@@ -37,12 +50,12 @@ def _as_sheet(df: DataFrame) -> DataFrame:
 FORMATS = {
     "parquet": FileFormat(
         prepare=lambda df: df,
-        write=lambda df, folder, _name: df.write.parquet(folder),
+        write=lambda df, folder, _name, stem: _writer(df, stem).parquet(folder),
         read=lambda reader, folder, schema: reader.schema(schema).parquet(folder),
     ),
     "csv": FileFormat(
         prepare=flatten_for_export,
-        write=lambda df, folder, _name: df.write.csv(folder, lineSep="\n", **CSV_DIALECT),
+        write=lambda df, folder, _name, stem: _writer(df, stem).csv(folder, lineSep="\n", **CSV_DIALECT),
         read=lambda reader, folder, schema: reader.csv(folder, schema, multiLine=True, lineSep="\n", **CSV_DIALECT),
     ),
     "xlsx": FileFormat(

@@ -1,10 +1,10 @@
 """A result location: an ordered set of named tables, each as plain files in ``<location>/<name>``.
 
-New files are first written as drafts. A numbered manifest in ``_manifests`` then commits them, and they are moved
-into place. So a job that stops before the commit leaves the previous result whole, one that stops after it is
-completed by whoever opens the result next, and a job may read the table that it is replacing.
+A table is first written as a draft folder. A numbered manifest in ``_manifests`` then commits it, and one rename puts
+it in place, however many files it has. So a job that stops before the commit leaves the previous result whole, one that
+stops after it is completed by whoever opens the result next, and a job may read the table that it is replacing.
 
-Files that an earlier run wrote are never deleted, but kept in ``_superseded``. Anyone else's files are left alone.
+What an earlier run wrote is never deleted, but kept in ``_superseded``. Anyone else's files stay at their paths.
 """
 
 import json
@@ -30,6 +30,7 @@ _VERSION = "_version"
 _DRAFTS, _MERGES = "_drafts", "_merges"
 # A file is named after the write that made it.
 _OWN_FILES = "v[0-9]*-part-*"
+_OTHER_FILES = "{[^v]*," + ",".join(f"v{'[0-9]' * digits}[^0-9]*" for digits in range(9)) + "}"
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,13 @@ class Result:
         self._folder = Folder(spark, location)
         self._version, self._batch_id = 0, None
         self._tables: dict[str, _Table] = {}
+        self._dropped: list[str] = []
         if manifests := self._folder.entries("_manifests/*.json"):
             manifest = json.loads(self._folder.read_text(manifests[-1]))
             self._version, self._batch_id = manifest["version"], manifest["batch_id"]
             self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
-            if self._folder.entries(f"{_DRAFTS}/*/part-*"):
-                self._settle()
+            self._dropped = manifest.get("dropped", [])
+            self._settle()
 
     @property
     def location(self) -> str:
@@ -148,8 +150,9 @@ class Result:
         if not re.fullmatch(r"[^\W_][\w -]*", name):
             raise ValueError(f"a table name starts with a letter or digit and has no punctuation, unlike {name!r}")
         folder = self._folder.fresh_name(f"{place}/v{self._version + 1:09d}")
-        FORMATS[file_format].write(df, self._folder.path(folder), name)
-        return posixpath.basename(folder)
+        write = posixpath.basename(folder)
+        FORMATS[file_format].write(df, self._folder.path(folder), name, f"{write}-part")
+        return write
 
     def _write_table(self, name: str, df: DataFrame, file_format: str = "parquet") -> _Table:
         df = FORMATS[file_format].prepare(df)
@@ -179,9 +182,10 @@ class Result:
         if any(name >= _manifest_name(version) for name in self._folder.entries("_manifests/*.json")):
             raise FileExistsError(f"another writer has changed {self.location}")
         described = {name: asdict(table) for name, table in tables.items()}
-        manifest = {"version": version, "batch_id": batch_id, "tables": described}
+        dropped = [name for name in before if name not in tables]
+        manifest = {"version": version, "batch_id": batch_id, "tables": described, "dropped": dropped}
         self._folder.publish_text(_manifest_name(version), json.dumps(manifest, indent=1))
-        self._version, self._batch_id, self._tables = version, batch_id, tables
+        self._version, self._batch_id, self._tables, self._dropped = version, batch_id, tables, dropped
         self._settle()
         self._discard_unused(before)
         self._folder.discard(_manifest_name(version - 2))
@@ -189,21 +193,31 @@ class Result:
 
     def _settle(self) -> None:
         """Make the tables' folders hold the files that the manifest names, and none of earlier writes."""
-        owners = {write: name for name, table in self._tables.items() for write in table.writes}
+        drafts = set(map(posixpath.basename, self._folder.entries(f"{_DRAFTS}/v[0-9]*")))
+        for name, table in self._tables.items():
+            first, *appended = table.writes
+            if self._folder.count(f"{_DRAFTS}/{first}"):
+                self._replace(name, f"{_DRAFTS}/{first}")
+            for write in drafts.intersection(appended):
+                for file in self._folder.entries(f"{_DRAFTS}/{write}/{_OWN_FILES}"):
+                    self._folder.rename(file, f"{name}/{posixpath.basename(file)}")
+        for name in self._dropped:
+            if self._folder.count(f"{name}/{_OWN_FILES}") or self._folder.count(f"{_DRAFTS}/rest-of-{name}"):
+                self._replace(name, f"{_DRAFTS}/rest-of-{name}")
         # Writes from this name on belong to a later commit, which may be under way.
         unborn = f"v{self._version + 1:09d}"
-        for file in self._folder.entries(f"[^_]*/{_OWN_FILES}"):
-            write = posixpath.basename(file).partition("-part-")[0]
-            if write not in owners and write < unborn:
-                self._folder.retire(file)
-        for file in self._folder.entries(f"{_DRAFTS}/v[0-9]*/part-*"):
-            _, write, part = file.split("/")
-            if write in owners:
-                self._folder.rename(file, f"{owners[write]}/{write}-{part}")
-            elif write < unborn:
-                self._folder.retire(file)
-        for write in owners:
-            self._folder.discard(f"{_DRAFTS}/{write}")
+        for write in drafts:
+            if write < unborn:
+                self._folder.retire(f"{_DRAFTS}/{write}")
+
+    def _replace(self, name: str, draft: str) -> None:
+        """Exchange a table's folder for ``draft``, which takes along what others have put there."""
+        for entry in self._folder.entries(f"{name}/{_OTHER_FILES}"):
+            self._folder.disown(name)
+            self._folder.disown(draft)
+            self._folder.rename(entry, f"{draft}/{posixpath.basename(entry)}")
+        self._folder.retire(name)
+        self._folder.rename(draft, name)
 
     def _discard_unused(self, tables: Mapping[str, _Table]) -> None:
         for folder in _work_folders(tables) - _work_folders(self._tables):

@@ -26,11 +26,14 @@ MOST_ROWS_PER_FILE = 100_000
 FEWEST_ROWS_PER_FILE = 5_000
 
 GROUP_TITLES = {"usage": "Usage", "crm": "CRM", "match": "Matches"}
+COLUMN_TITLES = {"account_id": "CRM ID", "fuzzy_ratio": "Fuzzy ratio"}
 _ROWS_AT_ONCE = 1_000
 
 
-def write_workbooks(df: DataFrame, folder: str, sheet_name: str, rows_per_file: int | None = None) -> None:
-    """Write a flat table that has a gapless ``row_index`` into the new ``folder``.
+def write_workbooks(
+    df: DataFrame, folder: str, sheet_name: str, stem: str = "part", rows_per_file: int | None = None
+) -> None:
+    """Write a flat table that has a gapless ``row_index`` into the new ``folder``, as files named after ``stem``.
 
     Numbers and booleans keep their types, so that people can filter on them; the index and all else is text.
     A file holds a fixed range of the index and is moved into place when complete, so a task that is run again
@@ -47,10 +50,10 @@ def write_workbooks(df: DataFrame, folder: str, sheet_name: str, rows_per_file:
 
     def write_file(file: pa.Table, rows: pa.Table) -> pa.Table:
         pieces = ("".join(batch["xml"].to_pylist()) for batch in rows.sort_by(INDEX).to_batches(_ROWS_AT_ONCE))
-        _write_file(folder, f"part-{file['file'][0].as_py():06d}", [(sheet, pieces, rows.nbytes)])
+        _write_file(folder, f"{stem}-{file['file'][0].as_py():06d}", [(sheet, pieces, rows.nbytes)])
         return file
 
-    rows = df.select(F.expr(f"{INDEX} div {rows_per_file} as file"), INDEX, _xml(df.schema, rows_per_file))
+    rows = df.select(F.expr(f"{INDEX} div {rows_per_file} as file"), INDEX, _xml(df.schema, rows_per_file, [INDEX]))
     file_count = max(ceil(row_count / rows_per_file), 1)
     files = df.sparkSession.range(file_count, numPartitions=1).toDF("file")
     # With more tasks than files, few files have to wait for another that hashed to the same task.
@@ -122,9 +125,9 @@ def read_workbooks(
     return files.mapInArrow(decode, "file_name string, cells array<string>").select(*columns, "file_name")
 
 
-def _xml(schema: StructType, rows_per_sheet: int) -> Column:
+def _xml(schema: StructType, rows_per_sheet: int, as_text: Sequence[str] = ()) -> Column:
     number = F.col(INDEX) % rows_per_sheet + len(_header_rows(schema.names)) + 1
-    values = [(F.col(field.name), StringType() if field.name == INDEX else field.dataType) for field in schema]
+    values = [(F.col(field.name), StringType() if field.name in as_text else field.dataType) for field in schema]
     return row_xml(number, values).alias("xml")
 
 
@@ -150,7 +153,8 @@ def _header_rows(columns: Sequence[str]) -> list[list[str | None]]:
 
 
 def _title(column: str) -> str:
-    return " ".join(word.upper() if word in ("id", "crm") else word.capitalize() for word in column.split("_"))
+    words = (word.upper() if word in ("id", "crm") else word.capitalize() for word in column.split("_"))
+    return COLUMN_TITLES.get(column) or " ".join(words)
 
 
 def _write_file(folder: str, name: str, sheets: Iterable[tuple[Sheet, Iterable[str], int]]) -> None:
@@ -164,7 +168,7 @@ def _write_file(folder: str, name: str, sheets: Iterable[tuple[Sheet, Iterable[s
 
 def _run_writes(writes: DataFrame, folder: str) -> None:
     """Run a job that gives one row for each file it writes, and make sure that the files can be seen from here."""
-    if writes.count() != len(Folder(writes.sparkSession, folder).entries("*.xlsx")):
+    if writes.count() != Folder(writes.sparkSession, folder).count("*.xlsx"):
         raise OSError(f"the workbooks written to {folder} are not all there; do all executors share that folder?")
 
 
