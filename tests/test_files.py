@@ -1,6 +1,7 @@
 """Layouts, spreadsheets in and out, and flat text. The damaged files are made up for the tests."""
 
 import csv
+import tracemalloc
 import zipfile
 from collections import defaultdict
 from pathlib import Path
@@ -14,6 +15,7 @@ from tieout.plans.accounts import reconcile_accounts
 from tieout.plans.contacts import reconcile_contacts
 from tieout.plans.reconciliation import QUARANTINE
 from tieout.queries import files, reconciliation
+from tieout.sources import workbooks, xlsx_reader
 from tieout.sources.layouts import CRM, ROLES, USAGE
 from tieout.sources.results import Result
 from tieout.sources.workbook_export import read_workbooks, write_group_workbooks, write_workbooks
@@ -99,6 +101,37 @@ def test_headers_decide_which_files_and_columns_count(spark):
     assert_same_rows(intake.distinct_rows(ROLES), [(None, "Admin", 0, 2), ("007", "none", 5, 2)])
 
 
+def large_roles(rows: int, ending: str = "") -> bytes:
+    """Each license twice, half a sheet apart, with all texts as shared strings."""
+    cells = (f'<row><c t="s"><v>{1 + at % (rows // 2)}</v></c><c t="s"><v>0</v></c></row>' for at in range(rows))
+    shared = ["<t>Admin</t>", *(f"<t>{number:0200d}</t>" for number in range(rows // 2))]
+    return workbook(sheet([ROLES.headers.values()]) + "".join(cells) + ending, shared=shared)
+
+
+def test_a_large_sheet_gives_its_distinct_rows_and_one_that_breaks_at_its_end_gives_none(spark):
+    dangling = '<row><c t="s"><v>99999</v></c></row>'
+    uploads = [(0, "roles", large_roles(30_000, dangling)), (1, "roles", large_roles(30_000))]
+    intake = Intake.of(frame(spark, uploads, "file_id long, export_kind string, content binary"))
+    assert_same_rows(intake.verdicts().select("file_id", "verdict"), [(0, "unreadable"), (1, "ok")])
+    assert_same_rows(intake.rows(ROLES), [(f"{number:0200d}", "Admin", 1, number + 2) for number in range(15_000)])
+
+
+def test_decoding_keeps_a_few_bytes_for_each_row_however_long_it_is(monkeypatch):
+    monkeypatch.setattr(workbooks, "PORTION", 100_000)
+    monkeypatch.setattr(xlsx_reader, "_OPEN_PAGES", 4)
+
+    def peak_bytes(rows: int) -> int:
+        content = large_roles(rows)
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in workbooks.decode_file(content, list(ROLES.headers.values()), ())) == 1 + rows // 2
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(40_000) - peak_bytes(10_000) < 80 * 30_000
+
+
 def test_unusable_files_are_quarantined_with_their_bytes(spark, awkward_exports, tmp_path):
     verdicts = files.validate_workbooks(spark, awkward_exports, str(tmp_path))
     uploads = read_table(awkward_exports, "export_workbooks")
@@ -193,16 +226,16 @@ def test_exported_accounts_have_readable_titles_boolean_flags_and_numeric_scores
     assert_same_rows(stored, [[None if value == "" else value for value in row] for row in accounts])
     types = cell_types(tmp_path / "Accounts")
     assert types["C", "Company Name"] == {"inlineStr"}
-    assert [types["K", "Account ID"], types["L", "License Key"], types["M", "Fuzzy Ratio"]] == [{"b"}, {"b"}, {"n"}]
+    assert [types["K", "CRM ID"], types["L", "License Key"], types["M", "Fuzzy ratio"]] == [{"b"}, {"b"}, {"n"}]
 
 
-def test_marks_that_programs_print_are_missing_in_usage_only(spark):
+def test_marks_that_programs_print_are_missing_in_every_kind(spark):
     uploads = [
         (number, layout.kind, workbook(sheet([layout.headers.values(), ["<NA>", "kept"]])))
-        for number, layout in enumerate((USAGE, ROLES))
+        for number, layout in enumerate((USAGE, ROLES, CRM))
     ]
     intake = Intake.of(frame(spark, uploads, "file_id long, export_kind string, content binary"))
-    assert [intake.rows(layout).first()[:2] for layout in (USAGE, ROLES)] == [(None, "kept"), ("<NA>", "kept")]
+    assert [intake.rows(layout).first()[:2] for layout in (USAGE, ROLES, CRM)] == [(None, "kept")] * 3
 
 
 def test_a_full_sheet_is_continued_and_an_empty_one_keeps_its_headers(spark, tmp_path):

@@ -10,8 +10,10 @@ from pyspark.sql.types import FractionalType, StringType, StructField
 from tieout.functions.collections import nan_to_null
 
 # The texts that people type into a cell to say that there is no value, and those that programs print for it.
-TYPED_MARKS = frozenset({"N/A", "n/a", "#N/A", "NA", "NULL", "null", "NaN", "nan"})
-PRINTED_MARKS = frozenset({"#N/A N/A", "#NA", "<NA>", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"})
+MISSING_MARKS = frozenset(
+    {"N/A", "n/a", "#N/A", "NA", "NULL", "null", "NaN", "nan"}
+    | {"#N/A N/A", "#NA", "<NA>", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"}
+)
 
 
 class MissingColumnsError(ValueError):
@@ -27,7 +29,7 @@ class Layout:
 
     kind: str
     headers: Mapping[str, str]
-    missing_marks: frozenset[str] = TYPED_MARKS
+    missing_marks: frozenset[str] = MISSING_MARKS
 
     @property
     def columns(self) -> list[str]:
@@ -66,7 +68,6 @@ USAGE = Layout(
         "license_key": "License Key",
         "status": "Status",
     },
-    TYPED_MARKS | PRINTED_MARKS,
 )
 ROLES = Layout("roles", {"license_key": "license key", "user_role": "user role"})
 CRM = Layout(

@@ -2,11 +2,17 @@
 
 The input is a frame of files with the columns ``file_id``, ``export_kind`` and ``content``, batch or streaming.
 Each file is decoded in one task, and one that cannot be used gets a verdict instead of stopping the job.
+
+Damage may lie anywhere in a file, so no row leaves it before all have been read. A small sheet is held meanwhile. Of a
+large one only a digest of each row is kept, and a second reading sends on its distinct rows in bounded batches.
 """
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
+from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +34,9 @@ _DECODED = pa.schema(
         "cells": pa.list_(pa.string()),
     }
 )
-_ROWS_PER_BATCH = 10_000
+# Rows are held, and sent on, in portions of about this many characters, to which each row adds some for itself.
+PORTION = 4 << 20
+_ROW_OVERHEAD = 500
 
 
 def workbook_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -48,16 +56,17 @@ def decode_workbooks(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> D
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, records = [], []
+            origins, records, size = [], [], 0
             for position, (kind, content) in enumerate(zip(batch["export_kind"].to_pylist(), batch["content"])):
-                verdict, *rows = _decode_file(content.as_py(), *known.get(kind, (None, ())))
-                if verdict["verdict"] != "ok":
-                    verdict["content"] = content.as_py()
-                origins += [position] * (1 + len(rows))
-                records += [verdict, *rows]
-                if len(records) >= _ROWS_PER_BATCH or position == len(batch) - 1:
-                    yield _beside(batch.drop_columns("content").take(origins), records)
-                    origins, records = [], []
+                for record in decode_file(content.as_py(), *known.get(kind, (None, ()))):
+                    if size >= PORTION:
+                        yield _beside(batch.drop_columns("content").take(origins), records)
+                        origins, records, size = [], [], 0
+                    origins.append(position)
+                    records.append(record)
+                    size += _size(record.get("cells") or [record.get("content")])
+            if records:
+                yield _beside(batch.drop_columns("content").take(origins), records)
 
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_DECODED)])
     return use_all_cores(files).mapInArrow(decode, schema)
@@ -102,24 +111,43 @@ class Intake:
         return self.rows(layout).groupBy(*layout.columns).agg(first).select(*layout.columns, "first.*")
 
 
-def _decode_file(content: bytes | None, headers: list[str] | None, missing_marks: Collection[str]) -> list[dict]:
+def decode_file(content: bytes | None, headers: list[str] | None, missing_marks: Collection[str]) -> Iterator[dict]:
+    """Within a task: the verdict on one file, and then its distinct data rows if it is usable."""
     if headers is None:
-        return [{"verdict": "unknown_kind"}]
+        yield {"verdict": "unknown_kind", "content": content}
+        return
     positions: dict[str, int] = {}
-    first_seen: dict[tuple, int] = {}
-    try:
+
+    def data_rows() -> Iterator[tuple[int, tuple]]:
         for number, cells in sheet_rows(content or b""):
             if number == 1:
-                positions = {text: column for column, text in sorted(cells.items(), reverse=True)}
-            else:
-                texts = (cells.get(positions.get(header)) for header in headers)
-                first_seen.setdefault(tuple(None if text in missing_marks else text for text in texts), number)
+                positions.update((text, column) for column, text in sorted(cells.items(), reverse=True))
+                continue
+            texts = (cells.get(positions.get(header)) for header in headers)
+            yield number, tuple(None if text in missing_marks else text for text in texts)
+
+    digests, held, size = bytearray(), [], 0
+    try:
+        for row in data_rows():
+            digests += blake2b(repr(row[1]).encode(), digest_size=16).digest()
+            if (size := size + _size(row[1])) <= PORTION:
+                held.append(row)
     except UnreadableWorkbookError as error:
-        return [{"verdict": "unreadable", "problem": str(error)}]
+        yield {"verdict": "unreadable", "problem": str(error), "content": content}
+        return
     if missing := [header for header in headers if header not in positions]:
-        return [{"verdict": "missing_headers", "missing_headers": "; ".join(missing)}]
-    rows = [{"sheet_row": number, "cells": cells} for cells, number in first_seen.items() if any(cells)]
-    return [{"verdict": "ok"}, *rows]
+        yield {"verdict": "missing_headers", "missing_headers": "; ".join(missing), "content": content}
+        return
+    yield {"verdict": "ok"}
+    is_first = np.zeros(len(digests) // 16, bool)
+    is_first[np.unique(np.frombuffer(digests, "V16"), return_index=True)[1]] = True
+    for number, cells in compress(held if size <= PORTION else data_rows(), is_first):
+        if any(cells):
+            yield {"sheet_row": number, "cells": cells}
+
+
+def _size(values: Sequence[str | bytes | None]) -> int:
+    return _ROW_OVERHEAD + sum(map(len, filter(None, values)))
 
 
 def _beside(origins: pa.RecordBatch, records: list[dict]) -> pa.RecordBatch:

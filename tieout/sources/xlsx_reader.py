@@ -1,12 +1,15 @@
 """The cell values of a workbook's sheets, as text. Styles and number formats are ignored."""
 
 import io
+import json
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal, InvalidOperation
+from functools import lru_cache
+from itertools import batched, starmap
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -14,6 +17,7 @@ from xml.etree.ElementTree import Element
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 # The largest number that a spreadsheet can hold has this many digits.
 _MOST_DIGITS = 309
+_XML_BYTES_AT_ONCE, _STRINGS_PER_PAGE, _OPEN_PAGES = 1 << 16, 64, 1024
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
@@ -37,9 +41,9 @@ def sheet_rows(content: bytes, tab: int = 0) -> Iterator[tuple[int, dict[int, st
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheets, strings = _locate_parts(archive)
             _, sheet = sheets[tab]
-            shared = [_string(*item) for item in _elements(archive, strings, "si")] if strings else []
+            shared = _shared_strings(starmap(_string, _elements(archive, strings, "*", "si") if strings else ()))
             number = 0
-            for row, namespace in _elements(archive, sheet, "row"):
+            for row, namespace in _elements(archive, sheet, "*/{*}sheetData", "row"):
                 number = int(row.get("r", number + 1))
                 yield number, _row_cells(row, namespace, shared)
     except _DAMAGE as error:
@@ -69,17 +73,36 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[Element, str]]:
-    """Stream the elements with a tag, each with the namespace that it uses, and release them after use."""
-    qualified = "}" + tag
+def _elements(archive: zipfile.ZipFile, part: str, parent: str, tag: str) -> Iterator[tuple[Element, str]]:
+    """Stream the children with a tag of the element at the path ``parent``, each with the namespace that it uses.
+
+    They are taken out of the tree as it grows, so it never holds more than one read's worth.
+    """
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(qualified) or element.tag == tag:
-                yield element, element.tag.removesuffix(tag)
-                element.clear()
+        content = None
+        while content != b"":
+            parser.feed(content := stream.read(_XML_BYTES_AT_ONCE))
+            if (holder := document.find(parent)) is not None:
+                complete = holder[:-1] if content else holder[:]
+                del holder[: len(complete)]
+                yield from ((child, child.tag.removesuffix(tag)) for child in complete if _local(child.tag) == tag)
+    parser.close()
+
+
+def _shared_strings(texts: Iterable[str]) -> Callable[[int], str]:
+    """A lookup by number. The texts are kept in compressed pages, which take about as much room as in the file."""
+    pages = [zlib.compress(json.dumps(page).encode(), 1) for page in batched(texts, _STRINGS_PER_PAGE)]
+
+    @lru_cache(_OPEN_PAGES)
+    def opened(page: int) -> list[str]:
+        return json.loads(zlib.decompress(pages[page]))
+
+    return lambda number: opened(number // _STRINGS_PER_PAGE)[number % _STRINGS_PER_PAGE]
 
 
-def _row_cells(row: Element, namespace: str, shared: list[str]) -> dict[int, str]:
+def _row_cells(row: Element, namespace: str, shared: Callable[[int], str]) -> dict[int, str]:
     cells, column = {}, -1
     inline_tag, value_tag = f"{namespace}is", f"{namespace}v"
     for cell in row.findall(f"{namespace}c"):
@@ -101,11 +124,11 @@ def _column_number(letters: str) -> int:
     return number - 1
 
 
-def _value_text(kind: str, value: str | None, shared: list[str]) -> str | None:
+def _value_text(kind: str, value: str | None, shared: Callable[[int], str]) -> str | None:
     if not value or kind == "e":
         return None
     if kind == "s":
-        return shared[int(value)]
+        return shared(int(value))
     if kind == "b":
         return str(value.strip() in ("1", "true"))
     return _number(value) if kind == "n" else _unescape(value)
