@@ -1,5 +1,7 @@
 """Identities that no single row shows: customer families, name spellings and persons, linked transitively."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def name_clusters(crm: DataFrame, threshold: int = DUPLICATE_THRESHOLD) -> DataF
     # A name without words stands for itself; it cannot equal any form.
     return _describe_clusters(
         names.withColumn("node", F.coalesce("form", "company_name")),
-        _name_links(names.select("form").dropna().distinct(), threshold),
+        name_links(names, threshold),
         F.min("company_name").alias("cluster_name"),
         F.count("*").alias("cluster_size"),
     ).select("company_name", "cluster_name", "cluster_size")
@@ -72,21 +74,27 @@ def persons(crm: DataFrame) -> DataFrame:
     ).select("row_id", "person_id", "person_rows")
 
 
-def _name_links(forms: DataFrame, threshold: int) -> DataFrame:
-    """Enough pairs of similar forms to connect every cluster.
+def name_links(forms: DataFrame, threshold: int, within: Sequence[str] = ()) -> DataFrame:
+    """Enough pairs of similar forms, each as its :func:`name_node`, to connect every cluster.
 
     Large families of near copies are joined up at stricter thresholds first, and their inner pairs skipped later.
     """
-    search = NameSearch(forms)
-    step = search.next_threshold(threshold)
-    links = search.pairs(step).drop("score")
+    ends = [name_node(form, within).alias(form) for form in ("left_form", "right_form")]
+    search = NameSearch(forms, within=within)
+    nodes, step = search.names.withColumn("node", name_node("form", within)), search.next_threshold(threshold)
+    links = search.pairs(step).select(*ends)
     while step > threshold:
-        search = NameSearch(with_component(forms, links, "form"), apart=["component"])
+        search = NameSearch(with_component(nodes, links), within=within, apart=["component"])
         step = search.next_threshold(threshold, step)
-        links = links.union(search.pairs(step).drop("score"))
+        links = links.union(search.pairs(step).select(*ends))
     return links
 
 
+def name_node(form: str, within: Sequence[str] = ()) -> Column:
+    """A normalised name, which holds no colon, as a node of a graph."""
+    return F.concat_ws(":", *within, form)
+
+
 def _describe_clusters(rows: DataFrame, edges: DataFrame, *measures: Column) -> DataFrame:
     """Add to each row the ``measures`` of its cluster. A window would hold a giant cluster in one task."""
     labelled = stage_if_large(with_component(rows, edges), "labelled")

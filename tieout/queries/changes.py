@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.concurrency import together
 from tieout.plans import account_reports, accounts
-from tieout.plans.incremental import CRM_TABLE, current_crm, editable_crm, edited_crm, take_in_changes
-from tieout.plans.reconciliation import ACCOUNTS
+from tieout.plans.incremental import CRM_TABLE, current_crm, editable_crm, edited_crm, name_index_of, take_in_changes
+from tieout.plans.reconciliation import ACCOUNTS, reconcile
 from tieout.queries import sql_parts as sql
 from tieout.scratch import fresh_location, stage
 from tieout.sources.exports import Exports
@@ -34,6 +34,18 @@ def incremental_reconcile_accounts(spark: SparkSession, folder: str, location: s
 INCREMENTAL_RECONCILE_ACCOUNTS_SQL = f"SELECT * FROM {sql.accounts(crm=sql.CHANGED_CRM)}"
 
 
+def reconcile_edited_crm(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Run the whole job before and after the CRM edits with one name index, and return the later Accounts."""
+    exports = Exports(spark, folder)
+    result = Result(spark, location or fresh_location(spark, "reconciliation"))
+    for crm in (exports.crm, edited_crm(exports.crm, exports.crm_changes)):
+        result = reconcile(exports.usage, exports.roles, crm, result.location, index=name_index_of(result))
+    return result.read(ACCOUNTS).drop("row_index")
+
+
+RECONCILE_EDITED_CRM_SQL = INCREMENTAL_RECONCILE_ACCOUNTS_SQL
+
+
 def reconciliation_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The usage accounts that gain, lose or switch CRM accounts through the CRM edits."""
     exports = Exports(spark, folder)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.plans import crm_cleanup, identity
+from tieout.plans import accounts, crm_cleanup, crm_merging, identity
 from tieout.queries import sql_parts as sql
+from tieout.scratch import fresh_location
 from tieout.sources.exports import Exports
+from tieout.sources.results import Result
 
 # From the tables nodes(node) and edges(a, b), with edges in both directions: the lowest node that each reaches.
 _LOWEST_REACHED = """
@@ -83,6 +85,71 @@ LEFT JOIN winners USING (account_id) LEFT JOIN owned USING (account_id) GROUP BY
 """
 
 
+def deduplicate_crm(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The CRM with each company and contact once, saved as the table CleanedCrm beside its MergeLog."""
+    result = crm_merging.deduplicate(Exports(spark, folder).crm, location or fresh_location(spark, "cleaned-crm"))
+    return result.read(crm_merging.CLEANED_CRM)
+
+
+DEDUPLICATE_CRM_SQL = f"""
+WITH RECURSIVE nodes AS (
+    SELECT account_id AS node, count(*) AS n, min(row_id) AS earliest
+    FROM crm_export WHERE node IS NOT NULL GROUP BY node),
+held AS (
+    SELECT DISTINCT account_id, unnest(['key ' || license_key, 'address ' || {sql.address()}]) AS shared
+    FROM crm_export),
+named AS (SELECT DISTINCT account_id, form FROM crm_export JOIN {sql.names("crm_export")} USING (company_name)),
+sharing AS MATERIALIZED (
+    SELECT DISTINCT x.account_id AS a, y.account_id AS b, x.form AS ours, y.form AS theirs
+    FROM (FROM held NATURAL JOIN named) x JOIN (FROM held NATURAL JOIN named) y USING (shared) WHERE a <> b),
+edges AS MATERIALIZED (SELECT a, b FROM sharing WHERE {sql.score("ours", "theirs")} >= 75),
+{_LOWEST_REACHED},
+survivors AS (
+    SELECT node, first(node) OVER (PARTITION BY lowest ORDER BY n DESC, earliest) AS survivor
+    FROM nodes JOIN clusters USING (node)),
+merged AS (SELECT crm_export.* REPLACE (survivor AS account_id) FROM crm_export JOIN survivors ON account_id = node),
+contacts AS (
+    SELECT account_id, min(row_id) AS row_id, count(*) AS source_rows FROM merged
+    GROUP BY account_id, {sql.address()},
+        list_sort(list_distinct({sql.words("concat_ws(' ', contact_first_name, contact_last_name)")})))
+SELECT row_id, {sql.CRM_COLUMNS}, source_rows
+FROM contacts JOIN (SELECT row_id, COLUMNS('^contact_') FROM crm_export) USING (row_id)
+JOIN ({GOLDEN_CRM_ACCOUNTS_SQL.replace("crm_export", "merged")}) USING (account_id)
+UNION ALL SELECT row_id, {sql.CRM_COLUMNS}, 1 FROM crm_export WHERE account_id IS NULL
+"""
+
+
+def propose_new_crm_accounts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The companies whose usage no rule matches, each once, saved as the load file NewAccounts."""
+    exports = Exports(spark, folder)
+    matched = accounts.reconcile_accounts(exports.usage, exports.roles, exports.crm)
+    tables = {crm_merging.NEW_ACCOUNTS: crm_merging.new_companies(matched, exports.usage)}
+    return Result(spark, location or fresh_location(spark, "load-file")).save(tables).read(crm_merging.NEW_ACCOUNTS)
+
+
+PROPOSE_NEW_CRM_ACCOUNTS_SQL = f"""
+WITH RECURSIVE outcomes AS MATERIALIZED (
+    SELECT DISTINCT usage_account_id AS id, usage_company_name AS name, usage_license_key AS key,
+        {sql.STAGE} <> 'unmatched' AS hit
+    FROM {sql.accounts()}),
+nodes AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS node, nullif({sql.normalized("name")}, '') AS form FROM outcomes own
+    WHERE NOT EXISTS (FROM outcomes other WHERE other.hit AND (other.key = own.key OR other.id = own.id))),
+edges AS MATERIALIZED (
+    SELECT x.node AS a, y.node AS b FROM nodes x JOIN nodes y ON x.key = y.key OR x.id = y.id
+    UNION ALL SELECT x.node, y.node
+    FROM {sql.similar("nodes", "nodes", 75)} JOIN nodes x ON x.form = left_form JOIN nodes y ON y.form = right_form),
+{_LOWEST_REACHED},
+seen AS (
+    SELECT lowest, name, key, row_id, count(name) OVER (PARTITION BY lowest, name) AS votes
+    FROM nodes JOIN clusters USING (node) JOIN usage_export ON license_key = key
+        AND account_id IS NOT DISTINCT FROM id AND company_name IS NOT DISTINCT FROM name)
+SELECT min(key) AS license_key, first(name ORDER BY votes DESC, row_id) AS company_name,
+    list_sort(list(DISTINCT key)) AS license_keys, count(*) AS usage_rows
+FROM seen GROUP BY lowest
+"""
+
+
 def account_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Account ids and license keys, grouped into customer families by direct and indirect links."""
     exports = Exports(spark, folder)
