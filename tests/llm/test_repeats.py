@@ -7,6 +7,8 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import documents, prose, with_odd_rows
@@ -48,6 +50,24 @@ def test_a_passage_is_found_at_every_alignment_and_a_shorter_one_never(spark):
     assert_same_rows(remove_repeats(documents(spark, rows)), count_every_window(rows, 35))
 
 
+def test_packets_stay_in_proportion_to_the_shards(spark, monkeypatch):
+    deal, exchanges = type(spark.range(0)).repartitionById, []
+
+    def counting(df, tasks, by):
+        if by == "node":
+            exchanges.append(Observation())
+            df = df.observe(exchanges[-1], F.count("*").alias("packets"))
+        return deal(df, tasks, by)
+
+    monkeypatch.setattr(type(spark.range(0)), "repartitionById", counting)
+    draw = random.Random(0)
+    rows = [(key, " ".join(draw.choices("abcd", k=92))) for key in range(320)]
+    cleaned = remove_repeats(documents(spark, rows), 8, shard_bytes=1000, fan_out=4)
+    assert_same_rows(cleaned, count_every_window(rows, 8))
+    shards, packets = 64, [exchange.get["packets"] for exchange in exchanges]
+    assert len(packets) == 4 * 3 and packets[0] <= 2 * 4 * shards and max(packets[1:]) <= 4 * shards
+
+
 def test_a_row_that_is_a_third_of_the_table_comes_back_as_often(spark):
     rows = [*enumerate(f"word {number} a b" for number in range(200)), *[(None, "a b c")] * 100]
     assert_same_rows(remove_repeats(documents(spark, rows), window=3), count_every_window(rows, 3))

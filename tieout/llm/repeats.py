@@ -2,15 +2,20 @@
 
 Every document is cut into non-overlapping blocks of half a window, so any window holds one whole block. The blocks
 are the index, and every rolling run of that length probes it. A probe that meets a block anywhere but at its own
-place is an anchor. An anchor is then extended word by word to both sides, and each step is confirmed by the window
-that ends there, which gives the maximal exact repeats without ever pairing the copies of a passage.
-
-Documents are dealt into shards, and hashes into buckets, both of bounded size. A shard sends a bucket its hashes
-packed into one row, and no hash more than twice, so a passage in a third of all documents is no hot key. As the
-answers are hashes and not places, no step depends on the order of rows, and any task can be run again.
+place is an anchor. An anchor is extended by sliding a window over it, one word at a time, and a step holds if another
+anchor was extended to the same window. The steps that hold join up to the maximal exact repeats. Extending against one
+copy of the block would not do: two other copies may go on alike where that one does not.
+
+Documents are dealt into shards, and hashes into buckets, both of bounded size. Hashes travel packed into rows, and a
+shard sends none more than twice, so a passage in a third of all documents is no hot key. No shard or bucket writes to
+more than a fixed number of others: beyond that, packets go through relays that merge and split them, so their number
+stays in proportion to the corpus. As the answers are hashes and not places, no step depends on the order of rows, and
+any task can be run again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -24,20 +29,27 @@ from tieout.llm.frames import or_empty
 from tieout.sizing import shuffle_partitions, task_count
 
 SHARD_BYTES = 2 << 20
+# Split among more receivers than this, a shard's hashes would weigh less than the rows that carry them.
+FAN_OUT = 1 << 15
 _SHARDS_PER_BUCKET, _SHARDS_PER_TASK = 4, 16
-_MESSAGES = "shard int, bucket int, hashes binary, indexed boolean"
+_PACKETS = "node int, addresses binary, senders binary, hashes binary"
 _REPORT = "copies long, n_words long, n_removed long, repeats array<struct<start:long,end:long>>, kept string"
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text", shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    window: int = 35,
+    key: str = "doc_id",
+    text: str = "text",
+    shard_bytes: int = SHARD_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each word inside ``window`` consecutive words that also start elsewhere, the same document included.
 
     Words are separated by ASCII white space and compared as they are. All copies of a passage go, so there are no
     ties. The result has one row per input row: the ``key``, ``n_words``, ``n_removed``, the ``repeats`` as ranges of
     words, and the ``kept`` words joined by one space. A null text has no words. Keys may be null or repeat, and a
-    repeated row is a copy like any other. Other columns are ignored.
+    repeated row is a copy like any other. An empty table stays empty. Other columns are ignored.
 
     Windows are compared by 64-bit hashes within buckets that another hash picks. Buckets do not grow with the corpus,
     so the chance of taking a window for another stays below one in 10**12 at any size.
@@ -48,18 +60,24 @@ def remove_repeats(
     rows, corpus_bytes = _at_most_twice(docs.select(F.col(key).alias("id"), or_empty(text).alias("text")))
     shard_count = max(ceil(corpus_bytes / shard_bytes), shuffle_partitions(spark))
     tasks = task_count(spark, max(shard_count / _SHARDS_PER_TASK, shuffle_partitions(spark)))
-    search = _Search(window, ceil(shard_count / _SHARDS_PER_BUCKET))
+    search = _Search(window, ceil(shard_count / _SHARDS_PER_BUCKET), _spans(shard_count, fan_out))
 
     def dealt(df: DataFrame, by: str) -> GroupedData:
         return df.repartitionById(tasks, by).groupBy(by)
 
+    def delivered(packets: DataFrame, post: _Post) -> GroupedData:
+        for span in post.spans[1:]:
+            packets = dealt(packets, "node").applyInArrow(post.relay(span), _PACKETS)
+        return dealt(packets, "node")
+
+    def answers(packets: DataFrame, post: _Post) -> GroupedData:
+        return delivered(delivered(packets, post).applyInArrow(lambda bucket: post.answer(bucket), _PACKETS), post)
+
     shards = dealt(rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shard_count)).cast("int")), "shard")
-    probes = shards.applyInArrow(lambda shard: search.blocks_and_probes(shard), _MESSAGES)
-    anchors = dealt(probes, "bucket").applyInArrow(lambda bucket: search.anchor_post.answer(bucket), _MESSAGES)
-    grown = shards.cogroup(dealt(anchors, "shard")).applyInArrow(lambda a, b: search.extend(a, b), _MESSAGES)
-    confirmed = dealt(grown, "bucket").applyInArrow(lambda bucket: search.window_post.answer(bucket), _MESSAGES)
+    anchors = answers(shards.applyInArrow(lambda shard: search.blocks_and_probes(shard), _PACKETS), search.anchor_post)
+    grown = shards.cogroup(anchors).applyInArrow(lambda a, b: search.extend(a, b), _PACKETS)
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {_REPORT}"
-    report = shards.cogroup(dealt(confirmed, "shard")).applyInArrow(lambda a, b: search.cut(a, b), schema)
+    report = shards.cogroup(answers(grown, search.window_post)).applyInArrow(lambda a, b: search.cut(a, b), schema)
     again = report.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     return again.drop("copies").withColumnRenamed("id", key)
 
@@ -77,67 +95,81 @@ def _at_most_twice(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.groupBy("id", "text").count().select("id", "text", first_and_rest.alias("copies")), size
 
 
+def _spans(nodes: int, fan_out: int) -> list[int]:
+    """For each hop of a packet, the number of nodes among which its address is still open after it."""
+    if fan_out < 2:
+        raise ValueError(f"a node has to write to at least two others, not {fan_out}")
+    hops = next(hops for hops in count(1) if fan_out**hops >= nodes)
+    return [min(ceil(nodes ** (1 / hops)), fan_out) ** hop for hop in reversed(range(hops))]
+
+
 @dataclass(frozen=True)
 class _Post:
-    """Carries hashes between shards and buckets. A run's first hash picks the bucket, and its second one travels."""
+    """Carries hashes between shards and buckets. A run's first hash picks the bucket, and its second one travels.
+
+    A packet goes to one ``node`` and lists an address and a sender for each hash. A shard signs with twice its number,
+    and adds one for a hash that is indexed.
+    """
 
     buckets: int
+    spans: list[int]
     dtype: type
 
     def send(self, shard: int, runs: np.ndarray, indexed: bool) -> pa.Table:
-        """One row for each bucket that the runs fall into."""
+        """The packets that take the runs towards their buckets."""
         buckets, hashes = self._address(runs)
         order = np.argsort(buckets << 32 | hashes.astype(np.uint32))
         buckets, hashes = buckets[order], hashes[order]
         again = (buckets[1:] == buckets[:-1]) & (hashes[1:] == hashes[:-1])
         news = np.ones(len(order), bool)
         news[2:] = ~(again[1:] & again[:-1])
-        targets, packets = self._pack(buckets[news], hashes[news])
-        return self._messages(np.full(len(targets), shard), targets, packets, indexed)
+        return self._pack(shard, self.spans[0], buckets[news], np.full(news.sum(), 2 * shard + indexed), hashes[news])
+
+    def relay(self, span: int) -> Callable[[pa.Table], pa.Table]:
+        """What a node does with packets that are not yet at their address."""
+        return lambda packets: self._pack(packets["node"][0].as_py(), span, *self._unpack(packets))
 
-    def answer(self, messages: pa.Table) -> pa.Table:
+    def answer(self, packets: pa.Table) -> pa.Table:
         """In one bucket, return to each shard its hashes that are indexed and that occur at more than one place."""
-        hashes, sizes = self._unpack(messages)
+        own, senders, hashes = self._unpack(packets)
         ordered = np.sort(hashes)
         repeated = ordered[1:][ordered[1:] == ordered[:-1]]
-        index = hashes[np.repeat(messages["indexed"].to_numpy(), sizes)]
+        index = hashes[senders & 1 == 1]
         hits = _among(hashes, index[_among(index, repeated)])
-        senders, packets = self._pack(np.repeat(messages["shard"].to_numpy(), sizes)[hits], hashes[hits])
-        return self._messages(senders, np.full(len(senders), messages["bucket"][0].as_py()), packets, True)
+        return self._pack(int(own[0]), self.spans[0], senders[hits] >> 1, own[hits], hashes[hits])
 
     def answered(self, runs: np.ndarray, answers: pa.Table) -> np.ndarray:
         """For each run, whether it came back."""
-        hashes, sizes = self._unpack(answers)
-        buckets = np.repeat(answers["bucket"].to_numpy(), sizes).astype(np.uint64)
+        _, buckets, hashes = self._unpack(answers)
         own_buckets, own_hashes = self._address(runs)
-        return _among(scramble(own_buckets) ^ own_hashes, scramble(buckets) ^ hashes)
+        return _among(scramble(own_buckets) ^ own_hashes, scramble(buckets.astype(np.uint64)) ^ hashes)
 
     def _address(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return runs[0] % np.uint64(self.buckets), runs[1].astype(self.dtype)
 
     @staticmethod
-    def _pack(targets: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        targets = targets.astype(np.int64)
-        starts = np.flatnonzero(np.diff(targets, prepend=-1))
-        return targets[starts], as_texts(hashes, np.append(starts, len(hashes)) * hashes.itemsize).view(pa.binary())
+    def _pack(node: int, span: int, addresses: np.ndarray, senders: np.ndarray, hashes: np.ndarray) -> pa.Table:
+        """A packet for each ``span`` of addresses. Each node picks its own receiver in a span, to even the load."""
+        targets = (addresses // span * span + node % span).astype(np.int32)
+        order = np.argsort(targets, kind="stable")
+        starts = np.flatnonzero(np.diff(targets[order], prepend=-1))
+        lists = {"addresses": addresses.astype(np.uint32), "senders": senders.astype(np.uint32), "hashes": hashes}
+        ends = np.append(starts, len(order))
+        packed = {name: as_texts(items[order], ends * items.itemsize).view("binary") for name, items in lists.items()}
+        return pa.table({"node": targets[order[starts]], **packed})
 
-    def _unpack(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = flat_bytes(messages["hashes"].combine_chunks())
-        return data.view(self.dtype), np.diff(offsets) // np.dtype(self.dtype).itemsize
-
-    @staticmethod
-    def _messages(shards: np.ndarray, buckets: np.ndarray, packets: pa.Array, indexed: bool) -> pa.Table:
-        shards, buckets, flags = shards.astype(np.int32), buckets.astype(np.int32), np.full(len(shards), indexed)
-        return pa.table({"shard": shards, "bucket": buckets, "hashes": packets, "indexed": flags})
+    def _unpack(self, packets: pa.Table) -> list[np.ndarray]:
+        types = {"addresses": np.uint32, "senders": np.uint32, "hashes": self.dtype}
+        return [flat_bytes(packets[name].combine_chunks())[0].view(dtype) for name, dtype in types.items()]
 
 
 class _Search:
     """The three passes over a shard."""
 
-    def __init__(self, window: int, buckets: int):
+    def __init__(self, window: int, buckets: int, spans: list[int]):
         self.window, self.block = window, (window + 1) // 2
         # A false anchor costs only a failed extension, so anchors make do with half the bits.
-        self.anchor_post, self.window_post = _Post(buckets, np.uint32), _Post(buckets, np.uint64)
+        self.anchor_post, self.window_post = _Post(buckets, spans, np.uint32), _Post(buckets, spans, np.uint64)
 
     def blocks_and_probes(self, shard: pa.Table) -> pa.Table:
         """Send off the blocks, which also probe for their own place, and the runs at all other places."""
