@@ -15,6 +15,7 @@ from tieout.operators.skew import lookup_join
 from tieout.scratch import stage
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
+DAMAGED = "damaged"
 
 _RECORD = """
     record_id string, record_type string, target_uri string, date string, concurrent_to array<string>,
@@ -25,12 +26,16 @@ _MAGIC, _BLANK_LINE = b"WARC/", b"\r\n\r\n"
 _BATCH_BYTES, _LARGEST_FILE = 4 << 20, 1 << 40
 
 
-def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str, payloads: bool = True, tolerant: bool = False) -> DataFrame:
     """One row for each record of the ``.warc.gz`` and ``.warc`` files at ``path``: a file, a folder or a glob.
 
     ``start_line`` and ``fields`` are those of the HTTP message or the metadata inside the record, with the names in
     lower case. The payload is measured and hashed as it is read; without ``payloads`` its bytes are left null.
-    A task streams through its files, however large they are. A record that is cut off is an error.
+    A task streams through its files, however large they are. A folder without such files gives no rows.
+
+    A record that is cut off or states no length is an error that names its file. If the reader is ``tolerant``, it
+    gives up the rest of that file instead, and adds a row of the type ``DAMAGED`` with the ``file`` and the ``problem``
+    among its ``fields``. A broken gzip stream is Spark's to judge, by ``spark.sql.files.ignoreCorruptFiles``.
     """
     schema = StructType.fromDDL(_RECORD)
     arrow_schema = to_arrow_schema(schema)
@@ -38,8 +43,8 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"]))
         rows, size = [], 0
-        for _, of_file in groupby(pieces, itemgetter(0)):
-            for headers, block in _split_records(piece.as_py() for _, piece in of_file):
+        for file, of_file in groupby(pieces, itemgetter(0)):
+            for headers, block in _file_records(file, (piece.as_py() for _, piece in of_file), tolerant):
                 rows.append(_describe(headers, block, payloads))
                 size += len(block) + 1000
                 if size > _BATCH_BYTES:
@@ -113,7 +118,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
 
     def cut(reader: SparkSession, pattern: str) -> DataFrame:
         lines = reader.read.text(path, lineSep=_MAGIC.decode(), pathGlobFilter=pattern)
-        return lines.selectExpr("xxhash64(_metadata.file_path) as file", "binary(value) as piece")
+        return lines.selectExpr("_metadata.file_path as file", "binary(value) as piece")
 
     compressed = cut(spark, "*.warc.gz")
     if not cut(spark, "*.warc").inputFiles():
@@ -125,13 +130,23 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     return compressed.union(cut(unsplit, "*.warc"))
 
 
+def _file_records(file: str, pieces: Iterator[bytes], tolerant: bool) -> Iterator[tuple[dict[str, str], bytes]]:
+    try:
+        yield from _split_records(pieces)
+    except ValueError as error:
+        if not tolerant:
+            raise ValueError(f"{file}: {error}") from error
+        report = f"file: {file}\nproblem: {error}"
+        yield {"warc-type": DAMAGED, "content-type": "application/warc-fields"}, report.encode()
+
+
 def _split_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields and the block of each record of a file that was cut at every ``WARC/``.
 
     Only the stated length says where a record ends, so pieces are joined again until it is reached.
     """
     if next(pieces).strip():
-        raise ValueError("a file does not start with a WARC record")
+        raise ValueError("the file does not start with a WARC record")
 
     def more() -> bytes:
         if (piece := next(pieces, None)) is None:
@@ -143,6 +158,8 @@ def _split_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], by
         while (head_end := content.find(_BLANK_LINE)) < 0:
             content += more()
         headers = _fields(content[:head_end])
+        if not headers.get("content-length", "").isdecimal():
+            raise ValueError("a WARC record states no length")
         start = head_end + len(_BLANK_LINE)
         end = start + int(headers["content-length"])
         while len(content) < end:
