@@ -81,7 +81,7 @@ def identify_languages(
     The score is the winner's share of the evidence, from 0 to 1, where each phrase saved multiplies the odds by e.
     A tie goes to the language that sorts first. A text that is null or has no letter is ``und`` with score 0 and no
     entropy, as is every text under a model without languages. Each row is judged alone, so repeated rows and null
-    ids stay as they are. Other columns are kept, except one named ``output``, which is replaced.
+    ids stay as they are, and an empty table stays empty. Other columns are kept, except one named ``output``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.automata)
     names = [*model.languages, UNDETERMINED]

@@ -52,7 +52,7 @@ def find_personal_data(
     Each form matches leftmost and without overlap, and a match that fails its check is dropped. Different kinds may
     overlap. A pattern needs ``min_support`` distinct believed identifiers, so copies of a text add no support. A null
     or empty text has no spans. Repeated rows and null ids stay as they are. Other columns are kept, except one named
-    ``output``. The texts are shuffled only if the discovered spans are too many to broadcast.
+    ``output``, and an empty table stays empty. The texts are shuffled only if the new spans are too many to broadcast.
     """
     texts = docs.select(or_empty(text).alias("text"))
 

@@ -51,7 +51,7 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a component is named by
     its smallest key. Texts without words are linked like any others. Repeated rows are kept. A null key names no
-    component, so one with null keys only has a null name. Other columns are ignored.
+    component, so one with null keys only has a null name. An empty table stays empty. Other columns are ignored.
     """
     prints = stage(docs.select(F.col(key).alias("id"), simhash(text, shingle).alias("fingerprint")), "simhashes")
     leaders = stage_outcome(lambda: _leaders(prints, F.col("id"), max_distance), "leaders")

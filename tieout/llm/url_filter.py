@@ -56,7 +56,7 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, a blocking one. Without a rule, a URL is blocked if its
     canonical form is that of a ``url`` of ``blocklist``. A URL that is null or has no ``://`` has an empty host and
     path, is on no list and is allowed. Repeated pages and null ids stay as they are, and repeated entries of the list
-    count once. Other columns are kept, except one named ``output``.
+    count once. Either table may be empty. Other columns are kept, except one named ``output``.
     """
     listed = stage(blocklist.select(canonical_url(F.col("url")).alias("canonical")).dropna().distinct(), "blocklist")
     rows = with_result(packed(pages), "canonical", canonical_url(F.col("row")[url]))
