@@ -143,6 +143,12 @@ def test_nearest_names_are_the_best_of_all_rows(spark, either_size, k):
     assert_same_rows(nearest.select("form", "at", "score", "rank"), expected)
 
 
+def test_nearest_names_need_both_sides(spark):
+    some, none = forms(spark, ["a"]), forms(spark, [None])
+    assert nearest_names(some, none.toDF("other"), "form", "other").collect() == []
+    assert nearest_names(none, some.toDF("other"), "form", "other").collect() == []
+
+
 def distinct_forms(folder: str, table: str) -> list[str]:
     return sorted({brute_force.normalize(row["company_name"] or "") for row in read_table(folder, table)})
 

@@ -61,8 +61,8 @@ class NameIndex:
     def covering(self, names: DataFrame, count: int, threshold: int) -> StoredEntries:
         """The stored entries, once they include those of ``names``: ``count`` rows of ``form``, ``side``, ``seeks``."""
         spark, part = names.sparkSession, f"threshold-{threshold}"
-        manifests = self._folder.entries(f"{part}/_manifests/*.json")
-        before = _Edition(**json.loads(self._folder.read_text(manifests[-1]))) if manifests else None
+        version = self._folder.count(f"{part}/_manifests/*.json")
+        before = _Edition(**json.loads(self._folder.read_text(_manifest(part, version)))) if version else None
         edition, missing, new = before, names, count
         if before:
             known = spark.read.schema("form string").parquet(*map(self._folder.path, before.additions))
@@ -80,7 +80,7 @@ class NameIndex:
                 addition = self._folder.fresh_name(f"{edition.folder}/names")
                 missing.select("form").write.parquet(self._folder.path(addition))
                 edition = replace(edition, names=edition.names + new, additions=[*edition.additions, addition])
-                self._folder.publish_text(f"{part}/_manifests/{len(manifests):012d}.json", json.dumps(asdict(edition)))
+                self._folder.publish_text(_manifest(part, version + 1), json.dumps(asdict(edition)))
                 self.added += new
             if before and before.folder != edition.folder:
                 self._folder.retire(before.folder)
@@ -99,6 +99,10 @@ class NameIndex:
             spark.sql(f"DROP TABLE {name}")
 
 
+def _manifest(part: str, version: int) -> str:
+    return f"{part}/_manifests/{version:012d}.json"
+
+
 def _is_worn_out(edition: _Edition, wanted: int, new: int) -> bool:
     held = edition.names + new
     outgrown = held > MOST_GROWTH * NAMES_PER_SHARD * edition.shards

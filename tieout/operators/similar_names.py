@@ -17,11 +17,11 @@ from tieout.operators.skew import (
     CELL,
     ROWS_PER_CELL,
     assign_cells,
+    by_hot_keys,
     cell_count,
     hot_key_grids,
     lookup_join,
     rows_per_cell,
-    without_hot_keys,
 )
 from tieout.operators.tallies import stage_tallied
 from tieout.scratch import stage, stage_measured
@@ -145,9 +145,11 @@ class NameSearch:
             sides = entries.where(IS_PROBE), entries.where(f"not {IS_PROBE}")
             grids = hot_key_grids(*sides, "key", _MEETING_COST)
             if cells := cell_count(grids):
+                sides = (by_hot_keys(side, "key", grids, "semi") for side in sides)
                 hot = (side.select(*entries.columns, CELL) for side in assign_cells(*sides, "key", grids))
                 searches.append(_dealt(reduce(DataFrame.union, hot), cells * most_rows // ROWS_PER_CELL, CELL))
-                moving, resting = (side and without_hot_keys(side, "key", grids) for side in (moving, resting))
+                moving = by_hot_keys(moving, "key", grids, "anti")
+                resting = None if resting is None else by_hot_keys(resting, "key", grids, "anti")
         if resting is None:
             searches.append(_dealt(moving, sum(self._counts) // NAMES_PER_SHARD))
         else:

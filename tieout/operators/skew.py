@@ -142,9 +142,9 @@ def cell_count(grids: DataFrame) -> int:
     return grids.selectExpr("sum(_height * _width)").first()[0] or 0
 
 
-def without_hot_keys(df: DataFrame, key: str, grids: DataFrame) -> DataFrame:
-    """The rows whose ``key`` has no grid. As long as the grids are broadcast, the rows stay in their partitions."""
-    return equi_join(df, broadcast_if_small(grids), {key: grids.columns[0]}, "anti")
+def by_hot_keys(df: DataFrame, key: str, grids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with the keys of ``grids``. As long as those are broadcast, rows stay in their partitions."""
+    return equi_join(df, broadcast_if_small(grids), {key: grids.columns[0]}, how)
 
 
 def rows_per_cell(df: DataFrame) -> int:
