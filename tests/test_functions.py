@@ -50,7 +50,7 @@ def test_no_group_is_ruled_out_that_holds_a_name_at_the_floor(left, right, best_
     assert {(row, at) for row, (_, at) in enumerate(wanted)} <= set(found)
 
 
-@pytest.mark.parametrize("length", [1, 31, 32, 33, 64, 65, 256, 257, 600])
+@pytest.mark.parametrize("length", [1, 31, 32, 33, 64, 65, 256, 257, 1024, 1100])
 def test_the_bound_of_a_single_name_is_its_score_as_far_as_the_outline_goes(length):
     draw = random.Random(length)
     a, b = ("".join(draw.choices("abc 7", k=length)) for _ in range(2))

@@ -186,6 +186,17 @@ def test_seekers_skip_the_tiles_that_cannot_reach_their_floor(spark, k):
     assert tiles.tiles > 20 and (k > 50 or tiles.visits < 0.5 * tiles.tiles * len(left))
 
 
+def test_long_names_and_weak_thresholds_compare_a_fraction_of_all_pairs(spark, larger_exports):
+    draw, names = random.Random(0), distinct_forms(larger_exports, "crm_export")
+    long = [" ".join(draw.sample(names, 6)) for _ in range(1500)]
+    copies = [misspell(name, 20, draw) for name in long]
+    search = NameSearch(forms(spark, copies), forms(spark, long))
+    assert set(zip(copies, long)) <= {row[:2] for row in search.pairs(75).collect()}
+    assert search.compared.value < 0.35 * 1500**2
+    search = NameSearch(forms(spark, names[::100]), forms(spark, names))
+    assert search.pairs(60).count() and search.compared.value < 0.5 * search.count(LEFT) * search.count(RIGHT)
+
+
 def comparisons(spark, folder: str, run=NameSearch.pairs) -> tuple[int, int]:
     search = NameSearch(*(forms(spark, distinct_forms(folder, table)) for table in ("usage_export", "crm_export")))
     run(search, 75)

@@ -104,7 +104,7 @@ def test_a_run_that_stops_after_its_commit_is_completed_by_the_next(spark, rows,
 @pytest.mark.parametrize("renames", range(6))
 def test_a_commit_that_stops_between_any_two_renames_is_completed(spark, rows, tmp_path, monkeypatch, renames):
     Result(spark, tmp_path).save({"T": rows(("a", 1)), "Gone": rows(("b", 1))})
-    foreign, rename, allowed = [tmp_path / "T" / "v2 notes", tmp_path / "Gone" / "mine"], Folder.rename, [1] * renames
+    foreign, rename, allowed = [tmp_path / "T" / "v2 notes", tmp_path / "Gone" / "v12"], Folder.rename, [1] * renames
     for path in foreign:
         path.write_text("keep")
     with monkeypatch.context() as stopped, pytest.raises(IndexError):

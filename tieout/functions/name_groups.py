@@ -24,7 +24,7 @@ from tieout.functions.subsequence import advance
 # The space, each Latin letter and each digit have a class of their own. Sharing a class only loosens a bound.
 CLASSES = 64
 # Outlines come in these numbers of places. Characters beyond the widest are taken to match.
-WIDTHS = (32, 64, 256)
+WIDTHS = (32, 64, 256, 1024)
 
 # A best-first search opens groups in waves, each down to one of these bounds.
 _BARS = (90, 80, 74, *range(70, 44, -2), 42, 36, 26, 0)

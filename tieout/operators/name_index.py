@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.filesystem import Folder
 from tieout.operators.segment_index import SHARD, SegmentIndex, with_shard
-from tieout.sizing import task_count
+from tieout.sizing import MOST_TASKS, cores, task_count
 
 # A shard is searched in one piece. With this many names' worth of entries, a task needs about 100 MB for it.
 NAMES_PER_SHARD = 4_000
@@ -69,8 +69,8 @@ class NameIndex:
             missing = names.join(known, "form", "anti")
             new = missing.count()
         if not before or _is_worn_out(before, count, new):
-            shards = max(count // NAMES_PER_SHARD, _SHARDS_PER_BUCKET * task_count(spark, 0))
-            buckets = task_count(spark, shards / _SHARDS_PER_BUCKET)
+            shards = max(count // NAMES_PER_SHARD, _SHARDS_PER_BUCKET * cores(spark))
+            buckets = min(task_count(spark, shards / _SHARDS_PER_BUCKET), MOST_TASKS)
             edition, missing, new = _Edition(self._folder.fresh_name(f"{part}/edition"), shards, buckets), names, count
 
         entries = with_shard(SegmentIndex(threshold).entries(missing), edition.shards)

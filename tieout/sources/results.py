@@ -30,7 +30,8 @@ _VERSION = "_version"
 _DRAFTS, _MERGES = "_drafts", "_merges"
 # A file is named after the write that made it.
 _OWN_FILES = "v[0-9]*-part-*"
-_OTHER_FILES = "{[^v]*," + ",".join(f"v{'[0-9]' * digits}[^0-9]*" for digits in range(9)) + "}"
+# Globs cannot negate, so this spells out the names that do not start with a v and the nine digits of a version.
+_OTHER_FILES = "{[^v]*," + ",".join(f"v{'[0-9]' * digits}{{,[^0-9]*}}" for digits in range(9)) + "}"
 
 
 @dataclass(frozen=True)
