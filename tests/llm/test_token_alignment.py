@@ -74,7 +74,7 @@ def aligner(spark):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([*PARTS * 2, "\u2581"]), max_size=12).map("".join), min_size=1, max_size=6))
 def test_aligning_word_by_word_equals_aligning_whole_texts(aligner, texts):
-    for text, found in zip(texts, aligner.align(pa.array(texts)).to_pylist()):
+    for text, found in zip(texts, pa.chunked_array(aligner.align(pa.array(texts))).to_pylist(), strict=True):
         n_a, n_b, groups, links = plain_alignment(text)
         assert list(found.values())[:4] == [n_a, n_b, len(groups), ";".join(groups)]
         assert dict(zip((divmod(pair, 2**32) for pair in found["pairs"]), found["times"])) == links

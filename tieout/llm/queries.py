@@ -154,12 +154,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers cut every document, and how usual the links between their tokens are in the corpus."""
+    sizes = ("n_a", "n_b", "n_groups")
     aligned = align_tokens(_texts(spark, folder), load_tokenizers(spark)).select(
         "doc_id",
-        F.col("alignment").dropFields("groups").alias("alignment"),
+        *(f"alignment.{name}" for name in sizes),
+        F.struct("alignment.pairs", "alignment.times").alias("alignment"),
         F.expr("if(alignment.n_groups = 0, '', sha2(alignment.groups, 256)) as groups_sha256"),
     )
-    sizes = (f"alignment.{name}" for name in ("n_a", "n_b", "n_groups"))
     return score_links(aligned).select("doc_id", *sizes, "links.*", "groups_sha256")
 
 

@@ -12,6 +12,7 @@ once and lays out the results by text. A pair of ids is one number, ``a * 2**32
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tieout.llm.batches import SPACE, as_lists, as_struct, as_texts, flat_bytes, offsets_of, per_text, ranges, slices
-from tieout.llm.frames import packed, unpacked, with_result
+from tieout.llm.batches import SPACE, as_lists, as_struct, as_texts, flat_bytes, offsets_of, ranges, slices
+from tieout.llm.frames import or_empty, packed, unpacked, with_result
 from tieout.scratch import stage
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -35,7 +36,8 @@ BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 COMMON_PAIRS = 1 << 19
 
 _ALIGNMENT = "struct<n_a:long,n_b:long,n_groups:long,groups:string,pairs:array<long>,times:array<int>>"
-_BATCH_BYTES, _WORD_BYTES, _WORDS_PER_CALL = 8 << 20, 128 << 10, 64
+# A large batch has few distinct words for its size. Its words are aligned, and its texts laid out, in small parts.
+_BATCH_BYTES, _WORD_BYTES, _LAYOUT_BYTES, _WORDS_PER_CALL = 8 << 20, 128 << 10, 512 << 10, 64
 # The last bytes of all white space characters. Only after any other byte is a space sure to begin a new token.
 _MAY_END_BLANK = np.zeros(256, bool)
 _MAY_END_BLANK[[chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace() or point == 0x180E]] = True
@@ -66,7 +68,13 @@ def align_tokens(docs: DataFrame, aligner: "Aligner", text: str = "text", output
     tokens are plain text. A text that is null or empty, or that B does not spell exactly, has no tokens. Repeated rows
     and null ids stay, and an empty table stays empty. Other columns are kept, except one named ``output``.
     """
-    return with_result(docs, output, per_text(aligner.align, _ALIGNMENT, text, _BATCH_BYTES))
+
+    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in slices(batch, _BATCH_BYTES):
+                yield from aligner.align(batch[part])
+
+    return with_result(docs, output, F.arrow_udf(align, _ALIGNMENT)(or_empty(text)))
 
 
 def link_counts(aligned: DataFrame, pairs: str = "alignment.pairs") -> DataFrame:
@@ -119,8 +127,8 @@ class Aligner:
 
     files: Broadcast
 
-    def align(self, texts: pa.Array) -> pa.Array:
-        """The alignment of each text of a batch without nulls."""
+    def align(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The alignment of each text of a batch without nulls, a few texts at a time."""
         words, first = _words(texts)
         coded = words.dictionary_encode()
         parts = [self._align_words(coded.dictionary[part]) for part in slices(coded.dictionary, _WORD_BYTES)]
@@ -128,8 +136,9 @@ class Aligner:
         codes = coded.indices.to_numpy()
         # One word that B cannot spell leaves its whole text without tokens.
         spelled = np.diff(offsets_of((by_word.field("n_b").to_numpy() == 0)[codes])[first]) == 0
-        counts = np.diff(first)
-        return _by_text(by_word, codes[np.repeat(spelled, counts)], offsets_of(counts * spelled))
+        codes, first = codes[np.repeat(spelled, np.diff(first))], offsets_of(np.diff(first) * spelled)
+        firsts = (first[part.start : part.stop + 1] for part in slices(texts, _LAYOUT_BYTES))
+        return _by_text(by_word, codes, firsts)
 
     def _align_words(self, words: pa.Array) -> pa.Array:
         """For each word its numbers of tokens and groups, its groups as text and its links; none if B misspells it."""
@@ -208,22 +217,23 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return as_texts(data, starts), np.searchsorted(starts, offsets)
 
 
-def _by_text(by_word: pa.Array, codes: np.ndarray, first: np.ndarray) -> pa.Array:
-    """Put together the results of the words ``codes``, of which text ``t`` has those from ``first[t]`` on."""
+def _by_text(by_word: pa.Array, words: np.ndarray, firsts: Iterable[np.ndarray]) -> Iterator[pa.Array]:
+    """Put the results of ``words`` together. In each of ``firsts``, text ``t`` has those from ``first[t]`` on."""
     sizes = {name: by_word.field(name).to_numpy() for name in ("n_a", "n_b", "n_groups")}
     pairs, link_codes = np.unique(by_word.field("links").values.to_numpy(), return_inverse=True)
     link_starts = by_word.field("links").offsets.to_numpy()
-    link_sizes = np.diff(link_starts)[codes]
-    owners = np.repeat(np.arange(len(first) - 1) << 32, np.diff(offsets_of(link_sizes)[first]))
-    owners |= link_codes[ranges(link_starts[codes], link_sizes)]
-    owned, times = np.unique(owners, return_counts=True)
-    first_pair = np.searchsorted(owned, np.arange(len(first)) << 32)
-    return as_struct(
-        **{name: np.diff(offsets_of(size[codes])[first]) for name, size in sizes.items()},
-        groups=_joined(by_word.field("groups").take(codes), first, ";"),
-        pairs=as_lists(pairs[owned & 0xFFFFFFFF], first_pair),
-        times=as_lists(times.astype(np.int32), first_pair),
-    )
+    for first in firsts:
+        codes, first = words[first[0] : first[-1]], first - first[0]
+        link_sizes = link_starts[codes + 1] - link_starts[codes]
+        owners = np.repeat(np.arange(len(first) - 1) << 32, np.diff(offsets_of(link_sizes)[first]))
+        owned, times = np.unique(owners | link_codes[ranges(link_starts[codes], link_sizes)], return_counts=True)
+        first_pair = np.searchsorted(owned, np.arange(len(first)) << 32)
+        yield as_struct(
+            **{name: np.diff(offsets_of(size[codes])[first]) for name, size in sizes.items()},
+            groups=_joined(by_word.field("groups").take(codes), first, ";"),
+            pairs=as_lists(pairs[owned & 0xFFFFFFFF], first_pair),
+            times=as_lists(times.astype(np.int32), first_pair),
+        )
 
 
 def _joined(items: np.ndarray | pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
