@@ -259,6 +259,7 @@ def test_the_approximate_join_misses_few_pairs_and_invents_none(spark, exports,
 @pytest.mark.parametrize("shape", ["{} gas ltd", "{}", "{}{}{}{}", "{}{} {}", "the {} co"])
 def test_the_approximate_join_holds_its_bounds_on_short_words_and_typos_at_either_end(spark, monkeypatch, shape):
     monkeypatch.setattr("tieout.operators.likely_names.FEWEST_PAIRS", 1)
+    monkeypatch.setattr("tieout.operators.likely_names.FEWEST_SAMPLED", 100)
     draw = random.Random(shape)
     right = {shape.format(*("".join(draw.choices("bcdfghklmnprst", k=3)) for _ in range(4))) for _ in range(120)}
     typos = ([name[0] + name[2:], f"x{name[1:]}", f"{name[:-1]}x", f"xy{name[1:]}"] for name in sorted(right))

@@ -2,11 +2,14 @@
 
 import posixpath
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 SUPERSEDED = "_superseded"
+_RENAMES_AT_ONCE = 32
 
 
 class Folder:
@@ -66,6 +69,16 @@ class Folder:
             self._made.add(new_name)
         self._made.discard(name)
 
+    def place_all(self, new_names: Mapping[str, str]) -> None:
+        """Rename many files, a number at a time, each after retiring what has its new name."""
+
+        def place(name: str, new_name: str) -> None:
+            self.retire(new_name)
+            self.rename(name, new_name)
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(place, new_names, new_names.values()))
+
     def disown(self, name: str) -> None:
         """Never remove this entry, because it holds files that this object did not create."""
         self._made.discard(name)

@@ -6,7 +6,7 @@ and a sample of them with the whole reach in the same pass. The sample's pairs s
 is too much, or the sample cannot tell, the search is repeated with the reach that the sample calls for.
 """
 
-from math import sqrt
+from math import ceil, sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,23 +34,30 @@ def likely_pairs(left: DataFrame, right: DataFrame, threshold: int, recall: floa
 
 
 def pairs_within_reach(search: NameSearch, threshold: int, recall: float = RECALL) -> DataFrame:
-    """:func:`likely_pairs` of a prepared search. The sample must beat ``recall`` by two standard errors."""
+    """:func:`likely_pairs` of a prepared search."""
     check_threshold(threshold)
     shares = [max(SAMPLE_SHARE, FEWEST_SAMPLED / max(search.count(side), 1)) for side in (LEFT, RIGHT)]
-    if not LOWEST_THRESHOLD <= threshold < NEVER_MISSED_FROM:
+    if min(shares) >= 1 or not LOWEST_THRESHOLD <= threshold < NEVER_MISSED_FROM:
         return search.pairs(threshold)
 
-    def is_sampled(form: str, side: int) -> str:
-        return f"pmod(xxhash64({form}, {side}), 10000) < {shares[side] * 10_000}"
-
-    reach = f"if(if(side = {LEFT}, {is_sampled('form', LEFT)}, {is_sampled('form', RIGHT)}), 1, {SHORT_REACH}D)"
-    both = f"{is_sampled('left_form', LEFT)} and {is_sampled('right_form', RIGHT)}"
-    needed = f"if({both}, edits / greatest(least(length(left_form), length(right_form)), 1), null)"
-    reaches = F.expr(f"percentile_approx({needed}, array({', '.join(f'{step / 100}D' for step in range(101))}))")
-    found = search.scored_pairs(threshold, reach)
-    pairs, (seen, reaches) = measure_tallied(found, "likely-pairs", _FORMS, F.expr(f"count({needed})"), reaches)
-    wanted = min(int(100 * (recall + 2 * sqrt(recall * (1 - recall) / max(seen, 1)))) + 1, 100)
-    reach = reaches[wanted] + 1e-9 if seen >= FEWEST_PAIRS else 1.0
-    if reach > SHORT_REACH and min(shares) < 1:
+    def is_sampled(form: str, side: int | str) -> str:
+        return f"pmod(xxhash64({form}, {side}), 10000) < 10000 * if({side} = {LEFT}, {shares[LEFT]}D, {shares[RIGHT]}D)"
+
+    found = search.scored_pairs(threshold, f"if({is_sampled('form', 'side')}, 1, {SHORT_REACH}D)")
+    needed = F.when(
+        F.expr(f"{is_sampled('left_form', LEFT)} and {is_sampled('right_form', RIGHT)}"),
+        F.expr("edits / greatest(least(length(left_form), length(right_form)), 1)"),
+    )
+    percentiles = F.percentile_approx(needed, F.expr(f"array{tuple(step / 100 for step in range(101))}"))
+    pairs, (seen, reaches) = measure_tallied(found, "likely-pairs", _FORMS, F.count(needed), percentiles)
+    if (reach := _safe_reach(seen, reaches, recall)) > SHORT_REACH:
         pairs = stage_tallied(search.scored_pairs(threshold, reach), "likely-pairs", *_FORMS)
     return tallied_like(pairs, pairs.drop("edits"))
+
+
+def _safe_reach(seen: int, percentiles: list[float] | None, recall: float) -> float:
+    """The reach with which the ``seen`` pairs of the sample beat ``recall`` by two standard errors."""
+    if seen < FEWEST_PAIRS:
+        return 1.0
+    wanted = recall + 2 * sqrt(recall * (1 - recall) / seen)
+    return percentiles[min(ceil(100 * wanted), 100)] + 1e-9

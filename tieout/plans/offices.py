@@ -94,8 +94,6 @@ def _deliver(offices: DataFrame, tables: dict[str, DataFrame], folder: Folder) -
     drafts = folder.fresh_name("_drafts")
     write_group_workbooks(offices, tables, folder.path(drafts))
     names = [draft.removeprefix(f"{drafts}/") for draft in folder.entries(f"{drafts}/*.xlsx")]
-    for name in names:
-        folder.retire(name)
-        folder.rename(f"{drafts}/{name}", name)
+    folder.place_all({f"{drafts}/{name}": name for name in names})
     folder.discard(drafts)
     return [folder.path(name) for name in names]
