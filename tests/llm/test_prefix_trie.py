@@ -68,6 +68,15 @@ def test_a_common_opening_is_not_left_to_one_task(spark):
     assert crowded and floors.selectExpr("count(distinct path[floor])").first()[0] == 3000
 
 
+def test_a_log_with_every_stage_of_a_long_conversation_takes_few_passes(spark, monkeypatch):
+    floors, passes = module._with_floors, []
+    monkeypatch.setattr(module, "_with_floors", lambda *arguments: passes.append(1) or floors(*arguments))
+    conversations = {key: [("user", str(turn)) for turn in range(key)] for key in range(1, 200)}
+    paths = conversation_paths(frame(spark, turn_rows(conversations), SCHEMA))
+    assert_same_rows(trie(paths), plain_trie(conversations))
+    assert len(passes) == 2
+
+
 def test_odd_turns_have_defined_places(spark):
     long = [("user", str(number)) for number in range(700)]
     rows = [

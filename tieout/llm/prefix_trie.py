@@ -26,8 +26,8 @@ from tieout.operators.skew import lookup_join
 from tieout.scratch import stage, stage_measured
 from tieout.sizing import shuffle_partitions
 
-# A subtree is left to one task if its distinct conversations have no more than a task's share of all turns, within
-# these bounds.
+# A subtree is left to one task if its distinct conversations have no more turns than the larger of these. The first
+# pass has most of the work, and goes down as far as the smaller to give every task only its share.
 _FEW_TURNS, TURNS_PER_TASK = 500, 200_000
 NODE_COLUMNS = ("node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
 
@@ -80,7 +80,7 @@ def prefix_trie(paths: DataFrame, turns_per_task: int = TURNS_PER_TASK) -> DataF
         merged = survivors.groupBy(_last_node().alias("node")).agg(*_merged(), *map(_any, ("path", "costs")))
         merged, [turns] = stage_measured(merged, "survivors", F.sum(F.size("path")))
         fair_share = max((turns or 0) // shuffle_partitions(paths.sparkSession), _FEW_TURNS)
-        merged, crowded = _with_floors(merged, min(turns_per_task, fair_share))
+        merged, crowded = _with_floors(merged, turns_per_task if passes else min(turns_per_task, fair_share))
         below = merged.where("size(path) > floor").withColumn("top", F.expr("path[floor]"))
         peeled = below.repartition("top").sortWithinPartitions("top").mapInArrow(_peel, from_arrow_schema(_PEELED))
         passes.append(stage(peeled, "trie-nodes"))

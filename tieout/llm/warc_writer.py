@@ -52,8 +52,7 @@ def write_archives(
     release(originals)
 
     written = Folder(pages.sparkSession, folder)
-    for name in written.entries("part-*.txt"):
-        written.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+    written.place_all({name: f"{name.removesuffix('.txt')}.warc.gz" for name in written.entries("part-*.txt")})
 
 
 def _records(date: Column, revisits: Column) -> list[Column]:
