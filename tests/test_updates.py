@@ -146,11 +146,12 @@ def test_older_edits_that_arrive_later_change_nothing(spark, awkward_exports, tm
 
 
 def test_edits_rematch_only_some_accounts_and_only_once(spark, exports, tmp_path, monkeypatch):
-    match, rematched = incremental.match_accounts, []
+    match, rematched, indexes = incremental.match_accounts, [], []
 
-    def counting(accounts, *others):
+    def counting(accounts, *others, index):
         rematched.append(accounts.count())
-        return match(accounts, *others)
+        indexes.append(index)
+        return match(accounts, *others, index=index)
 
     monkeypatch.setattr(incremental, "match_accounts", counting)
     accounts = changes.incremental_reconcile_accounts(spark, exports, str(tmp_path))
@@ -159,6 +160,7 @@ def test_edits_rematch_only_some_accounts_and_only_once(spark, exports, tmp_path
 
     again = merges_for(Result(spark, tmp_path), Exports(spark, exports).crm_changes)
     assert again[CRM_TABLE].rows.isEmpty() and again[ACCOUNTS].rows.isEmpty()
+    assert indexes[0].added > 0 == indexes[1].added
 
 
 def test_a_backfill_changes_only_ids_and_only_once(spark, awkward_exports, tmp_path):
