@@ -55,7 +55,7 @@ def test_stored_entries_are_not_shuffled(spark, tmp_path):
 def test_a_worn_out_index_is_built_anew_and_the_old_one_is_set_aside(spark, tmp_path, monkeypatch):
     added_by_search(spark, tmp_path, RIGHT)
     assert added_by_search(spark, tmp_path, RIGHT[:30]) == 30
-    monkeypatch.setattr(name_index, "NAMES_PER_SHARD", 1)
+    monkeypatch.setattr(name_index, "NAMES_PER_SHARD", 4)
     assert added_by_search(spark, tmp_path, RIGHT) == len(RIGHT)
     assert len(list(tmp_path.glob("threshold-75/edition-*"))) == 1
     assert len(list(tmp_path.glob("_superseded/threshold-75/edition-*"))) == 2

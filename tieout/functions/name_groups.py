@@ -25,12 +25,13 @@ from tieout.functions.subsequence import advance
 CLASSES = 64
 # Outlines come in these numbers of places. Characters beyond the widest are taken to match.
 WIDTHS = (32, 64, 256, 1024)
+SMALLEST_GROUP = 4
 
 # A best-first search opens groups in waves, each down to one of these bounds.
 _BARS = (90, 80, 74, *range(70, 44, -2), 42, 36, 26, 0)
-_FAN_OUT = 4
-_LANES, _SPANS = np.arange(_FAN_OUT), _FAN_OUT ** np.arange(20)
-_OPENED_AT_ONCE, _LEAVES_AT_ONCE = 1 << 13, 1 << 15
+_BOUNDS_AT_ONCE = 1 << 15
+# A visit is a column of a seeker, a group or leaf, and the bound on their score.
+_NO_VISITS = np.zeros((3, 0), np.int32)
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ class Letters:
         points = np.frombuffer("".join(names.to_pylist()).encode("utf-32-le"), "<u4")[::-1]
         is_plain = (points == ord(" ")) | (points - ord("a") < 26)
         lengths = pc.utf8_length(names).to_numpy().astype(np.int64)
-        return cls((points % 32 + 32 * ~is_plain).astype(np.uint8), len(points) - np.cumsum(lengths), lengths)
+        classes = (points & 31).astype(np.uint8) | (~is_plain).view(np.uint8) << 5
+        return cls(classes, len(points) - np.cumsum(lengths), lengths)
 
     def __getitem__(self, rows: np.ndarray) -> "Letters":
         return Letters(self.classes, self.starts[rows], self.lengths[rows])
@@ -73,28 +75,18 @@ class Outlines:
 
 
 class GroupTree:
-    """A tree over ``leaves``, among which like ones should be adjacent. A node holds its children side by side.
+    """A tree over ``leaves``, among which like ones should be adjacent.
 
-    ``compared`` counts the groups and leaves that have been held against a seeker.
+    The lowest groups have ``SMALLEST_GROUP`` leaves, and those above them ``fan_out`` groups. ``compared`` counts the
+    groups and leaves that have been held against a seeker.
     """
 
-    def __init__(self, leaves: Outlines):
+    def __init__(self, leaves: Outlines, fan_out: int = SMALLEST_GROUP):
         self.compared = 0
-        masks, shortest, longest = leaves.masks, leaves.shortest.astype(np.int32), leaves.longest.astype(np.int32)
-        levels = []
-        while not levels or len(shortest) > 1:
-            # The last node is filled up with its last child, which changes no union.
-            members = np.minimum(np.arange(0, len(shortest), _FAN_OUT)[:, None] + _LANES, len(shortest) - 1)
-            masks, shortest, longest = masks.take(members, axis=1), shortest[members], longest[members]
-            levels.append((masks.transpose(0, 1, 3, 2).reshape(len(masks), -1, _FAN_OUT), shortest, longest))
-            masks, shortest, longest = np.bitwise_or.reduce(masks, axis=2), shortest.min(axis=1), longest.max(axis=1)
-        masks, shortest, longest = zip(*levels)
-        self._first_nodes = np.cumsum([0, *map(len, shortest)])
-        self._masks, self._shortest = np.concatenate(masks, axis=1), np.concatenate(shortest)
-        word, bits = self._masks.dtype.type, 8 * self._masks.itemsize
-        self._beyond = np.maximum(np.concatenate(longest) - bits * len(self._masks), 0)
-        filled = np.clip(self._shortest - bits * np.arange(len(self._masks))[:, None, None], 0, bits)
-        self._optional = ~word(0) << filled.astype(word)
+        self._levels = [_Level(leaves, SMALLEST_GROUP)]
+        while len(self._levels[-1].groups.shortest) > 1:
+            self._levels.append(_Level(self._levels[-1].groups, fan_out))
+        self._spans = np.cumprod([1, *(level.fan_out for level in self._levels)])
 
     def walk(
         self, seekers: Letters, ranges: np.ndarray, floors: np.ndarray, bars: Sequence[int] = (0,)
@@ -104,89 +96,65 @@ class GroupTree:
         ``ranges`` has a row for each seeker: its first leaf, and the one after its last. For each of the descending
         ``bars``, which end in 0, the groups that may reach it are opened. The caller may raise ``floors`` meanwhile.
         """
-        lengths = seekers.lengths.astype(np.min_scalar_type(seekers.lengths.max(initial=0)))
-        queues, waiting = [], [self._entrances(ranges)]
-        for bar in np.array(bars, np.int32):
+        due, waiting = self._entrances(ranges), [_Queue() for _ in self._spans]
+        portions = [_BOUNDS_AT_ONCE, *(_BOUNDS_AT_ONCE // level.fan_out for level in self._levels)]
+        for bar in bars:
             # An empty batch lets a caller with several trees finish the higher bar in all before any goes on.
-            yield bar, *np.zeros((2, 0), np.int32)
-            news = np.concatenate(waiting, axis=1)
-            queues.append(news.take(np.argsort(news[2].astype(np.int8), kind="stable"), axis=1))
-            queues, due = map(list, zip(*(np.split(one, [one[2].searchsorted(bar)], axis=1) for one in queues)))
-            due = np.concatenate(due, axis=1)
-            due = due.compress(due[2] >= floors[due[0]], axis=1)
-            stack, waiting = [due.take(np.argsort(lengths[due[0]], kind="stable"), axis=1)], [due[:, :0]]
-            reached, count = [], 0
-            while stack:
-                visits = stack.pop()
-                if visits.shape[1] > _OPENED_AT_ONCE:
-                    stack.append(visits[:, _OPENED_AT_ONCE:])
-                rows, nodes, bounds = visits = visits[:, :_OPENED_AT_ONCE]
-                alive = bounds >= floors[rows]
-                reached.append(visits.compress(alive & (nodes < 0), axis=1))
-                count += reached[-1].shape[1]
-                if len(inner := np.flatnonzero(alive & (nodes >= 0))):
-                    children = self._open(seekers, rows[inner], nodes[inner], ranges, floors)
-                    stack.append(children.compress(children[2] >= bar, axis=1))
-                    waiting.append(children.compress(children[2] < bar, axis=1))
-                if count >= _LEAVES_AT_ONCE or count and not stack:
-                    rows, nodes, _ = np.concatenate(reached, axis=1)
-                    yield bar, rows, ~nodes
-                    reached, count = [], 0
-
-    def _entrances(self, ranges: np.ndarray) -> np.ndarray:
-        """Visits, as columns ``(seeker, node, bound)``, to the one or two lowest nodes that cover each range."""
-        rows = np.flatnonzero(ranges[:, 1] > ranges[:, 0])
-        first, end = ranges[rows].T
-        levels = np.searchsorted(_SPANS[1:], end - first)
-        first, last = (self._first_nodes[levels] + leaf // _SPANS[levels + 1] for leaf in (first, end - 1))
-        rows, nodes = np.append(rows, rows[last > first]), np.append(first, last[last > first])
-        return np.array([rows, nodes, np.full(len(rows), 100)], np.int32)
+            yield bar, *_NO_VISITS[:2]
+            due = [np.concatenate([visits, *queue.take(bar)], axis=1) for visits, queue in zip(due, waiting)]
+            while any(sizes := [visits.shape[1] for visits in due]):
+                # Full portions go first from below, which bounds the memory, and the rest from above, to fill them.
+                full = np.flatnonzero(np.greater_equal(sizes, portions))
+                height = full[0] if len(full) else np.flatnonzero(sizes)[-1]
+                visits, due[height] = np.split(due[height], [portions[height]], axis=1)
+                visits = visits.compress(visits[2] >= floors[visits[0]], axis=1)
+                if height == 0:
+                    yield bar, *visits[:2]
+                elif visits.size:
+                    found = self._open(height - 1, visits, seekers, ranges, floors)
+                    due[height - 1] = np.concatenate([due[height - 1], found.compress(found[2] >= bar, axis=1)], axis=1)
+                    waiting[height - 1].add(found.compress(found[2] < bar, axis=1))
+
+    def _entrances(self, ranges: np.ndarray) -> list[np.ndarray]:
+        """By height, the visits to the one or two lowest groups that cover each range."""
+        heights = np.searchsorted([0, *self._spans[1:]], ranges[:, 1] - ranges[:, 0])
+        entrances = [_NO_VISITS]
+        for height, span in enumerate(self._spans[1:], 1):
+            rows = np.flatnonzero(heights == height)
+            first, last = ranges[rows, 0] // span, (ranges[rows, 1] - 1) // span
+            rows, groups = np.append(rows, rows[last > first]), np.append(first, last[last > first])
+            entrances.append(np.array([rows, groups, np.full(len(rows), 100)], np.int32))
+        return entrances
 
     def _open(
-        self, seekers: Letters, rows: np.ndarray, nodes: np.ndarray, ranges: np.ndarray, floors: np.ndarray
+        self, height: int, visits: np.ndarray, seekers: Letters, ranges: np.ndarray, floors: np.ndarray
     ) -> np.ndarray:
-        """Visits to the children that reach the floor, with leaves as negative nodes. The seekers keep their order."""
-        levels = np.searchsorted(self._first_nodes, nodes, "right") - 1
-        eldest, spans = (nodes - self._first_nodes[levels]) * _FAN_OUT, _SPANS[levels]
-        first, end = ranges.take(rows, axis=0).T
-        wanted = ((first // spans - eldest)[:, None] <= _LANES) & (_LANES <= ((end - 1) // spans - eldest)[:, None])
-        self.compared += np.count_nonzero(wanted)
-        bounds = self._bounds(seekers[rows], nodes)
-        found = np.flatnonzero(wanted & (bounds >= floors[rows, None]))
-        at, lanes = np.divmod(found, _FAN_OUT)
-        levels, children = levels[at], eldest[at] + lanes
-        children = np.where(levels > 0, self._first_nodes[levels - 1] + children, ~children)
-        return np.array([rows[at], children, bounds.take(found)], np.int32)
-
-    def _bounds(self, seekers: Letters, nodes: np.ndarray) -> np.ndarray:
-        """The highest score of each seeker under each child of its node. The seekers come in order of length."""
-        unused = ~np.zeros((len(self._masks), len(nodes), _FAN_OUT), self._masks.dtype)
-        cells = nodes.astype(np.intp) * CLASSES
-        for step, first in enumerate(np.searchsorted(seekers.lengths, np.arange(seekers.lengths[-1]), "right")):
-            classes = seekers.classes[step:].take(seekers.starts[first:])
-            advance(unused[:, first:], self._masks.take(cells[first:] + classes, axis=1))
-        used, beyond = ~unused, self._beyond.take(nodes, axis=0)
-        own, shortest = seekers.lengths[:, None].astype(np.int32), self._shortest.take(nodes, axis=0)
-        common = np.minimum(np.bitwise_count(used).sum(axis=0, dtype=np.int32) + beyond, own)
-        # A member gains a match beyond the shortest member's places only by being that much longer.
-        longer = np.bitwise_count(used & self._optional.take(nodes, axis=1)).sum(axis=0, dtype=np.int32)
-        total = (own + np.maximum(shortest + longer, common)).astype(np.float32)
-        # A little more than a half is added before cutting off, so that no rounding error lowers a bound.
-        return (100.501 - 100 * (total - 2 * common.astype(np.float32)) / np.maximum(total, 1)).astype(np.int8)
+        """The visits to those members of the visited groups, at ``height``, that are in range and reach the floor."""
+        level, lengths = self._levels[height], seekers.lengths[visits[0]]
+        order = np.argsort(lengths.astype(np.min_scalar_type(lengths.max())), kind="stable")
+        rows, groups = visits[:2].take(order, axis=1).astype(np.intp)
+        first, last = (ranges.take(rows, axis=0).T - [[0], [1]]) // self._spans[height] - groups * level.fan_out
+        self.compared += int((np.minimum(last + 1, level.fan_out) - np.maximum(first, 0)).sum())
+        bounds = level.bounds(seekers[rows], groups)
+        found = np.flatnonzero(bounds >= floors[rows].repeat(level.fan_out))
+        at = found // level.fan_out
+        members = found - at * level.fan_out
+        visits = np.array([rows[at], groups[at] * level.fan_out + members, bounds[found]], np.int32)
+        return visits.compress((first[at] <= members) & (members <= last[at]), axis=1)
 
 
 class NameGroups:
     """Names in a tree for each of the ``WIDTHS``, so that one long name does not widen all outlines."""
 
-    def __init__(self, names: Letters):
+    def __init__(self, names: Letters, fan_out: int = SMALLEST_GROUP):
         kinds = np.searchsorted(WIDTHS[:-1], names.lengths)
         members = {WIDTHS[kind]: np.flatnonzero(kinds == kind) for kind in np.unique(kinds)}
-        self._trees = {GroupTree(names[rows].outlines(width)): rows for width, rows in members.items()}
+        self._trees = {GroupTree(names[rows].outlines(width), fan_out): rows for width, rows in members.items()}
 
     @property
     def compared(self) -> int:
         """How many groups and names have been held against a seeker."""
-        return int(sum(tree.compared for tree in self._trees))
+        return sum(tree.compared for tree in self._trees)
 
     def candidates(
         self, seekers: Letters, ranges: np.ndarray, floors: np.ndarray, best_first: bool = False
@@ -199,3 +167,56 @@ class NameGroups:
 
         batches = merge(*starmap(walk, self._trees.items()), key=itemgetter(0), reverse=True)
         return ((rows, names) for _, rows, names in batches if len(rows))
+
+
+class _Level:
+    """Consecutive ``members`` in ``groups`` of ``fan_out``. The members of a group lie side by side in memory."""
+
+    def __init__(self, members: Outlines, fan_out: int):
+        self.fan_out, words, count = fan_out, len(members.masks), len(members.shortest)
+        # The last group is filled up with its last member, which changes no union.
+        places = np.minimum(np.arange(0, count, fan_out) + np.arange(fan_out)[:, None], count - 1)
+        masks, shortest, longest = members.masks.take(places, axis=1), members.shortest[places], members.longest[places]
+        self.groups = Outlines(np.bitwise_or.reduce(masks, axis=1), shortest.min(axis=0), longest.max(axis=0))
+        self._masks = np.moveaxis(masks, 1, -1).copy().reshape(words, -1, fan_out)
+        word, bits = masks.dtype.type, 8 * masks.itemsize
+        self._shortest = shortest.T.astype(np.float32, order="C")
+        self._beyond = np.maximum(longest.T - bits * words, 0).astype(np.float32, order="C")
+        filled = np.clip(self._shortest - bits * np.arange(words)[:, None, None], 0, bits)
+        self._optional = ~word(0) << filled.astype(word)
+
+    def bounds(self, seekers: Letters, groups: np.ndarray) -> np.ndarray:
+        """The highest score of each seeker within each member of its group. The seekers come in order of length."""
+        unused, cells = ~np.zeros((len(self._masks), len(groups), self.fan_out), self._masks.dtype), groups * CLASSES
+        for step, first in enumerate(seekers.lengths.searchsorted(np.arange(seekers.lengths[-1]), "right").tolist()):
+            classes = seekers.classes[step:].take(seekers.starts[first:])
+            advance(unused[:, first:], self._masks.take(cells[first:] + classes, axis=1))
+        used, own = ~unused, seekers.lengths.astype(np.float32).repeat(self.fan_out)
+        common = np.minimum(_bits(used) + self._beyond.take(groups, axis=0).ravel(), own)
+        # A name gains a match beyond the shortest name's places only by being that much longer.
+        length = self._shortest.take(groups, axis=0).ravel() + _bits(used & self._optional.take(groups, axis=1))
+        total = own + np.maximum(length, common)
+        # A little more than a half is added before cutting off, so that no rounding error lowers a bound.
+        return (100.501 - 100 * (total - 2 * common) / np.maximum(total, 1)).astype(np.int8)
+
+
+class _Queue:
+    """Visits that wait until the bar has come down to their bound."""
+
+    def __init__(self):
+        self._sorted, self._new = [], []
+
+    def add(self, visits: np.ndarray) -> None:
+        self._new.append(visits)
+
+    def take(self, bar: int) -> list[np.ndarray]:
+        if self._new:
+            new, self._new = np.concatenate(self._new, axis=1), []
+            self._sorted.append(new.take(np.argsort(new[2].astype(np.int8), kind="stable"), axis=1))
+        runs = [(run, run[2].searchsorted(np.int32(bar))) for run in self._sorted]
+        self._sorted = [run[:, :cut] for run, cut in runs if cut]
+        return [run[:, cut:] for run, cut in runs]
+
+
+def _bits(words: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(words).sum(axis=0, dtype=np.float32).ravel()

@@ -3,7 +3,7 @@
 The segment index finds most pairs after a few edits, but spends most of its entries on the rare pairs that show
 themselves only after many. Here all names are searched with a short reach, one that misses no pair scoring 90 or more,
 and a sample of them with the whole reach in the same pass. The sample's pairs show what the short reach loses. If that
-is too much, or the sample cannot tell, the search is repeated with the reach that the sample calls for.
+is too much, or the sample cannot tell, the search goes on to the reach that the sample calls for.
 """
 
 from math import ceil, sqrt
@@ -51,7 +51,8 @@ def pairs_within_reach(search: NameSearch, threshold: int, recall: float = RECAL
     percentiles = F.percentile_approx(needed, F.expr(f"array{tuple(step / 100 for step in range(101))}"))
     pairs, (seen, reaches) = measure_tallied(found, "likely-pairs", _FORMS, F.count(needed), percentiles)
     if (reach := _safe_reach(seen, reaches, recall)) > SHORT_REACH:
-        pairs = stage_tallied(search.scored_pairs(threshold, reach), "likely-pairs", *_FORMS)
+        further = search.scored_pairs(threshold, reach, done=SHORT_REACH)
+        return stage_tallied(pairs.union(further).drop("edits").distinct(), "likely-pairs", *_FORMS)
     return tallied_like(pairs, pairs.drop("edits"))
 
 

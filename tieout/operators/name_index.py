@@ -19,15 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.filesystem import Folder
 from tieout.operators.segment_index import SHARD, SegmentIndex, with_shard
-from tieout.sizing import MOST_TASKS, cores, task_count
+from tieout.sizing import MOST_TASKS, cores
 
 # A shard is searched in one piece. With this many names' worth of entries, a task needs about 100 MB for it.
 NAMES_PER_SHARD = 4_000
 MOST_ADDITIONS, MOST_GROWTH, MOST_STALE_SHARE = 24, 4, 0.5
 
-# Spark deals shards to buckets by their hash, which is even only if each bucket gets several.
-_SHARDS_PER_BUCKET = 4
-
 
 @dataclass(frozen=True)
 class StoredEntries:
@@ -69,9 +66,9 @@ class NameIndex:
             missing = names.join(known, "form", "anti")
             new = missing.count()
         if not before or _is_worn_out(before, count, new):
-            shards = max(count // NAMES_PER_SHARD, _SHARDS_PER_BUCKET * cores(spark))
-            buckets = min(task_count(spark, shards / _SHARDS_PER_BUCKET), MOST_TASKS)
-            edition, missing, new = _Edition(self._folder.fresh_name(f"{part}/edition"), shards, buckets), names, count
+            # A shard leaves room for as many names of the other side.
+            folder, shards = self._folder.fresh_name(f"{part}/edition"), max(2 * count // NAMES_PER_SHARD, cores(spark))
+            edition, missing, new = _Edition(folder, shards, min(shards, MOST_TASKS)), names, count
 
         entries = with_shard(SegmentIndex(threshold).entries(missing), edition.shards)
         with self._table(edition, entries) as table:

@@ -28,6 +28,8 @@ NAMES_PER_TILE = 16_384
 MOST_TILES = 32_768
 
 _OUTLINE_WIDTH, _SEEKERS_PER_TASK = 64, 8_192
+# Weak floors rule out few large groups, and many small ones side by side are bounded at half the cost.
+_FAN_OUT = 16
 # Seekers are taken in such numbers that at most this many of their pairs can wait for a lower bar.
 _MOST_WAITING = 1 << 22
 
@@ -104,7 +106,7 @@ class NameTiles:
 
         def search(lefts: pa.Table, rights: pa.Table) -> pa.Table:
             tile = _Tile(rights)
-            parts = chunks(np.arange(len(lefts)), _MOST_WAITING // max(len(rights), 1))
+            parts = chunks(np.argsort(pc.utf8_length(lefts["left_form"])), _MOST_WAITING // max(len(rights), 1))
             hits = [tile.best(lefts.take(part), k) for part in parts]
             compared.add(tile.groups.compared)
             return pa.concat_tables(hits or [tile.best(lefts, k)])
@@ -123,7 +125,7 @@ class _Tile:
     def __init__(self, rows: pa.Table):
         self._rows = rows.sort_by("place").select(["right_form", "order"])
         self._forms, self._ranks = self._rows["right_form"].combine_chunks(), np.argsort(_by_order(self._rows))
-        self.groups = NameGroups(Letters.of(self._forms))
+        self.groups = NameGroups(Letters.of(self._forms), _FAN_OUT)
 
     def best(self, seekers: pa.Table, k: int) -> pa.Table:
         """The ``k`` best names from its ``floor`` up for each ``left_form``. Each wave of hits raises the floors."""

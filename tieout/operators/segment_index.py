@@ -61,12 +61,14 @@ class SegmentIndex:
     Each ``form`` belongs to a ``side`` and is paired with those of the side that it ``seeks``. A pair must agree on the
     columns ``within`` and differ in the columns ``apart``. ``reach`` is a number, or SQL for one. Below
     :func:`most_edits` it ends the walk along a name after so many edits per character, and so gives up some pairs.
+    A search that goes on from an earlier one names that one's reach as ``done``.
     """
 
     threshold: int
     within: Sequence[str] = ()
     apart: Sequence[str] = ()
     reach: float | str = 1.0
+    done: float = 0.0
 
     @property
     def longest_probe(self) -> int:
@@ -120,6 +122,7 @@ class SegmentIndex:
         return self._keyed(
             names.where(f"length <= {int(self.longest_probe * (2 - ratio) / ratio)}")
             .selectExpr("*", f"explode(sequence(0, int(length * least({2 * (1 - ratio)}D, {self.reach})))) as edits")
+            .where(f"edits >= length * {self.done * ratio / (2 - ratio)}D")
             .selectExpr("*", f"{self._offset('edits')} as start", "null as least", "null as most")
             .selectExpr("*", f"explode(array_distinct(array({', '.join(map(_before, range(most_back)))}))) as before")
         )
@@ -134,6 +137,7 @@ class SegmentIndex:
             .selectExpr("*", f"explode(sequence(0, int(length * least({1 - ratio}D, {self.reach})))) as inserted")
             .selectExpr("*", f"int(2 * (length - inserted) / {ratio}D) - length as most")
             .selectExpr("*", f"explode(sequence(inserted, {last})) as edits")
+            .where(f"edits >= length * {self.done}D")
             .selectExpr("*", f"{self._offset('edits')} + 2 * inserted - edits as start", f"{least} as least")
             .selectExpr("*", f"{_before(0)} as before")
         )
