@@ -31,7 +31,7 @@ _VALUE = rf'(?:"{_REST_OF_QUOTE}"|[^",\r]*)'
 _VALUES = rf'(?:{_VALUE},)*(?:{_VALUE}\r?|"{_REST_OF_QUOTE})'
 # What a line may look like if it starts outside quotes, and if it starts inside.
 _LINE_FORMS = (f"^{_VALUES}$", rf'^{_REST_OF_QUOTE}(?:"(?:\r|,{_VALUES})?)?$')
-_SURVEY = "file long, start long, odd_lines long, has_text boolean, sound array<boolean>"
+_FINDINGS = "file long, start long, odd_lines long, has_text boolean, sound array<boolean>"
 _RECORDS = "file long, start long, origin long, is_header boolean, text string"
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         return F.from_csv(text, whole_files.schema.toDDL(), options).alias("values")
 
     with _fixed_splits(spark):
-        starts, unsound = _plan(sorted(lines.mapInArrow(_survey, _SURVEY).collect()))
+        starts, unsound = _plan(sorted(lines.mapInArrow(_inspect, _FINDINGS).collect()))
         # This has an entry for each split, of which the driver holds a list anyway.
         shared = spark.sparkContext.broadcast({split: tuple(start) for split, start in starts.items()})
         records = lines.mapInArrow(lambda batches: _records(batches, shared.value), _RECORDS)
@@ -114,7 +114,7 @@ def _is_odd(lines: pa.Array) -> np.ndarray:
     return pc.count_substring(lines, '"').to_numpy() % 2
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each split, its lines with an odd number of quotes, and whether it is ``sound`` from outside and inside."""
     for (file, start), parts in _by_split(batches):
         odd_lines, has_text, sound = 0, False, np.ones(2, bool)
@@ -130,7 +130,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _plan(splits: Iterable[Row]) -> tuple[dict[tuple[int, int], _Start], list[int]]:
-    """From the surveyed splits in order: how those of sound files start, and the other files."""
+    """From the inspected splits in order: how those of sound files start, and the other files."""
     starts, unsound = {}, []
     for file, of_file in groupby(splits, attrgetter("file")):
         own, origin, has_begun, is_sound = {}, None, False, True
