@@ -18,6 +18,7 @@ from tieout.operators.likely_names import likely_pairs, pairs_within_reach
 from tieout.operators.name_tiles import NameTiles
 from tieout.operators.segment_index import MOST_ENTRIES_PER_NAME, SegmentIndex
 from tieout.operators.similar_names import LEFT, RIGHT, NameSearch
+from tieout.operators.skew import ROWS_PER_CELL_SETTING, hot_key_grids
 from tieout.plans import company_names, identity
 from tieout.queries import names as name_queries
 from tieout.sources.exports import Exports
@@ -57,6 +58,22 @@ def test_splitting_hot_keys_changes_nothing(search, as_if_large, threshold):
     assert_same_rows(search.pairs(threshold), all_pairs(relatives(1), relatives(2), threshold))
 
 
+def test_hot_keys_are_found_from_the_entries_of_a_few_names(spark, as_if_large, monkeypatch):
+    seen = {}
+
+    def recording(probes, segments, *arguments, **options):
+        grids = hot_key_grids(probes, segments, *arguments, **options)
+        seen.update(names=probes.union(segments).select("form").distinct().count(), grids=grids.collect())
+        return grids
+
+    monkeypatch.setattr(similar_names, "hot_key_grids", recording)
+    spark.conf.set(ROWS_PER_CELL_SETTING, "10000")
+    names = spark.range(15_000).selectExpr("if(id % 3 = 0, 'zz', '') || left(sha(string(id)), 21) as form")
+    NameSearch(names).scored_pairs(75, reach=0)
+    [(_, *parts)] = seen["grids"]
+    assert parts == pytest.approx([5, 5], abs=1) and seen["names"] < 1000
+
+
 @pytest.mark.parametrize("threshold", [70, 74, 75, 78, 85])
 def test_no_placement_of_edits_escapes_the_index(spark, threshold):
     """Every character is different, so a pair has just one alignment, and it spends the whole allowance."""

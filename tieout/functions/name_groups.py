@@ -45,11 +45,12 @@ class Letters:
     @classmethod
     def of(cls, names: pa.Array) -> "Letters":
         """The letters of a string array without nulls."""
-        points = np.frombuffer("".join(names.to_pylist()).encode("utf-32-le"), "<u4")[::-1]
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(names)], names), pa.scalar("", names.type))[0].as_py()
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
         is_plain = (points == ord(" ")) | (points - ord("a") < 26)
         lengths = pc.utf8_length(names).to_numpy().astype(np.int64)
         classes = (points & 31).astype(np.uint8) | (~is_plain).view(np.uint8) << 5
-        return cls(classes, len(points) - np.cumsum(lengths), lengths)
+        return cls(classes[::-1].copy(), len(points) - np.cumsum(lengths), lengths)
 
     def __getitem__(self, rows: np.ndarray) -> "Letters":
         return Letters(self.classes, self.starts[rows], self.lengths[rows])

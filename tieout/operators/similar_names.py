@@ -22,6 +22,7 @@ from tieout.operators.skew import (
     hot_key_grids,
     lookup_join,
     rows_per_cell,
+    sample_share,
 )
 from tieout.operators.tallies import stage_tallied
 from tieout.scratch import stage, stage_measured
@@ -142,10 +143,9 @@ class NameSearch:
         moving, resting = self._entries(segments, stored)
         entries, searches = moving if resting is None else moving.union(resting.drop(SHARD)), []
         if self._name_pairs * _MEETING_COST > (most_rows := rows_per_cell(entries)):
-            sides = entries.where(IS_PROBE), entries.where(f"not {IS_PROBE}")
-            grids = hot_key_grids(*sides, "key", _MEETING_COST)
+            grids = self._hot_keys(segments, stored)
             if cells := cell_count(grids):
-                sides = (by_hot_keys(side, "key", grids, "semi") for side in sides)
+                sides = (by_hot_keys(side, "key", grids, "semi") for side in _probes_and_segments(entries))
                 hot = (side.select(*entries.columns, CELL) for side in assign_cells(*sides, "key", grids))
                 searches.append(_dealt(reduce(DataFrame.union, hot), cells * most_rows // ROWS_PER_CELL, CELL))
                 moving = by_hot_keys(moving, "key", grids, "anti")
@@ -156,6 +156,14 @@ class NameSearch:
             searches.append(resting.union(with_shard(moving, stored.shards).repartition(stored.buckets, SHARD)))
         return reduce(DataFrame.union, (segments.matches(shards, self.compared) for shards in searches))
 
+    def _hot_keys(self, segments: SegmentIndex, stored: StoredEntries | None) -> DataFrame:
+        """The grids of the crowded keys. Names are sampled first, so that only a few have their entries built twice."""
+        share = sample_share(self.names, _MEETING_COST)
+        entries = segments.entries((self.side(LEFT) if stored else self.names).sample(fraction=share, seed=0))
+        if stored:
+            entries = entries.union(stored.entries.drop(SHARD).sample(fraction=share, seed=0))
+        return hot_key_grids(*_probes_and_segments(entries), "key", _MEETING_COST, sampled=True)
+
     def _entries(self, segments: SegmentIndex, stored: StoredEntries | None) -> tuple[DataFrame, DataFrame | None]:
         """The entries to shuffle, and those that need not be. Of many names, only those that meet a few are kept."""
         few, many = sorted((LEFT, RIGHT), key=self.count)
@@ -174,6 +182,10 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFram
     return NameSearch(left, right).pairs(threshold)
 
 
+def _probes_and_segments(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return entries.where(IS_PROBE), entries.where(f"not {IS_PROBE}")
+
+
 def _dealt(entries: DataFrame, shards: int, *cell: str) -> DataFrame:
     """The task count is explicit because adaptive execution would merge these small but busy partitions."""
     tasks = task_count(entries.sparkSession, shards)

@@ -105,13 +105,21 @@ def with_presence(df: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataF
     return lookup_join(df, present, list(keys), "left").withColumn(flag, F.isnotnull(flag))
 
 
-def hot_key_grids(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0) -> DataFrame:
+def hot_key_grids(
+    left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0, *, sampled: bool = False
+) -> DataFrame:
     """The keys that are too heavy for one task, each with the number of parts to cut either side into.
 
     ``pair_cost`` is the work for one pair of rows, where writing one joined row is 1. The counts come from a sample,
-    which is enough to size the grids: a join gives the same rows whatever grids it is given.
+    which is enough to size the grids: a join gives the same rows whatever grids it is given. Sides that are costly to
+    compute may come ``sampled`` already, at the :func:`sample_share`.
     """
-    return _grids(_key_loads(left, right, on, pair_cost))
+    return _grids(_key_loads(left, right, on, pair_cost, sampled))
+
+
+def sample_share(df: DataFrame, pair_cost: float = 1.0) -> float:
+    """The share of a join's rows that shows its hot keys, in the session of ``df``."""
+    return min(_SAMPLED_PER_SIDE / isqrt(_most_pairs(df, pair_cost)), 1.0)
 
 
 def assign_cells(left: DataFrame, right: DataFrame, on: Keys, grids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -162,12 +170,15 @@ def _is_even(left: DataFrame, right: DataFrame, on: Keys) -> bool:
     return of_one_key <= most_rows and of_all_keys <= max(most_rows, _FAN_OUT * (ours.rows + theirs.rows))
 
 
-def _key_loads(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0) -> DataFrame:
+def _most_pairs(df: DataFrame, pair_cost: float) -> int:
+    return max(1, int(rows_per_cell(df) / pair_cost))
+
+
+def _key_loads(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0, sampled: bool = False) -> DataFrame:
     """Each sampled key with its estimated ``lefts`` and ``rights``, and the grid that they need."""
     keys, most_rows = _key_pairs(on), rows_per_cell(left)
-    most_pairs = max(1, int(most_rows / pair_cost))
+    most_pairs, fraction = _most_pairs(left, pair_cost), sample_share(left, pair_cost)
     square_side = isqrt(most_pairs)
-    fraction = min(_SAMPLED_PER_SIDE / square_side, 1.0)
 
     def parts(own: str, other: str) -> str:
         # Cells are square if both sides are large, and long strips if the other side is small.
@@ -178,7 +189,7 @@ def _key_loads(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1
     sides = left.select(*keys, F.lit(True)).union(right.select(*keys.values(), F.lit(False)))
     return (
         sides.toDF(*names, "is_left")
-        .sample(fraction=fraction, seed=0)
+        .sample(fraction=1.0 if sampled else fraction, seed=0)
         .groupBy(*names)
         .agg(
             F.expr(f"count_if(is_left) / {fraction}D as lefts"),
