@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One reconciliation generates more classes than the default cache holds, and a stream repeats it every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream's batch with up to this many keys reads only their pages of a stored table.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,7 +1,8 @@
 """The reconciliation as streams. Once a job has caught up, its table equals that of the batch job.
 
 A stream's state only remembers which whole rows it has seen, so no license is a hot key there. All joins happen batch
-by batch, on each batch's own key counts, and so spread a key whenever it turns hot.
+by batch, on each batch's own key counts, and so spread a key whenever it turns hot. Tables that later batches look into
+are appended in key order, see :mod:`~tieout.streaming.history`.
 """
 
 from collections.abc import Iterator
@@ -11,15 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.similarity import DEFAULT_THRESHOLD, check_threshold
-from tieout.operators.skew import equi_join, lookup_join
+from tieout.operators.skew import lookup_join
 from tieout.operators.tallies import stage_tallied
 from tieout.plans import accounts, contacts
 from tieout.plans.eligibility import is_kept_role, kept_roles
 from tieout.plans.incremental import merges_for, name_index_of
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS
-from tieout.scratch import stage
+from tieout.scratch import stage, stage_if_large
 from tieout.sources.layouts import ROLES, USAGE
 from tieout.sources.results import Append, Result
+from tieout.streaming.history import clustered, concerning, unseen
 from tieout.streaming.runner import start_updates
 
 ELIGIBLE = "Eligible"
@@ -41,9 +43,9 @@ def append_eligible_usage(
         return lookup_join(usage_from.where("user_role is null").drop("user_role"), held, "license_key")
 
     def changes(batch: DataFrame) -> dict[str, Append]:
-        earlier = result.read(SEEN) if SEEN in result.names else batch.limit(0)
+        earlier = concerning(result.read(SEEN), batch, "license_key") if SEEN in result.names else batch.limit(0)
         rows = eligible(batch, earlier.union(batch)).union(eligible(earlier, batch))
-        return {ELIGIBLE: Append(rows), SEEN: Append(batch)}
+        return {ELIGIBLE: Append(rows), SEEN: Append(clustered(batch, "license_key"))}
 
     news = _first_sightings(arrivals)
     return start_updates(news, result, changes, output_mode="append", interval=interval, staged=True)
@@ -79,15 +81,15 @@ def append_matched_contacts(
     Two licenses can give the same contact, so a batch's contacts are also held against those that are stored.
     """
     kept, known = stage(kept_roles(roles), "roles"), contacts.staged_crm_contacts(crm)
-    columns = contacts.USAGE_CONTACT
+    [email] = contacts.email_key("usage")
 
     def changes(batch: DataFrame) -> dict[str, Append]:
         eligible = lookup_join(batch, kept, "license_key").select(*contacts.USAGE_GRAIN, "user_role")
-        new = eligible.toDF(*columns).distinct()
+        new = eligible.toDF(*contacts.USAGE_CONTACT).distinct()
         if CONTACTS in result.names:
-            new = equi_join(new, result.read(CONTACTS).select(*columns).distinct(), columns, "anti", nulls_match=True)
-        new = stage_tallied(new, "contacts", contacts.email_key("usage"))
-        return {CONTACTS: Append(contacts.match_contacts(new, known))}
+            new = unseen(stage(new, "arrivals"), result.read(CONTACTS), email)
+        matched = contacts.match_contacts(stage_tallied(new, "contacts", [email]), known)
+        return {CONTACTS: Append(clustered(stage_if_large(matched, "matched-contacts"), email))}
 
     new_usage = _first_sightings(USAGE.conform(usage))
     return start_updates(new_usage, result, changes, output_mode="append", interval=interval, staged=True)
