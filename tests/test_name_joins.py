@@ -14,7 +14,7 @@ from tests.samples import frame, misspell, read_table, text_frame
 from tieout.operators import similar_names
 from tieout.operators.best_names import leading_pairs_in_groups
 from tieout.operators.fuzzy_join import fuzzy_join, nearest_names
-from tieout.operators.likely_names import likely_pairs, pairs_within_reach
+from tieout.operators.likely_names import ENDING, SHORT_REACH, likely_pairs, pairs_within_reach
 from tieout.operators.name_tiles import NameTiles
 from tieout.operators.segment_index import MOST_ENTRIES_PER_NAME, SegmentIndex
 from tieout.operators.similar_names import LEFT, RIGHT, NameSearch
@@ -287,6 +287,15 @@ def test_the_approximate_join_holds_its_bounds_on_short_words_and_typos_at_eithe
     assert (true - found).total() <= 0.05 * len(true) and all(score < 90 for *_, score in true - found)
 
 
+def test_names_that_only_end_alike_are_found_without_a_long_walk(spark, either_size):
+    draw = random.Random(0)
+    endings = ["".join(draw.choices("abcdefghijklmnop", k=24)) for _ in range(40)]
+    left, right = ([opening + ending for ending in endings] + ["", "ab"] for opening in ("qrstuvwx" * 2, ""))
+    search, true = NameSearch(forms(spark, left), forms(spark, right)), all_pairs(left, right, 75)
+    assert search.scored_pairs(75, SHORT_REACH).count() == len(true) - len(endings)
+    assert_same_rows(search.scored_pairs(75, SHORT_REACH, ending=ENDING), [(*pair, 0) for pair in true])
+
+
 def test_the_approximate_join_keeps_pairs_too_rare_for_its_sample(spark):
     draw = random.Random(0)
     left, right = ({"".join(draw.choices(letters, k=12)) for _ in range(6000)} for letters in ("abcdefgh", "jklmnopq"))

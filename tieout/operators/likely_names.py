@@ -2,8 +2,9 @@
 
 The segment index finds most pairs after a few edits, but spends most of its entries on the rare pairs that show
 themselves only after many. Here all names are searched with a short reach, one that misses no pair scoring 90 or more,
-and a sample of them with the whole reach in the same pass. The sample's pairs show what the short reach loses. If that
-is too much, or the sample cannot tell, the search goes on to the reach that the sample calls for.
+and by their endings, because two similar names that begin differently mostly end alike. A sample of them is searched
+with the whole reach in the same pass, and its pairs show what is lost. If that is too much, or the sample cannot tell,
+the search goes on to the reach that the sample calls for.
 """
 
 from math import ceil, sqrt
@@ -19,6 +20,8 @@ from tieout.operators.tallies import measure_tallied, stage_tallied, tallied_lik
 NEVER_MISSED_FROM = 90
 SHORT_REACH = most_edits(NEVER_MISSED_FROM)
 RECALL = 0.93
+# An ending of this many characters is more than a legal form, so it selects.
+ENDING = 10
 # The sample is this share of each side, so that no large family escapes it, and at least this many names. Sampling
 # both sides takes far fewer index entries than a sample of one against all of the other that sees as many pairs.
 SAMPLE_SHARE, FEWEST_SAMPLED = 0.1, 1_500
@@ -43,7 +46,7 @@ def pairs_within_reach(search: NameSearch, threshold: int, recall: float = RECAL
     def is_sampled(form: str, side: int | str) -> str:
         return f"pmod(xxhash64({form}, {side}), 10000) < 10000 * if({side} = {LEFT}, {shares[LEFT]}D, {shares[RIGHT]}D)"
 
-    found = search.scored_pairs(threshold, f"if({is_sampled('form', 'side')}, 1, {SHORT_REACH}D)")
+    found = search.scored_pairs(threshold, f"if({is_sampled('form', 'side')}, 1, {SHORT_REACH}D)", ending=ENDING)
     needed = F.when(
         F.expr(f"{is_sampled('left_form', LEFT)} and {is_sampled('right_form', RIGHT)}"),
         F.expr("edits / greatest(least(length(left_form), length(right_form)), 1)"),

@@ -61,6 +61,7 @@ class SegmentIndex:
     Each ``form`` belongs to a ``side`` and is paired with those of the side that it ``seeks``. A pair must agree on the
     columns ``within`` and differ in the columns ``apart``. ``reach`` is a number, or SQL for one. Below
     :func:`most_edits` it ends the walk along a name after so many edits per character, and so gives up some pairs.
+    It can win many back by also pairing the names that agree in their last ``ending`` characters, as after no edits.
     A search that goes on from an earlier one names that one's reach as ``done``.
     """
 
@@ -69,6 +70,7 @@ class SegmentIndex:
     apart: Sequence[str] = ()
     reach: float | str = 1.0
     done: float = 0.0
+    ending: int = 0
 
     @property
     def longest_probe(self) -> int:
@@ -81,7 +83,8 @@ class SegmentIndex:
         """Each name as the longer of a pair, and as probes for one of ``least`` to ``most`` characters."""
         names = names.withColumn("length", F.length("form"))
         by_pieces = [self._segments(names), self._probes(names)] if self.longest_probe >= 0 else []
-        return reduce(DataFrame.union, [*by_pieces, self._by_length(names)])
+        by_ending = [self._by_ending(names)] if by_pieces and self.ending else []
+        return reduce(DataFrame.union, [*by_pieces, *by_ending, self._by_length(names)])
 
     def matches(self, entries: DataFrame, compared: Accumulator) -> DataFrame:
         """The pairs from the threshold up within each ``SHARD``, some more than once. They leave it in small batches.
@@ -142,6 +145,14 @@ class SegmentIndex:
             .selectExpr("*", f"{_before(0)} as before")
         )
 
+    def _by_ending(self, names: DataFrame) -> DataFrame:
+        """Two entries for each name, keyed by its last characters."""
+        return self._keyed(
+            names.selectExpr("*", "0 as edits", "length as least")
+            .selectExpr("*", f"explode(array(null, length * {(2 - self._ratio) / self._ratio}D)) as most"),
+            f"right(form, {self.ending})",
+        )
+
     def _by_length(self, names: DataFrame) -> DataFrame:
         """The entries of names beyond the segments. Their key is the shorter name's length, to a power of two."""
         shrink = max(self._ratio / (2 - self._ratio), 0)

@@ -91,13 +91,13 @@ class NameSearch:
         pairs = self.scored_pairs(threshold).drop("edits")
         return stage_tallied(pairs, "similar-pairs", ["left_form"], ["right_form"])
 
-    def scored_pairs(self, threshold: int, reach: float | str = 1.0, done: float = 0.0) -> DataFrame:
+    def scored_pairs(self, threshold: int, reach: float | str = 1.0, done: float = 0.0, ending: int = 0) -> DataFrame:
         """The plan behind :meth:`pairs`, with the ``edits`` at which each shows. See ``SegmentIndex`` for the rest."""
         check_threshold(threshold)
         stored = self._index and self._index.covering(self.side(RIGHT), self.count(RIGHT), threshold)
         longer_is_left = "longer < shorter" if self._right_side == LEFT else f"side = {LEFT}"
         pairs = (
-            self._matches(SegmentIndex(threshold, self._within, self._apart, reach, done), stored)
+            self._matches(SegmentIndex(threshold, self._within, self._apart, reach, done, ending), stored)
             .groupBy(
                 *self._within,
                 F.expr(f"if({longer_is_left}, longer, shorter) as left_form"),
