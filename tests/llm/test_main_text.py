@@ -55,6 +55,12 @@ def test_the_aligned_lines_are_a_longest_common_subsequence(ours, theirs):
         ('<form><div class="has-sidebar"><h1>T</h1><p>text<div class="sidebar">s</div></div></form>', ["T", "text"]),
         ('<ul><li><a href="/">Home</a> | <a href="/a">About</a><li>an <a href="/b">item</a></ul>', ["an item"]),
         ("<h1>Title</h1><p>the whole story</p><article>teaser</article>", ["Title", "the whole story", "teaser"]),
+        ("<h1>T</h1><p>a<div><div><h3>12 Comments</h3></div><div><h4>Kim</h4>x</div></div><p>b", ["T", "a", "b"]),
+        ("<h1>T</h1><p>a<h2>Related posts</h2><p>x<h2>Kommentare (2)</h2><p>y", ["T", "a"]),
+        ("<h1>C</h1><h2>Comments</h2><p>a<h2>Loops</h2><p>b", ["C", "Comments", "a", "Loops", "b"]),
+        ("<h1>T</h1><div><p>Advertisement<p>x</div><p>a<div>Sponsored</div><p>b", ["T", "a", "b"]),
+        ("<h1>Comments</h1><div><p>Advertisement<p>" + "a" * 300, ["Comments", "a" * 300]),
+        ("<table><tr><th class=menu>x<th>a</table>", ["a"]),
         ("<nav>only</nav><footer>furniture</footer>", []),
         ("</div></p>stray<div><div>open<!-- never closed", ["stray", "open"]),
         ("&#" + "9" * 5000 + "; &#xD800;", ["\ufffd \ufffd"]),
@@ -64,7 +70,9 @@ def test_markup_rules_out_furniture(page, expected):
     assert [line.text for line in page_lines(page) if line.eligible] == expected
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", '<a b="', "<!--", "<script>", "</x>", "<p>x", "<b class=ad>", "&#"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<a ", '<a b="', "<!--", "<script>", "</x>", "<p>x", "<b class=ad>", "&#", "<div>Comments"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     start = time.process_time()
     page_lines(piece * 100_000)
@@ -84,6 +92,18 @@ def test_a_template_without_telling_markup_is_deleted_by_the_nearest_page(spark)
     assert_extracts(spark, rows)
 
 
+def test_changing_text_goes_with_the_shared_lines_of_a_box_beside_the_story(spark):
+    draw, rows = random.Random(2), []
+    for number in range(4):
+        title, first, second, offer, remark, note = (prose(draw, words) for words in (4, 60, 60, 6, 9, 5))
+        story = f"<h1>{title}</h1>" + blocks(first, "Print this page", second)
+        page = blocks(blocks("Deal of the day", offer), blocks(story, blocks("Our readers say", remark)), note)
+        rows.append((f"https://a.example/{number}", page, "\n".join([title, first, second, note])))
+        recipe = blocks(f"<h1>{title}</h1>{first}", blocks("Ingredients", second))
+        rows.append((f"https://b.example/{number}", recipe, "\n".join([title, first, second])))
+    assert_extracts(spark, rows)
+
+
 def test_copies_and_quoted_passages_stay(spark, as_if_large):
     long = prose(random.Random(1), 80)
     story = "<article><h1>{}</h1><p>Quoted licence</p><div>Tell a friend</div></article>"

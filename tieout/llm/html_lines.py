@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 FURNITURE, LIKELY_FURNITURE, ARTICLE, MAIN = "furniture", "likely furniture", "article", "main"
 
@@ -21,6 +22,16 @@ _FURNITURE_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar
     social sponsor sponsored subscribe widget""".split()
 )
+# Whole lines by which sites announce comments, adverts and teasers, in English, German, French and Spanish.
+_LABEL = re.compile(
+    r"""(?:\d+\ )?(?:(?:reader\ |user\ )?comments|leave\ a\ (?:comment|reply)|kommentare|commentaires|comentarios
+    |advertisement|sponsored(?:\ content|\ links)?|anzeige|publicité|publicidad
+    |related\ (?:articles|posts|stories)|most\ (?:read|popular)|you\ (?:may|might)\ also\ like
+    )(?:\ \(\d+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# A label that is no heading speaks only for a box with up to this much text, since articles go on after adverts.
+_ADVERT_CHARS = 200
 # Elements that lay out a page, and the further ones that start a new line.
 _BOXES = frozenset("article aside body center dialog div footer form header main menu nav section".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -30,7 +41,7 @@ _BLOCKS = _BOXES | _HEADINGS | frozenset(
 )
 # Elements without content, and the open elements that a start tag ends without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {tag: peers for peers in ({"li"}, {"dd", "dt"}, {"td", "th"}) for tag in peers} | {"tr": {"td", "th", "tr"}}
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -47,12 +58,16 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element with the length of all text in it. ``box`` and ``region`` are the nearest such around it."""
+    """An element with the ``size`` of all text in it, and the place after its last line as ``end``.
+
+    ``box`` and ``region`` are the nearest such around it.
+    """
 
     tag: str
     parent: "Element | None" = None
     meaning: str | None = None
     size: int = 0
+    end: int = 0
     has_headline: bool = False
     is_furniture: bool = False
     box: "Element | None" = None
@@ -74,10 +89,11 @@ def page_lines(html: str) -> list[Line]:
     elements, lines = _parse(html)
     for element in reversed(elements[1:]):
         element.parent.size += element.size
+        element.parent.end = max(element.parent.end, element.end)
         element.parent.has_headline |= element.has_headline
     for element in elements[1:]:
         _inherit(element, elements[0].size)
-    candidates = [line for line in lines if not line.element.is_furniture]
+    candidates = [line for line, marked in zip(lines, _labelled(lines)) if not (marked or line.element.is_furniture)]
     regions = _main_regions(candidates)
     for line in candidates:
         is_menu = line.only_links and not in_article(line.element) and line.element.tag not in _HEADINGS
@@ -100,7 +116,7 @@ def _parse(html: str) -> tuple[list[Element], list[Line]]:
         nonlocal only_links
         if pieces and (text := " ".join("".join(pieces).split())):
             lines.append(Line(text, current, only_links))
-            current.size += len(text)
+            current.size, current.end = current.size + len(text), len(lines)
         pieces.clear()
         only_links = True
 
@@ -169,6 +185,28 @@ def _inherit(element: Element, page_size: int) -> None:
     element.region = element if element.meaning in (ARTICLE, MAIN) and not in_article(parent) else parent.region
 
 
+def _labelled(lines: list[Line]) -> list[bool]:
+    """Whether each line is a label such as "Comments", or follows one in its box.
+
+    A heading with a peer after it in the same box is no label, but one section of a text among others.
+    """
+    ends, next_peer = [0] * len(lines), dict.fromkeys(_HEADINGS, len(lines))
+    for place in reversed(range(len(lines))):
+        line = lines[place]
+        tag, box = line.element.tag, line.element
+        if tag != "h1" and not box.is_furniture and _LABEL.fullmatch(line.text):
+            while box.parent and box.size == len(line.text):
+                box = box.parent
+            if tag in _HEADINGS:
+                ends[place] = box.end if next_peer[tag] >= box.end else 0
+            else:
+                is_advert = box.size <= _ADVERT_CHARS and not box.has_headline and box is not box.region
+                ends[place] = box.end if is_advert and not line.only_links else place + 1
+        elif tag in _HEADINGS and not box.is_furniture:
+            next_peer |= {rank: place for rank in _HEADINGS if rank >= tag}
+    return [place < end for place, end in enumerate(accumulate(ends, max))]
+
+
 def _main_regions(lines: list[Line]) -> set[Element]:
     """The declared article with the headline, or else all articles, or else the main part; none if they are teasers."""
     sizes = Counter()

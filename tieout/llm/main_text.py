@@ -4,9 +4,9 @@ Pages of one host are built from templates, and those with nearly the same path
 addresses of each host are sorted, every page is paired with the nearer of its two neighbours, their text lines are
 aligned by longest common subsequence, and the lines that they share are deleted.
 
-Differencing cannot see furniture that changes from page to page, such as adverts and reader comments, so what the
-markup declares to be furniture goes as well. It would also cut passages that two articles both quote, so a shared
-line stays if it is part of the running text of a declared article.
+Adverts and reader comments change from page to page. They go with the shared lines around them, if their box lies apart
+from the story, or because the markup declares them to be furniture. Differencing would also cut passages that two
+articles both quote, so a shared line stays if it is part of the running text of a declared article.
 
 Only hashes of lines are sorted and paired. The sort is by ranges over all hosts, so a large host spans many tasks.
 """
@@ -14,6 +14,7 @@ Only hashes of lines are sorted and paired. The sort is by ranges over all hosts
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 from os.path import commonprefix
 
 import numpy as np
@@ -24,13 +25,15 @@ from pyspark.sql import functions as F
 
 from tieout.llm.batches import as_struct, per_text, slices
 from tieout.llm.frames import or_empty, packed, unpacked, with_result
-from tieout.llm.html_lines import Line, in_article, page_lines
+from tieout.llm.html_lines import Element, Line, in_article, page_lines
 from tieout.operators.ranking import with_row_index
 from tieout.operators.skew import lookup_join
 from tieout.scratch import stage, stage_outcome
 
 # Templates have few lines this long. A neighbour that shares most of a page's text in such lines is a copy of it.
 PARAGRAPH_CHARS = 200
+# Where no article is declared, the story is the smallest element with the headline and this share of the unshared text.
+STORY_SHARE = 2 / 3
 
 _PLACE = ["host", "address"]
 _PAGE = [*_PLACE, "version"]
@@ -142,10 +145,44 @@ def _without(lines: list[Line], shared: Collection[int]) -> str:
         element = line.element
         return in_article(element) and (element.box is element.region or element.box in own_boxes)
 
-    kept = (line for place, line in enumerate(lines) if line.eligible and (place not in shared or is_quoted(line)))
+    deleted = {*shared, *_template_boxes(lines, shared)}
+    kept = (line for place, line in enumerate(lines) if line.eligible and (place not in deleted or is_quoted(line)))
     return "\n".join(line.text for line in kept)
 
 
+def _template_boxes(lines: list[Line], shared: Collection[int]) -> list[int]:
+    """The places of all lines in the boxes beside the story that hold a shared line, such as "Our readers say"."""
+    if not shared or not (story := _story(lines, shared)):
+        return []
+    # Each element belongs to the outermost one around it that does not also hold the story.
+    outermost = {story: story}
+    element = story
+    while element := element.parent:
+        outermost[element] = None
+    for line in lines:
+        element, inner = line.element, []
+        while element not in outermost:
+            inner.append(element)
+            element = element.parent
+        outermost |= {member: outermost[element] or inner[-1] for member in inner}
+    boxes = {outermost[lines[place].element] for place in shared} - {story, None}
+    return [place for place, line in enumerate(lines) if outermost[line.element] in boxes]
+
+
+def _story(lines: list[Line], shared: Collection[int]) -> Element | None:
+    """The element that holds the article of a page which declares none, if the page has a headline of its own."""
+    own = [line.eligible and place not in shared for place, line in enumerate(lines)]
+    headline = next((line.element for line, is_own in zip(lines, own) if is_own and line.element.tag == "h1"), None)
+    if headline is None or in_article(headline):
+        return None
+    offsets = list(accumulate((len(line.text) for line in lines), initial=0))
+    own_before = dict(zip(offsets, accumulate((len(line.text) * mine for line, mine in zip(lines, own)), initial=0)))
+    story, enough = headline, max(STORY_SHARE * own_before[offsets[-1]], 2 * headline.size)
+    while story.parent and own_before[offsets[story.end]] - own_before[offsets[story.end] - story.size] < enough:
+        story = story.parent
+    return story
+
+
 def _common_lengths(items: Sequence[int], others: Sequence[int]) -> np.ndarray:
     """The length of the longest common subsequence of ``items`` and each beginning of ``others``, by bit vectors."""
     places = defaultdict(list)
