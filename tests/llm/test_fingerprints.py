@@ -24,6 +24,7 @@ from tieout.llm.fingerprints import (
     likeness,
     minus,
     plus,
+    revision_fingerprints,
 )
 
 
@@ -69,6 +70,16 @@ def test_inserting_and_deleting_need_only_the_paragraphs_concerned(spark):
     assert updated == recomputed
 
 
+def test_the_fingerprints_of_a_revision_equal_those_of_its_two_texts(spark):
+    long = "\n".join(map(str, range(2000)))
+    texts = [None, "", " \n", "a\nb\nb\nc", "c\nb\na", "b\nb\nb\né😀 d", long, f"{long[:5000]}\n{'x' * 3_000_000}"]
+    revisions = text_frame(spark, [(old, new) for old in texts for new in texts], ["old", "new"])
+    found = revisions.select(revision_fingerprints("old", "new").alias("both")).select("both.*")
+    plain = list(map(plain_fingerprint, texts))
+    assert_same_rows(found, [(old, new) for old in plain for new in plain])
+    assert found.limit(0).collect() == []
+
+
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     draw = random.Random(0)
     lines = [prose(draw, 8) for _ in range(200)]

@@ -9,7 +9,7 @@ a paragraph is edited, even if that is its only one.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import Words, as_lists, bit_votes, offsets_of, per_text, ranges, scramble
+from tieout.llm.batches import Words, as_lists, as_struct, bit_votes, offsets_of, per_text, ranges, scramble, slices
+from tieout.llm.frames import or_empty
 
 IDENTITY_LANES, LIKENESS_LANES = 32, 128
 LANES = IDENTITY_LANES + LIKENESS_LANES
@@ -34,16 +35,34 @@ def fingerprint(text: Column | str, separator: str = "\n") -> Column:
     A null, empty or blank text has the fingerprint of all zeros. As a function of one value, this treats repeated
     rows alike and touches no other column.
     """
+    return per_text(lambda texts: _vectors(_sums(*_paragraphs(texts, separator))), "array<int>", text)
 
-    def add_up(texts: pa.Array) -> pa.Array:
-        parts = pc.split_pattern(texts, separator)
-        paragraphs = pc.ascii_trim_whitespace(parts.flatten())
-        filled = np.flatnonzero(pc.binary_length(paragraphs))
-        paragraphs, first = paragraphs.take(filled), np.searchsorted(filled, parts.offsets)
-        sums = np.hstack([_identity_sums(paragraphs, first), _likeness_sums(paragraphs, first)])
-        return as_lists(sums.astype(np.int32).ravel(), np.arange(len(texts) + 1) * LANES)
 
-    return per_text(add_up, "array<int>", text)
+def revision_fingerprints(before: Column | str, after: Column | str, separator: str = "\n") -> Column:
+    """The :func:`fingerprint` of two versions of a text, as the struct of ``before`` and ``after``.
+
+    The second is the first without the deleted paragraphs and with the inserted ones, so a paragraph that stays is
+    hashed once, wherever it has moved. A null version is empty.
+    """
+
+    def compare(old: pa.Array, new: pa.Array) -> pa.Array:
+        paragraphs, first = _paragraphs(pa.concat_arrays([old, new]), separator)
+        coded, rows = paragraphs.dictionary_encode(), np.repeat(np.tile(np.arange(len(old)), 2), np.diff(first))
+        keys, key_of = np.unique(rows << 32 | coded.indices.to_numpy(), return_inverse=True)
+        had, has = (np.bincount(side, minlength=len(keys)) for side in np.split(key_of, [first[len(old)]]))
+        first_key, stayed = np.searchsorted(keys, np.arange(len(old) + 1) << 32), np.minimum(had, has)
+        kept, deleted, inserted = (
+            _sums(coded.dictionary.take(np.repeat(keys & 0xFFFFFFFF, times)), offsets_of(times)[first_key])
+            for times in (stayed, had - stayed, has - stayed)
+        )
+        return as_struct(before=_vectors(kept + deleted), after=_vectors(kept + inserted))
+
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for olds, news in batches:
+            for old, new in ((olds[part], news[part]) for part in slices(olds)):
+                yield from (compare(old[rows], new[rows]) for rows in slices(new))
+
+    return F.arrow_udf(run, "struct<before:array<int>,after:array<int>>")(or_empty(before), or_empty(after))
 
 
 def plus(whole: Column | str, inserted: Column | str) -> Column:
@@ -93,6 +112,22 @@ def group_fingerprints(rows: DataFrame, keys: Sequence[str], vector: str = "fing
     return rows.groupBy(*keys).agg(F.array(*sums).alias(vector))
 
 
+def _paragraphs(texts: pa.Array, separator: str) -> tuple[pa.Array, np.ndarray]:
+    """The paragraphs of all texts, and the place of each text's first among them."""
+    parts = pc.split_pattern(texts, separator)
+    paragraphs = pc.ascii_trim_whitespace(parts.flatten())
+    filled = np.flatnonzero(pc.binary_length(paragraphs))
+    return paragraphs.take(filled), np.searchsorted(filled, parts.offsets)
+
+
+def _sums(paragraphs: pa.Array, first: np.ndarray) -> np.ndarray:
+    return np.hstack([_identity_sums(paragraphs, first), _likeness_sums(paragraphs, first)])
+
+
+def _vectors(sums: np.ndarray) -> pa.Array:
+    return as_lists(sums.astype(np.int32).ravel(), np.arange(len(sums) + 1) * LANES)
+
+
 def _identity_sums(paragraphs: pa.Array, first: np.ndarray) -> np.ndarray:
     """The sum of the hashes of each text's paragraphs, which are those from ``first[text]`` to ``first[text + 1]``."""
     sums = np.zeros((len(first) - 1, IDENTITY_LANES), np.int64)
