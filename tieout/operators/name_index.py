@@ -3,7 +3,7 @@
 The entries are a Parquet table bucketed by shard, so a search shuffles only the entries of its other side. Before each
 search the index takes in the names that it lacks. Names that are gone stay in it, and the search drops their pairs, so
 an index is right for any set of names and only cheaper for a familiar one. It is built anew when it has outgrown its
-buckets, holds mostly names that are gone, or consists of too many additions.
+buckets, holds mostly names that are gone, consists of too many additions, or has its entries in an earlier layout.
 
 Entries are written first, and a numbered manifest then says which names they cover. Entries that a stopped job left
 behind find only true pairs, so they do no harm.
@@ -21,9 +21,11 @@ from tieout.filesystem import Folder
 from tieout.operators.segment_index import SHARD, SegmentIndex, with_shard
 from tieout.sizing import MOST_TASKS, cores
 
-# A shard is searched in one piece. With this many names' worth of entries, a task needs about 100 MB for it.
+# A task holds one shard at a time. This many names' worth of entries are about 10 MB.
 NAMES_PER_SHARD = 4_000
 MOST_ADDITIONS, MOST_GROWTH, MOST_STALE_SHARE = 24, 4, 0.5
+# The version of the entries' keys and columns. A manifest that names none is of the first.
+LAYOUT = 2
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,7 @@ class _Edition:
     buckets: int
     names: int = 0
     additions: list[str] = field(default_factory=list)
+    layout: int = 1
 
 
 class NameIndex:
@@ -65,10 +68,10 @@ class NameIndex:
             known = spark.read.schema("form string").parquet(*map(self._folder.path, before.additions))
             missing = names.join(known, "form", "anti")
             new = missing.count()
-        if not before or _is_worn_out(before, count, new):
+        if not before or before.layout != LAYOUT or _is_worn_out(before, count, new):
             # A shard leaves room for as many names of the other side.
             folder, shards = self._folder.fresh_name(f"{part}/edition"), max(2 * count // NAMES_PER_SHARD, cores(spark))
-            edition, missing, new = _Edition(folder, shards, min(shards, MOST_TASKS)), names, count
+            edition, missing, new = _Edition(folder, shards, min(shards, MOST_TASKS), layout=LAYOUT), names, count
 
         entries = with_shard(SegmentIndex(threshold).entries(missing), edition.shards)
         with self._table(edition, entries) as table:

@@ -9,8 +9,9 @@ Segments outnumber edits at some point, and where that first happens (as in Pass
 * the segment before it has at most one edit, so the character in front of that occurrence is one of the last
   two (three, next to one-character segments) in front of the segment.
 
-The key is ``i``, the segment and that character. Three characters are soon crowded, so the entries of a key are never
-paired out. They are shuffled to one task and searched there by a second key: the longer name's length, of which the
+The key is the segment and that character. It leaves ``i`` out, so the shorter name is shuffled once for each offset and
+not for each mix of edits that leads there. Three characters are soon crowded, so the entries of a key are never paired
+out. They are shuffled to one task and searched there by a second key: ``i``, the longer name's length, of which the
 edits spent so far leave a narrow range, and then its ending. In that order neighbours form tight groups, which
 :mod:`~tieout.functions.name_groups` rules out whole, and the more crowded a key is the larger they are.
 
@@ -31,17 +32,23 @@ from pyspark.sql import functions as F
 
 from tieout.functions.name_groups import Letters, NameGroups
 from tieout.functions.similarity import least_ratio
-from tieout.functions.subsequence import pair_scores
+from tieout.functions.subsequence import chunks, pair_scores
 
 # Below this threshold most segments are single characters, which select nothing.
 LOWEST_THRESHOLD = 70
 MOST_ENTRIES_PER_NAME = 700
 SHARD = "shard"
-IS_PROBE = "most is not null"
+IS_PROBE = "start is not null"
 
 # A name's probes grow with the square of the edits that it may have, which limits the length worth indexing.
 _MOST_INSERTED, _LONGEST_PROBE = 16.5, 500
 _ANY_LENGTH = 2**31 - 1
+# The ``start`` of a probe that is keyed by its name's length or ending, and not by the piece at some offset.
+_WHOLE_NAME = -1
+# No segment is this wide.
+_WIDTHS = 16
+# A task searches so many probes at a time.
+_PROBES_AT_ONCE = 1 << 15
 
 
 def most_edits(threshold: int) -> float:
@@ -80,7 +87,10 @@ class SegmentIndex:
         return min(int(_MOST_INSERTED / (1 - self._ratio)), _LONGEST_PROBE)
 
     def entries(self, names: DataFrame) -> DataFrame:
-        """Each name as the longer of a pair, and as probes for one of ``least`` to ``most`` characters."""
+        """Each name's segments, for being the longer of a pair, and its probes, for being the shorter.
+
+        A segment has exactly ``edits`` edits before it. A probe stands at ``start`` after at most that many.
+        """
         names = names.withColumn("length", F.length("form"))
         by_pieces = [self._segments(names), self._probes(names)] if self.longest_probe >= 0 else []
         by_ending = [self._by_ending(names)] if by_pieces and self.ending else []
@@ -101,23 +111,66 @@ class SegmentIndex:
 
     def _search(self, entries: pa.RecordBatch, compared: Accumulator) -> Iterator[pa.RecordBatch]:
         names, name_of = _by_length_and_ending(entries["form"])
-        letters = Letters.of(names)
-        segments, probes, ranges = _ranges(entries, name_of, letters.lengths)
         openings = _codes(pc.utf8_slice_codeunits(names, 0, -(-50 // self._slack)))[name_of]
-        groups, floors = NameGroups(letters[name_of[segments]]), np.full(len(probes), self.threshold, np.int8)
         edits = entries["edits"].to_numpy()
         within, apart = ([_codes(entries[name]) for name in columns] for columns in (self.within, self.apart))
-        for probing, found in groups.candidates(letters[name_of[probes]], ranges, floors):
-            a, b = segments[found], probes[probing]
+        for a, b in self._candidates(entries, names, name_of, compared):
             # Names with the same first segment meet on that one anyway.
-            tests = [(edits[b] == 0) | (openings[a] != openings[b])]
+            tests = [(edits[a] == 0) | (openings[a] != openings[b])]
             tests += [codes[a] == codes[b] for codes in within] + [codes[a] != codes[b] for codes in apart]
             a, b = (side[np.logical_and.reduce(tests)] for side in (a, b))
             longer, shorter = entries.select([*self.within, "form", "side", "edits"]).take(a), names.take(name_of[b])
             scores = pair_scores(longer["form"], shorter)
             pairs = longer.rename_columns({"form": "longer"}).append_column("shorter", shorter)
             yield pairs.append_column("score", pa.array(scores)).filter(scores >= self.threshold)
-        compared.add(groups.compared)
+
+    def _candidates(
+        self, entries: pa.RecordBatch, names: pa.Array, name_of: np.ndarray, compared: Accumulator
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of ``(segments, probes)``, as rows of ``entries``, with all that meet and may reach the threshold.
+
+        A probe wants no name before its own, so two names of one length meet in one direction only.
+        """
+        lengths, edits = pc.utf8_length(names).to_numpy().astype(np.int64), entries["edits"].to_numpy()
+        keys = _codes(entries["key"]).astype(np.int64) * (edits.max() + 1)
+        segments, probes = (np.flatnonzero(rows) for rows in (entries["start"].is_null(), entries["start"].is_valid()))
+        places = (keys[segments] + edits[segments]) * len(names) + name_of[segments]
+        segments, places = segments[np.argsort(places)], np.sort(places)
+        starts = entries["start"].fill_null(0).to_numpy()
+        for part in chunks(probes[np.argsort(keys[probes] * len(names) + name_of[probes])], _PROBES_AT_ONCE):
+            letters = Letters.of(names.take(name_of[part]))
+            rows, spent, least, most = self._mixes(lengths[name_of[part]], starts[part], edits[part])
+            wanted = np.maximum(lengths.searchsorted(least), name_of[part[rows]]), lengths.searchsorted(most, "right")
+            first, end = (places.searchsorted((keys[part[rows]] + spent) * len(names) + name) for name in wanted)
+            for block, asking, ranges in _blocks(first, end):
+                held, seekers = segments[block], rows[asking]
+                groups = NameGroups(Letters.of(names.take(name_of[held])))
+                floors = np.full(len(seekers), self.threshold, np.int8)
+                for probing, found in groups.candidates(letters[seekers], ranges, floors):
+                    yield held[found], part[seekers[probing]]
+                compared.add(groups.compared)
+
+    def _mixes(self, lengths: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """Each affordable mix of edits that lands a segment on a probe.
+
+        The four rows hold the probe, the number of edits, and the least and most characters of the longer name.
+        """
+        ratio, counts, whole = self._ratio, np.arange(allowed.max() + 1), np.flatnonzero(starts == _WHOLE_NAME)
+        # Where each segment lands after deletions only. An insertion in the place of one moves it two further.
+        landings = -(-50 * counts // self._slack) - counts
+        fewest = landings.searchsorted(starts - 2 * (lengths * (1 - ratio)).astype(np.int64))
+        sizes = np.maximum(np.minimum(landings.searchsorted(starts, "right"), allowed + 1) - fewest, 0)
+        rows = np.repeat(np.arange(len(starts)), sizes)
+        edits = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes - fewest, sizes)
+        moved = starts[rows] - landings[edits]
+        rows, edits, inserted = np.compress((moved & 1 == 0) & (moved <= 2 * edits), [rows, edits, moved >> 1], axis=1)
+        length = lengths[rows]
+        least = np.ceil((2 * (edits - inserted) + ratio * length) / (2 - ratio)).astype(np.int64)
+        most = (2 * (length - inserted) / ratio).astype(np.int64) - length
+        affordable = (edits <= most - length + 2 * inserted) & (edits >= length * self.done)
+        longest = lengths[whole] * (2 - ratio) / ratio if ratio > 0 else np.full(len(whole), _ANY_LENGTH)
+        unedited = [whole, np.zeros_like(whole), lengths[whole], longest.astype(np.int64)]
+        return np.concatenate([np.compress(affordable, [rows, edits, least, most], axis=1), unedited], axis=1)
 
     def _segments(self, names: DataFrame) -> DataFrame:
         """Each name's segments, with each character that may precede them."""
@@ -126,55 +179,57 @@ class SegmentIndex:
             names.where(f"length <= {int(self.longest_probe * (2 - ratio) / ratio)}")
             .selectExpr("*", f"explode(sequence(0, int(length * least({2 * (1 - ratio)}D, {self.reach})))) as edits")
             .where(f"edits >= length * {self.done * ratio / (2 - ratio)}D")
-            .selectExpr("*", f"{self._offset('edits')} as start", "null as least", "null as most")
+            .selectExpr("*", f"{self._offset('edits')} as at", f"{self._width('edits')} as width", "null as start")
             .selectExpr("*", f"explode(array_distinct(array({', '.join(map(_before, range(most_back)))}))) as before")
         )
 
     def _probes(self, names: DataFrame) -> DataFrame:
-        """Where a segment lands in each name after each affordable mix of edits."""
+        """The pieces of each name on which a segment can land, each once however many mixes of edits lead there."""
         ratio = self._ratio
-        last = f"least(most - length + 2 * inserted, int(length * double({self.reach})))"
-        least = f"ceil((2 * (edits - inserted) + {ratio}D * length) / {2 - ratio}D)"
+        insertions = f"sequence(0, least(int(length * {1 - ratio}D), edits))"
+        last = f"least(int(2 * (length - inserted) / {ratio}D) - 2 * (length - inserted), edits)"
+        counts = f"sequence(inserted, {last})"
+        counts = f"filter({counts}, spent -> spent >= length * {self.done}D)" if self.done else counts
+        piece = f"({self._offset('spent')} + 2 * inserted - spent) * {_WIDTHS} + {self._width('spent')}"
+        pieces = f"flatten(transform({insertions}, inserted -> transform({counts}, spent -> {piece})))"
         return self._keyed(
             names.where(f"length <= {self.longest_probe}")
-            .selectExpr("*", f"explode(sequence(0, int(length * least({1 - ratio}D, {self.reach})))) as inserted")
-            .selectExpr("*", f"int(2 * (length - inserted) / {ratio}D) - length as most")
-            .selectExpr("*", f"explode(sequence(inserted, {last})) as edits")
-            .where(f"edits >= length * {self.done}D")
-            .selectExpr("*", f"{self._offset('edits')} + 2 * inserted - edits as start", f"{least} as least")
-            .selectExpr("*", f"{_before(0)} as before")
+            .selectExpr("*", f"int(length * double({self.reach})) as edits")
+            .selectExpr("*", f"explode(array_distinct({pieces})) as piece")
+            .selectExpr("*", f"int(piece div {_WIDTHS}) as at", f"piece % {_WIDTHS} as width")
+            .selectExpr("*", "at as start", f"{_before(0)} as before")
         )
 
     def _by_ending(self, names: DataFrame) -> DataFrame:
         """Two entries for each name, keyed by its last characters."""
-        return self._keyed(
-            names.selectExpr("*", "0 as edits", "length as least")
-            .selectExpr("*", f"explode(array(null, length * {(2 - self._ratio) / self._ratio}D)) as most"),
-            f"right(form, {self.ending})",
-        )
+        entries = names.selectExpr("*", "0 as edits", f"explode(array(null, {_WHOLE_NAME})) as start")
+        return self._keyed(entries, f"right(form, {self.ending})")
 
     def _by_length(self, names: DataFrame) -> DataFrame:
         """The entries of names beyond the segments. Their key is the shorter name's length, to a power of two."""
         shrink = max(self._ratio / (2 - self._ratio), 0)
-        most = f"least(length / {shrink}D, {_ANY_LENGTH})" if shrink else _ANY_LENGTH
         own, lowest = (
             f"ceil(log2(greatest(length * {share}D, {self.longest_probe + 1}, 1)))" for share in (1, min(shrink, 1))
         )
         return self._keyed(
             names.where(f"length > {self.longest_probe}")
-            .selectExpr("*", f"explode(sequence({lowest}, {own})) as band", "0 as edits", "length as least")
-            .selectExpr("*", f"explode(if(band = {own}, array(null, {most}), array(null))) as most"),
+            .selectExpr("*", f"explode(sequence({lowest}, {own})) as band", "0 as edits")
+            .selectExpr("*", f"explode(if(band = {own}, array(null, {_WHOLE_NAME}), array(null))) as start"),
             "band",
         )
 
-    def _keyed(self, entries: DataFrame, key: str | None = None) -> DataFrame:
+    def _keyed(self, entries: DataFrame, key: str = "substring(form, at + 1, width), width, before") -> DataFrame:
         """Reduce entries to what the search needs. Beyond either end of a name, pieces are empty text."""
-        key = key or f"substring(form, start + 1, {self._offset('edits + 1')} - {self._offset('edits')}), before, edits"
         return entries.selectExpr(
             f"xxhash64({', '.join([key, f'if({IS_PROBE}, seeks, side)', *self.within])}) as key",
-            *("form", "side", "edits", "int(least) as least", "int(most) as most", *self.within, *self.apart),
+            *("form", "side", "edits", "int(start) as start", *self.within, *self.apart),
         )
 
+    def _width(self, segment: str) -> str:
+        """SQL for the number of characters in a segment."""
+        width, uneven = divmod(50, self._slack)
+        return f"({self._offset(f'{segment} + 1')} - {self._offset(segment)})" if uneven else str(width)
+
     def _offset(self, segment: str) -> str:
         """SQL for where a segment starts. There is about one segment for each edit that the threshold allows."""
         return f"int((({segment}) * 50 + {self._slack - 1}) div {self._slack})"
@@ -189,8 +244,8 @@ class SegmentIndex:
 
 
 def _before(skipped: int) -> str:
-    """SQL for the character in front of ``start``, after skipping some."""
-    return f"if(start > {skipped}, substring(form, start - {skipped}, 1), '')"
+    """SQL for the character in front of the offset ``at``, after skipping some."""
+    return f"if(at > {skipped}, substring(form, at - {skipped}, 1), '')"
 
 
 def _by_length_and_ending(forms: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -201,21 +256,19 @@ def _by_length_and_ending(forms: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary.take(order), np.argsort(order.to_numpy())[coded.indices.to_numpy()]
 
 
-def _ranges(entries: pa.RecordBatch, name_of: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The segments that any probe wants, by key and name; the probes that want any; and the range that each wants.
-
-    A probe wants no name before its own, so two names of one length meet in one direction only.
-    """
-    keys, is_probe = _codes(entries["key"]).astype(np.int64) << 32, np.asarray(entries["most"].is_valid())
-    order = np.argsort(keys + name_of)
-    segments, probes = order[~is_probe[order]], order[is_probe[order]]
-    least, most = (entries[name].take(probes).to_numpy() for name in ("least", "most"))
-    wanted = [np.maximum(np.searchsorted(lengths, least), name_of[probes]), np.searchsorted(lengths, most, "right")]
-    first, end = (np.searchsorted(keys[segments] + name_of[segments], keys[probes] + name) for name in wanted)
-    probes, first, end = (values[end > first] for values in (probes, first, end))
-    covered = np.cumsum(np.bincount(first, minlength=len(order)) - np.bincount(end, minlength=len(order))) > 0
-    earlier = np.cumsum(covered) - covered
-    return segments[covered[: len(segments)]], probes, np.column_stack([earlier[first], earlier[end]])
+def _blocks(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of the segments in any range ``first`` to ``end``, the ranges that reach into each, and their parts."""
+    asking = np.flatnonzero(end > first)
+    if not len(asking):
+        return
+    lowest = first[asking].min()
+    first, end = first[asking] - lowest, end[asking] - lowest
+    covered = np.cumsum(np.bincount(first, minlength=end.max() + 1) - np.bincount(end)) > 0
+    ranges = (np.cumsum(covered) - covered)[np.column_stack([first, end])]
+    for number, block in enumerate(chunks(np.flatnonzero(covered), len(covered))):
+        parts = np.clip(ranges - number * len(covered), 0, len(block))
+        reaching = parts[:, 1] > parts[:, 0]
+        yield lowest + block, asking[reaching], parts[reaching]
 
 
 def _codes(values: pa.Array) -> np.ndarray:
