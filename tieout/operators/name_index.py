@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.filesystem import Folder
-from tieout.operators.segment_index import SHARD, SegmentIndex, with_shard
+from tieout.operators.segment_index import SHARD, SegmentIndex, in_portions, with_shard
 from tieout.sizing import MOST_TASKS, cores
 
 # A task holds one shard at a time. This many names' worth of entries are about 10 MB.
@@ -73,7 +73,7 @@ class NameIndex:
             folder, shards = self._folder.fresh_name(f"{part}/edition"), max(2 * count // NAMES_PER_SHARD, cores(spark))
             edition, missing, new = _Edition(folder, shards, min(shards, MOST_TASKS), layout=LAYOUT), names, count
 
-        entries = with_shard(SegmentIndex(threshold).entries(missing), edition.shards)
+        entries = with_shard(SegmentIndex(threshold).entries(in_portions(missing, new)), edition.shards)
         with self._table(edition, entries) as table:
             if new or edition is not before:
                 entries.repartition(edition.buckets, SHARD).write.insertInto(table)

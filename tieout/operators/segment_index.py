@@ -33,10 +33,12 @@ from pyspark.sql import functions as F
 from tieout.functions.name_groups import Letters, NameGroups
 from tieout.functions.similarity import least_ratio
 from tieout.functions.subsequence import chunks, pair_scores
+from tieout.sizing import task_count
 
 # Below this threshold most segments are single characters, which select nothing.
 LOWEST_THRESHOLD = 70
 MOST_ENTRIES_PER_NAME = 700
+NAMES_PER_PORTION = 40_000
 SHARD = "shard"
 IS_PROBE = "start is not null"
 
@@ -56,6 +58,16 @@ def most_edits(threshold: int) -> float:
     return 2 * (1 - least_ratio(threshold)) / least_ratio(threshold)
 
 
+def in_portions(names: DataFrame, count: int) -> DataFrame:
+    """``count`` names dealt to enough tasks that the entries of each are shuffled without being spilled first.
+
+    Spark sizes tasks by the stored names, which are a few hundred times smaller than their entries.
+    """
+    if count <= NAMES_PER_PORTION:
+        return names
+    return names.repartition(task_count(names.sparkSession, count / NAMES_PER_PORTION), *names.columns)
+
+
 def with_shard(entries: DataFrame, shards: int) -> DataFrame:
     """Add the ``SHARD`` of each entry, which follows from its key."""
     return entries.withColumn(SHARD, F.pmod("key", F.lit(shards)).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.similarity import check_threshold
 from tieout.operators.name_index import NAMES_PER_SHARD, NameIndex, StoredEntries
-from tieout.operators.segment_index import IS_PROBE, MOST_ENTRIES_PER_NAME, SHARD, SegmentIndex, with_shard
+from tieout.operators.segment_index import IS_PROBE, MOST_ENTRIES_PER_NAME, SHARD, SegmentIndex, in_portions, with_shard
 from tieout.operators.skew import (
     CELL,
     ROWS_PER_CELL,
@@ -170,11 +170,14 @@ class NameSearch:
         limit = int(self.names.sparkSession.conf.get(BROADCAST_ENTRIES_SETTING, str(BROADCAST_ENTRIES)))
 
         def of(side: int) -> DataFrame:
-            return stored.entries.drop(SHARD) if stored and side == RIGHT else segments.entries(self.side(side))
+            if stored and side == RIGHT:
+                return stored.entries.drop(SHARD)
+            return segments.entries(in_portions(self.side(side), self.count(side)))
 
         if self.count(few) < min(self.count(many) / _BROADCAST_PAYS_FROM, limit / MOST_ENTRIES_PER_NAME):
             return of(few).union(of(many).join(F.broadcast(of(few).select("key")), "key", "semi")), None
-        return (of(LEFT), stored.entries) if stored else (segments.entries(self.names), None)
+        count = sum(map(self.count, {LEFT, self._right_side}))
+        return (of(LEFT), stored.entries) if stored else (segments.entries(in_portions(self.names, count)), None)
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
