@@ -26,7 +26,7 @@ from tieout.operators.skew import (
 )
 from tieout.operators.tallies import stage_tallied
 from tieout.scratch import stage, stage_measured
-from tieout.sizing import task_count, use_all_cores
+from tieout.sizing import cores, task_count, use_all_cores
 
 LEFT, RIGHT = 0, 1
 # The keys of the smaller side's entries are broadcast if there cannot be more than this many.
@@ -41,6 +41,8 @@ _BROADCAST_PAYS_FROM = 8
 _FAMILY_PAIRS, _FAMILY_SHARE = 5_000_000, 0.005
 # Two entries of a crowded key cost this much on average, where writing one joined row is 1.
 _MEETING_COST = 0.01
+# Cells are small enough for balance when all pairs of names would fill this many for each core.
+_CELLS_PER_CORE = 16
 
 
 class NameSearch:
@@ -142,27 +144,34 @@ class NameSearch:
         """Bring the entries of each key together. Stored ones stay in their buckets, unless their key is hot."""
         moving, resting = self._entries(segments, stored)
         entries, searches = moving if resting is None else moving.union(resting.drop(SHARD)), []
+        shards = sum(self._counts) // NAMES_PER_SHARD
         if self._name_pairs * _MEETING_COST > (most_rows := rows_per_cell(entries)):
             grids = self._hot_keys(segments, stored)
             if cells := cell_count(grids):
-                sides = (by_hot_keys(side, "key", grids, "semi") for side in _probes_and_segments(entries))
-                hot = (side.select(*entries.columns, CELL) for side in assign_cells(*sides, "key", grids))
-                searches.append(_dealt(reduce(DataFrame.union, hot), cells * most_rows // ROWS_PER_CELL, CELL))
-                moving = by_hot_keys(moving, "key", grids, "anti")
-                resting = None if resting is None else by_hot_keys(resting, "key", grids, "anti")
+                hot_shards = cells * most_rows // ROWS_PER_CELL
+                if resting is None:
+                    return segments.matches(_dealt(_in_cells(entries, grids), shards + hot_shards, CELL), self.compared)
+                searches.append(_dealt(_in_cells(by_hot_keys(entries, "key", grids, "semi"), grids), hot_shards, CELL))
+                moving, resting = (by_hot_keys(side, "key", grids, "anti") for side in (moving, resting))
         if resting is None:
-            searches.append(_dealt(moving, sum(self._counts) // NAMES_PER_SHARD))
+            searches.append(_dealt(moving, shards))
         else:
             searches.append(resting.union(with_shard(moving, stored.shards).repartition(stored.buckets, SHARD)))
-        return reduce(DataFrame.union, (segments.matches(shards, self.compared) for shards in searches))
+        return reduce(DataFrame.union, (segments.matches(dealt, self.compared) for dealt in searches))
 
     def _hot_keys(self, segments: SegmentIndex, stored: StoredEntries | None) -> DataFrame:
-        """The grids of the crowded keys. Names are sampled first, so that only a few have their entries built twice."""
-        share = sample_share(self.names, _MEETING_COST)
+        """The grids of the crowded keys. Names are sampled first, so that only a few have their entries built twice.
+
+        A grid copies its entries, so with cells of one size the shuffle would grow with the square of the names. The
+        cells grow with the names instead, until they have as many rows as a task may get.
+        """
+        cells = _CELLS_PER_CORE * cores(self.names.sparkSession)
+        cost = min(_MEETING_COST, cells * ROWS_PER_CELL / self._name_pairs)
+        share = sample_share(self.names, cost)
         entries = segments.entries((self.side(LEFT) if stored else self.names).sample(fraction=share, seed=0))
         if stored:
             entries = entries.union(stored.entries.drop(SHARD).sample(fraction=share, seed=0))
-        return hot_key_grids(*_probes_and_segments(entries), "key", _MEETING_COST, sampled=True)
+        return hot_key_grids(*_probes_and_segments(entries), "key", cost, sampled=True)
 
     def _entries(self, segments: SegmentIndex, stored: StoredEntries | None) -> tuple[DataFrame, DataFrame | None]:
         """The entries to shuffle, and those that need not be. Of many names, only those that meet a few are kept."""
@@ -189,6 +198,11 @@ def _probes_and_segments(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return entries.where(IS_PROBE), entries.where(f"not {IS_PROBE}")
 
 
+def _in_cells(entries: DataFrame, grids: DataFrame) -> DataFrame:
+    sides = assign_cells(*_probes_and_segments(entries), "key", grids)
+    return reduce(DataFrame.union, (side.select(*entries.columns, CELL) for side in sides))
+
+
 def _dealt(entries: DataFrame, shards: int, *cell: str) -> DataFrame:
     """The task count is explicit because adaptive execution would merge these small but busy partitions."""
     tasks = task_count(entries.sparkSession, shards)
