@@ -49,8 +49,8 @@ _ANY_LENGTH = 2**31 - 1
 _WHOLE_NAME = -1
 # No segment is this wide.
 _WIDTHS = 16
-# A task searches so many probes at a time.
-_PROBES_AT_ONCE = 1 << 15
+# A task searches so many entries at a time, so that a crowded key does not add to its working memory.
+_PROBES_AT_ONCE, _SEGMENTS_AT_ONCE = 1 << 15, 1 << 14
 
 
 def most_edits(threshold: int) -> float:
@@ -277,8 +277,8 @@ def _blocks(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np
     first, end = first[asking] - lowest, end[asking] - lowest
     covered = np.cumsum(np.bincount(first, minlength=end.max() + 1) - np.bincount(end)) > 0
     ranges = (np.cumsum(covered) - covered)[np.column_stack([first, end])]
-    for number, block in enumerate(chunks(np.flatnonzero(covered), len(covered))):
-        parts = np.clip(ranges - number * len(covered), 0, len(block))
+    for number, block in enumerate(chunks(np.flatnonzero(covered), _SEGMENTS_AT_ONCE)):
+        parts = np.clip(ranges - number * _SEGMENTS_AT_ONCE, 0, len(block))
         reaching = parts[:, 1] > parts[:, 0]
         yield lowest + block, asking[reaching], parts[reaching]
 
