@@ -39,7 +39,7 @@ def equi_join(
     ``on`` lists shared column names, or maps left names to right names. ``tasks`` deals the keys to that many tasks,
     where Spark would broadcast a side or merge partitions because they are small until they are joined.
     """
-    keys = _key_pairs(on)
+    keys = key_pairs(on)
     shared = {name: f"_right_{name}" for name, other in keys.items() if name == other}
     right = right.withColumnsRenamed(shared)
     ours, theirs = [F.col(name) for name in keys], [F.col(shared.get(name, name)) for name in keys.values()]
@@ -62,7 +62,7 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
     if not nulls_match and _is_even(left, right, on):
-        fan_out = max(tallies_of(right).heaviest(_key_pairs(on).values()), 1)
+        fan_out = max(tallies_of(right).heaviest(key_pairs(on).values()), 1)
         return tallied_like(left, equi_join(left, right, on, how), fan_out)
     spark, right = left.sparkSession, _matchable(right, on, nulls_match)
     loads = _key_loads(left, right, on)
@@ -83,7 +83,7 @@ def lookup_join(
     join beyond that limit too.
     """
     if how in ("semi", "anti"):
-        table = table.select(*_key_pairs(on).values()).distinct()
+        table = table.select(*key_pairs(on).values()).distinct()
     elif how not in ("inner", "left"):
         raise ValueError(f"a lookup is inner, left, semi or anti, not {how}")
     if fits_broadcast(table):
@@ -100,7 +100,7 @@ def lookup_join(
 
 def with_presence(df: DataFrame, other: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add the column ``flag``: whether the row's key occurs in ``other``. A null key never does."""
-    keys = _key_pairs(on)
+    keys = key_pairs(on)
     present = other.select(*keys.values()).distinct().toDF(*keys).withColumn(flag, F.lit(True))
     return lookup_join(df, present, list(keys), "left").withColumn(flag, F.isnotnull(flag))
 
@@ -128,7 +128,7 @@ def assign_cells(left: DataFrame, right: DataFrame, on: Keys, grids: DataFrame)
     A row's place follows from its content, so a task that is run again sends it to the same cells. Exact
     copies of a row therefore stay together: remove or count them before the join.
     """
-    keys = _key_pairs(on)
+    keys = key_pairs(on)
     grids = broadcast_if_small(grids)
     height, width = F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
 
@@ -162,7 +162,7 @@ def rows_per_cell(df: DataFrame) -> int:
 
 def _is_even(left: DataFrame, right: DataFrame, on: Keys) -> bool:
     """Whether the tallies of both sides show that no key needs a grid, and that the join needs no more tasks."""
-    keys, most_rows = _key_pairs(on), rows_per_cell(left)
+    keys, most_rows = key_pairs(on), rows_per_cell(left)
     ours, theirs = tallies_of(left), tallies_of(right)
     if not ours or not theirs or max(ours.heaviest(keys), theirs.heaviest(keys.values())) > most_rows:
         return False
@@ -176,7 +176,7 @@ def _most_pairs(df: DataFrame, pair_cost: float) -> int:
 
 def _key_loads(left: DataFrame, right: DataFrame, on: Keys, pair_cost: float = 1.0, sampled: bool = False) -> DataFrame:
     """Each sampled key with its estimated ``lefts`` and ``rights``, and the grid that they need."""
-    keys, most_rows = _key_pairs(on), rows_per_cell(left)
+    keys, most_rows = key_pairs(on), rows_per_cell(left)
     most_pairs, fraction = _most_pairs(left, pair_cost), sample_share(left, pair_cost)
     square_side = isqrt(most_pairs)
 
@@ -213,7 +213,7 @@ def _join_in_cells(
     left: DataFrame, right: DataFrame, on: Keys, how: str, grids: DataFrame, join: Callable[..., DataFrame]
 ) -> DataFrame:
     left, right = assign_cells(left, right, on, grids)
-    joined = join(left, right.withColumnRenamed(CELL, "_met"), {**_key_pairs(on), CELL: "_met"}, how)
+    joined = join(left, right.withColumnRenamed(CELL, "_met"), {**key_pairs(on), CELL: "_met"}, how)
     if how == "left":
         # A left row that was copied to several cells has a match, even if one of those cells is empty.
         joined = joined.where("_met is not null or not _copied")
@@ -226,10 +226,11 @@ def _row_hash(df: DataFrame) -> Column:
 
 
 def _matchable(right: DataFrame, on: Keys, nulls_match: bool) -> DataFrame:
-    return right if nulls_match else right.where(reduce(and_, map(F.isnotnull, _key_pairs(on).values())))
+    return right if nulls_match else right.where(reduce(and_, map(F.isnotnull, key_pairs(on).values())))
 
 
-def _key_pairs(on: Keys) -> dict[str, str]:
+def key_pairs(on: Keys) -> dict[str, str]:
+    """The right column for each left column of a join's keys."""
     if isinstance(on, Mapping):
         return dict(on)
     return {name: name for name in ([on] if isinstance(on, str) else on)}

@@ -13,11 +13,12 @@ from tieout.operators.best_names import leading_pairs
 from tieout.operators.changes import latest_per_key, table_changes, with_gapless_numbers
 from tieout.operators.name_index import NameIndex
 from tieout.operators.ranking import INDEX
+from tieout.operators.sifting import sifted, sifted_join
 from tieout.operators.skew import lookup_join, with_presence
 from tieout.plans.accounts import CRM_ACCOUNT, CRM_GRAIN, KEY_RULES, USAGE_ACCOUNT, match_accounts
 from tieout.plans.contacts import CRM_CONTACT, USAGE_CONTACT, crm_contacts, match_contacts
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS
-from tieout.scratch import stage, temporary_stages
+from tieout.scratch import stage, stage_if_large, temporary_stages
 from tieout.sources.layouts import CRM
 from tieout.sources.results import Merge, Result
 
@@ -94,7 +95,7 @@ def _newer_edits(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def _versions(stored: DataFrame, edits: DataFrame) -> DataFrame:
     """Each row that exists ``before`` or ``after`` the edits, with those two flags."""
     return (
-        stored.join(edits.selectExpr("row_id", "false as after"), "row_id", "left")
+        sifted_join(stored, edits.selectExpr("row_id", "false as after"), "row_id", "left")
         .withColumns({"before": F.lit(True), "after": F.isnull("after")})
         .unionByName(edits.selectExpr("*", "false as before", "true as after"))
         .where("not removed")
@@ -126,9 +127,11 @@ def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int,
 def _rematch_contacts(contacts: DataFrame, versions: DataFrame) -> Merge:
     """Match again the contacts with an e-mail that an edited row had or has now."""
     edited = stage(versions.where("before != after").select("contact_email").distinct(), "edited-emails")
-    stale = stage(lookup_join(contacts, edited, {"usage_contact_email": "contact_email"}, "semi"), "stale-contacts")
-    remaining = crm_contacts(lookup_join(versions.where("after"), edited, "contact_email", "semi"))
-    fresh = match_contacts(stale.select(*USAGE_CONTACT).distinct(), remaining)
+    email = {"usage_contact_email": "contact_email"}
+    stale = stage(lookup_join(sifted(contacts, edited, email), edited, email, "semi"), "stale-contacts")
+    holders = lookup_join(sifted(versions.where("after"), edited, "contact_email"), edited, "contact_email", "semi")
+    sides = stale.select(*USAGE_CONTACT).distinct(), crm_contacts(holders)
+    fresh = match_contacts(*(stage_if_large(side, "edited-contacts") for side in sides))
     return _merge(contacts, stale, fresh, [*USAGE_CONTACT, *CRM_CONTACT])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tieout.concurrency import together
 from tieout.filesystem import Folder
 from tieout.operators.changes import DELETED, latest_per_key
-from tieout.operators.skew import equi_join
+from tieout.operators.sifting import sifted_join
 from tieout.sources.formats import FORMATS
 
 # A table is rewritten when it consists of this many appends and merges.
@@ -144,7 +144,7 @@ class Result:
         merge_schema = StructType(list(schema)).add(DELETED, "boolean").add(_VERSION, "long")
         merged = self.spark.read.schema(merge_schema).parquet(*(self.path(f"{_MERGES}/{m}") for m in table.merges))
         current = latest_per_key(merged, table.key, [_VERSION]) if len(table.merges) > 1 else merged
-        untouched = equi_join(stored, merged.select(*table.key), table.key, "anti", nulls_match=True)
+        untouched = sifted_join(stored, merged.select(*table.key), table.key, "anti", nulls_match=True)
         return untouched.unionByName(_without_deleted(current).drop(_VERSION))
 
     def _write(self, name: str, df: DataFrame, file_format: str = "parquet", place: str = _DRAFTS) -> str:
