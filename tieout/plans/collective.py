@@ -7,7 +7,7 @@ account gets the one that most of its identified people belong to. Matches are o
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.concurrency import together
@@ -16,6 +16,7 @@ from tieout.functions.text import blank_to_null, fingerprint, normalize_name
 from tieout.operators.cascade import NO_RULE, RULE, Rule, cascade_join
 from tieout.operators.ranking import top_per_group
 from tieout.operators.shaping import prefixed
+from tieout.operators.sifting import sifted
 from tieout.operators.skew import lookup_join
 from tieout.plans.eligibility import kept_roles
 from tieout.plans.people import crm_full_name, with_person_keys
@@ -28,6 +29,7 @@ LONE_VOTE_SCORE = 50
 
 _COMPANY = ["account_id", "company_name", "license_key"]
 _CONTACT = ["contact_name", "contact_email"]
+_OUTCOME = ["crm_account_id", "crm_row_id", "evidence", "step"]
 
 
 def resolve_collectively(usage: DataFrame, roles: DataFrame, crm: DataFrame) -> DataFrame:
@@ -68,10 +70,10 @@ def _crm_people(crm: DataFrame) -> DataFrame:
     return stage(keyed.select(F.col("account_id").alias("crm_account_id"), form, *columns), "crm-people")
 
 
-def _sole_accounts(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that point to exactly one account. The others are no evidence."""
-    spans = rows.groupBy(key).agg(F.min("crm_account_id"), F.max("crm_account_id")).toDF(key, "crm_account_id", "last")
-    return spans.where("crm_account_id = last").drop("last")
+def _sole_accounts(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The values of ``key`` that point to exactly one account, with any ``aggregates``. The others are no evidence."""
+    span = F.min("crm_account_id").alias("crm_account_id"), F.max("crm_account_id").alias("last")
+    return rows.groupBy(key).agg(*span, *aggregates).where("crm_account_id = last").drop("last")
 
 
 def _first_rows(known: DataFrame, *keys: str) -> DataFrame:
@@ -88,17 +90,22 @@ def _accounts_by_key(companies: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _people_by_email(mentions: DataFrame, known: DataFrame) -> DataFrame:
-    own_addresses = lookup_join(_first_rows(known, "address"), _sole_accounts(known, "address"), "address", "semi")
+    """Each side of a rule is read for its hot keys and again for the join, so large ones are staged."""
+    own_addresses = _sole_accounts(known, "address", F.min("row_id").alias("crm_row_id"))
+    namesakes = _first_rows(known, "address", "name_key")
     rules = [
-        Rule("address_and_name", _first_rows(known, "address", "name_key"), ["address", "name_key"]),
-        Rule("address", own_addresses, "address"),
+        Rule("address_and_name", stage_if_large(namesakes, "namesakes"), ["address", "name_key"]),
+        Rule("address", stage_if_large(own_addresses, "own-addresses"), "address"),
     ]
-    matched = cascade_join(mentions.select("person", "address", "name_key").distinct(), rules)
+    persons = mentions.where("address is not null").select("person", "address", "name_key").distinct()
+    matched = cascade_join(stage_if_large(persons, "persons"), rules)
     return _first_matches(matched, "person", "crm_account_id", "crm_row_id")
 
 
 def _people_within(mentions: DataFrame, accounts: DataFrame, known: DataFrame) -> DataFrame:
-    placed = stage_if_large(lookup_join(mentions, accounts.select("company", "crm_account_id"), "company"), "placed")
+    mentions = sifted(mentions.select("company", "person", "name_key", "address"), accounts, "company")
+    placed = lookup_join(mentions, accounts.select("company", "crm_account_id"), "company")
+    placed, known = stage_if_large(placed.drop("company"), "placed"), sifted(known, accounts, "crm_account_id")
     by_name, by_address = (
         lookup_join(placed, _first_rows(known, key), ["crm_account_id", key]).select(
             "person", "crm_account_id", "crm_row_id", F.lit(evidence).alias("evidence")
@@ -111,9 +118,12 @@ def _people_within(mentions: DataFrame, accounts: DataFrame, known: DataFrame) -
 def _accounts_by_vote(companies: DataFrame, mentions: DataFrame, people: DataFrame, known: DataFrame) -> DataFrame:
     """Each person known at just one account votes for it, and so does a company name that just one account has."""
     companies = companies.select("company", blank_to_null(normalize_name("company_name")).alias("form"))
-    staff = lookup_join(mentions.select("company", "person").distinct(), companies, "company")
-    by_people = lookup_join(stage_if_large(staff, "staff"), _sole_accounts(people, "person"), "person")
-    by_name = lookup_join(companies, _sole_accounts(known, "crm_form"), {"form": "crm_form"})
+    companies = stage(companies, "open-companies")
+    staff = sifted(mentions.select("company", "person"), companies, "company").distinct()
+    staff = stage_if_large(lookup_join(staff, companies, "company"), "staff")
+    by_people = lookup_join(staff, _sole_accounts(sifted(people, staff, "person"), "person"), "person")
+    namesakes = sifted(known, companies, {"crm_form": "form"})
+    by_name = lookup_join(companies, _sole_accounts(namesakes, "crm_form"), {"form": "crm_form"})
     majorities = (
         by_people.unionByName(by_name, allowMissingColumns=True)
         .groupBy("company", "form", "crm_account_id")
@@ -134,16 +144,19 @@ def _accounts_by_vote(companies: DataFrame, mentions: DataFrame, people: DataFra
 
 def _report(companies: DataFrame, mentions: DataFrame, accounts: DataFrame, people: DataFrame) -> DataFrame:
     """A contact is shown in its company's account if it is known there, else in the only account that knows it."""
+    mentions = mentions.drop("address", "name_key")
     placed = lookup_join(mentions, accounts.selectExpr("company", "crm_account_id as home"), "company", "left")
+    # A person has one row for each account, so at a sole account these are the values of that row.
+    only_rows = _sole_accounts(people, "person", *(F.min(name).alias(name) for name in _OUTCOME[1:]))
     rules = [
         Rule("home", people, {"person": "person", "home": "crm_account_id"}),
-        Rule("elsewhere", lookup_join(people, _sole_accounts(people, "person"), "person", "semi"), "person"),
+        Rule("elsewhere", stage_if_large(only_rows, "sole-people"), "person"),
     ]
+    placed = stage_if_large(placed.drop("company"), "placed")
     contacts = cascade_join(placed, rules).withColumn("entity", F.lit("contact"))
     rows = companies.join(accounts, "company", "left").withColumn("entity", F.lit("account"))
-    outcome = ["crm_account_id", "crm_row_id", "evidence", "step"]
     return (
         rows.unionByName(contacts, allowMissingColumns=True)
-        .select("entity", *_COMPANY, *_CONTACT, *outcome)
-        .toDF("entity", *prefixed("usage", [*_COMPANY, *_CONTACT]), *outcome)
+        .select("entity", *_COMPANY, *_CONTACT, *_OUTCOME)
+        .toDF("entity", *prefixed("usage", [*_COMPANY, *_CONTACT]), *_OUTCOME)
     )
