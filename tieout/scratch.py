@@ -50,7 +50,7 @@ def stage(df: DataFrame, label: str, reader: SparkSession | None = None) -> Data
     folder = shared_folder(df.sparkSession)
     name = folder.fresh_name(f"tieout-stages/{label}")
     try:
-        df.write.parquet(folder.path(name))
+        df.write.option("compression", "zstd").parquet(folder.path(name))
     finally:
         if scope := _scope.get():
             scope.callback(folder.discard, name)
