@@ -13,6 +13,8 @@ from tieout.sizing import fits_broadcast
 
 # Spark hands a list of up to this many values to Parquet one by one. A longer list skips hardly any page.
 LISTED_KEYS_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+# So many rows of a batch mostly show that it has too many keys, which spares shuffling them all.
+_GLANCE = 2_000
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:
@@ -23,19 +25,24 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
 def concerning(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``stored`` whose ``key``, null included, occurs in ``batch``, and for a large batch the others."""
     most = int(stored.sparkSession.conf.get(LISTED_KEYS_SETTING))
-    keys = [row[0] for row in batch.select(key).distinct().take(most + 1)]
+    first_rows = batch.select(key).take(_GLANCE)
+    keys = list(dict.fromkeys(row[0] for row in first_rows))
+    if len(first_rows) == _GLANCE and len(keys) <= most:
+        keys = [row[0] for row in batch.select(key).distinct().take(most + 1)]
     if len(keys) > most:
         return stored
     is_listed = F.col(key).isin([value for value in keys if value is not None])
     return stored.where(is_listed | F.isnull(key) if None in keys else is_listed)
 
 
-def unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of the staged ``batch`` that equal no row of ``stored`` in the batch's columns. Nulls are equal.
+def unseen(batch: DataFrame, stored: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of ``batch`` that equal no row of ``stored`` in the batch's columns. Nulls are equal.
 
-    While the batch is within the session's broadcast limit, only stored rows that it repeats are shuffled.
+    Each side is shuffled once. While the batch is within the session's broadcast limit, only stored rows that it
+    repeats are. A batch that is not staged should come with ``keys``, a stored table that has all its ``key`` values.
     """
-    earlier = concerning(stored, batch, key).select(*batch.columns)
+    earlier = concerning(stored, batch if keys is None else keys, key).select(*batch.columns)
     if fits_broadcast(batch):
         earlier = equi_join(earlier, F.broadcast(batch), batch.columns, "semi", nulls_match=True)
-    return equi_join(batch, earlier.distinct(), batch.columns, "anti", nulls_match=True)
+    rows = batch.withColumn("_is_new", F.lit(True)).union(earlier.withColumn("_is_new", F.lit(False)))
+    return rows.groupBy(*batch.columns).agg(F.every("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")

@@ -19,6 +19,7 @@ from tieout.plans.eligibility import is_kept_role, kept_roles
 from tieout.plans.incremental import merges_for, name_index_of
 from tieout.plans.reconciliation import ACCOUNTS, CONTACTS
 from tieout.scratch import stage, stage_if_large
+from tieout.sizing import fits_broadcast
 from tieout.sources.layouts import ROLES, USAGE
 from tieout.sources.results import Append, Result
 from tieout.streaming.history import clustered, concerning, unseen
@@ -85,9 +86,13 @@ def append_matched_contacts(
 
     def changes(batch: DataFrame) -> dict[str, Append]:
         eligible = lookup_join(batch, kept, "license_key").select(*contacts.USAGE_GRAIN, "user_role")
-        new = eligible.toDF(*contacts.USAGE_CONTACT).distinct()
-        if CONTACTS in result.names:
-            new = unseen(stage(new, "arrivals"), result.read(CONTACTS), email)
+        arrivals = eligible.toDF(*contacts.USAGE_CONTACT)
+        if CONTACTS not in result.names:
+            new = arrivals.distinct()
+        elif fits_broadcast(batch):
+            new = unseen(stage(arrivals, "arrivals"), result.read(CONTACTS), email)
+        else:
+            new = unseen(arrivals, result.read(CONTACTS), email, batch.withColumnRenamed("contact_email", email))
         matched = contacts.match_contacts(stage_tallied(new, "contacts", [email]), known)
         return {CONTACTS: Append(clustered(stage_if_large(matched, "matched-contacts"), email))}
 

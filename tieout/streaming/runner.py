@@ -1,18 +1,20 @@
 """Feeding streams from stored tables, and landing their batches in a result exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.scratch import stage, temporary_stages
-from tieout.sizing import cores, input_splits, is_local
+from tieout.sizing import cores, input_splits, is_local, is_small
 from tieout.sources.results import Append, Merge, Result
 
 REPLAY_BATCHES = 3
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_FILE = "spark.sql.files.maxRecordsPerFile"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -22,13 +24,19 @@ def replay(table: DataFrame, result: Result, name: str, batches: int = REPLAY_BA
     """Feed a stored table to a streaming job in ``batches`` batches, to backfill ``result``.
 
     A batch is made of whole files, so the rows are first laid out as even files under ``name``. They are kept
-    beside the result, and a replay that was stopped goes on with the same files.
+    beside the result, and a replay that was stopped goes on with the same files. A large table is cut into files as it
+    is read, without a shuffle.
     """
     spark = table.sparkSession
     feeds = Result(spark, f"{result.location}/_replay")
-    files_per_batch = input_splits(table)
     if name not in feeds.names:
-        feeds.save({name: table.repartition(batches * files_per_batch)}, keep_others=True)
+        files = batches * input_splits(table)
+        if is_small(table):
+            feeds.save({name: table.repartition(files)}, keep_others=True)
+        else:
+            with _settings(spark, {_ROWS_PER_FILE: ceil(table.count() / files)}):
+                feeds.save({name: table}, keep_others=True)
+    files_per_batch = max(ceil(len(feeds.read(name).inputFiles()) / batches), 1)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(feeds.path(name))
 
@@ -64,18 +72,23 @@ def start_updates(
         )
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for the state of a query started inside, which takes a copy of them. The session's own are restored.
 
     Rows count however late they come, so no watermark bounds the state. Unless the session has chosen a store, it
     goes to RocksDB, where it can outgrow memory.
     """
-    own = {key: spark.conf.get(key, None) for key in (_STATE_STORE, _CHANGELOG, _PARTITIONS)}
+    defaults = {_STATE_STORE: _ROCKS_DB, _CHANGELOG: "true"}
+    chosen = {key: spark.conf.get(key, None) or default for key, default in defaults.items()}
+    return _settings(spark, {**chosen, _PARTITIONS: _state_partitions(spark)})
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    own = {key: spark.conf.get(key, None) for key in settings}
     try:
-        spark.conf.set(_STATE_STORE, own[_STATE_STORE] or _ROCKS_DB)
-        spark.conf.set(_CHANGELOG, own[_CHANGELOG] or "true")
-        spark.conf.set(_PARTITIONS, _state_partitions(spark))
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
         for key, value in own.items():
