@@ -13,6 +13,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from tieout.concurrency import together
 from tieout.filesystem import Folder
 from tieout.operators.changes import DELETED, latest_per_key
+from tieout.operators.key_order import in_key_order, order_of
 from tieout.operators.sifting import sifted_join
 from tieout.sources.formats import FORMATS
 
@@ -33,6 +35,9 @@ _OWN_FILES = "v[0-9]*-part-*"
 # Globs cannot negate, so this spells out the names that do not start with a v and the nine digits of a version.
 _OTHER_FILES = "{[^v]*," + ",".join(f"v{'[0-9]' * digits}{{,[^0-9]*}}" for digits in range(9)) + "}"
 
+# A task reads several files in a row, so a table that is stored in key order must be sorted again to be rewritten.
+_stored_orders: WeakKeyDictionary[DataFrame, str | None] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Append:
@@ -56,6 +61,7 @@ class _Table:
     writes: list[str] = field(default_factory=list)
     merges: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    order: str | None = None
 
 
 class Result:
@@ -91,7 +97,9 @@ class Result:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now, with all its merges. The frame is valid until the table is rewritten."""
-        return self._read(name, self._tables[name])
+        rows = self._read(name, self._tables[name])
+        _stored_orders[rows] = self._tables[name].order
+        return rows
 
     def path(self, name: str) -> str:
         """The folder in which other tools find the table. It shows merges once they are compacted."""
@@ -156,8 +164,10 @@ class Result:
         return write
 
     def _write_table(self, name: str, df: DataFrame, file_format: str = "parquet") -> _Table:
+        if order := _stored_orders.get(df):
+            df = in_key_order(df, order)
         df = FORMATS[file_format].prepare(df)
-        return _Table(df.schema.jsonValue(), file_format, [self._write(name, df, file_format)])
+        return _Table(df.schema.jsonValue(), file_format, [self._write(name, df, file_format)], order=order_of(df))
 
     def _write_change(self, name: str, change: Append | Merge) -> _Table:
         table, rows = self._tables.get(name), change.rows
@@ -171,7 +181,7 @@ class Result:
 
         key = list(change.key) if isinstance(change, Merge) else []
         if len(table.writes) + len(table.merges) >= MOST_WRITES or (table.merges and key != table.key):
-            table = self._write_table(name, self._read(name, table))
+            table = self._write_table(name, self.read(name))
         if isinstance(change, Append):
             return replace(table, writes=[*table.writes, self._write(name, rows)])
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)

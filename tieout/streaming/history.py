@@ -8,6 +8,7 @@ with many keys would touch most pages anyway, and scans the table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.operators.key_order import in_key_order
 from tieout.operators.skew import equi_join
 from tieout.sizing import fits_broadcast
 
@@ -19,7 +20,7 @@ _GLANCE = 2_000
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` in the order to append them in, with a hot key spread over many files. They are read twice."""
-    return rows.repartitionByRange(key, F.xxhash64(*rows.columns)).sortWithinPartitions(key)
+    return in_key_order(rows, key)
 
 
 def concerning(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
