@@ -150,7 +150,7 @@ class NameGroups:
     def __init__(self, names: Letters, fan_out: int = SMALLEST_GROUP):
         kinds = np.searchsorted(WIDTHS[:-1], names.lengths)
         members = {WIDTHS[kind]: np.flatnonzero(kinds == kind) for kind in np.unique(kinds)}
-        self._trees = {GroupTree(names[rows].outlines(width), fan_out): rows for width, rows in members.items()}
+        self._trees = {self._tree(names[rows], width, fan_out): rows for width, rows in members.items()}
 
     @property
     def compared(self) -> int:
@@ -169,6 +169,9 @@ class NameGroups:
         batches = merge(*starmap(walk, self._trees.items()), key=itemgetter(0), reverse=True)
         return ((rows, names) for _, rows, names in batches if len(rows))
 
+    def _tree(self, names: Letters, width: int, fan_out: int) -> GroupTree:
+        return GroupTree(names.outlines(width), fan_out)
+
 
 class _Level:
     """Consecutive ``members`` in ``groups`` of ``fan_out``. The members of a group lie side by side in memory."""

@@ -2,13 +2,15 @@
 
 Without a threshold no piece of a name is sure to survive, so there is no key to join on. The targets are sorted by
 length and ending and cut into tiles, each with an outline that bounds the score of all its names. A seeker first
-visits the tile in which it would stand itself, and its ``k``-th score there is its floor. It is then sent only to the
-tiles whose bound reaches that floor. Within a tile, groups are opened in the order of their bounds while the floor
-rises, and the rest stay shut. The search is exact.
+visits the tile in which it would stand itself. There, groups are opened in the order of their bounds, and its ``k``-th
+score so far is its floor. It is then sent only to the tiles whose bound reaches that floor: first to the near ones,
+which raise the floor further, and then to the rest. A seeker that brings a floor is held against a tile by
+:mod:`~tieout.functions.name_lanes`. The search is exact.
 """
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cached_property
 from math import ceil
 
 import numpy as np
@@ -18,16 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.name_groups import CLASSES, GroupTree, Letters, NameGroups, Outlines
+from tieout.functions.name_lanes import NameLanes
 from tieout.functions.subsequence import chunks, pair_scores
 from tieout.operators.ranking import top_per_group
-from tieout.scratch import stage
+from tieout.scratch import restage, stage
 from tieout.sizing import cores, task_count
 
 NAMES_PER_TILE = 16_384
 # Beyond this many tiles they grow instead. That bounds their outlines, which are broadcast, to about 20 MB.
 MOST_TILES = 32_768
 
-_OUTLINE_WIDTH, _SEEKERS_PER_TASK = 64, 8_192
+_OUTLINE_WIDTH, _SEEKERS_PER_TASK, _VISITS_PER_TASK = 64, 65_536, 2_000_000
+# This share of all tiles, on either side of a seeker's own, is near it.
+_NEAR_SHARE = 0.1
 # Weak floors rule out few large groups, and many small ones side by side are bounded at half the cost.
 _FAN_OUT = 16
 # Seekers are taken in such numbers that at most this many of their pairs can wait for a lower bar.
@@ -51,17 +56,29 @@ class NameTiles:
         self.visits, self.compared = 0, spark.sparkContext.accumulator(0)
 
     def nearest(self, seekers: DataFrame, k: int) -> DataFrame:
-        """``(left_form, right_form, score)`` with the ``k`` best for each of the distinct, stored ``left_form``.
-
-        There may be up to ``k`` more, which are weaker.
-        """
-        home = self._home(_place("left_form"))
-        near = self._search(seekers.select("left_form", F.lit(0).alias("floor"), home.alias("tile")), k)
-        if self.tiles < 2:
-            return near.drop("rank")
-        floors = near.groupBy("left_form").agg(F.expr(f"max(if(rank = {k}, score, 0)) as floor"))
-        visits = floors.withColumn("home", home).withColumn("tile", F.explode(self._within_reach("left_form", "floor")))
-        return near.union(self._search(visits.where("tile != home").drop("home"), k)).drop("rank")
+        """``(left_form, right_form, score)`` with the ``k`` best for each of the distinct, stored ``left_form``."""
+
+        def leading(hits: DataFrame) -> DataFrame:
+            return top_per_group(hits, ["left_form"], [F.desc("score"), "order"], k).drop("rank")
+
+        home, earlier = self._home(_place("left_form")), self.visits
+        at_home = seekers.select("left_form", F.lit(0).alias("floor"), home.alias("tile"))
+        best = stage(leading(self._search(at_home, k)), "nearest")
+        # Spark sizes tasks by the seekers, each of which turns into a visit to most tiles.
+        tasks = task_count(seekers.sparkSession, (self.visits - earlier) * self.tiles / _VISITS_PER_TASK)
+        near = int(self.tiles * _NEAR_SHARE)
+        distances = [f"between 1 and {near}", f"> {near}"] if near else ["> 0"]
+        for distance in distances if self.tiles > 1 else []:
+            visits = (
+                best.groupBy("left_form")
+                .agg(F.expr(f"if(count(*) = {k}, min(score), 0) as floor"))
+                .repartition(tasks, "left_form")
+                .withColumn("home", home)
+                .withColumn("tile", F.explode(self._within_reach("left_form", "floor")))
+                .where(f"abs(tile - home) {distance}")
+            )
+            best = restage(best, leading(best.union(self._search(visits.drop("home"), k))), "nearest")
+        return best.drop("order")
 
     def _home(self, place: Column) -> Column:
         outlines = self._outlines
@@ -106,17 +123,18 @@ class NameTiles:
 
         def search(lefts: pa.Table, rights: pa.Table) -> pa.Table:
             tile = _Tile(rights)
-            parts = chunks(np.argsort(pc.utf8_length(lefts["left_form"])), _MOST_WAITING // max(len(rights), 1))
-            hits = [tile.best(lefts.take(part), k) for part in parts]
-            compared.add(tile.groups.compared)
-            return pa.concat_tables(hits or [tile.best(lefts, k)])
+            floorless, floored = (lefts.filter(test(lefts["floor"], 0)) for test in (pc.equal, pc.greater))
+            parts = chunks(np.argsort(pc.utf8_length(floorless["left_form"])), _MOST_WAITING // max(len(rights), 1))
+            hits = [tile.best(floorless.take(part), k) for part in parts]
+            hits.append(tile.best(floored.take(pc.sort_indices(pc.utf8_reverse(floored["left_form"]))), k))
+            compared.add(tile.compared)
+            return pa.concat_tables(hits)
 
         tasks = task_count(spark, int(copies.sum()))
         task = F.pmod("cell", F.lit(tasks)).cast("int")
         lefts, rights = (side.withColumn("task", task).repartitionById(tasks, "task") for side in (seekers, names))
         schema = names.selectExpr("right_form as left_form", "right_form", "order", "0 as score").schema
-        hits = lefts.groupBy("task", "cell").cogroup(rights.groupBy("task", "cell")).applyInArrow(search, schema)
-        return stage(top_per_group(hits, ["left_form"], [F.desc("score"), "order"], k).drop("order"), "nearest")
+        return lefts.groupBy("task", "cell").cogroup(rights.groupBy("task", "cell")).applyInArrow(search, schema)
 
 
 class _Tile:
@@ -125,13 +143,13 @@ class _Tile:
     def __init__(self, rows: pa.Table):
         self._rows = rows.sort_by("place").select(["right_form", "order"])
         self._forms, self._ranks = self._rows["right_form"].combine_chunks(), np.argsort(_by_order(self._rows))
-        self.groups = NameGroups(Letters.of(self._forms), _FAN_OUT)
+        self._letters, self.compared = Letters.of(self._forms), 0
 
     def best(self, seekers: pa.Table, k: int) -> pa.Table:
         """The ``k`` best names from its ``floor`` up for each ``left_form``. Each wave of hits raises the floors."""
         forms, floors = seekers["left_form"].combine_chunks(), seekers["floor"].to_numpy().astype(np.int8)
-        best, ranges = np.zeros((3, 0), np.int64), _everything(len(forms), len(self._forms))
-        for rows, found in self.groups.candidates(Letters.of(forms), ranges, floors, best_first=True):
+        best, search = np.zeros((3, 0), np.int64), self._in_lanes if floors.any() else self._best_first
+        for rows, found in search(Letters.of(forms), floors):
             scores = pair_scores(forms.take(rows), self._forms.take(found))
             best = np.concatenate([best, np.compress(scores >= floors[rows], [rows, found, scores], axis=1)], axis=1)
             rows, _, scores = best = best[:, np.lexsort((self._ranks[best[1]], -best[2], best[0]))]
@@ -141,6 +159,22 @@ class _Tile:
         hits = self._rows.take(found).append_column("score", pa.array(scores, pa.int32()))
         return hits.add_column(0, "left_form", forms.take(rows))
 
+    @cached_property
+    def _groups(self) -> NameGroups:
+        return NameGroups(self._letters, _FAN_OUT)
+
+    def _best_first(self, seekers: Letters, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        earlier = self._groups.compared
+        yield from self._groups.candidates(seekers, _everything(len(floors), len(self._forms)), floors, best_first=True)
+        self.compared += self._groups.compared - earlier
+
+    def _in_lanes(self, seekers: Letters, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        order = np.argsort(self._letters.lengths, kind="stable")
+        lanes = NameLanes(self._letters[order])
+        for rows, found in lanes.candidates(seekers, _everything(len(floors), len(order)), floors):
+            yield rows, order[found]
+        self.compared += lanes.compared
+
 
 def _by_order(names: pa.Table) -> np.ndarray:
     """The rows in ascending ``order``, which may be a nested struct, with nulls first as Spark has them."""
