@@ -4,12 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.test_name_joins import distinct_forms, relatives
+from tests.test_name_joins import distinct_forms, forms, relatives
+from tests.test_name_memory import one_shard
 from tieout.functions import name_groups, name_lanes
 from tieout.functions.name_groups import Letters
 from tieout.functions.name_lanes import NameLanes
 from tieout.functions.subsequence import pair_scores
 from tieout.operators.name_tiles import _Tile
+from tieout.operators.segment_index import SegmentIndex
 
 
 @pytest.fixture
@@ -54,3 +56,22 @@ def test_seekers_with_a_floor_open_few_groups_of_a_tile(larger_exports, opened):
     order = [("left_form", "ascending"), ("order", "ascending")]
     assert found.sort_by(order).equals(expected.sort_by(order))
     assert sum(opened) < 0.15 * len(left) * len(right)
+
+
+def test_the_probes_of_a_crowded_key_open_few_groups(spark, larger_exports, opened, monkeypatch):
+    left, right = (
+        forms(spark, {"zz" + name[-22:] for name in distinct_forms(larger_exports, table) if len(name) >= 22})
+        for table in ("usage_export", "crm_export")
+    )
+    index = SegmentIndex(75, reach=0)
+    shard = one_shard(index, left, right)
+
+    def search() -> tuple[set, int]:
+        opened.clear()
+        batches = index._search(shard, spark.sparkContext.accumulator(0))
+        return {tuple(row.values()) for batch in batches for row in batch.to_pylist()}, sum(opened)
+
+    found, in_crowds = search()
+    monkeypatch.setattr(name_lanes, "_CROWD_PAIRS", 1 << 60)
+    expected, one_by_one = search()
+    assert found == expected and 0 < in_crowds < 0.5 * one_by_one
