@@ -53,6 +53,8 @@ _WHOLE_NAME = -1
 _WIDTHS = 16
 # A task searches so many entries at a time, so that a crowded key does not add to its working memory.
 _PROBES_AT_ONCE, _SEGMENTS_AT_ONCE = 1 << 15, 1 << 14
+# It copies and sorts the names of at most this many probes, and as many segments, at a time.
+_ENTRIES_PER_SLICE = 1 << 17
 
 # Gets the pairs that a task finds in one shard, and gives those that are to leave it.
 Keep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -120,13 +122,20 @@ class SegmentIndex:
         segment and the ``score``. The number of comparisons is added to ``compared``.
         """
         schema = entries.selectExpr(*self.within, "form as longer", "side", "edits", "form as shorter", "0 as score")
+        per_slice = _ENTRIES_PER_SLICE
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return keep(self._search(pa.concat_batches(list(batches)), compared))
+            return keep(self._search(pa.Table.from_batches(list(batches)), compared, per_slice))
 
         return entries.groupBy(SHARD).applyInArrow(search, schema.schema)
 
-    def _search(self, entries: pa.RecordBatch, compared: Accumulator) -> Iterator[pa.RecordBatch]:
+    def _search(
+        self, shard: pa.Table | pa.RecordBatch, compared: Accumulator, per_slice: int = _ENTRIES_PER_SLICE
+    ) -> Iterator[pa.RecordBatch]:
+        for entries in _slices(pa.table(shard), per_slice):
+            yield from self._search_slice(entries, compared)
+
+    def _search_slice(self, entries: pa.RecordBatch, compared: Accumulator) -> Iterator[pa.RecordBatch]:
         names, name_of = _by_length_and_ending(entries["form"])
         openings = _codes(pc.utf8_slice_codeunits(names, 0, -(-50 // self._slack)))[name_of]
         edits = entries["edits"].to_numpy()
@@ -273,6 +282,22 @@ def _by_length_and_ending(forms: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary.take(order), np.argsort(order.to_numpy())[coded.indices.to_numpy()]
 
 
+def _slices(entries: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
+    """At most ``size`` probes and ``size`` segments at a time. Each probe comes once with each segment of its key."""
+    keys, is_probe = entries["key"].to_numpy(), entries["start"].is_valid().to_numpy()
+    probes, segments = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+    probes = probes[np.argsort(keys[probes])]
+    # Segments with the same edits before them stay together, so that a cut leaves their groups as tight as they were.
+    segments = segments[np.lexsort((entries["edits"].to_numpy()[segments], keys[segments]))]
+    held = keys[segments]
+    for own in chunks(probes, size):
+        met = segments[held.searchsorted(keys[own[0]]) : held.searchsorted(keys[own[-1]], "right")]
+        for others in chunks(met, size):
+            chosen = np.zeros(len(entries), bool)
+            chosen[own] = chosen[others] = True
+            yield pa.concat_batches(entries.filter(chosen).to_batches())
+
+
 def _blocks(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of the segments in any range ``first`` to ``end``, the ranges that reach into each, and their parts."""
     asking = np.flatnonzero(end > first)
