@@ -1,15 +1,20 @@
 """Pairs that can take no place stay in the task that finds them, so those that move grow only with the names."""
 
 import random
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
 
-from tests.comparing import multiset
+from tests.comparing import assert_matches_sql, multiset
+from tests.samples import write_tables
 from tests.test_name_joins import all_pairs, forms
+from tests.test_queries import QUERIES, SQL
 from tieout.functions import leading
+from tieout.operators import similar_names
 from tieout.operators.best_names import leading_pairs
 from tieout.operators.name_index import NameIndex
+from tieout.operators.tallies import stage_tallied
 
 
 def branches(seed: int, count: int) -> list[str]:
@@ -50,3 +55,25 @@ def test_names_that_have_left_an_index_take_no_places(spark, tmp_path):
     leading_pairs(forms(spark, left), forms(spark, left + right), 75, 1, index=index)
     found = leading_pairs(forms(spark, left), forms(spark, right), 75, 1, index=index)
     assert unbeaten(all_pairs(left, right, 75), 1) <= set(multiset(found))
+
+
+@pytest.mark.parametrize("name", ["threshold_sweep"])
+def test_a_query_stages_few_of_all_similar_pairs(spark, tmp_path, monkeypatch, name):
+    left, right, staged = branches(1, 4), branches(2, 200), []
+    edit = {"change_type": "delete", "changed_at": datetime(2025, 7, 1, tzinfo=UTC)}
+    tables = {
+        "usage_export": [{"row_id": at, "company_name": own, "license_key": "K"} for at, own in enumerate(left)],
+        "role_export": [{"license_key": "K", "user_role": "Admin"}],
+        "crm_export": [{"row_id": at, "account_id": str(at), "company_name": own} for at, own in enumerate(right)],
+        "crm_changes": [{**edit, "change_id": at, "row_id": at} for at in range(0, len(right), 5)],
+    }
+    folder = write_tables(tmp_path, tables)
+
+    def recording(*arguments):
+        pairs = stage_tallied(*arguments)
+        staged.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similar_names, "stage_tallied", recording)
+    assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+    assert 0 < max(staged) < len(all_pairs(left, right, 75)) / 3
