@@ -57,7 +57,7 @@ def test_names_that_have_left_an_index_take_no_places(spark, tmp_path):
     assert unbeaten(all_pairs(left, right, 75), 1) <= set(multiset(found))
 
 
-@pytest.mark.parametrize("name", ["threshold_sweep"])
+@pytest.mark.parametrize("name", ["threshold_sweep", "reconciliation_diff"])
 def test_a_query_stages_few_of_all_similar_pairs(spark, tmp_path, monkeypatch, name):
     left, right, staged = branches(1, 4), branches(2, 200), []
     edit = {"change_type": "delete", "changed_at": datetime(2025, 7, 1, tzinfo=UTC)}
