@@ -11,6 +11,7 @@ from tieout.functions.similarity import DEFAULT_THRESHOLD
 from tieout.functions.text import normalize_name
 from tieout.operators.best_names import leading_pairs
 from tieout.operators.changes import latest_per_key, table_changes, with_gapless_numbers
+from tieout.operators.fuzzy_join import TOP_PLACES
 from tieout.operators.name_index import NameIndex
 from tieout.operators.ranking import INDEX
 from tieout.operators.sifting import sifted, sifted_join
@@ -113,7 +114,7 @@ def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int,
     by_name = ~F.col("match_account_id") & ~F.col("match_license_key")
     flagged = accounts.withColumn("form", F.when(by_name, normalize_name("usage_company_name")))
     near = leading_pairs(flagged, moved.select(normalize_name("crm_company_name").alias("form")), threshold, k=1)
-    flagged = with_presence(flagged, near, {"form": "left_form"}, "name_changed")
+    flagged = with_presence(flagged, _contested_names(flagged, near), {"form": "left_form"}, "name_changed")
     for key in KEY_RULES:
         flagged = with_presence(flagged, came_or_went, {f"usage_{key}": f"crm_{key}"}, f"{key}_changed")
     affected = "account_id_changed or license_key_changed and not match_account_id or name_changed"
@@ -124,6 +125,23 @@ def _rematch_accounts(accounts: DataFrame, versions: DataFrame, threshold: int,
     return _merge(accounts, stale, fresh, [*USAGE_ACCOUNT, *CRM_ACCOUNT])
 
 
+def _contested_names(accounts: DataFrame, near: DataFrame) -> DataFrame:
+    """The ``left_form`` of those ``near`` pairs that score enough to have held a place, or to take one.
+
+    An account that has filled its places is untouched by names below its weakest hit. The larger the CRM, the more
+    accounts have some such name among the changed ones.
+    """
+    floors = (
+        accounts.where("form is not null")
+        .groupBy(*USAGE_ACCOUNT, F.col("form").alias("left_form"))
+        .agg(F.expr(f"if(count(*) >= {TOP_PLACES}, min(match_fuzzy_ratio), 0) as floor"))
+        .select("left_form", "floor")
+    )
+    scores = floors.unionByName(near.select("left_form", "score"), allowMissingColumns=True)
+    contested = scores.groupBy("left_form").agg(F.expr("max(score) >= min(floor) as contested")).where("contested")
+    return stage(contested.select("left_form"), "contested-names")
+
+
 def _rematch_contacts(contacts: DataFrame, versions: DataFrame) -> Merge:
     """Match again the contacts with an e-mail that an edited row had or has now."""
     edited = stage(versions.where("before != after").select("contact_email").distinct(), "edited-emails")
