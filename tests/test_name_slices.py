@@ -4,9 +4,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.test_name_joins import all_pairs, forms, relatives
 from tests.test_name_memory import one_shard
+from tests.test_queries import QUERIES, SQL
 from tieout.operators import segment_index
 from tieout.operators.segment_index import SegmentIndex
 from tieout.operators.similar_names import LEFT, similar_pairs
@@ -28,3 +29,15 @@ def test_no_pair_is_lost_between_slices(spark, monkeypatch, threshold):
     left, right = relatives(1), relatives(2)
     found = similar_pairs(forms(spark, left), forms(spark, right), threshold)
     assert_same_rows(found, all_pairs(left, right, threshold))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_account_ids",
+    ],
+)
+def test_a_query_has_the_same_rows_in_small_slices(spark, awkward_exports, monkeypatch, name):
+    expected = run_sql(SQL[name], awkward_exports)[1] if SQL[name] else QUERIES[name](spark, awkward_exports).collect()
+    monkeypatch.setattr(segment_index, "_ENTRIES_PER_SLICE", 23)
+    assert_same_rows(QUERIES[name](spark, awkward_exports), expected)
