@@ -35,6 +35,7 @@ def test_no_pair_is_lost_between_slices(spark, monkeypatch, threshold):
     "name",
     [
         "backfill_account_ids",
+        "unmatched_crm_accounts",
     ],
 )
 def test_a_query_has_the_same_rows_in_small_slices(spark, awkward_exports, monkeypatch, name):
