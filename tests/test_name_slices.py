@@ -38,6 +38,7 @@ def test_no_pair_is_lost_between_slices(spark, monkeypatch, threshold):
         "unmatched_crm_accounts",
         "one_to_one_name_assignment",
         "propose_new_crm_accounts",
+        "license_crosswalk",
     ],
 )
 def test_a_query_has_the_same_rows_in_small_slices(spark, awkward_exports, monkeypatch, name):
