@@ -77,3 +77,13 @@ def test_a_query_stages_few_of_all_similar_pairs(spark, tmp_path, monkeypatch, n
     monkeypatch.setattr(similar_names, "stage_tallied", recording)
     assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
     assert 0 < max(staged) < len(all_pairs(left, right, 75)) / 3
+
+
+@pytest.mark.parametrize("threshold", [70, 75])
+def test_pairs_that_lose_to_those_of_other_tasks_are_not_staged(spark, either_size, threshold):
+    draw = random.Random(0)
+    left, right = (
+        sorted({"".join(draw.choices("abcdefgh", k=8)) + " technologies" for _ in range(count)}) for count in (15, 300)
+    )
+    found = leading_pairs(forms(spark, left), forms(spark, right), threshold, 3)
+    assert sorted(map(tuple, found.collect())) == sorted(unbeaten(all_pairs(left, right, threshold), 3))
