@@ -22,7 +22,7 @@ are keyed by their length alone, and left to the second key and the groups.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.name_groups import Letters
 from tieout.functions.name_lanes import NameLanes
+from tieout.functions.packs import PACK, packed, unpacked
 from tieout.functions.similarity import least_ratio
 from tieout.functions.subsequence import chunks, pair_scores
 from tieout.sizing import task_count
@@ -115,18 +116,24 @@ class SegmentIndex:
         by_ending = [self._by_ending(names)] if by_pieces and self.ending else []
         return reduce(DataFrame.union, [*by_pieces, *by_ending, self._by_length(names)])
 
-    def matches(self, entries: DataFrame, compared: Accumulator, keep: Keep = iter) -> DataFrame:
+    def matches(self, entries: DataFrame, compared: Accumulator, keep: Keep = iter, tasks: int = 0) -> DataFrame:
         """The pairs from the threshold up within each ``SHARD``, some more than once. They leave it in small batches.
 
         The result has the ``within`` columns, ``longer``, that name's ``side``, ``shorter``, the ``edits`` before the
-        segment and the ``score``. The number of comparisons is added to ``compared``.
+        segment and the ``score``. The number of comparisons is added to ``compared``. Entries whose shards are not
+        together yet need a number of ``tasks``, to which they are dealt in packs.
         """
         schema = entries.selectExpr(*self.within, "form as longer", "side", "edits", "form as shorter", "0 as score")
         per_slice = _ENTRIES_PER_SLICE
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if tasks:
+                batches = (unpacked(pack, "form") for batch in batches for pack in batch[PACK].to_pylist())
             return keep(self._search(pa.Table.from_batches(list(batches)), compared, per_slice))
 
+        if tasks:
+            packs = partial(packed, group=SHARD, name="form", order=["key", "edits", "start"])
+            entries = entries.mapInArrow(packs, f"{SHARD} int, {PACK} binary").repartitionById(tasks, SHARD)
         return entries.groupBy(SHARD).applyInArrow(search, schema.schema)
 
     def _search(

@@ -4,7 +4,7 @@ The inputs have a column ``form`` with the text to compare. Repeats are removed
 same whether it is on one row or on a third of them. Null names match nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial, reduce
 
 import pyarrow as pa
@@ -163,20 +163,21 @@ class NameSearch:
         moving, resting = self._entries(segments, stored)
         entries, searches = moving if resting is None else moving.union(resting.drop(SHARD)), []
         shards = sum(self._counts) // NAMES_PER_SHARD
+        search = partial(segments.matches, compared=self.compared, keep=keep)
         if self._name_pairs * _MEETING_COST > (most_rows := rows_per_cell(entries)):
             grids = self._hot_keys(segments, stored)
             if cells := cell_count(grids):
                 hot_shards = cells * most_rows // ROWS_PER_CELL
                 if resting is None:
-                    dealt = _dealt(_in_cells(entries, grids), shards + hot_shards, CELL)
-                    return segments.matches(dealt, self.compared, keep)
-                searches.append(_dealt(_in_cells(by_hot_keys(entries, "key", grids, "semi"), grids), hot_shards, CELL))
+                    return _dealt(search, _in_cells(entries, grids), shards + hot_shards, CELL)
+                hot = by_hot_keys(entries, "key", grids, "semi")
+                searches.append(_dealt(search, _in_cells(hot, grids), hot_shards, CELL))
                 moving, resting = (by_hot_keys(side, "key", grids, "anti") for side in (moving, resting))
         if resting is None:
-            searches.append(_dealt(moving, shards))
+            searches.append(_dealt(search, moving, shards))
         else:
-            searches.append(resting.union(with_shard(moving, stored.shards).repartition(stored.buckets, SHARD)))
-        return reduce(DataFrame.union, (segments.matches(dealt, self.compared, keep) for dealt in searches))
+            searches.append(search(resting.union(with_shard(moving, stored.shards).repartition(stored.buckets, SHARD))))
+        return reduce(DataFrame.union, searches)
 
     def _hot_keys(self, segments: SegmentIndex, stored: StoredEntries | None) -> DataFrame:
         """The grids of the crowded keys. Names are sampled first, so that only a few have their entries built twice.
@@ -241,8 +242,8 @@ def _in_cells(entries: DataFrame, grids: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (side.select(*entries.columns, CELL) for side in sides))
 
 
-def _dealt(entries: DataFrame, shards: int, *cell: str) -> DataFrame:
+def _dealt(search: Callable[..., DataFrame], entries: DataFrame, shards: int, *cell: str) -> DataFrame:
     """The task count is explicit because adaptive execution would merge these small but busy partitions."""
     tasks = task_count(entries.sparkSession, shards)
     entries = entries.withColumn("key", F.xxhash64("key", *cell)).drop(*cell) if cell else entries
-    return with_shard(entries, max(shards, tasks)).repartitionById(tasks, SHARD)
+    return search(with_shard(entries, max(shards, tasks)), tasks=tasks)
