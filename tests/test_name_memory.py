@@ -41,3 +41,18 @@ def test_no_pair_is_lost_between_blocks(spark, monkeypatch, threshold):
         for row in batch.to_pylist()
     }
     assert found == set(all_pairs(left, right, threshold))
+
+
+def test_more_long_names_take_hardly_more_working_memory(spark):
+    index, peaks = SegmentIndex(75), []
+    for count in (2_000, 8_000):
+        crowd = spark.range(count).selectExpr("repeat(sha(string(id)), 7) as form")
+        shard = one_shard(index, forms(spark, [crowd.first().form[:-1]]), crowd)
+        tracemalloc.start()
+        try:
+            found = sum(map(len, index._search(shard, spark.sparkContext.accumulator(0))))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+        assert found == 1
+    assert peaks[1] < 1.5 * peaks[0]

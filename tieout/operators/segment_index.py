@@ -31,7 +31,7 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.name_groups import Letters
+from tieout.functions.name_groups import WIDTHS, Letters
 from tieout.functions.name_lanes import NameLanes
 from tieout.functions.packs import PACK, packed, unpacked
 from tieout.functions.similarity import least_ratio
@@ -52,7 +52,8 @@ _ANY_LENGTH = 2**31 - 1
 _WHOLE_NAME = -1
 # No segment is this wide.
 _WIDTHS = 16
-# A task searches so many entries at a time, so that a crowded key does not add to its working memory.
+# A task searches so many entries at a time, so that a crowded key does not add to its working memory. The entry of
+# a long name counts several times.
 _PROBES_AT_ONCE, _SEGMENTS_AT_ONCE = 1 << 15, 1 << 14
 # It copies and sorts the names of at most this many probes, and as many segments, at a time.
 _ENTRIES_PER_SLICE = 1 << 17
@@ -170,12 +171,13 @@ class SegmentIndex:
         places = (keys[segments] + edits[segments]) * len(names) + name_of[segments]
         segments, places = segments[np.argsort(places)], np.sort(places)
         starts = entries["start"].fill_null(0).to_numpy()
-        for part in chunks(probes[np.argsort(keys[probes] * len(names) + name_of[probes])], _PROBES_AT_ONCE):
+        probes, weights = probes[np.argsort(keys[probes] * len(names) + name_of[probes])], _weights(lengths)
+        for part in _portions(probes, weights[name_of[probes]], _PROBES_AT_ONCE):
             letters = Letters.of(names.take(name_of[part]))
             rows, spent, least, most = self._mixes(lengths[name_of[part]], starts[part], edits[part])
             wanted = np.maximum(lengths.searchsorted(least), name_of[part[rows]]), lengths.searchsorted(most, "right")
             first, end = (places.searchsorted((keys[part[rows]] + spent) * len(names) + name) for name in wanted)
-            for block, asking, ranges in _blocks(first, end):
+            for block, asking, ranges in _blocks(first, end, weights[name_of[segments]]):
                 held, seekers = segments[block], rows[asking]
                 groups = NameLanes(Letters.of(names.take(name_of[held])))
                 floors = np.full(len(seekers), self.threshold, np.int8)
@@ -305,7 +307,22 @@ def _slices(entries: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
             yield pa.concat_batches(entries.filter(chosen).to_batches())
 
 
-def _blocks(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _weights(lengths: np.ndarray) -> np.ndarray:
+    """How many short names take the memory of each name, whose outline has the next of the ``WIDTHS``."""
+    widths = np.take(WIDTHS, np.searchsorted(WIDTHS[:-1], lengths))
+    return (np.maximum(widths, lengths) // WIDTHS[0]).astype(np.int32)
+
+
+def _portions(rows: np.ndarray, weights: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Consecutive parts of ``rows`` that weigh at most ``most``, unless they are a single row."""
+    totals, start = np.cumsum(weights), 0
+    while start < len(rows):
+        end = max(totals.searchsorted(totals[start] - weights[start] + most, "right"), start + 1)
+        yield rows[start:end]
+        start = end
+
+
+def _blocks(first: np.ndarray, end: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Blocks of the segments in any range ``first`` to ``end``, the ranges that reach into each, and their parts."""
     asking = np.flatnonzero(end > first)
     if not len(asking):
@@ -314,10 +331,11 @@ def _blocks(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np
     first, end = first[asking] - lowest, end[asking] - lowest
     covered = np.cumsum(np.bincount(first, minlength=end.max() + 1) - np.bincount(end)) > 0
     ranges = (np.cumsum(covered) - covered)[np.column_stack([first, end])]
-    for number, block in enumerate(chunks(np.flatnonzero(covered), _SEGMENTS_AT_ONCE)):
-        parts = np.clip(ranges - number * _SEGMENTS_AT_ONCE, 0, len(block))
+    wanted = lowest + np.flatnonzero(covered)
+    for block in _portions(wanted, weights[wanted], _SEGMENTS_AT_ONCE):
+        parts = np.clip(ranges - wanted.searchsorted(block[0]), 0, len(block))
         reaching = parts[:, 1] > parts[:, 0]
-        yield lowest + block, asking[reaching], parts[reaching]
+        yield block, asking[reaching], parts[reaching]
 
 
 def _codes(values: pa.Array) -> np.ndarray:
