@@ -8,6 +8,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.test_name_joins import all_pairs, forms, relatives
 from tests.test_name_memory import one_shard
 from tests.test_queries import QUERIES, SQL
+from tieout.functions.packs import Packs, packed
 from tieout.operators import segment_index
 from tieout.operators.segment_index import SegmentIndex
 from tieout.operators.similar_names import LEFT, similar_pairs
@@ -45,3 +46,15 @@ def test_a_query_has_the_same_rows_in_small_slices(spark, awkward_exports, monke
     expected = run_sql(SQL[name], awkward_exports)[1] if SQL[name] else QUERIES[name](spark, awkward_exports).collect()
     monkeypatch.setattr(segment_index, "_ENTRIES_PER_SLICE", 23)
     assert_same_rows(QUERIES[name](spark, awkward_exports), expected)
+
+
+def test_a_shard_stays_packed_while_it_is_searched(spark):
+    index, crowd = SegmentIndex(75, reach=0), spark.range(600_000).selectExpr("'zz' || left(sha(string(id)), 28) form")
+    shard = one_shard(index, forms(spark, [crowd.first().form[:-1]]), crowd)
+    shard = shard.filter(pc.field("start").is_valid() == (pc.field("side") == LEFT))
+    batches = pa.table(shard).append_column("group", pa.repeat(0, len(shard))).to_batches(10_000)
+    packs = Packs((pack for batch in batches for pack in packed([batch], "group", "form", ["key"])), "form")
+    before = pa.total_allocated_bytes()
+    found = index._search(packs, spark.sparkContext.accumulator(0))
+    [extra] = [pa.total_allocated_bytes() - before for batch in found for _ in range(len(batch))]
+    assert extra < shard.nbytes / 2

@@ -44,6 +44,17 @@ def unpacked(pack: bytes, name: str) -> pa.RecordBatch:
     return rows.set_column(rows.schema.get_field_index(name), name, names)
 
 
+class Packs:
+    """The rows of ``batches`` of packs. They stay packed, and are unpacked anew for each pass over them."""
+
+    def __init__(self, batches: Iterable[pa.RecordBatch], name: str):
+        self._packs, self._name = [pack for batch in batches for pack in batch[PACK].to_pylist()], name
+
+    def to_batches(self) -> Iterator[pa.RecordBatch]:
+        """One pass, as over a table."""
+        return (unpacked(pack, self._name) for pack in self._packs)
+
+
 def _packs(held: list[pa.RecordBatch], group: str, name: str, order: Sequence[str]) -> pa.RecordBatch:
     """This empties ``held``, so that its rows are not kept twice."""
     rows = pa.concat_batches(held)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.name_groups import WIDTHS, Letters
 from tieout.functions.name_lanes import NameLanes
-from tieout.functions.packs import PACK, packed, unpacked
+from tieout.functions.packs import PACK, Packs, packed
 from tieout.functions.similarity import least_ratio
 from tieout.functions.subsequence import chunks, pair_scores
 from tieout.sizing import task_count
@@ -128,9 +128,8 @@ class SegmentIndex:
         per_slice = _ENTRIES_PER_SLICE
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if tasks:
-                batches = (unpacked(pack, "form") for batch in batches for pack in batch[PACK].to_pylist())
-            return keep(self._search(pa.Table.from_batches(list(batches)), compared, per_slice))
+            shard = Packs(batches, "form") if tasks else pa.Table.from_batches(list(batches))
+            return keep(self._search(shard, compared, per_slice))
 
         if tasks:
             packs = partial(packed, group=SHARD, name="form", order=["key", "edits", "start"])
@@ -138,9 +137,9 @@ class SegmentIndex:
         return entries.groupBy(SHARD).applyInArrow(search, schema.schema)
 
     def _search(
-        self, shard: pa.Table | pa.RecordBatch, compared: Accumulator, per_slice: int = _ENTRIES_PER_SLICE
+        self, shard: Packs | pa.Table | pa.RecordBatch, compared: Accumulator, per_slice: int = _ENTRIES_PER_SLICE
     ) -> Iterator[pa.RecordBatch]:
-        for entries in _slices(pa.table(shard), per_slice):
+        for entries in _slices(shard if isinstance(shard, Packs) else pa.table(shard), per_slice):
             yield from self._search_slice(entries, compared)
 
     def _search_slice(self, entries: pa.RecordBatch, compared: Accumulator) -> Iterator[pa.RecordBatch]:
@@ -291,20 +290,37 @@ def _by_length_and_ending(forms: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary.take(order), np.argsort(order.to_numpy())[coded.indices.to_numpy()]
 
 
-def _slices(entries: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
+def _slices(entries: Packs | pa.Table, size: int) -> Iterator[pa.RecordBatch]:
     """At most ``size`` probes and ``size`` segments at a time. Each probe comes once with each segment of its key."""
-    keys, is_probe = entries["key"].to_numpy(), entries["start"].is_valid().to_numpy()
-    probes, segments = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-    probes = probes[np.argsort(keys[probes])]
+    for own, others in _meetings(entries, size):
+        rows, parts, start = np.sort(np.concatenate([own, others])), [], 0
+        for batch in entries.to_batches():
+            first, end = rows.searchsorted(np.array([start, start + len(batch)], rows.dtype))
+            parts.append(batch.take(rows[first:end] - start))
+            start += len(batch)
+        parts = [pa.concat_batches(parts)]
+        yield parts.pop()
+
+
+def _meetings(entries: Packs | pa.Table, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the probes and of the segments in each of :func:`_slices`. Nothing else is kept of the sorting."""
+    columns = [
+        (np.array(batch["key"]), np.array(batch["edits"]).astype(np.uint16), np.array(batch["start"].is_valid()))
+        for batch in entries.to_batches()
+    ]
+    if not columns:
+        return []
+    keys, edits, is_probe = map(np.concatenate, zip(*columns))
+    columns.clear()
     # Segments with the same edits before them stay together, so that a cut leaves their groups as tight as they were.
-    segments = segments[np.lexsort((entries["edits"].to_numpy()[segments], keys[segments]))]
+    order = np.lexsort((edits * ~is_probe, keys, is_probe)).astype(np.min_scalar_type(len(keys)))
+    segments, probes = np.split(order, [np.count_nonzero(~is_probe)])
     held = keys[segments]
+    meetings = []
     for own in chunks(probes, size):
         met = segments[held.searchsorted(keys[own[0]]) : held.searchsorted(keys[own[-1]], "right")]
-        for others in chunks(met, size):
-            chosen = np.zeros(len(entries), bool)
-            chosen[own] = chosen[others] = True
-            yield pa.concat_batches(entries.filter(chosen).to_batches())
+        meetings += [(own, others) for others in chunks(met, size)]
+    return meetings
 
 
 def _weights(lengths: np.ndarray) -> np.ndarray:
