@@ -5,10 +5,14 @@ import random
 import pyarrow as pa
 import pytest
 
+from tests.comparing import assert_same_rows, plan_of, run_sql
 from tests.test_name_joins import forms, relatives
+from tests.test_queries import QUERIES, SQL
 from tieout.functions import packs
+from tieout.operators import segment_index, similar_names
 from tieout.operators.segment_index import SegmentIndex
 from tieout.operators.similar_names import NameSearch
+from tieout.operators.tallies import stage_tallied
 
 
 def shuffled_bytes(df) -> int:
@@ -51,3 +55,24 @@ def test_a_search_shuffles_fewer_bytes_for_an_entry_than_half_its_name(spark):
     pairs = search.scored_pairs(75)
     pairs.collect()
     assert 0 < shuffled_bytes(pairs) < 12.5 * SegmentIndex(75).entries(search.names).count()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "one_to_one_name_assignment",
+    ],
+)
+def test_a_query_has_the_same_rows_in_small_packs_and_blocks(spark, awkward_exports, monkeypatch, name):
+    expected = run_sql(SQL[name], awkward_exports)[1] if SQL[name] else QUERIES[name](spark, awkward_exports).collect()
+    plans = []
+
+    def recording(pairs, *arguments):
+        plans.append(plan_of(pairs))
+        return stage_tallied(pairs, *arguments)
+
+    monkeypatch.setattr(similar_names, "stage_tallied", recording)
+    monkeypatch.setattr(packs, "_BYTES_AT_ONCE", 1)
+    monkeypatch.setattr(segment_index, "_SEGMENTS_AT_ONCE", 100)
+    assert_same_rows(QUERIES[name](spark, awkward_exports), expected)
+    assert plans and all("MapInArrow" in plan for plan in plans)
