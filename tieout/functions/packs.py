@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tieout.functions.memory import return_freed_memory
+
 PACK = "pack"
 
 # A task packs about this many bytes of rows at a time.
@@ -26,9 +28,11 @@ def packed(batches: Iterable[pa.RecordBatch], group: str, name: str, order: Sequ
         held.append(batch)
         if (size := size + batch.nbytes) >= _BYTES_AT_ONCE:
             yield _packs(held, group, name, order)
+            return_freed_memory()
             size = 0
     if any(map(len, held)):
         yield _packs(held, group, name, order)
+        return_freed_memory()
 
 
 def unpacked(pack: bytes, name: str) -> pa.RecordBatch:

@@ -31,6 +31,7 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.memory import return_freed_memory
 from tieout.functions.name_groups import WIDTHS, Letters
 from tieout.functions.name_lanes import NameLanes
 from tieout.functions.packs import PACK, Packs, packed
@@ -55,7 +56,9 @@ _WIDTHS = 16
 # A task searches so many entries at a time, so that a crowded key does not add to its working memory. The entry of
 # a long name counts several times.
 _PROBES_AT_ONCE, _SEGMENTS_AT_ONCE = 1 << 15, 1 << 14
-# It copies and sorts the names of at most this many probes, and as many segments, at a time.
+# A probe has several mixes of edits, which take far more memory to work out than the ranges that they leave.
+_MIXED_AT_ONCE = 1 << 12
+# A task copies and sorts the names of at most this many probes, and as many segments, at a time.
 _ENTRIES_PER_SLICE = 1 << 17
 
 # Gets the pairs that a task finds in one shard, and gives those that are to leave it.
@@ -141,12 +144,15 @@ class SegmentIndex:
     ) -> Iterator[pa.RecordBatch]:
         for entries in _slices(shard if isinstance(shard, Packs) else pa.table(shard), per_slice):
             yield from self._search_slice(entries, compared)
+            del entries
+            return_freed_memory()
 
     def _search_slice(self, entries: pa.RecordBatch, compared: Accumulator) -> Iterator[pa.RecordBatch]:
         names, name_of = _by_length_and_ending(entries["form"])
         openings = _codes(pc.utf8_slice_codeunits(names, 0, -(-50 // self._slack)))[name_of]
         edits = entries["edits"].to_numpy()
         within, apart = ([_codes(entries[name]) for name in columns] for columns in (self.within, self.apart))
+        return_freed_memory()
         for a, b in self._candidates(entries, names, name_of, compared):
             # Names with the same first segment meet on that one anyway.
             tests = [(edits[a] == 0) | (openings[a] != openings[b])]
@@ -171,11 +177,19 @@ class SegmentIndex:
         segments, places = segments[np.argsort(places)], np.sort(places)
         starts = entries["start"].fill_null(0).to_numpy()
         probes, weights = probes[np.argsort(keys[probes] * len(names) + name_of[probes])], _weights(lengths)
+
+        def asked_for(part: np.ndarray) -> Iterator[np.ndarray]:
+            """Batches of ``(rows, first, end)``: the ranges of segments that the rows of ``part`` meet."""
+            for some in chunks(np.arange(len(part)), _MIXED_AT_ONCE):
+                own = part[some]
+                at, spent, least, most = self._mixes(lengths[name_of[own]], starts[own], edits[own])
+                wanted = np.maximum(lengths.searchsorted(least), name_of[own[at]]), lengths.searchsorted(most, "right")
+                first, end = (places.searchsorted((keys[own[at]] + spent) * len(names) + name) for name in wanted)
+                yield np.array([some[at], first, end], np.int32).compress(end > first, axis=1)
+
         for part in _portions(probes, weights[name_of[probes]], _PROBES_AT_ONCE):
             letters = Letters.of(names.take(name_of[part]))
-            rows, spent, least, most = self._mixes(lengths[name_of[part]], starts[part], edits[part])
-            wanted = np.maximum(lengths.searchsorted(least), name_of[part[rows]]), lengths.searchsorted(most, "right")
-            first, end = (places.searchsorted((keys[part[rows]] + spent) * len(names) + name) for name in wanted)
+            rows, first, end = np.concatenate(list(asked_for(part)), axis=1)
             for block, asking, ranges in _blocks(first, end, weights[name_of[segments]]):
                 held, seekers = segments[block], rows[asking]
                 groups = NameLanes(Letters.of(names.take(name_of[held])))
@@ -183,6 +197,7 @@ class SegmentIndex:
                 for probing, found in groups.candidates(letters[seekers], ranges, floors):
                     yield held[found], part[seekers[probing]]
                 compared.add(groups.compared)
+                del groups
 
     def _mixes(self, lengths: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> np.ndarray:
         """Each affordable mix of edits that lands a segment on a probe.
