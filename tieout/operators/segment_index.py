@@ -58,8 +58,9 @@ _WIDTHS = 16
 _PROBES_AT_ONCE, _SEGMENTS_AT_ONCE = 1 << 15, 1 << 14
 # A probe has several mixes of edits, which take far more memory to work out than the ranges that they leave.
 _MIXED_AT_ONCE = 1 << 12
-# A task copies and sorts the names of at most this many probes, and as many segments, at a time.
-_ENTRIES_PER_SLICE = 1 << 17
+# A task copies and sorts the names of at most this many probes, and as many segments, at a time. An entry
+# counts once more for each so many bytes of its name.
+_ENTRIES_PER_SLICE, _BYTES_PER_ENTRY = 1 << 17, 64
 
 # Gets the pairs that a task finds in one shard, and gives those that are to leave it.
 Keep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -320,21 +321,26 @@ def _slices(entries: Packs | pa.Table, size: int) -> Iterator[pa.RecordBatch]:
 def _meetings(entries: Packs | pa.Table, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """The rows of the probes and of the segments in each of :func:`_slices`. Nothing else is kept of the sorting."""
     columns = [
-        (np.array(batch["key"]), np.array(batch["edits"]).astype(np.uint16), np.array(batch["start"].is_valid()))
+        (
+            np.array(batch["key"]),
+            np.array(batch["edits"]).astype(np.uint16),
+            np.array(batch["start"].is_valid()),
+            (1 + np.array(pc.binary_length(batch["form"])) // _BYTES_PER_ENTRY).astype(np.int32),
+        )
         for batch in entries.to_batches()
     ]
     if not columns:
         return []
-    keys, edits, is_probe = map(np.concatenate, zip(*columns))
+    keys, edits, is_probe, weights = map(np.concatenate, zip(*columns))
     columns.clear()
     # Segments with the same edits before them stay together, so that a cut leaves their groups as tight as they were.
     order = np.lexsort((edits * ~is_probe, keys, is_probe)).astype(np.min_scalar_type(len(keys)))
     segments, probes = np.split(order, [np.count_nonzero(~is_probe)])
     held = keys[segments]
     meetings = []
-    for own in chunks(probes, size):
+    for own in _portions(probes, weights[probes], size):
         met = segments[held.searchsorted(keys[own[0]]) : held.searchsorted(keys[own[-1]], "right")]
-        meetings += [(own, others) for others in chunks(met, size)]
+        meetings += [(own, others) for others in _portions(met, weights[met], size)]
     return meetings
 
 
