@@ -5,10 +5,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from tieout.functions.memory import return_freed_memory
+
 # Gives the columns that tell whose pair a row is, and last the name that it is paired with.
 Ends = Callable[[pa.RecordBatch], Sequence[pa.Array]]
 
-_PAIRS_AT_ONCE = 1 << 19
+# Pairs of long names count once for each so many bytes.
+_PAIRS_AT_ONCE, _BYTES_PER_PAIR = 1 << 19, 96
 
 
 def leading(batches: Iterable[pa.RecordBatch], ends: Ends, k: int) -> Iterator[pa.RecordBatch]:
@@ -17,19 +20,27 @@ def leading(batches: Iterable[pa.RecordBatch], ends: Ends, k: int) -> Iterator[p
     Few pairs are held at a time, so a seeker whose pairs lie far apart may keep more.
     """
     held, count = [], 0
-    for batch in batches:
+    for batch in filter(len, batches):
         held.append(batch)
-        if (count := count + len(batch)) >= _PAIRS_AT_ONCE:
-            held = [_unbeaten(pa.concat_batches(held), ends, k)]
-            if len(held[0]) > _PAIRS_AT_ONCE // 2:
+        if (count := count + _weight(batch)) >= _PAIRS_AT_ONCE:
+            held = [_unbeaten(held, ends, k)]
+            if _weight(held[0]) > _PAIRS_AT_ONCE // 2:
                 yield held.pop()
-            count = sum(map(len, held))
+            count = sum(map(_weight, held))
+            return_freed_memory()
     if count:
-        yield _unbeaten(pa.concat_batches(held), ends, k)
+        yield _unbeaten(held, ends, k)
+        return_freed_memory()
+
+
+def _weight(pairs: pa.RecordBatch) -> int:
+    return max(len(pairs), pairs.nbytes // _BYTES_PER_PAIR)
 
 
-def _unbeaten(pairs: pa.RecordBatch, ends: Ends, k: int) -> pa.RecordBatch:
-    """A pair that comes several times counts once."""
+def _unbeaten(held: list[pa.RecordBatch], ends: Ends, k: int) -> pa.RecordBatch:
+    """A pair that comes several times counts once. This empties ``held``, so that its pairs are not kept twice."""
+    pairs = pa.concat_batches(held)
+    held.clear()
     *seeker, other = (values.dictionary_encode().indices.to_numpy() for values in ends(pairs))
     keys = np.array([*seeker, 100 - pairs["score"].to_numpy(), other])
     order = np.lexsort(keys[::-1])
